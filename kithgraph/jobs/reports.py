@@ -15,7 +15,7 @@ from kithgraph.operators.edges import drop_empty, select_users, to_edges
 from kithgraph.operators.friend_ages import Missing, friend_age_summary
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import project_profiles
-from kithgraph.operators.shared import collect_details, common_friends, shared_friends, top_shared_pairs, with_shared_count
+from kithgraph.operators.shared import collect_details, common_friends, shared_friends, top_shared_pairs
 from kithgraph.plans.scratch import materialize, scratch_scope
 from kithgraph.sources import reports
 from kithgraph.sources.friend_text import friend_lists, read_friend_lists
@@ -41,7 +41,7 @@ def write_top_pairs(spark: SparkSession, report: str, output: str, k: int = 10)
     The lines go to the subfolder ``final``. Returns the ``k`` pairs.
     """
     Location(spark, output).require_absent()
-    top = materialize(top_shared_pairs(with_shared_count(reports.read_shared_friends(spark, report)), k))
+    top = materialize(reports.parse_shared_lists(top_shared_pairs(reports.read_shared_friend_lines(spark, report), k)))
     reports.write_report(top, f"{output}/{TOP_PAIRS_SUBFOLDER}", reports.TOP_PAIRS)
     return top
 

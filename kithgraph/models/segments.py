@@ -47,7 +47,9 @@ def user_segments(
     assembler = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="unscaled")
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(assembler.transform(users.rows))
     points = scaler.transform(assembler.transform(users.rows))
-    fits = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points) for seed in range(restarts)]
+    # The default block solver fails when there are fewer distinct users than segments.
+    kmeans = KMeans(k=segments, tol=0.01, solver="row", predictionCol="segment")
+    fits = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
     model = PipelineModel([assembler, scaler, min(fits, key=lambda fit: fit.summary.trainingCost)])
     model.save(model_path)
     return model.transform(users.rows).select(*described, "segment")

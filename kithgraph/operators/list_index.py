@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import no_ids
 from kithgraph.operators.edges import LISTING, drop_empty
-from kithgraph.plans.hot_keys import NO_HOT_KEYS, HotKeys, broadcast_if_small, join_counted, salted_join
+from kithgraph.plans.hot_keys import NO_HOT_KEYS, HotKeys, broadcast_if_small, fingerprint, join_counted, salted_join
 from kithgraph.plans.projection import compute_once
 from kithgraph.plans.scratch import Staged, materialize, stage
-from kithgraph.settings import LIST_BLOCK_SIZE
+from kithgraph.settings import HOT_KEY_ROWS, LIST_BLOCK_SIZE
 
 _BLOCK_KEY = ["_owner", "_block_count", "_block"]
 
@@ -81,10 +81,11 @@ class Overlap:
 
 @dataclass(frozen=True)
 class ListIndex:
-    """Every user's list as stored blocks, and the table of the users who need more than one block."""
+    """Every user's list as stored blocks, the users who need more than one, and the ids in very many lists."""
 
     _blocks: DataFrame
     _long_lists: Staged
+    _popular: HotKeys
 
     @classmethod
     def build(cls, listings: DataFrame) -> ListIndex:
@@ -95,7 +96,7 @@ class ListIndex:
         block_count = F.pow(2, F.ceil(F.log2(F.col("_size") / block_size))).cast("int")
         sizes = edges.groupBy("_owner").agg(F.count("*").alias("_size"))
         layouts = sizes.where(F.col("_size") > block_size).withColumn("_block_count", block_count)
-        long_lists = stage(layouts, blocks=F.coalesce(F.sum("_block_count"), F.lit(0)))
+        long_lists = stage(layouts, blocks=F.zeroifnull(F.sum("_block_count")), longest=F.zeroifnull(F.max("_size")))
         blocks = (
             _with_layout(edges, "_owner", long_lists)
             .withColumn("_block", _block_of(F.col("friend_id")))
@@ -103,7 +104,9 @@ class ListIndex:
             .groupBy(_BLOCK_KEY)
             .agg(F.collect_list("friend_id").alias("_ids"))
         )
-        return cls(materialize(blocks), long_lists)
+        # Only a very long list is met by enough other lists for a popular id to crowd one of its blocks.
+        popular = HotKeys.find(edges, "friend_id", at_most=long_lists.metrics["longest"])
+        return cls(materialize(blocks), long_lists, popular)
 
     def with_block_count(self, rows: DataFrame, user: str, name: str) -> DataFrame:
         """Add into how many blocks the list of the user in column ``user`` is cut; 1 for an ordinary list."""
@@ -116,7 +119,7 @@ class ListIndex:
 
     def expand(self, rows: DataFrame, on: str = "user_id", name: str = "friend_id", hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
         """Repeat each row once for every id that the user in column ``on`` lists, with that id as ``name``."""
-        blocks = self._join_blocks(self._per_block(rows.withColumn("_owner", F.col(on))), hot, "inner")
+        blocks = self._join_blocks(self._per_block(rows.withColumn("_owner", F.col(on))), "inner", hot)
         return blocks.select(*rows.columns, F.explode("_ids").alias(name))
 
     def lists_of(self, users: DataFrame, user_count: int) -> DataFrame:
@@ -139,7 +142,7 @@ class ListIndex:
             return F.when(blocks_a <= blocks_b, F.col(if_a_travels)).otherwise(F.col(if_b_travels))
 
         origins = laid_out.withColumns({"_owner": pick("user_a", "user_b"), "_block_count": F.least(blocks_a, blocks_b)})
-        loaded = self._join_blocks(_each_block(origins), hot, "left")
+        loaded = self._join_blocks(_each_block(origins), "left", hot, self._popular)
         part = F.when(F.col("_single").isNull(), F.col("_ids")).otherwise(F.array("_single"))
         travelling = (
             loaded.withColumn("_single", F.explode_outer(F.when(blocks_a != blocks_b, F.col("_ids"))))
@@ -147,7 +150,7 @@ class ListIndex:
             .withColumns({"_owner": pick("user_b", "user_a"), "_block_count": F.greatest(blocks_a, blocks_b)})
             .withColumn("_block", _block_of(F.get("_part", 0)))
         )
-        met = self._join_blocks(travelling, hot, "left").withColumn("_met_size", F.array_size("_ids"))
+        met = self._join_blocks(travelling, "left", hot, self._popular).withColumn("_met_size", F.array_size("_ids"))
         return met.select(
             *pairs.columns,
             F.coalesce("_size_a", pick("_sent_size", "_met_size"), F.lit(0)).alias("size_a"),
@@ -163,16 +166,25 @@ class ListIndex:
     def _per_block(self, rows: DataFrame) -> DataFrame:
         return _each_block(_with_layout(rows, "_owner", self._long_lists).drop("_size"))
 
-    def _join_blocks(self, rows: DataFrame, hot: HotKeys, how: str) -> DataFrame:
-        if not hot:
+    def _join_blocks(self, rows: DataFrame, how: str, hot: HotKeys, popular: HotKeys = NO_HOT_KEYS) -> DataFrame:
+        """Two things can crowd a block: its owner is in very many rows, or it holds an id that very many look for."""
+        if not hot and not popular:
             return rows.join(self._blocks, _BLOCK_KEY, how)
-        # Blocks already spread a user's rows, so salt makes up only what they fall short by.
-        ways = F.ceil(hot.ways_for("_owner") / F.col("_block_count"))
+        spark, block_count = rows.sparkSession, F.col("_block_count")
+        tasks_filled = F.ceil(block_count * (LIST_BLOCK_SIZE.get(spark) / HOT_KEY_ROWS.get(spark)))
+        # Blocks already spread a hot owner's rows, so salt makes up only what they fall short by.
+        ways = F.ceil(hot.ways_for("_owner") / tasks_filled)
+        if popular:
+            # Block counts are powers of two, so count plus number tells every possible block apart.
+            counts = [2**power for power in range(1, self._long_lists.metrics["blocks"].bit_length())]
+            crowded = sorted({count + key % count for count in counts for key in popular.fingerprints})
+            crowded_ways = F.greatest(hot.ways_for("_owner"), F.least(tasks_filled, F.lit(popular.ways)))
+            ways = F.when((block_count + F.col("_block")).isin(crowded), crowded_ways).otherwise(ways)
         return salted_join(rows, self._blocks, _BLOCK_KEY, ways, how)
 
 
 def _block_of(friend_id: Column) -> Column:
-    return F.pmod(F.xxhash64(friend_id), F.col("_block_count")).cast("int")
+    return F.pmod(fingerprint(friend_id), F.col("_block_count")).cast("int")
 
 
 def _each_block(rows: DataFrame) -> DataFrame:

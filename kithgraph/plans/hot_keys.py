@@ -18,6 +18,11 @@ _SAMPLE_HITS = 100
 _WAYS_PER_PARTITION = 4
 
 
+def fingerprint(*key: Column | str) -> Column:
+    """The 64-bit hash by which `HotKeys` knows a key."""
+    return F.xxhash64(*key)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -60,7 +65,7 @@ class HotKeys:
             return cls()
         fraction = min(1.0, _SAMPLE_HITS / threshold)
         busiest = (
-            rows.select(F.xxhash64(*keys).alias("fingerprint"))
+            rows.select(fingerprint(*keys).alias("fingerprint"))
             .sample(fraction, seed=0)
             .groupBy("fingerprint")
             .agg(F.count("*").alias("hits"))
@@ -87,7 +92,7 @@ class HotKeys:
         if not self:
             return F.lit(False)
         typed = [F.col(key).cast(key_type) for key, key_type in zip(keys, self.key_types, strict=True)]
-        return F.xxhash64(*typed).isin(*self.fingerprints)
+        return fingerprint(*typed).isin(*self.fingerprints)
 
     def ways_for(self, *keys: str) -> Column:
         """Into how many parts the rows of a key are divided."""

@@ -1,7 +1,9 @@
-"""A projection that is evaluated exactly once per row."""
+"""Projections that are evaluated exactly once for every row, whatever filters follow them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,11 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def select_checked(rows: DataFrame, columns: Sequence[str], sound: Column, message: Column) -> DataFrame:
+    """Select ``columns``, and fail the job with ``message`` on any row that is not ``sound``.
+
+    A check inside a filter would not do: a later filter may be moved in front and drop the row unseen.
+    """
+    return rows.select(F.inline(F.array(F.when(sound, F.struct(*columns)).otherwise(F.raise_error(message)))))

@@ -24,7 +24,7 @@ def shared_friends_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From friend-list text to the saved report of the friends that each pair of friends shares."""
     data = Inputs(spark, data_dir)
     reports.write_shared_friends(spark, data.friend_files, data.output)
-    return saved.format_report(saved.read_shared_friends(spark, data.output), saved.SHARED_FRIENDS).drop("shared")
+    return saved.read_shared_friend_lines(spark, data.output).drop("shared_count")
 
 
 SHARED_FRIENDS_REPORT_SQL = over_text("""

@@ -30,7 +30,7 @@ def parse_friend_lines(lines: DataFrame, sanitize: bool = False) -> DataFrame:
 
 def friend_lists(lines: DataFrame, sanitize: bool = False, strict: bool = False) -> DataFrame:
     """``line_no``, ``user_id`` and ``friends`` of each sound line, with order and repeats kept."""
-    return usable_lines(parse_friend_lines(lines, sanitize), strict).select("line_no", "user_id", "friends")
+    return usable_lines(parse_friend_lines(lines, sanitize), ["line_no", "user_id", "friends"], strict)
 
 
 def read_friend_lists(spark: SparkSession, path: str, sanitize: bool = False, strict: bool = False) -> DataFrame:

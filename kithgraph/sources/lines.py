@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kithgraph.plans.projection import select_checked
 from kithgraph.plans.scratch import materialize
 
 # Why a line is faulty.
@@ -60,14 +63,13 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"[^ \t]")
 
 
-def usable_lines(parsed: DataFrame, strict: bool) -> DataFrame:
-    """Keep the parsed lines that can be loaded. In strict mode a malformed id fails the job instead.
+def usable_lines(parsed: DataFrame, columns: Sequence[str], strict: bool) -> DataFrame:
+    """The ``columns`` of the parsed lines that can be loaded. In strict mode a malformed id fails the job.
 
     Blank lines and lines with a wrong field count are always skipped. A bad date costs only the date.
     """
     fault = F.col("fault")
-    usable = fault.isNull() | (fault == BAD_DATE)
     if strict:
         message = F.concat(F.lit("malformed id in "), "file_name", F.lit(": "), "line_text")
-        usable = F.when(fault == BAD_ID, F.raise_error(message)).otherwise(usable)
-    return parsed.where(usable)
+        parsed = select_checked(parsed, [*columns, "fault"], ~fault.eqNullSafe(BAD_ID), message)
+    return parsed.where(fault.isNull() | (fault == BAD_DATE)).select(*columns)

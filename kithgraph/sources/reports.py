@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import join_ids, parse_id, split_id_list
-from kithgraph.plans.projection import compute_once
+from kithgraph.plans.projection import compute_once, select_checked
 from kithgraph.sources.lines import is_blank
 
 
@@ -21,42 +22,51 @@ class Layout:
     order: Callable[[], list[Column | str]]
 
 
-def _or_empty(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+def _text(value: Column | str) -> Column:
+    column = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(column.cast("string"), F.lit(""))
+
+
+def _fill(template: str, *values: Column | str) -> Column:
+    """Put a value in the place of each ``{}``; null prints as empty. Several times faster than ``format_string``."""
+    first, *after_each = map(F.lit, template.split("{}"))
+    return F.concat(first, *chain.from_iterable(zip(map(_text, values), after_each, strict=True)))
 
 
 def _summary_fields() -> Column:
-    """``name,age,address,city,state,average``, with the average in single precision, as in 33.333332."""
-    average = F.coalesce(F.col("avg_friend_age").cast("float").cast("string"), F.lit(""))
-    return F.concat_ws(",", *map(_or_empty, ("first_name", "age", "address", "city", "state")), average)
+    """The average prints in single precision, as in 34.0 or 33.333332."""
+    average = F.col("avg_friend_age").cast("float")
+    return _fill("{},{},{},{},{},{}", "first_name", "age", "address", "city", "state", average)
 
 
-def _summary_line() -> Column:
+def _summary_if_any() -> Column:
     fields = ("first_name", "age", "address", "city", "state", "avg_friend_age")
-    has_summary = F.coalesce(*[F.col(name).cast("string") for name in fields]).isNotNull()
-    return F.format_string("%s\t%s", "user_id", F.when(has_summary, _summary_fields()).otherwise(""))
+    return F.when(F.coalesce(*[F.col(name).cast("string") for name in fields]).isNotNull(), _summary_fields())
 
 
 # The line formats that consumers of the reports rely on.
 SHARED_FRIENDS = Layout(
-    line=lambda: F.format_string("%s, %s\t\t%s", "user_a", "user_b", join_ids("shared", ", ")),
-    order=lambda: [F.concat_ws(", ", "user_a", "user_b")],
+    line=lambda: _fill("{}, {}\t\t{}", "user_a", "user_b", join_ids("shared", ", ")),
+    order=lambda: [_fill("{}, {}", "user_a", "user_b")],
 )
 TOP_PAIRS = Layout(
-    line=lambda: F.format_string("%s, %s\t\t%s\t[%s]", "user_a", "user_b", "shared_count", join_ids("shared", ", ")),
+    line=lambda: _fill("{}, {}\t\t{}\t[{}]", "user_a", "user_b", "shared_count", join_ids("shared", ", ")),
     order=lambda: ["position"],
 )
 COMMON_FRIENDS = Layout(
-    line=lambda: F.format_string("%s  %s\t%s", "user_a", "user_b", join_ids("shared")),
+    line=lambda: _fill("{}  {}\t{}", "user_a", "user_b", join_ids("shared")),
     order=lambda: ["user_a", "user_b"],
 )
 PAIR_DETAILS = Layout(
-    line=lambda: F.format_string("%s  %s\t%s", "user_a", "user_b", "details"),
+    line=lambda: _fill("{}  {}\t{}", "user_a", "user_b", "details"),
     order=lambda: ["user_a", "user_b"],
 )
-FRIEND_AGE_SUMMARY = Layout(line=_summary_line, order=lambda: ["user_id"])
+FRIEND_AGE_SUMMARY = Layout(
+    line=lambda: _fill("{}\t{}", "user_id", _summary_if_any()),
+    order=lambda: ["user_id"],
+)
 FRIEND_AGE_RANKING = Layout(
-    line=lambda: F.format_string("%s\t%s", _or_empty("first_name"), _summary_fields()),
+    line=lambda: _fill("{}\t{}", "first_name", _summary_fields()),
     order=lambda: [F.desc("avg_friend_age"), "user_id"],
 )
 
@@ -76,55 +86,77 @@ def write_report(rows: DataFrame, path: str, layout: Layout) -> None:
     format_report(sort_report(rows, layout), layout).select("report_line").write.mode("errorifexists").text(path)
 
 
-def _read_pair_lines(spark: SparkSession, path: str, between_users: str, after_users: str) -> DataFrame:
-    """``user_a``, ``user_b`` and the ``rest`` of each line, which is null if there is none."""
-    parts = F.split(F.rtrim("value", F.lit("\t")), after_users, 2)
-    users = F.split(F.get(parts, 0), between_users, 2)
-    parsed = compute_once(
-        spark.read.text(path).where(~is_blank(F.col("value"))),
-        user_a=parse_id(F.get(users, 0)),
-        user_b=parse_id(F.get(users, 1)),
-        rest=F.get(parts, 1),
-    )
-    return _require(parsed, F.col("user_a").isNotNull() & F.col("user_b").isNotNull())
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).toDF("report_line").where(~is_blank(F.col("report_line")))
+
 
+def _before_first_tab() -> Column:
+    return F.substring_index("report_line", "\t", 1)
 
-def _with_shared_list(pair_lines: DataFrame) -> DataFrame:
-    parsed = _require(compute_once(pair_lines, shared=split_id_list(F.col("rest"))), F.col("shared").isNotNull())
-    return parsed.select("user_a", "user_b", F.array_distinct("shared").alias("shared"))
 
+def _after_first_tab() -> Column:
+    return F.substr("report_line", F.length(_before_first_tab()) + 2)
 
-def _require(parsed: DataFrame, sound: Column) -> DataFrame:
+
+def _require(parsed: DataFrame, columns: Sequence[str], sound: Column) -> DataFrame:
     """Reports are written by programs, so a malformed line means a wrong or damaged input: fail."""
-    return parsed.where(F.when(sound, True).otherwise(F.raise_error(F.concat(F.lit("not a report line: "), "value"))))
+    return select_checked(parsed, columns, sound, F.concat(F.lit("not a report line: "), "report_line"))
+
+
+def _read_pair_lines(spark: SparkSession, path: str, between_users: str) -> DataFrame:
+    key, separator = _before_first_tab(), F.lit(between_users)
+    users = {name: parse_id(F.split_part(key, separator, F.lit(n))) for n, name in enumerate(("user_a", "user_b"), 1)}
+    parsed = compute_once(_read_lines(spark, path), **users)
+    return _require(parsed, [*users, "report_line"], F.col("user_a").isNotNull() & F.col("user_b").isNotNull())
+
+
+def _list_text() -> Column:
+    return F.when(F.col("report_line").contains("\t"), F.substring_index("report_line", "\t", -1)).otherwise("")
+
+
+def parse_shared_lists(pair_lines: DataFrame) -> DataFrame:
+    """Replace each ``report_line`` by ``shared``, the distinct ids that it lists."""
+    parsed = compute_once(pair_lines, shared=F.array_distinct(split_id_list(_list_text())))
+    return _require(parsed, parsed.drop("report_line").columns, F.col("shared").isNotNull())
+
+
+def read_shared_friend_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``report_line`` of a `SHARED_FRIENDS` report with its pair and ``shared_count``, 0 without a list.
+
+    The count comes from the separators. Parsing the lists takes most of the time of `read_shared_friends`.
+    """
+    listed = _list_text()
+    commas = F.octet_length(listed) - F.octet_length(F.replace(listed, F.lit(",")))
+    shared_count = F.when(listed == "", 0).otherwise(commas + 1).cast("bigint")
+    return _read_pair_lines(spark, path, between_users=",").withColumn("shared_count", shared_count)
 
 
 def read_shared_friends(spark: SparkSession, path: str) -> DataFrame:
     """Load a `SHARED_FRIENDS` report as ``user_a``, ``user_b``, ``shared``. A line may lack its list."""
-    return _with_shared_list(_read_pair_lines(spark, path, between_users=",", after_users="\t\t"))
+    return parse_shared_lists(read_shared_friend_lines(spark, path).drop("shared_count"))
 
 
 def read_common_friends(spark: SparkSession, path: str) -> DataFrame:
     """Load a `COMMON_FRIENDS` report as ``user_a``, ``user_b``, ``shared``, empty lists included."""
-    return _with_shared_list(_read_pair_lines(spark, path, between_users="  ", after_users="\t"))
+    return parse_shared_lists(_read_pair_lines(spark, path, between_users="  "))
 
 
 def read_pair_details(spark: SparkSession, path: str) -> DataFrame:
     """Load a `PAIR_DETAILS` report as ``user_a``, ``user_b``, ``details``."""
-    lines = _read_pair_lines(spark, path, between_users="  ", after_users="\t")
-    return lines.select("user_a", "user_b", F.col("rest").alias("details"))
+    lines = _read_pair_lines(spark, path, between_users="  ")
+    return lines.select("user_a", "user_b", _after_first_tab().alias("details"))
 
 
 def read_friend_age_summary(spark: SparkSession, path: str) -> DataFrame:
     """Load a `FRIEND_AGE_SUMMARY` report. Only the first tab separates, since an address may hold one."""
-    parts = F.split("value", "\t", 2)
     parsed = compute_once(
-        spark.read.text(path).where(~is_blank(F.col("value"))),
-        user_id=parse_id(F.get(parts, 0)),
-        fields=F.split(F.nullif(F.get(parts, 1), F.lit("")), ","),
+        _read_lines(spark, path),
+        user_id=parse_id(_before_first_tab()),
+        fields=F.split(F.nullif(_after_first_tab(), F.lit("")), ","),
     )
     fields = F.col("fields")
-    return _require(parsed, F.col("user_id").isNotNull() & (fields.isNull() | (F.size(fields) == 6))).select(
+    sound = F.col("user_id").isNotNull() & (fields.isNull() | (F.size(fields) == 6))
+    return _require(parsed, ["user_id", "fields"], sound).select(
         "user_id",
         F.get(fields, 0).alias("first_name"),
         F.get(fields, 1).try_cast("int").alias("age"),

@@ -1,0 +1,27 @@
+"""Every query on tables without rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from kithgraph.plans.scratch import scratch_scope
+from kithgraph.queries.catalog import all_queries
+from tests.builders import rows
+from tests.odd_tables import write_tables
+
+NEVER_EMPTY = {
+    "network_summary": [(0, 0, 0, None, 0, 0, 0, None)],
+    "approx_triangle_count": [(0, 0)],
+    "approx_separation_curve": [(distance, 0) for distance in range(1, 7)],
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    with scratch_scope(spark):
+        assert rows(all_queries()[name](spark, empty_dir)) == NEVER_EMPTY.get(name, [])
