@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LISTING, PAIR, drop_self_loops, find_hot_users, requested_pairs
+from kithgraph.operators.edges import PAIR, find_hot_users, listed_others, requested_pairs
 from kithgraph.operators.network import Network
 from kithgraph.plans.ranking import top_per_group
 
 
 def summarize_lists(network: Network, k: int = 256) -> DataFrame:
     """One row per user who lists another, with the exact ``size`` and at most ``k`` ``hashes``."""
-    hashed = drop_self_loops(network.edges).select(LISTING).distinct().select("user_id", F.xxhash64("friend_id").alias("hash"))
+    hashed = listed_others(network.edges).select("user_id", F.xxhash64("friend_id").alias("hash"))
     smallest = top_per_group(hashed, ["user_id"], ["hash"], k).groupBy("user_id").agg(F.collect_list("hash").alias("hashes"))
     return hashed.groupBy("user_id").agg(F.count("*").alias("size")).join(smallest, "user_id")
 

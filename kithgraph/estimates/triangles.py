@@ -14,31 +14,34 @@ from kithgraph.operators.structure import upward_index
 from kithgraph.plans.scratch import materialize
 
 _STANDARD_ERRORS = 4
+_SAMPLE_GROWTH = 8
 
 
 def triangle_estimate(network: Network, tolerance: float = 0.05, sample_size: int = 50_000) -> DataFrame:
     """One row with the exact number of ``friendships`` and a ``triangle_estimate``.
 
     Counts the triangles that start at each of about ``sample_size`` friendships, chosen by hash, and
-    scales up. Friendships between two users with long lists can start very many, so all of those are
+    scales up. A friendship between two users with long lists can start very many, so all of those are
     counted. The sample grows until four standard errors fit within ``tolerance``, if need be to every
     friendship.
     """
     index = upward_index(network.friendships)
-    sized = index.with_block_count(index.with_block_count(network.friendships, "user_a", "blocks_a"), "user_b", "blocks_b")
-    rate = sample_size / max(network.friendship_count, sample_size)
+    sized = index.with_block_count(network.friendships, "user_a", "blocks_a")
+    sized = index.with_block_count(sized, "user_b", "blocks_b")
+    closed, weight = F.size("shared"), F.col("weight")
+
+    one_in = max(network.friendship_count // sample_size, 1)
     while True:
-        chance = F.when(F.least("blocks_a", "blocks_b") > 1, 1.0).otherwise(rate)
-        sample = sized.select(*PAIR, chance.alias("chance")).where(hash_fraction(*PAIR) < F.col("chance"))
-        scaled = F.size("shared") / F.col("chance")
+        stands_for = F.when(F.least("blocks_a", "blocks_b") > 1, 1).otherwise(one_in).cast("bigint")
+        sample = sized.select(*PAIR, stands_for.alias("weight")).where(hash_fraction(*PAIR) * weight < 1)
         totals = materialize(
             index.overlap(sample).pieces.agg(
-                F.zeroifnull(F.sum(scaled)).alias("estimate"),
-                F.zeroifnull(F.sum(scaled**2 * (1 - F.col("chance")))).alias("variance"),
+                F.lit(network.friendship_count).cast("bigint").alias("friendships"),
+                F.zeroifnull(F.sum(closed * weight)).alias("triangle_estimate"),
+                F.zeroifnull(F.sum(closed**2 * weight * (weight - 1))).alias("variance"),
             )
         )
-        estimate, variance = totals.first()
-        if rate == 1 or _STANDARD_ERRORS * math.sqrt(variance) < tolerance * estimate:
-            friendships = F.lit(network.friendship_count).cast("bigint").alias("friendships")
-            return totals.select(friendships, F.rint("estimate").cast("bigint").alias("triangle_estimate"))
-        rate = min(1.0, 8 * rate)
+        _, estimate, variance = totals.first()
+        if one_in == 1 or _STANDARD_ERRORS * math.sqrt(variance) < tolerance * estimate:
+            return totals.drop("variance")
+        one_in = max(one_in // _SAMPLE_GROWTH, 1)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.maintenance.changes import CHANGE_ORDER, as_starting_state, is_valid_friend_change
 from kithgraph.maintenance.job import IncrementalJob
-from kithgraph.operators.edges import LISTING, PAIR, canonical_pairs, drop_self_loops
+from kithgraph.operators.edges import LISTING, PAIR, both_ways, canonical_pairs, drop_self_loops
 from kithgraph.operators.network import Network
 from kithgraph.operators.shared import shared_friend_counts
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.hot_keys import HotKeys, join_counted
+from kithgraph.plans.scratch import materialize, stage
 from kithgraph.sources.store import INITIAL_BATCH, Batch, State, Table
 
 # A removed listing stays, as not present, so that an older add that arrives late cannot bring it back.
@@ -35,10 +36,10 @@ class StoredListings(IncrementalJob):
 
     def initialize(self, edges: DataFrame) -> None:
         """Store the starting listings. Does nothing on a folder that already holds state."""
-        self.store.commit(INITIAL_BATCH, lambda batch: self._load(batch, Network(edges)))
+        self.store.commit(INITIAL_BATCH, lambda batch: self._load(batch, edges))
 
-    def _load(self, batch: Batch, network: Network) -> None:
-        batch.write(LISTINGS, as_starting_state(network.listings))
+    def _load(self, batch: Batch, edges: DataFrame) -> None:
+        batch.write(LISTINGS, as_starting_state(edges.select(LISTING).dropna().distinct()))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         merge_listing_changes(batch, rows)
@@ -49,23 +50,32 @@ class StoredListings(IncrementalJob):
 
 
 class StoredSharedCounts(StoredListings):
-    """The shared-friend count of every pair of friends who share any. A batch recounts only near its edits."""
+    """The shared-friend count of every pair of friends who share any. Only counts that move are written.
+
+    A batch recounts just the pairs near its edits. If it edits more than ``recount_all_above`` of all
+    listings, that is nearly every pair, and recounting all of them is quicker than finding out which.
+    """
 
     tables = (LISTINGS, SHARED_COUNTS)
 
-    def _load(self, batch: Batch, network: Network) -> None:
-        super()._load(batch, network)
-        batch.write(SHARED_COUNTS, shared_friend_counts(network))
+    def __init__(self, spark: SparkSession, folder: str, recount_all_above: float = 0.02):
+        super().__init__(spark, folder)
+        self._recount_all_above = recount_all_above
+
+    def _load(self, batch: Batch, edges: DataFrame) -> None:
+        super()._load(batch, edges)
+        batch.write(SHARED_COUNTS, shared_friend_counts(Network(edges)))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         edited = drop_self_loops(merge_listing_changes(batch, rows))
-        affected = materialize(_affected_pairs(batch, edited))
-        members = affected.select(F.explode(F.array(*PAIR)).alias("user_id"))
-        nearby = Network(batch.read(LISTINGS, members, batch.hot_keys(LISTINGS, "user_id")).where("present"))
-        friends = nearby.friendships.join(affected, PAIR, "left_semi")
-        recounted = nearby.listing_index.overlap(friends).third_parties().counts()
-        moved = _differences(batch.read(SHARED_COUNTS, affected), recounted)
-        batch.write(SHARED_COUNTS, moved.withColumnRenamed("count_after", "shared_count"), remove=F.col("shared_count") == 0)
+        if edited.count() > self._recount_all_above * batch.stored_rows(LISTINGS):
+            before = batch.read(SHARED_COUNTS)
+            after = shared_friend_counts(Network(batch.read(LISTINGS).where("present")))
+        else:
+            affected = materialize(_affected_pairs(batch, edited))
+            before, after = batch.lookup(SHARED_COUNTS, affected), _recount(batch, affected)
+        moved = _differences(before, after).withColumnRenamed("count_after", "shared_count")
+        batch.write(SHARED_COUNTS, moved, remove=F.col("shared_count") == 0)
 
     def result(self) -> DataFrame:
         """All pairs with a positive ``shared_count``."""
@@ -83,15 +93,22 @@ def _affected_pairs(state: State, edited: DataFrame) -> DataFrame:
     friend too. For an ordinary owner it is cheapest to take their whole list. A hub is edited in every
     batch, so there the friend's listers are looked up instead. Removed listings take part in both.
     """
-    hubs = state.hot_keys(LISTINGS, "user_id")
-    by_hub = hubs.matches("user_id")
-    neighbours = state.read(LISTINGS, edited.where(~by_hub).select("user_id"), hubs).select(LISTING)
+    own_lists = stage(state.lookup(LISTINGS, edited.select("user_id")).select(LISTING))
+    hubs = HotKeys.find(own_lists.rows, "user_id", at_most=own_lists.count)
+    partners = own_lists.rows.where(~hubs.matches("user_id"))
     if hubs:
-        hub_edits = edited.where(by_hub).select(F.col("user_id").alias("hub_id"), "friend_id")
-        popular = state.hot_keys(LISTINGS, "friend_id")
-        listers = state.read(LISTINGS, hub_edits.select("friend_id"), popular).select(LISTING)
-        neighbours = neighbours.union(hub_edits).union(popular.join(listers, hub_edits, "friend_id").select("hub_id", "user_id"))
-    return canonical_pairs(drop_self_loops(neighbours), *LISTING)
+        hub_edits = stage(edited.where(hubs.matches("user_id")).select(F.col("user_id").alias("hub_id"), "friend_id"))
+        listers = state.lookup(LISTINGS, hub_edits.rows.select("friend_id")).select(LISTING)
+        fellow_listers = join_counted(listers, hub_edits.rows, hub_edits.count, "friend_id")
+        partners = partners.union(hub_edits.rows).union(fellow_listers.select("hub_id", "user_id"))
+    return canonical_pairs(drop_self_loops(partners), *LISTING)
+
+
+def _recount(state: State, pairs: DataFrame) -> DataFrame:
+    """The positive counts among ``pairs``, from the lists of their users alone."""
+    nearby = Network(state.lookup(LISTINGS, both_ways(pairs).select("user_id")).where("present"))
+    friends = nearby.friendships.join(pairs, PAIR, "left_semi")
+    return nearby.listing_index.overlap(friends).third_parties().counts()
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

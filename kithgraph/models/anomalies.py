@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import period_number
 from kithgraph.maintenance.changes import friend_adds
 from kithgraph.operators.demographics import median_friend_ages
-from kithgraph.operators.edges import LISTING, PAIR
+from kithgraph.operators.edges import tie_sides
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import known_ages
 from kithgraph.plans.hot_keys import broadcast_if_small
@@ -34,8 +34,9 @@ def account_signs(network: Network, profiles: DataFrame, friend_changes: DataFra
     def weighted(odd_listings: Column) -> Column:
         return odd_listings / F.count("*") * odd_listings
 
-    listed = network.friend_index.overlap(network.links.withColumnsRenamed(dict(zip(LISTING, PAIR))), network.hubs).counts()
-    lists = listed.groupBy(F.col("user_a").alias("user_id")).agg(
+    ties = network.friend_index.overlap(network.ties.where(F.col("user_a") != F.col("user_b")), network.hubs)
+    listed = tie_sides(ties.counts()).where("lists")
+    lists = listed.groupBy("user_id").agg(
         weighted(F.count_if(~F.col("returned"))).alias("unreturned_listings"),
         weighted(F.count_if(F.col("shared_count") == 0)).alias("isolated_listings"),
     )

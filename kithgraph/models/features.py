@@ -1,36 +1,27 @@
-"""What is known about two users apart from the friends they share."""
+"""How alike two users' profiles are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.network import Network
-from kithgraph.plans.hot_keys import HotKeys
-from kithgraph.plans.scratch import materialize
 
-PAIR_TRAITS = ("activity_a", "activity_b", "popularity_b", "same_state", "same_city", "ages_known", "age_gap")
-
-
-def with_pair_traits(pairs: DataFrame, network: Network, profiles: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add the `PAIR_TRAITS`, never null, for ``user_a`` looking at ``user_b``. Either may be unknown."""
+def profile_traits(profiles: DataFrame) -> DataFrame:
+    """Each user's ``state``, ``city`` and the year they were ``born``, as numbers that are cheap to shuffle."""
     state, city = F.col("state"), F.col("city")
-    personal = profiles.select(
+    return profiles.select(
         "user_id",
         F.when(state.isNotNull(), F.xxhash64(state)).alias("state"),
         F.when(state.isNotNull() & city.isNotNull(), F.xxhash64(state, city)).alias("city"),
         F.year("birth_date").alias("born"),
     )
-    users = materialize(network.degrees.drop("friend_count").join(personal, "user_id", "full_outer"))
-    years_apart = F.abs(F.col("born_a") - F.col("born_b"))
-    traits = {
-        "activity_a": F.log1p("lists_count_a"),
-        "activity_b": F.log1p("lists_count_b"),
-        "popularity_b": F.log1p("listed_by_count_b"),
-        "same_state": F.col("state_a") == F.col("state_b"),
-        "same_city": F.col("city_a") == F.col("city_b"),
-        "ages_known": years_apart.isNotNull(),
-        "age_gap": F.log1p(years_apart),
-    }
-    described = hot.attach_to_pair(pairs, users, "left")
-    return described.select(*pairs.columns, *[F.zeroifnull(traits[name].cast("double")).alias(name) for name in PAIR_TRAITS])
+
+
+def same(trait: str) -> Column:
+    """1 if the trait is known and equal for both users of a pair, else 0."""
+    return F.when(F.col(f"{trait}_a") == F.col(f"{trait}_b"), 1.0).otherwise(0.0)
+
+
+def age_likeness() -> Column:
+    """1 for two users born in the same year, falling towards 0 with the gap, and 0 if it is unknown."""
+    return F.zeroifnull(1 / F.sqrt(1 + F.abs(F.col("born_a") - F.col("born_b"))))

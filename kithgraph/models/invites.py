@@ -5,46 +5,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.models.features import PAIR_TRAITS, with_pair_traits
+from kithgraph.models.features import age_likeness, profile_traits, same
 from kithgraph.models.training import fit_classifier, with_probability
 from kithgraph.operators.edges import PAIR, find_hot_users
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize
 
-_LIST_FEATURES = ("shares_any", "shared_amount", "shared_share", "a_lists_b", "b_lists_a")
-INVITE_FEATURES = (*_LIST_FEATURES, *PAIR_TRAITS)
-
 
 def invite_features(network: Network, profiles: DataFrame, requests: DataFrame) -> DataFrame:
-    """``request_id``, ``invited`` and the `INVITE_FEATURES` of each distinct request by one user about another."""
+    """``request_id``, ``invited`` and non-null features of each distinct request by one user about another."""
     asked = requests.where(F.col("user_a") != F.col("user_b")).select("request_id", "invited", *PAIR).distinct()
     hot = find_hot_users(requests, PAIR)
-    listed = network.listings.withColumn("listed", F.lit(1.0))
-    shared = F.col("shared_count")
+    users = materialize(network.degrees.join(profile_traits(profiles), "user_id", "full_outer"))
+    listed = network.listings.withColumn("listed", F.lit(1))
     pairs = (
         network.listing_index.overlap(asked.select(PAIR).distinct(), hot)
         .counts()
         .join(listed.toDF("user_a", "user_b", "a_lists_b"), PAIR, "left")
         .join(listed.toDF("user_b", "user_a", "b_lists_a"), PAIR, "left")
-        .withColumns(
-            {
-                "shares_any": (shared > 0).cast("double"),
-                "shared_amount": F.log1p(shared),
-                "shared_share": F.try_divide(shared, F.least("size_a", "size_b")),
-            }
-        )
-        .select(*PAIR, *[F.zeroifnull(name).alias(name) for name in _LIST_FEATURES])
     )
-    return hot.join_on_pair(asked, with_pair_traits(pairs, network, profiles, hot), PAIR).drop(*PAIR)
-
-
-def predict_invites(network: Network, profiles: DataFrame, requests: DataFrame, held_out: Column, model_path: str) -> DataFrame:
+    shared = F.col("shared_count")
+    features = {
+        "shares_any": shared > 0,
+        "shared_amount": F.log1p(shared),
+        "shared_share": F.try_divide(shared, F.least("size_a", "size_b")),
+        "a_lists_b": F.col("a_lists_b"),
+        "b_lists_a": F.col("b_lists_a"),
+        "activity_a": F.log1p("lists_count_a"),
+        "activity_b": F.log1p("lists_count_b"),
+        "popularity_b": F.log1p("listed_by_count_b"),
+        "same_state": same("state"),
+        "same_city": same("city"),
+        "age_likeness": age_likeness(),
+    }
+    columns = [F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items()]
+    described = hot.attach_to_pair(pairs, users, "left").select(*PAIR, *columns)
+    return hot.join_on_pair(asked, described, PAIR).drop(*PAIR)
+
+
+def predict_invites(
+    network: Network, profiles: DataFrame, requests: DataFrame, held_out: Column, model_path: str
+) -> DataFrame:
     """Train on the labelled requests that are not ``held_out``, and give every other request its ``probability``.
 
     The model is saved as an MLlib pipeline that takes the columns of `invite_features`.
     """
-    features = materialize(invite_features(network, profiles, requests))
+    described = materialize(invite_features(network, profiles, requests))
+    features = described.drop("request_id", "invited").columns
     training = F.col("invited").isNotNull() & ~held_out
-    model = fit_classifier(features.where(training).withColumnRenamed("invited", "label"), INVITE_FEATURES)
+    model = fit_classifier(described.where(training).withColumnRenamed("invited", "label"), features)
     model.save(model_path)
-    return with_probability(model, features.where(~training), "probability").select("request_id", "invited", "probability")
+    return with_probability(model, described.where(~training), "probability").drop(*features)

@@ -35,7 +35,7 @@ def predict_ages(network: Network, profiles: DataFrame, as_of: date, held_out: C
     """
     users = materialize(project_profiles(with_age(profiles, as_of), ["age"]))
     training = F.col("age").between(*_PLAUSIBLE_AGES) & ~held_out
-    typical = float(users.where(~held_out).agg(F.percentile_approx("age", 0.5)).first()[0] or 0)
+    typical = float(users.where(~held_out).agg(F.median("age")).first()[0] or 0)
 
     median, mean, known = median_age() - typical, F.max("age_sum") / F.sum("friends") - typical, F.sum("friends")
     scatter = F.sum(F.col("friends") * F.abs(F.col("age") - F.col("age_sum") / F.col("known_count"))) / known
@@ -68,7 +68,7 @@ def predict_home_states(network: Network, profiles: DataFrame, held_out: Column)
 
     voters = homes.join(network.friend_counts, "user_id").select("user_id", "choice", (1 / F.sqrt("friend_count")).alias("vote"))
     ballots = network.hubs.attach(network.friends, voters, "friend_id")
-    votes = materialize(ballots.groupBy("user_id", "choice").agg(F.sum("vote").alias("votes"), F.count("*").alias("friends")))
+    votes = materialize(ballots.groupBy("user_id", "choice").agg(F.sum("vote").cast("float").alias("votes"), F.count("*").alias("friends")))
     turnout = votes.groupBy("user_id").agg(F.sum("votes").alias("turnout")).join(users, "user_id")
     choices = materialize(
         join_counted(network.hubs.join(votes, turnout, "user_id"), states.rows, states.count, "choice").select(

@@ -1,44 +1,72 @@
-"""Friend suggestions from a model of whom users actually went on to add."""
+"""Friend suggestions from a model of whom users actually went on to add.
+
+Two users are the closer the more go-betweens they have, and the fewer friends those have. The weight
+of a go-between falls to zero at 1,000 friends, since knowing a public figure makes nobody an
+acquaintance. Every unlisted user of positive closeness is scored; there is no shortlist.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithgraph.functions.dates import period_number
 from kithgraph.maintenance.changes import friend_adds
-from kithgraph.models.features import PAIR_TRAITS, with_pair_traits
+from kithgraph.models.features import age_likeness, profile_traits, same
 from kithgraph.models.training import fit_classifier, with_probability
-from kithgraph.operators.edges import LISTING, PAIR, drop_self_loops, find_hot_users, select_users
+from kithgraph.operators.edges import LISTING, PAIR, drop_self_loops, listed_others, select_users, tie_sides
 from kithgraph.operators.network import Network
+from kithgraph.operators.suggestions import pair_up, to_spokes
 from kithgraph.plans.ranking import sort_descending, top_per_group
-from kithgraph.plans.scratch import materialize, stage
-from kithgraph.settings import CELEBRITY_FRIENDS
+from kithgraph.plans.scratch import materialize
+
+SUGGESTION_FEATURES = ("log_closeness", "log_shared", "same_city", "age_likeness")
+
+_PUBLIC_FIGURE_FRIENDS = 1_000
 
-SUGGESTION_FEATURES = ("log_closeness", "log_shared", "lists_user", "is_popular", *PAIR_TRAITS)
 
-_POPULAR_USERS = 2
+def train_recommender(
+    network: Network, profiles: DataFrame, recent_share: float = 0.1, enough_listings: int = 50_000
+) -> PipelineModel:
+    """Wind the network back by its last days, and learn to tell the listings of those days from other candidates.
 
+    The days are just enough to hold ``recent_share`` of all listings, or ``enough_listings`` if that is fewer.
+    """
+    is_recent = _in_last_days(network.edges, recent_share, enough_listings)
+    past, recent = Network(network.edges.where(~is_recent)), materialize(listed_others(network.edges.where(is_recent)))
 
-def train_recommender(network: Network, profiles: DataFrame, recent_share: float = 0.1, shortlist: int = 20) -> PipelineModel:
-    """Wind the network back by its most recent listings, and learn to tell those from the other candidates."""
-    added = F.unix_micros("added_at")
-    cutoff = network.edges.agg(F.percentile_approx(added, 1 - recent_share)).first()[0]
-    is_recent = (added > F.lit(cutoff)).eqNullSafe(True)
-    recent = materialize(drop_self_loops(network.edges.where(is_recent)).select(LISTING).distinct())
-    candidates = _candidates(Network(network.edges.where(~is_recent)), profiles, recent.select("user_id").distinct(), shortlist)
-    labelled = candidates.join(recent.toDF(*PAIR).withColumn("label", F.lit(True)), PAIR, "left").fillna(False, ["label"])
-    return fit_classifier(materialize(labelled), SUGGESTION_FEATURES)
+    spokes = _spokes(past, profiles)
+    met = pair_up(select_users(spokes, recent, past.hubs), spokes).where(F.col("user_a") != F.col("user_b"))
+    candidates = _with_features(met).join(past.listings.toDF(*PAIR), PAIR, "left_anti")
+    labelled = candidates.join(recent.toDF(*PAIR).withColumn("label", F.lit(True)), PAIR, "left")
+    return fit_classifier(materialize(labelled.fillna(False, ["label"])), SUGGESTION_FEATURES)
 
 
 def recommend_friends(
-    model: PipelineModel, network: Network, profiles: DataFrame, k: int = 10, min_list_size: int = 3, shortlist: int = 20
+    model: PipelineModel, network: Network, profiles: DataFrame, k: int = 10, min_list_size: int = 3
 ) -> DataFrame:
-    """The ``k`` candidates with the highest ``score`` for each user who lists at least ``min_list_size`` others."""
+    """Up to ``k`` candidates by ``score`` for each user who lists at least ``min_list_size`` others.
+
+    A user who is close to nobody new is offered the most listed users instead, with score 0.
+    """
+    spokes = _spokes(network, profiles)
+    # The features are the same from both sides, so each pair is scored once.
+    pairs = _with_features(pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b")))
+    scored = with_probability(model, pairs, "score").select(*PAIR, "score").join(network.ties, PAIR, "left")
+    unlisted = tie_sides(scored).where(~F.col("lists").eqNullSafe(True))
     users = network.degrees.where(F.col("lists_count") >= min_list_size).select("user_id")
-    scored = with_probability(model, _candidates(network, profiles, users, max(shortlist, k)), "score")
-    named = scored.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("candidate_id"), "score")
-    return top_per_group(named, ["user_id"], [F.desc("score"), "candidate_id"], k).select("user_id", "position", "candidate_id", "score")
+    suggested = materialize(_best(unlisted, k).join(users, "user_id", "left_semi"))
+
+    most_listed = [F.lit(row.user_id) for row in sort_descending(network.degrees, "listed_by_count", ["user_id"]).take(k)]
+    fallbacks = (
+        users.join(suggested.where(F.col("position") == 1), "user_id", "left_anti")
+        .withColumn("friend_id", F.explode(F.array(*most_listed).cast("array<bigint>")))
+        .join(network.listings, LISTING, "left_anti")
+    )
+    return suggested.unionByName(_best(drop_self_loops(fallbacks).withColumn("score", F.lit(0.0)), k))
 
 
 def with_added_later(suggestions: DataFrame, friend_changes: DataFrame) -> DataFrame:
@@ -48,37 +76,33 @@ def with_added_later(suggestions: DataFrame, friend_changes: DataFrame) -> DataF
     return marked.select(*suggestions.columns, F.col("added_later").isNotNull().alias("added_later"))
 
 
-def _candidates(network: Network, profiles: DataFrame, users: DataFrame, shortlist: int) -> DataFrame:
-    """Each user's most promising unlisted ``user_b``, with the `SUGGESTION_FEATURES`.
+def _in_last_days(edges: DataFrame, share: float, enough: int) -> Column:
+    """The window runs over one row per day."""
+    day = period_number("added_at", timedelta(days=1))
+    wanted = F.least(share * F.sum("count").over(Window.partitionBy()), F.lit(enough))
+    since = F.sum("count").over(Window.orderBy(F.desc("day")))
+    days = edges.groupBy(day.alias("day")).count().dropna().withColumn("enough", since >= wanted)
+    first_day = days.where("enough").agg(F.max("day")).first()[0]
+    return (day >= F.lit(first_day)).eqNullSafe(True)
 
-    Candidates are the most listed users, those who list the user one-way, and friends of the people
-    they list. The last are ranked by ``closeness``, to which a go-between adds one over their number of
-    friends. That is next to nothing for a celebrity, whose friends are therefore not walked.
-    """
-    go_betweens = network.friend_counts.where(F.col("friend_count") <= CELEBRITY_FRIENDS.get(network.spark))
-    listed = materialize(select_users(network.links.select(LISTING), users, network.hubs))
-    steps = network.hubs.attach(listed, go_betweens, "friend_id").withColumnRenamed("friend_id", "via_id")
-    near = network.friend_index.expand(steps, on="via_id", hot=network.hubs).select(*LISTING, (1 / F.col("friend_count")).alias("closeness"))
-
-    one_way = network.links.where(~F.col("returned")).select("friend_id", "user_id").toDF(*LISTING)
-    most_listed = [row.user_id for row in sort_descending(network.degrees, "listed_by_count", ["user_id"]).take(_POPULAR_USERS)]
-    popular = users.withColumn("friend_id", F.explode(F.array(*map(F.lit, most_listed)).cast("array<bigint>")))
-    flagged = {"lists_user": select_users(one_way, users, network.hubs), "is_popular": popular, "already_listed": listed}
-    evidence = near
-    for flag, rows in flagged.items():
-        evidence = evidence.unionByName(rows.withColumn("flag", F.lit(flag)), allowMissingColumns=True)
-
-    unlisted = (
-        drop_self_loops(evidence)
-        .groupBy(LISTING)
-        .agg(
-            F.log(F.zeroifnull(F.sum("closeness")) + 0.001).cast("float").alias("log_closeness"),
-            F.log1p(F.count("closeness")).alias("log_shared"),
-            *[F.count_if(F.col("flag") == flag).alias(flag) for flag in flagged],
-        )
-        .where(F.col("already_listed") == 0)
+
+def _spokes(network: Network, profiles: DataFrame) -> DataFrame:
+    users = network.friend_counts.select("user_id").join(profile_traits(profiles).drop("state"), "user_id", "left")
+    return to_spokes(network, users, network.friend_counts.where(F.col("friend_count") < _PUBLIC_FIGURE_FRIENDS))
+
+
+def _with_features(met: DataFrame) -> DataFrame:
+    # Whole millionths add up to the same sum in any order, which keeps ties between candidates stable.
+    weight = F.ceil(1e6 * (1 / F.col("friend_count") - 1 / _PUBLIC_FIGURE_FRIENDS))
+    return met.groupBy(PAIR).agg(
+        F.log(F.sum(weight) / 1e6).alias("log_closeness"),
+        F.log(F.count("*")).alias("log_shared"),
+        F.max(same("city")).alias("same_city"),
+        F.max(age_likeness()).alias("age_likeness"),
     )
-    promise = [F.desc("is_popular"), F.desc("lists_user"), F.desc("log_closeness"), "friend_id"]
-    best = top_per_group(unlisted, ["user_id"], promise, shortlist).drop("position", "already_listed")
-    pairs = stage(best.withColumnsRenamed(dict(zip(LISTING, PAIR))))
-    return with_pair_traits(pairs.rows, network, profiles, find_hot_users(pairs.rows, PAIR, pairs.count))
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    named = candidates.select("user_id", F.col("friend_id").alias("candidate_id"), "score")
+    best = top_per_group(named, ["user_id"], [F.desc("score"), "candidate_id"], k)
+    return best.select("user_id", "position", "candidate_id", "score")

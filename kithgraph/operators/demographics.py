@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import next_birthday
-from kithgraph.operators.edges import LISTING, drop_empty, drop_self_loops, select_users
+from kithgraph.operators.edges import LISTING, drop_empty, listed_others, select_users
 from kithgraph.operators.friend_ages import average_friend_age
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import attach_profiles, known_ages, project_profiles, with_age
@@ -40,14 +40,10 @@ def median_age() -> Column:
     return (F.min(F.when(doubled >= count, F.col("age"))) + F.min(F.when(doubled > count, F.col("age")))) / 2
 
 
-def _listed_others(network: Network) -> DataFrame:
-    return drop_self_loops(network.edges).select(LISTING).distinct()
-
-
 def friend_age_spread(network: Network, profiles: DataFrame, as_of: date | None = None) -> DataFrame:
     """The youngest, median and oldest age among those each user lists, its deviation, and the oldest friend."""
     aged = with_age(drop_empty(profiles, "birth_date"), as_of)
-    friends = attach_profiles(_listed_others(network), aged, ["age", "birth_date"], network.hubs)
+    friends = attach_profiles(listed_others(network.edges), aged, ["age", "birth_date"], network.hubs)
     histograms = age_histograms(friends, F.min(F.struct("birth_date", "friend_id")).alias("oldest"))
     squared_gap = (F.col("age") - F.col("age_sum") / F.col("known_count")) ** 2
     return histograms.groupBy("user_id").agg(
@@ -137,7 +133,7 @@ def next_friend_birthdays(network: Network, profiles: DataFrame, as_of: date | N
         .withColumn("turning_age", F.year("birthday") - F.year("birth_date"))
     )
     fields = ["first_name", "birthday", "turning_age"]
-    friends = attach_profiles(_listed_others(network), birthdays, fields, network.hubs)
+    friends = attach_profiles(listed_others(network.edges), birthdays, fields, network.hubs)
     soonest = top_per_group(friends, ["user_id"], ["birthday", "friend_id"], k)
     return soonest.select("user_id", "position", "friend_id", *fields)
 

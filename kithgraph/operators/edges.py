@@ -46,6 +46,11 @@ def drop_self_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("user_id") != F.col("friend_id"))
 
 
+def listed_others(edges: DataFrame) -> DataFrame:
+    """The distinct listings between two different users, for queries that don't ask which are returned."""
+    return drop_self_loops(edges).select(LISTING).distinct()
+
+
 def select_users(rows: DataFrame, users: Iterable[int] | DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Keep the rows whose ``user_id`` is among a few given ids or in a table of them."""
     if isinstance(users, DataFrame):
@@ -77,6 +82,28 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(sides), *[name for name in pairs.columns if name not in PAIR])
 
 
+def to_ties(edges: DataFrame) -> DataFrame:
+    """One row per unordered pair with ``a_lists_b`` and ``b_lists_a``. A self-listing has only the first."""
+    forward = F.col("user_id") <= F.col("friend_id")
+    pairs = edges.dropna(subset=LISTING).groupBy(ordered_pair(*LISTING))
+    return pairs.agg(F.bool_or(forward).alias("a_lists_b"), F.bool_or(~forward).alias("b_lists_a"))
+
+
+def tie_sides(ties: DataFrame) -> DataFrame:
+    """Each tie as both of its users see it: whether the user ``lists`` the other, and whether that is ``returned``."""
+
+    def side(user: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"user_{user}").alias("user_id"),
+            F.col(f"user_{other}").alias("friend_id"),
+            F.col(f"{user}_lists_{other}").alias("lists"),
+            F.col(f"{other}_lists_{user}").alias("returned"),
+        )
+
+    others = ties.drop(*PAIR, "a_lists_b", "b_lists_a").columns
+    return ties.select(F.inline(F.array(side("a", "b"), side("b", "a"))), *others)
+
+
 def friendship_pairs(edges: DataFrame) -> DataFrame:
     """One row per pair of which either lists the other, with its ``direction`` and ``friends_since``.
 

@@ -14,7 +14,8 @@ from kithgraph.operators.edges import (
     drop_self_loops,
     find_hot_users,
     list_entries,
-    ordered_pair,
+    tie_sides,
+    to_ties,
 )
 from kithgraph.operators.list_index import ListIndex
 from kithgraph.plans.hot_keys import HotKeys
@@ -52,34 +53,27 @@ class Network:
 
     @cached_property
     def _ties(self) -> Staged:
-        """One row per unordered pair. This single shuffle removes repeats and finds what is returned."""
-        forward = F.col("user_id") <= F.col("friend_id")
-        pairs = self.edges.dropna(subset=LISTING).groupBy(ordered_pair(*LISTING))
-        ties = pairs.agg(F.bool_or(forward).alias("a_lists_b"), F.bool_or(~forward).alias("b_lists_a"))
-        return stage(ties, friendships=F.count_if(F.col("a_lists_b") & F.col("b_lists_a")))
+        return stage(to_ties(self.edges), friendships=F.count_if(F.col("a_lists_b") & F.col("b_lists_a")))
 
-    @cached_property
-    def _sides(self) -> DataFrame:
-        """Each tie as seen from both of its users."""
-        fields = ("user_id", "friend_id", "lists", "returned")
-        sides = [("user_a", "user_b", "a_lists_b", "b_lists_a"), ("user_b", "user_a", "b_lists_a", "a_lists_b")]
-        structs = [F.struct(*[F.col(name).alias(field) for name, field in zip(side, fields)]) for side in sides]
-        return self._ties.rows.select(F.inline(F.array(*structs)))
+    @property
+    def ties(self) -> DataFrame:
+        """Who lists whom, per unordered pair. This one shuffle removes repeats and finds what is returned."""
+        return self._ties.rows
 
     @property
     def listings(self) -> DataFrame:
         """The distinct ``user_id``, ``friend_id``, self-listings included."""
-        return self._sides.where("lists").select(LISTING)
+        return tie_sides(self.ties).where("lists").select(LISTING)
 
     @property
     def links(self) -> DataFrame:
         """The listings between two different users, and whether each is ``returned``."""
-        return drop_self_loops(self._sides.where("lists")).drop("lists")
+        return drop_self_loops(tie_sides(self.ties).where("lists")).drop("lists")
 
     @property
     def friendships(self) -> DataFrame:
         """The pairs ``user_a < user_b`` who list each other."""
-        return self._ties.rows.where(F.col("a_lists_b") & F.col("b_lists_a")).select(PAIR)
+        return self.ties.where(F.col("a_lists_b") & F.col("b_lists_a")).select(PAIR)
 
     @property
     def friendship_count(self) -> int:
@@ -98,7 +92,7 @@ class Network:
     @cached_property
     def degrees(self) -> DataFrame:
         """``lists_count``, ``listed_by_count`` and ``friend_count`` of every user with a link."""
-        by_user = drop_self_loops(self._sides).groupBy("user_id")
+        by_user = drop_self_loops(tie_sides(self.ties)).groupBy("user_id")
         return materialize(
             by_user.agg(
                 F.count_if("lists").alias("lists_count"),

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LISTING, PAIR, canonical_pairs, drop_self_loops, find_hot_users, select_users
+from kithgraph.operators.edges import LISTING, PAIR, canonical_pairs, find_hot_users, listed_others, select_users
 from kithgraph.operators.list_index import ListIndex
 from kithgraph.operators.network import Network
 from kithgraph.plans.hot_keys import HotKeys
@@ -72,7 +72,7 @@ def duplicate_accounts(network: Network, profiles: DataFrame) -> DataFrame:
     Names are compared without case and surrounding spaces. An empty name matches nothing. Namesakes
     are never paired as such, because a placeholder identity can be shared by millions of accounts.
     """
-    listed = stage(network.hubs.join(drop_self_loops(network.edges).select(LISTING).distinct(), _namesakes(profiles), "user_id"))
+    listed = stage(network.hubs.join(listed_others(network.edges), _namesakes(profiles), "user_id"))
     circle = ["identity", "friend_id"]
     crowded = HotKeys.find(listed.rows, *circle, at_most=listed.count)
 

@@ -11,17 +11,16 @@ celebrities) can make anybody's list. They are added as candidates, which keeps
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LISTING, PAIR, both_ways, drop_self_loops, ordered_pair
-from kithgraph.operators.list_index import ListIndex
+from kithgraph.operators.edges import LISTING, PAIR, both_ways, ordered_pair
 from kithgraph.operators.network import Network
-from kithgraph.plans.hot_keys import HotKeys
+from kithgraph.plans.hot_keys import HotKeys, salted_join
 from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.ranking import sort_descending, top_per_group
 from kithgraph.plans.scratch import materialize, stage
-from kithgraph.settings import CELEBRITY_FRIENDS
+from kithgraph.settings import CELEBRITY_FRIENDS, LIST_BLOCK_SIZE
 
 # At most 2**12 distinct masks are collected. Any further celebrities are paired up like ordinary
 # users, block by block across many tasks.
@@ -29,27 +28,43 @@ _MAX_CELEBRITIES = 12
 _SEATS_PER_ROW = 1024
 
 
+def to_spokes(network: Network, users: DataFrame, go_betweens: DataFrame) -> DataFrame:
+    """Repeat each row of ``users`` for each of the user's friends among ``go_betweens``, a part of `friend_counts`."""
+    friends = network.hubs.attach(network.friends, go_betweens, "friend_id")
+    return materialize(network.hubs.join(friends, users, "user_id"))
+
+
+def pair_up(left_spokes: DataFrame, right_spokes: DataFrame) -> DataFrame:
+    """One row per ``user_a`` and ``user_b`` who meet at a go-between, with their columns suffixed likewise.
+
+    A go-between with many friends is tiled, so that a task pairs only one block of them with the rest.
+    """
+    go_between = ["friend_id", "friend_count"]
+
+    def suffixed(spokes: DataFrame, suffix: str) -> DataFrame:
+        names = {name: name + suffix for name in spokes.drop(*go_between).columns}
+        return spokes.withColumnsRenamed(names | {"user_id": "user" + suffix})
+
+    tiles = F.ceil(F.col("friend_count") / LIST_BLOCK_SIZE.get(left_spokes.sparkSession))
+    return salted_join(suffixed(left_spokes, "_a"), suffixed(right_spokes, "_b"), go_between, tiles)
+
+
 def friend_suggestions(network: Network, k: int = 10, min_shared: int = 3) -> DataFrame:
-    """For each user, the ``k`` users they don't list yet with the most, and at least ``min_shared``, common friends."""
+    """For each user, the ``k`` unlisted users with the most common friends, who must be at least ``min_shared``."""
     famous = network.friend_counts.where(F.col("friend_count") > CELEBRITY_FRIENDS.get(network.spark))
     celebrities = [row.user_id for row in sort_descending(famous, "friend_count", ["user_id"]).take(_MAX_CELEBRITIES)]
     masks = _celebrity_masks(network, celebrities, min_shared)
 
-    candidates = _pairs_via_ordinary_friends(network, celebrities, masks)
+    spokes = to_spokes(network, masks, network.friend_counts.where(~F.col("user_id").isin(celebrities)))
+    met = pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b"))
+    candidates = met.select(*PAIR, _common_celebrities(), F.lit(1).alias("ordinary"))
     clubs = _clubs(masks, min_shared) if len(celebrities) >= min_shared else []
     if clubs:
         candidates = candidates.unionByName(_pairs_via_clubs(network, masks, clubs, k))
 
-    hopeful = stage(
-        candidates.groupBy(*PAIR, "mask_a")
-        .agg(F.sum("ordinary").alias("ordinary"))
-        .where(F.col("ordinary") + F.bit_count("mask_a") >= min_shared)
-    )
-    shared_count = F.col("ordinary") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     counted = (
-        HotKeys.find(hopeful.rows, "user_b", at_most=hopeful.count)
-        .attach(hopeful.rows, masks, "user_b", "_b")
-        .select(*PAIR, shared_count.alias("shared_count"))
+        candidates.groupBy(PAIR)
+        .agg((F.max("celebrities") + F.sum("ordinary")).alias("shared_count"))
         .where(F.col("shared_count") >= min_shared)
     )
     unlisted = both_ways(counted).join(network.listings, LISTING, "left_anti")
@@ -57,6 +72,10 @@ def friend_suggestions(network: Network, k: int = 10, min_shared: int = 3) -> Da
     return best.select("user_id", "position", F.col("friend_id").alias("candidate_id"), "shared_count")
 
 
+def _common_celebrities() -> Column:
+    return F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))).alias("celebrities")
+
+
 def _celebrity_masks(network: Network, celebrities: list[int], min_shared: int) -> DataFrame:
     """``user_id`` and ``mask`` of the users with enough friends to take part."""
     bits = (F.when(F.col("friend_id") == celebrity, 1 << bit).otherwise(0) for bit, celebrity in enumerate(celebrities))
@@ -66,15 +85,6 @@ def _celebrity_masks(network: Network, celebrities: list[int], min_shared: int)
     return materialize(users.where(F.col("friend_count") >= min_shared).drop("friend_count"))
 
 
-def _pairs_via_ordinary_friends(network: Network, celebrities: list[int], masks: DataFrame) -> DataFrame:
-    """One row per pair and ordinary common friend."""
-    to_ordinary = network.friends.where(~F.col("friend_id").isin(celebrities))
-    spokes = materialize(network.hubs.join(to_ordinary, masks, "user_id").toDF("user_a", "middle", "mask_a"))
-    index = ListIndex.build(spokes.select("middle", "user_a").toDF(*LISTING))
-    pairs = index.expand(spokes, on="middle", name="user_b").where(F.col("user_a") < F.col("user_b"))
-    return pairs.select(*PAIR, "mask_a", F.lit(1).alias("ordinary"))
-
-
 def _clubs(masks: DataFrame, min_shared: int) -> list[int]:
     """The sets of celebrities, as masks, that two users can have in common and that suffice on their own."""
     seen = [row.mask for row in masks.where(F.bit_count("mask") >= min_shared).select("mask").distinct().collect()]
@@ -99,7 +109,7 @@ def _pairs_via_clubs(network: Network, masks: DataFrame, clubs: list[int], k: in
         )
     )
     front_seats = HotKeys.find(wanted.rows, "club", "seat", at_most=wanted.count)
-    others = seated.withColumnsRenamed({"user_id": "friend_id", "mask": "friend_mask"})
-    mask_a = F.when(F.col("user_id") < F.col("friend_id"), F.col("mask")).otherwise(F.col("friend_mask"))
-    pairs = drop_self_loops(front_seats.join(wanted.rows, others, ["club", "seat"]))
-    return pairs.select(*ordered_pair(*LISTING), mask_a.alias("mask_a"), F.lit(0).alias("ordinary"))
+    members_a = wanted.rows.withColumnsRenamed({"user_id": "user_a", "mask": "mask_a"})
+    members_b = seated.withColumnsRenamed({"user_id": "user_b", "mask": "mask_b"})
+    pairs = front_seats.join(members_a, members_b, ["club", "seat"]).where(F.col("user_a") != F.col("user_b"))
+    return pairs.select(*ordered_pair(*PAIR), _common_celebrities(), F.lit(0).alias("ordinary"))

@@ -110,7 +110,7 @@ class HotKeys:
 
         The hot keys are looked for in the leading columns of ``on``.
         """
-        keys = [on] if isinstance(on, str) else list(on)
+        keys = _as_list(on)
         if not self:
             return rows.join(table, keys, how)
         return salted_join(rows, table, keys, self.ways_for(*keys[: len(self.key_types)]), how, spread_by)
@@ -140,9 +140,19 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
 
 
 def join_counted(
-    rows: DataFrame, table: DataFrame, row_count: int, on: str, how: str = "inner", spread_by: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    row_count: int,
+    on: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """Join to a narrow table of ``row_count`` rows: by broadcast while it is small, salted beyond that."""
+    keys = _as_list(on)
     if row_count <= BROADCAST_ROWS.get(rows.sparkSession):
-        return rows.join(F.broadcast(table), on, how)
-    return HotKeys.find(rows, on).join(rows, table, on, how, spread_by)
+        return rows.join(F.broadcast(table), keys, how)
+    return HotKeys.find(rows, *keys).join(rows, table, keys, how, spread_by)
+
+
+def _as_list(names: str | Sequence[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)

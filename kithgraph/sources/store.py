@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from kithgraph.filesystem import Location
-from kithgraph.plans.hot_keys import NO_HOT_KEYS, HotKeys
+from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.ranking import latest_per_key
-from kithgraph.plans.scratch import scratch_scope
+from kithgraph.plans.scratch import Staged, scratch_scope, stage
 
 # The batch that loads the starting state comes before any other.
 INITIAL_BATCH = -(2**63) + 1
@@ -37,6 +37,10 @@ class Table:
     def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @property
+    def columns(self) -> list[str]:
+        return self.fields.names
+
 
 @dataclass(frozen=True, order=True)
 class _Commit:
@@ -54,6 +58,26 @@ class _Commit:
         return f"{'snapshot' if self.is_snapshot else 'batch'}_{self.batch_id}_{self.attempt}"
 
 
+def _visible(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_removed")).select(table.columns)
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType)
+
+
+def _stage_with_range(rows: DataFrame, column: str) -> Staged:
+    value = F.unix_micros(column) if _is_time(rows, column) else F.col(column)
+    return stage(rows, lowest=F.min(value), highest=F.max(value))
+
+
+def _in_range(staged: Staged, column: str) -> Column:
+    bounds = [F.lit(staged.metrics[end]) for end in ("lowest", "highest")]
+    if _is_time(staged.rows, column):
+        bounds = [F.timestamp_micros(bound.cast("bigint")) for bound in bounds]
+    return F.col(column).between(*bounds)
+
+
 class State:
     """The tables as they were after one batch."""
 
@@ -61,25 +85,32 @@ class State:
         self._spark = spark
         self._folders = list(folders)
 
-    def read(self, table: Table, matching: DataFrame | None = None, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-        """The rows of a table, or only those that agree with a row of ``matching``, which has key columns."""
+    def read(self, table: Table) -> DataFrame:
+        """All rows of a table."""
+        paths = self._paths(table)
+        if table.append_only or len(paths) < 2:
+            return _visible(table, self._scan(table, paths))
+        # The oldest part holds the bulk, so only the parts after it are sorted by key.
+        newer = self._scan(table, paths[1:])
+        untouched = self._scan(table, paths[:1]).join(newer, list(table.keys), "left_anti")
+        return _visible(table, untouched.unionByName(latest_per_key(newer, table.keys, ["_batch"])))
+
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, whose columns must be ones that no update changes."""
+        return self._matching(table, _stage_with_range(wanted.distinct(), wanted.columns[0]), wanted.columns)
+
+    def stored_rows(self, table: Table) -> int:
+        """A quick upper bound on the size of a table: it includes rows that were since replaced."""
+        return self._scan(table, self._paths(table)).count()
+
+    def _matching(self, table: Table, wanted: Staged, columns: Sequence[str]) -> DataFrame:
+        """A small batch never shuffles the table, and skips the files outside the range of its leading column."""
         paths = self._paths(table)
-        rows = self._scan(table, paths)
-        if matching is not None:
-            rows = hot.join(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(paths) > 1 and not table.append_only:
-            if matching is None:
-                # The oldest part holds the bulk. Only the parts after it need to be shuffled.
-                newer = self._scan(table, paths[1:])
-                untouched = self._scan(table, paths[:1]).join(newer, list(table.keys), "left_anti")
-                rows = untouched.unionByName(latest_per_key(newer, table.keys, ["_batch"]))
-            else:
-                rows = latest_per_key(rows, table.keys, ["_batch"])
-        return rows.where(~F.col("_removed")).select(table.fields.names)
-
-    def hot_keys(self, table: Table, *keys: str) -> HotKeys:
-        """The hot values of some key columns, for reading by just those."""
-        return HotKeys.find(self._scan(table, self._paths(table)), *keys)
+        nearby = self._scan(table, paths).where(_in_range(wanted, columns[0]))
+        rows = join_counted(nearby, wanted.rows.select(*columns), wanted.count, columns, "left_semi")
+        if not table.append_only and len(paths) > 1:
+            rows = latest_per_key(rows, table.keys, ["_batch"])
+        return _visible(table, rows)
 
     def _paths(self, table: Table) -> list[str]:
         parts = [folder / table.name for folder in self._folders]
@@ -107,24 +138,43 @@ class Batch(State):
             F.lit(self.batch_id).cast("long").alias("_batch"),
             (F.lit(False) if remove is None else remove).alias("_removed"),
         ).write.mode("errorifexists").parquet(path)
-        return self._scan(table, [path]).select(table.fields.names)
+        return self._scan(table, [path]).select(table.columns)
 
     def insert_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store, and return, the rows whose key was never seen. Rows with one key must be equal."""
-        return self.write(table, rows.select(table.fields.names).distinct().join(self.read(table), list(table.keys), "left_anti"))
+
+        def unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
+            return offered.join(stored, list(table.keys), "left_anti")
+
+        return self._merge(table, rows.select(table.columns).distinct(), unseen)
 
     def keep_latest(self, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Store, and return, each key's last row by ``order``, if it is later than the stored one."""
-        stored = self.read(table, rows.select(*table.keys)).withColumn("_stored", F.lit(True))
-        offered = rows.select(table.fields.names).withColumn("_stored", F.lit(False))
-        latest = latest_per_key(stored.unionByName(offered), table.keys, [*order, "_stored"])
-        return self.write(table, latest.where(~F.col("_stored")))
+
+        def later(offered: DataFrame, stored: DataFrame) -> DataFrame:
+            versions = stored.select(*table.keys, F.struct(*order).alias("_stored"))
+            compared = offered.join(versions, list(table.keys), "left")
+            return compared.where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
+
+        return self._merge(table, latest_per_key(rows.select(table.columns), table.keys, order), later)
 
     def accumulate(self, table: Table, amounts: DataFrame) -> DataFrame:
         """Add ``amounts`` to the non-key columns of the stored rows, and return the new totals of those keys."""
-        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in table.fields.names if name not in table.keys]
-        stored = self.read(table, amounts.select(*table.keys))
-        return self.write(table, stored.unionByName(amounts.select(table.fields.names)).groupBy(*table.keys).agg(*totals))
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in table.columns if name not in table.keys]
+
+        def totals(offered: DataFrame, stored: DataFrame) -> DataFrame:
+            return offered.unionByName(stored).groupBy(*table.keys).agg(*sums)
+
+        return self._merge(table, amounts.groupBy(*table.keys).agg(*sums), totals)
+
+    def _merge(
+        self, table: Table, offered: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Write what ``resolve`` makes of the offered rows, one per key, and the stored rows with their keys."""
+        if not self._paths(table):
+            return self.write(table, offered)
+        staged = _stage_with_range(offered, table.keys[0])
+        return self.write(table, resolve(staged.rows, self._matching(table, staged, table.keys)))
 
 
 class BatchStore:

@@ -14,7 +14,7 @@ from kithgraph.operators.edges import LISTING, PAIR, both_ways, ordered_pair
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.ranking import top_per_group
-from kithgraph.plans.scratch import materialize, stage
+from kithgraph.plans.scratch import stage
 from kithgraph.sources.store import Batch, Table
 
 ADDS = Table("adds", "change_id bigint, user_id bigint, friend_id bigint, changed_at timestamp", ("change_id",), append_only=True)
@@ -85,7 +85,7 @@ class ReturnedAdds(IncrementalJob):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         named = both_ways(batch.insert_new(ADDS, friend_adds(rows)).select(ordered_pair(*LISTING)))
-        history = stage(batch.read(ADDS, named, batch.hot_keys(ADDS, *LISTING)).select("*", *ordered_pair(*LISTING)))
+        history = stage(batch.lookup(ADDS, named).select("*", *ordered_pair(*LISTING)))
         upward, add = F.col("user_id") < F.col("friend_id"), F.struct(*CHANGE_ORDER)
         ahead = (
             OrderedGroups.of(history.rows, PAIR, CHANGE_ORDER, HotKeys.find(history.rows, *PAIR, at_most=history.count))
@@ -122,10 +122,10 @@ class AddBursts(IncrementalJob):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         users = batch.insert_new(ADDS, friend_adds(rows)).select("user_id")
-        busy = batch.hot_keys(ADDS, "user_id")
-        bursts = self._bursts(materialize(batch.read(ADDS, users, busy)), busy)
+        history = stage(batch.lookup(ADDS, users))
+        bursts = self._bursts(history.rows, HotKeys.find(history.rows, "user_id", at_most=history.count))
         keys = list(self.BURSTS.keys)
-        revised = bursts.join(batch.read(self.BURSTS, users).select(keys), keys, "full_outer")
+        revised = bursts.join(batch.lookup(self.BURSTS, users).select(keys), keys, "full_outer")
         batch.write(self.BURSTS, revised, remove=F.col("add_count").isNull())
 
     def _bursts(self, adds: DataFrame, busy: HotKeys) -> DataFrame:
@@ -185,7 +185,7 @@ class TrendingUsers(IncrementalJob):
         windowed = friend_adds(rows).withColumn("window_start", F.window("changed_at", self._length, self._slide)["start"])
         new_adders = batch.insert_new(self.ADDERS, windowed)
         risen = batch.accumulate(self.COUNTS, new_adders.withColumn("adder_count", F.lit(1)))
-        leaders = batch.read(self.LEADERS, risen.select("window_start"))
+        leaders = batch.lookup(self.LEADERS, risen.select("window_start"))
         contenders = self._best(risen).unionByName(leaders).groupBy("window_start", "friend_id")
         batch.write(self.LEADERS, self._best(contenders.agg(F.max("adder_count").alias("adder_count"))))
 

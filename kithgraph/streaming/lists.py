@@ -64,18 +64,19 @@ class FriendCounts(StoredListings):
     COUNTS = Table("counts", "user_id bigint, lists_count bigint, friend_count bigint, mentions bigint", ("user_id",))
     tables = (LISTINGS, COUNTS)
 
-    def _load(self, batch: Batch, network: Network) -> None:
-        super()._load(batch, network)
-        batch.write(self.COUNTS, network.degrees.withColumn("mentions", F.lit(0)))
+    def _load(self, batch: Batch, edges: DataFrame) -> None:
+        super()._load(batch, edges)
+        batch.write(self.COUNTS, Network(edges).degrees.withColumn("mentions", F.lit(0)))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         changes = drop_self_loops(rows.where(is_valid_friend_change()))
         named = both_ways(changes.select(ordered_pair(*LISTING)))
-        before = self._tally(batch.read(LISTINGS, named), sign=-1)
-        merge_listing_changes(batch, changes)
-        after = self._tally(batch.read(LISTINGS, named), sign=1)
+        before = materialize(batch.lookup(LISTINGS, named))
+        edited = merge_listing_changes(batch, changes)
+        after = before.join(edited, LISTING, "left_anti").unionByName(edited)
+        shifts = self._tally(before, sign=-1).union(self._tally(after, sign=1))
         mentions = named.select("user_id", F.lit(1).alias("mentions"))
-        batch.accumulate(self.COUNTS, materialize(before.union(after).unionByName(mentions, allowMissingColumns=True)))
+        batch.accumulate(self.COUNTS, shifts.unionByName(mentions, allowMissingColumns=True))
 
     @staticmethod
     def _tally(listings: DataFrame, sign: int) -> DataFrame:
@@ -98,8 +99,8 @@ class TopPairs(StoredSharedCounts):
     TOP = Table("top_pairs", "batch_id bigint, position int, user_a bigint, user_b bigint, shared_count bigint", (), append_only=True)
     tables = (LISTINGS, SHARED_COUNTS, TOP)
 
-    def _load(self, batch: Batch, network: Network) -> None:
-        super()._load(batch, network)
+    def _load(self, batch: Batch, edges: DataFrame) -> None:
+        super()._load(batch, edges)
         self._publish(batch)
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
@@ -142,25 +143,25 @@ class PairLookups(IncrementalJob):
     otherwise ``answered``. The lists are indexed once, and each batch takes out only those it needs.
     """
 
-    ANSWERS = Table("answers", "request_id bigint, outcome string, shared_count bigint", ("request_id",), append_only=True)
-    tables = (ANSWERS,)
+    REQUESTS = Table("requests", "request_id bigint, user_a bigint, user_b bigint", ("request_id",), append_only=True)
+    ANSWERS = Table("answers", "request_id bigint, outcome string, shared_count bigint", (), append_only=True)
+    tables = (REQUESTS, ANSWERS)
 
     def __init__(self, spark: SparkSession, folder: str, network: Network):
         super().__init__(spark, folder)
         self._index = network.listing_index
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        unanswered = rows.select("request_id", *PAIR).distinct().join(batch.read(self.ANSWERS), "request_id", "left_anti")
-        requests = stage(unanswered)
+        requests = batch.insert_new(self.REQUESTS, rows)
         complete = F.col("user_a").isNotNull() & F.col("user_b").isNotNull()
-        asked = requests.rows.where(complete).select("request_id", *ordered_pair(*PAIR))
-        hot = find_hot_users(asked, PAIR, requests.count)
+        asked = requests.where(complete).select("request_id", *ordered_pair(*PAIR))
+        hot = find_hot_users(asked, PAIR)
 
         index = self._index.restricted(both_ways(asked).select("user_id").distinct())
         counts = index.overlap(canonical_pairs(asked), hot).counts().where(F.col("size_a") + F.col("size_b") > 0)
         outcome = F.when(F.col("shared_count").isNull(), "unknown").otherwise("answered")
         answers = hot.join_on_pair(asked, counts, PAIR, "left").withColumn("outcome", outcome)
-        invalid = requests.rows.where(~complete).withColumn("outcome", F.lit("invalid"))
+        invalid = requests.where(~complete).withColumn("outcome", F.lit("invalid"))
         batch.write(self.ANSWERS, answers.unionByName(invalid, allowMissingColumns=True))
 
     def result(self) -> DataFrame:

@@ -87,6 +87,21 @@ def test_refreshed_counts_equal_fresh_ones_and_stay_so_when_changes_are_applied_
     assert rows(counts.changes_since(0)) == []
 
 
+def test_recounting_only_near_the_edits_misses_no_pair(spark, odd_dir, tmp_path, everything_is_hot):
+    data, counts = Inputs(spark, odd_dir), StoredSharedCounts(spark, str(tmp_path), recount_all_above=1.0)
+    counts.initialize(data.friend_edges)
+    counts.apply_log(data.friend_changes, timedelta(weeks=1))
+    assert_matches_sql(counts.result(), over_tables("SELECT * FROM shared_counts_after"), odd_dir)
+
+
+def test_two_users_dropping_their_shared_friend_at_once_lose_their_count(spark, tmp_path, everything_is_hot):
+    counts = StoredSharedCounts(spark, str(tmp_path), recount_all_above=1.0)
+    counts.initialize(edges_of(spark, {1: [2, 3, *range(100, 120)], 2: [1, 3, *range(200, 220)], 4: [5, 6], 5: [4, 6]}))
+    assert rows(counts.result()) == [(1, 2, 1), (4, 5, 1)]
+    counts.apply(friend_changes(spark, [(1, 1, 3, "remove", 0), (2, 2, 3, "remove", 0)]), 0)
+    assert rows(counts.result()) == [(4, 5, 1)]
+
+
 def test_refreshing_ages_again_changes_nothing(spark, tmp_path):
     averages = StoredFriendAges(spark, str(tmp_path), network_of(spark, {1: [2, 2, 3, None], 2: [4], 3: [5], 4: [3]}))
     before, after = [(2, 20), (3, 50), (4, 40)], [(2, 23), (3, 50), (5, 9)]
