@@ -17,8 +17,9 @@ from kithgraph.plans.ranking import top_per_group
 def summarize_lists(network: Network, k: int = 256) -> DataFrame:
     """One row per user who lists another, with the exact ``size`` and at most ``k`` ``hashes``."""
     hashed = listed_others(network.edges).select("user_id", F.xxhash64("friend_id").alias("hash"))
-    smallest = top_per_group(hashed, ["user_id"], ["hash"], k).groupBy("user_id").agg(F.collect_list("hash").alias("hashes"))
-    return hashed.groupBy("user_id").agg(F.count("*").alias("size")).join(smallest, "user_id")
+    sizes = hashed.groupBy("user_id").agg(F.count("*").alias("size"))
+    smallest = top_per_group(hashed, ["user_id"], ["hash"], k)
+    return sizes.join(smallest.groupBy("user_id").agg(F.collect_list("hash").alias("hashes")), "user_id")
 
 
 def estimate_overlap(summaries: DataFrame, requests: DataFrame) -> DataFrame:

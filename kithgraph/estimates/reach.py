@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import LISTING, drop_self_loops
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import project_profiles
-from kithgraph.plans.ranking import top_per_group
-from kithgraph.plans.scratch import materialize, stage
-
-_WORD_BITS = 64
 
 
 def two_step_reach(network: Network, precision: int = 11) -> DataFrame:
@@ -50,67 +43,8 @@ def place_audience(network: Network, profiles: DataFrame, precision: int = 14) -
         sketches.join(residents, ["state", "city"])
         .select(areas.alias("area", "state", "city"), "count", "sketch")
         .groupBy("area", "state", "city")
-        .agg(F.sum("count").alias("resident_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("audience_estimate"))
+        .agg(
+            F.sum("count").alias("resident_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("audience_estimate"),
+        )
     )
-
-
-@dataclass(frozen=True)
-class _Word:
-    """Up to 64 sampled users of one stratum, one bit each, who each stand for ``weight`` users."""
-
-    name: str
-    stratum: int
-    first_position: int
-    weight: float
-
-
-def separation_curve(network: Network, max_distance: int = 6, sample_size: int = 512) -> DataFrame:
-    """For each ``distance`` from 1, an estimate of how many pairs of users are at most that many friendships apart.
-
-    One breadth-first search runs from about ``sample_size`` users at once, as bits in a few 64-bit
-    columns. The sample is stratified by the size of a user's surroundings, so that the few who reach
-    very many are neither missed nor overweighted. Distance 1, and any small network, is exact.
-    """
-    words, origins = _sample_origins(network, sample_size)
-    estimates = [network.friendship_count] * max_distance
-    if words:
-        bits = [word.name for word in words]
-        found = sum(F.bit_count(word.name) for word in words)
-        weighted = sum(F.bit_count(word.name) * word.weight for word in words)
-        metrics = {"reach": F.sum(weighted), "growing": F.count_if(found > F.col("found_before"))}
-        reached = stage(origins.withColumn("found_before", F.lit(0)), **metrics)
-        user_count = reached.metrics["reach"]
-        for step in range(max_distance):
-            growing = reached.rows.where(found > F.col("found_before")).select("user_id", *bits)
-            passed_on = network.friend_index.lists_of(growing, reached.metrics["growing"]).select("friend_id", *bits, F.lit(0))
-            merged = reached.rows.select("user_id", *bits, found.alias("found_before")).union(passed_on).groupBy("user_id")
-            aggregates = [F.bit_or(name).alias(name) for name in bits] + [F.max("found_before").alias("found_before")]
-            reached = reached.replaced_by(merged.agg(*aggregates), **metrics)
-            if step:
-                estimates[step] = max(estimates[step - 1], round((reached.metrics["reach"] - user_count) / 2))
-    curve = F.posexplode(F.array(*[F.lit(estimate).cast("bigint") for estimate in estimates]))
-    points = network.spark.range(1, numPartitions=1).select(curve.alias("step", "pair_estimate"))
-    return points.select((F.col("step") + 1).alias("distance"), "pair_estimate")
-
-
-def _sample_origins(network: Network, sample_size: int) -> tuple[list[_Word], DataFrame]:
-    """Strata are powers of 8 of a user's number of two-step walks, so at most 22 rows are collected."""
-    walks = network.hubs.attach(network.friends, network.friend_counts, "friend_id").groupBy("user_id")
-    users = materialize(walks.agg(F.sum("friend_count").alias("walks")).withColumn("stratum", F.floor(F.log(8.0, "walks"))))
-    strata = users.groupBy("stratum").agg(F.count("*").alias("users"), F.sum(F.col("walks").cast("double")).alias("walks")).collect()
-    all_users, all_walks = sum(s.users for s in strata), sum(s.walks for s in strata)
-
-    words: list[_Word] = []
-    for stratum in sorted(strata):
-        share = (stratum.users / all_users + stratum.walks / all_walks) / 2
-        sampled = min(stratum.users, math.ceil(share * sample_size / _WORD_BITS) * _WORD_BITS)
-        for first in range(1, sampled + 1, _WORD_BITS):
-            words.append(_Word(f"word_{len(words)}", stratum.stratum, first, stratum.users / sampled))
-
-    def own_bit(word: _Word) -> Column:
-        offset = F.col("position") - word.first_position
-        in_word = (F.col("stratum") == word.stratum) & offset.between(0, _WORD_BITS - 1)
-        return F.when(in_word, F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)).otherwise(0).alias(word.name)
-
-    drawn = top_per_group(users, ["stratum"], [F.xxhash64("user_id")], sample_size + _WORD_BITS)
-    return words, drawn.select("user_id", *map(own_bit, words))

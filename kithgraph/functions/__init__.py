@@ -1 +1 @@
-"""Column expressions for ids, dates and report lines. All of them run inside the JVM."""
+"""Column expressions for ids, dates and hashes. All of them run inside the JVM."""

@@ -10,6 +10,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.structure import TRIANGLE_SIDES, triangles
 from kithgraph.plans.hot_keys import broadcast_if_small
 from kithgraph.plans.scratch import stage
+from kithgraph.plans.union import union_all
 
 
 def core_numbers(network: Network) -> DataFrame:
@@ -19,21 +20,19 @@ def core_numbers(network: Network) -> DataFrame:
     least k (Montresor et al., 2013). This converges to the exact core numbers. After the first step
     only the users whom a friend's drop concerns are looked at again.
     """
-    core, pending = F.col("core"), F.count_if("pending")
-    users = stage(network.friend_counts.withColumns({"core": F.col("friend_count"), "pending": F.lit(True)}), pending=pending)
+    index, core, pending = network.friend_index, F.col("core"), F.count_if("pending")
+    start = network.friend_counts.withColumns({"core": F.col("friend_count"), "pending": F.lit(True)})
+    users = stage(start, pending=pending)
     while users.metrics["pending"]:
-        friends = network.friend_index.lists_of(users.rows.where("pending").select("user_id", core), users.metrics["pending"])
+        friends = index.lists_of(users.rows.where("pending").select("user_id", core), users.metrics["pending"])
         backed = network.hubs.attach(friends, users.rows.select("user_id", core), "friend_id", "_of_friend")
         dropped = stage(_lowered(backed))
-        if not dropped.count:
-            break
-        news = network.friend_index.lists_of(dropped.rows, dropped.count).select(
-            F.col("friend_id").alias("user_id"), F.col("was").alias("friend_was"), core.alias("friend_is")
-        )
-        merged = users.rows.unionByName(dropped.rows, allowMissingColumns=True).unionByName(news, allowMissingColumns=True)
+        news = index.lists_of(dropped.rows, dropped.count).select("friend_id", "was", core)
         lost_backing = (F.min("friend_is") < F.min(core)) & (F.min(core) <= F.max("friend_was"))
-        updated = merged.groupBy("user_id").agg(
-            F.max("friend_count").alias("friend_count"), F.min(core).alias("core"), lost_backing.alias("pending")
+        updated = (
+            union_all(users.rows, dropped.rows, news.toDF("user_id", "friend_was", "friend_is"))
+            .groupBy("user_id")
+            .agg(F.max("friend_count").alias("friend_count"), F.min(core).alias("core"), lost_backing.alias("pending"))
         )
         users = users.replaced_by(updated, pending=pending)
         dropped.release()
@@ -65,7 +64,8 @@ def tight_friendships(network: Network, min_support: int = 3) -> DataFrame:
         marked = standing.rows.where(~F.col("broken"))
         for side in TRIANGLE_SIDES:
             weak_sides = sides.rows.where(weak).select(*PAIR, F.lit(True)).toDF(*side, "weak")
-            marked = network.hubs.join_on_pair(marked, broadcast_if_small(weak_sides, sides.metrics["weak"]), side, "left")
+            weak_sides = broadcast_if_small(weak_sides, sides.metrics["weak"])
+            marked = network.hubs.join_on_pair(marked, weak_sides, side, "left")
             marked = marked.withColumn("broken", F.col("broken") | F.col("weak").isNotNull()).drop("weak")
         standing = standing.replaced_by(marked)
         losses = _sides(standing.rows.where("broken")).withColumn("support", F.lit(-1))

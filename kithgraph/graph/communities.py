@@ -38,7 +38,8 @@ def friend_communities(network: Network, levels: int = 3, sweeps: int = 4) -> Da
         links.release()
         merges.append(members)
         volumes = members.rows.groupBy(F.col("leader").alias("user_id")).agg(F.sum("volume").alias("volume"))
-        between = contract(ties.rows, members.rows, hot).groupBy(ordered_pair(*PAIR)).agg(F.sum("weight").alias("weight"))
+        crossing = contract(ties.rows, members.rows, hot)
+        between = crossing.groupBy(ordered_pair(*PAIR)).agg(F.sum("weight").alias("weight"))
         ties = ties.replaced_by(between, cut=F.coalesce(F.sum("weight"), F.lit(0)))
         if not ties.count:
             break

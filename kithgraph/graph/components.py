@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.structure import triangles
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.scratch import Staged, materialize, stage
+from kithgraph.plans.union import union_all
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -53,11 +54,15 @@ def friend_circles(network: Network) -> DataFrame:
     All users' circles are found in one run over the triangles, so the friends of a hub are spread over
     the cluster like any other graph. ``circle_id`` is the smallest id in the circle.
     """
-    corners = F.stack(F.lit(3), "user_a", "user_b", "user_c", "user_b", "user_a", "user_c", "user_c", "user_a", "user_b")
-    acquainted = triangles(network.friendships).select(corners.alias("host_id", *PAIR))
-    members = with_leaders(network.friends.toDF("host_id", "user_id"), connected_components(acquainted, ["host_id"]))
-    circles = members.groupBy("host_id", "leader").agg(F.min("user_id").alias("circle_id"), F.count("*").alias("circle_size"))
-    return circles.select(F.col("host_id").alias("user_id"), "circle_id", "circle_size")
+    corners = [("user_a", "user_b", "user_c"), ("user_b", "user_a", "user_c"), ("user_c", "user_a", "user_b")]
+    seen_from_each_corner = F.stack(F.lit(3), *chain.from_iterable(corners)).alias("host_id", *PAIR)
+    acquainted = triangles(network.friendships).select(seen_from_each_corner)
+    return (
+        with_leaders(network.friends.toDF("host_id", "user_id"), connected_components(acquainted, ["host_id"]))
+        .groupBy("host_id", "leader")
+        .agg(F.min("user_id").alias("circle_id"), F.count("*").alias("circle_size"))
+        .select(F.col("host_id").alias("user_id"), "circle_id", "circle_size")
+    )
 
 
 def strong_components(network: Network) -> DataFrame:
@@ -75,7 +80,8 @@ def strong_components(network: Network) -> DataFrame:
     while arrows.count:
         hot = find_hot_users(arrows.rows, PAIR, arrows.count)
         best = _best_relatives(arrows, seed=len(rings))
-        rings.append(best.where(F.col("ancestor") == F.col("descendant")).select("user_id", F.col("ancestor").alias("leader")))
+        on_ring = best.where(F.col("ancestor") == F.col("descendant"))
+        rings.append(on_ring.select("user_id", F.col("ancestor").alias("leader")))
         undecided = hot.attach_to_pair(arrows.rows, best).where(
             (F.col("ancestor_a") == F.col("ancestor_b"))
             & (F.col("descendant_a") == F.col("descendant_b"))
@@ -83,7 +89,7 @@ def strong_components(network: Network) -> DataFrame:
         )
         arrows = _trim(arrows.replaced_by(undecided.select(PAIR)))
     if rings:
-        merges.append(stage(reduce(lambda found, more: found.union(more), rings)))
+        merges.append(stage(union_all(*rings)))
     return name_groups(final_leaders(merges), "component")
 
 
@@ -106,23 +112,26 @@ def _best_relatives(arrows: Staged, seed: int) -> DataFrame:
     A node hears from its neighbours and also from its current best relative, whose relatives are its
     own too. That shortcut carries a label along a ring in logarithmically many steps.
     """
-    channels = arrows.rows.select(
-        F.stack(F.lit(2), "user_a", F.lit(True), "user_b", "user_b", F.lit(False), "user_a").alias("sender", "forward", "user_id")
-    )
-    labels = stage(both_ways(arrows.rows).select("user_id", F.explode(F.lit([True, False])).alias("forward"), F.col("user_id").alias("best")).distinct())
-    while True:
-        shortcuts = labels.rows.select(F.col("best").alias("sender"), "forward", "user_id")
-        listening = channels.unionByName(shortcuts)
+    forward, best = F.col("forward"), F.col("best")
+    along_and_against = F.stack(F.lit(2), "user_a", F.lit(True), "user_b", "user_b", F.lit(False), "user_a")
+    channels = arrows.rows.select(along_and_against.alias("sender", "forward", "user_id"))
+    nodes = both_ways(arrows.rows).select("user_id").distinct()
+    labels = stage(nodes.withColumns({"forward": F.explode(F.lit([True, False])), "best": F.col("user_id")}))
+
+    changed = True
+    while changed:
+        listening = channels.union(labels.rows.select(best, forward, "user_id"))
+        told = labels.rows.select("user_id", forward, best).toDF("sender", "forward", "best")
         popular = HotKeys.find(listening, "sender", at_most=labels.count + 2 * arrows.count)
-        heard = popular.join(listening, labels.rows.select(F.col("user_id").alias("sender"), "forward", "best"), ["sender", "forward"])
-        known = labels.rows.withColumn("before", F.col("best")).unionByName(heard, allowMissingColumns=True)
-        improved = known.groupBy("user_id", "forward").agg(
-            F.min_by("best", F.xxhash64("best", F.lit(seed))).alias("best"), F.max("before").alias("before")
+        improved = (
+            union_all(labels.rows.withColumn("before", best), popular.join(listening, told, ["sender", "forward"]))
+            .groupBy("user_id", "forward")
+            .agg(F.min_by(best, F.xxhash64(best, F.lit(seed))).alias("best"), F.max("before").alias("before"))
         )
-        labels = labels.replaced_by(improved, changed=F.count_if(F.col("best") != F.col("before")))
-        if not labels.metrics["changed"]:
-            break
-    forward, best = F.col("forward"), F.col("best")
+        labels = labels.replaced_by(improved, changed=F.count_if(best != F.col("before")))
+        changed = labels.metrics["changed"] > 0
     return materialize(
-        labels.rows.groupBy("user_id").agg(F.max(F.when(forward, best)).alias("ancestor"), F.max(F.when(~forward, best)).alias("descendant"))
+        labels.rows.groupBy("user_id").agg(
+            F.max(F.when(forward, best)).alias("ancestor"), F.max(F.when(~forward, best)).alias("descendant")
+        )
     )

@@ -45,6 +45,8 @@ def with_leaders(users: DataFrame, merge: DataFrame) -> DataFrame:
 def name_groups(merge: DataFrame, kind: str) -> DataFrame:
     """Replace ``leader`` by ``<kind>_id``, the smallest id in the group, and ``<kind>_size``."""
     members = stage(merge)
-    groups = members.rows.groupBy("leader").agg(F.min("user_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
+    groups = members.rows.groupBy("leader").agg(
+        F.min("user_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
+    )
     giants = HotKeys.find(members.rows, "leader", at_most=members.count)
     return giants.join(members.rows, groups, "leader").drop("leader")

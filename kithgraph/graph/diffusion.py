@@ -38,5 +38,6 @@ def spread_missing_ages(network: Network, profiles: DataFrame, as_of: date | Non
     estimates = settle(fixed)
     for _ in range(steps - 1):
         passed_on = network.hubs.attach(among_unknown, estimates.dropna(), "friend_id")
-        estimates = materialize(settle(fixed.union(passed_on.select("user_id", "estimated_age", F.lit(1), F.col("first_round") + 1))))
+        voices = passed_on.select("user_id", "estimated_age", F.lit(1), F.col("first_round") + 1)
+        estimates = materialize(settle(fixed.union(voices)))
     return estimates

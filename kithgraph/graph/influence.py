@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.list_index import ListIndex
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import stage
+from kithgraph.plans.union import union_all
 
 
 def influence_rank(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -27,7 +28,8 @@ def influence_rank(network: Network, iterations: int = 20, damping: float = 0.85
         senders = users.rows.where(lists_count > 0).select("user_id", (weight / lists_count).alias("share"))
         shares = index.lists_of(senders, users.count).select(F.col("friend_id").alias("user_id"), "share")
         common = users.rows.select("user_id", lists_count, F.lit(users.metrics["unspent"] / user_count).alias("share"))
-        received = common.unionByName(shares, allowMissingColumns=True).groupBy("user_id")
-        updated = received.agg(F.max(lists_count).alias("lists_count"), (1 - damping + damping * F.sum("share")).alias("weight"))
+        new_weight = 1 - damping + damping * F.sum("share")
+        received = union_all(common, shares).groupBy("user_id")
+        updated = received.agg(F.max(lists_count).alias("lists_count"), new_weight.alias("weight"))
         users = users.replaced_by(updated, unspent=unspent)
     return users.rows.select("user_id", (weight / user_count).alias("score"))

@@ -36,11 +36,10 @@ def separation(network: Network, origins: DataFrame) -> DataFrame:
             first_indexed += len(done)
 
         frontier = levels[-1]
-        reached = index.lists_of(frontier.rows.select("user_id", "distance"), frontier.count).select(
-            F.col("friend_id").alias("user_id"), (F.col("distance") + 1).alias("distance"), F.col("user_id").alias("via_id")
-        )
-        # Friendship is mutual, so a user seen before can only be in the last two levels.
-        nearest = reached.unionByName(read_together(levels[-2:])).groupBy("user_id")
+        friends = index.lists_of(frontier.rows.select("user_id", "distance"), frontier.count)
+        reached = friends.select("friend_id", F.col("distance") + 1, "user_id").toDF(*start.columns)
+        # Friendship goes both ways, so a user who was seen before can only be in the last two levels.
+        nearest = reached.union(read_together(levels[-2:])).groupBy("user_id")
         next_level = nearest.agg(F.min("distance").alias("distance"), F.min("via_id").alias("via_id"))
         levels.append(stage(next_level.where(F.col("distance") == len(levels))))
     return read_together(levels)

@@ -63,7 +63,9 @@ def write_pair_details(
     reports.write_report(details, output, reports.PAIR_DETAILS)
 
 
-def write_common_friends(spark: SparkSession, friends: str, requests: DataFrame, output: str, strict: bool = False) -> None:
+def write_common_friends(
+    spark: SparkSession, friends: str, requests: DataFrame, output: str, strict: bool = False
+) -> None:
     """Report the ids that each requested pair ``user_a``, ``user_b`` shares. The lists are sanitized."""
     Location(spark, output).require_absent()
     with scratch_scope(spark):

@@ -10,9 +10,9 @@ from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize
 from kithgraph.sources.store import Batch, Table
 
-AGES = Table("ages", "user_id bigint, age int", keys=("user_id",))
+AGES = Table("ages", key="user_id bigint", values="age int")
 # Whole-number sums, not averages, so that any number of refreshes adds no rounding error.
-AGE_TOTALS = Table("age_totals", "user_id bigint, age_sum bigint, known_count bigint", keys=("user_id",))
+AGE_TOTALS = Table("age_totals", key="user_id bigint", values="age_sum bigint, known_count bigint")
 
 
 def average_of_totals() -> Column:
@@ -34,7 +34,8 @@ class StoredFriendAges(IncrementalJob):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         old, new = F.col("old_age"), F.col("age")
-        compared = batch.read(AGES).toDF("user_id", "old_age").join(rows.select("user_id", "age"), "user_id", "full_outer")
+        stored = batch.read(AGES).toDF("user_id", "old_age")
+        compared = stored.join(rows.select("user_id", "age"), "user_id", "full_outer")
         changed = materialize(compared.where(~old.eqNullSafe(new)))
         batch.write(AGES, changed, remove=new.isNull())
 

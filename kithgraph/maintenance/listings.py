@@ -16,11 +16,9 @@ from kithgraph.sources.store import INITIAL_BATCH, Batch, State, Table
 
 # A removed listing stays, as not present, so that an older add that arrives late cannot bring it back.
 LISTINGS = Table(
-    "listings",
-    "user_id bigint, friend_id bigint, present boolean, changed_at timestamp, change_id bigint",
-    keys=("user_id", "friend_id"),
+    "listings", key="user_id bigint, friend_id bigint", values="present boolean, changed_at timestamp, change_id bigint"
 )
-SHARED_COUNTS = Table("shared_counts", "user_a bigint, user_b bigint, shared_count bigint", keys=("user_a", "user_b"))
+SHARED_COUNTS = Table("shared_counts", key="user_a bigint, user_b bigint", values="shared_count bigint")
 
 
 def merge_listing_changes(batch: Batch, friend_changes: DataFrame) -> DataFrame:

@@ -22,15 +22,16 @@ from kithgraph.sources.tables import PROFILE_FIELDS, PROFILE_FIELDS_SCHEMA
 # A closed account stays, as not present, so that an older edit that arrives late cannot reopen it.
 PROFILES = Table(
     "profiles",
-    f"user_id bigint, {PROFILE_FIELDS_SCHEMA}, present boolean, changed_at timestamp, change_id bigint",
-    keys=("user_id",),
+    key="user_id bigint",
+    values=f"{PROFILE_FIELDS_SCHEMA}, present boolean, changed_at timestamp, change_id bigint",
 )
 
 
 def apply_profile_changes(profiles: DataFrame, profile_changes: DataFrame) -> DataFrame:
     """Current ``profiles`` after a log of changes, in one step and without storing anything."""
     deciding = deciding_profile_changes(profile_changes)
-    return profiles.join(deciding, "user_id", "left_anti").unionByName(deciding.where("present").select(profiles.columns))
+    upserted = deciding.where("present").select(profiles.columns)
+    return profiles.join(deciding, "user_id", "left_anti").unionByName(upserted)
 
 
 class StoredProfiles(IncrementalJob):
@@ -60,11 +61,12 @@ def residence_history(profiles: DataFrame, profile_changes: DataFrame) -> DataFr
     columns = ["user_id", "city", "state", "present", "changed_at"]
     changes = latest_per_key(valid_profile_changes(profile_changes), ["user_id", "changed_at"], ["change_id"])
     events = stage(as_starting_state(profiles).select(columns).union(changes.select(columns)))
+    busy = HotKeys.find(events.rows, "user_id", at_most=events.count)
 
     present = F.col("present")
     whereabouts = F.struct(present, F.when(present, F.struct("city", "state")).alias("home"))
     moves = (
-        OrderedGroups.of(events.rows, ["user_id"], ["changed_at"], HotKeys.find(events.rows, "user_id", at_most=events.count))
+        OrderedGroups.of(events.rows, ["user_id"], ["changed_at"], busy)
         .previous("before", whereabouts)
         .transform(lambda rows: rows.where(~whereabouts.eqNullSafe(F.col("before"))))
         .running_total("stay_no", present.cast("int"))

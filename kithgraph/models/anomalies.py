@@ -15,6 +15,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import known_ages
 from kithgraph.plans.hot_keys import broadcast_if_small
 from kithgraph.plans.scratch import materialize, stage
+from kithgraph.plans.union import union_all
 
 SIGNS = ("unreturned_listings", "isolated_listings", "peak_hourly_adds", "age_oddness")
 
@@ -40,7 +41,8 @@ def account_signs(network: Network, profiles: DataFrame, friend_changes: DataFra
         weighted(F.count_if(~F.col("returned"))).alias("unreturned_listings"),
         weighted(F.count_if(F.col("shared_count") == 0)).alias("isolated_listings"),
     )
-    hours = friend_adds(friend_changes).groupBy("user_id", period_number("changed_at", timedelta(hours=1)).alias("hour"))
+    hour = period_number("changed_at", timedelta(hours=1))
+    hours = friend_adds(friend_changes).groupBy("user_id", hour.alias("hour"))
     bursts = hours.agg(F.count_distinct("friend_id").alias("peak_hourly_adds")).drop("hour")
 
     ages, age = materialize(known_ages(profiles, as_of)), F.col("age")
@@ -48,9 +50,7 @@ def account_signs(network: Network, profiles: DataFrame, friend_changes: DataFra
     oddness = F.greatest(from_friends, _USUAL_AGES[0] - age, age - _USUAL_AGES[1]).alias("age_oddness")
     aged = ages.join(median_friend_ages(network, ages), "user_id", "left").select("user_id", oddness)
 
-    facts = profiles.select("user_id")
-    for more in (network.degrees.select("user_id"), lists, bursts, aged):
-        facts = facts.unionByName(more, allowMissingColumns=True)
+    facts = union_all(profiles.select("user_id"), network.degrees.select("user_id"), lists, bursts, aged)
     return facts.groupBy("user_id").agg(*[F.greatest(F.max(sign), F.lit(0.0)).alias(sign) for sign in SIGNS])
 
 
@@ -72,4 +72,5 @@ def suspicious_accounts(network: Network, profiles: DataFrame, friend_changes: D
 
     strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "sign")))["sign"]
     surprises = levels.join(broadcast_if_small(normal.rows, normal.count), ["sign", "level"])
-    return signs.join(surprises.groupBy("user_id").agg(F.sum("surprise").alias("suspicion"), strongest.alias("main_sign")), "user_id")
+    scores = surprises.groupBy("user_id").agg(F.sum("surprise").alias("suspicion"), strongest.alias("main_sign"))
+    return signs.join(scores, "user_id")

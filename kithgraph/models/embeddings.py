@@ -24,13 +24,15 @@ def user_embeddings(network: Network, dimensions: int = 32, smoothing_steps: int
     start = [(hash_fraction("user_id", seed=axis) - 0.5).alias(name) for axis, name in enumerate(axes)]
     vectors = stage(_normalized(network.friend_counts.select("*", *start), axes))
     for _ in range(smoothing_steps):
-        weighted = vectors.rows.select("user_id", "friend_count", *[(F.col(x) / F.sqrt("friend_count")).cast("float").alias(x) for x in axes])
+        damped = {x: (F.col(x) / F.sqrt("friend_count")).cast("float") for x in axes}
+        weighted = vectors.rows.withColumns(damped)
         passed_on = network.friend_index.expand(weighted).select("friend_id", F.lit(0), *axes)
-        sums = weighted.union(passed_on).groupBy("user_id").agg(*[F.sum(name).alias(name) for name in ("friend_count", *axes)])
+        totals = [F.sum(name).alias(name) for name in ("friend_count", *axes)]
+        sums = weighted.union(passed_on).groupBy("user_id").agg(*totals)
         vectors = vectors.replaced_by(_normalized(sums, axes))
     return vectors.rows.select("user_id", "friend_count", F.array(*axes).alias("embedding"))
 
 
 def _normalized(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
     measured = vectors.withColumn("length", F.sqrt(sum(F.col(x) * F.col(x) for x in axes)))
-    return measured.select("user_id", "friend_count", *[(F.col(x) / F.col("length")).cast("float").alias(x) for x in axes])
+    return measured.withColumns({x: (F.col(x) / F.col("length")).cast("float") for x in axes}).drop("length")

@@ -18,7 +18,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import project_profiles, with_age
 from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.ranking import sort_descending
-from kithgraph.plans.scratch import materialize, stage
+from kithgraph.plans.scratch import Staged, materialize, stage
 
 # Ages outside this range come from placeholder or mistyped birth dates and would mislead the fit.
 _PLAUSIBLE_AGES = (5, 105)
@@ -66,24 +66,27 @@ def predict_home_states(network: Network, profiles: DataFrame, held_out: Column)
     states = stage(homes.groupBy("choice").agg(F.count("*").alias("residents")))
     largest = sort_descending(states.rows, "residents", ["choice"]).first()
 
-    voters = homes.join(network.friend_counts, "user_id").select("user_id", "choice", (1 / F.sqrt("friend_count")).alias("vote"))
-    ballots = network.hubs.attach(network.friends, voters, "friend_id")
-    votes = materialize(ballots.groupBy("user_id", "choice").agg(F.sum("vote").cast("float").alias("votes"), F.count("*").alias("friends")))
+    choices = materialize(_state_choices(network, homes, states, users))
+    examples = choices.where(training).withColumn("label", F.col("choice") == F.col("state"))
+    scored = with_probability(fit_classifier(examples, STATE_FEATURES), choices.where(~training), "chance")
+    best = scored.groupBy("user_id").agg(F.max(F.struct("chance", "choice"))["choice"].alias("choice"))
+    predicted = F.coalesce("choice", F.lit(largest.choice if largest else None)).alias("predicted_state")
+    return users.where(~training).join(best, "user_id", "left").select("user_id", "state", predicted)
+
+
+def _state_choices(network: Network, homes: DataFrame, states: Staged, users: DataFrame) -> DataFrame:
+    """One row per user and state that a friend lives in, as ``choice``, with the `STATE_FEATURES`."""
+    vote = (1 / F.sqrt("friend_count")).alias("vote")
+    voters = homes.join(network.friend_counts, "user_id").select("user_id", "choice", vote)
+    ballots = network.hubs.attach(network.friends, voters, "friend_id").groupBy("user_id", "choice")
+    # Single precision hides the order of summation, which would otherwise decide ties.
+    votes = materialize(ballots.agg(F.sum("vote").cast("float").alias("votes"), F.count("*").alias("friends")))
     turnout = votes.groupBy("user_id").agg(F.sum("votes").alias("turnout")).join(users, "user_id")
-    choices = materialize(
-        join_counted(network.hubs.join(votes, turnout, "user_id"), states.rows, states.count, "choice").select(
-            "user_id",
-            "state",
-            "choice",
-            (F.col("votes") / F.col("turnout")).alias("vote_share"),
-            F.log("votes").alias("log_votes"),
-            F.log("friends").alias("log_friends"),
-            F.log("residents").alias("log_residents"),
-        )
+    return join_counted(network.hubs.join(votes, turnout, "user_id"), states.rows, states.count, "choice").select(
+        *users.columns,
+        "choice",
+        (F.col("votes") / F.col("turnout")).alias("vote_share"),
+        F.log("votes").alias("log_votes"),
+        F.log("friends").alias("log_friends"),
+        F.log("residents").alias("log_residents"),
     )
-
-    model = fit_classifier(choices.where(training).withColumn("label", F.col("choice") == F.col("state")), STATE_FEATURES)
-    scored = with_probability(model, choices.where(~training), "chance")
-    best = scored.groupBy("user_id").agg(F.max(F.struct("chance", "choice"))["choice"].alias("choice"))
-    predicted = F.coalesce("choice", F.lit(largest.choice if largest else None))
-    return users.where(~training).join(best, "user_id", "left").select("user_id", "state", predicted.alias("predicted_state"))

@@ -60,7 +60,8 @@ def recommend_friends(
     users = network.degrees.where(F.col("lists_count") >= min_list_size).select("user_id")
     suggested = materialize(_best(unlisted, k).join(users, "user_id", "left_semi"))
 
-    most_listed = [F.lit(row.user_id) for row in sort_descending(network.degrees, "listed_by_count", ["user_id"]).take(k)]
+    by_popularity = sort_descending(network.degrees, "listed_by_count", ["user_id"])
+    most_listed = [F.lit(row.user_id) for row in by_popularity.take(k)]
     fallbacks = (
         users.join(suggested.where(F.col("position") == 1), "user_id", "left_anti")
         .withColumn("friend_id", F.explode(F.array(*most_listed).cast("array<bigint>")))

@@ -45,8 +45,9 @@ def user_segments(
         return users.rows.select(*described, F.lit(0).alias("segment"))
 
     assembler = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="unscaled")
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(assembler.transform(users.rows))
-    points = scaler.transform(assembler.transform(users.rows))
+    unscaled = assembler.transform(users.rows)
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(unscaled)
+    points = scaler.transform(unscaled)
     # The default block solver fails when there are fewer distinct users than segments.
     kmeans = KMeans(k=segments, tol=0.01, solver="row", predictionCol="segment")
     fits = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]

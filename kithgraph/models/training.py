@@ -16,20 +16,22 @@ _REGULARIZATION = 1e-4
 
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Logistic regression of the boolean ``label`` on the non-null ``features``."""
-    return _fit(LogisticRegression(regParam=_REGULARIZATION, maxIter=25, tol=1e-4), examples, features, (0.0, 1.0))
+    return _fit(LogisticRegression(regParam=_REGULARIZATION, maxIter=25, tol=1e-4), examples, features, [0.0, 1.0])
 
 
 def fit_regressor(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Least squares, without intercept, of the numeric ``label`` on the non-null ``features``, in one pass."""
-    return _fit(LinearRegression(regParam=_REGULARIZATION, fitIntercept=False, solver="normal"), examples, features, (0.0,))
+    regression = LinearRegression(regParam=_REGULARIZATION, fitIntercept=False, solver="normal")
+    return _fit(regression, examples, features, [0.0])
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], prior_labels: Sequence[float]) -> PipelineModel:
-    """Featureless rows with the ``prior_labels`` keep the fit defined without examples, or with only one label."""
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: list[float]) -> PipelineModel:
+    """One featureless row per ``prior`` label keeps the fit defined without examples, or with only one label."""
     columns = [F.col(name).cast("double") for name in ("label", *features)]
-    prior = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(prior_labels))), *[F.lit(0.0)] * len(features))
+    one_row = examples.sparkSession.range(1, numPartitions=1)
+    smoothing = one_row.select(F.explode(F.lit(prior)), *[F.lit(0.0) for _ in features])
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator])
-    return pipeline.fit(examples.select(columns).union(prior))
+    return pipeline.fit(examples.select(columns).union(smoothing))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

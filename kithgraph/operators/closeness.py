@@ -60,9 +60,10 @@ def connection_degree(network: Network, requests: DataFrame) -> DataFrame:
     hot = find_hot_users(requests, PAIR)
     overlap = network.friend_index.overlap(requested_pairs(requests), hot)
     near = materialize(_with_are_friends(overlap.per_pair(F.min(F.array_min("shared")).alias("second_via")), network))
-    further = near.where(~F.col("are_friends") & F.col("second_via").isNull() & (F.least("size_a", "size_b") > 0))
-    degree = F.when(F.col("are_friends"), 1).when(F.col("second_via").isNotNull(), 2).when(F.col("third_via").isNotNull(), 3)
-    via = F.when(~F.col("are_friends"), F.coalesce("second_via", "third_via"))
+    are_friends, second_via, third_via = F.col("are_friends"), F.col("second_via"), F.col("third_via")
+    further = near.where(~are_friends & second_via.isNull() & (F.least("size_a", "size_b") > 0))
+    degree = F.when(are_friends, 1).when(second_via.isNotNull(), 2).when(third_via.isNotNull(), 3)
+    via = F.when(~are_friends, F.coalesce(second_via, third_via))
     answered = near.join(_third_degree(network, further, hot), PAIR, "left")
     return answered.select(*PAIR, degree.alias("degree"), via.alias("via_id"))
 

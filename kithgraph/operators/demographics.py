@@ -97,7 +97,8 @@ def age_mixing(network: Network, profiles: DataFrame, as_of: date | None = None,
     bands = known_ages(profiles, as_of).select("user_id", band.alias("band"))
     counts = network.hubs.attach_to_pair(network.friendships, bands).groupBy("band_a", "band_b").count()
     directions = F.stack(F.lit(2), "band_a", "band_b", "band_b", "band_a").alias("user_band", "friend_band")
-    mixing = counts.select(directions, "count").groupBy("user_band", "friend_band").agg(F.sum("count").alias("pair_count"))
+    ordered = counts.select(directions, "count")
+    mixing = ordered.groupBy("user_band", "friend_band").agg(F.sum("count").alias("pair_count"))
 
     # From here on there is one row per two bands, however large the network is.
     def pairs_per(*keys: str) -> Column:

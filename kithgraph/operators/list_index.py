@@ -117,7 +117,9 @@ class ListIndex:
         owners = users.select(F.col("user_id").alias("_owner"))
         return replace(self, _blocks=materialize(self._blocks.join(self._per_block(owners), _BLOCK_KEY, how)))
 
-    def expand(self, rows: DataFrame, on: str = "user_id", name: str = "friend_id", hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    def expand(
+        self, rows: DataFrame, on: str = "user_id", name: str = "friend_id", hot: HotKeys = NO_HOT_KEYS
+    ) -> DataFrame:
         """Repeat each row once for every id that the user in column ``on`` lists, with that id as ``name``."""
         blocks = self._join_blocks(self._per_block(rows.withColumn("_owner", F.col(on))), "inner", hot)
         return blocks.select(*rows.columns, F.explode("_ids").alias(name))
@@ -125,7 +127,8 @@ class ListIndex:
     def lists_of(self, users: DataFrame, user_count: int) -> DataFrame:
         """`expand` for at most ``user_count`` distinct users. If they are few, the index is not shuffled."""
         wanted = self._per_block(users.withColumn("_owner", F.col("user_id")))
-        blocks = self._blocks.join(broadcast_if_small(wanted, user_count + self._long_lists.metrics["blocks"]), _BLOCK_KEY)
+        most_blocks = user_count + self._long_lists.metrics["blocks"]
+        blocks = self._blocks.join(broadcast_if_small(wanted, most_blocks), _BLOCK_KEY)
         return blocks.select(*users.columns, F.explode("_ids").alias("friend_id"))
 
     def lookup_pair_lists(self, pairs: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
@@ -141,13 +144,14 @@ class ListIndex:
         def pick(if_a_travels: str, if_b_travels: str) -> Column:
             return F.when(blocks_a <= blocks_b, F.col(if_a_travels)).otherwise(F.col(if_b_travels))
 
-        origins = laid_out.withColumns({"_owner": pick("user_a", "user_b"), "_block_count": F.least(blocks_a, blocks_b)})
-        loaded = self._join_blocks(_each_block(origins), "left", hot, self._popular)
+        origin = {"_owner": pick("user_a", "user_b"), "_block_count": F.least(blocks_a, blocks_b)}
+        destination = {"_owner": pick("user_b", "user_a"), "_block_count": F.greatest(blocks_a, blocks_b)}
+        loaded = self._join_blocks(_each_block(laid_out.withColumns(origin)), "left", hot, self._popular)
         part = F.when(F.col("_single").isNull(), F.col("_ids")).otherwise(F.array("_single"))
         travelling = (
             loaded.withColumn("_single", F.explode_outer(F.when(blocks_a != blocks_b, F.col("_ids"))))
             .select(*laid_out.columns, part.alias("_part"), F.array_size("_ids").alias("_sent_size"))
-            .withColumns({"_owner": pick("user_b", "user_a"), "_block_count": F.greatest(blocks_a, blocks_b)})
+            .withColumns(destination)
             .withColumn("_block", _block_of(F.get("_part", 0)))
         )
         met = self._join_blocks(travelling, "left", hot, self._popular).withColumn("_met_size", F.array_size("_ids"))

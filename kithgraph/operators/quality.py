@@ -13,7 +13,8 @@ from kithgraph.operators.edges import LISTING, drop_empty
 def reconcile_lists(text_edges: DataFrame, table_edges: DataFrame) -> DataFrame:
     """The users whose set of listed ids differs between a text export and the typed table, and by how much."""
     text, table = F.col("in_text"), F.col("in_table")
-    tagged = text_edges.select(*LISTING, F.lit(True).alias("from_text")).union(table_edges.select(*LISTING, F.lit(False)))
+    tagged = text_edges.select(*LISTING, F.lit(True).alias("from_text"))
+    tagged = tagged.union(table_edges.select(*LISTING, F.lit(False)))
     return (
         drop_empty(tagged, "friend_id")
         .groupBy(LISTING)

@@ -34,10 +34,10 @@ def similar_lists(network: Network, min_similarity: float = 0.8, min_size: int =
     size, reach = F.col("size"), F.col("reach")
     prefixes = stage(_rarest_first(network, min_size).where(suffices(reach, size, reach)))
     # The shorter list of a pair has less room for ids that the other lacks, so less of it is needed.
-    shorter = prefixes.rows.where(suffices(reach, size, size)).toDF("friend_id", "other_id", "other_size", "other_reach")
+    shorter = prefixes.rows.where(suffices(reach, size, size))
     proposals = (
         HotKeys.find(prefixes.rows, "friend_id", at_most=prefixes.count)
-        .join(prefixes.rows, shorter, "friend_id")
+        .join(prefixes.rows, shorter.toDF("friend_id", "other_id", "other_size", "other_reach"), "friend_id")
         .where(F.struct("other_size", "other_id") < F.struct("size", "user_id"))
         .where(suffices(F.least(reach, "other_reach"), size, F.col("other_size")))
     )
@@ -52,7 +52,8 @@ def _rarest_first(network: Network, min_size: int) -> DataFrame:
     """Each listed id that somebody else lists too, with the list's ``size`` and how many ids it has from there on."""
     sizes = network.degrees.select("user_id", F.col("lists_count").alias("size")).where(F.col("size") >= min_size)
     popularity = network.degrees.select("user_id", "listed_by_count")
-    sized = network.hubs.join(network.hubs.attach(network.links.select(LISTING), popularity, "friend_id"), sizes, "user_id")
+    rated = network.hubs.attach(network.links.select(LISTING), popularity, "friend_id")
+    sized = network.hubs.join(rated, sizes, "user_id")
     ordered = OrderedGroups.of(sized, ["user_id"], ["listed_by_count", "friend_id"], network.hubs).numbered("rank").rows
     reach = (F.col("size") - F.col("rank") + 1).alias("reach")
     return ordered.where(F.col("listed_by_count") > 1).select("friend_id", "user_id", "size", reach)

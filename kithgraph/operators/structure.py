@@ -10,6 +10,7 @@ from kithgraph.operators.edges import LISTING, PAIR, both_ways, drop_empty, frie
 from kithgraph.operators.list_index import ListIndex, Overlap
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize
+from kithgraph.plans.union import union_all
 
 TRIANGLE_SIDES = (("user_a", "user_b"), ("user_a", "user_c"), ("user_b", "user_c"))
 
@@ -40,7 +41,8 @@ def _pairs_among(count: Column) -> Column:
 def user_degrees(network: Network) -> DataFrame:
     """Each user's outgoing, incoming and returned listings, and how popular their friends are in comparison."""
     counted = network.hubs.attach_to_pair(network.friendships, network.friend_counts)
-    sides = F.stack(F.lit(2), "user_a", "friend_count_a", "friend_count_b", "user_b", "friend_count_b", "friend_count_a")
+    count_a, count_b = F.col("friend_count_a"), F.col("friend_count_b")
+    sides = F.stack(F.lit(2), "user_a", count_a, count_b, "user_b", count_b, count_a)
     comparison = (
         counted.select(sides.alias("user_id", "own", "other"))
         .groupBy("user_id")
@@ -77,7 +79,7 @@ def network_summary(network: Network) -> DataFrame:
     friend_count = F.col("friend_count")
     listings, returned = total("lists_count"), total(friend_count)
     triangle_count, wedges = total("closed"), total(_pairs_among(friend_count))
-    return network.degrees.unionByName(closed, allowMissingColumns=True).agg(
+    return union_all(network.degrees, closed).agg(
         F.count("user_id").alias("user_count"),
         listings.alias("listings"),
         F.shiftright(returned, 1).alias("friendships"),
@@ -93,7 +95,8 @@ def size_distributions(network: Network) -> DataFrame:
     """The full distributions of friends per user and of shared friends per friendship."""
     per_user = network.friend_counts.select(F.lit("friends_per_user").alias("metric"), "friend_count")
     per_friendship = friendship_support(network).select(F.lit("shared_per_friendship"), "shared_count")
-    cases = per_user.union(per_friendship).toDF("metric", "amount").groupBy("metric", "amount").agg(F.count("*").alias("cases"))
+    amounts = per_user.union(per_friendship).toDF("metric", "amount")
+    cases = amounts.groupBy("metric", "amount").agg(F.count("*").alias("cases"))
     # Distinct amounts that sum to n number at most the square root of 2n, so these windows stay small.
     metric = Window.partitionBy("metric")
     at_least = F.sum("cases").over(metric.orderBy(F.desc("amount")))

@@ -88,7 +88,8 @@ class OrderedGroups:
         parts = self._rows.groupBy(*self._keys, _SLICE).agg(in_order.alias(name))
         if not self._sliced:
             return parts.drop(_SLICE)
-        return parts.groupBy(*self._keys).agg(F.flatten(F.sort_array(F.collect_list(F.struct(_SLICE, name)))[name]).alias(name))
+        slice_after_slice = F.flatten(F.sort_array(F.collect_list(F.struct(_SLICE, name)))[name])
+        return parts.groupBy(*self._keys).agg(slice_after_slice.alias(name))
 
     def _nearest(
         self, name: str, value: Column, direction: Callable[[str], Column], last_by: Callable[..., Column]
@@ -112,4 +113,5 @@ class OrderedGroups:
             .agg(slice_summary.alias("_carry"))
             .select(slice_key.alias("_slice_key"), across_slices.alias("_carry"))
         )
-        return rows.withColumn("_slice_key", slice_key).join(materialize(carries), "_slice_key", "left").drop("_slice_key")
+        keyed = rows.withColumn("_slice_key", slice_key)
+        return keyed.join(materialize(carries), "_slice_key", "left").drop("_slice_key")

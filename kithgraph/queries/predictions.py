@@ -26,7 +26,8 @@ def predict_invites(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_age_from_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages told from friends, for users who have no birth date or are held out."""
     data = Inputs(spark, data_dir)
-    return missing_fields.predict_ages(data.network, data.profiles, REPORT_DATE, _held_out_fifth("user_id"), data.output)
+    held_out = _held_out_fifth("user_id")
+    return missing_fields.predict_ages(data.network, data.profiles, REPORT_DATE, held_out, data.output)
 
 
 def predict_home_state(spark: SparkSession, data_dir: str) -> DataFrame:

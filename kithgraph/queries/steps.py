@@ -120,7 +120,9 @@ def entries_of_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.select_users(data.network.entries, asked_about, data.network.hubs)
 
 
-ENTRIES_OF_REQUESTED_USERS_SQL = over_tables("SELECT * FROM entries WHERE user_id IN (SELECT user_b FROM pair_requests)")
+ENTRIES_OF_REQUESTED_USERS_SQL = over_tables(
+    "SELECT * FROM entries WHERE user_id IN (SELECT user_b FROM pair_requests)"
+)
 
 
 def distinct_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

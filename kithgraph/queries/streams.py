@@ -24,7 +24,9 @@ def stream_friend_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(lists.FriendFileIntake(spark, data.output), files)
 
 
-STREAM_FRIEND_FILES_SQL = over_text("SELECT user_id, friend_id, count(*) AS times_listed FROM line_entries GROUP BY ALL")
+STREAM_FRIEND_FILES_SQL = over_text(
+    "SELECT user_id, friend_id, count(*) AS times_listed FROM line_entries GROUP BY ALL"
+)
 
 
 def stream_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Hot users are salted explicitly. Adaptive execution is the second line of defence, for skew that
-# only shows in intermediate results.
-_SQL_SETTINGS = {
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Hot users are salted explicitly. Adaptive execution is the second line of defence, for skew that
+    # only shows in intermediate results. With many partitions it needs exact sizes of skewed blocks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Loops and streams build the same plans over and over, so make building and compiling them cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "kithgraph", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for the library's jobs. Master and resources come from ``spark-submit``."""
-    conf = SparkConf().setAll(list({**_SQL_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (settings or {})).getOrCreate()

@@ -47,7 +47,8 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
 
 def read_profiles(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """One typed profile per user from the text files at ``path``. The last line wins, across files."""
-    profiles = usable_lines(parse_profile_lines(read_lines(spark, path)), ["line_no", "user_id", *PROFILE_FIELDS], strict)
+    parsed = parse_profile_lines(read_lines(spark, path))
+    profiles = usable_lines(parsed, ["line_no", "user_id", *PROFILE_FIELDS], strict)
     return latest_per_key(profiles, ["user_id"], ["line_no"]).drop("line_no")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,24 @@ INITIAL_BATCH = -(2**63) + 1
 
 @dataclass(frozen=True)
 class Table:
-    """A later row replaces an earlier one with the same non-null ``keys``, unless rows are only ever appended."""
+    """A stored table, with its non-null ``key`` columns and its other ``values`` given as ``name type, ...``.
+
+    A later row replaces an earlier one with the same key. A table that is ``append_only`` promises that
+    this never happens, which saves looking for it.
+    """
 
     name: str
-    schema: str
-    keys: tuple[str, ...]
+    key: str = ""
+    values: str = ""
     append_only: bool = False
 
-    @property
+    @cached_property
     def fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+        return StructType.fromDDL(", ".join(part for part in (self.key, self.values) if part))
+
+    @cached_property
+    def keys(self) -> list[str]:
+        return StructType.fromDDL(self.key).names
 
     @property
     def columns(self) -> list[str]:
@@ -92,7 +101,7 @@ class State:
             return _visible(table, self._scan(table, paths))
         # The oldest part holds the bulk, so only the parts after it are sorted by key.
         newer = self._scan(table, paths[1:])
-        untouched = self._scan(table, paths[:1]).join(newer, list(table.keys), "left_anti")
+        untouched = self._scan(table, paths[:1]).join(newer, table.keys, "left_anti")
         return _visible(table, untouched.unionByName(latest_per_key(newer, table.keys, ["_batch"])))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ class State:
         return [part.path for part in parts if part.exists()]
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        fields = table.fields.add("_batch", "long").add("_removed", "boolean")
+        fields = StructType(list(table.fields)).add("_batch", "long").add("_removed", "boolean")
         if paths:
             return self._spark.read.schema(fields).parquet(*paths)
         return self._spark.range(1).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
@@ -144,7 +153,7 @@ class Batch(State):
         """Store, and return, the rows whose key was never seen. Rows with one key must be equal."""
 
         def unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
-            return offered.join(stored, list(table.keys), "left_anti")
+            return offered.join(stored, table.keys, "left_anti")
 
         return self._merge(table, rows.select(table.columns).distinct(), unseen)
 
@@ -153,7 +162,7 @@ class Batch(State):
 
         def later(offered: DataFrame, stored: DataFrame) -> DataFrame:
             versions = stored.select(*table.keys, F.struct(*order).alias("_stored"))
-            compared = offered.join(versions, list(table.keys), "left")
+            compared = offered.join(versions, table.keys, "left")
             return compared.where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
 
         return self._merge(table, latest_per_key(rows.select(table.columns), table.keys, order), later)

@@ -15,9 +15,12 @@ from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import stage
+from kithgraph.plans.union import union_all
 from kithgraph.sources.store import Batch, Table
 
-ADDS = Table("adds", "change_id bigint, user_id bigint, friend_id bigint, changed_at timestamp", ("change_id",), append_only=True)
+ADDS = Table(
+    "adds", key="change_id bigint", values="user_id bigint, friend_id bigint, changed_at timestamp", append_only=True
+)
 
 
 def _elapsed(start: Column | str, end: Column | str) -> Column:
@@ -29,15 +32,15 @@ class HourlyChanges(IncrementalJob):
 
     CHANGES = Table(
         "changes",
-        "change_id bigint, hour_start timestamp, user_id bigint, valid_type string, late boolean",
-        ("change_id",),
+        key="change_id bigint",
+        values="hour_start timestamp, user_id bigint, valid_type string, late boolean",
         append_only=True,
     )
-    ACTIVE = Table("active", "hour_start timestamp, user_id bigint", ("hour_start", "user_id"), append_only=True)
+    ACTIVE = Table("active", key="hour_start timestamp, user_id bigint", append_only=True)
     HOURS = Table(
         "hours",
-        "hour_start timestamp, adds bigint, removes bigint, active_users bigint, invalid_changes bigint, late_changes bigint",
-        ("hour_start",),
+        key="hour_start timestamp",
+        values="adds bigint, removes bigint, active_users bigint, invalid_changes bigint, late_changes bigint",
     )
     tables = (CHANGES, ACTIVE, HOURS)
 
@@ -61,7 +64,7 @@ class HourlyChanges(IncrementalJob):
         }
         amounts = changes.select("hour_start", *[applies.cast("int").alias(name) for name, applies in counted.items()])
         newly_active = batch.insert_new(self.ACTIVE, changes.where(valid)).withColumn("active_users", F.lit(1))
-        batch.accumulate(self.HOURS, amounts.unionByName(newly_active, allowMissingColumns=True))
+        batch.accumulate(self.HOURS, union_all(amounts, newly_active))
 
     def result(self) -> DataFrame:
         return self.read(self.HOURS)
@@ -75,7 +78,9 @@ class ReturnedAdds(IncrementalJob):
     """
 
     MATCHES = Table(
-        "matches", "change_id bigint, user_id bigint, friend_id bigint, reply_id bigint, replied_at timestamp", ("change_id",)
+        "matches",
+        key="change_id bigint",
+        values="user_id bigint, friend_id bigint, reply_id bigint, replied_at timestamp",
     )
     tables = (ADDS, MATCHES)
 
@@ -110,12 +115,14 @@ class AddBursts(IncrementalJob):
 
     BURSTS = Table(
         "bursts",
-        "user_id bigint, first_at timestamp, last_at timestamp, add_count bigint, friend_count bigint",
-        ("user_id", "first_at"),
+        key="user_id bigint, first_at timestamp",
+        values="last_at timestamp, add_count bigint, friend_count bigint",
     )
     tables = (ADDS, BURSTS)
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=5), min_friends: int = 20):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=5), min_friends: int = 20
+    ):
         super().__init__(spark, folder)
         self._max_gap = max_gap
         self._min_friends = min_friends
@@ -135,7 +142,11 @@ class AddBursts(IncrementalJob):
         pause = _elapsed(F.lag("slot_end").over(timeline), "slot_start")
         sessions = (
             slotted.groupBy("user_id", "slot")
-            .agg(F.min("changed_at").alias("slot_start"), F.max("changed_at").alias("slot_end"), F.count("*").alias("adds"))
+            .agg(
+                F.min("changed_at").alias("slot_start"),
+                F.max("changed_at").alias("slot_end"),
+                F.count("*").alias("adds"),
+            )
             .withColumn("opens", pause.isNull() | (pause > microseconds(self._max_gap)))
             .withColumn("first_at", F.max(F.when(F.col("opens"), F.col("slot_start"))).over(timeline))
             .withColumn("adds", F.sum("adds").over(Window.partitionBy("user_id", "first_at")))
@@ -163,15 +174,10 @@ class TrendingUsers(IncrementalJob):
     Counts only grow, so a window's new leaders are among its old leaders and the users just counted.
     """
 
-    ADDERS = Table(
-        "adders",
-        "window_start timestamp, friend_id bigint, user_id bigint",
-        ("window_start", "friend_id", "user_id"),
-        append_only=True,
-    )
-    COUNTS = Table("counts", "window_start timestamp, friend_id bigint, adder_count bigint", ("window_start", "friend_id"))
+    ADDERS = Table("adders", key="window_start timestamp, friend_id bigint, user_id bigint", append_only=True)
+    COUNTS = Table("counts", key="window_start timestamp, friend_id bigint", values="adder_count bigint")
     LEADERS = Table(
-        "leaders", "window_start timestamp, position int, friend_id bigint, adder_count bigint", ("window_start", "position")
+        "leaders", key="window_start timestamp, position int", values="friend_id bigint, adder_count bigint"
     )
     tables = (ADDERS, COUNTS, LEADERS)
 
@@ -182,7 +188,8 @@ class TrendingUsers(IncrementalJob):
         self._slide = slide
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        windowed = friend_adds(rows).withColumn("window_start", F.window("changed_at", self._length, self._slide)["start"])
+        window = F.window("changed_at", self._length, self._slide)
+        windowed = friend_adds(rows).withColumn("window_start", window["start"])
         new_adders = batch.insert_new(self.ADDERS, windowed)
         risen = batch.accumulate(self.COUNTS, new_adders.withColumn("adder_count", F.lit(1)))
         leaders = batch.lookup(self.LEADERS, risen.select("window_start"))

@@ -33,6 +33,7 @@ from kithgraph.operators.profiles import known_ages
 from kithgraph.operators.shared import top_shared_pairs
 from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.scratch import materialize, stage
+from kithgraph.plans.union import union_all
 from kithgraph.sources.friend_text import parse_friend_lines
 from kithgraph.sources.store import Batch, Table
 
@@ -40,8 +41,8 @@ from kithgraph.sources.store import Batch, Table
 class FriendFileIntake(IncrementalJob):
     """Counts how often each listing occurs in arriving friend-list files, and sets faulty lines aside."""
 
-    TIMES_LISTED = Table("times_listed", "user_id bigint, friend_id bigint, times_listed bigint", ("user_id", "friend_id"))
-    QUARANTINE = Table("quarantine", "file_name string, line_text string, fault string", (), append_only=True)
+    TIMES_LISTED = Table("times_listed", key="user_id bigint, friend_id bigint", values="times_listed bigint")
+    QUARANTINE = Table("quarantine", values="file_name string, line_text string, fault string", append_only=True)
     tables = (TIMES_LISTED, QUARANTINE)
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
@@ -61,7 +62,7 @@ class FriendCounts(StoredListings):
     Counts move by the difference that a batch makes to the pairs it names. No list is counted anew.
     """
 
-    COUNTS = Table("counts", "user_id bigint, lists_count bigint, friend_count bigint, mentions bigint", ("user_id",))
+    COUNTS = Table("counts", key="user_id bigint", values="lists_count bigint, friend_count bigint, mentions bigint")
     tables = (LISTINGS, COUNTS)
 
     def _load(self, batch: Batch, edges: DataFrame) -> None:
@@ -76,7 +77,7 @@ class FriendCounts(StoredListings):
         after = before.join(edited, LISTING, "left_anti").unionByName(edited)
         shifts = self._tally(before, sign=-1).union(self._tally(after, sign=1))
         mentions = named.select("user_id", F.lit(1).alias("mentions"))
-        batch.accumulate(self.COUNTS, shifts.unionByName(mentions, allowMissingColumns=True))
+        batch.accumulate(self.COUNTS, union_all(shifts, mentions))
 
     @staticmethod
     def _tally(listings: DataFrame, sign: int) -> DataFrame:
@@ -96,7 +97,12 @@ class TopPairs(StoredSharedCounts):
     All positive counts are kept, because a removal can lift any runner-up into the ten.
     """
 
-    TOP = Table("top_pairs", "batch_id bigint, position int, user_a bigint, user_b bigint, shared_count bigint", (), append_only=True)
+    TOP = Table(
+        "top_pairs",
+        key="batch_id bigint, position int",
+        values="user_a bigint, user_b bigint, shared_count bigint",
+        append_only=True,
+    )
     tables = (LISTINGS, SHARED_COUNTS, TOP)
 
     def _load(self, batch: Batch, edges: DataFrame) -> None:
@@ -118,8 +124,8 @@ class TopPairs(StoredSharedCounts):
 class FriendAgeAverages(IncrementalJob):
     """Each user's average friend age under a stream of list entries. An entry counts once, however late it recurs."""
 
-    ENTRIES = Table("entries", "user_id bigint, pos int, friend_id bigint", ("user_id", "pos", "friend_id"), append_only=True)
-    TOTALS = Table("totals", "user_id bigint, entry_count bigint, known_count bigint, age_sum bigint", ("user_id",))
+    ENTRIES = Table("entries", key="user_id bigint, pos int, friend_id bigint", append_only=True)
+    TOTALS = Table("totals", key="user_id bigint", values="entry_count bigint, known_count bigint, age_sum bigint")
     tables = (ENTRIES, TOTALS)
 
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame, as_of: date):
@@ -143,8 +149,8 @@ class PairLookups(IncrementalJob):
     otherwise ``answered``. The lists are indexed once, and each batch takes out only those it needs.
     """
 
-    REQUESTS = Table("requests", "request_id bigint, user_a bigint, user_b bigint", ("request_id",), append_only=True)
-    ANSWERS = Table("answers", "request_id bigint, outcome string, shared_count bigint", (), append_only=True)
+    REQUESTS = Table("requests", key="request_id bigint", values="user_a bigint, user_b bigint", append_only=True)
+    ANSWERS = Table("answers", key="request_id bigint", values="outcome string, shared_count bigint", append_only=True)
     tables = (REQUESTS, ANSWERS)
 
     def __init__(self, spark: SparkSession, folder: str, network: Network):
@@ -162,7 +168,7 @@ class PairLookups(IncrementalJob):
         outcome = F.when(F.col("shared_count").isNull(), "unknown").otherwise("answered")
         answers = hot.join_on_pair(asked, counts, PAIR, "left").withColumn("outcome", outcome)
         invalid = requests.where(~complete).withColumn("outcome", F.lit("invalid"))
-        batch.write(self.ANSWERS, answers.unionByName(invalid, allowMissingColumns=True))
+        batch.write(self.ANSWERS, union_all(answers, invalid))
 
     def result(self) -> DataFrame:
         return self.read(self.ANSWERS)

@@ -18,14 +18,15 @@ def replay_table(rows: DataFrame, arrival: str, landing: str, batches: int = 3)
     spark = rows.sparkSession
     files_per_batch = max(1, math.ceil(rows.count() / batches / _ROWS_PER_FILE))
     # The input split breaks ties, so that rows with one arrival time, or none, still fill several files.
-    ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(batches * files_per_batch, arrival, "_split")
+    ranged = rows.withColumn("_split", F.spark_partition_id())
+    ranged = ranged.repartitionByRange(batches * files_per_batch, arrival, "_split")
     ranged.drop("_split").write.mode("errorifexists").parquet(landing)
 
     # A file stream takes files by modification time, which parallel writers leave in no particular order.
-    folder, now = Location(spark, landing), int(time.time())
-    for age, name in enumerate(reversed(folder.names())):
-        (folder / name).set_modified((now - age) * 1000)
-    return spark.readStream.schema(rows.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(landing)
+    folder, now = Location(spark, landing), time.time_ns() // 1_000_000
+    for number, name in enumerate(folder.names()):
+        (folder / name).set_modified(now + number)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,7 +34,7 @@ def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | N
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    return reader.text(folder).select("_metadata.file_path", "value").toDF("file_name", "line_text")
 
 
 def replay_files(lines: DataFrame, landing: str, batches: int = 3) -> DataFrame:

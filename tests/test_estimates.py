@@ -65,7 +65,8 @@ def test_separation_curve(spark, folder):
 def test_triangle_count(spark, folder):
     friends = friends_in(folder)
     closed = [len(friends[a] & friends[b]) for a in friends for b in friends[a] if a < b]
-    assert rows(estimates.approx_triangle_count(spark, folder)) == [(len(closed), pytest.approx(sum(closed) / 3, rel=0.05))]
+    [(friendships, estimate)] = rows(estimates.approx_triangle_count(spark, folder))
+    assert (friendships, estimate) == (len(closed), pytest.approx(sum(closed) / 3, rel=0.05))
 
 
 def test_triangle_sample_grows_until_it_is_accurate_and_ignores_row_order(spark, data_dir):
@@ -128,7 +129,8 @@ def test_friend_age_quantiles(spark, folder):
 
 
 def test_betweenness_is_exact_when_every_user_is_an_origin(spark, everything_is_hot):
-    pairs = [*combinations(range(4), 2), *combinations(range(10, 14), 2), *pairwise([3, 5, 6, 10]), (2, 5), (5, 7), (7, 10)]
+    cliques = [*combinations(range(4), 2), *combinations(range(10, 14), 2)]
+    pairs = [*cliques, *pairwise([3, 5, 6, 10]), *pairwise([2, 5, 7, 10])]
     lists = mutual([*pairs, (20, 21), (21, 22)]) | {30: [1, 30, None]}
     scores = dict(rows(broker_scores(network_of(spark, lists), origins=100), "user_id", "betweenness"))
     assert scores == pytest.approx(brute_force.betweenness(brute_force.friends(lists)))

@@ -38,10 +38,12 @@ def test_invites_are_ranked_well_and_calibrated(spark, data_dir):
 def test_held_out_invites_do_not_leak_and_the_saved_model_loads(spark, odd_dir, tmp_path):
     data, held_out = Inputs(spark, odd_dir), F.col("request_id") % 5 == 0
     flipped = data.pair_requests.withColumn("invited", F.col("invited") != held_out)
-    first, second = (
-        dict(rows(invites.predict_invites(data.network, data.profiles, requests, held_out, str(tmp_path / name)), "request_id", "probability"))
-        for name, requests in {"first": data.pair_requests, "second": flipped}.items()
-    )
+
+    def probabilities(requests, model_name):
+        result = invites.predict_invites(data.network, data.profiles, requests, held_out, str(tmp_path / model_name))
+        return dict(rows(result, "request_id", "probability"))
+
+    first, second = probabilities(data.pair_requests, "first"), probabilities(flipped, "second")
     assert first == pytest.approx(second, abs=1e-6)
     assert all(0 <= probability <= 1 for probability in first.values())
 
@@ -67,12 +69,14 @@ def test_predicted_states_beat_the_commonest(spark, data_dir):
     [(commonest, states)] = sql_rows("SELECT mode(state), list(state) FROM profiles WHERE user_id % 5 <> 0", data_dir)
     assert {predicted for *_, predicted in result} <= set(states) - {None}
     known = [(state, predicted) for _, state, predicted in result if state is not None]
-    assert fmean(state == predicted for state, predicted in known) >= 0.25 + fmean(state == commonest for state, _ in known)
+    baseline = fmean(state == commonest for state, _ in known)
+    assert fmean(state == predicted for state, predicted in known) >= baseline + 0.25
 
 
 def test_held_out_ages_and_states_do_not_leak(spark, odd_dir, tmp_path):
     data, held_out = Inputs(spark, odd_dir), F.col("user_id") % 5 == 0
-    blanked = data.profiles.withColumns({name: F.when(~held_out, F.col(name)) for name in ("birth_date", "state", "city")})
+    hidden = {name: F.when(~held_out, F.col(name)) for name in ("birth_date", "state", "city")}
+    blanked = data.profiles.withColumns(hidden)
     ages, states = [], []
     for name, profiles in {"true": data.profiles, "blanked": blanked}.items():
         predicted = missing_fields.predict_ages(data.network, profiles, AS_OF, held_out, str(tmp_path / name))
@@ -87,7 +91,8 @@ def test_learned_suggestions_are_allowed_and_foresee_later_adds(spark, data_dir)
     adds = set(sql_rows("SELECT user_id, friend_id FROM adds", data_dir))
 
     def allowed(user, candidate):
-        return len(links.get(user, ())) >= 3 and candidate in links and candidate != user and candidate not in links[user]
+        listed = links.get(user, ())
+        return len(listed) >= 3 and candidate in links and candidate != user and candidate not in listed
 
     result = rows(predictions.learned_friend_suggestions(spark, data_dir))
     by_user = defaultdict(list)
@@ -117,10 +122,12 @@ def test_segments_are_tight(spark, data_dir):
 
 
 def test_identical_users_form_one_segment_with_a_saved_model(spark, tmp_path):
-    network, profiles = network_of(spark, {1: [2, None], 2: [1, 2], 3: [4]}), profiles_aged(spark, {1: 30, 2: 30, 3: 30})
+    network = network_of(spark, {1: [2, None], 2: [1, 2], 3: [4]})
+    profiles = profiles_aged(spark, {1: 30, 2: 30, 3: 30})
     result = segments.user_segments(network, profiles, AS_OF, str(tmp_path / "model"))
     assert rows(result) == [(1, 1, 1.0, 30, 30.0, 0), (2, 1, 1.0, 30, 30.0, 0)]
-    reloaded = PipelineModel.load(str(tmp_path / "model")).transform(segments.segment_features(network, profiles, AS_OF))
+    features = segments.segment_features(network, profiles, AS_OF)
+    reloaded = PipelineModel.load(str(tmp_path / "model")).transform(features)
     assert rows(reloaded, "user_id", "segment") == [(1, 0), (2, 0)]
 
 

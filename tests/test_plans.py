@@ -96,8 +96,10 @@ def test_the_ranking_never_gathers_users_in_one_partition(spark, small_data_dir)
 
 
 def test_scans_read_only_what_is_needed(spark, small_data_dir):
-    assert "ReadSchema: struct<row_no:bigint,user_id:bigint,birth_date:date>" in plan_of(ages.age_mixing(spark, small_data_dir))
-    assert "PushedFilters: [In(user_id, [1,2])]" in plan_of(select_users(Inputs(spark, small_data_dir).friend_edges, [1, 2]))
+    pruned = plan_of(ages.age_mixing(spark, small_data_dir))
+    assert "ReadSchema: struct<row_no:bigint,user_id:bigint,birth_date:date>" in pruned
+    filtered = plan_of(select_users(Inputs(spark, small_data_dir).friend_edges, [1, 2]))
+    assert "PushedFilters: [In(user_id, [1,2])]" in filtered
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):

@@ -19,7 +19,9 @@ USERS = [-1, 0, 2**33, *range(1, 14)]
 user_ids = st.sampled_from(USERS)
 any_lists = st.dictionaries(user_ids, st.lists(user_ids | st.none(), max_size=40), min_size=6)
 any_friendships = st.sets(st.sampled_from(list(combinations(USERS, 2))), min_size=30)
-few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 @few_examples
@@ -55,7 +57,8 @@ def test_common_friends_are_a_plain_intersection_in_either_order(spark, everythi
 @given(friendships=any_friendships)
 def test_every_triangle_is_shared_three_times(spark, everything_is_hot, friendships):
     network = network_of(spark, mutual(friendships))
-    assert sum(len(shared) for *_, shared in rows(shared_friends(network))) == 3 * triangles(network.friendships).count()
+    shared_total = sum(len(shared) for *_, shared in rows(shared_friends(network)))
+    assert shared_total == 3 * triangles(network.friendships).count()
 
 
 @few_examples

@@ -16,13 +16,14 @@ from kithgraph.sources.store import BatchStore, Table
 from tests.builders import edges_of, friend_changes, network_of, rows, table
 from tests.compare import assert_matches_sql
 
-TOTALS = Table("totals", "id bigint, amount bigint", ("id",))
-SEEN = Table("seen", "id bigint", ("id",), append_only=True)
+TOTALS = Table("totals", key="id bigint", values="amount bigint")
+SEEN = Table("seen", key="id bigint", append_only=True)
+AMOUNTS = "id bigint, amount bigint"
 
 
 def add(spark, *amounts):
     def update(batch):
-        added = table(spark, TOTALS.schema, amounts)
+        added = table(spark, AMOUNTS, amounts)
         batch.accumulate(TOTALS, added)
         batch.insert_new(SEEN, added)
 
@@ -52,7 +53,7 @@ def test_a_stopped_batch_is_invisible_and_a_repeated_one_is_skipped(spark, tmp_p
 def test_snapshots_bound_the_parts_that_a_read_merges(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path), [TOTALS, SEEN], snapshot_every=2)
     store.commit(0, add(spark, (1, 1), (2, 1)))
-    store.commit(1, lambda batch: batch.write(TOTALS, table(spark, TOTALS.schema, [(2, 0)]), remove=F.lit(True)))
+    store.commit(1, lambda batch: batch.write(TOTALS, table(spark, AMOUNTS, [(2, 0)]), remove=F.lit(True)))
     for batch_id in (2, 3):
         store.commit(batch_id, add(spark, (1, 1)))
     totals = store.state().read(TOTALS)

@@ -69,12 +69,14 @@ def test_each_arriving_file_counts_once_and_faulty_lines_are_set_aside(spark, tm
     write_lines(tmp_path / "in" / "a.txt", ["01\t2", "1\t2\t3"])
     listings, job = take_in()
     assert listings == take_in()[0] == [(1, 1, 1), (1, 2, 3)]
-    assert rows(job.read(job.QUARANTINE), "line_text", "fault") == [("1\t2\t3", "field_count"), ("user\tfriends", "bad_id")]
+    set_aside = rows(job.read(job.QUARANTINE), "line_text", "fault")
+    assert set_aside == [("1\t2\t3", "field_count"), ("user\tfriends", "bad_id")]
 
 
 def test_a_late_add_joins_two_bursts(spark, tmp_path):
     bursts = activity.AddBursts(spark, str(tmp_path), min_friends=2)
-    bursts.apply(friend_changes(spark, [(n, 1, 10 + n, "add", minute) for n, minute in enumerate([0, 5, 15, 16, 21.1])]), 0)
+    adds = [(n, 1, 10 + n, "add", minute) for n, minute in enumerate([0, 5, 15, 16, 21.1])]
+    bursts.apply(friend_changes(spark, adds), 0)
     assert rows(bursts.result()) == [(1, at(0), at(5), 2, 2), (1, at(15), at(16), 2, 2)]
     bursts.apply(friend_changes(spark, [(9, 1, 10, "add", 10)]), 1)
     assert rows(bursts.result()) == [(1, at(0), at(16), 5, 4)]

@@ -81,7 +81,8 @@ def test_a_very_long_line_in_a_compressed_file_is_read_whole(spark, tmp_path):
 )
 def test_leap_day_and_future_birth_dates(spark, born, day, age, birthday):
     people = table(spark, "born date", [(born,)])
-    assert rows(people.select(age_on(F.col("born"), day).alias("age"), next_birthday(F.col("born"), day).alias("next"))) == [(age, birthday)]
+    computed = people.select(age_on(F.col("born"), day), next_birthday(F.col("born"), day)).toDF("age", "birthday")
+    assert rows(computed) == [(age, birthday)]
 
 
 def test_validation_quarantines_lines_unchanged_and_counts_each_file(spark, tmp_path):
@@ -106,13 +107,15 @@ def test_a_saved_report_is_imported_with_and_without_lists(spark, tmp_path):
 
 def test_exported_friend_lists_load_as_the_same_lists(spark, odd_dir, tmp_path, everything_is_hot):
     text, loaded = str(tmp_path / "text"), str(tmp_path / "loaded")
-    assert main(["export-friend-lists", f"{odd_dir}/friend_edges.parquet", f"{odd_dir}/user_profiles.parquet", text]) == 0
+    tables = [f"{odd_dir}/friend_edges.parquet", f"{odd_dir}/user_profiles.parquet"]
+    assert main(["export-friend-lists", *tables, text]) == 0
     owners = [int(line.split("\t")[0]) for line in saved_lines(text)]
     assert owners == sorted(set(owners))
 
     assert main(["load-friend-lists", text, loaded, "--strict"]) == 0
     entries = rows(Inputs(spark, odd_dir).network.entries)
-    assert rows(spark.read.parquet(loaded)) == [(user, [f for owner, _, f in entries if owner == user]) for user in owners]
+    expected = [(user, [friend for owner, _, friend in entries if owner == user]) for user in owners]
+    assert rows(spark.read.parquet(loaded)) == expected
 
 
 def test_every_profile_is_either_exported_faithfully_or_held_back(spark, odd_dir, tmp_path):
