@@ -17,33 +17,41 @@ from kithgraph.plans.hot_keys import broadcast_if_small
 from kithgraph.plans.scratch import materialize, stage
 from kithgraph.plans.union import union_all
 
-SIGNS = ("unreturned_listings", "isolated_listings", "peak_hourly_adds", "age_oddness")
+SIGNS = ("unreturned_share", "isolated_share", "add_burst", "age_oddness")
 
+# Shares are taken as if each list had this many more sound listings, so that one of one counts for little.
+_BENEFIT_OF_DOUBT = 5
 _USUAL_AGES = (13, 100)
-_LEVELS_PER_DOUBLING = 4
+_LEVELS_PER_DOUBLING = 8
 
 
 def account_signs(network: Network, profiles: DataFrame, friend_changes: DataFrame, as_of: date) -> DataFrame:
     """The `SIGNS` of every account with a profile, a link or an add. Each is 0 if nothing is amiss.
 
-    * ``unreturned_listings``: listings that are not returned, times the share of the list they make up.
-    * ``isolated_listings``: the same for listed users with whom the account has no friend in common.
-    * ``peak_hourly_adds``: the most different people added within one hour of the clock.
+    They are shares and not counts, since a genuine popular account has more of everything.
+
+    * ``unreturned_share``: of the listed users, those who don't list the account back.
+    * ``isolated_share``: of the listed users, those with whom the account has no friend in common.
+    * ``add_burst``: the further people added in the account's busiest hour, times that hour's share of its adds.
     * ``age_oddness``: years outside the usual ages or from the friends' median age, whichever is more.
     """
 
-    def weighted(odd_listings: Column) -> Column:
-        return odd_listings / F.count("*") * odd_listings
+    def share(odd: Column) -> Column:
+        return F.count_if(odd) / (F.count("*") + _BENEFIT_OF_DOUBT)
 
     ties = network.friend_index.overlap(network.ties.where(F.col("user_a") != F.col("user_b")), network.hubs)
     listed = tie_sides(ties.counts()).where("lists")
     lists = listed.groupBy("user_id").agg(
-        weighted(F.count_if(~F.col("returned"))).alias("unreturned_listings"),
-        weighted(F.count_if(F.col("shared_count") == 0)).alias("isolated_listings"),
+        share(~F.col("returned")).alias("unreturned_share"), share(F.col("shared_count") == 0).alias("isolated_share")
+    )
+    busiest = F.max("added")
+    bursts = (
+        friend_adds(friend_changes)
+        .groupBy("user_id", period_number("changed_at", timedelta(hours=1)))
+        .agg(F.count_distinct("friend_id").alias("added"))
+        .groupBy("user_id")
+        .agg(((busiest - 1) * (busiest / F.sum("added"))).alias("add_burst"))
     )
-    hour = period_number("changed_at", timedelta(hours=1))
-    hours = friend_adds(friend_changes).groupBy("user_id", hour.alias("hour"))
-    bursts = hours.agg(F.count_distinct("friend_id").alias("peak_hourly_adds")).drop("hour")
 
     ages, age = materialize(known_ages(profiles, as_of)), F.col("age")
     from_friends = F.when(F.col("known_count") >= 3, F.abs(age - F.col("median_friend_age")))
@@ -62,7 +70,7 @@ def suspicious_accounts(network: Network, profiles: DataFrame, friend_changes: D
     hundred, and so on. No thresholds are needed, and a few extreme accounts cannot mask the others.
     """
     signs = materialize(account_signs(network, profiles, friend_changes, as_of))
-    level = F.ceil(_LEVELS_PER_DOUBLING * F.log2(1 + F.col("strength")))
+    level = F.ceil(_LEVELS_PER_DOUBLING * F.log2(1 + 100 * F.col("strength")))
     levels = signs.unpivot("user_id", list(SIGNS), "sign", "strength").select("user_id", "sign", level.alias("level"))
 
     # Levels are logarithmic, so a sign has a few hundred at most.

@@ -124,10 +124,10 @@ class ListIndex:
         blocks = self._join_blocks(self._per_block(rows.withColumn("_owner", F.col(on))), "inner", hot)
         return blocks.select(*rows.columns, F.explode("_ids").alias(name))
 
-    def lists_of(self, users: DataFrame, user_count: int) -> DataFrame:
-        """`expand` for at most ``user_count`` distinct users. If they are few, the index is not shuffled."""
+    def lists_of(self, users: DataFrame, row_count: int, rows_per_user: int = 1) -> DataFrame:
+        """`expand` for rows whose number, in all and per user, is bounded. If they are few, nothing is shuffled."""
         wanted = self._per_block(users.withColumn("_owner", F.col("user_id")))
-        most_blocks = user_count + self._long_lists.metrics["blocks"]
+        most_blocks = row_count + rows_per_user * self._long_lists.metrics["blocks"]
         blocks = self._blocks.join(broadcast_if_small(wanted, most_blocks), _BLOCK_KEY)
         return blocks.select(*users.columns, F.explode("_ids").alias("friend_id"))
 
@@ -152,7 +152,8 @@ class ListIndex:
             loaded.withColumn("_single", F.explode_outer(F.when(blocks_a != blocks_b, F.col("_ids"))))
             .select(*laid_out.columns, part.alias("_part"), F.array_size("_ids").alias("_sent_size"))
             .withColumns(destination)
-            .withColumn("_block", _block_of(F.get("_part", 0)))
+            # A pair without a list to send may visit any block, so those pairs are spread out too.
+            .withColumn("_block", _block_of(F.coalesce(F.get("_part", 0), pick("user_a", "user_b"))))
         )
         met = self._join_blocks(travelling, "left", hot, self._popular).withColumn("_met_size", F.array_size("_ids"))
         return met.select(

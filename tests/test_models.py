@@ -154,5 +154,18 @@ def test_a_planted_fake_account_is_the_most_suspicious(spark):
     changes = friend_changes(spark, [(n, 99, n, "add", n) for n in range(30)] + [(50, None, 1, "add", 0)])
     ranked = anomalies.suspicious_accounts(network, profiles, changes, AS_OF).orderBy(F.desc("suspicion")).collect()
     assert [row.user_id for row in ranked[:2]] == [99, 7]
-    assert (ranked[0].peak_hourly_adds, ranked[1].main_sign) == (30, "age_oddness")
+    assert (ranked[0].add_burst, ranked[1].main_sign) == (29, "age_oddness")
     assert [(row.suspicion, row.main_sign) for row in ranked[2:]] == [(0, None)] * 60
+
+
+def test_a_genuine_popular_account_is_less_suspicious_than_a_small_spammer(spark):
+    circles = [(a, b) for a in range(120) for b in range(a + 1, 120) if a // 6 == b // 6]
+    lists = mutual([*circles, *((500, user) for user in range(96))]) | {999: range(0, 120, 12)}
+    lists[500] += range(96, 120)
+    # Made up for the test: user 500 adds people all day long, account 999 in one go.
+    adds = [(n, 500, n, "add", 5 * n) for n in range(120)] + [(200 + n, 999, n, "add", n) for n in range(10)]
+    scored = anomalies.suspicious_accounts(
+        network_of(spark, lists), profiles_aged(spark, {}), friend_changes(spark, adds), AS_OF
+    )
+    suspicion = dict(rows(scored, "user_id", "suspicion"))
+    assert suspicion[999] > suspicion[500]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kithgraph import Network, settings
 from kithgraph.operators.edges import both_ways, select_users
+from kithgraph.operators.list_index import ListIndex
 from kithgraph.operators.shared import reciprocal_pairs
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ordered import OrderedGroups
@@ -57,6 +58,16 @@ def test_a_hub_list_is_never_shipped_whole_or_to_one_task(spark, plain_shuffles)
     assert max(task.parts for task in per_task) < 20_000 / 3
 
 
+def test_requests_that_pair_a_hub_with_unknown_users_are_spread_too(spark, plain_shuffles):
+    def with_hub(others):
+        return others.select(F.lit(0).cast("bigint"), "id")
+
+    index = ListIndex.build(with_hub(spark.range(1, 20_001)).toDF("user_id", "friend_id"))
+    parts = index.lookup_pair_lists(with_hub(spark.range(50_000, 70_000)).toDF("user_a", "user_b"))
+    per_task = parts.groupBy(F.spark_partition_id()).agg(F.count("friends_a").alias("parts"))
+    assert max(count for (count,) in rows(per_task, "parts")) < 20_000 / 3
+
+
 def test_sliced_groups_give_the_same_answers_as_whole_ones(spark, everything_is_hot):
     values = {"long": [n if n in (20, 21, 150) else None for n in range(200)], None: [1] * 30, "short": [None, 4, None]}
     data = table(spark, "key string, n int, value int", [(k, n, v) for k in values for n, v in enumerate(values[k])])
