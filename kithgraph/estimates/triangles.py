@@ -35,7 +35,7 @@ def triangle_estimate(network: Network, tolerance: float = 0.05, sample_size: in
         stands_for = F.when(F.least("blocks_a", "blocks_b") > 1, 1).otherwise(one_in).cast("bigint")
         sample = sized.select(*PAIR, stands_for.alias("weight")).where(hash_fraction(*PAIR) * weight < 1)
         totals = materialize(
-            index.overlap(sample).pieces.agg(
+            index.overlap(sample, network.hubs).pieces.agg(
                 F.lit(network.friendship_count).cast("bigint").alias("friendships"),
                 F.zeroifnull(F.sum(closed * weight)).alias("triangle_estimate"),
                 F.zeroifnull(F.sum(closed**2 * weight * (weight - 1))).alias("variance"),

@@ -58,7 +58,7 @@ def tight_friendships(network: Network, min_support: int = 3) -> DataFrame:
     the triangles on a weak friendship and takes them off the support of their other two sides.
     """
     weak = F.col("support") < min_support
-    standing = stage(triangles(network.friendships).withColumn("broken", F.lit(False)))
+    standing = stage(triangles(network.friendships, network.hubs).withColumn("broken", F.lit(False)))
     sides = stage(_sides(standing.rows).groupBy(PAIR).agg(F.count("*").alias("support")), weak=F.count_if(weak))
     while sides.metrics["weak"]:
         marked = standing.rows.where(~F.col("broken"))

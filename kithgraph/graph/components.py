@@ -56,7 +56,7 @@ def friend_circles(network: Network) -> DataFrame:
     """
     corners = [("user_a", "user_b", "user_c"), ("user_b", "user_a", "user_c"), ("user_c", "user_a", "user_b")]
     seen_from_each_corner = F.stack(F.lit(3), *chain.from_iterable(corners)).alias("host_id", *PAIR)
-    acquainted = triangles(network.friendships).select(seen_from_each_corner)
+    acquainted = triangles(network.friendships, network.hubs).select(seen_from_each_corner)
     return (
         with_leaders(network.friends.toDF("host_id", "user_id"), connected_components(acquainted, ["host_id"]))
         .groupBy("host_id", "leader")

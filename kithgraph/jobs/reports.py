@@ -18,8 +18,8 @@ from kithgraph.operators.profiles import project_profiles
 from kithgraph.operators.shared import collect_details, common_friends, shared_friends, top_shared_pairs
 from kithgraph.plans.scratch import materialize, scratch_scope
 from kithgraph.sources import reports
-from kithgraph.sources.friend_text import friend_lists, read_friend_lists
-from kithgraph.sources.lines import number_lines, read_lines
+from kithgraph.sources.friend_text import read_friend_lists
+from kithgraph.sources.lines import number_lines
 from kithgraph.sources.profile_text import read_profiles
 
 # Where consumers expect the top pairs, below the output, and the per-user summary, beside it.
@@ -87,8 +87,8 @@ def write_friend_age_summary(
     A user's lines form one list, in file order. Returns the summary in full precision.
     """
     Location(spark, output).require_absent()
-    lists = friend_lists(number_lines(read_lines(spark, friends)), strict=strict)
-    network = Network(to_edges(materialize(lists)).withColumn("pos", F.struct("line_no", "pos")), clean=True)
+    lists = number_lines(read_friend_lists(spark, friends, strict=strict))
+    network = Network(to_edges(lists).withColumn("pos", F.struct("line_no", "pos")), clean=True)
     fields = ["first_name", "address", "city", "state", "birth_date"]
     people = materialize(project_profiles(read_profiles(spark, profiles, strict), fields))
     summary = materialize(friend_age_summary(network, people, as_of, missing))

@@ -4,8 +4,8 @@ Shipping a whole list with each of its entries costs the square of its length, w
 with millions of friends. Joining entry by entry is safe but pays a shuffled row for every id. The
 index gets the best of both. An ordinary list is one array. A long list is hashed into blocks, so the
 block that would hold a given id is known. To intersect two lists, the one with fewer blocks travels
-to the other: whole if both are cut alike, and otherwise id by id. The cost of a pair therefore
-follows its shorter list, and a long list is spread over as many tasks as it has blocks.
+to the other: block by block if they are of similar length, and otherwise id by id. The cost of a pair
+therefore follows its shorter list, and a long list is spread over as many tasks as it has blocks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from kithgraph.plans.scratch import Staged, materialize, stage
 from kithgraph.settings import HOT_KEY_ROWS, LIST_BLOCK_SIZE
 
 _BLOCK_KEY = ["_owner", "_block_count", "_block"]
+# Beyond this many copies of a block, a row per id is less to shuffle.
+_MAX_BLOCK_COPIES = 8
 
 
 def intersect_friends(pair_lists: DataFrame) -> DataFrame:
@@ -92,14 +94,14 @@ class ListIndex:
         """Index distinct, non-null ``user_id``, ``friend_id`` rows. They are read twice."""
         block_size = LIST_BLOCK_SIZE.get(listings.sparkSession)
         edges = listings.select(LISTING).withColumnRenamed("user_id", "_owner")
-        # Powers of two make it likely that two long lists are cut alike.
+        # With powers of two, each block of a shorter list corresponds to whole blocks of a longer one.
         block_count = F.pow(2, F.ceil(F.log2(F.col("_size") / block_size))).cast("int")
         sizes = edges.groupBy("_owner").agg(F.count("*").alias("_size"))
         layouts = sizes.where(F.col("_size") > block_size).withColumn("_block_count", block_count)
         long_lists = stage(layouts, blocks=F.zeroifnull(F.sum("_block_count")), longest=F.zeroifnull(F.max("_size")))
         blocks = (
             _with_layout(edges, "_owner", long_lists)
-            .withColumn("_block", _block_of(F.col("friend_id")))
+            .withColumn("_block", _block_of(F.col("friend_id"), F.col("_block_count")))
             .repartition(*_BLOCK_KEY)
             .groupBy(_BLOCK_KEY)
             .agg(F.collect_list("friend_id").alias("_ids"))
@@ -147,14 +149,7 @@ class ListIndex:
         origin = {"_owner": pick("user_a", "user_b"), "_block_count": F.least(blocks_a, blocks_b)}
         destination = {"_owner": pick("user_b", "user_a"), "_block_count": F.greatest(blocks_a, blocks_b)}
         loaded = self._join_blocks(_each_block(laid_out.withColumns(origin)), "left", hot, self._popular)
-        part = F.when(F.col("_single").isNull(), F.col("_ids")).otherwise(F.array("_single"))
-        travelling = (
-            loaded.withColumn("_single", F.explode_outer(F.when(blocks_a != blocks_b, F.col("_ids"))))
-            .select(*laid_out.columns, part.alias("_part"), F.array_size("_ids").alias("_sent_size"))
-            .withColumns(destination)
-            # A pair without a list to send may visit any block, so those pairs are spread out too.
-            .withColumn("_block", _block_of(F.coalesce(F.get("_part", 0), pick("user_a", "user_b"))))
-        )
+        travelling = _dispatch(loaded.withColumn("_sent_size", F.array_size("_ids")), destination)
         met = self._join_blocks(travelling, "left", hot, self._popular).withColumn("_met_size", F.array_size("_ids"))
         return met.select(
             *pairs.columns,
@@ -188,8 +183,22 @@ class ListIndex:
         return salted_join(rows, self._blocks, _BLOCK_KEY, ways, how)
 
 
-def _block_of(friend_id: Column) -> Column:
-    return F.pmod(fingerprint(friend_id), F.col("_block_count")).cast("int")
+def _dispatch(loaded: DataFrame, destination: dict[str, Column]) -> DataFrame:
+    """Readdress loaded blocks, as ``_part``, to those blocks of the ``destination`` list that could hold their ids."""
+    ids, block_count, target_count = F.col("_ids"), F.col("_block_count"), destination["_block_count"]
+    as_block = ids.isNotNull() & (target_count / block_count <= F.least(F.size(ids), F.lit(_MAX_BLOCK_COPIES)))
+    # A stop is the number of a target block if the block travels whole, and otherwise a single id.
+    stops = F.when(as_block, F.sequence("_block", target_count - 1, block_count)).otherwise(ids)
+    stop = F.col("_stop")
+    # A pair without a list to send may visit any block, so the sender's own id spreads those pairs out.
+    target = F.when(as_block, stop.cast("int")).otherwise(_block_of(F.coalesce(stop, "_owner"), target_count))
+    part = F.when(as_block, ids).when(stop.isNotNull(), F.array(stop))
+    routed = loaded.withColumn("_stop", F.explode_outer(stops))
+    return routed.withColumns({**destination, "_block": target, "_part": part}).drop("_ids", "_stop")
+
+
+def _block_of(friend_id: Column, block_count: Column) -> Column:
+    return F.pmod(fingerprint(friend_id), block_count).cast("int")
 
 
 def _each_block(rows: DataFrame) -> DataFrame:

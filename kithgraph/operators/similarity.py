@@ -84,9 +84,9 @@ def duplicate_accounts(network: Network, profiles: DataFrame) -> DataFrame:
     rare = common.join(widest, LISTING, "left_anti")
     others = rare.select(*circle, F.col("user_id").alias("user_b"))
     proposals = crowded.join(rare.withColumnRenamed("user_id", "user_a"), others, circle)
-    candidates = proposals.where(F.col("user_a") < F.col("user_b")).select(*PAIR, "birth_date").distinct()
+    pairs = stage(proposals.where(F.col("user_a") < F.col("user_b")).select(*PAIR, "birth_date").distinct())
 
-    counts = ListIndex.build(common).overlap(candidates).counts()
+    counts = ListIndex.build(common).overlap(pairs.rows, find_hot_users(pairs.rows, PAIR, pairs.count)).counts()
     return counts.where(F.col("shared_count") >= 2).select(*PAIR, "birth_date", "shared_count")
 
 

@@ -9,6 +9,7 @@ from kithgraph.functions.dates import utc_month
 from kithgraph.operators.edges import LISTING, PAIR, both_ways, drop_empty, friendship_pairs
 from kithgraph.operators.list_index import ListIndex, Overlap
 from kithgraph.operators.network import Network
+from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.union import union_all
 
@@ -20,13 +21,14 @@ def upward_index(friendships: DataFrame) -> ListIndex:
     return ListIndex.build(friendships.select(PAIR).toDF(*LISTING))
 
 
-def _closing_users(friendships: DataFrame) -> Overlap:
-    return upward_index(friendships).overlap(friendships)
+def _closing_users(friendships: DataFrame, hubs: HotKeys) -> Overlap:
+    """A hub with a large id is in very many pairs but has few friends above it, so its blocks don't spread it."""
+    return upward_index(friendships).overlap(friendships, hubs)
 
 
-def triangles(friendships: DataFrame) -> DataFrame:
+def triangles(friendships: DataFrame, hubs: HotKeys) -> DataFrame:
     """Every ``user_a < user_b < user_c`` who are all friends, with the other columns of the first pair."""
-    return _closing_users(friendships).ids("user_c")
+    return _closing_users(friendships, hubs).ids("user_c")
 
 
 def friendship_support(network: Network) -> DataFrame:
@@ -75,7 +77,7 @@ def network_summary(network: Network) -> DataFrame:
     def total(value: Column | str) -> Column:
         return F.coalesce(F.sum(value), F.lit(0))
 
-    closed = _closing_users(network.friendships).pieces.select(F.size("shared").alias("closed"))
+    closed = _closing_users(network.friendships, network.hubs).pieces.select(F.size("shared").alias("closed"))
     friend_count = F.col("friend_count")
     listings, returned = total("lists_count"), total(friend_count)
     triangle_count, wedges = total("closed"), total(_pairs_among(friend_count))
@@ -108,7 +110,7 @@ def friendship_growth(network: Network) -> DataFrame:
     dated = materialize(drop_empty(friendship_pairs(network.edges), "friends_since").drop("direction"))
 
     # The friendship that closes a triangle is the one that began strictly last.
-    closed = triangles(dated.toDF(*PAIR, "since_0"))
+    closed = triangles(dated.toDF(*PAIR, "since_0"), network.hubs)
     for number, side in enumerate(TRIANGLE_SIDES[1:], start=1):
         closed = network.hubs.join_on_pair(closed, dated.toDF(*side, f"since_{number}"), side)
     since = [F.col(f"since_{number}") for number in range(3)]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
@@ -37,13 +37,14 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = Location(spark, _shared_folder(spark)) / f"kithgraph-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        folder = Location(spark, shared) / f"kithgraph-{uuid.uuid4().hex}"
         folder.make_folder()
         folder.delete_at_exit()
-        _application_folders[application] = folder.path
-    return _application_folders[application]
+        _application_folders[key] = folder.path
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the unfiltered result of `read_lines` from 1 across all files.
+    """Store rows that stem from `read_lines`, and number them from 1 across all files, with gaps if filtered.
 
     Only one row per input split is gathered to work out where each split begins.
     """
@@ -46,7 +46,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     lines_before = F.coalesce(F.sum("line_count").over(earlier_splits), F.lit(0))
     shifts = (
         stored.groupBy("file", "split")
-        .agg(F.count("*").alias("line_count"), F.min("row").alias("first_row"))
+        .agg((F.max("row") - F.min("row") + 1).alias("line_count"), F.min("row").alias("first_row"))
         .select("file", "split", (lines_before + 1 - F.col("first_row")).alias("shift"))
     )
     numbered = stored.join(materialize(shifts), ["file", "split"]).withColumn("line_no", F.col("row") + F.col("shift"))

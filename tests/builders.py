@@ -12,11 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kithgraph import Network, build_session
+from kithgraph import Network, build_session, settings
 
 AS_OF = date(2024, 6, 15)
 START = datetime(2024, 6, 1, tzinfo=timezone.utc)
 
+# Thresholds so low that a few dozen rows take every path meant for users with millions.
+EVERYTHING_IS_HOT = {
+    settings.HOT_KEY_ROWS.key: "8",
+    settings.LIST_BLOCK_SIZE.key: "4",
+    settings.BROADCAST_ROWS.key: "1",
+    settings.CELEBRITY_FRIENDS.key: "9",
+    # Otherwise all slices of a tiny table would be merged into one.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def start_session() -> SparkSession:
     """The time zone is half an hour off the hour, to show that no result depends on it."""
@@ -72,7 +83,7 @@ def network_of(spark: SparkSession, lists: Mapping[int, Sequence[int | None]]) -
     return Network(edges_of(spark, lists))
 
 
-def mutual(pairs: Iterable[tuple[int, int]]) -> dict[int, list[int]]:
+def linked(pairs: Iterable[tuple[int, int]]) -> dict[int, list[int]]:
     """Lists in which the two users of each pair name each other."""
     lists: dict[int, list[int]] = {}
     for a, b in pairs:

@@ -45,10 +45,14 @@ def _same_value(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names and types, and the same rows in any order."""
-    actual, expected = _plain(result.toArrow()), _plain(run_sql(statement, data_dir))
+    actual, expected = _plain(actual), _plain(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, actual_row, expected_row)), f"got {actual_row}, expected {expected_row}"
     assert actual.num_rows == expected.num_rows
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(statement, data_dir))

@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kithgraph import settings
-from tests.builders import session_settings, start_session
+from tests.builders import EVERYTHING_IS_HOT, session_settings, start_session
 from tests.odd_tables import write_odd_tables
 
 
@@ -38,15 +37,5 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def everything_is_hot(spark: SparkSession) -> Iterator[None]:
-    """Thresholds so low that a few dozen rows take every path meant for users with millions."""
-    low = {
-        settings.HOT_KEY_ROWS.key: "8",
-        settings.LIST_BLOCK_SIZE.key: "4",
-        settings.BROADCAST_ROWS.key: "1",
-        settings.CELEBRITY_FRIENDS.key: "9",
-        # Otherwise all slices of a tiny table would be merged into one.
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_settings(spark, low):
+    with session_settings(spark, EVERYTHING_IS_HOT):
         yield

@@ -16,7 +16,7 @@ from kithgraph.queries import estimates
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
 from tests import brute_force
-from tests.builders import mutual, network_of, rows, table
+from tests.builders import linked, network_of, rows, table
 from tests.compare import run_sql
 
 
@@ -79,7 +79,7 @@ def test_triangle_sample_grows_until_it_is_accurate_and_ignores_row_order(spark,
 
 
 def test_no_triangles_are_estimated_where_there_are_none(spark):
-    network = network_of(spark, mutual((a, b) for a in range(6) for b in range(6, 12)))
+    network = network_of(spark, linked((a, b) for a in range(6) for b in range(6, 12)))
     assert rows(triangle_estimate(network, sample_size=10)) == [(36, 0)]
 
 
@@ -131,7 +131,7 @@ def test_friend_age_quantiles(spark, folder):
 def test_betweenness_is_exact_when_every_user_is_an_origin(spark, everything_is_hot):
     cliques = [*combinations(range(4), 2), *combinations(range(10, 14), 2)]
     pairs = [*cliques, *pairwise([3, 5, 6, 10]), *pairwise([2, 5, 7, 10])]
-    lists = mutual([*pairs, (20, 21), (21, 22)]) | {30: [1, 30, None]}
+    lists = linked([*pairs, (20, 21), (21, 22)]) | {30: [1, 30, None]}
     scores = dict(rows(broker_scores(network_of(spark, lists), origins=100), "user_id", "betweenness"))
     assert scores == pytest.approx(brute_force.betweenness(brute_force.friends(lists)))
 

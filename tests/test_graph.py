@@ -12,7 +12,7 @@ from kithgraph.graph.components import connected_components, strong_components
 from kithgraph.queries import structure
 from kithgraph.queries.views import over_tables
 from tests import brute_force
-from tests.builders import AS_OF, mutual, network_of, rows, table
+from tests.builders import AS_OF, linked, network_of, rows, table
 from tests.compare import run_sql
 from tests.odd_tables import write_tables
 
@@ -23,7 +23,7 @@ def awkward_lists() -> dict[int, list[int | None]]:
     pairs = {pair for clique in cliques for pair in combinations(clique, 2)}
     pairs |= {(2**40, user) for user in [*range(12, 22), -3, 40, 41]}
     pairs |= {*pairwise([40, 56, 51, 55, 52, 54]), (70, 71), (71, 72)}
-    lists: dict[int, list[int | None]] = mutual(sorted(pairs))
+    lists: dict[int, list[int | None]] = linked(sorted(pairs))
     for path in ([85, 84, 83, 82, 81, 85], [83, 90, 91, 92, 90, 93], [10, 95, 96, 22], [97, 70], [98, 81]):
         for user, friend in pairwise(path):
             lists.setdefault(user, []).append(friend)
@@ -116,7 +116,7 @@ def test_communities_have_high_modularity_and_stay_inside_components(spark, data
 
 
 def test_communities_never_have_negative_modularity(spark):
-    lists = mutual(combinations(range(8), 2))
+    lists = linked(combinations(range(8), 2))
     community = dict(rows(friend_communities(network_of(spark, lists), levels=1, sweeps=1), "user_id", "community_id"))
     assert brute_force.modularity(brute_force.friends(lists), community) >= 0
 

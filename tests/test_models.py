@@ -16,7 +16,7 @@ from kithgraph.queries import predictions
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
 from tests import brute_force
-from tests.builders import AS_OF, friend_changes, mutual, network_of, profiles_aged, rows
+from tests.builders import AS_OF, friend_changes, linked, network_of, profiles_aged, rows
 from tests.compare import run_sql
 
 
@@ -147,7 +147,7 @@ def test_embeddings_put_held_out_friends_close(spark, data_dir):
 
 
 def test_a_planted_fake_account_is_the_most_suspicious(spark):
-    lists = mutual((a, b) for a in range(60) for b in range(a + 1, 60) if a // 6 == b // 6)
+    lists = linked((a, b) for a in range(60) for b in range(a + 1, 60) if a // 6 == b // 6)
     # Made up for the test: account 99 lists strangers in a burst, and user 7 has a placeholder birth date.
     network = network_of(spark, lists | {99: [*range(0, 60, 3), None, 99]})
     profiles = profiles_aged(spark, {user: 30 for user in range(60)} | {7: 124, 98: None})
@@ -160,7 +160,7 @@ def test_a_planted_fake_account_is_the_most_suspicious(spark):
 
 def test_a_genuine_popular_account_is_less_suspicious_than_a_small_spammer(spark):
     circles = [(a, b) for a in range(120) for b in range(a + 1, 120) if a // 6 == b // 6]
-    lists = mutual([*circles, *((500, user) for user in range(96))]) | {999: range(0, 120, 12)}
+    lists = linked([*circles, *((500, user) for user in range(96))]) | {999: range(0, 120, 12)}
     lists[500] += range(96, 120)
     # Made up for the test: user 500 adds people all day long, account 999 in one go.
     adds = [(n, 500, n, "add", 5 * n) for n in range(120)] + [(200 + n, 999, n, "add", n) for n in range(10)]

@@ -12,7 +12,7 @@ from kithgraph.operators.shared import common_friends, shared_friends
 from kithgraph.operators.structure import triangles
 from kithgraph.operators.suggestions import friend_suggestions
 from tests import brute_force
-from tests.builders import AS_OF, mutual, network_of, profiles_aged, rows, table
+from tests.builders import AS_OF, linked, network_of, profiles_aged, rows, table
 
 USERS = [-1, 0, 2**33, *range(1, 14)]
 
@@ -56,9 +56,9 @@ def test_common_friends_are_a_plain_intersection_in_either_order(spark, everythi
 @few_examples
 @given(friendships=any_friendships)
 def test_every_triangle_is_shared_three_times(spark, everything_is_hot, friendships):
-    network = network_of(spark, mutual(friendships))
+    network = network_of(spark, linked(friendships))
     shared_total = sum(len(shared) for *_, shared in rows(shared_friends(network)))
-    assert shared_total == 3 * triangles(network.friendships).count()
+    assert shared_total == 3 * triangles(network.friendships, network.hubs).count()
 
 
 @few_examples
@@ -71,7 +71,7 @@ def test_carrying_changes_nothing_when_every_age_is_known(spark, everything_is_h
 
 def test_suggestions_are_exact_when_users_share_only_celebrities(spark, everything_is_hot):
     fans = [(celebrity, fan) for celebrity in range(500, 505) for fan in range(70) if (fan + 1) % (celebrity - 497)]
-    lists = mutual([*fans, *combinations(range(8), 2), (500, 501), (60, 61), (61, 62)])
+    lists = linked([*fans, *combinations(range(8), 2), (500, 501), (60, 61), (61, 62)])
     lists[69] += range(25)
     friends, links = brute_force.friends(lists), brute_force.links(lists)
     expected = []

@@ -1,25 +1,65 @@
-"""Every query that has a SQL statement beside it, compared with that statement."""
+"""Every ready-made query: against its SQL on the tables and on odd rows, and on tables without rows."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kithgraph.plans.scratch import scratch_scope
 from kithgraph.queries.catalog import all_queries, sql_of
-from tests.compare import assert_matches_sql
+from tests.builders import EVERYTHING_IS_HOT, session_settings
+from tests.compare import assert_same_table, run_sql
+from tests.odd_tables import write_tables
+
+QUERIES = all_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+NEVER_EMPTY = {
+    "network_summary": [(0, 0, 0, None, 0, 0, 0, None)],
+    "approx_triangle_count": [(0, 0)],
+    "approx_separation_curve": [(distance, 0) for distance in range(1, 7)],
+}
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The future result of each selected query. On small tables Spark mostly waits, so several run at once."""
+
+    def run(name):
+        with scratch_scope(spark):
+            return QUERIES[name](spark, folder).toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def folder(request, spark, tmp_path_factory):
+    if request.param == "empty":
+        yield write_tables(tmp_path_factory.mktemp("empty"))
+    else:
+        with session_settings(spark, EVERYTHING_IS_HOT if request.param == "odd_dir" else {}):
+            yield request.getfixturevalue(request.param)
+
 
-with_sql = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
-)
+@pytest.mark.parametrize("folder", ["data_dir"], indirect=True)
+class TestOnTheTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_its_sql(self, results, folder, name):
+        assert_same_table(results[name].result(), run_sql(sql_of(QUERIES[name]), folder))
 
 
-@with_sql
-def test_matches_sql_on_the_tables(spark, data_dir, query):
-    with scratch_scope(spark):
-        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+@pytest.mark.parametrize("folder", ["odd_dir"], indirect=True)
+class TestOnOddRowsWhenEveryKeyIsHot:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_its_sql(self, results, folder, name):
+        assert_same_table(results[name].result(), run_sql(sql_of(QUERIES[name]), folder))
 
 
-@with_sql
-def test_matches_sql_on_odd_rows_when_every_key_is_hot(spark, odd_dir, everything_is_hot, query):
-    with scratch_scope(spark):
-        assert_matches_sql(query(spark, odd_dir), sql_of(query), odd_dir)
+@pytest.mark.parametrize("folder", ["empty"], indirect=True)
+class TestOnEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_gives_an_empty_result(self, results, name):
+        assert [tuple(row.values()) for row in results[name].result().to_pylist()] == NEVER_EMPTY.get(name, [])

@@ -11,7 +11,7 @@ from kithgraph.queries.inputs import Inputs
 from kithgraph.streaming import activity, lists
 from kithgraph.streaming.replay import stream_text_files
 from kithgraph.streaming.runner import catch_up
-from tests.builders import AS_OF, at, edges_of, friend_changes, mutual, rows, write_lines
+from tests.builders import AS_OF, at, edges_of, friend_changes, linked, rows, write_lines
 from tests.compare import assert_matches_sql
 
 JOBS = {
@@ -93,7 +93,7 @@ def test_a_late_reply_displaces_a_later_one(spark, tmp_path):
 def test_removals_lift_runners_up_into_the_top_pairs_and_can_empty_them(spark, tmp_path):
     corners = range(0, 40, 10)
     top = lists.TopPairs(spark, str(tmp_path))
-    top.initialize(edges_of(spark, mutual((n + a, n + b) for n in corners for a, b in [(0, 1), (0, 2), (1, 2)])))
+    top.initialize(edges_of(spark, linked((n + a, n + b) for n in corners for a, b in [(0, 1), (0, 2), (1, 2)])))
     assert rows(top.result())[-1] == (10, 30, 31, 1)
     top.apply(friend_changes(spark, [(1, 0, 1, "remove", 0)]), 0)
     assert rows(top.result())[-1] == (10, 31, 32, 1)
