@@ -17,19 +17,19 @@ def influence_rank(network: Network, iterations: int = 20, damping: float = 0.85
     Users who list nobody share their score among everybody. A score meets its owner's list once per
     block, not once per entry, and the shares are summed on the map side, so hubs cause no skew.
     """
-    index = ListIndex.build(network.links)
     lists_count, weight = F.col("lists_count"), F.col("weight")
     unspent = F.coalesce(F.sum(F.when(lists_count == 0, weight)), F.lit(0.0))
 
     # Weights are scores times the number of users, so they start at 1.
     users = stage(network.degrees.select("user_id", lists_count, F.lit(1.0).alias("weight")), unspent=unspent)
     user_count = max(users.count, 1)
-    for _ in range(iterations):
-        senders = users.rows.where(lists_count > 0).select("user_id", (weight / lists_count).alias("share"))
-        shares = index.lists_of(senders, users.count).select(F.col("friend_id").alias("user_id"), "share")
-        common = users.rows.select("user_id", lists_count, F.lit(users.metrics["unspent"] / user_count).alias("share"))
-        new_weight = 1 - damping + damping * F.sum("share")
-        received = union_all(common, shares).groupBy("user_id")
-        updated = received.agg(F.max(lists_count).alias("lists_count"), new_weight.alias("weight"))
-        users = users.replaced_by(updated, unspent=unspent)
+    with ListIndex.build(network.links).pinned(users.count) as index:
+        for _ in range(iterations):
+            senders = users.rows.where(lists_count > 0).select("user_id", (weight / lists_count).alias("share"))
+            shares = index.lists_of(senders, users.count).select(F.col("friend_id").alias("user_id"), "share")
+            common = users.rows.withColumn("share", F.lit(users.metrics["unspent"] / user_count))
+            received = union_all(common, shares).groupBy("user_id")
+            new_weight = 1 - damping + damping * F.sum("share")
+            updated = received.agg(F.max(lists_count).alias("lists_count"), new_weight.alias("weight"))
+            users = users.replaced_by(updated, unspent=unspent)
     return users.rows.select("user_id", (weight / user_count).alias("score"))

@@ -9,8 +9,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import microseconds, period_number
-from kithgraph.sources.store import Batch, BatchStore, Table
+from kithgraph.functions.dates import period_number
+from kithgraph.sources.store import INITIAL_BATCH, Batch, BatchStore, Table
 
 
 class IncrementalJob(ABC):
@@ -42,14 +42,19 @@ class IncrementalJob(ABC):
     def apply_log(self, changes: DataFrame, period: timedelta = timedelta(days=1)) -> None:
         """Fold in a change log in order of ``received_at``, one batch per ``period``.
 
-        A batch is numbered by its latest ``received_at``. Running this again skips the periods that
-        are done, and takes up the last one again if the log has grown within it.
+        A batch is numbered by its latest ``received_at``, so a later run reads the log only from there on.
+        That instant itself is read again with the next batch, in case more rows came in during it.
         """
-        received = F.col("received_at")
-        periods = changes.groupBy(period_number(received, period)).agg(F.max(F.unix_micros(received)))
-        for number, latest in sorted(periods.collect()):
-            first, last = (F.timestamp_micros(F.lit(micros)) for micros in (number * microseconds(period), latest))
-            self.apply(changes.where(received.between(first, last)), latest)
+        received, done = F.col("received_at"), self.store.last_batch_id
+
+        def since(micros: int | None) -> DataFrame:
+            at_start = micros is None or micros == INITIAL_BATCH
+            return changes if at_start else changes.where(received >= F.timestamp_micros(F.lit(micros)))
+
+        periods = since(done).groupBy(period_number(received, period)).agg(F.max(F.unix_micros(received)))
+        for _, latest in sorted(periods.collect()):
+            self.apply(since(done).where(received <= F.timestamp_micros(F.lit(latest))), latest)
+            done = latest
 
     def read(self, table: Table) -> DataFrame:
         """One of the job's tables as of the last complete batch."""

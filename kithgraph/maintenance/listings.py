@@ -33,7 +33,7 @@ class StoredListings(IncrementalJob):
     tables = (LISTINGS,)
 
     def initialize(self, edges: DataFrame) -> None:
-        """Store the starting listings. Does nothing on a folder that already holds state."""
+        """Store the starting listings. Does nothing if the folder was initialized before."""
         self.store.commit(INITIAL_BATCH, lambda batch: self._load(batch, edges))
 
     def _load(self, batch: Batch, edges: DataFrame) -> None:

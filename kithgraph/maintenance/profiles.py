@@ -40,7 +40,7 @@ class StoredProfiles(IncrementalJob):
     tables = (PROFILES,)
 
     def initialize(self, profiles: DataFrame) -> None:
-        """Store the starting profiles, one per user. Does nothing on a folder that already holds state."""
+        """Store the starting profiles, one per user. Does nothing if the folder was initialized before."""
         self.store.commit(INITIAL_BATCH, lambda batch: batch.write(PROFILES, as_starting_state(profiles)))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:

@@ -10,6 +10,8 @@ therefore follows its shorter list, and a long list is spread over as many tasks
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,7 @@ from kithgraph.operators.edges import LISTING, drop_empty
 from kithgraph.plans.hot_keys import NO_HOT_KEYS, HotKeys, broadcast_if_small, fingerprint, join_counted, salted_join
 from kithgraph.plans.projection import compute_once
 from kithgraph.plans.scratch import Staged, materialize, stage
-from kithgraph.settings import HOT_KEY_ROWS, LIST_BLOCK_SIZE
+from kithgraph.settings import BROADCAST_ROWS, HOT_KEY_ROWS, LIST_BLOCK_SIZE
 
 _BLOCK_KEY = ["_owner", "_block_count", "_block"]
 # Beyond this many copies of a block, a row per id is less to shuffle.
@@ -119,6 +121,25 @@ class ListIndex:
         owners = users.select(F.col("user_id").alias("_owner"))
         return replace(self, _blocks=materialize(self._blocks.join(self._per_block(owners), _BLOCK_KEY, how)))
 
+    @contextmanager
+    def pinned(self, user_count: int) -> Iterator[ListIndex]:
+        """The index for a loop that walks the lists of ``user_count`` users, such that it is not shuffled each time.
+
+        If the users are too many to broadcast, the blocks are cached in join order. A lost executor's
+        share of that cache is rebuilt from the stored blocks.
+        """
+        spark = self._blocks.sparkSession
+        if user_count + self._long_lists.metrics["blocks"] <= BROADCAST_ROWS.get(spark):
+            yield self
+            return
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        blocks = self._blocks.repartition(partitions, *_BLOCK_KEY).sortWithinPartitions(_BLOCK_KEY).persist()
+        try:
+            blocks.count()
+            yield replace(self, _blocks=blocks)
+        finally:
+            blocks.unpersist()
+
     def expand(
         self, rows: DataFrame, on: str = "user_id", name: str = "friend_id", hot: HotKeys = NO_HOT_KEYS
     ) -> DataFrame:

@@ -91,7 +91,7 @@ class HotKeys:
         """True where the given columns hold one of the hot keys."""
         if not self:
             return F.lit(False)
-        typed = [F.col(key).cast(key_type) for key, key_type in zip(keys, self.key_types, strict=True)]
+        typed = [F.col(key).try_cast(key_type) for key, key_type in zip(keys, self.key_types, strict=True)]
         return fingerprint(*typed).isin(*self.fingerprints)
 
     def ways_for(self, *keys: str) -> Column:

@@ -211,10 +211,12 @@ class BatchStore:
         return State(self._spark, self._folders(batch_id))
 
     def commit(self, batch_id: int, update: Callable[[Batch], object]) -> None:
-        """Run ``update`` as batch ``batch_id``, unless that batch or a later one is already stored."""
-        last = self.last_batch_id
-        if last is not None and batch_id <= last:
+        """Run ``update`` as batch ``batch_id``, unless that batch is already stored. New numbers must rise."""
+        stored = [commit.batch_id for commit in self._commits()]
+        if batch_id in stored:
             return
+        if stored and batch_id < stored[-1]:
+            raise ValueError(f"batch {batch_id} cannot be added after batch {stored[-1]}")
         self._write(_Commit(batch_id, False, uuid.uuid4().hex), update)
         if len(self._live_commits()) > self._snapshot_every:
             self._write(_Commit(batch_id, True, uuid.uuid4().hex), self._copy_tables)
@@ -231,8 +233,11 @@ class BatchStore:
     def _folders(self, up_to: int | None = None) -> list[Location]:
         return [self._data / commit.name for commit in self._live_commits(up_to)]
 
+    def _commits(self) -> list[_Commit]:
+        return sorted(map(_Commit.parse, self._markers.names()))
+
     def _live_commits(self, up_to: int | None = None) -> list[_Commit]:
         """The latest snapshot and the batches after it."""
-        commits = [c for c in sorted(map(_Commit.parse, self._markers.names())) if up_to is None or c.batch_id <= up_to]
+        commits = [commit for commit in self._commits() if up_to is None or commit.batch_id <= up_to]
         start = max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0)
         return commits[start:]

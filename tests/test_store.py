@@ -50,6 +50,13 @@ def test_a_stopped_batch_is_invisible_and_a_repeated_one_is_skipped(spark, tmp_p
     assert rows(reopened.state(0).read(TOTALS)) == [(1, 5)]
 
 
+def test_a_new_batch_with_an_old_number_is_refused_rather_than_lost(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), [TOTALS, SEEN])
+    store.commit(5, add(spark, (1, 1)))
+    with pytest.raises(ValueError, match="after batch 5"):
+        store.commit(0, add(spark, (1, 1)))
+
+
 def test_snapshots_bound_the_parts_that_a_read_merges(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path), [TOTALS, SEEN], snapshot_every=2)
     store.commit(0, add(spark, (1, 1), (2, 1)))
@@ -71,11 +78,12 @@ def test_a_late_change_never_undoes_a_newer_one(spark, tmp_path):
 
 
 def test_a_log_that_has_grown_is_resumed_where_it_stopped(spark, tmp_path):
-    log = [(1, 1, 2, "add", 0), (2, 1, 3, "add", 70), (3, 1, 4, "add", 80), (4, 1, 2, "remove", 200)]
+    log = [(1, 1, 2, "add", 0), (2, 1, 3, "add", 70), (3, 1, 4, "add", 80), (5, 1, 5, "add", 70)]
+    log += [(4, 1, 2, "remove", 200)]
     StoredListings(spark, str(tmp_path)).apply_log(friend_changes(spark, log[:2]), timedelta(hours=1))
     resumed = StoredListings(spark, str(tmp_path))
     resumed.apply_log(friend_changes(spark, log), timedelta(hours=1))
-    assert rows(resumed.result(), "friend_id") == [(3,), (4,)]
+    assert rows(resumed.result(), "friend_id") == [(3,), (4,), (5,)]
     assert len(list((tmp_path / "commits").glob("batch_*"))) == 4
 
 
