@@ -17,6 +17,11 @@ def is_valid_friend_change() -> Column:
     return known_type & F.col("user_id").isNotNull() & F.col("friend_id").isNotNull()
 
 
+def valid_friend_changes(friend_changes: DataFrame) -> DataFrame:
+    """The adds and removals that name two users. ``present`` tells whether the listing exists afterwards."""
+    return friend_changes.where(is_valid_friend_change()).withColumn("present", F.col("change_type") == "add")
+
+
 def friend_adds(friend_changes: DataFrame) -> DataFrame:
     """The changes by which one user adds another."""
     return drop_self_loops(friend_changes).where(F.col("change_type") == "add").select(*LISTING, *CHANGE_ORDER)

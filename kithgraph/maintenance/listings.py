@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.maintenance.changes import CHANGE_ORDER, as_starting_state, is_valid_friend_change
+from kithgraph.maintenance.changes import CHANGE_ORDER, as_starting_state, valid_friend_changes
 from kithgraph.maintenance.job import IncrementalJob
 from kithgraph.operators.edges import LISTING, PAIR, both_ways, canonical_pairs, drop_self_loops
 from kithgraph.operators.network import Network
@@ -23,8 +23,7 @@ SHARED_COUNTS = Table("shared_counts", key="user_a bigint, user_b bigint", value
 
 def merge_listing_changes(batch: Batch, friend_changes: DataFrame) -> DataFrame:
     """Let the latest valid change of each listing decide whether it exists. Returns the listings it rewrote."""
-    valid = friend_changes.where(is_valid_friend_change()).withColumn("present", F.col("change_type") == "add")
-    return batch.keep_latest(LISTINGS, valid, CHANGE_ORDER)
+    return batch.keep_latest(LISTINGS, valid_friend_changes(friend_changes), CHANGE_ORDER)
 
 
 class StoredListings(IncrementalJob):

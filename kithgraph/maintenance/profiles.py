@@ -1,4 +1,4 @@
-"""Profiles under edits, sign-ups and closed accounts: the current ones, and where users lived before."""
+"""Current profiles under edits, sign-ups and closed accounts."""
 
 from __future__ import annotations
 
@@ -12,10 +12,6 @@ from kithgraph.maintenance.changes import (
     valid_profile_changes,
 )
 from kithgraph.maintenance.job import IncrementalJob
-from kithgraph.plans.hot_keys import HotKeys
-from kithgraph.plans.ordered import OrderedGroups
-from kithgraph.plans.ranking import latest_per_key
-from kithgraph.plans.scratch import stage
 from kithgraph.sources.store import INITIAL_BATCH, Batch, Table
 from kithgraph.sources.tables import PROFILE_FIELDS, PROFILE_FIELDS_SCHEMA
 
@@ -50,28 +46,3 @@ class StoredProfiles(IncrementalJob):
         """The profiles that exist, with ``last_changed_at`` null for those that no change touched."""
         present = self.read(PROFILES).where("present")
         return present.select("user_id", *PROFILE_FIELDS, F.col("changed_at").alias("last_changed_at"))
-
-
-def residence_history(profiles: DataFrame, profile_changes: DataFrame) -> DataFrame:
-    """One row per user and stay in a city, numbered by ``stay_no``, from ``valid_from`` until ``valid_to``.
-
-    The starting profile opens a stay without ``valid_from``. A move or a closed account ends a stay;
-    ``valid_to`` is null while it lasts. Of several changes at one instant only the last counts.
-    """
-    columns = ["user_id", "city", "state", "present", "changed_at"]
-    changes = latest_per_key(valid_profile_changes(profile_changes), ["user_id", "changed_at"], ["change_id"])
-    events = stage(as_starting_state(profiles).select(columns).union(changes.select(columns)))
-    busy = HotKeys.find(events.rows, "user_id", at_most=events.count)
-
-    present = F.col("present")
-    whereabouts = F.struct(present, F.when(present, F.struct("city", "state")).alias("home"))
-    moves = (
-        OrderedGroups.of(events.rows, ["user_id"], ["changed_at"], busy)
-        .previous("before", whereabouts)
-        .transform(lambda rows: rows.where(~whereabouts.eqNullSafe(F.col("before"))))
-        .running_total("stay_no", present.cast("int"))
-        .following("valid_to", F.col("changed_at"))
-        .rows
-    )
-    stay_no, valid_from = F.col("stay_no").cast("int"), F.col("changed_at").alias("valid_from")
-    return moves.where(present).select("user_id", stay_no, "city", "state", valid_from, "valid_to")

@@ -93,7 +93,7 @@ class ListIndex:
 
     @classmethod
     def build(cls, listings: DataFrame) -> ListIndex:
-        """Index distinct, non-null ``user_id``, ``friend_id`` rows. They are read twice."""
+        """Index distinct, non-null ``user_id``, ``friend_id`` rows. They should be cheap to read again."""
         block_size = LIST_BLOCK_SIZE.get(listings.sparkSession)
         edges = listings.select(LISTING).withColumnRenamed("user_id", "_owner")
         # With powers of two, each block of a shorter list corresponds to whole blocks of a longer one.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,21 +81,21 @@ def distinct_pair_friends(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("friend_id", F.explode(F.array_distinct("shared"))).drop("shared")
 
 
-def with_friend_profiles(pair_friends: DataFrame, profiles: DataFrame, fields: list[str]) -> DataFrame:
+def with_friend_profiles(pair_friends: DataFrame, profiles: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add profile fields to shared friends. Who is shared most often depends on the pairs, so it is measured."""
     staged = stage(pair_friends)
     return attach_profiles(staged.rows, profiles, fields, HotKeys.find(staged.rows, "friend_id", at_most=staged.count))
 
 
-def collect_details(named_friends: DataFrame) -> DataFrame:
-    """One row per pair with ``detail_count`` and ``details``, such as ``[ Ona: Velby, Tor: Irwick]``.
+def collect_details(named_friends: DataFrame, per: Sequence[str] = PAIR) -> DataFrame:
+    """One row ``per`` pair with ``detail_count`` and ``details``, such as ``[ Ona: Velby, Tor: Irwick]``.
 
     Labels are in id order, and a null name or city prints as empty.
     """
     label = F.concat_ws("", F.lit(" "), "first_name", F.lit(": "), "city")
     labels = F.sort_array(F.collect_list(F.struct("friend_id", label.alias("label"))))["label"]
     details = F.concat(F.lit("["), F.array_join(labels, ","), F.lit("]"))
-    return named_friends.groupBy(PAIR).agg(F.count("*").alias("detail_count"), details.alias("details"))
+    return named_friends.groupBy(*per).agg(F.count("*").alias("detail_count"), details.alias("details"))
 
 
 def common_friend_details(pair_friends: DataFrame, profiles: DataFrame) -> DataFrame:

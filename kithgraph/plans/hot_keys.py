@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kithgraph.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 
-# Bounds what is collected. A key beyond the busiest 10,000 holds less than 0.01% of the rows.
-_MAX_HOT_KEYS = 10_000
+# Bounds what is collected. A key beyond the busiest 1,000 holds less than 0.1% of the rows.
+_MAX_HOT_KEYS = 1_000
 # How often a key at the threshold is expected to show up in the sample that sizes the keys.
 _SAMPLE_HITS = 100
 _WAYS_PER_PARTITION = 4

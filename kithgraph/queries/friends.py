@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import join_ids
-from kithgraph.operators import closeness, demographics, edges, shared, similarity, suggestions
+from kithgraph.operators import closeness, demographics, edges, shared, similarity, suggestions, top_pairs
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
 
@@ -27,7 +27,7 @@ SHARED_FRIENDS_SQL = over_tables("""
 
 def top_shared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of friends who share the most friends, with those friends."""
-    return shared.top_shared_pairs(shared_friends(spark, data_dir))
+    return _with_ids_as_text(top_pairs.top_friend_pairs(Inputs(spark, data_dir).network))
 
 
 TOP_SHARED_PAIRS_SQL = f"""

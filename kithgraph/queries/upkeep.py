@@ -1,4 +1,4 @@
-"""Stored tables brought up to date from the two change logs."""
+"""Stored tables brought up to date from the two change logs, and the past as those logs tell it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.maintenance import erasure, profiles
+from kithgraph.maintenance import erasure, history, profiles
 from kithgraph.maintenance.friend_ages import StoredFriendAges
 from kithgraph.maintenance.listings import StoredListings, StoredSharedCounts
 from kithgraph.operators.profiles import known_ages, project_profiles
@@ -46,7 +46,7 @@ UPSERT_PROFILES_SQL = over_tables("SELECT * EXCLUDE (changed_at), changed_at AS
 def residence_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored history of where each user lived and when."""
     data = Inputs(spark, data_dir)
-    return write_table(profiles.residence_history(data.profiles, data.profile_changes), data.output)
+    return write_table(history.residence_history(data.profiles, data.profile_changes), data.output)
 
 
 RESIDENCE_HISTORY_SQL = over_tables("""
@@ -63,6 +63,76 @@ RESIDENCE_HISTORY_SQL = over_tables("""
     FROM moves WINDOW by_time AS (PARTITION BY user_id ORDER BY changed_at NULLS FIRST) QUALIFY home IS NOT NULL""")
 
 
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each listing existed, so that any past friend list can be put together."""
+    data = Inputs(spark, data_dir)
+    return history.listing_history(data.friend_edges, data.friend_changes)
+
+
+LISTING_HISTORY_SQL = over_tables("""
+    WITH timeline AS (
+        SELECT *, NULL::TIMESTAMPTZ AS changed_at, true AS present FROM listings
+        UNION ALL
+        SELECT user_id, friend_id, changed_at, arg_max(change_type, change_id) = 'add'
+        FROM valid_friend_changes GROUP BY 1, 2, 3),
+    turns AS (
+        SELECT * FROM timeline
+        QUALIFY present <> lag(present, 1, false) OVER (
+            PARTITION BY user_id, friend_id ORDER BY changed_at NULLS FIRST))
+    SELECT user_id, friend_id, (count(*) FILTER (present) OVER by_time)::INT AS period_no,
+           changed_at AS valid_from, lead(changed_at) OVER by_time AS valid_to
+    FROM turns WINDOW by_time AS (PARTITION BY user_id, friend_id ORDER BY changed_at NULLS FIRST) QUALIFY present""")
+
+
+def details_at_first_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested pair, the names and cities of their shared friends as they were at the first request."""
+    data = Inputs(spark, data_dir)
+    return history.details_at_first_request(
+        data.friend_edges, data.friend_changes, data.profiles, data.profile_changes, data.pair_requests
+    )
+
+
+DETAILS_AT_FIRST_REQUEST_SQL = over_tables("""
+    WITH asked AS (
+        SELECT least(r.user_a, r.user_b) AS user_a, greatest(r.user_a, r.user_b) AS user_b,
+               min(requested_at) AS requested_at
+        FROM pair_requests r WHERE r.user_a <> r.user_b GROUP BY 1, 2),
+    sides AS (SELECT *, unnest([user_a, user_b]) AS user_id FROM asked),
+    listing_log AS (
+        SELECT *, 'add' AS change_type FROM listings UNION ALL BY NAME SELECT * FROM valid_friend_changes),
+    profile_log AS (
+        SELECT *, 'upsert' AS change_type FROM profiles UNION ALL BY NAME SELECT * FROM valid_profile_changes),
+    listed_then AS (
+        SELECT user_a, user_b, requested_at, user_id, friend_id FROM sides JOIN listing_log USING (user_id)
+        WHERE changed_at IS NULL OR changed_at <= requested_at
+        QUALIFY change_type = 'add' AND row_number() OVER (
+            PARTITION BY user_a, user_b, user_id, friend_id ORDER BY changed_at DESC, change_id DESC) = 1),
+    shared_then AS (
+        SELECT user_a, user_b, requested_at, friend_id FROM listed_then GROUP BY ALL HAVING count(*) = 2)
+    SELECT user_a, user_b, requested_at, count(*) AS detail_count,
+           '[' || string_agg(concat(' ', first_name, ': ', city), ',' ORDER BY friend_id) || ']' AS details
+    FROM (SELECT * FROM shared_then JOIN profile_log ON user_id = friend_id
+          WHERE changed_at IS NULL OR changed_at <= requested_at
+          QUALIFY change_type = 'upsert' AND row_number() OVER (
+              PARTITION BY user_a, user_b, friend_id ORDER BY changed_at DESC, change_id DESC) = 1)
+    GROUP BY ALL""")
+
+
+def friendship_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether common friends hold a pair together: how many friendships ended, by how many the two had."""
+    data = Inputs(spark, data_dir)
+    return history.friendship_churn(data.network, data.friend_changes)
+
+
+FRIENDSHIP_CHURN_SQL = over_tables("""
+    WITH friends_after AS (
+        SELECT user_id, friend_id, true AS lasted FROM listings_after
+        INTERSECT SELECT friend_id, user_id, true FROM listings_after)
+    SELECT CASE WHEN shared_count = 0 THEN 0 ELSE 2 ** floor(log2(shared_count)) END::BIGINT AS min_shared,
+           count(*) AS friendships, count(*) - count(lasted) AS ended, 1 - count(lasted) / count(*) AS ended_share
+    FROM support LEFT JOIN friends_after USING (user_id, friend_id) WHERE user_id < friend_id GROUP BY 1""")
+
+
 def refresh_shared_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose stored shared-friend count changes when the list edits are applied."""
     data = Inputs(spark, data_dir)

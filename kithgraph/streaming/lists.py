@@ -7,16 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithgraph.maintenance.changes import is_valid_friend_change
+from kithgraph.maintenance.changes import valid_friend_changes
 from kithgraph.maintenance.friend_ages import average_of_totals
 from kithgraph.maintenance.job import IncrementalJob
-from kithgraph.maintenance.listings import (
-    LISTINGS,
-    SHARED_COUNTS,
-    StoredListings,
-    StoredSharedCounts,
-    merge_listing_changes,
-)
+from kithgraph.maintenance.listings import LISTINGS, StoredListings, merge_listing_changes
 from kithgraph.operators.edges import (
     LISTING,
     PAIR,
@@ -30,7 +24,7 @@ from kithgraph.operators.edges import (
 )
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import known_ages
-from kithgraph.operators.shared import top_shared_pairs
+from kithgraph.operators.top_pairs import search_top_pairs
 from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.scratch import materialize, stage
 from kithgraph.plans.union import union_all
@@ -70,7 +64,7 @@ class FriendCounts(StoredListings):
         batch.write(self.COUNTS, Network(edges).degrees.withColumn("mentions", F.lit(0)))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        changes = drop_self_loops(rows.where(is_valid_friend_change()))
+        changes = drop_self_loops(valid_friend_changes(rows))
         named = both_ways(changes.select(ordered_pair(*LISTING)))
         before = materialize(batch.lookup(LISTINGS, named))
         edited = merge_listing_changes(batch, changes)
@@ -91,33 +85,50 @@ class FriendCounts(StoredListings):
         return self.read(self.COUNTS).where(F.col("mentions") > 0).drop("mentions")
 
 
-class TopPairs(StoredSharedCounts):
-    """The ten pairs with the most shared friends, published after every batch of friend changes.
+class TopPairs(StoredListings):
+    """The ``k`` pairs with the most shared friends, published after every batch of friend changes.
 
-    All positive counts are kept, because a removal can lift any runner-up into the ten.
+    A removal can lift any runner-up into the top, but only among users with long enough lists. So the
+    job keeps the list sizes current, and a batch fetches and intersects just the longest lists.
     """
 
+    SIZES = Table("list_sizes", key="user_id bigint", values="list_size bigint")
     TOP = Table(
         "top_pairs",
         key="batch_id bigint, position int",
         values="user_a bigint, user_b bigint, shared_count bigint",
         append_only=True,
     )
-    tables = (LISTINGS, SHARED_COUNTS, TOP)
+    tables = (LISTINGS, SIZES, TOP)
+
+    def __init__(self, spark: SparkSession, folder: str, k: int = 10):
+        super().__init__(spark, folder)
+        self._k = k
 
     def _load(self, batch: Batch, edges: DataFrame) -> None:
         super()._load(batch, edges)
+        batch.accumulate(self.SIZES, self._tally(batch.read(LISTINGS), sign=1))
         self._publish(batch)
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        super().update(batch, rows)
+        edited = merge_listing_changes(batch, rows)
+        replaced = self.store.state().lookup(LISTINGS, edited.select(LISTING))
+        batch.accumulate(self.SIZES, self._tally(edited, sign=1).union(self._tally(replaced, sign=-1)))
         self._publish(batch)
 
+    @staticmethod
+    def _tally(listings: DataFrame, sign: int) -> DataFrame:
+        return listings.where("present").select("user_id", F.lit(sign).alias("list_size"))
+
     def _publish(self, batch: Batch) -> None:
-        batch.write(self.TOP, top_shared_pairs(batch.read(SHARED_COUNTS)).withColumn("batch_id", F.lit(batch.batch_id)))
+        def lists_of(users: DataFrame) -> DataFrame:
+            return batch.lookup(LISTINGS, users).where("present")
+
+        top = search_top_pairs(batch.read(self.SIZES), lists_of, self._k)
+        batch.write(self.TOP, top.withColumn("batch_id", F.lit(batch.batch_id)))
 
     def result(self) -> DataFrame:
-        """The ten pairs that were published last. `TOP` holds those of every batch."""
+        """The pairs that were published last. `TOP` also holds those of earlier batches."""
         return self.read(self.TOP).where(F.col("batch_id") == self.store.last_batch_id).drop("batch_id")
 
 

@@ -137,7 +137,7 @@ def write_odd_tables(folder: Path, seed: int) -> str:
     friend_changes += [(400 + n, 117, rng.choice(USERS), "add", *times(300, 5)) for n in range(200)]
     profile_types = ["upsert"] * 4 + ["delete"] * 2 + ["merge", None]
     profile_changes = [(n, someone(), rng.choice(profile_types), *profile(), *times(3_000, 100)) for n in range(120)]
-    requests = [(n, someone(), someone(), at(n), rng.choice([True, False, None])) for n in range(300)]
+    requests = [(n, someone(), someone(), at(20 * n), rng.choice([True, False, None])) for n in range(300)]
     edges = [
         (user, pos // 2 * 3, friend, rng.choice([None, *(at(-20_000 * n) for n in range(12))]))
         for user, friends in lists.items()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kithgraph import Network, settings
 from kithgraph.operators.edges import both_ways, select_users
 from kithgraph.operators.list_index import ListIndex
-from kithgraph.operators.shared import reciprocal_pairs
+from kithgraph.operators.shared import reciprocal_pairs, shared_friend_counts, top_shared_pairs
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.scratch import materialize, scratch_path, scratch_scope
@@ -87,7 +87,7 @@ def test_sliced_groups_give_the_same_answers_as_whole_ones(spark, everything_is_
 
 
 def test_the_top_pairs_are_found_without_a_full_sort(spark, small_data_dir):
-    plan = plan_of(friends.top_shared_pairs(spark, small_data_dir))
+    plan = plan_of(top_shared_pairs(shared_friend_counts(Inputs(spark, small_data_dir).network)))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
 

@@ -11,6 +11,7 @@ from kithgraph.operators.friend_ages import average_friend_age
 from kithgraph.operators.shared import common_friends, shared_friends
 from kithgraph.operators.structure import triangles
 from kithgraph.operators.suggestions import friend_suggestions
+from kithgraph.operators.top_pairs import top_friend_pairs
 from tests import brute_force
 from tests.builders import AS_OF, linked, network_of, profiles_aged, rows, table
 
@@ -53,6 +54,18 @@ def test_common_friends_are_a_plain_intersection_in_either_order(spark, everythi
     assert rows(common_friends(network_of(spark, lists), requests)) == expected
 
 
+@few_examples
+@given(lists=any_lists, k=st.integers(1, 12))
+@example(lists=linked(combinations(range(6), 2)), k=10)
+@example(lists={1: [2, 7, 8], 2: [1, 7, 8], 3: [4, 7, 8, *range(20, 40)], 4: [3, 7, 8, *range(40, 50)]}, k=1)
+def test_leaving_out_short_lists_never_changes_the_top_pairs(spark, lists, k):
+    links = brute_force.links(lists)
+    friends = brute_force.friends(lists)
+    ranked = sorted((-len(links[a] & links[b]), a, b) for a in friends for b in friends[a] if a < b)
+    expected = [(n, a, b, -count) for n, (count, a, b) in enumerate(ranked[:k], 1) if count]
+    assert rows(top_friend_pairs(network_of(spark, lists), k).drop("shared")) == expected
+
+
 @few_examples
 @given(friendships=any_friendships)
 def test_every_triangle_is_shared_three_times(spark, everything_is_hot, friendships):
