@@ -30,9 +30,10 @@ def separation(network: Network, origins: DataFrame) -> DataFrame:
     while levels[-1].count:
         # Once most indexed users are done, drop them, so that the long tail of small levels scans little.
         done = levels[first_indexed:-1]
-        if 2 * sum(level.count for level in done) > indexed_users > _WORTH_SHRINKING:
-            index = index.restricted(read_together(done), "left_anti")
-            indexed_users -= sum(level.count for level in done)
+        done_users = sum(level.count for level in done)
+        if 2 * done_users > indexed_users > _WORTH_SHRINKING:
+            index = index.restricted(read_together(done), done_users, "left_anti")
+            indexed_users -= done_users
             first_indexed += len(done)
 
         frontier = levels[-1]

@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
-from kithgraph.operators.edges import drop_empty, select_users, to_edges
+from kithgraph.operators.edges import PAIR, drop_empty, select_users, to_edges
 from kithgraph.operators.friend_ages import Missing, friend_age_summary
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import project_profiles
 from kithgraph.operators.shared import collect_details, common_friends, shared_friends, top_shared_pairs
-from kithgraph.plans.scratch import materialize, scratch_scope
+from kithgraph.plans.hot_keys import join_counted
+from kithgraph.plans.scratch import materialize, scratch_scope, stage
 from kithgraph.sources import reports
-from kithgraph.sources.friend_text import read_friend_lists
-from kithgraph.sources.lines import number_lines
-from kithgraph.sources.profile_text import read_profiles
+from kithgraph.sources.friend_text import friend_lists, lines_of_users, read_friend_lists
+from kithgraph.sources.lines import number_lines, read_lines
+from kithgraph.sources.profile_text import last_versions, profile_versions, read_profiles
 
 # Where consumers expect the top pairs, below the output, and the per-user summary, beside it.
 TOP_PAIRS_SUBFOLDER = "final"
@@ -51,16 +52,21 @@ def write_pair_details(
 ) -> None:
     """Report the names and cities of the friends that two given users share.
 
-    The two may be given in either order and need not be friends. Their lists are sanitized.
+    The two may be given in either order and need not be friends. Their lists are sanitized. Only
+    their lines, and the profiles of those they share, get past the scans.
     """
     Location(spark, output).require_absent()
-    first, second = sorted((user_a, user_b))
-    entries = to_edges(select_users(read_friend_lists(spark, friends, sanitize=True, strict=strict), (first, second)))
-    listers = entries.groupBy("friend_id").agg(F.min("user_id").alias("user_a"), F.max("user_id").alias("user_b"))
-    shared = listers.where(F.col("user_a") < F.col("user_b"))
-    names = project_profiles(read_profiles(spark, profiles, strict), ["first_name", "city"])
-    details = collect_details(shared.join(names.withColumnRenamed("user_id", "friend_id"), "friend_id"))
-    reports.write_report(details, output, reports.PAIR_DETAILS)
+    lines = read_lines(spark, friends)
+    # Strict mode has to parse every line to vouch for it.
+    lists = friend_lists(lines if strict else lines_of_users(lines, (user_a, user_b)), sanitize=True, strict=strict)
+    listers = to_edges(select_users(lists, (user_a, user_b))).groupBy("friend_id")
+    in_both = listers.agg(F.min("user_id"), F.max("user_id")).toDF("user_id", *PAIR).where("user_a < user_b")
+    with scratch_scope(spark):
+        shared = stage(in_both)
+        versions = profile_versions(read_lines(spark, profiles), strict)
+        named = last_versions(join_counted(versions, shared.rows, shared.count, "user_id"))
+        details = collect_details(named.withColumnRenamed("user_id", "friend_id"))
+        reports.write_report(details, output, reports.PAIR_DETAILS)
 
 
 def write_common_friends(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from kithgraph.plans.hot_keys import NO_HOT_KEYS, HotKeys
+from kithgraph.plans.scratch import Staged, stage
 
 PAIR = ["user_a", "user_b"]
 LISTING = ["user_id", "friend_id"]
@@ -121,3 +122,10 @@ def friendship_pairs(edges: DataFrame) -> DataFrame:
 def find_hot_users(rows: DataFrame, columns: Iterable[str], at_most: int | None = None) -> HotKeys:
     """The users who occur too often, in any of the id ``columns``, for one task to take them."""
     return HotKeys.find(rows.select(F.explode(F.array(*columns)).alias("user_id")), "user_id", at_most=at_most)
+
+
+def requested_users(requests: DataFrame) -> tuple[Staged, HotKeys]:
+    """The distinct ``user_id`` on either side of some pairs, stored and counted, and the hot ones among them."""
+    mentions = requests.select(F.explode(F.array(*PAIR)).alias("user_id")).dropna()
+    users = stage(mentions.groupBy("user_id").count(), busiest=F.zeroifnull(F.max("count")))
+    return users, HotKeys.find(mentions, "user_id", at_most=users.metrics["busiest"])

@@ -116,10 +116,10 @@ class ListIndex:
         """Add into how many blocks the list of the user in column ``user`` is cut; 1 for an ordinary list."""
         return _with_layout(rows, user, self._long_lists).select(*rows.columns, F.col("_block_count").alias(name))
 
-    def restricted(self, users: DataFrame, how: str = "left_semi") -> ListIndex:
-        """A smaller stored index of only the distinct ``users``, or with ``left_anti`` of all others."""
-        owners = users.select(F.col("user_id").alias("_owner"))
-        return replace(self, _blocks=materialize(self._blocks.join(self._per_block(owners), _BLOCK_KEY, how)))
+    def restricted(self, users: DataFrame, user_count: int, how: str = "left_semi") -> ListIndex:
+        """A smaller stored index of only the ``user_count`` distinct ``users``, or with ``left_anti`` of all others."""
+        wanted = self._blocks_of(users.select("user_id"), user_count)
+        return replace(self, _blocks=materialize(self._blocks.join(wanted, _BLOCK_KEY, how)))
 
     @contextmanager
     def pinned(self, user_count: int) -> Iterator[ListIndex]:
@@ -149,9 +149,7 @@ class ListIndex:
 
     def lists_of(self, users: DataFrame, row_count: int, rows_per_user: int = 1) -> DataFrame:
         """`expand` for rows whose number, in all and per user, is bounded. If they are few, nothing is shuffled."""
-        wanted = self._per_block(users.withColumn("_owner", F.col("user_id")))
-        most_blocks = row_count + rows_per_user * self._long_lists.metrics["blocks"]
-        blocks = self._blocks.join(broadcast_if_small(wanted, most_blocks), _BLOCK_KEY)
+        blocks = self._blocks.join(self._blocks_of(users, row_count, rows_per_user), _BLOCK_KEY)
         return blocks.select(*users.columns, F.explode("_ids").alias("friend_id"))
 
     def lookup_pair_lists(self, pairs: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
@@ -184,6 +182,10 @@ class ListIndex:
         """Intersect the lists of each distinct pair. Further columns of ``pairs`` are carried along."""
         return Overlap(intersect_friends(self.lookup_pair_lists(pairs, hot)))
 
+    def _blocks_of(self, users: DataFrame, row_count: int, rows_per_user: int = 1) -> DataFrame:
+        most_rows = row_count + rows_per_user * self._long_lists.metrics["blocks"]
+        return broadcast_if_small(self._per_block(users.withColumn("_owner", F.col("user_id"))), most_rows)
+
     def _per_block(self, rows: DataFrame) -> DataFrame:
         return _each_block(_with_layout(rows, "_owner", self._long_lists).drop("_size"))
 

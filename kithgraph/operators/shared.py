@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import PAIR, canonical_pairs, find_hot_users, requested_pairs
+from kithgraph.operators.edges import PAIR, canonical_pairs, requested_users
 from kithgraph.operators.list_index import Overlap, intersect_friends
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import attach_profiles, project_profiles
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ranking import top_k, top_per_group
 from kithgraph.plans.scratch import stage
+from kithgraph.settings import BROADCAST_ROWS
 
 
 def reciprocal_pairs(network: Network) -> DataFrame:
@@ -61,19 +62,26 @@ def top_pairs_per_city(network: Network, profiles: DataFrame, k: int = 10) -> Da
     return best.select("state", "city", "position", *PAIR, "shared_count")
 
 
+def _requested_overlap(network: Network, requests: DataFrame) -> Overlap:
+    """If few users are asked about, only their lists get past the scan."""
+    users, hot = requested_users(requests)
+    if users.count <= BROADCAST_ROWS.get(network.spark):
+        network = Network(network.edges.join(F.broadcast(users.rows), "user_id", "left_semi"))
+    return network.listing_index.overlap(canonical_pairs(requests), hot)
+
+
 def common_friends(network: Network, requests: DataFrame) -> DataFrame:
     """For each distinct requested pair, both list sizes and the ids in both lists, as ``shared``.
 
     The two need not be friends, and through a self-listing one of them can be shared. A pair gets a
     row, possibly with an empty list, if at least one of the two lists somebody.
     """
-    overlap = network.listing_index.overlap(canonical_pairs(requests), find_hot_users(requests, PAIR))
-    return overlap.lists().where(F.col("size_a") + F.col("size_b") > 0)
+    return _requested_overlap(network, requests).lists().where(F.col("size_a") + F.col("size_b") > 0)
 
 
 def common_friend_ids(network: Network, requests: DataFrame) -> DataFrame:
     """Like `common_friends`, but one row per pair and shared ``friend_id``, so that no list is gathered."""
-    return network.listing_index.overlap(requested_pairs(requests), find_hot_users(requests, PAIR)).ids()
+    return _requested_overlap(network, requests).ids()
 
 
 def distinct_pair_friends(pairs: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LISTING, PAIR, canonical_pairs, find_hot_users, listed_others, select_users
+from kithgraph.operators.edges import LISTING, PAIR, canonical_pairs, listed_others, requested_users
 from kithgraph.operators.list_index import ListIndex
 from kithgraph.operators.network import Network
-from kithgraph.plans.hot_keys import HotKeys
+from kithgraph.plans.hot_keys import HotKeys, join_counted
 from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.scratch import materialize, stage
 
@@ -42,7 +42,7 @@ def similar_lists(network: Network, min_similarity: float = 0.8, min_size: int =
         .where(suffices(F.least(reach, "other_reach"), size, F.col("other_size")))
     )
 
-    counts = _count_shared(network.links, canonical_pairs(proposals, "user_id", "other_id"), network.hubs)
+    counts = _count_shared(network.links, canonical_pairs(proposals, "user_id", "other_id"))
     shared, size_a, size_b = F.col("shared_count"), F.col("size_a"), F.col("size_b")
     similarity = (shared / (size_a + size_b - shared)).alias("similarity")
     return counts.where(suffices(shared, size_a, size_b)).select(*PAIR, shared, similarity)
@@ -59,12 +59,12 @@ def _rarest_first(network: Network, min_size: int) -> DataFrame:
     return ordered.where(F.col("listed_by_count") > 1).select("friend_id", "user_id", "size", reach)
 
 
-def _count_shared(links: DataFrame, candidates: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Exact sizes and ``shared_count`` of the candidates, from an index of only their lists."""
-    pairs = stage(candidates)
-    involved = pairs.rows.select(F.explode(F.array(*PAIR)).alias("user_id"))
-    index = ListIndex.build(materialize(select_users(links.select(LISTING), involved, hubs)))
-    return index.overlap(pairs.rows, find_hot_users(pairs.rows, PAIR, pairs.count)).counts()
+def _count_shared(links: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Exact sizes and ``shared_count`` of the distinct candidates, from an index of only their lists."""
+    pairs = materialize(candidates)
+    users, hot = requested_users(pairs)
+    lists = join_counted(links.select(LISTING), users.rows, users.count, "user_id", "left_semi")
+    return ListIndex.build(materialize(lists)).overlap(pairs, hot).counts()
 
 
 def duplicate_accounts(network: Network, profiles: DataFrame) -> DataFrame:
@@ -84,9 +84,9 @@ def duplicate_accounts(network: Network, profiles: DataFrame) -> DataFrame:
     rare = common.join(widest, LISTING, "left_anti")
     others = rare.select(*circle, F.col("user_id").alias("user_b"))
     proposals = crowded.join(rare.withColumnRenamed("user_id", "user_a"), others, circle)
-    pairs = stage(proposals.where(F.col("user_a") < F.col("user_b")).select(*PAIR, "birth_date").distinct())
+    candidates = proposals.where(F.col("user_a") < F.col("user_b")).select(*PAIR, "birth_date").distinct()
 
-    counts = ListIndex.build(common).overlap(pairs.rows, find_hot_users(pairs.rows, PAIR, pairs.count)).counts()
+    counts = _count_shared(common, candidates)
     return counts.where(F.col("shared_count") >= 2).select(*PAIR, "birth_date", "shared_count")
 
 

@@ -28,7 +28,7 @@ def top_per_group(
     """The first ``k`` rows of each group, with their place from 1 in the column ``name``.
 
     Spark applies the limit in every map task before the shuffle (``WindowGroupLimit``), so a group
-    of any size sends at most ``k`` rows per task.
+    of any size sends at most ``k`` rows per task. By default it does so for ``k`` up to 1,000.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def read_friend_lists(spark: SparkSession, path: str, sanitize: bool = False, st
     return friend_lists(read_lines(spark, path), sanitize, strict)
 
 
+def lines_of_users(lines: DataFrame, users: Iterable[int]) -> DataFrame:
+    """The unparsed lines that a few given users own, found without looking at any list."""
+    owner = parse_id(F.substring_index("line_text", "\t", 1))
+    return lines.where(owner.isin(list(users)))
+
+
 def read_adjacency(spark: SparkSession, path: str, sanitize: bool = False, strict: bool = False) -> DataFrame:
     """One row per user, with the lists of all their lines joined in line order as ``friends``.
 

@@ -45,11 +45,19 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumns({**text_fields, "fault": fault}).drop("fields")
 
 
+def profile_versions(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """``line_no``, ``user_id`` and the typed fields of each usable line. A user may have several."""
+    return usable_lines(parse_profile_lines(lines), ["line_no", "user_id", *PROFILE_FIELDS], strict)
+
+
+def last_versions(versions: DataFrame) -> DataFrame:
+    """One profile per user. The last line wins, across files."""
+    return latest_per_key(versions, ["user_id"], ["line_no"]).drop("line_no")
+
+
 def read_profiles(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """One typed profile per user from the text files at ``path``. The last line wins, across files."""
-    parsed = parse_profile_lines(read_lines(spark, path))
-    profiles = usable_lines(parsed, ["line_no", "user_id", *PROFILE_FIELDS], strict)
-    return latest_per_key(profiles, ["user_id"], ["line_no"]).drop("line_no")
+    """Each user's last profile in the text files at ``path``."""
+    return last_versions(profile_versions(read_lines(spark, path), strict))
 
 
 def profile_line() -> Column:

@@ -89,8 +89,9 @@ class ReturnedAdds(IncrementalJob):
         self._within = within
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        named = both_ways(batch.insert_new(ADDS, friend_adds(rows)).select(ordered_pair(*LISTING)))
-        history = stage(batch.lookup(ADDS, named).select("*", *ordered_pair(*LISTING)))
+        arrived = batch.insert_new(ADDS, friend_adds(rows))
+        of_named_pairs = batch.lookup(ADDS, both_ways(arrived.select(ordered_pair(*LISTING))))
+        history = stage(of_named_pairs.where(self._close_in_time(arrived)).select("*", *ordered_pair(*LISTING)))
         upward, add = F.col("user_id") < F.col("friend_id"), F.struct(*CHANGE_ORDER)
         ahead = (
             OrderedGroups.of(history.rows, PAIR, CHANGE_ORDER, HotKeys.find(history.rows, *PAIR, at_most=history.count))
@@ -102,6 +103,12 @@ class ReturnedAdds(IncrementalJob):
         replied = ahead.withColumns({"reply_id": reply["change_id"], "replied_at": reply["changed_at"]})
         batch.write(self.MATCHES, replied.where(_elapsed("changed_at", "replied_at") <= microseconds(self._within)))
 
+    def _close_in_time(self, arrived: DataFrame) -> Column:
+        """Adds further off can neither reply to these nor be replied to by them, so their files are skipped."""
+        moment, margin = F.unix_micros("changed_at"), microseconds(self._within)
+        bounds = arrived.agg(F.min(moment) - margin, F.max(moment) + margin).first()
+        return F.col("changed_at").between(*[F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds])
+
     def result(self) -> DataFrame:
         return self.read(self.MATCHES)
 

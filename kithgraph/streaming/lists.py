@@ -18,8 +18,8 @@ from kithgraph.operators.edges import (
     canonical_pairs,
     drop_empty,
     drop_self_loops,
-    find_hot_users,
     ordered_pair,
+    requested_users,
     to_edges,
 )
 from kithgraph.operators.network import Network
@@ -172,9 +172,9 @@ class PairLookups(IncrementalJob):
         requests = batch.insert_new(self.REQUESTS, rows)
         complete = F.col("user_a").isNotNull() & F.col("user_b").isNotNull()
         asked = requests.where(complete).select("request_id", *ordered_pair(*PAIR))
-        hot = find_hot_users(asked, PAIR)
+        users, hot = requested_users(asked)
 
-        index = self._index.restricted(both_ways(asked).select("user_id").distinct())
+        index = self._index.restricted(users.rows, users.count)
         counts = index.overlap(canonical_pairs(asked), hot).counts().where(F.col("size_a") + F.col("size_b") > 0)
         outcome = F.when(F.col("shared_count").isNull(), "unknown").otherwise("answered")
         answers = hot.join_on_pair(asked, counts, PAIR, "left").withColumn("outcome", outcome)
