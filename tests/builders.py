@@ -30,11 +30,11 @@ EVERYTHING_IS_HOT = {
 
 
 def start_session() -> SparkSession:
-    """The time zone is half an hour off the hour, to show that no result depends on it."""
+    """A task gets two attempts. The time zone is off the full hour, to show that no result depends on it."""
     session = build_session(
         "kithgraph-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.driver.memory": "6g",
