@@ -31,7 +31,7 @@ _ARGUMENTS: dict[str, dict] = {
     "profile_table": {"help": "Parquet table of profiles with row_no"},
     "user_a": {"type": int, "help": "a user id"},
     "user_b": {"type": int, "help": "another user id"},
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries below"},
     "data_dir": {"help": "folder of the Parquet tables"},
     "output": {"help": "folder to write to"},
     "--users": {"type": int, "nargs": 2, "required": True, "metavar": "ID", "help": "the pair for the details report"},
@@ -106,15 +106,22 @@ _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
 }
 
 
+def _summary(function: Callable[..., object]) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kithgraph", description="Social-graph analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
-        summary = inspect.getdoc(run).splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(
+            name, help=_summary(run), description=_summary(run), formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+    described = [f"  {name}\n      {_summary(query)}" for name, query in all_queries().items()]
+    commands.choices["query"].epilog = "\n".join(["queries:", *described])
     return parser
 
 

@@ -192,6 +192,12 @@ def test_a_restart_reuses_finished_reports_and_ignores_unfinished_ones(spark, fr
     assert [outcome.reused for outcome in other_pair] == [True, True, False, True]
 
 
+def test_the_help_says_what_each_query_answers(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "  shared_friends\n      For every pair of friends, the friends they share." in capsys.readouterr().out
+
+
 def test_a_ready_made_query_is_stored_as_a_table(spark, odd_dir, out):
     assert main(["query", "most_listed_users", odd_dir, out]) == 0
     assert rows(spark.read.parquet(out), "position") == [(position,) for position in range(1, 11)]
