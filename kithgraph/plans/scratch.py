@@ -14,9 +14,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
@@ -74,13 +75,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Staged:
-    """A scratch table together with what was measured while writing it."""
+    """A scratch table. Its ``count`` and ``metrics`` are read from it on first use, so before its release."""
 
     rows: DataFrame
-    count: int
-    metrics: dict[str, Any]
+    _aggregates: dict[str, Column]
     _path: str
 
+    @cached_property
+    def metrics(self) -> dict[str, Any]:
+        aggregates = [metric.alias(name) for name, metric in self._aggregates.items()]
+        return self.rows.agg(F.count("*").alias("_count"), *aggregates).collect()[0].asDict()
+
+    @property
+    def count(self) -> int:
+        return self.metrics["_count"]
+
     def release(self) -> None:
         """Free the table early."""
         Location(self.rows.sparkSession, self._path).delete()
@@ -93,14 +102,11 @@ class Staged:
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
-    """Write ``rows`` to a scratch table. The row count and the given aggregates come from the same pass."""
+    """Write ``rows`` to a scratch table, of which the row count and the given aggregates can be asked."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    observation = Observation()
-    aggregates = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.parquet(path)
-    measured = observation.get
-    return Staged(spark.read.schema(rows.schema).parquet(path), measured.pop("_count"), measured, path)
+    rows.write.parquet(path)
+    return Staged(spark.read.schema(rows.schema).parquet(path), metrics, path)
 
 
 def read_together(tables: Sequence[Staged]) -> DataFrame:
@@ -111,6 +117,4 @@ def read_together(tables: Sequence[Staged]) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stage(rows).rows
