@@ -77,7 +77,7 @@ class ByteTokenizer:
         """The ids of all words in a row, and each word's bounds in them. Words are encoded in runs."""
         offsets = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
         data = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
-        breaks = offsets[~self._word_starts(data)[offsets] | (np.diff(offsets, append=0) < 2)]
+        breaks = offsets[~self._word_starts(data)[offsets] | (np.diff(offsets, append=0) < 2) | (offsets == 0)]
         runs = [self._encode_text(data[start:end].tobytes().decode()) for start, end in pairwise(breaks)]
         ids = np.concatenate([np.empty(0, np.uint32), *runs])
         return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
