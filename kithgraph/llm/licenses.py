@@ -16,7 +16,7 @@ from kithgraph.llm.license_texts import COMMON_TEMPLATES, Template
 from kithgraph.llm.tasks import describe_texts
 
 _WORD = re.compile(r"[^\W_]+")
-# Inserted words may stretch a notice to this multiple of its template's length.
+# Inserted words may stretch a notice to this multiple of its matched words.
 _STRETCH = 1.5
 _NOTICES = "notices array<struct<start: long, end: long, license: string, coverage: double>>"
 
@@ -96,7 +96,8 @@ def _occurrences(words: list[str], template: list[str], key_words: set[str], nee
     for start in _promising_windows(words, template, reach, needed):
         if start not in found:
             places = [start + at for at, _ in align(words[start : start + reach], template)]
-            if len(places) >= needed and found.isdisjoint(places) and key_words <= {words[at] for at in places}:
+            is_close = len(places) >= needed and places[-1] - places[0] < _STRETCH * len(places)
+            if is_close and found.isdisjoint(places) and key_words <= {words[at] for at in places}:
                 found.update(range(places[0], places[-1] + 1))
                 yield places
 
