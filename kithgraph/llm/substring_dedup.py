@@ -101,21 +101,24 @@ def _window_fingerprints(texts: Iterable[bytes], width: int) -> tuple[np.ndarray
 
 
 def _link_to_earliest(fingerprints: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Find the earliest window with each fingerprint. ``places`` has a row of ids and one of block numbers.
+    """Find the earliest document with each fingerprint. ``places`` has a row of ids and one of block numbers.
 
-    Returns where those windows are, and links from later documents to them as rows of ``doc_id``, ``block``,
-    ``reference_id`` and ``reference_block``.
+    Returns the windows that are left without an earlier one, each once per block, and links for all others
+    as rows of ``doc_id``, ``block``, ``reference_id`` and ``reference_block``.
     """
     by_age = np.argsort(places[0], kind="stable")
     order = np.argsort(fingerprints[by_age])
     starts = run_starts(fingerprints[by_age[order]])
     earliest = by_age[np.minimum.reduceat(order, starts)]
     origins = np.empty_like(order)
-    origins[order] = np.repeat(earliest, np.diff(starts, append=len(order)))
-    is_later = places[0, by_age] > places[0, origins]
-    links = np.r_[places[:, by_age[is_later]], places[:, origins[is_later]]]
+    origins[by_age[order]] = np.repeat(earliest, np.diff(starts, append=len(order)))
+
+    is_later = places[0] > places[0, origins]
+    links = np.r_[places[:, is_later], places[:, origins[is_later]]]
     is_new = np.diff(links, prepend=links[:, :1] - 1).any(axis=0)
-    return np.sort(earliest), links[:, is_new]
+    again = np.flatnonzero(~is_later & (places[1] != places[1, origins]))
+    _, once = np.unique(places[1, again] * len(origins) + origins[again], return_index=True)
+    return np.sort(np.r_[earliest, again[once]]), links[:, is_new]
 
 
 def _readers_of_references(texts: DataFrame, min_words: int, block_windows: int) -> DataFrame:
