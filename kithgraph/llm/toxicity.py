@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.documents import doc_id, sample_per_label, text_bytes
-from kithgraph.llm.tasks import describe_texts
-from kithgraph.plans.scratch import stage
-
-# Words hash into the first half of the features and pairs into the second. The intercept comes last.
-_HALF_BITS = 21
-_INTERCEPT = 2 << _HALF_BITS
-FEATURE_COUNT = _INTERCEPT + 1
+from kithgraph.llm.tasks import describe_texts, settle
+from kithgraph.plans.scratch import Staged, stage
+
+# With 40 bits, even a book is unlikely to hit a weight by collision. Pairs set one more bit.
+_HASH_BITS = 40
+_PAIR_FLAG = 1 << _HASH_BITS
+_INTERCEPT = -1
+_SIEVE_SIZE = 1 << 20
 # How far apart the words of a pair are: neighbours, and skip-grams over one or two words.
 _PAIR_DISTANCES = (1, 2, 3)
 # Pairs far outnumber words and are mostly noise, so a pair needs more evidence to gain weight.
@@ -35,13 +35,20 @@ _PUNCTUATION = re.compile(r"[^\w ]+")
 
 
 def hashed_features(text: bytes) -> np.ndarray:
-    """The index of every feature occurrence in the whole text, ignoring case and punctuation."""
+    """The hash of every feature occurrence in the whole text, ignoring case and punctuation."""
     words = _PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     pairs = [hashes[:-apart] * np.uint64(2**17 * apart + 3) + hashes[apart:] for apart in _PAIR_DISTANCES]
-    indices = (np.concatenate([hashes, *pairs]) >> np.uint64(64 - _HALF_BITS)).astype(np.int32)
-    indices[len(hashes) :] += 1 << _HALF_BITS
-    return np.append(indices, np.int32(_INTERCEPT))
+    features = (np.concatenate([hashes, *pairs]) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    features[len(hashes) :] += _PAIR_FLAG
+    return np.append(features, _INTERCEPT)
+
+
+def _places_among(known: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Where in the sorted ``known`` features those of ``features`` stand that are among them."""
+    places = np.searchsorted(known, features)
+    inside = places < len(known)
+    return places[inside][known[places[inside]] == features[inside]]
 
 
 def _sigmoid(margin: float) -> float:
@@ -84,6 +91,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     labelled: DataFrame,
     documents_per_label: int = 4_000,
+    max_features: int = 1_000_000,
     epochs: int = 2,
     alpha: float = 1.0,
     beta: float = 1.0,
@@ -93,44 +101,54 @@ def fit_toxicity_model(
     """Learn from the columns ``text`` and ``toxic``, where 0 is clean and any other number toxic.
 
     FTRL takes one example after the other, so it learns from a bounded sample: at most
-    ``documents_per_label`` distinct whole texts of each kind. Spark hashes them, and the learner streams
-    them a partition at a time. A feature's value is its smoothed log-count ratio (Wang and Manning, ACL
-    2012), which keeps the thousands of neutral words of a long text from drowning the few telling ones.
+    ``documents_per_label`` distinct whole texts of each kind, and their ``max_features`` most telling
+    features. Spark hashes and counts them, and the learner streams the examples a partition at a time.
 
     Rows with a null label are ignored and a null text is empty. Without any rows, every score is 0.5.
     """
 
     def featurize(texts: list[bytes]) -> list:
-        return [[np.unique_counts(hashed_features(text)).values.tobytes() for text in texts]]
+        return [[np.unique_counts(hashed_features(text)).values for text in texts]]
 
-    label = (F.col("toxic").cast("double") != 0).cast("int").alias("label")
+    label, size = (F.col("toxic").cast("double") != 0).cast("int").alias("label"), F.size("features")
     sample = sample_per_label(labelled.select(label, "text"), documents_per_label)
-    hashed = stage(describe_texts(sample, featurize, "features binary"))
-    shuffled = hashed.rows.orderBy("draw", "label")
+    examples = stage(
+        describe_texts(sample, featurize, "features array<long>"),
+        toxic_share=(F.zeroifnull(F.sum(size * F.col("label"))) + 1) / (F.zeroifnull(F.sum(size)) + 2),
+    )
+    features, values = _feature_values(examples, max_features)
 
-    def examples() -> Iterator[tuple[np.ndarray, int]]:
-        return ((np.frombuffer(row.features, np.int32), row.label) for row in shuffled.toLocalIterator(True))
-
-    values = _feature_values(examples())
-    learner = FtrlProximal(FEATURE_COUNT, alpha, beta, l1, l2)
+    learner, shuffled = FtrlProximal(len(features), alpha, beta, l1, l2), examples.rows.orderBy("draw", "label")
     for _ in range(epochs):
-        for features, toxic in examples():
-            learner.update(features, values[features], toxic)
-    hashed.release()
+        for example in shuffled.toLocalIterator(prefetchPartitions=True):
+            present = _places_among(features, np.array(example.features))
+            learner.update(present, values[present], example.label)
+    examples.release()
     weights = learner.weights() * values
-    return ToxicityModel(np.flatnonzero(weights), weights[weights != 0])
+    return ToxicityModel(features[weights != 0], weights[weights != 0])
+
 
+def _feature_values(examples: Staged, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that several examples have, each with its smoothed log-count ratio as its value.
 
-def _feature_values(examples: Iterator[tuple[np.ndarray, int]]) -> np.ndarray:
-    counts = np.zeros((2, FEATURE_COUNT), np.float32)
-    for features, label in examples:
-        counts[label, features] += 1
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    clean, toxic = counts * (totals.sum() / totals) + _SMOOTHING_TEXTS
-    values = np.abs(np.log(toxic / clean))
-    values[1 << _HALF_BITS :] *= _PAIR_VALUE
-    values[_INTERCEPT] = 1
-    return values
+    That ratio (Wang and Manning, ACL 2012) keeps the thousands of neutral words of a long text from drowning
+    the few telling ones.
+    """
+    feature, share = F.col("feature"), examples.metrics["toxic_share"]
+    toxic, clean = F.sum("label") / share, F.sum(1 - F.col("label")) / (1 - share)
+    ratio = F.abs(F.log((toxic + _SMOOTHING_TEXTS) / (clean + _SMOOTHING_TEXTS)))
+    value = F.when(feature == _INTERCEPT, 1).when(feature >= _PAIR_FLAG, _PAIR_VALUE * ratio).otherwise(ratio)
+    recurring = settle(
+        examples.rows.select(F.explode("features").alias("feature"), "label")
+        .groupBy(feature)
+        .agg(value.cast("float").alias("value"), F.count("*").alias("texts"))
+        .where(F.col("texts") > 1)
+    )
+    chosen = recurring.rows.select(feature, "value")
+    if recurring.count > limit:
+        chosen = chosen.orderBy(feature != _INTERCEPT, F.desc("value"), feature).limit(limit)
+    collected = chosen.toArrow().sort_by("feature")
+    return collected["feature"].to_numpy(), collected["value"].to_numpy()
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,9 +161,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: list[bytes]) -> list:
         features, weights = shared.value
-        has_weight = np.zeros(FEATURE_COUNT, bool)
-        has_weight[features] = True
-        telling = (np.unique(found[has_weight[found]]) for found in map(hashed_features, texts))
-        return [[_sigmoid(weights[np.searchsorted(features, found)].sum(dtype=float)) for found in telling]]
+        sieve = np.zeros(_SIEVE_SIZE, bool)
+        sieve[features & (_SIEVE_SIZE - 1)] = True
+        sifted = (np.unique(found[sieve[found & (_SIEVE_SIZE - 1)]]) for found in map(hashed_features, texts))
+        return [[_sigmoid(weights[_places_among(features, found)].sum(dtype=float)) for found in sifted]]
 
     return describe_texts(documents.select(doc_id(), text_bytes()), score, "score double")
