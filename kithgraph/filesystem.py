@@ -37,8 +37,9 @@ class Location:
     def create_empty_file(self) -> None:
         self._files.create(self._path, False).close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._path, epoch_millis, -1)
+    def size(self) -> int:
+        """The bytes in this file or below this folder; 0 if it does not exist."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def rename(self, target: Location) -> None:
         target.require_absent()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph.contraction import contract, final_leaders, name_groups, with_leaders
-from kithgraph.operators.edges import PAIR, both_ways, find_hot_users, ordered_pair
+from kithgraph.operators.edges import LISTING, PAIR, both_ways, find_hot_users, ordered_pair
 from kithgraph.operators.network import Network
 from kithgraph.operators.structure import triangles
 from kithgraph.plans.hot_keys import HotKeys
@@ -29,18 +29,20 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     while graph.count or not merges:
         neighbours = both_ways(graph.rows)
         hubs = HotKeys.find(neighbours, *node, at_most=graph.count)
-        own, other = (_priority(scope, user, hubs, len(merges)) for user in ("user_id", "friend_id"))
-        leader = F.when(F.min(other) < own, F.min_by("friend_id", other)).otherwise(F.col("user_id"))
+        for user in LISTING:
+            neighbours = hubs.with_ways(neighbours, [*scope, user], f"{user}_ways")
+        own, other = (_priority(user, len(merges)) for user in LISTING)
+        leader = F.when(F.min(other) < F.min(own), F.min_by("friend_id", other)).otherwise(F.col("user_id"))
         merges.append(stage(neighbours.groupBy(node).agg(leader.alias("leader"))))
         contracted = contract(graph.rows, merges[-1].rows, hubs, scope).select(*scope, *ordered_pair(*PAIR))
         graph = graph.replaced_by(contracted.distinct())
     return final_leaders(merges, scope)
 
 
-def _priority(scope: Sequence[str], user: str, hubs: HotKeys, step: int) -> Column:
+def _priority(user: str, step: int) -> Column:
     """Pseudo-random, smaller is better. Hubs come first, since merging into them removes the most links."""
     chance = F.shiftrightunsigned(F.xxhash64(user, F.lit(step)), 1)
-    return F.when(hubs.matches(*scope, user), F.bitwise_not(chance)).otherwise(chance)
+    return F.when(F.col(f"{user}_ways") > 1, F.bitwise_not(chance)).otherwise(chance)
 
 
 def friend_components(network: Network) -> DataFrame:

@@ -10,19 +10,21 @@ therefore follows its shorter list, and a long list is spread over as many tasks
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.filesystem import Location
 from kithgraph.functions.ids import no_ids
 from kithgraph.operators.edges import LISTING, drop_empty
 from kithgraph.plans.hot_keys import NO_HOT_KEYS, HotKeys, broadcast_if_small, fingerprint, join_counted, salted_join
 from kithgraph.plans.projection import compute_once
-from kithgraph.plans.scratch import Staged, materialize, stage
+from kithgraph.plans.scratch import Staged, materialize, scratch_path, stage
 from kithgraph.settings import BROADCAST_ROWS, HOT_KEY_ROWS, LIST_BLOCK_SIZE
+from kithgraph.sources.buckets import read_buckets, write_buckets
 
 _BLOCK_KEY = ["_owner", "_block_count", "_block"]
 # Beyond this many copies of a block, a row per id is less to shuffle.
@@ -78,6 +80,11 @@ class Overlap:
         """One row per pair with ``shared`` in ascending order. Only the ids of the answer are gathered."""
         return self.per_pair(F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared"))
 
+    def sorted_lists(self, order: Column) -> DataFrame:
+        """`lists` sorted by an expression over the pair. The pieces go straight to their range, in one shuffle."""
+        ranged = Overlap(self.pieces.withColumn("_order", order).repartitionByRange("_order"))
+        return ranged.lists().sortWithinPartitions("_order").drop("_order")
+
     def ids(self, name: str = "friend_id") -> DataFrame:
         """One row per pair and shared id."""
         return self.pieces.withColumn(name, F.explode("shared")).drop("shared", "size_a", "size_b")
@@ -85,32 +92,36 @@ class Overlap:
 
 @dataclass(frozen=True)
 class ListIndex:
-    """Every user's list as stored blocks, the users who need more than one, and the ids in very many lists."""
+    """Every user's list as stored blocks, the users who need more than one, and the blocks that popular ids crowd."""
 
     _blocks: DataFrame
     _long_lists: Staged
-    _popular: HotKeys
+    _crowded: Staged | None
 
     @classmethod
-    def build(cls, listings: DataFrame) -> ListIndex:
-        """Index distinct, non-null ``user_id``, ``friend_id`` rows. They should be cheap to read again."""
+    def build(cls, listings: DataFrame, has_repeats: bool = False) -> ListIndex:
+        """Index non-null ``user_id``, ``friend_id`` rows. They should be cheap to read again.
+
+        They must be distinct unless ``has_repeats``. Repeats are then dropped block by block, at no extra shuffle.
+        """
         block_size = LIST_BLOCK_SIZE.get(listings.sparkSession)
         edges = listings.select(LISTING).withColumnRenamed("user_id", "_owner")
         # With powers of two, each block of a shorter list corresponds to whole blocks of a longer one.
         block_count = F.pow(2, F.ceil(F.log2(F.col("_size") / block_size))).cast("int")
         sizes = edges.groupBy("_owner").agg(F.count("*").alias("_size"))
-        layouts = sizes.where(F.col("_size") > block_size).withColumn("_block_count", block_count)
-        long_lists = stage(layouts, blocks=F.zeroifnull(F.sum("_block_count")), longest=F.zeroifnull(F.max("_size")))
-        blocks = (
-            _with_layout(edges, "_owner", long_lists)
-            .withColumn("_block", _block_of(F.col("friend_id"), F.col("_block_count")))
-            .repartition(*_BLOCK_KEY)
-            .groupBy(_BLOCK_KEY)
-            .agg(F.collect_list("friend_id").alias("_ids"))
-        )
-        # Only a very long list is met by enough other lists for a popular id to crowd one of its blocks.
-        popular = HotKeys.find(edges, "friend_id", at_most=long_lists.metrics["longest"])
-        return cls(materialize(blocks), long_lists, popular)
+        totals = {"blocks": F.zeroifnull(F.sum("_block_count")), "longest": F.zeroifnull(F.max("_size"))}
+        long_lists = stage(sizes.where(F.col("_size") > block_size).withColumn("_block_count", block_count), **totals)
+        placed = _with_layout(edges, "_owner", long_lists)
+        placed = placed.withColumn("_block", _block_of(F.col("friend_id"), F.col("_block_count")))
+        # Gathering on the map side pays only if it drops repeats.
+        rows, gather = (placed, F.collect_set) if has_repeats else (placed.repartition(*_BLOCK_KEY), F.collect_list)
+        blocks = materialize(rows.groupBy(_BLOCK_KEY).agg(gather("friend_id").alias("_ids")))
+        crowded = _crowded_slots(edges, long_lists)
+        if has_repeats and long_lists.count:
+            cut = blocks.where(F.col("_block_count") > 1).groupBy("_owner")
+            exact = cut.agg(F.sum(F.size("_ids")).alias("_size"), F.max("_block_count").alias("_block_count"))
+            long_lists = stage(exact, **totals)
+        return cls(blocks, long_lists, crowded)
 
     def with_block_count(self, rows: DataFrame, user: str, name: str) -> DataFrame:
         """Add into how many blocks the list of the user in column ``user`` is cut; 1 for an ordinary list."""
@@ -121,6 +132,19 @@ class ListIndex:
         wanted = self._blocks_of(users.select("user_id"), user_count)
         return replace(self, _blocks=materialize(self._blocks.join(wanted, _BLOCK_KEY, how)))
 
+    def for_lookups(self) -> Callable[[DataFrame, int], ListIndex]:
+        """Store the blocks in buckets, and return a form of `restricted` that reads only the buckets it needs."""
+        spark = self._blocks.sparkSession
+        folder = Location(spark, scratch_path(spark, "index"))
+        write_buckets(self._blocks, folder, _BLOCK_KEY, self._blocks.count())
+
+        def restricted(users: DataFrame, user_count: int) -> ListIndex:
+            wanted = self._per_block(users.select(F.col("user_id").alias("_owner")))
+            nearby = read_buckets(spark, [folder], self._blocks.schema, wanted.select(_BLOCK_KEY))
+            return replace(self, _blocks=nearby).restricted(users, user_count)
+
+        return restricted
+
     @contextmanager
     def pinned(self, user_count: int) -> Iterator[ListIndex]:
         """The index for a loop that walks the lists of ``user_count`` users, such that it is not shuffled each time.
@@ -167,9 +191,9 @@ class ListIndex:
 
         origin = {"_owner": pick("user_a", "user_b"), "_block_count": F.least(blocks_a, blocks_b)}
         destination = {"_owner": pick("user_b", "user_a"), "_block_count": F.greatest(blocks_a, blocks_b)}
-        loaded = self._join_blocks(_each_block(laid_out.withColumns(origin)), "left", hot, self._popular)
+        loaded = self._join_blocks(_each_block(laid_out.withColumns(origin)), "left", hot, self._crowded)
         travelling = _dispatch(loaded.withColumn("_sent_size", F.array_size("_ids")), destination)
-        met = self._join_blocks(travelling, "left", hot, self._popular).withColumn("_met_size", F.array_size("_ids"))
+        met = self._join_blocks(travelling, "left", hot, self._crowded).withColumn("_met_size", F.array_size("_ids"))
         return met.select(
             *pairs.columns,
             F.coalesce("_size_a", pick("_sent_size", "_met_size"), F.lit(0)).alias("size_a"),
@@ -189,21 +213,35 @@ class ListIndex:
     def _per_block(self, rows: DataFrame) -> DataFrame:
         return _each_block(_with_layout(rows, "_owner", self._long_lists).drop("_size"))
 
-    def _join_blocks(self, rows: DataFrame, how: str, hot: HotKeys, popular: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    def _join_blocks(self, rows: DataFrame, how: str, hot: HotKeys, crowded: Staged | None = None) -> DataFrame:
         """Two things can crowd a block: its owner is in very many rows, or it holds an id that very many look for."""
-        if not hot and not popular:
+        if not hot and not crowded:
             return rows.join(self._blocks, _BLOCK_KEY, how)
         spark, block_count = rows.sparkSession, F.col("_block_count")
         tasks_filled = F.ceil(block_count * (LIST_BLOCK_SIZE.get(spark) / HOT_KEY_ROWS.get(spark)))
         # Blocks already spread a hot owner's rows, so salt makes up only what they fall short by.
-        ways = F.ceil(hot.ways_for("_owner") / tasks_filled)
-        if popular:
-            # Block counts are powers of two, so count plus number tells every possible block apart.
-            counts = [2**power for power in range(1, self._long_lists.metrics["blocks"].bit_length())]
-            crowded = sorted({count + key % count for count in counts for key in popular.fingerprints})
-            crowded_ways = F.greatest(hot.ways_for("_owner"), F.least(tasks_filled, F.lit(popular.ways)))
-            ways = F.when((block_count + F.col("_block")).isin(crowded), crowded_ways).otherwise(ways)
-        return salted_join(rows, self._blocks, _BLOCK_KEY, ways, how)
+        ways = F.ceil(F.col("_owner_ways") / tasks_filled)
+        sides = [hot.with_ways(side, ["_owner"], "_owner_ways") for side in (rows, self._blocks)]
+        if crowded:
+            slotted = [side.withColumn("_slot", (block_count + F.col("_block")).cast("bigint")) for side in sides]
+            sides = [join_counted(side, crowded.rows, crowded.count, "_slot", "left") for side in slotted]
+            crowded_ways = F.greatest("_owner_ways", F.least(tasks_filled, "_crowd_ways"))
+            ways = F.when(F.col("_crowd_ways").isNotNull(), crowded_ways).otherwise(ways)
+        return salted_join(*sides, _BLOCK_KEY, ways, how).drop("_owner_ways", "_slot", "_crowd_ways")
+
+
+def _crowded_slots(edges: DataFrame, long_lists: Staged) -> Staged | None:
+    """The blocks that would hold an id which is in very many lists, and how many ways each needs.
+
+    Block counts are powers of two, so count plus number, the ``_slot``, tells every possible block apart.
+    """
+    # Only a very long list is met by enough other lists for a popular id to crowd one of its blocks.
+    popular = HotKeys.find(edges, "friend_id", at_most=long_lists.metrics["longest"])
+    if not popular:
+        return None
+    counts = [2**power for power in range(1, long_lists.metrics["blocks"].bit_length())]
+    slots = F.explode(F.array(*[count + F.pmod("_fingerprint", F.lit(count)) for count in counts])).alias("_slot")
+    return stage(popular.table.select(slots, "_ways").groupBy("_slot").agg(F.max("_ways").alias("_crowd_ways")))
 
 
 def _dispatch(loaded: DataFrame, destination: dict[str, Column]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.edges import LISTING, PAIR, canonical_pairs, listed_others, requested_users
 from kithgraph.operators.list_index import ListIndex
 from kithgraph.operators.network import Network
-from kithgraph.plans.hot_keys import HotKeys, join_counted
+from kithgraph.plans.hot_keys import HotKeys, join_counted, tiled_join
 from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.scratch import materialize, stage
 
@@ -33,11 +33,14 @@ def similar_lists(network: Network, min_similarity: float = 0.8, min_size: int =
     # If an id is the first that two lists share, ``reach`` is the most they can share.
     size, reach = F.col("size"), F.col("reach")
     prefixes = stage(_rarest_first(network, min_size).where(suffices(reach, size, reach)))
+    listers = prefixes.rows.groupBy("friend_id").agg(F.count("*").alias("listers")).where(F.col("listers") > 1)
+    popular = HotKeys.find(prefixes.rows, "friend_id", at_most=prefixes.count)
+    counted = materialize(popular.join(prefixes.rows, listers, "friend_id"))
     # The shorter list of a pair has less room for ids that the other lacks, so less of it is needed.
-    shorter = prefixes.rows.where(suffices(reach, size, size))
+    shorter = counted.where(suffices(reach, size, size))
+    others = shorter.withColumnsRenamed({"user_id": "other_id", "size": "other_size", "reach": "other_reach"})
     proposals = (
-        HotKeys.find(prefixes.rows, "friend_id", at_most=prefixes.count)
-        .join(prefixes.rows, shorter.toDF("friend_id", "other_id", "other_size", "other_reach"), "friend_id")
+        tiled_join(counted, others, ["friend_id"], "listers")
         .where(F.struct("other_size", "other_id") < F.struct("size", "user_id"))
         .where(suffices(F.least(reach, "other_reach"), size, F.col("other_size")))
     )
@@ -82,18 +85,23 @@ def duplicate_accounts(network: Network, profiles: DataFrame) -> DataFrame:
     common = materialize(crowded.join(listed.rows, listers, circle))
     widest = common.groupBy("user_id").agg(F.max_by("friend_id", F.struct("listers", "friend_id")).alias("friend_id"))
     rare = common.join(widest, LISTING, "left_anti")
-    others = rare.select(*circle, F.col("user_id").alias("user_b"))
-    proposals = crowded.join(rare.withColumnRenamed("user_id", "user_a"), others, circle)
+    others = rare.select(*circle, "listers", F.col("user_id").alias("user_b"))
+    proposals = tiled_join(rare.withColumnRenamed("user_id", "user_a"), others, circle, "listers")
     candidates = proposals.where(F.col("user_a") < F.col("user_b")).select(*PAIR, "birth_date").distinct()
 
     counts = _count_shared(common, candidates)
     return counts.where(F.col("shared_count") >= 2).select(*PAIR, "birth_date", "shared_count")
 
 
+def _lower_case(name: Column) -> Column:
+    """By Unicode's own rules. Without a collation, Spark would follow the locale of each executor."""
+    return F.collate(F.lower(F.collate(name, "UNICODE")), "UTF8_BINARY")
+
+
 def _namesakes(profiles: DataFrame) -> DataFrame:
     """The users who share names and birth date with another; ``identity`` is the smallest id among them."""
     fields = ["first_name", "last_name", "birth_date"]
-    folded = {name: F.nullif(F.lower(F.trim(name)), F.lit("")) for name in ("first_name", "last_name")}
+    folded = {name: F.nullif(_lower_case(F.trim(name)), F.lit("")) for name in ("first_name", "last_name")}
     people = stage(profiles.select("user_id", *fields).withColumns(folded).dropna())
     identities = people.rows.groupBy(fields).agg(F.min("user_id").alias("identity"), F.count("*").alias("accounts"))
     placeholders = HotKeys.find(people.rows, *fields, at_most=people.count)

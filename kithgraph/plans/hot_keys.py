@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from kithgraph.settings import BROADCAST_ROWS, HOT_KEY_ROWS, LIST_BLOCK_SIZE
 
-# Bounds what is collected. A key beyond the busiest 1,000 holds less than 0.1% of the rows.
-_MAX_HOT_KEYS = 1_000
+# Bounds the broadcast table. Where more keys than this reach the threshold, the threshold is too low for
+# the table: a key with a millionth of the rows is less than one task's share of any shuffle.
+_MAX_TABLE_ROWS = 1_000_000
 # How often a key at the threshold is expected to show up in the sample that sizes the keys.
 _SAMPLE_HITS = 100
 _WAYS_PER_PARTITION = 4
@@ -33,7 +34,7 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join that divides each key's ``rows`` into ``ways`` parts and copies its ``table`` rows to each.
 
-    ``ways`` must be an expression over the join columns. The part is a hash of the whole row unless
+    ``ways`` must be the same for all rows of a key, on both sides. The part is a hash of the whole row unless
     ``spread_by`` says otherwise, so a retried task sends every row where it went before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -44,17 +45,25 @@ def salted_join(
     return parts.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], size: str) -> DataFrame:
+    """Pair the rows of each key, whose number is in the join column ``size``, one block of ``left`` per task.
+
+    Such a join is balanced by its output, which grows with the square of a key's rows.
+    """
+    return salted_join(left, right, [*on, size], F.ceil(F.col(size) / LIST_BLOCK_SIZE.get(left.sparkSession)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that are too frequent for one task. Empty, and false, if there are none.
 
+    ``table`` holds each hot key's ``_fingerprint`` and the number of ``_ways`` that its rows are divided.
     The keys are sized from a sample. The sample only steers partitioning: every row is still
     processed, and a key that is missed or wrongly included changes no result.
     """
 
-    fingerprints: tuple[int, ...] = ()
+    table: DataFrame | None = None
     key_types: tuple[str, ...] = ()
-    ways: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str, at_most: int | None = None) -> HotKeys:
@@ -64,39 +73,29 @@ class HotKeys:
         if at_most is not None and at_most < threshold:
             return cls()
         fraction = min(1.0, _SAMPLE_HITS / threshold)
-        busiest = (
-            rows.select(fingerprint(*keys).alias("fingerprint"))
-            .sample(fraction, seed=0)
-            .groupBy("fingerprint")
-            .agg(F.count("*").alias("hits"))
-            .where(F.col("hits") >= threshold * fraction)
-            .orderBy(F.desc("hits"))
-            .take(_MAX_HOT_KEYS)
-        )
-        if not busiest:
-            return cls()
-        needed = math.ceil(busiest[0].hits / fraction / threshold)
+        sampled = rows.select(fingerprint(*keys).alias("_fingerprint")).sample(fraction, seed=0)
+        loads = sampled.groupBy("_fingerprint").agg((F.count("*") / (threshold * fraction)).alias("load"))
         useful = _WAYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ways = F.least(F.ceil("load") * _WAYS_PER_PARTITION, F.lit(useful)).cast("int").alias("_ways")
+        for doublings in count():
+            hot = loads.where(F.col("load") >= 2**doublings).select("_fingerprint", ways)
+            found = hot.limit(_MAX_TABLE_ROWS + 1).toArrow()
+            if found.num_rows <= _MAX_TABLE_ROWS:
+                break
         types = dict(rows.dtypes)
-        return cls(
-            fingerprints=tuple(key.fingerprint for key in busiest),
-            key_types=tuple(types[key] for key in keys),
-            ways=min(needed * _WAYS_PER_PARTITION, useful),
-        )
+        return cls(spark.createDataFrame(found), tuple(types[key] for key in keys)) if found.num_rows else cls()
 
     def __bool__(self) -> bool:
-        return bool(self.fingerprints)
+        return self.table is not None
 
-    def matches(self, *keys: str) -> Column:
-        """True where the given columns hold one of the hot keys."""
+    def with_ways(self, rows: DataFrame, keys: Sequence[str], name: str = "_ways") -> DataFrame:
+        """Add into how many parts the key in the given columns is divided: more than 1 exactly if it is hot."""
         if not self:
-            return F.lit(False)
+            return rows.withColumn(name, F.lit(1))
         typed = [F.col(key).try_cast(key_type) for key, key_type in zip(keys, self.key_types, strict=True)]
-        return fingerprint(*typed).isin(*self.fingerprints)
-
-    def ways_for(self, *keys: str) -> Column:
-        """Into how many parts the rows of a key are divided."""
-        return F.when(self.matches(*keys), self.ways).otherwise(1)
+        known = F.broadcast(self.table.toDF("_fingerprint", name))
+        joined = rows.join(known, fingerprint(*typed) == F.col("_fingerprint"), "left")
+        return joined.drop("_fingerprint").withColumn(name, F.coalesce(name, F.lit(1)))
 
     def join(
         self,
@@ -113,13 +112,15 @@ class HotKeys:
         keys = _as_list(on)
         if not self:
             return rows.join(table, keys, how)
-        return salted_join(rows, table, keys, self.ways_for(*keys[: len(self.key_types)]), how, spread_by)
+        rows, table = (self.with_ways(side, keys[: len(self.key_types)]) for side in (rows, table))
+        return salted_join(rows, table, keys, F.col("_ways"), how, spread_by).drop("_ways")
 
     def join_on_pair(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join on two user columns. Only a pair of two hot users can be hot, so only those are salted."""
         if not self:
             return rows.join(table, list(on), how)
-        return salted_join(rows, table, on, F.least(*map(self.ways_for, on)), how)
+        rows, table = (self.with_ways(self.with_ways(side, on[:1]), on[1:], "_other") for side in (rows, table))
+        return salted_join(rows, table, on, F.least("_ways", "_other"), how).drop("_ways", "_other")
 
     def attach(self, rows: DataFrame, users: DataFrame, on: str, suffix: str = "", how: str = "inner") -> DataFrame:
         """Add the columns of a per-``user_id`` table to the rows that name the user in column ``on``."""

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.plans.hot_keys import HotKeys
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.scratch import materialize, stage
 
 _SLICE = "_slice"
 _UNSLICED = -1
+_SEATS_PER_ROW = 1024
 
 
 def _range_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,10 +38,10 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> OrderedGroups:
         """Slice the ``hot`` groups. All others, and input without skew, cost one plain window."""
-        is_hot = hot.matches(*keys)
-        grouped = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNSLICED))
+        marked, is_hot = hot.with_ways(rows, keys), F.col("_ways") > 1
+        grouped = marked.where(~is_hot).drop("_ways").withColumn(_SLICE, F.lit(_UNSLICED))
         if hot:
-            grouped = grouped.unionByName(_range_slices(rows.where(is_hot), [*keys, *order]))
+            grouped = grouped.unionByName(_range_slices(marked.where(is_hot).drop("_ways"), [*keys, *order]))
         return cls(grouped, keys, order, bool(hot))
 
     @classmethod
@@ -52,6 +53,13 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 
+    def in_order(self) -> DataFrame:
+        """The rows of a `whole` table, sorted. Each slice becomes a partition, so nothing is sampled again."""
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        initial = self._rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        by_slice = self._rows.repartitionById(max(partitions, int(initial or 0)), _SLICE)
+        return by_slice.sortWithinPartitions(*self._order).drop(_SLICE)
+
     def within(self, *keys: str) -> OrderedGroups:
         """Divide the groups further. The slices stay valid, so nothing is sorted anew."""
         return replace(self, _keys=[*self._keys, *keys])
@@ -115,3 +123,21 @@ class OrderedGroups:
         )
         keyed = rows.withColumn("_slice_key", slice_key)
         return keyed.join(materialize(carries), "_slice_key", "left").drop("_slice_key")
+
+
+def join_front_seats(askers: DataFrame, seated: DataFrame, keys: Sequence[str], seats: Column) -> DataFrame:
+    """Join each of the ``askers`` to the first ``seats`` rows of its group in ``seated``, numbered by ``seat``.
+
+    The work follows the result and not the size of the groups. An asker may want millions of seats, so the
+    range is cut up and shuffled before it is spelled out.
+    """
+    first, last = F.col("_first"), F.col("_last")
+    wanted = stage(
+        askers.withColumn("_last", seats.cast("bigint"))
+        .where(last > 0)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_SEATS_PER_ROW))))
+        .repartition(*askers.columns, first)
+        .select(*askers.columns, F.explode(F.sequence(first, F.least(first + _SEATS_PER_ROW - 1, last))).alias("seat"))
+    )
+    in_demand = HotKeys.find(wanted.rows, *keys, "seat", at_most=wanted.count)
+    return in_demand.join(wanted.rows, seated, [*keys, "seat"]).drop("seat")

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
 
+# One task measures a table of this size sooner than several tasks and a shuffle would.
+_ONE_TASK_BYTES = 8 << 20
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
@@ -84,7 +87,9 @@ class Staged:
     @cached_property
     def metrics(self) -> dict[str, Any]:
         aggregates = [metric.alias(name) for name, metric in self._aggregates.items()]
-        return self.rows.agg(F.count("*").alias("_count"), *aggregates).collect()[0].asDict()
+        is_small = Location(self.rows.sparkSession, self._path).size() <= _ONE_TASK_BYTES
+        rows = self.rows.coalesce(1) if is_small else self.rows
+        return rows.agg(F.count("*").alias("_count"), *aggregates).collect()[0].asDict()
 
     @property
     def count(self) -> int:
@@ -105,7 +110,7 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Write ``rows`` to a scratch table, of which the row count and the given aggregates can be asked."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return Staged(spark.read.schema(rows.schema).parquet(path), metrics, path)
 
 

@@ -35,3 +35,6 @@ BROADCAST_ROWS = Setting("spark.kithgraph.broadcastRows", 1_000_000)
 
 # The friends of a user with more friends than this are not paired up with each other one by one.
 CELEBRITY_FRIENDS = Setting("spark.kithgraph.celebrityFriends", 1_500)
+
+# A stored table is hashed into folders of at most about this many rows, and a look-up reads only those it needs.
+BUCKET_ROWS = Setting("spark.kithgraph.bucketRows", 100_000)

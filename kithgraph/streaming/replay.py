@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
+from kithgraph.plans.scratch import stage
 
 _ROWS_PER_FILE = 250_000
 
@@ -16,24 +16,25 @@ _ROWS_PER_FILE = 250_000
 def replay_table(rows: DataFrame, arrival: str, landing: str, batches: int = 3) -> DataFrame:
     """Lay ``rows`` out in the new folder ``landing`` and stream them in about ``batches`` steps, by ``arrival``."""
     spark = rows.sparkSession
+    Location(spark, landing).require_absent()
     files_per_batch = max(1, math.ceil(rows.count() / batches / _ROWS_PER_FILE))
-    # The input split breaks ties, so that rows with one arrival time, or none, still fill several files.
+    # The input split breaks ties, so that rows with one arrival time, or none, still fill several batches.
     ranged = rows.withColumn("_split", F.spark_partition_id())
     ranged = ranged.repartitionByRange(batches * files_per_batch, arrival, "_split")
-    ranged.drop("_split").write.mode("errorifexists").parquet(landing)
-
-    # A file stream takes files by modification time, which parallel writers leave in no particular order.
-    folder, now = Location(spark, landing), time.time_ns() // 1_000_000
-    for number, name in enumerate(folder.names()):
-        (folder / name).set_modified(now + number)
+    numbered = stage(ranged.withColumn("_step", F.floor(F.spark_partition_id() / files_per_batch)))
+    # A file stream takes files in the order in which they landed, so the steps land one after the other.
+    for step in range(batches):
+        arriving = numbered.rows.where(F.col("_step") == step).select(rows.columns)
+        arriving.repartition(files_per_batch).write.mode("append").parquet(landing)
+    numbered.release()
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def stream_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_text_files(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The ``file_name`` and ``line_text`` of every line in the text files that land in or below ``folder``."""
     reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.text(folder).select("_metadata.file_path", "value").toDF("file_name", "line_text")
 
 
@@ -42,5 +43,4 @@ def replay_files(lines: DataFrame, landing: str, batches: int = 3) -> DataFrame:
     spark = lines.sparkSession
     by_file = lines.select("file_name", "line_text").hint("rebalance", "file_name")
     by_file.write.mode("errorifexists").partitionBy("file_name").text(landing)
-    file_count = len(spark.read.option("recursiveFileLookup", True).text(landing).inputFiles())
-    return stream_text_files(spark, landing, math.ceil(file_count / batches))
+    return stream_text_files(spark, landing, math.ceil(Location(spark, landing).size() / batches))

@@ -23,6 +23,7 @@ EVERYTHING_IS_HOT = {
     settings.LIST_BLOCK_SIZE.key: "4",
     settings.BROADCAST_ROWS.key: "1",
     settings.CELEBRITY_FRIENDS.key: "9",
+    settings.BUCKET_ROWS.key: "150",
     # Otherwise all slices of a tiny table would be merged into one.
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
