@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import period_number
-from kithgraph.sources.store import INITIAL_BATCH, Batch, BatchStore, Table
+from kithgraph.sources.store import Batch, BatchStore, Table
+
+# How far `apply_log` has come: each batch's latest instant, and how many rows of that instant it saw.
+_LOG_POSITIONS = Table("log_positions", values="micros bigint, row_count bigint", append_only=True)
 
 
 class IncrementalJob(ABC):
@@ -25,7 +29,7 @@ class IncrementalJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.store = BatchStore(spark, folder, self.tables)
+        self.store = BatchStore(spark, folder, (*self.tables, _LOG_POSITIONS))
 
     @abstractmethod
     def update(self, batch: Batch, rows: DataFrame) -> None:
@@ -42,19 +46,26 @@ class IncrementalJob(ABC):
     def apply_log(self, changes: DataFrame, period: timedelta = timedelta(days=1)) -> None:
         """Fold in a change log in order of ``received_at``, one batch per ``period``.
 
-        A batch is numbered by its latest ``received_at``, so a later run reads the log only from there on.
-        That instant itself is read again with the next batch, in case more rows came in during it.
+        A later run reads the log only from the latest instant on that was folded in. That instant is read
+        again, and if it has gained rows they make a batch, whether or not later rows have arrived.
         """
-        received, done = F.col("received_at"), self.store.last_batch_id
-
-        def since(micros: int | None) -> DataFrame:
-            at_start = micros is None or micros == INITIAL_BATCH
-            return changes if at_start else changes.where(received >= F.timestamp_micros(F.lit(micros)))
-
-        periods = since(done).groupBy(period_number(received, period)).agg(F.max(F.unix_micros(received)))
-        for _, latest in sorted(periods.collect()):
-            self.apply(since(done).where(received <= F.timestamp_micros(F.lit(latest))), latest)
-            done = latest
+        received = F.col("received_at")
+        done = self.read(_LOG_POSITIONS).agg(F.max(F.struct("micros", "row_count"))).first()[0]
+
+        def since(position: Row | None) -> DataFrame:
+            return changes.where(received >= F.timestamp_micros(F.lit(position.micros))) if position else changes
+
+        def advance(start: Row | None, end: Row, batch: Batch) -> None:
+            self.update(batch, since(start).where(received <= F.timestamp_micros(F.lit(end.micros))))
+            reached = {name: F.lit(value) for name, value in end.asDict().items()}
+            batch.write(_LOG_POSITIONS, changes.sparkSession.range(1, numPartitions=1).withColumns(reached), at_most=1)
+
+        instants = since(done).groupBy(received).agg(F.count("*").alias("row_count"))
+        last_instant = F.max(F.struct(F.unix_micros(received).alias("micros"), "row_count"))
+        for _, position in sorted(instants.groupBy(period_number(received, period)).agg(last_instant).collect()):
+            if position != done:
+                self.store.commit(max(self.store.last_batch_id or 0, 0) + 1, partial(advance, done, position))
+                done = position
 
     def read(self, table: Table) -> DataFrame:
         """One of the job's tables as of the last complete batch."""

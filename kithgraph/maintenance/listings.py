@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.maintenance.changes import CHANGE_ORDER, as_starting_state, valid_friend_changes
 from kithgraph.maintenance.job import IncrementalJob
-from kithgraph.operators.edges import LISTING, PAIR, both_ways, canonical_pairs, drop_self_loops
+from kithgraph.operators.edges import LISTING, PAIR, drop_self_loops, ordered_pair
 from kithgraph.operators.network import Network
 from kithgraph.operators.shared import shared_friend_counts
-from kithgraph.plans.hot_keys import HotKeys, join_counted
-from kithgraph.plans.scratch import materialize, stage
+from kithgraph.plans.hot_keys import HotKeys, tiled_join
+from kithgraph.plans.scratch import Staged, materialize, stage
 from kithgraph.sources.store import INITIAL_BATCH, Batch, State, Table
 
+_LISTING_KEY = "user_id bigint, friend_id bigint"
 # A removed listing stays, as not present, so that an older add that arrives late cannot bring it back.
 LISTINGS = Table(
-    "listings", key="user_id bigint, friend_id bigint", values="present boolean, changed_at timestamp, change_id bigint"
+    "listings", key=_LISTING_KEY, values="present boolean, changed_at timestamp, change_id bigint", found_by=("user_id",)
 )
+# Everybody who ever listed a user, and about how many rows each user has there and in the listings.
+LISTERS = Table("listers", key=_LISTING_KEY, found_by=("friend_id",))
+ROW_COUNTS = Table("row_counts", key="user_id bigint", values="lists_count bigint, listed_by_count bigint")
 SHARED_COUNTS = Table("shared_counts", key="user_a bigint, user_b bigint", values="shared_count bigint")
 
 
@@ -47,32 +51,40 @@ class StoredListings(IncrementalJob):
 
 
 class StoredSharedCounts(StoredListings):
-    """The shared-friend count of every pair of friends who share any. Only counts that move are written.
+    """The shared-friend count of every pair of friends who share any, moved by the difference that each edit makes.
 
-    A batch recounts just the pairs near its edits. If it edits more than ``recount_all_above`` of all
-    listings, that is nearly every pair, and recounting all of them is quicker than finding out which.
+    A pair shares a third user while four listings exist: the two between them, and one from each to the third.
+    A batch finds the triples in which an edited listing takes part, and adds or takes off one for each that
+    became complete or incomplete. No pair is counted anew, and an edit costs as much as the shorter of two lists.
     """
 
-    tables = (LISTINGS, SHARED_COUNTS)
-
-    def __init__(self, spark: SparkSession, folder: str, recount_all_above: float = 0.02):
-        super().__init__(spark, folder)
-        self._recount_all_above = recount_all_above
+    tables = (LISTINGS, LISTERS, ROW_COUNTS, SHARED_COUNTS)
 
     def _load(self, batch: Batch, edges: DataFrame) -> None:
         super()._load(batch, edges)
-        batch.write(SHARED_COUNTS, shared_friend_counts(Network(edges)))
+        network = Network(edges)
+        batch.write(LISTERS, network.links)
+        batch.write(ROW_COUNTS, network.degrees)
+        self._store_counts(batch, materialize(shared_friend_counts(network).withColumn("count_before", F.lit(0))))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         edited = drop_self_loops(merge_listing_changes(batch, rows))
-        if edited.count() > self._recount_all_above * batch.stored_rows(LISTINGS):
-            before = batch.read(SHARED_COUNTS)
-            after = shared_friend_counts(Network(batch.read(LISTINGS).where("present")))
-        else:
-            affected = materialize(_affected_pairs(batch, edited))
-            before, after = batch.lookup(SHARED_COUNTS, affected), _recount(batch, affected)
-        moved = _differences(before, after).withColumnRenamed("count_after", "shared_count")
-        batch.write(SHARED_COUNTS, moved, remove=F.col("shared_count") == 0)
+        existed = batch.before.lookup(LISTINGS, edited.select(LISTING)).select(*LISTING, F.col("present").alias("was"))
+        compared = edited.join(existed, LISTING, "left").fillna(False, ["was"])
+        flipped = stage(compared.where(F.col("present") != F.col("was")).select(*LISTING, "was"))
+
+        added = batch.write(LISTERS, flipped.rows.where(~F.col("was")), at_most=flipped.count)
+        one_each = F.stack(F.lit(2), "user_id", F.lit(1), F.lit(0), "friend_id", F.lit(0), F.lit(1))
+        batch.accumulate(ROW_COUNTS, added.select(one_each.alias(*ROW_COUNTS.columns)))
+
+        shifts = materialize(_count_shifts(batch, _touched_triples(batch, flipped), flipped.rows))
+        stored = batch.lookup(SHARED_COUNTS, shifts.select(PAIR)).withColumnRenamed("shared_count", "count_before")
+        moved = shifts.join(stored, PAIR, "left").fillna(0, ["count_before"])
+        self._store_counts(batch, materialize(moved.withColumn("shared_count", F.col("count_before") + F.col("shift"))))
+
+    def _store_counts(self, batch: Batch, moved: DataFrame) -> None:
+        """Write the pairs whose ``shared_count`` is no longer their ``count_before``."""
+        batch.write(SHARED_COUNTS, moved, remove=F.col("shared_count") == 0, at_most=moved.count())
 
     def result(self) -> DataFrame:
         """All pairs with a positive ``shared_count``."""
@@ -83,29 +95,60 @@ class StoredSharedCounts(StoredListings):
         return _differences(self.store.state(batch_id).read(SHARED_COUNTS), self.read(SHARED_COUNTS))
 
 
-def _affected_pairs(state: State, edited: DataFrame) -> DataFrame:
-    """A superset of the pairs whose count the edited listings can change.
+def _touched_triples(state: State, flipped: Staged) -> DataFrame:
+    """Every pair and ``third`` user that a flipped listing can complete or break, before or after the batch.
 
-    Such a pair holds the edit's owner, together with the edited friend or somebody who lists that
-    friend too. For an ordinary owner it is cheapest to take their whole list. A hub is edited in every
-    batch, so there the friend's listers are looked up instead. Removed listings take part in both.
+    The listing's owner lists the ``other`` user of such a triple. If the listing leads to the third, the other
+    lists its friend too. If it lies within the pair, its friend lists the other. Either way the other is in
+    two lists, of which the shorter is walked and the longer only probed.
     """
-    own_lists = stage(state.lookup(LISTINGS, edited.select("user_id")).select(LISTING))
-    hubs = HotKeys.find(own_lists.rows, "user_id", at_most=own_lists.count)
-    partners = own_lists.rows.where(~hubs.matches("user_id"))
-    if hubs:
-        hub_edits = stage(edited.where(hubs.matches("user_id")).select(F.col("user_id").alias("hub_id"), "friend_id"))
-        listers = state.lookup(LISTINGS, hub_edits.rows.select("friend_id")).select(LISTING)
-        fellow_listers = join_counted(listers, hub_edits.rows, hub_edits.count, "friend_id")
-        partners = partners.union(hub_edits.rows).union(fellow_listers.select("hub_id", "user_id"))
-    return canonical_pairs(drop_self_loops(partners), *LISTING)
-
-
-def _recount(state: State, pairs: DataFrame) -> DataFrame:
-    """The positive counts among ``pairs``, from the lists of their users alone."""
-    nearby = Network(state.lookup(LISTINGS, both_ways(pairs).select("user_id")).where("present"))
-    friends = nearby.friendships.join(pairs, PAIR, "left_semi")
-    return nearby.listing_index.overlap(friends).third_parties().counts()
+    ends = flipped.rows.select(F.explode(F.array(*LISTING)).alias("user_id"))
+    busy = HotKeys.find(ends, "user_id", at_most=flipped.count)
+    sized = busy.attach_to_pair(flipped.rows.select(LISTING).toDF(*PAIR), materialize(state.lookup(ROW_COUNTS, ends)))
+    owner, friend, other, in_pair, from_owner = map(F.col, (*PAIR, "other", "in_pair", "from_owner"))
+    friend_size = F.when(in_pair, F.col("lists_count_b")).otherwise(F.col("listed_by_count_b"))
+    walks = materialize(
+        sized.withColumn("in_pair", F.explode(F.lit([True, False])))
+        .withColumns({"from_owner": F.col("lists_count_a") <= friend_size, "size": F.least("lists_count_a", friend_size)})
+        .select(*PAIR, in_pair, from_owner, "size", F.when(from_owner, owner).otherwise(friend).alias("start"))
+        .where(F.col("size") > 0)
+    )
+    forward = from_owner | in_pair
+    met = _walk(state, LISTINGS, walks.where(forward)).union(_walk(state, LISTERS, walks.where(~forward)))
+
+    closing = {
+        "user_id": F.when(~from_owner, owner).when(in_pair, friend).otherwise(other),
+        "friend_id": F.when(from_owner & ~in_pair, friend).otherwise(other),
+    }
+    others = met.where((other != owner) & (other != friend))
+    probes = stage(others.withColumns(closing).select(*PAIR, *LISTING, other, in_pair))
+    stored = state.lookup(LISTINGS, probes.rows.select(LISTING)).select(LISTING)
+    much_probed = HotKeys.find(probes.rows, *LISTING, at_most=probes.count)
+    closed = much_probed.join(probes.rows, stored, LISTING, "left_semi").withColumns(
+        {"partner": F.when(in_pair, friend).otherwise(other), "third": F.when(in_pair, other).otherwise(friend)}
+    )
+    return closed.select(*ordered_pair("user_a", "partner"), "third").distinct()
+
+
+def _walk(state: State, table: Table, walks: DataFrame) -> DataFrame:
+    """Repeat each walk for every ``other`` user whom the table holds with its ``start``."""
+    [start], starts = table.found_by, walks.select("start", "size").distinct()
+    [other] = set(LISTING) - {start}
+    lists = stage(state.lookup(table, starts.select("start").toDF(start)).select(start, other).toDF("start", "other"))
+    sized = HotKeys.find(lists.rows, "start", at_most=lists.count).join(lists.rows, starts, "start")
+    return tiled_join(sized, walks, ["start"], "size")
+
+
+def _count_shifts(state: State, triples: DataFrame, flipped: DataFrame) -> DataFrame:
+    """Each pair's ``shift``: its triples that are complete now, less those that were before."""
+    needed = F.stack(F.lit(4), "user_a", "user_b", "user_b", "user_a", "user_a", "third", "user_b", "third")
+    asked = stage(triples.select("*", needed.alias(*LISTING)))
+    stored = state.lookup(LISTINGS, asked.rows.select(LISTING)).join(flipped, LISTING, "left")
+    history = stored.select(*LISTING, "present", F.coalesce("was", "present").alias("was"))
+    known = HotKeys.find(asked.rows, *LISTING, at_most=asked.count).join(asked.rows, history, LISTING)
+    complete_now, complete_before = ((F.count_if(moment) == 4).cast("int") for moment in ("present", "was"))
+    by_triple = known.groupBy(*PAIR, "third").agg((complete_now - complete_before).alias("shift"))
+    return by_triple.groupBy(PAIR).agg(F.sum("shift").alias("shift")).where(F.col("shift") != 0)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from kithgraph.filesystem import Location
 from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.ranking import latest_per_key
 from kithgraph.plans.scratch import Staged, scratch_scope, stage
+from kithgraph.sources.buckets import read_buckets, write_buckets
 
 # The batch that loads the starting state comes before any other.
 INITIAL_BATCH = -(2**63) + 1
@@ -30,13 +31,15 @@ class Table:
     """A stored table, with its non-null ``key`` columns and its other ``values`` given as ``name type, ...``.
 
     A later row replaces an earlier one with the same key. A table that is ``append_only`` promises that
-    this never happens, which saves looking for it.
+    this never happens, which saves looking for it. Rows are bucketed by the columns that they are
+    ``found_by``, by default the key, and a look-up by those reads only their buckets.
     """
 
     name: str
     key: str = ""
     values: str = ""
     append_only: bool = False
+    found_by: tuple[str, ...] = ()
 
     @cached_property
     def fields(self) -> StructType:
@@ -50,21 +53,28 @@ class Table:
     def columns(self) -> list[str]:
         return self.fields.names
 
+    @property
+    def bucket_key(self) -> list[str]:
+        return list(self.found_by) or (self.keys if self.key else self.columns)
+
 
 @dataclass(frozen=True, order=True)
 class _Commit:
+    """A batch, or a snapshot that stands for all batches from ``since`` to ``batch_id``."""
+
     batch_id: int
     is_snapshot: bool
+    since: int
     attempt: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        kind, batch_id, attempt = name.split("_")
-        return cls(int(batch_id), kind == "snapshot", attempt)
+        kind, batch_id, since, attempt = name.split("_")
+        return cls(int(batch_id), kind == "snapshot", int(since), attempt)
 
     @property
     def name(self) -> str:
-        return f"{'snapshot' if self.is_snapshot else 'batch'}_{self.batch_id}_{self.attempt}"
+        return f"{'snapshot' if self.is_snapshot else 'batch'}_{self.batch_id}_{self.since}_{self.attempt}"
 
 
 def _visible(table: Table, rows: DataFrame) -> DataFrame:
@@ -96,40 +106,38 @@ class State:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
-        paths = self._paths(table)
-        if table.append_only or len(paths) < 2:
-            return _visible(table, self._scan(table, paths))
-        # The oldest part holds the bulk, so only the parts after it are sorted by key.
-        newer = self._scan(table, paths[1:])
-        untouched = self._scan(table, paths[:1]).join(newer, table.keys, "left_anti")
-        return _visible(table, untouched.unionByName(latest_per_key(newer, table.keys, ["_batch"])))
+        return _visible(table, self._latest(table))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns must be ones that no update changes."""
+        """The rows that agree with a row of ``wanted``, which has the table's bucket key and perhaps more of its key."""
         return self._matching(table, _stage_with_range(wanted.distinct(), wanted.columns[0]), wanted.columns)
 
-    def stored_rows(self, table: Table) -> int:
-        """A quick upper bound on the size of a table: it includes rows that were since replaced."""
-        return self._scan(table, self._paths(table)).count()
+    def _latest(self, table: Table) -> DataFrame:
+        """The last version of each key, also where that is its removal."""
+        parts = self._parts(table)
+        if table.append_only or len(parts) < 2:
+            return self._scan(table, parts)
+        # The oldest part holds the bulk, so only the parts after it are sorted by key.
+        newer = self._scan(table, parts[1:])
+        untouched = self._scan(table, parts[:1]).join(newer, table.keys, "left_anti")
+        return untouched.unionByName(latest_per_key(newer, table.keys, ["_batch"]))
 
     def _matching(self, table: Table, wanted: Staged, columns: Sequence[str]) -> DataFrame:
-        """A small batch never shuffles the table, and skips the files outside the range of its leading column."""
-        paths = self._paths(table)
-        nearby = self._scan(table, paths).where(_in_range(wanted, columns[0]))
+        """Only the touched buckets are read, within the range of the leading column. A small batch shuffles none."""
+        parts = self._parts(table)
+        nearby = self._scan(table, parts, wanted.rows.select(table.bucket_key)).where(_in_range(wanted, columns[0]))
         rows = join_counted(nearby, wanted.rows.select(*columns), wanted.count, columns, "left_semi")
-        if not table.append_only and len(paths) > 1:
+        if not table.append_only and len(parts) > 1:
             rows = latest_per_key(rows, table.keys, ["_batch"])
         return _visible(table, rows)
 
-    def _paths(self, table: Table) -> list[str]:
+    def _parts(self, table: Table) -> list[Location]:
         parts = [folder / table.name for folder in self._folders]
-        return [part.path for part in parts if part.exists()]
+        return [part for part in parts if part.exists()]
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table, parts: Sequence[Location], keys: DataFrame | None = None) -> DataFrame:
         fields = StructType(list(table.fields)).add("_batch", "long").add("_removed", "boolean")
-        if paths:
-            return self._spark.read.schema(fields).parquet(*paths)
-        return self._spark.range(1).limit(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        return read_buckets(self._spark, parts, fields, keys)
 
 
 class Batch(State):
@@ -137,17 +145,25 @@ class Batch(State):
 
     def __init__(self, spark: SparkSession, earlier: Sequence[Location], folder: Location, batch_id: int):
         super().__init__(spark, [*earlier, folder])
+        self.before = State(spark, earlier)
         self.batch_id = batch_id
 
-    def write(self, table: Table, rows: DataFrame, remove: Column | None = None) -> DataFrame:
-        """Insert or replace ``rows``, or delete those where ``remove`` holds. Returns them as stored."""
-        path = (self._folders[-1] / table.name).path
-        rows.select(
+    def write(self, table: Table, rows: DataFrame, remove: Column | None = None, at_most: int | None = None) -> DataFrame:
+        """Insert or replace ``rows``, or delete those where ``remove`` holds. Returns them as stored.
+
+        The rows are counted first to size the buckets, unless a bound ``at_most`` is known.
+        """
+        part = self._folders[-1] / table.name
+        versions = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in table.fields],
             F.lit(self.batch_id).cast("long").alias("_batch"),
             (F.lit(False) if remove is None else remove).alias("_removed"),
-        ).write.mode("errorifexists").parquet(path)
-        return self._scan(table, [path]).select(table.columns)
+        )
+        if at_most is None:
+            staged = stage(versions)
+            versions, at_most = staged.rows, staged.count
+        write_buckets(versions, part, table.bucket_key, at_most)
+        return self._scan(table, [part]).select(table.columns)
 
     def insert_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store, and return, the rows whose key was never seen. Rows with one key must be equal."""
@@ -180,18 +196,18 @@ class Batch(State):
         self, table: Table, offered: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
         """Write what ``resolve`` makes of the offered rows, one per key, and the stored rows with their keys."""
-        if not self._paths(table):
+        if not self._parts(table):
             return self.write(table, offered)
         staged = _stage_with_range(offered, table.keys[0])
-        return self.write(table, resolve(staged.rows, self._matching(table, staged, table.keys)))
+        return self.write(table, resolve(staged.rows, self._matching(table, staged, table.keys)), at_most=staged.count)
 
 
 class BatchStore:
     """The ``tables`` of one job, kept in ``folder``.
 
-    After every ``snapshot_every`` batches the tables are written out in full, which bounds the number
-    of parts that a read merges. Folders older than the latest snapshot are needed only for `state`
-    of an earlier batch, and may be expired by the file system's own retention rules.
+    Whenever a read would merge more than ``snapshot_every`` parts, the latest ones are merged into a snapshot.
+    An older part joins them only once they have grown to half its size, so small batches never cause a
+    large table to be rewritten. Merged folders are needed only for `state` of an earlier batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table], snapshot_every: int = 16):
@@ -217,17 +233,27 @@ class BatchStore:
             return
         if stored and batch_id < stored[-1]:
             raise ValueError(f"batch {batch_id} cannot be added after batch {stored[-1]}")
-        self._write(_Commit(batch_id, False, uuid.uuid4().hex), update)
+        self._write(_Commit(batch_id, False, batch_id, uuid.uuid4().hex), self._folders(), update)
         if len(self._live_commits()) > self._snapshot_every:
-            self._write(_Commit(batch_id, True, uuid.uuid4().hex), self._copy_tables)
+            self._merge_latest_parts()
+
+    def _merge_latest_parts(self) -> None:
+        commits, folders = self._live_commits(), self._folders()
+        sizes = [folder.size() for folder in folders]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[at + 1 :])), len(sizes) - 2)
+
+        def copy_tables(batch: Batch) -> None:
+            for table in self._tables:
+                # A removal has to be remembered for as long as an older part may hold its key.
+                versions = batch.before._latest(table).where(~F.col("_removed") | F.lit(first > 0))
+                batch.write(table, versions, remove=F.col("_removed"))
 
-    def _copy_tables(self, batch: Batch) -> None:
-        for table in self._tables:
-            batch.write(table, batch.read(table))
+        snapshot = _Commit(commits[-1].batch_id, True, commits[first].since, uuid.uuid4().hex)
+        self._write(snapshot, folders[first:], copy_tables)
 
-    def _write(self, commit: _Commit, update: Callable[[Batch], object]) -> None:
+    def _write(self, commit: _Commit, earlier: Sequence[Location], update: Callable[[Batch], object]) -> None:
         with scratch_scope(self._spark):
-            update(Batch(self._spark, self._folders(), self._data / commit.name, commit.batch_id))
+            update(Batch(self._spark, earlier, self._data / commit.name, commit.batch_id))
         (self._markers / commit.name).create_empty_file()
 
     def _folders(self, up_to: int | None = None) -> list[Location]:
@@ -237,7 +263,9 @@ class BatchStore:
         return sorted(map(_Commit.parse, self._markers.names()))
 
     def _live_commits(self, up_to: int | None = None) -> list[_Commit]:
-        """The latest snapshot and the batches after it."""
-        commits = [commit for commit in self._commits() if up_to is None or commit.batch_id <= up_to]
-        start = max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
+        """The batches and snapshots that no later snapshot stands for."""
+        live: list[_Commit] = []
+        for commit in self._commits():
+            if up_to is None or commit.batch_id <= up_to:
+                live = [earlier for earlier in live if earlier.batch_id < commit.since] + [commit]
+        return live

@@ -11,17 +11,13 @@ from kithgraph.functions.dates import microseconds, period_number, period_start
 from kithgraph.maintenance.changes import CHANGE_ORDER, friend_adds, is_valid_friend_change
 from kithgraph.maintenance.job import IncrementalJob
 from kithgraph.operators.edges import LISTING, PAIR, both_ways, ordered_pair
-from kithgraph.plans.hot_keys import HotKeys
+from kithgraph.plans.hot_keys import HotKeys, join_counted
 from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.ranking import top_per_group
-from kithgraph.plans.scratch import stage
+from kithgraph.plans.scratch import materialize, stage
 from kithgraph.plans.union import union_all
 from kithgraph.sources.store import Batch, Table
 
-ADDS = Table(
-    "adds", key="change_id bigint", values="user_id bigint, friend_id bigint, changed_at timestamp", append_only=True
-)
-
 
 def _elapsed(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
@@ -77,6 +73,13 @@ class ReturnedAdds(IncrementalJob):
     that it names afresh from their stored adds.
     """
 
+    ADDS = Table(
+        "adds",
+        key="change_id bigint, user_id bigint, friend_id bigint",
+        values="changed_at timestamp",
+        append_only=True,
+        found_by=("user_id", "friend_id"),
+    )
     MATCHES = Table(
         "matches",
         key="change_id bigint",
@@ -89,8 +92,8 @@ class ReturnedAdds(IncrementalJob):
         self._within = within
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        arrived = batch.insert_new(ADDS, friend_adds(rows))
-        of_named_pairs = batch.lookup(ADDS, both_ways(arrived.select(ordered_pair(*LISTING))))
+        arrived = batch.insert_new(self.ADDS, friend_adds(rows))
+        of_named_pairs = batch.lookup(self.ADDS, both_ways(arrived.select(ordered_pair(*LISTING))))
         history = stage(of_named_pairs.where(self._close_in_time(arrived)).select("*", *ordered_pair(*LISTING)))
         upward, add = F.col("user_id") < F.col("friend_id"), F.struct(*CHANGE_ORDER)
         ahead = (
@@ -116,16 +119,22 @@ class ReturnedAdds(IncrementalJob):
 class AddBursts(IncrementalJob):
     """Flags sessions in which one account adds at least ``min_friends`` different people, as spammers do.
 
-    A pause longer than ``max_gap`` ends a session. A late add can join two sessions, so a batch
-    divides the stored adds of the users it names afresh.
+    A pause longer than ``max_gap`` ends a session. Sessions are stored with their counts, and a batch reopens
+    only those within one gap of a new add. A late add can join two sessions: the one with more friends lives
+    on and takes over the other's. Past adds are never read again, however long a session runs.
     """
 
-    BURSTS = Table(
-        "bursts",
-        key="user_id bigint, first_at timestamp",
-        values="last_at timestamp, add_count bigint, friend_count bigint",
+    _SESSION_KEY = "user_id bigint, session_id bigint"
+    _SESSION = "first_at timestamp, last_at timestamp, add_count bigint, friend_count bigint"
+    ADDS = Table(
+        "adds", key="change_id bigint", values="user_id bigint, friend_id bigint, changed_at timestamp", append_only=True
     )
-    tables = (ADDS, BURSTS)
+    SESSIONS = Table("sessions", key=_SESSION_KEY, values=_SESSION, found_by=("user_id",))
+    # The same rows twice: to ask whether a session has a friend, and to fetch all that it has.
+    FRIENDS = Table("friends", key="session_id bigint, friend_id bigint", append_only=True)
+    FRIEND_LISTS = Table("friend_lists", key=FRIENDS.key, append_only=True, found_by=("session_id",))
+    BURSTS = Table("bursts", key=_SESSION_KEY, values=_SESSION)
+    tables = (ADDS, SESSIONS, FRIENDS, FRIEND_LISTS, BURSTS)
 
     def __init__(
         self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=5), min_friends: int = 20
@@ -135,44 +144,64 @@ class AddBursts(IncrementalJob):
         self._min_friends = min_friends
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        users = batch.insert_new(ADDS, friend_adds(rows)).select("user_id")
-        history = stage(batch.lookup(ADDS, users))
-        bursts = self._bursts(history.rows, HotKeys.find(history.rows, "user_id", at_most=history.count))
-        keys = list(self.BURSTS.keys)
-        revised = bursts.join(batch.lookup(self.BURSTS, users).select(keys), keys, "full_outer")
-        batch.write(self.BURSTS, revised, remove=F.col("add_count").isNull())
-
-    def _bursts(self, adds: DataFrame, busy: HotKeys) -> DataFrame:
-        """No session ends inside a time slot of one gap, so only slots, not adds, go through a user's window."""
-        slotted = adds.withColumn("slot", period_number("changed_at", self._max_gap))
-        timeline = Window.partitionBy("user_id").orderBy("slot")
-        pause = _elapsed(F.lag("slot_end").over(timeline), "slot_start")
+        adds = batch.insert_new(self.ADDS, friend_adds(rows))
+        adds = adds.withColumn("slot", period_number("changed_at", self._max_gap))
+        spans = materialize(self._joined_spans(adds, batch.lookup(self.SESSIONS, adds.select("user_id"))))
+        absorbed = spans.where(F.col("session_id") != F.col("heir"))
+
+        slots = spans.select("user_id", "slot", "heir").dropna()
+        added = HotKeys.find(adds, "user_id", "slot").join(adds, slots, ["user_id", "slot"])
+        inherited = self._friends_of(batch, absorbed.select("session_id", "heir"))
+        offered = union_all(added, inherited).select("heir", "friend_id").toDF(*self.FRIENDS.keys)
+        gains = batch.insert_new(self.FRIENDS, offered)
+        batch.write(self.FRIEND_LISTS, gains)
+
+        own_friends = F.when(F.col("session_id") == F.col("heir"), F.col("friend_count"))
+        one_each = gains.select(F.col("session_id").alias("heir"), F.lit(1).alias("friend_count"))
         sessions = (
-            slotted.groupBy("user_id", "slot")
+            union_all(spans.withColumn("friend_count", own_friends), one_each)
+            .groupBy("heir")
             .agg(
-                F.min("changed_at").alias("slot_start"),
-                F.max("changed_at").alias("slot_end"),
-                F.count("*").alias("adds"),
+                *[F.min(name).alias(name) for name in ("user_id", "first_at")],
+                F.max("last_at").alias("last_at"),
+                *[F.sum(name).alias(name) for name in ("add_count", "friend_count")],
             )
-            .withColumn("opens", pause.isNull() | (pause > microseconds(self._max_gap)))
-            .withColumn("first_at", F.max(F.when(F.col("opens"), F.col("slot_start"))).over(timeline))
-            .withColumn("adds", F.sum("adds").over(Window.partitionBy("user_id", "first_at")))
-            .where(F.col("adds") >= self._min_friends)
-            .select("user_id", "slot", "first_at")
         )
+        changed = stage(union_all(sessions.withColumn("session_id", F.col("heir")), absorbed))
+        is_gone, is_burst = F.col("session_id") != F.col("heir"), F.col("friend_count") >= self._min_friends
+        batch.write(self.SESSIONS, changed.rows, is_gone, at_most=changed.count)
+        batch.write(self.BURSTS, changed.rows.where(is_burst), is_gone)
+
+    def _joined_spans(self, adds: DataFrame, sessions: DataFrame) -> DataFrame:
+        """The time slots of new adds and the stored sessions that they touch, each with the session id of its ``heir``.
+
+        No session ends inside a slot of one gap, so only slots, not adds, go through a user's window.
+        """
+        slots = adds.groupBy("user_id", "slot").agg(
+            F.min("changed_at").alias("first_at"),
+            F.max("changed_at").alias("last_at"),
+            F.count("*").alias("add_count"),
+            F.min("change_id").alias("new_id"),
+        )
+        timeline = Window.partitionBy("user_id").orderBy("first_at", "slot")
+        pause = _elapsed(F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)), "first_at")
+        joined = Window.partitionBy("user_id", "opened_at")
+        largest = F.max(F.struct("friend_count", "session_id")).over(joined)["session_id"]
         return (
-            busy.join(slotted, sessions, ["user_id", "slot"])
-            .groupBy("user_id", "first_at")
-            .agg(
-                F.max("changed_at").alias("last_at"),
-                F.count("*").alias("add_count"),
-                F.count_distinct("friend_id").alias("friend_count"),
-            )
-            .where(F.col("friend_count") >= self._min_friends)
+            union_all(slots, sessions)
+            .withColumn("opens", pause.isNull() | (pause > microseconds(self._max_gap)))
+            .withColumn("opened_at", F.max(F.when(F.col("opens"), F.col("first_at"))).over(timeline))
+            .withColumns({"new_id": F.min("new_id").over(joined), "heir": largest})
+            .dropna(subset=["new_id"])
+            .withColumn("heir", F.coalesce("heir", "new_id"))
         )
 
+    def _friends_of(self, batch: Batch, sessions: DataFrame) -> DataFrame:
+        friends = batch.lookup(self.FRIEND_LISTS, sessions.select("session_id"))
+        return join_counted(friends, sessions, sessions.count(), "session_id")
+
     def result(self) -> DataFrame:
-        return self.read(self.BURSTS)
+        return self.read(self.BURSTS).drop("session_id")
 
 
 class TrendingUsers(IncrementalJob):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithgraph.maintenance.changes import valid_friend_changes
 from kithgraph.maintenance.friend_ages import average_of_totals
 from kithgraph.maintenance.job import IncrementalJob
-from kithgraph.maintenance.listings import LISTINGS, StoredListings, merge_listing_changes
+from kithgraph.maintenance.listings import LISTINGS, StoredListings, StoredSharedCounts, merge_listing_changes
 from kithgraph.operators.edges import (
     LISTING,
     PAIR,
@@ -24,7 +24,7 @@ from kithgraph.operators.edges import (
 )
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import known_ages
-from kithgraph.operators.top_pairs import search_top_pairs
+from kithgraph.operators.shared import top_shared_pairs
 from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.scratch import materialize, stage
 from kithgraph.plans.union import union_all
@@ -85,47 +85,40 @@ class FriendCounts(StoredListings):
         return self.read(self.COUNTS).where(F.col("mentions") > 0).drop("mentions")
 
 
-class TopPairs(StoredListings):
+class TopPairs(StoredSharedCounts):
     """The ``k`` pairs with the most shared friends, published after every batch of friend changes.
 
-    A removal can lift any runner-up into the top, but only among users with long enough lists. So the
-    job keeps the list sizes current, and a batch fetches and intersects just the longest lists.
+    The counts move by what each batch changes. A removal can lift any runner-up into the top, so they are
+    also filed by their number of binary digits, and publishing reads only the highest few of those tiers.
     """
 
-    SIZES = Table("list_sizes", key="user_id bigint", values="list_size bigint")
+    TIERS = Table("tiers", key="digits int, user_a bigint, user_b bigint", values="shared_count bigint", found_by=("digits",))
+    TIER_SIZES = Table("tier_sizes", key="digits int", values="pairs bigint")
     TOP = Table(
         "top_pairs",
         key="batch_id bigint, position int",
         values="user_a bigint, user_b bigint, shared_count bigint",
         append_only=True,
     )
-    tables = (LISTINGS, SIZES, TOP)
+    tables = (*StoredSharedCounts.tables, TIERS, TIER_SIZES, TOP)
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
         super().__init__(spark, folder)
         self._k = k
 
-    def _load(self, batch: Batch, edges: DataFrame) -> None:
-        super()._load(batch, edges)
-        batch.accumulate(self.SIZES, self._tally(batch.read(LISTINGS), sign=1))
-        self._publish(batch)
-
-    def update(self, batch: Batch, rows: DataFrame) -> None:
-        edited = merge_listing_changes(batch, rows)
-        replaced = self.store.state().lookup(LISTINGS, edited.select(LISTING))
-        batch.accumulate(self.SIZES, self._tally(edited, sign=1).union(self._tally(replaced, sign=-1)))
-        self._publish(batch)
-
-    @staticmethod
-    def _tally(listings: DataFrame, sign: int) -> DataFrame:
-        return listings.where("present").select("user_id", F.lit(sign).alias("list_size"))
-
-    def _publish(self, batch: Batch) -> None:
-        def lists_of(users: DataFrame) -> DataFrame:
-            return batch.lookup(LISTINGS, users).where("present")
+    def _store_counts(self, batch: Batch, moved: DataFrame) -> None:
+        super()._store_counts(batch, moved)
+        before, after = (F.when(F.col(name) > 0, F.length(F.bin(name))) for name in ("count_before", "shared_count"))
+        moves = moved.select("*", F.stack(F.lit(2), before, F.lit(-1), after, F.lit(1)).alias("digits", "pairs"))
+        moves, leaves = moves.dropna(subset=["digits"]), F.col("pairs") < 0
+        batch.write(self.TIERS, moves.where(~(leaves & before.eqNullSafe(after))), leaves, at_most=2 * moved.count())
+        batch.accumulate(self.TIER_SIZES, moves)
 
-        top = search_top_pairs(batch.read(self.SIZES), lists_of, self._k)
-        batch.write(self.TOP, top.withColumn("batch_id", F.lit(batch.batch_id)))
+        # The window runs over at most 63 tiers.
+        higher_pairs = F.sum("pairs").over(Window.orderBy(F.desc("digits"))) - F.col("pairs")
+        tiers = batch.read(self.TIER_SIZES).withColumn("higher", higher_pairs).where(F.col("higher") < self._k)
+        top = top_shared_pairs(batch.lookup(self.TIERS, tiers.select("digits")), self._k)
+        batch.write(self.TOP, top.withColumn("batch_id", F.lit(batch.batch_id)), at_most=self._k)
 
     def result(self) -> DataFrame:
         """The pairs that were published last. `TOP` also holds those of earlier batches."""
@@ -157,7 +150,7 @@ class PairLookups(IncrementalJob):
     """Answers a stream of requests for two users' shared friends against fixed friend lists, each request once.
 
     ``outcome`` is ``invalid`` if an id is missing, ``unknown`` if neither user lists anybody, and
-    otherwise ``answered``. The lists are indexed once, and each batch takes out only those it needs.
+    otherwise ``answered``. The lists are indexed once, and each batch reads only the buckets it needs.
     """
 
     REQUESTS = Table("requests", key="request_id bigint", values="user_a bigint, user_b bigint", append_only=True)
@@ -166,7 +159,7 @@ class PairLookups(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str, network: Network):
         super().__init__(spark, folder)
-        self._index = network.listing_index
+        self._index_of = network.listing_index.for_lookups()
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         requests = batch.insert_new(self.REQUESTS, rows)
@@ -174,7 +167,7 @@ class PairLookups(IncrementalJob):
         asked = requests.where(complete).select("request_id", *ordered_pair(*PAIR))
         users, hot = requested_users(asked)
 
-        index = self._index.restricted(users.rows, users.count)
+        index = self._index_of(users.rows, users.count)
         counts = index.overlap(canonical_pairs(asked), hot).counts().where(F.col("size_a") + F.col("size_b") > 0)
         outcome = F.when(F.col("shared_count").isNull(), "unknown").otherwise("answered")
         answers = hot.join_on_pair(asked, counts, PAIR, "left").withColumn("outcome", outcome)

@@ -7,13 +7,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from kithgraph import settings
 from kithgraph.maintenance.erasure import closed_accounts, erase_accounts
 from kithgraph.maintenance.friend_ages import StoredFriendAges
 from kithgraph.maintenance.listings import StoredListings, StoredSharedCounts
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
 from kithgraph.sources.store import BatchStore, Table
-from tests.builders import edges_of, friend_changes, network_of, rows, table
+from tests.builders import edges_of, friend_changes, network_of, rows, session_settings, table
 from tests.compare import assert_matches_sql
 
 TOTALS = Table("totals", key="id bigint", values="amount bigint")
@@ -68,6 +69,21 @@ def test_snapshots_bound_the_parts_that_a_read_merges(spark, tmp_path):
     assert len({path.rsplit("/", 1)[0] for path in totals.inputFiles()}) == 2
 
 
+def test_ten_keys_read_few_files_and_small_batches_never_rewrite_the_bulk(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), [TOTALS], snapshot_every=2)
+    with session_settings(spark, {settings.BUCKET_ROWS.key: "100"}):
+        store.commit(0, lambda batch: batch.write(TOTALS, spark.range(10_000).withColumn("amount", F.lit(1))))
+    bulk = set(store.state().read(TOTALS).inputFiles())
+    store.commit(1, lambda batch: batch.write(TOTALS, table(spark, AMOUNTS, [(0, 0)]), remove=F.lit(True)))
+    for batch_id in (2, 3):
+        store.commit(batch_id, lambda batch: batch.accumulate(TOTALS, table(spark, AMOUNTS, [(1_000, 1)])))
+
+    found = store.state().lookup(TOTALS, spark.range(0, 10_000, 1_000).select(F.col("id").cast("int")))
+    assert rows(found) == [(1_000, 3), *((key, 1) for key in range(2_000, 10_000, 1_000))]
+    assert len(bulk.intersection(found.inputFiles())) <= 10 < len(bulk) / 10
+    assert len(set(store.state().read(TOTALS).inputFiles()) - bulk) == 1
+
+
 def test_a_late_change_never_undoes_a_newer_one(spark, tmp_path):
     listings = StoredListings(spark, str(tmp_path))
     listings.initialize(edges_of(spark, {1: [2, 3, None]}))
@@ -87,6 +103,14 @@ def test_a_log_that_has_grown_is_resumed_where_it_stopped(spark, tmp_path):
     assert len(list((tmp_path / "commits").glob("batch_*"))) == 4
 
 
+def test_rows_received_at_the_last_instant_are_taken_without_waiting_for_later_ones(spark, tmp_path):
+    log, listings = [(1, 1, 2, "add", 5), (2, 1, 3, "add", 5)], StoredListings(spark, str(tmp_path))
+    for known in (log[:1], log, log):
+        listings.apply_log(friend_changes(spark, known))
+    assert rows(listings.result(), "friend_id") == [(2,), (3,)]
+    assert len(list((tmp_path / "commits").glob("batch_*"))) == 2
+
+
 def test_refreshed_counts_equal_fresh_ones_and_stay_so_when_changes_are_applied_again(spark, odd_dir, tmp_path):
     data, counts = Inputs(spark, odd_dir), StoredSharedCounts(spark, str(tmp_path))
     counts.initialize(data.friend_edges)
@@ -96,15 +120,15 @@ def test_refreshed_counts_equal_fresh_ones_and_stay_so_when_changes_are_applied_
     assert rows(counts.changes_since(0)) == []
 
 
-def test_recounting_only_near_the_edits_misses_no_pair(spark, odd_dir, tmp_path, everything_is_hot):
-    data, counts = Inputs(spark, odd_dir), StoredSharedCounts(spark, str(tmp_path), recount_all_above=1.0)
+def test_shifting_counts_batch_by_batch_misses_no_pair(spark, odd_dir, tmp_path, everything_is_hot):
+    data, counts = Inputs(spark, odd_dir), StoredSharedCounts(spark, str(tmp_path))
     counts.initialize(data.friend_edges)
     counts.apply_log(data.friend_changes, timedelta(weeks=1))
     assert_matches_sql(counts.result(), over_tables("SELECT * FROM shared_counts_after"), odd_dir)
 
 
 def test_two_users_dropping_their_shared_friend_at_once_lose_their_count(spark, tmp_path, everything_is_hot):
-    counts = StoredSharedCounts(spark, str(tmp_path), recount_all_above=1.0)
+    counts = StoredSharedCounts(spark, str(tmp_path))
     counts.initialize(edges_of(spark, {1: [2, 3, *range(100, 120)], 2: [1, 3, *range(200, 220)], 4: [5, 6], 5: [4, 6]}))
     assert rows(counts.result()) == [(1, 2, 1), (4, 5, 1)]
     counts.apply(friend_changes(spark, [(1, 1, 3, "remove", 0), (2, 2, 3, "remove", 0)]), 0)
