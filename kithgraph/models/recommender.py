@@ -1,8 +1,8 @@
 """Friend suggestions from a model of whom users actually went on to add.
 
-Two users are the closer the more go-betweens they have, and the fewer friends those have. The weight
-of a go-between falls to zero at 1,000 friends, since knowing a public figure makes nobody an
-acquaintance. Every unlisted user of positive closeness is scored; there is no shortlist.
+Two users are the closer the more go-betweens they have, and the fewer friends those have. Every common
+friend counts, however many friends they have. All pairs with an ordinary common friend are scored. The
+friends of a celebrity are too many to pair up, so each of them meets those most alike in home and age.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from kithgraph.models.features import age_likeness, profile_traits, same
 from kithgraph.models.training import fit_classifier, with_probability
 from kithgraph.operators.edges import LISTING, PAIR, drop_self_loops, listed_others, select_users, tie_sides
 from kithgraph.operators.network import Network
-from kithgraph.operators.suggestions import pair_up, to_spokes
-from kithgraph.plans.ranking import sort_descending, top_per_group
+from kithgraph.operators.suggestions import common_celebrities, is_celebrity, pair_up, to_spokes, with_celebrities
+from kithgraph.plans.ordered import OrderedGroups, join_front_seats
+from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import materialize
+from kithgraph.plans.union import union_all
 
 SUGGESTION_FEATURES = ("log_closeness", "log_shared", "same_city", "age_likeness")
 
-_PUBLIC_FIGURE_FRIENDS = 1_000
+# The friends of a celebrity are introduced to each other in groups of this size.
+_TABLE_SEATS = 16
 
 
 def train_recommender(
@@ -38,11 +41,9 @@ def train_recommender(
     is_recent = _in_last_days(network.edges, recent_share, enough_listings)
     past, recent = Network(network.edges.where(~is_recent)), materialize(listed_others(network.edges.where(is_recent)))
 
-    spokes = _spokes(past, profiles)
-    met = pair_up(select_users(spokes, recent, past.hubs), spokes).where(F.col("user_a") != F.col("user_b"))
-    candidates = _with_features(met).join(past.listings.toDF(*PAIR), PAIR, "left_anti")
+    candidates = candidate_features(past, profiles, recent).join(past.listings.toDF(*PAIR), PAIR, "left_anti")
     labelled = candidates.join(recent.toDF(*PAIR).withColumn("label", F.lit(True)), PAIR, "left")
-    return fit_classifier(materialize(labelled.fillna(False, ["label"])), SUGGESTION_FEATURES)
+    return fit_classifier(materialize(labelled.fillna(False, ["label"])), SUGGESTION_FEATURES, rising=True)
 
 
 def recommend_friends(
@@ -50,23 +51,19 @@ def recommend_friends(
 ) -> DataFrame:
     """Up to ``k`` candidates by ``score`` for each user who lists at least ``min_list_size`` others.
 
-    A user who is close to nobody new is offered the most listed users instead, with score 0.
+    A user who is close to nobody new is offered the most listed users whom they don't list yet, with score 0.
     """
-    spokes = _spokes(network, profiles)
-    # The features are the same from both sides, so each pair is scored once.
-    pairs = _with_features(pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b")))
+    pairs = candidate_features(network, profiles)
     scored = with_probability(model, pairs, "score").select(*PAIR, "score").join(network.ties, PAIR, "left")
     unlisted = tie_sides(scored).where(~F.col("lists").eqNullSafe(True))
-    users = network.degrees.where(F.col("lists_count") >= min_list_size).select("user_id")
+    users = network.degrees.where(F.col("lists_count") >= min_list_size).select("user_id", "lists_count")
     suggested = materialize(_best(unlisted, k).join(users, "user_id", "left_semi"))
 
-    by_popularity = sort_descending(network.degrees, "listed_by_count", ["user_id"])
-    most_listed = [F.lit(row.user_id) for row in by_popularity.take(k)]
-    fallbacks = (
-        users.join(suggested.where(F.col("position") == 1), "user_id", "left_anti")
-        .withColumn("friend_id", F.explode(F.array(*most_listed).cast("array<bigint>")))
-        .join(network.listings, LISTING, "left_anti")
-    )
+    lonely = users.join(suggested.where(F.col("position") == 1), "user_id", "left_anti")
+    popularity = network.degrees.select("user_id", -F.col("listed_by_count")).toDF("friend_id", "fewer")
+    most_listed = OrderedGroups.whole(popularity, ["fewer", "friend_id"]).numbered("seat").rows
+    offered = join_front_seats(lonely, most_listed, [], F.col("lists_count") + k + 1)
+    fallbacks = offered.join(network.listings, LISTING, "left_anti")
     return suggested.unionByName(_best(drop_self_loops(fallbacks).withColumn("score", F.lit(0.0)), k))
 
 
@@ -87,22 +84,44 @@ def _in_last_days(edges: DataFrame, share: float, enough: int) -> Column:
     return (day >= F.lit(first_day)).eqNullSafe(True)
 
 
-def _spokes(network: Network, profiles: DataFrame) -> DataFrame:
-    users = network.friend_counts.select("user_id").join(profile_traits(profiles).drop("state"), "user_id", "left")
-    return to_spokes(network, users, network.friend_counts.where(F.col("friend_count") < _PUBLIC_FIGURE_FRIENDS))
-
+def candidate_features(network: Network, profiles: DataFrame, of_users: DataFrame | None = None) -> DataFrame:
+    """The `SUGGESTION_FEATURES` of the candidate pairs, which are the same from both sides.
 
-def _with_features(met: DataFrame) -> DataFrame:
-    # Whole millionths add up to the same sum in any order, which keeps ties between candidates stable.
-    weight = F.ceil(1e6 * (1 / F.col("friend_count") - 1 / _PUBLIC_FIGURE_FRIENDS))
+    Each pair comes once, or with ``of_users`` once for each of its users who is among those, as ``user_a``.
+    """
+    traits = profile_traits(profiles).drop("state")
+    users = materialize(with_celebrities(network).drop("friend_count").join(traits, "user_id", "left"))
+
+    def meetings(spokes: DataFrame) -> DataFrame:
+        if of_users is None:
+            return pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b"))
+        return pair_up(select_users(spokes, of_users, network.hubs), spokes).where(F.col("user_a") != F.col("user_b"))
+
+    ordinary = to_spokes(network, users, network.friend_counts.where(~is_celebrity(network)))
+    fans = to_spokes(network, users, network.friend_counts.where(is_celebrity(network)))
+    seated = OrderedGroups.of(fans, ["friend_id"], ["city", "born", "user_id"], network.hubs).numbered("seat").rows
+    # Each group poses as a go-between of its own, which adds nothing to the evidence.
+    group = F.xxhash64("friend_id", F.floor(F.col("seat") / _TABLE_SEATS))
+    tables = seated.withColumns({"friend_id": group, "friend_count": F.lit(_TABLE_SEATS)}).drop("seat")
+    met = union_all(meetings(ordinary).withColumn("weight", _weight(F.col("friend_count"))), meetings(tables))
+
+    def celebrity_weight(total: Column, celebrity: Column) -> Column:
+        return total + _weight(F.element_at("fan_counts_a", F.array_position("celebrities_a", celebrity).cast("int")))
+
+    via_celebrities = F.max(F.aggregate(common_celebrities(), F.lit(0).cast("bigint"), celebrity_weight))
     return met.groupBy(PAIR).agg(
-        F.log(F.sum(weight) / 1e6).alias("log_closeness"),
-        F.log(F.count("*")).alias("log_shared"),
+        F.log((F.zeroifnull(F.sum("weight")) + via_celebrities) / 1e9).alias("log_closeness"),
+        F.log(F.count("weight") + F.max(F.size(common_celebrities()))).alias("log_shared"),
         F.max(same("city")).alias("same_city"),
         F.max(age_likeness()).alias("age_likeness"),
     )
 
 
+def _weight(friend_count: Column) -> Column:
+    """Whole billionths add up to the same sum in any order, which keeps ties between candidates stable."""
+    return F.ceil(1e9 / friend_count)
+
+
 def _best(candidates: DataFrame, k: int) -> DataFrame:
     named = candidates.select("user_id", F.col("friend_id").alias("candidate_id"), "score")
     best = top_per_group(named, ["user_id"], [F.desc("score"), "candidate_id"], k)

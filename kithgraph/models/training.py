@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,21 @@ from pyspark.sql import functions as F
 _REGULARIZATION = 1e-4
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Logistic regression of the boolean ``label`` on the non-null ``features``."""
-    return _fit(LogisticRegression(regParam=_REGULARIZATION, maxIter=25, tol=1e-4), examples, features, [0.0, 1.0])
+def fit_classifier(examples: DataFrame, features: Sequence[str], rising: bool = False) -> PipelineModel:
+    """Logistic regression of the boolean ``label`` on the non-null ``features``. With ``rising``, none counts against it."""
+    regression = LogisticRegression(regParam=_REGULARIZATION, maxIter=25, tol=1e-4)
+    if rising:
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
+    return _fit(regression, examples, features, [0.0, 1.0])
 
 
 def fit_regressor(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Least squares, without intercept, of the numeric ``label`` on the non-null ``features``, in one pass."""
-    regression = LinearRegression(regParam=_REGULARIZATION, fitIntercept=False, solver="normal")
-    return _fit(regression, examples, features, [0.0])
+    """Huber regression, without intercept, of the numeric ``label`` on the non-null ``features``.
+
+    Large errors count in proportion and not squared, so outliers need not be removed.
+    """
+    regression = LinearRegression(loss="huber", regParam=_REGULARIZATION, fitIntercept=False, maxIter=40, tol=1e-6)
+    return _fit(regression, examples, features, [-1.0, 1.0])
 
 
 def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: list[float]) -> PipelineModel:

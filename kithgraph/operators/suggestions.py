@@ -1,12 +1,13 @@
 """People you may know: each user's best candidates by the number of common friends, exactly.
 
 Pairing up the friends of every user is out of the question for a *celebrity* with millions of them.
-So only the friends of ordinary users are paired up, and every user carries a bit mask of the
-celebrities they are friends with, which adds the common celebrities to the count afterwards.
+So only the friends of ordinary users are paired up, and every user carries the array of celebrities
+they are friends with, which adds the common celebrities to the count afterwards.
 
 That misses the pairs who have nothing but celebrities in common. Among those, ties go to the smaller
 id, so only the first few members of each *club* (everybody who is friends with a given set of
 celebrities) can make anybody's list. They are added as candidates, which keeps the result exact.
+Users with the very same celebrities form a *circle*, and are handled as one until the last step.
 """
 
 from __future__ import annotations
@@ -14,18 +15,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.ids import no_ids
 from kithgraph.operators.edges import LISTING, PAIR, both_ways, ordered_pair
 from kithgraph.operators.network import Network
-from kithgraph.plans.hot_keys import HotKeys, salted_join
-from kithgraph.plans.ordered import OrderedGroups
-from kithgraph.plans.ranking import sort_descending, top_per_group
-from kithgraph.plans.scratch import materialize, stage
-from kithgraph.settings import CELEBRITY_FRIENDS, LIST_BLOCK_SIZE
+from kithgraph.plans.hot_keys import HotKeys, join_counted, tiled_join
+from kithgraph.plans.ordered import OrderedGroups, join_front_seats
+from kithgraph.plans.ranking import top_per_group
+from kithgraph.plans.scratch import Staged, materialize, stage
+from kithgraph.plans.union import union_all
+from kithgraph.settings import CELEBRITY_FRIENDS
+
+
+def is_celebrity(network: Network) -> Column:
+    """Whether a ``friend_count`` is too high for those friends to be paired up one by one."""
+    return F.col("friend_count") > CELEBRITY_FRIENDS.get(network.spark)
+
+
+def with_celebrities(network: Network) -> DataFrame:
+    """`friend_counts` with the sorted ids of the ``celebrities`` among those friends, and their ``fan_counts``."""
+    famous = stage(network.friend_counts.where(is_celebrity(network)).toDF("friend_id", "fans"))
+    known = F.sort_array(F.collect_list(F.when(F.col("fans").isNotNull(), F.struct("friend_id", "fans"))))
+    return (
+        join_counted(network.friends, famous.rows, famous.count, "friend_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("friend_count"),
+            known["friend_id"].alias("celebrities"),
+            known["fans"].alias("fan_counts"),
+        )
+    )
+
 
-# At most 2**12 distinct masks are collected. Any further celebrities are paired up like ordinary
-# users, block by block across many tasks.
-_MAX_CELEBRITIES = 12
-_SEATS_PER_ROW = 1024
+def common_celebrities() -> Column:
+    both_have_some = (F.size("celebrities_a") > 0) & (F.size("celebrities_b") > 0)
+    return F.when(both_have_some, F.array_intersect("celebrities_a", "celebrities_b")).otherwise(no_ids())
 
 
 def to_spokes(network: Network, users: DataFrame, go_betweens: DataFrame) -> DataFrame:
@@ -35,35 +58,20 @@ def to_spokes(network: Network, users: DataFrame, go_betweens: DataFrame) -> Dat
 
 
 def pair_up(left_spokes: DataFrame, right_spokes: DataFrame) -> DataFrame:
-    """One row per ``user_a`` and ``user_b`` who meet at a go-between, with their columns suffixed likewise.
-
-    A go-between with many friends is tiled, so that a task pairs only one block of them with the rest.
-    """
-    go_between = ["friend_id", "friend_count"]
+    """One row per ``user_a`` and ``user_b`` who meet at a go-between, with their columns suffixed likewise."""
 
     def suffixed(spokes: DataFrame, suffix: str) -> DataFrame:
-        names = {name: name + suffix for name in spokes.drop(*go_between).columns}
+        names = {name: name + suffix for name in spokes.drop("friend_id", "friend_count").columns}
         return spokes.withColumnsRenamed(names | {"user_id": "user" + suffix})
 
-    tiles = F.ceil(F.col("friend_count") / LIST_BLOCK_SIZE.get(left_spokes.sparkSession))
-    return salted_join(suffixed(left_spokes, "_a"), suffixed(right_spokes, "_b"), go_between, tiles)
+    return tiled_join(suffixed(left_spokes, "_a"), suffixed(right_spokes, "_b"), ["friend_id"], "friend_count")
 
 
 def friend_suggestions(network: Network, k: int = 10, min_shared: int = 3) -> DataFrame:
     """For each user, the ``k`` unlisted users with the most common friends, who must be at least ``min_shared``."""
-    famous = network.friend_counts.where(F.col("friend_count") > CELEBRITY_FRIENDS.get(network.spark))
-    celebrities = [row.user_id for row in sort_descending(famous, "friend_count", ["user_id"]).take(_MAX_CELEBRITIES)]
-    masks = _celebrity_masks(network, celebrities, min_shared)
-
-    spokes = to_spokes(network, masks, network.friend_counts.where(~F.col("user_id").isin(celebrities)))
-    met = pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b"))
-    candidates = met.select(*PAIR, _common_celebrities(), F.lit(1).alias("ordinary"))
-    clubs = _clubs(masks, min_shared) if len(celebrities) >= min_shared else []
-    if clubs:
-        candidates = candidates.unionByName(_pairs_via_clubs(network, masks, clubs, k))
-
     counted = (
-        candidates.groupBy(PAIR)
+        suggestion_candidates(network, k, min_shared)
+        .groupBy(PAIR)
         .agg((F.max("celebrities") + F.sum("ordinary")).alias("shared_count"))
         .where(F.col("shared_count") >= min_shared)
     )
@@ -72,44 +80,78 @@ def friend_suggestions(network: Network, k: int = 10, min_shared: int = 3) -> Da
     return best.select("user_id", "position", F.col("friend_id").alias("candidate_id"), "shared_count")
 
 
-def _common_celebrities() -> Column:
-    return F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))).alias("celebrities")
+def suggestion_candidates(network: Network, k: int, min_shared: int) -> DataFrame:
+    """Pairs with their number of common ``celebrities``: once per ``ordinary`` common friend, and from the clubs."""
+    able = with_celebrities(network).where(F.col("friend_count") >= min_shared)
+    is_fan = F.size("celebrities") >= min_shared
+    users = stage(able.select("user_id", "celebrities"), fans=F.count_if(is_fan))
 
+    spokes = to_spokes(network, users.rows, network.friend_counts.where(~is_celebrity(network)))
+    met = pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b"))
+    candidates = met.select(*PAIR, F.size(common_celebrities()).alias("celebrities"), F.lit(1).alias("ordinary"))
+    if not users.metrics["fans"]:
+        return candidates
+    # So many of a user's best matches are sure to hold k who are neither listed nor the user.
+    needs = network.degrees.select("user_id", (F.col("lists_count") + k + 1).alias("need"))
+    fans = stage(users.rows.where(is_fan).join(needs, "user_id"))
+    return candidates.unionByName(_best_by_celebrities(fans, min_shared).withColumn("ordinary", F.lit(0)))
 
-def _celebrity_masks(network: Network, celebrities: list[int], min_shared: int) -> DataFrame:
-    """``user_id`` and ``mask`` of the users with enough friends to take part."""
-    bits = (F.when(F.col("friend_id") == celebrity, 1 << bit).otherwise(0) for bit, celebrity in enumerate(celebrities))
-    users = network.friends.groupBy("user_id").agg(
-        F.count("*").alias("friend_count"), F.bit_or(sum(bits, F.lit(0))).alias("mask")
-    )
-    return materialize(users.where(F.col("friend_count") >= min_shared).drop("friend_count"))
-
-
-def _clubs(masks: DataFrame, min_shared: int) -> list[int]:
-    """The sets of celebrities, as masks, that two users can have in common and that suffice on their own."""
-    seen = [row.mask for row in masks.where(F.bit_count("mask") >= min_shared).select("mask").distinct().collect()]
-    return sorted({x & y for x in seen for y in seen if (x & y).bit_count() >= min_shared})
-
-
-def _pairs_via_clubs(network: Network, masks: DataFrame, clubs: list[int], k: int) -> DataFrame:
-    """Pair each member of a club with its first members by id, enough of them to leave ``k`` unlisted others."""
-    own_clubs = F.filter(F.lit(clubs), lambda club: club.bitwiseAND(F.col("mask")) == club)
-    members = masks.withColumn("club", F.explode(own_clubs))
-    seated = OrderedGroups.whole(members, ["club", "user_id"]).within("club").numbered("seat").rows
-
-    # A celebrity needs millions of seats, so the range is cut up and shuffled before it is spelled out.
-    last_seat, first_seat = F.col("lists_count") + k + 1, F.col("first_seat")
-    wanted = stage(
-        members.join(network.degrees, "user_id")
-        .withColumn("first_seat", F.explode(F.sequence(F.lit(1), last_seat, F.lit(_SEATS_PER_ROW))))
-        .repartition("user_id", "first_seat")
-        .select(
-            *members.columns,
-            F.explode(F.sequence(first_seat, F.least(first_seat + _SEATS_PER_ROW - 1, last_seat))).alias("seat"),
+
+def _seat(rows: Staged, group: str, *order: str) -> DataFrame:
+    crowded = HotKeys.find(rows.rows, group, at_most=rows.count)
+    return OrderedGroups.of(rows.rows, [group], order, crowded).numbered("seat").rows
+
+
+def _best_by_celebrities(fans: Staged, min_shared: int) -> DataFrame:
+    """Pair each fan with the ``need`` users who share the most celebrities with them, smaller ids first."""
+    circles = stage(
+        fans.rows.groupBy("celebrities").agg(
+            F.min("user_id").alias("circle"), F.count("*").alias("members"), F.max("need").alias("need")
         )
     )
-    front_seats = HotKeys.find(wanted.rows, "club", "seat", at_most=wanted.count)
-    members_a = wanted.rows.withColumnsRenamed({"user_id": "user_a", "mask": "mask_a"})
-    members_b = seated.withColumnsRenamed({"user_id": "user_b", "mask": "mask_b"})
-    pairs = front_seats.join(members_a, members_b, ["club", "seat"]).where(F.col("user_a") != F.col("user_b"))
-    return pairs.select(*ordered_pair(*PAIR), _common_celebrities(), F.lit(0).alias("ordinary"))
+    large_circles = HotKeys.find(fans.rows, "celebrities", at_most=fans.count)
+    members = stage(large_circles.join(fans.rows, circles.rows.select("celebrities", "circle"), "celebrities"))
+
+    partners = _seat(members, "circle", "user_id").select("circle", "seat", "user_id").toDF("partner", "seat", "friend_id")
+    matches = join_front_seats(_partner_circles(circles, min_shared), partners, ["partner"], F.least("need", "members"))
+    matches = stage(matches.select("circle", "friend_id", (-F.col("common")).alias("fewer")))
+    match_counts = matches.rows.groupBy("circle").count()
+
+    askers = HotKeys.find(members.rows, "circle", at_most=members.count).join(members.rows, match_counts, "circle")
+    ranked = _seat(matches, "circle", "fewer", "friend_id")
+    best = join_front_seats(askers.drop("celebrities"), ranked, ["circle"], F.least("need", "count"))
+    others = best.where(F.col("user_id") != F.col("friend_id"))
+    return others.select(*ordered_pair(*LISTING), (-F.col("fewer")).alias("celebrities"))
+
+
+def _partner_circles(circles: Staged, min_shared: int) -> DataFrame:
+    """For each ``circle``, every ``partner`` circle that can hold one of its best matches, and what they have in ``common``.
+
+    Clubs grow by one celebrity at a time. In a large club a circle meets only the first few others, and goes
+    on to the larger sets. A club is paired in full, and grows no further, as soon as that is the lesser work.
+    """
+    rest, need, circle_count = F.col("rest"), F.col("need"), F.col("circle_count")
+    growing, found = circles.rows.withColumns({"club": no_ids(), "rest": F.col("celebrities")}), []
+    while True:
+        clubs = stage(
+            growing.select("*", F.posexplode(rest).alias("at", "next"))
+            .withColumn("club", F.array_append("club", F.col("next")))
+            .withColumn("rest", F.slice(rest, F.col("at") + 2, F.size(rest)))
+            .where(F.size("club") + F.size(rest) >= min_shared)
+            .select(*circles.rows.columns, "club", rest)
+        )
+        if not clubs.count:
+            return union_all(*found).where(F.col("common") >= min_shared).distinct()
+
+        work_ahead = F.avg(need * F.pow(2, F.size(rest)))
+        sizes = clubs.rows.groupBy("club").agg(F.count("*").alias("circle_count"), work_ahead.alias("work_ahead"))
+        sized = materialize(HotKeys.find(clubs.rows, "club", at_most=clubs.count).join(clubs.rows, sizes, "club"))
+        is_small = circle_count <= F.col("work_ahead")
+        seats = F.when(is_small, circle_count).when(F.size("club") >= min_shared, F.least(need, circle_count))
+
+        askers = sized.select("club", "circle", need, F.col("celebrities").alias("celebrities_a"), seats.alias("seats"))
+        seated = _seat(clubs, "club", "circle").select("club", "seat", "members", "circle", "celebrities")
+        seated = seated.withColumnsRenamed({"circle": "partner", "celebrities": "celebrities_b"})
+        met = join_front_seats(askers, seated, ["club"], F.col("seats"))
+        found.append(met.select("circle", need, "partner", "members", F.size(common_celebrities()).alias("common")))
+        growing = sized.where(~is_small)
