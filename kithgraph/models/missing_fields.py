@@ -20,9 +20,6 @@ from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.ranking import sort_descending
 from kithgraph.plans.scratch import Staged, materialize, stage
 
-# Ages outside this range come from placeholder or mistyped birth dates and would mislead the fit.
-_PLAUSIBLE_AGES = (5, 105)
-
 AGE_FEATURES = ("median_offset", "mean_offset", "offset_if_few", "offset_if_scattered")
 STATE_FEATURES = ("vote_share", "log_votes", "log_friends", "log_residents")
 
@@ -32,9 +29,10 @@ def predict_ages(network: Network, profiles: DataFrame, as_of: date, held_out: C
 
     The model learns how far to move from the typical age towards the ages of a user's friends,
     depending on how many there are and how well they agree. It is saved with that typical age.
+    Every known age is used. Placeholder and mistyped ones do little harm, as the loss is robust.
     """
     users = materialize(project_profiles(with_age(profiles, as_of), ["age"]))
-    training = F.col("age").between(*_PLAUSIBLE_AGES) & ~held_out
+    training = F.col("age").isNotNull() & ~held_out
     typical = float(users.where(~held_out).agg(F.median("age")).first()[0] or 0)
 
     median, mean, known = median_age() - typical, F.max("age_sum") / F.sum("friends") - typical, F.sum("friends")

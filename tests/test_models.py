@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from kithgraph.models import anomalies, invites, missing_fields, segments
+from kithgraph.models import anomalies, invites, missing_fields, recommender, segments
 from kithgraph.queries import predictions
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
@@ -62,6 +62,14 @@ def test_predicted_ages_beat_the_median(spark, data_dir):
     assert fmean(abs(age - predicted) for age, predicted in known) <= 0.9 * fmean(abs(age - median) for age, _ in known)
 
 
+def test_every_known_age_is_learned_from_however_implausible(spark, tmp_path):
+    groups = [range(first, first + 5) for first in range(0, 60, 5)]
+    network = network_of(spark, linked((a, b) for group in groups for a in group for b in group if a < b))
+    profiles = profiles_aged(spark, {user: 124 if user < 15 else 20 + user // 5 for user in range(60)})
+    predicted = missing_fields.predict_ages(network, profiles, AS_OF, F.col("user_id") == 0, str(tmp_path / "model"))
+    assert rows(predicted) == [(0, 124, pytest.approx(124, abs=10))]
+
+
 def test_predicted_states_beat_the_commonest(spark, data_dir):
     result = rows(predictions.predict_home_state(spark, data_dir))
     asked = sql_rows("SELECT user_id, state FROM profiles WHERE user_id % 5 = 0 OR state IS NULL", data_dir)
@@ -104,6 +112,20 @@ def test_learned_suggestions_are_allowed_and_foresee_later_adds(spark, data_dir)
     assert sum(added_later for *_, added_later in result) >= 0.25 * sum(allowed(*add) for add in adds)
 
 
+def test_a_shared_celebrity_raises_a_score_and_the_fallback_skips_whom_a_user_lists(spark, small_data_dir):
+    data = Inputs(spark, small_data_dir)
+    model = recommender.train_recommender(data.network, data.profiles)
+    fans = [1, 3, *range(100, 2_100)]
+    lists = linked([(1, 9), (2, 9), (3, 9), *((0, fan) for fan in fans)]) | {50: [0, 1, 2, 3, 9, *range(100, 110)]}
+    network, profiles = network_of(spark, lists), profiles_aged(spark, {})
+    assert recommender.candidate_features(network, profiles).count() < 10 * len(fans)
+
+    suggested = recommender.recommend_friends(model, network, profiles, min_list_size=2)
+    scores = dict(rows(suggested.where("user_id = 1"), "candidate_id", "score"))
+    assert scores[3] > scores[2]
+    assert suggested.where("user_id = 50").count() == 10
+
+
 def test_segments_are_tight(spark, data_dir):
     statement = """
         SELECT l.user_id, count(*), count(f.user_id) / count(*), own.age, avg(other.age)
