@@ -1,97 +1,44 @@
-"""The network's degrees of separation, from a breadth-first search out of hundreds of users at once.
+"""The network's degrees of separation, by HyperANF (Boldi et al., WWW 2011).
 
-Each sampled origin is one bit, so a user's row of a few 64-bit words tells which origins have reached
-them, and a step of all searches together is one bitwise-or aggregate over the friendships.
+Every user has a HyperLogLog sketch of everybody within some distance. Merging the sketches of a user's
+friends gives the one for the next distance, so all users are searched from at once and none is sampled.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from itertools import accumulate, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.network import Network
-from kithgraph.plans.ranking import top_per_group
-from kithgraph.plans.scratch import materialize, stage
+from kithgraph.plans.scratch import stage
 
-_WORD_BITS = 64
 
-
-@dataclass(frozen=True)
-class _Word:
-    """Up to 64 sampled users of one stratum, who each stand for ``weight`` users."""
-
-    name: str
-    stratum: int
-    first_position: int
-    weight: float
-
-    def own_bit(self) -> Column:
-        """The word's starting value for the user at some ``position`` of a ``stratum``."""
-        offset = F.col("position") - self.first_position
-        belongs = (F.col("stratum") == self.stratum) & offset.between(0, _WORD_BITS - 1)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-        return F.when(belongs, bit).otherwise(0).alias(self.name)
-
-
-def separation_curve(network: Network, max_distance: int = 6, sample_size: int = 512) -> DataFrame:
+def separation_curve(network: Network, max_distance: int = 6, precision: int = 11, seed: int = 0) -> DataFrame:
     """For each ``distance`` from 1, a ``pair_estimate`` of the pairs of users at most that many friendships apart.
 
-    At least ``sample_size`` origins are drawn, stratified by the size of a user's surroundings, so that
-    the few who reach very many are neither missed nor overweighted. Distance 1 is exact, and so is
-    any small network.
+    Distance 1 is exact. Beyond it the standard error is at most 1.04 / sqrt(2 ** ``precision``), by
+    default 2.3%, whatever the size and shape of the network.
     """
     estimates = [0] * max_distance
     if network.friendship_count:
-        users = _stratified_users(network)
-        words = _allot_words(users, sample_size)
-        drawn = top_per_group(users, ["stratum"], [F.xxhash64("user_id")], sample_size + _WORD_BITS)
-        pairs = _pairs_within_reach(network, drawn.select("user_id", *[word.own_bit() for word in words]), words)
-        estimates = list(accumulate([network.friendship_count, *islice(pairs, 1, max_distance)], max))
+        further = islice(_pairs_within_reach(network, precision, seed), max_distance - 1)
+        estimates = list(accumulate([network.friendship_count, *further], max))
     curve = F.posexplode(F.array(*[F.lit(estimate).cast("bigint") for estimate in estimates]))
     points = network.spark.range(1, numPartitions=1).select(curve.alias("step", "pair_estimate"))
     return points.select((F.col("step") + 1).alias("distance"), "pair_estimate")
 
 
-def _stratified_users(network: Network) -> DataFrame:
-    """Each user's number of two-step ``walks``, and its order of magnitude as their ``stratum``."""
-    friends = network.hubs.attach(network.friends, network.friend_counts, "friend_id")
-    walks = friends.groupBy("user_id").agg(F.sum("friend_count").cast("double").alias("walks"))
-    return materialize(walks.withColumn("stratum", F.floor(F.log(8.0, "walks"))))
-
-
-def _allot_words(users: DataFrame, sample_size: int) -> list[_Word]:
-    """Share the sample out, half by users and half by walks. There are at most 22 strata to collect."""
-    strata = users.groupBy("stratum").agg(F.count("*").alias("users"), F.sum("walks").alias("walks")).collect()
-    all_users, all_walks = sum(row.users for row in strata), sum(row.walks for row in strata)
-    words: list[_Word] = []
-    for stratum, user_count, walks in sorted(strata):
-        share = (user_count / all_users + walks / all_walks) / 2
-        sampled = min(user_count, math.ceil(share * sample_size / _WORD_BITS) * _WORD_BITS)
-        for first_position in range(1, sampled + 1, _WORD_BITS):
-            words.append(_Word(f"word_{len(words)}", stratum, first_position, user_count / sampled))
-    return words
-
-
-def _pairs_within_reach(network: Network, origins: DataFrame, words: Sequence[_Word]) -> Iterator[int]:
-    """The estimate after one step, two steps, and so on. Only users who just heard something new pass it on."""
-    bits = [word.name for word in words]
-    found = sum(F.bit_count(name) for name in bits)
-    has_news = found > F.col("found_before")
-    metrics = {
-        "reach": F.sum(sum(F.bit_count(word.name) * word.weight for word in words)),
-        "senders": F.count_if(has_news),
-    }
-    reached = stage(origins.withColumn("found_before", F.lit(0)), **metrics)
-    origins_themselves = reached.metrics["reach"]
+def _pairs_within_reach(network: Network, precision: int, seed: int) -> Iterator[int]:
+    """The estimate for two steps, three steps, and so on."""
+    with_self = network.friends.union(network.friend_counts.select("user_id", "user_id"))
+    first = F.hll_sketch_agg(F.xxhash64("friend_id", F.lit(seed)), precision)
+    balls = stage(with_self.groupBy("user_id").agg(first.alias("sketch")))
     while True:
-        senders = reached.rows.where(has_news).select("user_id", *bits)
-        told = network.friend_index.lists_of(senders, reached.metrics["senders"]).select("friend_id", *bits, F.lit(0))
-        known = reached.rows.select("user_id", *bits, found.alias("found_before")).union(told).groupBy("user_id")
-        merged = known.agg(*[F.bit_or(name).alias(name) for name in bits], F.max("found_before").alias("found_before"))
-        reached = reached.replaced_by(merged, **metrics)
-        yield round((reached.metrics["reach"] - origins_themselves) / 2)
+        # A user's own ball lies within those of their friends.
+        passed_on = network.friend_index.expand(balls.rows).groupBy(F.col("friend_id").alias("user_id"))
+        merged = passed_on.agg(F.hll_union_agg("sketch").alias("sketch"))
+        balls = balls.replaced_by(merged, others=F.sum(F.hll_sketch_estimate("sketch") - 1))
+        yield balls.metrics["others"] // 2
