@@ -2,41 +2,88 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import PAIR
+from kithgraph.graph.components import connected_components
+from kithgraph.graph.contraction import with_leaders
+from kithgraph.operators.edges import PAIR, both_ways
+from kithgraph.operators.list_index import ListIndex
 from kithgraph.operators.network import Network
 from kithgraph.operators.structure import TRIANGLE_SIDES, triangles
-from kithgraph.plans.hot_keys import broadcast_if_small
-from kithgraph.plans.scratch import stage
-from kithgraph.plans.union import union_all
+from kithgraph.plans.hot_keys import HotKeys, broadcast_if_small, join_counted
+from kithgraph.plans.ledger import Ledger
+from kithgraph.plans.scratch import Staged, stage
+
+_STEPS_PER_SHRINKING = 6
 
 
 def core_numbers(network: Network) -> DataFrame:
     """Each user's ``core_number``: the largest k of a group, with them in it, where all have k friends inside.
 
-    Every user starts from their friend count and lowers it to the largest k for which k friends hold at
-    least k (Montresor et al., 2013). This converges to the exact core numbers. After the first step
-    only the users whom a friend's drop concerns are looked at again.
+    Trees and loose chains, whose users all have 1, are cut off first. Everybody else starts from their friend
+    count and lowers it to the largest k for which k friends hold at least k (Montresor et al., 2013), which
+    converges to the exact core numbers. A step writes only the users whom a friend's drop concerns.
     """
-    index, core, pending = network.friend_index, F.col("core"), F.count_if("pending")
-    start = network.friend_counts.withColumns({"core": F.col("friend_count"), "pending": F.lit(True)})
-    users = stage(start, pending=pending)
-    while users.metrics["pending"]:
-        friends = index.lists_of(users.rows.where("pending").select("user_id", core), users.metrics["pending"])
-        backed = network.hubs.attach(friends, users.rows.select("user_id", core), "friend_id", "_of_friend")
-        dropped = stage(_lowered(backed))
-        news = index.lists_of(dropped.rows, dropped.count).select("friend_id", "was", core)
-        lost_backing = (F.min("friend_is") < F.min(core)) & (F.min(core) <= F.max("friend_was"))
-        updated = (
-            union_all(users.rows, dropped.rows, news.toDF("user_id", "friend_was", "friend_is"))
-            .groupBy("user_id")
-            .agg(F.max("friend_count").alias("friend_count"), F.min(core).alias("core"), lost_backing.alias("pending"))
-        )
-        users = users.replaced_by(updated, pending=pending)
-        dropped.release()
-    return users.rows.select("user_id", "friend_count", core.cast("int").alias("core_number"))
+    friendships, degrees = _without_trees(network)
+    core = F.coalesce("core", F.lit(1)).cast("int").alias("core_number")
+    cores = _lower_until_stable(friendships, degrees, network.hubs)
+    return network.friend_counts.join(cores, "user_id", "left").select("user_id", "friend_count", core)
+
+
+def _without_trees(network: Network) -> tuple[DataFrame, Staged]:
+    """The friendships among the users with a core number of 2 or more, and each such user's ``degree`` in them.
+
+    A step removes every loose chain whole, however long, so a tree takes logarithmically many steps.
+    """
+    friendships, degree = network.friendships, F.col("degree")
+    while True:
+        counted = both_ways(friendships).groupBy("user_id").agg(F.count("*").alias("degree"))
+        degrees = stage(counted.withColumn("core", degree), ends=F.count_if(degree == 1), thin=F.count_if(degree <= 2))
+        if not degrees.metrics["ends"]:
+            return friendships, degrees
+        thin = degrees.rows.where(degree <= 2)
+        links = _filter_pairs(friendships, thin, degrees.metrics["thin"], "left_semi")
+        chains = stage(with_leaders(thin, connected_components(links)))
+        open_ended = chains.rows.where(degree == 1).select("leader").distinct()
+        loose = join_counted(chains.rows, open_ended, degrees.metrics["ends"], "leader", "left_semi")
+        friendships = stage(_filter_pairs(friendships, loose, degrees.metrics["thin"], "left_anti")).rows
+
+
+def _filter_pairs(pairs: DataFrame, users: DataFrame, user_count: int, how: str) -> DataFrame:
+    for end in PAIR:
+        pairs = join_counted(pairs, users.select("user_id").toDF(end), user_count, end, how)
+    return pairs.select(PAIR)
+
+
+def _lower_until_stable(friendships: DataFrame, degrees: Staged, hubs: HotKeys) -> DataFrame:
+    core, entries = F.col("core"), F.sum("degree")
+    cores = Ledger(degrees, ["user_id"], F.max("degree").alias("degree"), F.min(core).alias("core"))
+    index, indexed_users = ListIndex.build(both_ways(friendships)), degrees.count
+    pending, steps = stage(degrees.rows.where(core > 2), entries=entries), count(1)
+    while pending.count:
+        friends, at_most = index.lists_of(pending.rows, pending.count), pending.metrics["entries"]
+        backers = cores.lookup(friends.select(F.col("friend_id").alias("user_id")).distinct(), at_most)
+        backed = hubs.attach(friends, backers.drop("degree"), "friend_id", "_of_friend")
+        dropped = stage(_lowered(backed), entries=entries, lowest=F.min(core), highest=F.max("was"))
+        if not dropped.count:
+            break
+        cores.append(dropped)
+
+        told = index.lists_of(dropped.rows, dropped.count).groupBy(F.col("friend_id").alias("user_id"))
+        news, at_most = told.agg(F.min(core).alias("friend_is"), F.max("was").alias("was")), dropped.metrics["entries"]
+        concerned = cores.lookup(news, at_most).join(broadcast_if_small(news, at_most), "user_id")
+        lost_backing = concerned.where((F.col("friend_is") < core) & (core <= F.col("was")))
+        pending = pending.replaced_by(lost_backing.select(degrees.rows.columns), entries=entries)
+
+        # Later drops stay between the values of these. Whoever is outside is settled, and needs no list any more.
+        if next(steps) % _STEPS_PER_SHRINKING == 0:
+            unsettled = cores.current().where(core.between(dropped.metrics["lowest"] + 1, dropped.metrics["highest"]))
+            if 2 * (unsettled_count := unsettled.count()) < indexed_users:
+                index, indexed_users = index.restricted(unsettled, unsettled_count), unsettled_count
+    return cores.current()
 
 
 def _lowered(backed: DataFrame) -> DataFrame:
@@ -45,34 +92,41 @@ def _lowered(backed: DataFrame) -> DataFrame:
     Friends are counted per value first, so a user's window holds distinct values and not friends.
     """
     level = F.least("core", "core_of_friend").alias("level")
-    histogram = backed.groupBy("user_id", F.col("core").alias("was"), level).count()
-    at_least = F.sum("count").over(Window.partitionBy("user_id", "was").orderBy(F.desc("level")))
+    user = ["user_id", "degree", "was"]
+    histogram = backed.withColumn("was", F.col("core")).groupBy(*user, level).count()
+    at_least = F.sum("count").over(Window.partitionBy(*user).orderBy(F.desc("level")))
     supported = histogram.withColumn("supported", F.least("level", at_least))
-    return supported.groupBy("user_id", "was").agg(F.max("supported").alias("core")).where(F.col("core") < F.col("was"))
+    return supported.groupBy(user).agg(F.max("supported").alias("core")).where(F.col("core") < F.col("was"))
 
 
 def tight_friendships(network: Network, min_support: int = 3) -> DataFrame:
     """The largest set of friendships in which each lies in ``min_support`` triangles of the set, with its ``support``.
 
-    This is the k-truss for k = ``min_support`` + 2. Triangles are listed once. Each step then removes
-    the triangles on a weak friendship and takes them off the support of their other two sides.
+    This is the k-truss for k = ``min_support`` + 2. Triangles are stored once. A step breaks those on the
+    friendships that have just become weak, and writes only them and what their sides lose.
     """
-    weak = F.col("support") < min_support
-    standing = stage(triangles(network.friendships, network.hubs).withColumn("broken", F.lit(False)))
-    sides = stage(_sides(standing.rows).groupBy(PAIR).agg(F.count("*").alias("support")), weak=F.count_if(weak))
-    while sides.metrics["weak"]:
-        marked = standing.rows.where(~F.col("broken"))
-        for side in TRIANGLE_SIDES:
-            weak_sides = sides.rows.where(weak).select(*PAIR, F.lit(True)).toDF(*side, "weak")
-            weak_sides = broadcast_if_small(weak_sides, sides.metrics["weak"])
-            marked = network.hubs.join_on_pair(marked, weak_sides, side, "left")
-            marked = marked.withColumn("broken", F.col("broken") | F.col("weak").isNotNull()).drop("weak")
-        standing = standing.replaced_by(marked)
-        losses = _sides(standing.rows.where("broken")).withColumn("support", F.lit(-1))
-        remaining = sides.rows.where(~weak).union(losses).groupBy(PAIR).agg(F.sum("support").alias("support"))
-        sides = sides.replaced_by(remaining.where(F.col("support") > 0), weak=F.count_if(weak))
-    return sides.rows
+    corners, support = [*PAIR, "user_c"], F.col("support")
+    stored = stage(triangles(network.friendships, network.hubs).select(corners))
+    counted = _sides(stored.rows).groupBy("side").agg(F.count("*").alias("support"))
+    changed = stage(counted.withColumn("is_weak", support < min_support), weak=F.count_if("is_weak"))
+    supports = Ledger(changed, ["side"], F.sum(support).alias("support"))
+    broken = Ledger(stage(stored.rows.limit(0)), corners)
+    while weak_count := changed.metrics["weak"]:
+        weak_sides = changed.rows.where("is_weak").select("side")
+        hit = stage(join_counted(_sides(stored.rows), weak_sides, weak_count, "side", "left_semi").drop("side").distinct())
+        breaking = hit.replaced_by(hit.rows.join(broken.lookup(hit.rows, hit.count), corners, "left_anti"))
+        broken.append(breaking)
+
+        # A weak friendship was in fewer than min_support standing triangles.
+        losses, at_most = _sides(breaking.rows).groupBy("side").count(), 3 * min_support * weak_count
+        turns_weak = (support >= min_support) & (support - F.col("count") < min_support)
+        weakened = supports.lookup(losses, at_most).join(broadcast_if_small(losses, at_most), "side")
+        changes = weakened.select("side", (-F.col("count")).alias("support"), turns_weak.alias("is_weak"))
+        changed = stage(changes, weak=F.count_if("is_weak"))
+        supports.append(changed)
+    return supports.current().where(support >= min_support).select("side.*", support)
 
 
 def _sides(some_triangles: DataFrame) -> DataFrame:
-    return some_triangles.select(F.stack(F.lit(3), *[user for side in TRIANGLE_SIDES for user in side]).alias(*PAIR))
+    sides = [F.struct(*[F.col(user).alias(name) for user, name in zip(side, PAIR)]) for side in TRIANGLE_SIDES]
+    return some_triangles.withColumn("side", F.explode(F.array(*sides)))

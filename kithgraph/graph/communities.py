@@ -2,52 +2,82 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import hash_fraction
-from kithgraph.graph.components import connected_components
 from kithgraph.graph.contraction import contract, final_leaders, name_groups
 from kithgraph.operators.edges import PAIR, both_ways, find_hot_users, ordered_pair
 from kithgraph.operators.network import Network
 from kithgraph.plans.hot_keys import HotKeys
-from kithgraph.plans.scratch import Staged, stage
+from kithgraph.plans.scratch import Staged, materialize, stage
 
 # If everybody moved at once, neighbours would keep swapping communities.
 _MOVING_SHARE = 0.7
 
 
-def friend_communities(network: Network, levels: int = 3, sweeps: int = 4) -> DataFrame:
-    """The ``community_id``, its smallest member, of every user with a friend.
+def friend_communities(network: Network, tolerance: float = 0.005) -> DataFrame:
+    """The ``community_id``, its smallest member, of every user with a friend. See `community_levels`."""
+    ties = network.friendships.withColumn("weight", F.lit(1).cast("bigint"))
+    leaders = final_leaders(community_levels(ties, tolerance))
+    return name_groups(network.friend_counts.join(leaders, "user_id"), "community").drop("community_size")
+
+
+def community_levels(weighted_pairs: DataFrame, tolerance: float) -> list[Staged]:
+    """The merges, level by level, that turn the users of distinct pairs with a ``weight`` into communities.
 
     A parallel form of the Louvain method (Blondel et al., 2008). In each sweep users move to the
     neighbouring community that gains the most modularity, and after each level the communities become
-    the nodes of the next. Unlike plain label propagation this does not collapse around a hub. Should
-    the result have negative modularity, as can happen on tiny graphs, the components are used instead.
+    the nodes of the next. Unlike plain label propagation this does not collapse around a hub.
+
+    Sweeps and levels go on until modularity rises by less than ``tolerance``, and in any case until it is not
+    negative. While it is, some two neighbouring communities gain by merging, so that always ends.
     """
-    total_volume = max(2 * network.friendship_count, 1)
-    volumes = network.friend_counts.toDF("user_id", "volume")
-    ties = stage(network.friendships.withColumn("weight", F.lit(1).cast("bigint")))
+    ties = stage(weighted_pairs, weight=F.sum("weight"))
+    total_volume, seeds = 2 * (ties.metrics["weight"] or 1), count()
+    volumes = both_ways(ties.rows).groupBy("user_id").agg(F.sum("weight").alias("volume"))
     merges: list[Staged] = []
-    for level in range(levels):
+    while True:
         hot = find_hot_users(ties.rows, PAIR, ties.count)
         members = stage(volumes.withColumn("leader", F.col("user_id")))
         links = stage(hot.join(both_ways(ties.rows), members.rows.drop("leader"), "user_id"))
-        for sweep in range(sweeps):
-            members = members.replaced_by(_move(members, links.rows, hot, total_volume, seed=level * sweeps + sweep))
+        start = best = _modularity(members.rows, ties.rows, hot, total_volume)
+        rise = tolerance
+        while rise >= tolerance:
+            moved = stage(_move(members, links.rows, hot, total_volume, next(seeds)))
+            rise = _modularity(moved.rows, ties.rows, hot, total_volume) - best
+            if rise <= 0 and best == start:
+                moved = stage(_merge_best_pairs(members.rows, links.rows, hot, total_volume))
+                rise = _modularity(moved.rows, ties.rows, hot, total_volume) - best
+            if rise > 0:
+                members, best = moved, best + rise
         links.release()
         merges.append(members)
+        if best == start or (best - start < tolerance and best >= 0):
+            return merges
         volumes = members.rows.groupBy(F.col("leader").alias("user_id")).agg(F.sum("volume").alias("volume"))
         crossing = contract(ties.rows, members.rows, hot)
-        between = crossing.groupBy(ordered_pair(*PAIR)).agg(F.sum("weight").alias("weight"))
-        ties = ties.replaced_by(between, cut=F.coalesce(F.sum("weight"), F.lit(0)))
-        if not ties.count:
-            break
-
-    by_chance = volumes.agg(F.sum((F.col("volume") / total_volume) ** 2)).first()[0] or 0.0
-    modularity = 1 - 2 * ties.metrics["cut"] / total_volume - by_chance
-    leaders = final_leaders(merges) if modularity >= 0 else connected_components(network.friendships)
-    return name_groups(network.friend_counts.join(leaders, "user_id"), "community").drop("community_size")
+        ties = ties.replaced_by(crossing.groupBy(ordered_pair(*PAIR)).agg(F.sum("weight").alias("weight")))
+
+
+def _modularity(members: DataFrame, ties: DataFrame, hot: HotKeys, total_volume: int) -> float:
+    """Summed in whole numbers, so that equal groupings compare as equal."""
+    cut = contract(ties, members, hot).select(2 * F.col("weight").cast("decimal(18)") * total_volume)
+    volumes = members.groupBy("leader").agg(F.sum("volume").cast("decimal(18)").alias("volume"))
+    losses = cut.union(volumes.select(F.col("volume") * F.col("volume"))).toDF("loss")
+    return 1 - int(losses.agg(F.sum("loss")).first()[0] or 0) / total_volume**2
+
+
+def _merge_best_pairs(members: DataFrame, links: DataFrame, hot: HotKeys, total_volume: int) -> DataFrame:
+    """Merge the nodes that gain most from each other. Where a sweep's moves undo each other, this still gains."""
+    gain = F.col("weight") - F.col("volume") * (F.col("volume_of_friend") / total_volume)
+    options = hot.attach(links, members.drop("leader"), "friend_id", "_of_friend").where(gain > 0)
+    best = F.max(F.struct(gain, F.xxhash64(*ordered_pair("user_id", "friend_id")), "friend_id"))["friend_id"]
+    choices = materialize(options.groupBy("user_id").agg(best.alias("choice")))
+    mutual = choices.join(choices.toDF("choice", "user_id"), choices.columns, "left_semi")
+    return members.join(mutual, "user_id", "left").withColumn("leader", F.least("user_id", "choice")).drop("choice")
 
 
 def _move(members: Staged, links: DataFrame, hot: HotKeys, total_volume: int, seed: int) -> DataFrame:

@@ -17,10 +17,11 @@ from kithgraph import Network, settings
 from kithgraph.operators.edges import both_ways, select_users
 from kithgraph.operators.list_index import ListIndex
 from kithgraph.operators.shared import reciprocal_pairs, shared_friend_counts, top_shared_pairs
-from kithgraph.plans.hot_keys import HotKeys
+from kithgraph.plans.hot_keys import HotKeys, tiled_join
+from kithgraph.plans.ledger import Ledger
 from kithgraph.plans.ordered import OrderedGroups
-from kithgraph.plans.scratch import materialize, scratch_path, scratch_scope
-from kithgraph.queries import ages, friends
+from kithgraph.plans.scratch import materialize, scratch_path, scratch_scope, stage
+from kithgraph.queries import ages, friends, steps
 from kithgraph.queries.inputs import Inputs
 from tests.builders import rows, session_settings, table
 
@@ -48,6 +49,46 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, plain_sh
     assert max(per_task) < 1.5 * 90_000 / 8
 
 
+def test_thousands_of_hot_keys_are_each_divided_by_their_own_size(spark):
+    skewed = spark.range(40_000).withColumn("key", F.when(F.col("id") < 30_000, F.col("id") % 3_000).otherwise(-1))
+    with session_settings(spark, {settings.HOT_KEY_ROWS.key: "10"}):
+        hot = HotKeys.find(skewed, "key")
+    ways = dict(rows(hot.with_ways(spark.range(-2, 3_000).toDF("key"), ["key"])))
+    assert ways == {-2: 1, -1: 32} | dict.fromkeys(range(3_000), 4)
+
+
+def test_a_self_join_on_an_id_with_many_listers_is_tiled(spark, plain_shuffles):
+    listers = spark.range(20_000).withColumns({"key": F.col("id") * 0, "listers": F.col("id") * 0 + 20_000})
+    pairs = tiled_join(listers, listers.where("id % 100 = 0").withColumnRenamed("id", "other"), ["key"], "listers")
+    per_task = [count for (count,) in rows(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 20_000 * 200
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_a_ledger_folds_any_number_of_changes(spark):
+    ledger = Ledger(stage(spark.range(3).withColumn("n", F.lit(100).cast("bigint"))), ["id"], F.sum("n").alias("n"))
+    for _ in range(18):
+        ledger.append(stage(spark.range(1, 3, numPartitions=1).withColumn("n", F.col("id"))))
+    assert rows(ledger.current()) == [(0, 100), (1, 118), (2, 136)]
+    assert rows(ledger.lookup(spark.range(2, 4), 2)) == [(2, 136)]
+
+
+def test_a_look_up_in_the_index_reads_few_of_its_buckets(spark, monkeypatch):
+    index = ListIndex.build(spark.range(1_000).select(F.col("id").alias("user_id"), (F.col("id") + 1).alias("friend_id")))
+    with session_settings(spark, {settings.BUCKET_ROWS.key: "20"}):
+        index_of = index.for_lookups()
+    monkeypatch.setattr(ListIndex, "restricted", lambda nearby, *_: nearby)
+    users = spark.range(3).toDF("user_id")
+    lists = index_of(users, 3).expand(users)
+    assert rows(lists) == [(0, 1), (1, 2), (2, 3)] and len(lists.inputFiles()) <= 3
+
+
+def test_sorted_queries_come_in_order(spark, small_data_dir):
+    popular = [(-count, user) for user, count in steps.users_by_popularity(spark, small_data_dir).collect()]
+    lines = [f"{row.user_a}, {row.user_b}" for row in steps.friendships_in_report_order(spark, small_data_dir).collect()]
+    assert popular == sorted(popular) and lines == sorted(lines)
+
+
 def test_a_hub_list_is_never_shipped_whole_or_to_one_task(spark, plain_shuffles):
     star = spark.range(1, 20_001).select(F.lit(0).cast("bigint").alias("user_a"), F.col("id").alias("user_b"))
     parts = reciprocal_pairs(Network(both_ways(star)))
