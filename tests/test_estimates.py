@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from heapq import nlargest
 from itertools import accumulate, combinations, pairwise
 from statistics import fmean
 
@@ -11,6 +13,7 @@ import pytest
 
 from kithgraph.estimates.betweenness import broker_scores
 from kithgraph.estimates.list_summaries import estimate_overlap, summarize_lists
+from kithgraph.estimates.separation import separation_curve
 from kithgraph.estimates.triangles import triangle_estimate
 from kithgraph.queries import estimates
 from kithgraph.queries.inputs import Inputs
@@ -62,6 +65,16 @@ def test_separation_curve(spark, folder):
     assert list(estimated) == list(accumulate(estimated, max)) == pytest.approx(exact, rel=0.08)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_separation_curve_weighs_one_small_far_reaching_group_among_many_cliques(spark, seed):
+    rng = random.Random(seed)
+    group = linked({tuple(sorted(rng.sample(range(-600, 0), 2))) for _ in range(2_100)})
+    cliques = linked(pair for first in range(0, 100_000, 4) for pair in combinations(range(first, first + 4), 2))
+    exact = [150_000 + sum(bits.bit_count() - 1 for bits in ball.values()) // 2 for ball in balls(group, 6)]
+    curve = rows(separation_curve(network_of(spark, group | cliques), seed=seed))
+    assert [estimate for _, estimate in curve] == pytest.approx(exact, rel=0.05)
+
+
 def test_triangle_count(spark, folder):
     friends = friends_in(folder)
     closed = [len(friends[a] & friends[b]) for a in friends for b in friends[a] if a < b]
@@ -132,12 +145,18 @@ def test_betweenness_is_exact_when_every_user_is_an_origin(spark, everything_is_
     cliques = [*combinations(range(4), 2), *combinations(range(10, 14), 2)]
     pairs = [*cliques, *pairwise([3, 5, 6, 10]), *pairwise([2, 5, 7, 10])]
     lists = linked([*pairs, (20, 21), (21, 22)]) | {30: [1, 30, None]}
-    scores = dict(rows(broker_scores(network_of(spark, lists), origins=100), "user_id", "betweenness"))
+    scores = dict(rows(broker_scores(network_of(spark, lists)), "user_id", "betweenness"))
     assert scores == pytest.approx(brute_force.betweenness(brute_force.friends(lists)))
 
 
-def test_sampled_betweenness_finds_the_brokers(spark, small_data_dir):
-    exact = brute_force.betweenness(friends_in(small_data_dir))
-    estimated = dict(rows(estimates.approx_broker_scores(spark, small_data_dir), "user_id", "betweenness"))
-    assert max(estimated, key=estimated.get) == max(exact, key=exact.get)
+def test_sampled_betweenness_finds_the_brokers_of_every_component(spark, data_dir):
+    friends = friends_in(data_dir)
+    exact, result = brute_force.betweenness(friends), estimates.approx_broker_scores(spark, data_dir)
+    estimated = dict(rows(result, "user_id", "betweenness"))
+    assert len(set(nlargest(20, exact, key=exact.get)) & set(nlargest(20, estimated, key=estimated.get))) >= 18
     assert np.corrcoef(np.log1p([[exact[user], estimated[user]] for user in exact]).T)[0, 1] >= 0.7
+    on_islands = set(friends) - max(brute_force.components(friends, friends), key=len)
+    assert any(exact[user] for user in on_islands)
+    assert [estimated[user] for user in on_islands] == pytest.approx([exact[user] for user in on_islands])
+    pairs = len(friends) ** 2 / 2
+    assert all(error <= max(0.1 * score, 0.002 * pairs) for score, error in rows(result, "betweenness", "standard_error"))
