@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
-from kithgraph.operators.edges import PAIR, drop_empty, select_users, to_edges
-from kithgraph.operators.friend_ages import Missing, friend_age_summary
+from kithgraph.operators.edges import PAIR, select_users, to_edges
+from kithgraph.operators.friend_ages import Missing, by_friend_age, friend_age_summary
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import project_profiles
-from kithgraph.operators.shared import collect_details, common_friends, shared_friends, top_shared_pairs
+from kithgraph.operators.shared import (
+    collect_details,
+    common_friends,
+    shared_friends,
+    top_shared_pairs,
+    with_shared_count,
+)
 from kithgraph.plans.hot_keys import join_counted
-from kithgraph.plans.scratch import materialize, scratch_scope, stage
+from kithgraph.plans.ranking import sort_descending
+from kithgraph.plans.scratch import Staged, materialize, scratch_scope, stage
 from kithgraph.sources import reports
 from kithgraph.sources.friend_text import friend_lists, lines_of_users, read_friend_lists
 from kithgraph.sources.lines import number_lines, read_lines
@@ -33,7 +40,8 @@ def write_shared_friends(spark: SparkSession, friends: str, output: str, strict:
     Location(spark, output).require_absent()
     with scratch_scope(spark):
         network = Network(to_edges(read_friend_lists(spark, friends, strict=strict)))
-        reports.write_report(shared_friends(network), output, reports.SHARED_FRIENDS)
+        [order] = reports.SHARED_FRIENDS.order()
+        reports.write_sorted_report(shared_friends(network, order), output, reports.SHARED_FRIENDS)
 
 
 def write_top_pairs(spark: SparkSession, report: str, output: str, k: int = 10) -> DataFrame:
@@ -42,9 +50,19 @@ def write_top_pairs(spark: SparkSession, report: str, output: str, k: int = 10)
     The lines go to the subfolder ``final``. Returns the ``k`` pairs.
     """
     Location(spark, output).require_absent()
-    top = materialize(reports.parse_shared_lists(top_shared_pairs(reports.read_shared_friend_lines(spark, report), k)))
-    reports.write_report(top, f"{output}/{TOP_PAIRS_SUBFOLDER}", reports.TOP_PAIRS)
-    return top
+    lines, entry_count = reports.read_shared_friend_lines(spark, report), F.col("entry_count")
+
+    def best_of(some_lines: DataFrame) -> Staged:
+        ranked = top_shared_pairs(with_shared_count(reports.parse_shared_lists(some_lines)), k)
+        return stage(ranked, last=F.min("shared_count"), repeats=F.sum(entry_count - F.col("shared_count")))
+
+    # Only the longest lines are parsed. If they repeat ids, so is every line that could then beat them.
+    top = best_of(sort_descending(lines, "entry_count", PAIR).limit(k))
+    if top.metrics["repeats"]:
+        top = best_of(lines.where(entry_count >= top.metrics["last"]))
+    in_order = top.rows.coalesce(1).sortWithinPartitions("position")
+    reports.write_sorted_report(in_order, f"{output}/{TOP_PAIRS_SUBFOLDER}", reports.TOP_PAIRS)
+    return top.rows.drop("entry_count")
 
 
 def write_pair_details(
@@ -113,10 +131,11 @@ def write_friend_age_ranking(
 ) -> DataFrame:
     """Report all users by the average age of their friends, highest first.
 
-    The per-user summary is kept beside the output, with the suffix ``_int1``, and is returned.
+    The per-user summary is kept beside the output, with the suffix ``_int1``. Returns the ranked users.
     """
     ranking = Location(spark, output)
     ranking.require_absent()
     summary = write_friend_age_summary(spark, profiles, friends, ranking.path + SUMMARY_SUFFIX, as_of, missing, strict)
-    reports.write_report(drop_empty(summary, "avg_friend_age"), output, reports.FRIEND_AGE_RANKING)
-    return summary
+    ranked = by_friend_age(summary)
+    reports.write_sorted_report(ranked.in_order(), output, reports.FRIEND_AGE_RANKING)
+    return ranked.numbered("position").rows.select("position", *summary.columns)

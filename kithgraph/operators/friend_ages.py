@@ -70,14 +70,19 @@ def friend_age_summary(
     return join_users(own, average_friend_age(network, profiles, as_of, missing))
 
 
+def by_friend_age(summary: DataFrame) -> OrderedGroups:
+    """The users with an average, sorted into ranges from the highest down."""
+    ranked = drop_empty(summary, "avg_friend_age").withColumn("_younger", -F.col("avg_friend_age"))
+    return OrderedGroups.whole(ranked, ["_younger", "user_id"])
+
+
 def rank_by_friend_age(summary: DataFrame, also_within: str | None = None) -> DataFrame:
     """Add ``position`` from 1 to all users with an average, highest first. The smaller id wins ties.
 
     ``also_within="state"`` adds ``state_position`` as well, which is null where the state is.
     Neither the whole ranking nor one state passes through a single task.
     """
-    ranked = drop_empty(summary, "avg_friend_age").withColumn("_younger", -F.col("avg_friend_age"))
-    ranking = OrderedGroups.whole(ranked, ["_younger", "user_id"]).numbered("position")
+    ranking = by_friend_age(summary).numbered("position")
     if also_within is None:
         return ranking.rows.select("position", *summary.columns)
     place = F.when(F.col(also_within).isNotNull(), F.col("_place")).alias(f"{also_within}_position")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import PAIR, canonical_pairs, requested_users
-from kithgraph.operators.list_index import Overlap, intersect_friends
+from kithgraph.operators.edges import LISTING, PAIR, canonical_pairs, requested_users
+from kithgraph.operators.list_index import ListIndex, Overlap, intersect_friends
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import attach_profiles, project_profiles
 from kithgraph.plans.hot_keys import HotKeys
@@ -26,12 +26,21 @@ def _shared_by_friends(network: Network) -> Overlap:
     return Overlap(intersect_friends(reciprocal_pairs(network).drop("size_a", "size_b"))).third_parties()
 
 
-def shared_friends(network: Network) -> DataFrame:
+def shared_friends(network: Network, order: Column | None = None) -> DataFrame:
     """For each pair who list each other, the third users whom both list, ascending, as ``shared``.
 
     A shared friend need not list either of them back. Pairs who share nobody are left out.
+    ``order`` is an expression over the pair by which to sort the result.
     """
-    return _shared_by_friends(network).lists()
+    overlap = _shared_by_friends(network)
+    return overlap.lists() if order is None else overlap.sorted_lists(order)
+
+
+def with_shared_friends(network: Network, pairs: DataFrame, k: int) -> DataFrame:
+    """Add ``shared`` to at most ``k`` pairs of friends, from their lists alone."""
+    users = pairs.select(F.explode(F.array(*PAIR)).alias("user_id")).distinct()
+    overlap = network.listing_index.restricted(users, 2 * k).overlap(pairs)
+    return overlap.third_parties().lists().drop("size_a", "size_b")
 
 
 def shared_friend_counts(network: Network) -> DataFrame:
@@ -65,9 +74,10 @@ def top_pairs_per_city(network: Network, profiles: DataFrame, k: int = 10) -> Da
 def _requested_overlap(network: Network, requests: DataFrame) -> Overlap:
     """If few users are asked about, only their lists get past the scan."""
     users, hot = requested_users(requests)
+    edges = network.edges.select(LISTING).dropna()
     if users.count <= BROADCAST_ROWS.get(network.spark):
-        network = Network(network.edges.join(F.broadcast(users.rows), "user_id", "left_semi"))
-    return network.listing_index.overlap(canonical_pairs(requests), hot)
+        edges = edges.join(F.broadcast(users.rows), "user_id", "left_semi")
+    return ListIndex.build(edges, has_repeats=True).overlap(canonical_pairs(requests), hot)
 
 
 def common_friends(network: Network, requests: DataFrame) -> DataFrame:

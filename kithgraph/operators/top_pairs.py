@@ -6,14 +6,12 @@ Two friends share fewer ids than the shorter of their lists holds. So once ``k``
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import LISTING
 from kithgraph.operators.network import Network
-from kithgraph.operators.shared import shared_friends, top_shared_pairs, with_shared_count
+from kithgraph.operators.shared import shared_friend_counts, top_shared_pairs, with_shared_friends
 from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.scratch import stage
 
@@ -22,27 +20,23 @@ _FIRST_PERCENTILE = 0.98
 
 
 def top_friend_pairs(network: Network, k: int = 10) -> DataFrame:
-    """The first ``k`` pairs of `shared_friends` by ``shared_count``, with ``position`` and ``shared``. Exact."""
-    edges = network.edges.select(LISTING)
-
-    def lists_of(users: DataFrame) -> DataFrame:
-        chosen = stage(users)
-        return join_counted(edges, chosen.rows, chosen.count, "user_id", "left_semi", spread_by=F.spark_partition_id())
-
-    return search_top_pairs(edges.groupBy("user_id").agg(F.count("*").alias("list_size")), lists_of, k)
-
-
-def search_top_pairs(list_sizes: DataFrame, lists_of: Callable[[DataFrame], DataFrame], k: int) -> DataFrame:
-    """`top_friend_pairs` from each user's ``list_size``, which may be too high, and a way to fetch some users' edges.
+    """The first ``k`` pairs of `shared_friends` by ``shared_count``, with ``position`` and ``shared``. Exact.
 
     Starts with the longest lists, and takes in shorter ones until the answer proves the rest irrelevant.
+    Pairs are ranked by their counts, and only the winners' shared friends are gathered.
     """
-    sizes = stage(list_sizes)
-    left_out_up_to = sizes.rows.agg(F.percentile_approx("list_size", _FIRST_PERCENTILE, 500)).first()[0] or 0
+    edges = network.edges.select(LISTING)
+    sizes = stage(
+        edges.groupBy("user_id").agg(F.count("*").alias("list_size")),
+        long=F.percentile_approx("list_size", _FIRST_PERCENTILE, 500),
+    )
+    left_out_up_to = sizes.metrics["long"] or 0
     while True:
-        long_listed = Network(lists_of(sizes.rows.where(F.col("list_size") > left_out_up_to).select("user_id")))
-        top = stage(top_shared_pairs(with_shared_count(shared_friends(long_listed)), k), last=F.min("shared_count"))
+        chosen = sizes.rows.where(F.col("list_size") > left_out_up_to).select("user_id")
+        lists = join_counted(edges, chosen, chosen.count(), "user_id", "left_semi", spread_by=F.spark_partition_id())
+        long_listed = Network(lists)
+        top = stage(top_shared_pairs(shared_friend_counts(long_listed), k), last=F.min("shared_count"))
         to_beat = top.metrics["last"] if top.count == k else 1
         if to_beat >= left_out_up_to:
-            return top.rows.orderBy("position")
+            return with_shared_friends(long_listed, top.rows, k).orderBy("position").limit(k)
         left_out_up_to = max(to_beat, left_out_up_to // 4)

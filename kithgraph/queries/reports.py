@@ -9,7 +9,6 @@ from kithgraph.functions.ids import join_ids
 from kithgraph.jobs import reports, transfer
 from kithgraph.operators import quality
 from kithgraph.operators.edges import PAIR, to_edges
-from kithgraph.operators.friend_ages import rank_by_friend_age
 from kithgraph.queries import REPORT_DATE
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables, over_text
@@ -24,7 +23,7 @@ def shared_friends_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From friend-list text to the saved report of the friends that each pair of friends shares."""
     data = Inputs(spark, data_dir)
     reports.write_shared_friends(spark, data.friend_files, data.output)
-    return saved.read_shared_friend_lines(spark, data.output).drop("shared_count")
+    return saved.read_shared_friend_lines(spark, data.output).drop("entry_count")
 
 
 SHARED_FRIENDS_REPORT_SQL = over_text("""
@@ -98,8 +97,7 @@ FRIEND_AGE_SUMMARY_REPORT_SQL = over_text("""
 def friend_age_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From both text inputs, all users ranked by their friends' average age, carried over unknown friends."""
     data = Inputs(spark, data_dir)
-    summary = reports.write_friend_age_ranking(spark, data.profile_files, data.friend_files, data.output, REPORT_DATE)
-    return rank_by_friend_age(summary)
+    return reports.write_friend_age_ranking(spark, data.profile_files, data.friend_files, data.output, REPORT_DATE)
 
 
 FRIEND_AGE_RANKING_REPORT_SQL = over_text("""

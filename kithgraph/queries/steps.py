@@ -185,8 +185,7 @@ REQUESTED_THIRD_PARTIES_SQL = over_tables("""
 def requested_pair_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per requested pair and friend they share."""
     data = Inputs(spark, data_dir)
-    pairs = shared.common_friends(data.network, data.pair_requests)
-    return shared.distinct_pair_friends(pairs).select(*PAIR, "friend_id")
+    return shared.common_friend_ids(data.network, data.pair_requests)
 
 
 REQUESTED_PAIR_FRIENDS_SQL = over_tables("SELECT * FROM common")
@@ -194,7 +193,7 @@ REQUESTED_PAIR_FRIENDS_SQL = over_tables("SELECT * FROM common")
 
 def shared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number by which the top pairs are chosen, for every pair of friends who share anybody."""
-    return shared.with_shared_count(shared.shared_friends(Inputs(spark, data_dir).network)).drop("shared")
+    return shared.shared_friend_counts(Inputs(spark, data_dir).network)
 
 
 SHARED_COUNTS_SQL = over_tables("SELECT user_a, user_b, count(*) AS shared_count FROM shared GROUP BY ALL")

@@ -83,7 +83,12 @@ def format_report(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def write_report(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write a report as text files that are in report order when taken by name. Refuses a path that exists."""
-    format_report(sort_report(rows, layout), layout).select("report_line").write.mode("errorifexists").text(path)
+    write_sorted_report(sort_report(rows, layout), path, layout)
+
+
+def write_sorted_report(rows: DataFrame, path: str, layout: Layout) -> None:
+    """`write_report` for rows that are in report order already, partition after partition."""
+    format_report(rows, layout).select("report_line").write.mode("errorifexists").text(path)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -115,25 +120,25 @@ def _list_text() -> Column:
 
 
 def parse_shared_lists(pair_lines: DataFrame) -> DataFrame:
-    """Replace each ``report_line`` by ``shared``, the distinct ids that it lists."""
-    parsed = compute_once(pair_lines, shared=F.array_distinct(split_id_list(_list_text())))
+    """Replace each ``report_line`` by ``shared``, the distinct ids that it lists, ascending."""
+    parsed = compute_once(pair_lines, shared=F.sort_array(F.array_distinct(split_id_list(_list_text()))))
     return _require(parsed, parsed.drop("report_line").columns, F.col("shared").isNotNull())
 
 
 def read_shared_friend_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``report_line`` of a `SHARED_FRIENDS` report with its pair and ``shared_count``, 0 without a list.
+    """Each ``report_line`` of a `SHARED_FRIENDS` report with its pair and ``entry_count``, 0 without a list.
 
-    The count comes from the separators. Parsing the lists takes most of the time of `read_shared_friends`.
+    That count comes from the separators, so it includes repeats. Parsing the lists would take far longer.
     """
     listed = _list_text()
     commas = F.octet_length(listed) - F.octet_length(F.replace(listed, F.lit(",")))
-    shared_count = F.when(listed == "", 0).otherwise(commas + 1).cast("bigint")
-    return _read_pair_lines(spark, path, between_users=",").withColumn("shared_count", shared_count)
+    entry_count = F.when(listed == "", 0).otherwise(commas + 1).cast("bigint")
+    return _read_pair_lines(spark, path, between_users=",").withColumn("entry_count", entry_count)
 
 
 def read_shared_friends(spark: SparkSession, path: str) -> DataFrame:
     """Load a `SHARED_FRIENDS` report as ``user_a``, ``user_b``, ``shared``. A line may lack its list."""
-    return parse_shared_lists(read_shared_friend_lines(spark, path).drop("shared_count"))
+    return parse_shared_lists(read_shared_friend_lines(spark, path).drop("entry_count"))
 
 
 def read_common_friends(spark: SparkSession, path: str) -> DataFrame:
