@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.filesystem import Location
-from kithgraph.jobs import batch, reports, transfer
+from kithgraph.jobs import batch, reports, sharding, transfer
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import current_profiles
 from kithgraph.queries.catalog import all_queries
@@ -21,6 +21,14 @@ from kithgraph.session import build_session
 from kithgraph.sources.lines import number_lines, read_lines
 from kithgraph.sources.tables import write_table
 
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not key or not equals:
+        raise argparse.ArgumentTypeError(f"expected key=value, not {text!r}")
+    return key, value
+
+
 # Every argument that a command can take. Its name is also the parameter name of the function it goes to.
 _ARGUMENTS: dict[str, dict] = {
     "friends": {"help": "friend-list text: a file, a folder or a glob"},
@@ -36,6 +44,7 @@ _ARGUMENTS: dict[str, dict] = {
     "output": {"help": "folder to write to"},
     "--users": {"type": int, "nargs": 2, "required": True, "metavar": "ID", "help": "the pair for the details report"},
     "-k": {"type": int, "default": 10, "help": "how many pairs to report (default: 10)"},
+    "--shards": {"type": int, "default": 16, "help": "how many shards to make (default: 16)"},
     "--as-of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day for ages (default: today)"},
     "--missing": {
         "choices": ["carry", "skip"],
@@ -43,6 +52,13 @@ _ARGUMENTS: dict[str, dict] = {
         "help": "give a friend of unknown age the last known age in the list (default), or leave them out",
     },
     "--strict": {"action": "store_true", "help": "fail on a malformed id instead of skipping its line"},
+    "--conf": {
+        "type": _setting,
+        "action": "append",
+        "default": [],
+        "metavar": "KEY=VALUE",
+        "help": "a Spark or library setting, such as spark.checkpoint.dir; may be repeated",
+    },
 }
 
 
@@ -81,6 +97,11 @@ def _export_profiles(spark: SparkSession, profile_table: str, output: str) -> No
     transfer.export_profiles(current_profiles(spark.read.parquet(profile_table)), output)
 
 
+def _shard_friend_lists(spark: SparkSession, edge_table: str, output: str, shards: int) -> None:
+    """Store typed list entries in even shards that keep friends together."""
+    sharding.shard_friend_lists(Network(spark.read.parquet(edge_table)), output, shards)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run a ready-made query and store its result as a Parquet table."""
     Location(spark, output).require_absent()
@@ -102,6 +123,7 @@ _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "import-pair-report": (transfer.import_pair_report, "report output"),
     "export-friend-lists": (_export_friend_lists, "edge_table profile_table output"),
     "export-profiles": (_export_profiles, "profile_table output"),
+    "shard-friend-lists": (_shard_friend_lists, "edge_table output --shards"),
     "query": (_query, "name data_dir output"),
 }
 
@@ -118,7 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=_summary(run), description=_summary(run), formatter_class=argparse.RawDescriptionHelpFormatter
         )
         command.set_defaults(run=run)
-        for argument in arguments.split():
+        for argument in [*arguments.split(), "--conf"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
     described = [f"  {name}\n      {_summary(query)}" for name, query in all_queries().items()]
     commands.choices["query"].epilog = "\n".join(["queries:", *described])
@@ -127,9 +149,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
-    run = arguments.pop("run")
+    run, settings = arguments.pop("run"), dict(arguments.pop("conf"))
     try:
-        run(build_session(), **arguments)
+        run(build_session(settings=settings), **arguments)
     except (OSError, PySparkException, Py4JJavaError) as error:
         print(f"kithgraph: {error}", file=sys.stderr)
         return 1

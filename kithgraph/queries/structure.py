@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kithgraph.graph import cohesion, communities, components, diffusion, influence, paths
-from kithgraph.operators import structure
+from kithgraph.functions.ids import join_ids
+from kithgraph.graph import blocks, cliques, cohesion, communities, components, diffusion, influence, paths
+from kithgraph.jobs import sharding
+from kithgraph.operators import seeding, structure
 from kithgraph.queries import REPORT_DATE
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
@@ -136,3 +139,25 @@ def spread_missing_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown ages filled in by spreading known ones along friendships."""
     data = Inputs(spark, data_dir)
     return diffusion.spread_missing_ages(data.network, data.profiles, REPORT_DATE)
+
+
+def critical_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whose leaving would split the network, and how many people each would cut off."""
+    return blocks.critical_users(Inputs(spark, data_dir).network)
+
+
+def friend_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group of three or more who are all friends with each other, and which nobody else could join."""
+    found = cliques.maximal_cliques(Inputs(spark, data_dir).network)
+    return found.select(join_ids("members").alias("member_ids"), F.size("members").alias("member_count"))
+
+
+def campaign_seed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty users, picked one after the other, who together carry an announcement to many different people."""
+    return seeding.seed_users(Inputs(spark, data_dir).network)
+
+
+def shard_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's place among sixteen stored shards, and how many of those they list are in the same one."""
+    data = Inputs(spark, data_dir)
+    return sharding.shard_friend_lists(data.network, data.output)

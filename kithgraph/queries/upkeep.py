@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.maintenance import erasure, history, profiles
+from kithgraph.maintenance import erasure, history, merging, profiles
 from kithgraph.maintenance.friend_ages import StoredFriendAges
 from kithgraph.maintenance.listings import StoredListings, StoredSharedCounts
 from kithgraph.operators.profiles import known_ages, project_profiles
@@ -181,3 +181,9 @@ ERASE_CLOSED_ACCOUNTS_SQL = over_tables("""
                AS foreign_entries,
            (SELECT count(*) FROM pair_requests WHERE user_a = c.user_id OR user_b = c.user_id) AS request_rows
     FROM deciding_profile_changes c WHERE change_type = 'delete'""")
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listings after the accounts of each person were folded into one."""
+    data = Inputs(spark, data_dir)
+    return merging.merge_accounts(data.network, data.profiles, data.output)

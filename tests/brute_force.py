@@ -145,3 +145,37 @@ def area_under_curve(positives: Sequence[float], negatives: Sequence[float]) ->
     ordered = np.sort(negatives)
     below = np.searchsorted(ordered, positives, "left") + np.searchsorted(ordered, positives, "right")
     return float(below.mean() / 2 / len(ordered))
+
+
+def critical_users(graph: Graph) -> list[tuple[int, int, int, int]]:
+    found = []
+    for user, others in sorted(graph.items()):
+        sizes = [len(piece) - 1 for piece in components(graph | {user: set()}, others)]
+        if len(sizes) > 1:
+            found.append((user, len(others), len(sizes), sum(sizes) - max(sizes)))
+    return found
+
+
+def maximal_cliques(graph: Graph) -> set[frozenset[int]]:
+    found = set()
+
+    def grow(members: frozenset[int], joiners: set[int], excluded: set[int]) -> None:
+        if not joiners and not excluded and len(members) >= 3:
+            found.add(members)
+        for user in sorted(joiners):
+            grow(members | {user}, joiners & graph[user], excluded & graph[user])
+            joiners, excluded = joiners - {user}, excluded | {user}
+
+    grow(frozenset(), set(graph), set())
+    return found
+
+
+def seed_users(graph: Graph, k: int) -> list[tuple[int, int, int, int, int]]:
+    audiences = {user: {lister for lister in graph if user in graph[lister]} for user in graph}
+    picks, reached = [], set()
+    for position in range(1, k + 1):
+        user = min(audiences, key=lambda user: (-len(audiences[user] - reached), user))
+        if new := audiences[user] - reached:
+            reached |= new
+            picks.append((position, user, len(audiences[user]), len(new), len(reached)))
+    return picks

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 
+from kithgraph.graph.cohesion import core_numbers
 from kithgraph.graph.communities import friend_communities
 from kithgraph.graph.components import connected_components, strong_components
+from kithgraph.jobs.sharding import shard_friend_lists
+from kithgraph.operators.seeding import seed_users
+from kithgraph.plans import scratch
 from kithgraph.queries import structure
+from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
 from tests import brute_force
 from tests.builders import AS_OF, linked, network_of, rows, table
@@ -117,7 +124,7 @@ def test_communities_have_high_modularity_and_stay_inside_components(spark, data
 
 def test_communities_never_have_negative_modularity(spark):
     lists = linked(combinations(range(8), 2))
-    community = dict(rows(friend_communities(network_of(spark, lists), levels=1, sweeps=1), "user_id", "community_id"))
+    community = dict(rows(friend_communities(network_of(spark, lists), tolerance=1.0), "user_id", "community_id"))
     assert brute_force.modularity(brute_force.friends(lists), community) >= 0
 
 
@@ -132,3 +139,49 @@ def test_strong_components_of_a_long_ring_and_a_random_graph_without_friendships
     lists |= {1_000 + user: [1_000 + (user - 1) % 200] for user in range(200)}
     expected = labelled(brute_force.strong_components(brute_force.links(lists)))
     assert rows(strong_components(network_of(spark, lists))) == expected
+
+
+def test_a_loose_chain_of_thousands_is_cut_off_in_a_few_steps(spark, monkeypatch):
+    written, new_path = [], scratch.scratch_path
+    monkeypatch.setattr(scratch, "scratch_path", lambda *arguments: written.append(1) or new_path(*arguments))
+    lists = linked([*combinations(range(-3, 1), 2), *pairwise(range(2_000)), (700, 5_000)])
+    cores = dict(rows(core_numbers(network_of(spark, lists)), "user_id", "core_number"))
+    assert cores == {user: 3 if user <= 0 else 1 for user in lists}
+    assert len(written) < 100
+
+
+@pytest.fixture(params=["awkward", "tables"])
+def small_folder(request):
+    if request.param == "tables":
+        return request.getfixturevalue("small_data_dir")
+    request.getfixturevalue("everything_is_hot")
+    return request.getfixturevalue("awkward_dir")
+
+
+def test_critical_users(spark, small_folder):
+    friends = brute_force.friends(brute_force.stored_lists(small_folder))
+    assert rows(structure.critical_users(spark, small_folder)) == brute_force.critical_users(friends)
+
+
+def test_friend_cliques(spark, small_folder):
+    cliques = brute_force.maximal_cliques(brute_force.friends(brute_force.stored_lists(small_folder)))
+    expected = sorted((",".join(map(str, sorted(members))), len(members)) for members in cliques)
+    assert rows(structure.friend_cliques(spark, small_folder)) == expected
+
+
+def test_seed_users_are_exact_even_with_few_contenders(spark, small_folder):
+    expected = brute_force.seed_users(brute_force.links(brute_force.stored_lists(small_folder)), 30)
+    assert rows(seed_users(Inputs(spark, small_folder).network, k=30, contenders=12)) == expected
+
+
+def test_shards_are_even_keep_friends_together_and_can_be_read_alone(spark, data_dir, tmp_path):
+    links = brute_force.links(brute_force.stored_lists(data_dir))
+    result = rows(shard_friend_lists(Inputs(spark, data_dir).network, f"{tmp_path}/out"))
+    shard = dict(rows(spark.read.parquet(f"{tmp_path}/out/users")))
+    assert set(shard) == {user for user in links if links[user]}.union(*links.values())
+    local = {user: sum(shard[other] == shard[user] for other in links[user]) for user in shard}
+    assert result == [(user, shard[user], len(links[user]), local[user]) for user in shard]
+    assert max(Counter(shard.values()).values()) <= math.ceil(1.05 * len(shard) / 16)
+    assert sum(local.values()) >= 0.6 * sum(map(len, links.values()))
+    third = sorted((user, other) for user in shard if shard[user] == 3 for other in links[user])
+    assert rows(spark.read.parquet(f"{tmp_path}/out/listings/shard=3")) == third

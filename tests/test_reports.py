@@ -201,3 +201,18 @@ def test_the_help_says_what_each_query_answers(capsys):
 def test_a_ready_made_query_is_stored_as_a_table(spark, odd_dir, out):
     assert main(["query", "most_listed_users", odd_dir, out]) == 0
     assert rows(spark.read.parquet(out), "position") == [(position,) for position in range(1, 11)]
+
+
+def test_top_pairs_count_distinct_ids_and_print_them_in_order(spark, tmp_path):
+    saved = write_lines(tmp_path / "pairs.txt", ["1, 2\t\t9, 7, 9, 9", "3, 4\t\t8, 6, 5", "5, 6\t\t4, 4, 4, 4, 4", "7, 8"])
+    assert main(["top-pairs", saved, str(tmp_path / "top"), "-k", "2"]) == 0
+    assert saved_lines(tmp_path / "top" / "final") == ["3, 4\t\t3\t[5, 6, 8]", "1, 2\t\t2\t[7, 9]"]
+
+
+def test_settings_given_on_the_command_line_reach_the_session(spark, tmp_path):
+    saved, values = write_lines(tmp_path / "pairs.txt", ["1, 2\t\t3"]), {"spark.demo.one": "a=b", "spark.demo.two": ""}
+    options = [part for key, value in values.items() for part in ("--conf", f"{key}={value}")]
+    assert main(["top-pairs", saved, str(tmp_path / "top"), *options]) == 0
+    assert {key: spark.conf.get(key) for key in values} == values
+    with pytest.raises(SystemExit, match="2"):
+        main(["top-pairs", saved, str(tmp_path / "other"), "--conf", "no-value"])
