@@ -31,7 +31,8 @@ def maximal_cliques(network: Network) -> DataFrame:
 def _first_members(network: Network) -> DataFrame:
     """A clique is grown from its member with the fewest friends, so even a hub has only a few candidates."""
     counted = network.hubs.attach_to_pair(network.friendships, network.friend_counts)
-    ends = F.sort_array(F.array(*[F.struct(F.col(f"friend_count_{e}").alias("n"), F.col(f"user_{e}").alias("id")) for e in "ab"]))
+    ranks = [F.struct(F.col(f"friend_count_{end}").alias("count"), F.col(f"user_{end}").alias("id")) for end in "ab"]
+    ends = F.sort_array(F.array(*ranks))
     upward = materialize(counted.select(ends[0]["id"], ends[1]["id"]).toDF(*PAIR))
     corners = materialize(triangles(upward, network.hubs))
 
@@ -62,9 +63,11 @@ def _branch(groups: DataFrame) -> DataFrame:
     branches = choices.select("*", F.posexplode("joiners").alias("turn", "joiner"))
     joiner, passed_over = F.col("joiner"), F.slice("joiners", 1, F.col("turn"))
     own_links = F.filter("candidates", lambda candidate: candidate["id"] == joiner)[0]["links"]
-    rivals = F.filter(F.concat("rivals", candidates_in("passed_over")["links"]), lambda own: F.array_contains(own, joiner))
+    excluded = F.concat("rivals", candidates_in("passed_over")["links"])
+    rivals = F.filter(excluded, lambda links: F.array_contains(links, joiner))
+    candidates = F.transform(candidates_in("remaining"), lambda user: user.withField("links", narrowed(user["links"])))
     return compute_once(branches, passed_over=passed_over, remaining=F.array_except(own_links, passed_over)).select(
         F.array_append("members", joiner).alias("members"),
-        F.transform(candidates_in("remaining"), lambda c: c.withField("links", narrowed(c["links"]))).alias("candidates"),
+        candidates.alias("candidates"),
         F.array_distinct(F.transform(rivals, narrowed)).alias("rivals"),
     )

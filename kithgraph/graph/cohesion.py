@@ -113,7 +113,8 @@ def tight_friendships(network: Network, min_support: int = 3) -> DataFrame:
     broken = Ledger(stage(stored.rows.limit(0)), corners)
     while weak_count := changed.metrics["weak"]:
         weak_sides = changed.rows.where("is_weak").select("side")
-        hit = stage(join_counted(_sides(stored.rows), weak_sides, weak_count, "side", "left_semi").drop("side").distinct())
+        on_weak_side = join_counted(_sides(stored.rows), weak_sides, weak_count, "side", "left_semi")
+        hit = stage(on_weak_side.drop("side").distinct())
         breaking = hit.replaced_by(hit.rows.join(broken.lookup(hit.rows, hit.count), corners, "left_anti"))
         broken.append(breaking)
 

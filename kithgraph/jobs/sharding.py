@@ -36,12 +36,14 @@ def assign_shards(network: Network, shards: int) -> DataFrame:
     grouped = levels[0].rows.withColumnRenamed("leader", "group").join(final_leaders(levels), "user_id")
     lined_up = OrderedGroups.whole(grouped, ["leader", "group", "user_id"]).numbered("place").rows
     user_count = max(levels[0].count, 1)
-    users = stage(lined_up.select("user_id", F.floor((F.col("place") - 1) * shards / user_count).cast("int").alias("shard")))
+    equal_part = F.floor((F.col("place") - 1) * shards / user_count).cast("int")
+    users = stage(lined_up.select("user_id", equal_part.alias("shard")))
 
     capacity = -(-_CAPACITY_PERCENT * user_count // (100 * shards))
     for step in count():
         moves = _best_moves(network, users.rows, ties.rows, capacity, step)
-        moved = users.rows.drop("gain").join(moves, "user_id", "left").withColumn("shard", F.coalesce("target", "shard"))
+        moved = users.rows.drop("gain").join(moves, "user_id", "left")
+        moved = moved.withColumn("shard", F.coalesce("target", "shard"))
         users = users.replaced_by(moved.drop("target"), gain=F.zeroifnull(F.sum("gain")))
         if users.metrics["gain"] <= _TOLERANCE * (ties.metrics["all"] or 0):
             return users.rows.drop("gain")

@@ -17,7 +17,10 @@ from kithgraph.sources.store import INITIAL_BATCH, Batch, State, Table
 _LISTING_KEY = "user_id bigint, friend_id bigint"
 # A removed listing stays, as not present, so that an older add that arrives late cannot bring it back.
 LISTINGS = Table(
-    "listings", key=_LISTING_KEY, values="present boolean, changed_at timestamp, change_id bigint", found_by=("user_id",)
+    "listings",
+    key=_LISTING_KEY,
+    values="present boolean, changed_at timestamp, change_id bigint",
+    found_by=("user_id",),
 )
 # Everybody who ever listed a user, and about how many rows each user has there and in the listings.
 LISTERS = Table("listers", key=_LISTING_KEY, found_by=("friend_id",))
@@ -109,7 +112,8 @@ def _touched_triples(state: State, flipped: Staged) -> DataFrame:
     friend_size = F.when(in_pair, F.col("lists_count_b")).otherwise(F.col("listed_by_count_b"))
     walks = materialize(
         sized.withColumn("in_pair", F.explode(F.lit([True, False])))
-        .withColumns({"from_owner": F.col("lists_count_a") <= friend_size, "size": F.least("lists_count_a", friend_size)})
+        .withColumn("from_owner", F.col("lists_count_a") <= friend_size)
+        .withColumn("size", F.least("lists_count_a", friend_size))
         .select(*PAIR, in_pair, from_owner, "size", F.when(from_owner, owner).otherwise(friend).alias("start"))
         .where(F.col("size") > 0)
     )

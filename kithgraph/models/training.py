@@ -16,7 +16,10 @@ _REGULARIZATION = 1e-4
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], rising: bool = False) -> PipelineModel:
-    """Logistic regression of the boolean ``label`` on the non-null ``features``. With ``rising``, none counts against it."""
+    """Logistic regression of the boolean ``label`` on the non-null ``features``.
+
+    With ``rising``, a higher value of a feature never lowers the result.
+    """
     regression = LogisticRegression(regParam=_REGULARIZATION, maxIter=25, tol=1e-4)
     if rising:
         regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))

@@ -112,7 +112,8 @@ def _best_by_celebrities(fans: Staged, min_shared: int) -> DataFrame:
     large_circles = HotKeys.find(fans.rows, "celebrities", at_most=fans.count)
     members = stage(large_circles.join(fans.rows, circles.rows.select("celebrities", "circle"), "celebrities"))
 
-    partners = _seat(members, "circle", "user_id").select("circle", "seat", "user_id").toDF("partner", "seat", "friend_id")
+    seated = _seat(members, "circle", "user_id")
+    partners = seated.select("circle", "seat", "user_id").toDF("partner", "seat", "friend_id")
     matches = join_front_seats(_partner_circles(circles, min_shared), partners, ["partner"], F.least("need", "members"))
     matches = stage(matches.select("circle", "friend_id", (-F.col("common")).alias("fewer")))
     match_counts = matches.rows.groupBy("circle").count()
@@ -125,7 +126,7 @@ def _best_by_celebrities(fans: Staged, min_shared: int) -> DataFrame:
 
 
 def _partner_circles(circles: Staged, min_shared: int) -> DataFrame:
-    """For each ``circle``, every ``partner`` circle that can hold one of its best matches, and what they have in ``common``.
+    """For each ``circle``, every ``partner`` that can hold one of its best matches, with the celebrities in ``common``.
 
     Clubs grow by one celebrity at a time. In a large club a circle meets only the first few others, and goes
     on to the larger sets. A club is paired in full, and grows no further, as soon as that is the lesser work.

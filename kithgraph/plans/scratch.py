@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
@@ -85,15 +85,19 @@ class Staged:
     _path: str
 
     @cached_property
-    def metrics(self) -> dict[str, Any]:
+    def _measured(self) -> Row:
         aggregates = [metric.alias(name) for name, metric in self._aggregates.items()]
         is_small = Location(self.rows.sparkSession, self._path).size() <= _ONE_TASK_BYTES
         rows = self.rows.coalesce(1) if is_small else self.rows
-        return rows.agg(F.count("*").alias("_count"), *aggregates).collect()[0].asDict()
+        return rows.agg(F.count("*").alias("_count"), *aggregates).collect()[0]
 
     @property
     def count(self) -> int:
-        return self.metrics["_count"]
+        return self._measured["_count"]
+
+    @property
+    def metrics(self) -> dict[str, Any]:
+        return {name: self._measured[name] for name in self._aggregates}
 
     def release(self) -> None:
         """Free the table early."""

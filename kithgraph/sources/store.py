@@ -109,7 +109,7 @@ class State:
         return _visible(table, self._latest(table))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, which has the table's bucket key and perhaps more of its key."""
+        """The rows that agree with a row of ``wanted``, which has the bucket key and perhaps more of the key."""
         return self._matching(table, _stage_with_range(wanted.distinct(), wanted.columns[0]), wanted.columns)
 
     def _latest(self, table: Table) -> DataFrame:
@@ -148,7 +148,9 @@ class Batch(State):
         self.before = State(spark, earlier)
         self.batch_id = batch_id
 
-    def write(self, table: Table, rows: DataFrame, remove: Column | None = None, at_most: int | None = None) -> DataFrame:
+    def write(
+        self, table: Table, rows: DataFrame, remove: Column | None = None, at_most: int | None = None
+    ) -> DataFrame:
         """Insert or replace ``rows``, or delete those where ``remove`` holds. Returns them as stored.
 
         The rows are counted first to size the buckets, unless a bound ``at_most`` is known.

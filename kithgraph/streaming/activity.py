@@ -127,7 +127,10 @@ class AddBursts(IncrementalJob):
     _SESSION_KEY = "user_id bigint, session_id bigint"
     _SESSION = "first_at timestamp, last_at timestamp, add_count bigint, friend_count bigint"
     ADDS = Table(
-        "adds", key="change_id bigint", values="user_id bigint, friend_id bigint, changed_at timestamp", append_only=True
+        "adds",
+        key="change_id bigint",
+        values="user_id bigint, friend_id bigint, changed_at timestamp",
+        append_only=True,
     )
     SESSIONS = Table("sessions", key=_SESSION_KEY, values=_SESSION, found_by=("user_id",))
     # The same rows twice: to ask whether a session has a friend, and to fetch all that it has.

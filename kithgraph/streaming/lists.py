@@ -92,7 +92,9 @@ class TopPairs(StoredSharedCounts):
     also filed by their number of binary digits, and publishing reads only the highest few of those tiers.
     """
 
-    TIERS = Table("tiers", key="digits int, user_a bigint, user_b bigint", values="shared_count bigint", found_by=("digits",))
+    TIERS = Table(
+        "tiers", key="digits int, user_a bigint, user_b bigint", values="shared_count bigint", found_by=("digits",)
+    )
     TIER_SIZES = Table("tier_sizes", key="digits int", values="pairs bigint")
     TOP = Table(
         "top_pairs",

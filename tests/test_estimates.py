@@ -159,4 +159,5 @@ def test_sampled_betweenness_finds_the_brokers_of_every_component(spark, data_di
     assert any(exact[user] for user in on_islands)
     assert [estimated[user] for user in on_islands] == pytest.approx([exact[user] for user in on_islands])
     pairs = len(friends) ** 2 / 2
-    assert all(error <= max(0.1 * score, 0.002 * pairs) for score, error in rows(result, "betweenness", "standard_error"))
+    errors = rows(result, "betweenness", "standard_error")
+    assert all(error <= max(0.1 * score, 0.002 * pairs) for score, error in errors)

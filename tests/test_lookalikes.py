@@ -48,12 +48,13 @@ def test_candidates_grow_with_the_fans_and_not_with_their_square(spark, few_frie
 
 
 def test_names_match_whatever_the_locale_of_the_executors(spark):
-    profiles = table(spark, PEOPLE, [(1, "IVÁN", "Ríos", BORN), (2, " iván", "RÍOS", BORN), (3, "iva\u0301n", "ríos", BORN)])
+    people = [(1, "IVÁN", "Ríos", BORN), (2, " iván", "RÍOS", BORN), (3, "iván", "ríos", BORN)]
+    network, profiles = network_of(spark, dict.fromkeys([1, 2, 3], [8, 9])), table(spark, PEOPLE, people)
     locale = spark._jvm.java.util.Locale
     before = locale.getDefault()
     locale.setDefault(locale.forLanguageTag("tr-TR"))
     try:
-        assert rows(duplicate_accounts(network_of(spark, dict.fromkeys([1, 2, 3], [8, 9])), profiles)) == [(1, 2, BORN, 2)]
+        assert rows(duplicate_accounts(network, profiles)) == [(1, 2, BORN, 2)]
     finally:
         locale.setDefault(before)
 

@@ -74,7 +74,7 @@ def test_a_ledger_folds_any_number_of_changes(spark):
 
 
 def test_a_look_up_in_the_index_reads_few_of_its_buckets(spark, monkeypatch):
-    index = ListIndex.build(spark.range(1_000).select(F.col("id").alias("user_id"), (F.col("id") + 1).alias("friend_id")))
+    index = ListIndex.build(spark.range(1_000).select("id", F.col("id") + 1).toDF("user_id", "friend_id"))
     with session_settings(spark, {settings.BUCKET_ROWS.key: "20"}):
         index_of = index.for_lookups()
     monkeypatch.setattr(ListIndex, "restricted", lambda nearby, *_: nearby)
@@ -85,7 +85,8 @@ def test_a_look_up_in_the_index_reads_few_of_its_buckets(spark, monkeypatch):
 
 def test_sorted_queries_come_in_order(spark, small_data_dir):
     popular = [(-count, user) for user, count in steps.users_by_popularity(spark, small_data_dir).collect()]
-    lines = [f"{row.user_a}, {row.user_b}" for row in steps.friendships_in_report_order(spark, small_data_dir).collect()]
+    friendships = steps.friendships_in_report_order(spark, small_data_dir)
+    lines = [f"{row.user_a}, {row.user_b}" for row in friendships.collect()]
     assert popular == sorted(popular) and lines == sorted(lines)
 
 

@@ -204,7 +204,8 @@ def test_a_ready_made_query_is_stored_as_a_table(spark, odd_dir, out):
 
 
 def test_top_pairs_count_distinct_ids_and_print_them_in_order(spark, tmp_path):
-    saved = write_lines(tmp_path / "pairs.txt", ["1, 2\t\t9, 7, 9, 9", "3, 4\t\t8, 6, 5", "5, 6\t\t4, 4, 4, 4, 4", "7, 8"])
+    lines = ["1, 2\t\t9, 7, 9, 9", "3, 4\t\t8, 6, 5", "5, 6\t\t4, 4, 4, 4, 4", "7, 8"]
+    saved = write_lines(tmp_path / "pairs.txt", lines)
     assert main(["top-pairs", saved, str(tmp_path / "top"), "-k", "2"]) == 0
     assert saved_lines(tmp_path / "top" / "final") == ["3, 4\t\t3\t[5, 6, 8]", "1, 2\t\t2\t[7, 9]"]
 
