@@ -70,7 +70,8 @@ def _sum_over_tasks(fingerprints: DataFrame, tally, size: int) -> np.ndarray:
         yield pa.record_batch([cells, counts[cells]], ["cell", "count"])
 
     totals = np.zeros(size)
-    for cell, count in fingerprints.mapInArrow(compute, "cell long, count double").groupBy("cell").sum("count").collect():
+    partial_sums = fingerprints.mapInArrow(compute, "cell long, count double")
+    for cell, count in partial_sums.groupBy("cell").sum("count").collect():
         totals[cell] = count
     return totals
 
@@ -202,7 +203,8 @@ def _entries(fingerprints: DataFrame, partitions: list[_Partition], distance: in
 
 
 def _verify_buckets(entries: DataFrame, distance: int) -> DataFrame:
-    sides = [F.collect_list(F.when(F.col(f"is_{side}"), F.col("fingerprint"))).alias(side) for side in ("probe", "member")]
+    value = F.col("fingerprint")
+    sides = [F.collect_list(F.when(F.col(f"is_{side}"), value)).alias(side) for side in ("probe", "member")]
     buckets = entries.groupBy("part", "signature").agg(F.count("*").alias("rows"), *sides)
     candidates = buckets.where((F.col("rows") > 1) & (F.size("probe") > 0) & (F.size("member") > 0))
 

@@ -110,7 +110,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def filter_by_language(
     documents: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.0
 ) -> DataFrame:
-    """The rows, with all their columns, identified as one of ``languages`` (default: any) with at least ``min_score``."""
+    """The whole rows that are identified as one of ``languages``, by default any, with at least ``min_score``.
+
+    Odd rows are judged as by `identify_languages`, so null and letterless texts always go.
+    """
     # The text is sent to Python once, beside the rest of its row.
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
     judged = describe_texts(documents.select(rest, text_bytes()), model.predict, _PREDICTION, keep_text=True)

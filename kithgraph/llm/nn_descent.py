@@ -110,11 +110,15 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
     listers = (
         top_per_group(backwards, ["node"], [F.desc("score"), "lister"], degree)
         .groupBy("node")
-        .agg(F.collect_list("lister").alias("all"), F.collect_list(F.when(F.col("is_fresh"), F.col("lister"))).alias("new"))
+        .agg(
+            F.collect_list("lister").alias("all"),
+            F.collect_list(F.when(F.col("is_fresh"), F.col("lister"))).alias("new"),
+        )
     )
     fresh = F.array_union("fresh", F.coalesce("new", F.array()))
     members = F.array_union(fresh, F.concat("neighbours", F.coalesce("all", F.array())))
-    return lists.join(listers, "node", "left").select("node", members.alias("members"), F.size(fresh).alias("fresh_count"))
+    both_ways = lists.join(listers, "node", "left")
+    return both_ways.select("node", members.alias("members"), F.size(fresh).alias("fresh_count"))
 
 
 def _pages(neighbourhoods: DataFrame, lists: DataFrame, degree: int, shards: int) -> DataFrame:
@@ -133,7 +137,8 @@ def _introduce(pages: DataFrame, dimensions: int, introductions: int) -> DataFra
 
     def compute(page: pa.Table) -> pa.Table:
         neighbourhoods, named = open_page(page)
-        nodes, floors, vectors = named["node"].to_numpy(), named["floor"].to_numpy(), matrix(named["vector"], dimensions)
+        nodes, floors = named["node"].to_numpy(), named["floor"].to_numpy()
+        vectors = matrix(named["vector"], dimensions)
         everyone, bounds = flat(neighbourhoods["members"])
         everyone = np.searchsorted(nodes, everyone)
         pairs, scores = [np.empty(0, np.int64)], [np.empty(0)]

@@ -188,7 +188,8 @@ def _bootstrap(
     totals = edges.rows.groupBy("pattern").agg(F.count("*").alias("values"), F.count_if("is_seed").alias("seeds"))
     totals = materialize(totals.where(F.col("values") >= min_support))
     open_edges = edges.rows.where("is_candidate").select("pattern", "value")
-    common_values, common_patterns = (HotKeys.find(open_edges, end, at_most=edges.count) for end in ("value", "pattern"))
+    common_values = HotKeys.find(open_edges, "value", at_most=edges.count)
+    common_patterns = HotKeys.find(open_edges, "pattern", at_most=edges.count)
 
     def trusted_patterns(values: Staged) -> DataFrame:
         votes = common_values.join(open_edges, values.rows, "value").groupBy("pattern")

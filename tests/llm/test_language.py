@@ -17,7 +17,8 @@ from tests.llm.corpus import SYLLABLES, documents_of, no_documents, odd_document
 def model(spark):
     rng = random.Random(0)
     examples = [(prose(rng, 50, lang), lang) for lang in ["aa"] * 60 + ["bb", "cc"] * 5]
-    return fit_language_model(table(spark, "text string, lang string", [*examples, ("123", "dd"), ("x", None)]), steps=60)
+    examples += [("123", "dd"), ("x", None)]
+    return fit_language_model(table(spark, "text string, lang string", examples), steps=60)
 
 
 def test_backpropagation_agrees_with_finite_differences():

@@ -39,7 +39,8 @@ def test_words_fall_due_as_the_schedule_integrates(spark):
     for source, weights in schedules.items():
         demand = np.interp(times, np.linspace(0, 1, len(weights)), weights).cumsum()
         positions = sorted(time for name, own in planned if name == source for time in own)
-        np.testing.assert_allclose(np.interp(positions, times, demand / demand[-1]), np.arange(0.5, 200) / 200, atol=1e-3)
+        due = np.interp(positions, times, demand / demand[-1])
+        np.testing.assert_allclose(due, np.arange(0.5, 200) / 200, atol=1e-3)
 
 
 def test_training_order_follows_the_positions_whatever_the_partitioning(spark):

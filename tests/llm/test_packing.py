@@ -52,7 +52,8 @@ def test_a_million_spaces_are_encoded(fast, plain_ids):
 
 
 def test_lengths_are_the_binary_digits_of_the_remainder():
-    assert list(binary_pieces(4_396, 2_048)) == [(0, 2_048), (2_048, 2_048), (4_096, 256), (4_352, 32), (4_384, 8), (4_392, 4)]
+    starts, lengths = zip(*binary_pieces(4_396, 2_048))
+    assert (starts, lengths) == ((0, 2_048, 4_096, 4_352, 4_384, 4_392), (2_048, 2_048, 256, 32, 8, 4))
 
 
 def test_odd_rows(spark, path, plain_ids):
@@ -70,7 +71,7 @@ def test_buckets_are_numbered_in_the_given_order_and_stored_by_length(spark, pat
     rng = random.Random(0)
     documents = documents_of(spark, [(n, prose(rng, n)) for n in range(40)])
     write_buckets(number_sequences(decompose(documents, path, 1, 8, order=-F.col("doc_id"))), str(tmp_path / "out"))
-    assert sorted(folder.name for folder in (tmp_path / "out").glob("length=*")) == [f"length={n}" for n in (1, 2, 4, 8)]
+    assert {folder.name for folder in (tmp_path / "out").glob("length=*")} == {f"length={n}" for n in (1, 2, 4, 8)}
     stored = rows(spark.read.parquet(str(tmp_path / "out")), "sequence_id", "length", "doc_id", "start")
     assert stored == sorted(stored, key=lambda row: (row[1], -row[2], row[3]))
 

@@ -27,7 +27,7 @@ PLAIN_RULES = {
 
 
 def seed_spans(text):
-    matches = [(kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or "")]
+    matches = [(kind, match) for kind, rule in PLAIN_RULES.items() for match in re.finditer(rule[0], text or "")]
     spans = [(kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0])]
     return sorted(spans, key=lambda span: span[1])
 
@@ -38,10 +38,12 @@ def spans_by_id(findings):
 
 def test_seeds_in_tangled_text_match_the_plain_rules(spark):
     rng = random.Random(0)
-    parts = [*"0123456789..@+-- ()ab_\né😀", "a@b.c", "1.2.3.4", "0000255", "256", "4111 1111 1111 1111", "+1 (555) 010"]
+    parts = [*"0123456789..@+-- ()ab_\né😀", "a@b.c", "1.2.3.4", "0000255", "256"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(1_500)] + ["a@b.c_d@e.f+g@h.i"]
     found = spans_by_id(find_personal_data(documents_of(spark, enumerate(texts))))
-    assert [[span for span in found[n] if span[0] != DISCOVERED] for n in range(len(texts))] == [*map(seed_spans, texts)]
+    for doc_id, text in enumerate(texts):
+        assert [span for span in found[doc_id] if span[0] != DISCOVERED] == seed_spans(text)
 
 
 def test_discovered_identifiers_vouch_for_further_contexts(spark, everything_is_hot):
@@ -59,7 +61,8 @@ def test_discovered_identifiers_vouch_for_further_contexts(spark, everything_is_
 
 
 def test_long_runs_and_thousands_of_matches_are_handled(spark):
-    texts = ["1" * 200_000 + ".1.1", "a" * 200_000 + " @", "a@b" + ".c" * 100_000, "é 10.0.0.1\n" * 5_000, "a-" * 99_999 + " 1"]
+    texts = ["1" * 200_000 + ".1.1", "a" * 200_000 + " @", "a@b" + ".c" * 100_000]
+    texts += ["é 10.0.0.1\n" * 5_000, "a-" * 99_999 + " 1"]
     found = spans_by_id(find_personal_data(documents_of(spark, enumerate(texts))))
     assert [found[n] for n in (0, 1, 2, 4)] == [[], [], [("email", 0, 200_003)], []]
     assert found[3] == [("ip", 11 * n + 2, 11 * n + 10) for n in range(5_000)]

@@ -54,7 +54,8 @@ def test_held_out_toxicity_and_that_its_labels_do_not_leak(spark, data_dir, tmp_
     assert area_under_curve(toxic, clean) >= 0.8 and fmean(score >= 0.5 for score in clean) <= 0.02
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    queries.read_table(spark, data_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, data_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     queries.read_table(spark, data_dir).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows(queries.toxicity_scores(spark, str(tmp_path))) == result
 
@@ -120,7 +121,8 @@ def test_each_pipeline_stage_takes_effect(spark, data_dir):
     documents = queries.read_table(spark, data_dir)
     # Made up for the test: texts without letters, and near copies that differ only in case.
     planted = F.when(F.col("doc_id") < 3, "1 + 1").otherwise(F.translate("text", "aeiou", "AEIOU"))
-    tables = [documents.union(documents.where("doc_id < 9").withColumns({"doc_id": -1 - F.col("doc_id"), "text": planted}))]
+    added = documents.where("doc_id < 9").withColumns({"doc_id": -1 - F.col("doc_id"), "text": planted})
+    tables = [documents.union(added)]
     for _, apply in corpus_pipeline.STAGES:
         assert tables[-1].dtypes == tables[0].dtypes
         tables.append(materialize(apply(spark, tables[-1], data_dir)))
@@ -129,7 +131,8 @@ def test_each_pipeline_stage_takes_effect(spark, data_dir):
     assert len(known) >= 0.98 * len(given) and max(Counter(mixed).values()) <= 3
     assert len(distinct) == len({b"".join(text.encode().split()) for _, text in known})
 
-    in_training_order = [row.doc_id for name in sorted(tables[4].inputFiles()) for row in spark.read.parquet(name).collect()]
+    files = sorted(tables[4].inputFiles())
+    in_training_order = [row.doc_id for name in files for row in spark.read.parquet(name).collect()]
     bucket = [doc_id for _, doc_id in rows(tables[5].where("length = 4"), "sequence_id", "doc_id")]
     assert bucket == [doc_id for doc_id in in_training_order if doc_id in bucket]
     assert rows(tables[5].where("start = 0"), "doc_id") == [(doc_id,) for doc_id, _ in mixed]

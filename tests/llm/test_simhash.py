@@ -41,7 +41,8 @@ def expected_rows(texts):
 
 
 @pytest.mark.parametrize(
-    ("distance", "partitions", "bucket_rows"), [(0, None, 4096), (2, None, 4096), (2, 2, 4096), (2, None, 6), (3, 3, 30)]
+    ("distance", "partitions", "bucket_rows"),
+    [(0, None, 4096), (2, None, 4096), (2, 2, 4096), (2, None, 6), (3, 3, 30)],
 )
 def test_links_connect_what_all_pairs_connect(spark, distance, partitions, bucket_rows):
     rng, values = random.Random(distance), set()

@@ -62,7 +62,8 @@ def test_tangled_repeats_match_brute_force(spark, everything_is_hot, block_windo
 def test_spans_are_merged_and_repeats_within_a_document_stay(spark):
     texts = [(1, "a b c a b c"), (2, "d e f"), (3, "x a b c d e f y a b c")]
     result = remove_repeated_passages(documents_of(spark, texts), min_words=3).orderBy("doc_id").collect()
-    assert [(row.spans, row.kept_text) for row in result] == [([], "a b c a b c"), ([], "d e f"), ([(1, 7), (8, 11)], "x y")]
+    assert [row.spans for row in result] == [[], [], [(1, 7), (8, 11)]]
+    assert [row.kept_text for row in result] == ["a b c a b c", "d e f", "x y"]
 
 
 def test_odd_rows(spark):
