@@ -216,7 +216,10 @@ class TrendingUsers(IncrementalJob):
     ADDERS = Table("adders", key="window_start timestamp, friend_id bigint, user_id bigint", append_only=True)
     COUNTS = Table("counts", key="window_start timestamp, friend_id bigint", values="adder_count bigint")
     LEADERS = Table(
-        "leaders", key="window_start timestamp, position int", values="friend_id bigint, adder_count bigint"
+        "leaders",
+        key="window_start timestamp, position int",
+        values="friend_id bigint, adder_count bigint",
+        found_by=("window_start",),
     )
     tables = (ADDERS, COUNTS, LEADERS)
 
