@@ -21,13 +21,13 @@ from kithgraph.llm.neighbour_lists import (
     flat,
     floor_of,
     matrix,
-    nested,
+    pack_offers,
     pack_vectors,
     shard_count,
     shard_of,
     with_empty_lists,
 )
-from kithgraph.llm.nn_descent import NeighbourGraph, distinct_vectors, open_page
+from kithgraph.llm.nn_descent import NeighbourGraph, distinct_vectors, open_page, thaw
 from kithgraph.plans.hot_keys import HotKeys, join_counted
 from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, read_together, stage
@@ -110,7 +110,8 @@ def _descend(graph: NeighbourGraph, asked: Staged, beams: DataFrame, visits: Dat
     """Step until every beam is stable. Queries that are done take no part in later steps."""
     shards, steps = shard_count(asked, size * _OFFERS_PER_ENTRY), []
     while not steps or steps[-1].metrics["fresh"]:
-        steps.append(accept_offers(beams, _score_visits(graph, visits, size), size, shards))
+        addressed = visits.withColumn("home", shard_of("node", shards))
+        steps.append(accept_offers(beams, _score_visits(graph, addressed, size), size, shards))
         beams = steps[-1].rows.where(F.size("fresh") > 0)
         visits = _visits(graph, beams, size)
     return read_together(steps).where(F.size("fresh") == 0)
@@ -120,7 +121,9 @@ def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int) -> DataFr
     dimensions = graph.dimensions
 
     def compute(visitors: pa.Table, page: pa.Table) -> pa.Table:
-        neighbourhoods, named = open_page(page)
+        if not len(page):
+            return pack_offers(*np.empty((4, 0), np.int64))
+        neighbourhoods, named = open_page(thaw(page))
         nodes, vectors = named["node"].to_numpy(), matrix(named["vector"], dimensions)
         everyone, bounds = flat(neighbourhoods["members"])
         members = np.split(np.searchsorted(nodes, everyone), bounds[1:-1])
@@ -138,8 +141,8 @@ def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int) -> DataFr
             best = welcome[np.argsort(-products[welcome], kind="stable")[:size]]
             offered.append(nodes[seen[best]])
             scores.append(products[best])
-        lists = [nested(offered, np.int64), nested(scores, np.float64)]
-        return pa.table([visitors["node"], *lists], ["node", "neighbours", "scores"])
+        homes, takers = (np.repeat(visitors[name].to_numpy(), list(map(len, offered))) for name in ("home", "node"))
+        return pack_offers(homes, takers, np.concatenate(offered), np.concatenate(scores))
 
     copies = visits.groupBy("shard").agg(F.ceil(F.count("*") / _VISITS_PER_COPY).alias("copies"))
     visits, pages = (join_counted(rows, copies, graph.shards, "shard") for rows in (visits, graph.pages))

@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.tasks import places_in_runs, settle
+from kithgraph.llm.tasks import places_by_value, places_in_runs, settle
 from kithgraph.plans.scratch import Staged
 
-OFFERS = "node long, neighbours array<long>, scores array<double>"
+OFFERS = "shard int, offers binary"
+_OFFER = np.dtype([("node", np.int64), ("neighbour", np.int64), ("score", np.float64)])
 _SHARD_ENTRIES = 200_000
 _MIN_SHARD_NODES = 64
 
@@ -50,7 +51,7 @@ def flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(), np.r_[0, np.cumsum(lengths)]
 
 
-def nested(rows: list[np.ndarray], kind: type) -> pa.ListArray:
+def _nested(rows: list[np.ndarray], kind: type) -> pa.ListArray:
     bounds = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, kind), *rows]))
 
@@ -79,15 +80,22 @@ def matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return np.frombuffer(data, kind).astype(np.float64).reshape(len(vectors), dimensions)
 
 
+def pack_offers(homes: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray) -> pa.Table:
+    """`OFFERS` of one neighbour each, as one row for each shard that is the home of any of the ``nodes``."""
+    offers, dealt = np.rec.fromarrays([nodes, neighbours, scores], _OFFER), places_by_value(homes)
+    packs = pa.array([offers[places].tobytes() for _, places in dealt], pa.binary())
+    return pa.table({"shard": pa.array([shard for shard, _ in dealt], pa.int32()), "offers": packs})
+
+
 def accept_offers(lists: DataFrame, offers: DataFrame, size: int, shards: int) -> Staged:
     """The best ``size`` of each node's neighbours and offers, ties to the smaller id, with counts of entries."""
 
     def merge(current: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("node")
+        received = np.frombuffer(b"".join(offered["offers"].to_pylist()), _OFFER)
+        by_node = np.argsort(received["node"], kind="stable")
+        takers, new_ids, new_scores = (received[field][by_node] for field in _OFFER.names)
         (own_ids, own), (own_scores, _) = flat(current["neighbours"]), flat(current["scores"])
-        (new_ids, bounds), (new_scores, _) = flat(offered["neighbours"]), flat(offered["scores"])
-        takers, nodes = offered["node"].to_numpy(), current["node"].to_numpy()
-        starts, ends = (bounds[np.searchsorted(takers, nodes, side)] for side in ("left", "right"))
+        starts, ends = (np.searchsorted(takers, current["node"].to_numpy(), side) for side in ("left", "right"))
         neighbours, scores, fresh = [], [], []
         for old, new in zip(map(slice, own, own[1:]), map(slice, starts, ends)):
             ids, first = np.unique(np.concatenate([own_ids[old], new_ids[new]]), return_index=True)
@@ -96,10 +104,10 @@ def accept_offers(lists: DataFrame, offers: DataFrame, size: int, shards: int) -
             neighbours.append(ids[best])
             scores.append(values[best])
             fresh.append(ids[best[first[best] >= old.stop - old.start]])
-        merged = [nested(neighbours, np.int64), nested(scores, np.float64), nested(fresh, np.int64)]
+        merged = [_nested(neighbours, np.int64), _nested(scores, np.float64), _nested(fresh, np.int64)]
         return pa.table([current["node"], current["vector"], *merged], columns)
 
     columns = ["node", "vector", "neighbours", "scores", "fresh"]
-    sides = [rows.select("*", shard_of("node", shards)).groupBy("shard") for rows in (lists.drop("fresh"), offers)]
-    improved = sides[0].cogroup(sides[1]).applyInArrow(merge, lists.select(columns).schema.toNullable())
+    by_shard = lists.drop("fresh").select("*", shard_of("node", shards)).groupBy("shard")
+    improved = by_shard.cogroup(offers.groupBy("shard")).applyInArrow(merge, lists.select(columns).schema.toNullable())
     return settle(improved, entries=F.sum(F.size("neighbours")), fresh=F.sum(F.size("fresh")))

@@ -23,12 +23,13 @@ from kithgraph.llm.neighbour_lists import (
     flat,
     floor_of,
     matrix,
+    pack_offers,
     pack_vectors,
     shard_count,
     shard_of,
     with_empty_lists,
 )
-from kithgraph.llm.tasks import run_starts, settle
+from kithgraph.llm.tasks import settle
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, materialize, stage
@@ -36,6 +37,8 @@ from kithgraph.plans.union import union_all
 
 # In one step, a member of a neighbourhood is introduced to this many of its nearest fellow members.
 _INTRODUCTIONS = 4
+# Spark reads some thousand rows at a time, so rows must stay small.
+_CHUNK_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,9 @@ def build_graph(embeddings: DataFrame, degree: int = 48, tolerance: float = 0.3)
         previous, graph = graph, step(graph.rows, _neighbourhoods(graph.rows, degree), _INTRODUCTIONS)
         previous.release()
     pages = _pages(settle(_neighbourhoods(graph.rows, degree)).rows, graph.rows, degree, shards)
-    return NeighbourGraph(ids, graph, settle(pages.drop("floor", "fresh_count")).rows, shards, dimensions)
+    by_shard = pages.select("shard", "node", "members", "vector").groupBy("shard")
+    frozen = settle(by_shard.applyInArrow(_freeze, "shard int, start long, chunk binary"))
+    return NeighbourGraph(ids, graph, frozen.rows, shards, dimensions)
 
 
 def _random_neighbourhoods(nodes: Staged, size: int) -> DataFrame:
@@ -124,7 +129,24 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
 def _pages(neighbourhoods: DataFrame, lists: DataFrame, degree: int, shards: int) -> DataFrame:
     placed = neighbourhoods.select(shard_of("node", shards), "*")
     named = placed.select("shard", F.explode(F.array_append("members", F.col("node"))).alias("node")).distinct()
-    return union_all(placed, named.join(lists.select("node", "vector", floor_of(degree)), "node"))
+    home = shard_of("node", shards).alias("home")
+    return union_all(placed, named.join(lists.select("node", "vector", floor_of(degree), home), "node"))
+
+
+def _freeze(key: tuple, page: pa.Table) -> pa.Table:
+    """A page as chunks of bytes, since a search ships it again in every step."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, page.schema) as writer:
+        writer.write_table(page)
+    data = sink.getvalue().to_pybytes()
+    starts = range(0, len(data), _CHUNK_BYTES)
+    chunks = [data[start : start + _CHUNK_BYTES] for start in starts]
+    return pa.table({"shard": pa.repeat(key[0], len(starts)), "start": list(starts), "chunk": chunks})
+
+
+def thaw(chunks: pa.Table) -> pa.Table:
+    """The page behind the rows that a `NeighbourGraph` holds for one shard."""
+    return pa.ipc.open_stream(b"".join(chunks.sort_by("start")["chunk"].to_pylist())).read_all()
 
 
 def open_page(page: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -156,9 +178,7 @@ def _introduce(pages: DataFrame, dimensions: int, introductions: int) -> DataFra
                 scores.append(values[welcome])
         distinct, first = np.unique(np.concatenate(pairs), return_index=True)
         takers, offered = np.divmod(distinct, max(len(nodes), 1))
-        starts = run_starts(takers)
-        rows = np.r_[starts, len(takers)].astype(np.int32)
-        lists = [pa.ListArray.from_arrays(rows, values) for values in (nodes[offered], np.concatenate(scores)[first])]
-        return pa.table([nodes[takers[starts]], *lists], ["node", "neighbours", "scores"])
+        homes = named["home"].to_numpy()[takers]
+        return pack_offers(homes, nodes[takers], nodes[offered], np.concatenate(scores)[first])
 
     return pages.groupBy("shard").applyInArrow(compute, OFFERS)

@@ -37,6 +37,13 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def places_by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each distinct value with its positions, both ascending."""
+    order = np.argsort(values, kind="stable")
+    starts = run_starts(values[order])
+    return list(zip(values[order[starts]].tolist(), np.split(order, starts[1:])))
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
