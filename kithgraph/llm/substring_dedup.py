@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise, repeat
+from itertools import repeat
 from os.path import commonprefix
 
 import numpy as np
@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.documents import doc_id, text_bytes
-from kithgraph.llm.tasks import arrow_schema, map_slices, places_in_runs, record_batch, run_starts, settle
+from kithgraph.llm.tasks import (
+    arrow_schema,
+    map_slices,
+    places_by_value,
+    places_in_runs,
+    record_batch,
+    run_starts,
+    settle,
+)
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.scratch import Staged, materialize
 
@@ -35,6 +43,8 @@ _SHARD_TEXT_BYTES = 8 << 20
 # A reference block is copied for every so many readers, so that a popular one is spread over tasks.
 _READERS_PER_COPY = 64
 _UNKNOWN_WORD = "\0"
+_ODD_MIXER = 0x2545F4914F6CDD1D
+_LINK = ["doc_id", "block", "reference_id", "reference_block"]
 
 
 class ReferenceBlock:
@@ -131,21 +141,19 @@ def _readers_of_references(texts: DataFrame, min_words: int, block_windows: int)
     text_size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_size // _SHARD_TEXT_BYTES)
     entry_columns = "shard long, fingerprints binary, places binary, links binary"
-    entry_schema = arrow_schema(entry_columns)
+    link_columns = "shard long, links binary"
+    entry_schema, link_schema = arrow_schema(entry_columns), arrow_schema(link_columns)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (fingerprints, routes), counts = _window_fingerprints(batch["text"].to_pylist(), min_words)
             places = np.array([np.repeat(batch["doc_id"].to_numpy(), counts), places_in_runs(counts) // block_windows])
-            earliest, links = _link_to_earliest(fingerprints, places)
-            shards = (routes[earliest] % np.uint64(shard_count)).astype(np.min_scalar_type(shard_count))
-            order = np.argsort(shards, kind="stable")
-            starts, entries = run_starts(shards[order]), []
+            unlinked, links = _link_to_earliest(fingerprints, places)
+            dealt, entries = _deal(unlinked, routes[unlinked], shard_count), []
             # The links found here are final. They ride along, dealt evenly, so that the texts are read once.
-            for turn, (start, end) in enumerate(pairwise([*starts, len(order)])):
-                shard, own = int(shards[order[start]]), earliest[order[start:end]]
-                dealt = links[:, turn :: len(starts)]
-                entries.append((shard, fingerprints[own].tobytes(), _pack(places[:, own]), _pack(dealt)))
+            for turn, (shard, own) in enumerate(dealt):
+                some_links = links[:, turn :: len(dealt)]
+                entries.append((shard, fingerprints[own].tobytes(), _pack(places[:, own]), _pack(some_links)))
             if entries:
                 yield record_batch(zip(*entries), entry_schema)
 
@@ -153,10 +161,21 @@ def _readers_of_references(texts: DataFrame, min_words: int, block_windows: int)
         fingerprints = np.frombuffer(b"".join(shard["fingerprints"].to_pylist()), np.uint64)
         _, links = _link_to_earliest(fingerprints, _unpack(shard["places"].to_pylist(), 2))
         links = np.c_[links, _unpack(shard["links"].to_pylist(), 4)]
-        return pa.table(list(links), ["doc_id", "block", "reference_id", "reference_block"])
+        by_reader = (links[0] * _ODD_MIXER + links[1]).view(np.uint64) * np.uint64(_ODD_MIXER) >> np.uint64(24)
+        dealt = _deal(np.arange(len(by_reader)), by_reader, shard_count)
+        return pa.Table.from_pylist([{"shard": to, "links": _pack(links[:, own])} for to, own in dealt], link_schema)
 
-    shards = map_slices(texts, index, entry_columns).groupBy("shard")
-    return shards.applyInArrow(resolve, "doc_id long, block long, reference_id long, reference_block long").distinct()
+    def distinct_links(shard: pa.Table) -> pa.Table:
+        """The windows of a copied block lie in many shards, and each of those has found the same link."""
+        return pa.table(list(_unpack(shard["links"].to_pylist(), 4)), _LINK).group_by(_LINK).aggregate([])
+
+    resolved = map_slices(texts, index, entry_columns).groupBy("shard").applyInArrow(resolve, link_columns)
+    return resolved.groupBy("shard").applyInArrow(distinct_links, ", ".join(f"{name} long" for name in _LINK))
+
+
+def _deal(items: np.ndarray, hashes: np.ndarray, shard_count: int) -> list[tuple[int, np.ndarray]]:
+    shards = (hashes % np.uint64(shard_count)).astype(np.min_scalar_type(shard_count))
+    return [(shard, items[places]) for shard, places in places_by_value(shards)]
 
 
 def _pack(rows: np.ndarray) -> bytes:
