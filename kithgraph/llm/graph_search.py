@@ -27,7 +27,7 @@ from kithgraph.llm.neighbour_lists import (
     shard_of,
     with_empty_lists,
 )
-from kithgraph.llm.nn_descent import NeighbourGraph, distinct_vectors, open_page, thaw
+from kithgraph.llm.nn_descent import NeighbourGraph, distinct_vectors, open_page
 from kithgraph.plans.hot_keys import HotKeys, join_counted
 from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, read_together, stage
@@ -123,14 +123,14 @@ def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int) -> DataFr
     def compute(visitors: pa.Table, page: pa.Table) -> pa.Table:
         if not len(page):
             return pack_offers(*np.empty((4, 0), np.int64))
-        neighbourhoods, named = open_page(thaw(page))
-        nodes, vectors = named["node"].to_numpy(), matrix(named["vector"], dimensions)
+        neighbourhoods, named, vectors = open_page(page, dimensions)
+        nodes = named["node"].copy()
         everyone, bounds = flat(neighbourhoods["members"])
         members = np.split(np.searchsorted(nodes, everyone), bounds[1:-1])
         centres = np.searchsorted(nodes, neighbourhoods["node"].to_numpy())
         all_stops, stop_bounds = flat(visitors["stops"])
         all_stops = np.searchsorted(neighbourhoods["node"].to_numpy(), all_stops)
-        queries, floors = matrix(visitors["vector"], dimensions), visitors["floor"].to_numpy()
+        queries, floors = matrix(visitors["vector"].to_pylist(), dimensions), visitors["floor"].to_numpy()
         offered, scores = [], []
         for query, floor, (start, end) in zip(queries, floors, pairwise(stop_bounds)):
             stops, is_seen = all_stops[start:end], np.zeros(len(nodes), bool)
@@ -155,12 +155,12 @@ def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int) -> DataFr
 def _exact_neighbours(graph: NeighbourGraph, sample: DataFrame, k: int) -> Staged:
     """The true ``k`` nearest nodes of a bounded ``sample`` of queries, from one pass over all nodes."""
     collected, dimensions = sample.toArrow(), graph.dimensions
-    askers, queries = collected["node"].to_numpy(), matrix(collected["vector"], dimensions)
+    askers, queries = collected["node"].to_numpy(), matrix(collected["vector"].to_pylist(), dimensions)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_id = batch.sort_by("node")
-            products = queries @ matrix(by_id["vector"], dimensions).T
+            products = queries @ matrix(by_id["vector"].to_pylist(), dimensions).T
             best = np.argsort(-products, axis=1, kind="stable")[:, :k]
             found = [by_id["node"].to_numpy()[best].ravel(), np.take_along_axis(products, best, axis=1).ravel()]
             yield pa.record_batch([np.repeat(askers, best.shape[1]), *found], ["node", "nearest", "score"])

@@ -73,9 +73,9 @@ def pack_vectors(nodes: DataFrame, dimensions: int) -> DataFrame:
     return nodes.mapInArrow(compute, "node long, vector binary")
 
 
-def matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def matrix(vectors: list[bytes], dimensions: int) -> np.ndarray:
     """Packed vectors as rows in double precision."""
-    data = b"".join(vectors.to_numpy(zero_copy_only=False))
+    data = b"".join(vectors)
     kind = np.float32 if len(data) == 4 * dimensions * len(vectors) else np.float64
     return np.frombuffer(data, kind).astype(np.float64).reshape(len(vectors), dimensions)
 

@@ -9,8 +9,9 @@ A page has a bounded size, and no table is ever broadcast or collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from kithgraph.llm.neighbour_lists import (
     shard_of,
     with_empty_lists,
 )
-from kithgraph.llm.tasks import settle
+from kithgraph.llm.tasks import arrow_schema, places_by_value, record_batch, settle
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, materialize, stage
@@ -37,8 +38,9 @@ from kithgraph.plans.union import union_all
 
 # In one step, a member of a neighbourhood is introduced to this many of its nearest fellow members.
 _INTRODUCTIONS = 4
-# Spark reads some thousand rows at a time, so rows must stay small.
-_CHUNK_BYTES = 16 << 10
+# Spark moves a parcel of vectors far faster than a row for each. It holds thousands of rows at a time, though.
+_PARCEL_BYTES = 4 << 10
+_PARCELS_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -89,9 +91,7 @@ def build_graph(embeddings: DataFrame, degree: int = 48, tolerance: float = 0.3)
         previous, graph = graph, step(graph.rows, _neighbourhoods(graph.rows, degree), _INTRODUCTIONS)
         previous.release()
     pages = _pages(settle(_neighbourhoods(graph.rows, degree)).rows, graph.rows, degree, shards)
-    by_shard = pages.select("shard", "node", "members", "vector").groupBy("shard")
-    frozen = settle(by_shard.applyInArrow(_freeze, "shard int, start long, chunk binary"))
-    return NeighbourGraph(ids, graph, frozen.rows, shards, dimensions)
+    return NeighbourGraph(ids, graph, settle(pages.drop("fresh_count")).rows, shards, dimensions)
 
 
 def _random_neighbourhoods(nodes: Staged, size: int) -> DataFrame:
@@ -127,40 +127,49 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
 
 
 def _pages(neighbourhoods: DataFrame, lists: DataFrame, degree: int, shards: int) -> DataFrame:
+    """Join each vector once to the shards that name it. It is copied for them afterwards, in ``parcel`` rows."""
     placed = neighbourhoods.select(shard_of("node", shards), "*")
     named = placed.select("shard", F.explode(F.array_append("members", F.col("node"))).alias("node")).distinct()
-    home = shard_of("node", shards).alias("home")
-    return union_all(placed, named.join(lists.select("node", "vector", floor_of(degree), home), "node"))
+    wanted = named.groupBy("node").agg(F.collect_list("shard").alias("shards"))
+    home, columns = shard_of("node", shards).alias("home"), "shard int, vector_bytes int, parcel binary"
+    schema = arrow_schema(columns)
 
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["vector"].to_pylist()
+            entry, (targets, bounds) = _entry_type(len(vectors[0])), flat(batch["shards"])
+            entries = np.asarray(np.rec.fromarrays([*map(batch.column, entry.names[:-1]), vectors], entry))
+            senders, step = np.repeat(np.arange(len(batch)), np.diff(bounds)), 1 + _PARCEL_BYTES // entry.itemsize
+            parcels = (
+                (shard, len(vectors[0]), entries[senders[places[start : start + step]]].tobytes())
+                for shard, places in places_by_value(targets)
+                for start in range(0, len(places), step)
+            )
+            while some := list(islice(parcels, _PARCELS_AT_ONCE)):
+                yield record_batch(zip(*some), schema)
 
-def _freeze(key: tuple, page: pa.Table) -> pa.Table:
-    """A page as chunks of bytes, since a search ships it again in every step."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, page.schema) as writer:
-        writer.write_table(page)
-    data = sink.getvalue().to_pybytes()
-    starts = range(0, len(data), _CHUNK_BYTES)
-    chunks = [data[start : start + _CHUNK_BYTES] for start in starts]
-    return pa.table({"shard": pa.repeat(key[0], len(starts)), "start": list(starts), "chunk": chunks})
+    joined = wanted.join(lists.select("node", "vector", floor_of(degree), home), "node")
+    return union_all(placed, joined.mapInArrow(post, columns))
 
 
-def thaw(chunks: pa.Table) -> pa.Table:
-    """The page behind the rows that a `NeighbourGraph` holds for one shard."""
-    return pa.ipc.open_stream(b"".join(chunks.sort_by("start")["chunk"].to_pylist())).read_all()
+def _entry_type(vector_bytes: int) -> np.dtype:
+    return np.dtype([("node", np.int64), ("floor", np.float64), ("home", np.int32), ("vector", f"V{vector_bytes}")])
 
 
-def open_page(page: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """A page's neighbourhoods and its vectors, each sorted by node."""
-    return tuple(page.filter(page[column].is_valid()).sort_by("node") for column in ("members", "vector"))
+def open_page(page: pa.Table, dimensions: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A page's neighbourhoods, the entries of the nodes that they name, and those nodes' vectors. All are sorted."""
+    neighbourhoods, parcels = (page.filter(page[column].is_valid()) for column in ("members", "parcel"))
+    entries = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), _entry_type(parcels["vector_bytes"][0].as_py()))
+    entries = entries[np.argsort(entries["node"])]
+    return neighbourhoods.sort_by("node"), entries, matrix(entries["vector"].tolist(), dimensions)
 
 
 def _introduce(pages: DataFrame, dimensions: int, introductions: int) -> DataFrame:
     """The local join: offer each member its nearest fellow members, except those that it has met before."""
 
     def compute(page: pa.Table) -> pa.Table:
-        neighbourhoods, named = open_page(page)
-        nodes, floors = named["node"].to_numpy(), named["floor"].to_numpy()
-        vectors = matrix(named["vector"], dimensions)
+        neighbourhoods, named, vectors = open_page(page, dimensions)
+        nodes, floors, homes = (named[field].copy() for field in ("node", "floor", "home"))
         everyone, bounds = flat(neighbourhoods["members"])
         everyone = np.searchsorted(nodes, everyone)
         pairs, scores = [np.empty(0, np.int64)], [np.empty(0)]
@@ -177,8 +186,7 @@ def _introduce(pages: DataFrame, dimensions: int, introductions: int) -> DataFra
                 pairs.append((members[:, None] * len(nodes) + members[nearest])[welcome])
                 scores.append(values[welcome])
         distinct, first = np.unique(np.concatenate(pairs), return_index=True)
-        takers, offered = np.divmod(distinct, max(len(nodes), 1))
-        homes = named["home"].to_numpy()[takers]
-        return pack_offers(homes, nodes[takers], nodes[offered], np.concatenate(scores)[first])
+        takers, offered = np.divmod(distinct, len(nodes))
+        return pack_offers(homes[takers], nodes[takers], nodes[offered], np.concatenate(scores)[first])
 
     return pages.groupBy("shard").applyInArrow(compute, OFFERS)
