@@ -9,7 +9,7 @@ in which its bits are common and search more widely in one where they are rare.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -61,7 +61,7 @@ def _bits_of(batch: pa.RecordBatch) -> np.ndarray:
     return np.unpackbits(values.view(np.uint8), bitorder="little").reshape(-1, BITS)
 
 
-def _sum_over_tasks(fingerprints: DataFrame, tally, size: int) -> np.ndarray:
+def _sum_over_tasks(fingerprints: DataFrame, tally: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """The sum of ``tally(bits)``, an array of ``size`` counts, over all fingerprints."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ A neighbour of a neighbour is likely a neighbour. So each step joins every node'
 lists and those that list it, to their vectors, and introduces its members to each other.
 
 The join gives one *page* per shard: the shard's neighbourhoods, and once each the vectors that they name.
-A page has a bounded size, and no table is ever broadcast or collected.
+A page has a bounded size, and the vectors are never broadcast or collected.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Toxicity scores from logistic regression, learned by FTRL-proximal (McMahan et al., KDD 2013).
 
 A text's features are the hashed words, word pairs and skip-grams that occur in it. Every feature has its
-own learning rate, and the L1 penalty leaves nearly all weights at exactly 0, so the model is a few
-kilobytes to broadcast.
+own learning rate, and the L1 penalty leaves nearly all weights at exactly 0, so the model is small
+enough to broadcast.
 """
 
 from __future__ import annotations
