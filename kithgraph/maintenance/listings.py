@@ -58,7 +58,7 @@ class StoredSharedCounts(StoredListings):
 
     A pair shares a third user while four listings exist: the two between them, and one from each to the third.
     A batch finds the triples in which an edited listing takes part, and adds or takes off one for each that
-    became complete or incomplete. No pair is counted anew, and an edit costs as much as the shorter of two lists.
+    became complete or incomplete. An edit therefore costs as much as the shorter of two lists.
     """
 
     tables = (LISTINGS, LISTERS, ROW_COUNTS, SHARED_COUNTS)
