@@ -40,6 +40,9 @@ from kithgraph.plans.scratch import Staged, materialize
 
 # One shard of the index covers about this much text, and is resolved in one task's memory.
 _SHARD_TEXT_BYTES = 8 << 20
+# A task deals its windows at most this many ways, so that an entry holds many however large the corpus is.
+_FAN_OUT = 4096
+_ENTRIES = "shard long, fingerprints binary, routed binary, links binary"
 # A reference block is copied for every so many readers, so that a popular one is spread over tasks.
 _READERS_PER_COPY = 64
 _UNKNOWN_WORD = "\0"
@@ -140,42 +143,70 @@ def _readers_of_references(texts: DataFrame, min_words: int, block_windows: int)
     spark = texts.sparkSession
     text_size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_size // _SHARD_TEXT_BYTES)
-    entry_columns = "shard long, fingerprints binary, places binary, links binary"
     link_columns = "shard long, links binary"
-    entry_schema, link_schema = arrow_schema(entry_columns), arrow_schema(link_columns)
+    link_schema, span = arrow_schema(link_columns), 1
+    while span * _FAN_OUT < shard_count:
+        span *= _FAN_OUT
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (fingerprints, routes), counts = _window_fingerprints(batch["text"].to_pylist(), min_words)
             places = np.array([np.repeat(batch["doc_id"].to_numpy(), counts), places_in_runs(counts) // block_windows])
             unlinked, links = _link_to_earliest(fingerprints, places)
-            dealt, entries = _deal(unlinked, routes[unlinked], shard_count), []
-            # The links found here are final. They ride along, dealt evenly, so that the texts are read once.
-            for turn, (shard, own) in enumerate(dealt):
-                some_links = links[:, turn :: len(dealt)]
-                entries.append((shard, fingerprints[own].tobytes(), _pack(places[:, own]), _pack(some_links)))
-            if entries:
-                yield record_batch(zip(*entries), entry_schema)
+            routed = np.vstack([places, (routes % np.uint64(shard_count)).view(np.int64)])
+            yield from _index_entries(fingerprints[unlinked], routed[:, unlinked], links, span).to_batches()
 
     def resolve(shard: pa.Table) -> pa.Table:
-        fingerprints = np.frombuffer(b"".join(shard["fingerprints"].to_pylist()), np.uint64)
-        _, links = _link_to_earliest(fingerprints, _unpack(shard["places"].to_pylist(), 2))
-        links = np.c_[links, _unpack(shard["links"].to_pylist(), 4)]
-        by_reader = (links[0] * _ODD_MIXER + links[1]).view(np.uint64) * np.uint64(_ODD_MIXER) >> np.uint64(24)
-        dealt = _deal(np.arange(len(by_reader)), by_reader, shard_count)
+        fingerprints, routed, known = _open_entries(shard)
+        links = np.c_[_link_to_earliest(fingerprints, routed[:2])[1], known]
+        by_reader = (links[0] * _ODD_MIXER + links[1]) * _ODD_MIXER >> 24
+        dealt = _deal(by_reader % shard_count)
         return pa.Table.from_pylist([{"shard": to, "links": _pack(links[:, own])} for to, own in dealt], link_schema)
 
     def distinct_links(shard: pa.Table) -> pa.Table:
         """The windows of a copied block lie in many shards, and each of those has found the same link."""
         return pa.table(list(_unpack(shard["links"].to_pylist(), 4)), _LINK).group_by(_LINK).aggregate([])
 
-    resolved = map_slices(texts, index, entry_columns).groupBy("shard").applyInArrow(resolve, link_columns)
+    resolved = _relay(map_slices(texts, index, _ENTRIES), span).groupBy("shard").applyInArrow(resolve, link_columns)
     return resolved.groupBy("shard").applyInArrow(distinct_links, ", ".join(f"{name} long" for name in _LINK))
 
 
-def _deal(items: np.ndarray, hashes: np.ndarray, shard_count: int) -> list[tuple[int, np.ndarray]]:
-    shards = (hashes % np.uint64(shard_count)).astype(np.min_scalar_type(shard_count))
-    return [(shard, items[places]) for shard, places in places_by_value(shards)]
+def _index_entries(fingerprints: np.ndarray, routed: np.ndarray, links: np.ndarray, span: int) -> pa.Table:
+    """Windows as one entry for every ``span`` shards. ``routed`` has rows of their ids, blocks and shards.
+
+    The ``links`` are final already. They ride along, dealt evenly, so that the texts are read only once.
+    """
+    dealt = _deal(routed[2] // span)
+    return pa.Table.from_pylist(
+        [
+            {
+                "shard": shard,
+                "fingerprints": fingerprints[own].tobytes(),
+                "routed": _pack(routed[:, own]),
+                "links": _pack(links[:, turn :: len(dealt)]),
+            }
+            for turn, (shard, own) in enumerate(dealt)
+        ]
+    )
+
+
+def _open_entries(entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    fingerprints = np.frombuffer(b"".join(entries["fingerprints"].to_pylist()), np.uint64)
+    return fingerprints, _unpack(entries["routed"].to_pylist(), 3), _unpack(entries["links"].to_pylist(), 4)
+
+
+def _relay(entries: DataFrame, span: int) -> DataFrame:
+    """Deal entries that stand for ``span`` shards on to single ones. A task takes about one shard's worth."""
+    if span == 1:
+        return entries
+    finer = span // _FAN_OUT
+    shares = entries.withColumn("share", F.pmod(F.xxhash64("fingerprints"), F.lit(span))).groupBy("shard", "share")
+    return _relay(shares.applyInArrow(lambda share: _index_entries(*_open_entries(share), finer), _ENTRIES), finer)
+
+
+def _deal(shards: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Narrow numbers sort several times faster."""
+    return places_by_value(shards.astype(np.min_scalar_type(shards.max(initial=0))))
 
 
 def _pack(rows: np.ndarray) -> bytes:

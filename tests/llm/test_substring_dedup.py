@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kithgraph.llm import substring_dedup
 from kithgraph.llm.substring_dedup import ReferenceBlock, remove_repeated_passages
 from tests.builders import rows
 from tests.llm.corpus import documents_of, in_order, no_documents, odd_documents, odd_rows, prose
@@ -49,8 +50,10 @@ def test_a_window_across_two_short_greedy_factors_is_found():
     assert list(reference.long_factors(b"a b c d e".split(), 4)) == [(1, 5)]
 
 
-@pytest.mark.parametrize("block_windows", [3, 512])
-def test_tangled_repeats_match_brute_force(spark, everything_is_hot, block_windows):
+@pytest.mark.parametrize(("block_windows", "fan_out"), [(3, 4096), (512, 4096), (7, 2)])
+def test_tangled_repeats_match_brute_force(spark, everything_is_hot, monkeypatch, block_windows, fan_out):
+    monkeypatch.setattr(substring_dedup, "_FAN_OUT", fan_out)
+    monkeypatch.setattr(substring_dedup, "_SHARD_TEXT_BYTES", 4_000)
     rng = random.Random(block_windows)
     passage = prose(rng, 12)
     texts = [(doc_id, " ".join(rng.choices("abcde", k=rng.randint(0, 60)))) for doc_id in rng.sample(range(999), 80)]
