@@ -31,7 +31,8 @@ def row_key() -> Column:
     """Identifies a row by its id and content, because ids may be null or repeated. Equal rows share a key."""
     other_columns = F.to_json(F.struct("*").dropFields("text"))
     content = F.xxhash64(text_or_empty(), F.isnull("text"), other_columns)
-    return F.struct(doc_id(), content.alias("content")).alias("row_key")
+    # This is the type that the key has once stored. Joining two different types would cost a further shuffle.
+    return F.struct(doc_id(), content).cast("struct<doc_id: bigint, content: bigint>").alias("row_key")
 
 
 def pick_rows(documents: DataFrame, picks: DataFrame) -> DataFrame:
