@@ -1,8 +1,9 @@
 """Toxicity scores from logistic regression, learned by FTRL-proximal (McMahan et al., KDD 2013).
 
-A text's features are the hashed words, word pairs and skip-grams that occur in it. Every feature has its
-own learning rate, and the L1 penalty leaves nearly all weights at exactly 0, so the model is small
-enough to broadcast.
+A text's features are the hashed words, word pairs and skip-grams that occur in it. A word also counts by
+its stems, so that what is learned about one form carries over to its inflections and compounds. Every
+feature has its own learning rate, and the L1 penalty leaves nearly all weights at exactly 0, so the model
+is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.documents import doc_id, sample_per_label, text_bytes
-from kithgraph.llm.tasks import describe_texts, settle
-from kithgraph.plans.scratch import Staged, stage
+from kithgraph.llm.tasks import describe_texts, run_starts, settle
 
 # With 40 bits, even a book is unlikely to hit a weight by collision. Pairs set one more bit.
 _HASH_BITS = 40
@@ -27,6 +27,9 @@ _INTERCEPT = -1
 _SIEVE_SIZE = 1 << 20
 # How far apart the words of a pair are: neighbours, and skip-grams over one or two words.
 _PAIR_DISTANCES = (1, 2, 3)
+# A stem is a word cut off after this many bytes, which needs no rules for any language.
+_STEM_BYTES = (4, 5, 6, 7)
+_ODD_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Pairs far outnumber words and are mostly noise, so a pair needs more evidence to gain weight.
 _PAIR_VALUE = 0.3
 # Every feature is imagined in this many further texts of average toxicity.
@@ -39,11 +42,18 @@ def hashed_features(text: bytes) -> np.ndarray:
     words = _PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     pairs = [hashes[:-apart] * np.uint64(2**17 * apart + 3) + hashes[apart:] for apart in _PAIR_DISTANCES]
-    features = (np.concatenate([hashes, *pairs]) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-    features[len(hashes) :] += _PAIR_FLAG
+    singles = np.concatenate([hashes, *_stem_hashes(words)])
+    features = (np.concatenate([singles, *pairs]) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    features[len(singles) :] += _PAIR_FLAG
     return np.append(features, _INTERCEPT)
 
 
+def _stem_hashes(words: list[bytes]) -> list[np.ndarray]:
+    """For each length of stem, a hash for every word that is at least that long."""
+    heads = np.array(words, "S8").view("<u8")
+    return [(heads[heads >= 256 ** (size - 1)] & (256**size - 1)) * _ODD_MIXER for size in _STEM_BYTES]
+
+
 def _places_among(known: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Where in the sorted ``known`` features those of ``features`` stand that are among them."""
     places = np.searchsorted(known, features)
@@ -102,52 +112,57 @@ def fit_toxicity_model(
 
     FTRL takes one example after the other, so it learns from a bounded sample: at most
     ``documents_per_label`` distinct whole texts of each kind, and their ``max_features`` most telling
-    features. Spark hashes and counts them, and the learner streams the examples a partition at a time.
+    features. Spark hashes, counts and looks them up, and the learner streams the examples a partition at a time.
 
     Rows with a null label are ignored and a null text is empty. Without any rows, every score is 0.5.
     """
-
-    def featurize(texts: list[bytes]) -> list:
-        return [[np.unique_counts(hashed_features(text)).values for text in texts]]
-
-    label, size = (F.col("toxic").cast("double") != 0).cast("int").alias("label"), F.size("features")
+    label = (F.col("toxic").cast("double") != 0).cast("int").alias("label")
     sample = sample_per_label(labelled.select(label, "text"), documents_per_label)
-    examples = stage(
-        describe_texts(sample, featurize, "features array<long>"),
-        toxic_share=(F.zeroifnull(F.sum(size * F.col("label"))) + 1) / (F.zeroifnull(F.sum(size)) + 2),
-    )
-    features, values = _feature_values(examples, max_features)
+    features, values = _feature_values(sample, max_features)
+    known = labelled.sparkSession.sparkContext.broadcast(features)
 
+    def locate(texts: list[bytes]) -> list:
+        return [[_places_among(known.value, _distinct_features(text)).astype(np.int32).tobytes() for text in texts]]
+
+    examples = settle(describe_texts(sample, locate, "places binary"))
     learner, shuffled = FtrlProximal(len(features), alpha, beta, l1, l2), examples.rows.orderBy("draw", "label")
     for _ in range(epochs):
         for example in shuffled.toLocalIterator(prefetchPartitions=True):
-            present = _places_among(features, np.array(example.features))
+            present = np.frombuffer(example.places, np.int32)
             learner.update(present, values[present], example.label)
     examples.release()
     weights = learner.weights() * values
     return ToxicityModel(features[weights != 0], weights[weights != 0])
 
 
-def _feature_values(examples: Staged, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that several examples have, each with its smoothed log-count ratio as its value.
+def _distinct_features(text: bytes) -> np.ndarray:
+    features = np.sort(hashed_features(text))
+    return features[run_starts(features)]
+
+
+def _feature_values(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that several texts have, each with its smoothed log-count ratio as its value.
 
     That ratio (Wang and Manning, ACL 2012) keeps the thousands of neutral words of a long text from drowning
     the few telling ones.
     """
-    feature, share = F.col("feature"), examples.metrics["toxic_share"]
-    toxic, clean = F.sum("label") / share, F.sum(1 - F.col("label")) / (1 - share)
-    ratio = F.abs(F.log((toxic + _SMOOTHING_TEXTS) / (clean + _SMOOTHING_TEXTS)))
-    value = F.when(feature == _INTERCEPT, 1).when(feature >= _PAIR_FLAG, _PAIR_VALUE * ratio).otherwise(ratio)
+    described = describe_texts(sample, lambda texts: [list(map(_distinct_features, texts))], "features array<long>")
+    feature, toxic, clean = F.col("feature"), F.col("toxic"), F.col("texts") - F.col("toxic")
     recurring = settle(
-        examples.rows.select(F.explode("features").alias("feature"), "label")
+        described.select(F.explode("features").alias("feature"), "label")
         .groupBy(feature)
-        .agg(value.cast("float").alias("value"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1)
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+        .where(F.col("texts") > 1),
+        toxic_share=(F.zeroifnull(F.sum(toxic)) + 1) / (F.zeroifnull(F.sum("texts")) + 2),
     )
-    chosen = recurring.rows.select(feature, "value")
+    share = recurring.metrics["toxic_share"]
+    ratio = F.abs(F.log((toxic / share + _SMOOTHING_TEXTS) / (clean / (1 - share) + _SMOOTHING_TEXTS)))
+    value = F.when(feature == _INTERCEPT, 1).when(feature >= _PAIR_FLAG, _PAIR_VALUE * ratio).otherwise(ratio)
+    chosen = recurring.rows.select(feature, value.cast("float").alias("value"))
     if recurring.count > limit:
         chosen = chosen.orderBy(feature != _INTERCEPT, F.desc("value"), feature).limit(limit)
     collected = chosen.toArrow().sort_by("feature")
+    recurring.release()
     return collected["feature"].to_numpy(), collected["value"].to_numpy()
 
 

@@ -64,6 +64,19 @@ def test_an_insult_at_the_very_end_of_a_long_text_counts(spark, model):
     assert clean < 0.5 <= toxic
 
 
+def test_words_share_the_stems_that_they_begin_with():
+    def shared(first, second):
+        return len(set(hashed_features(first)) & set(hashed_features(second))) - 1
+
+    assert [shared(b"grolpish", other) for other in (b"gro", b"grol", b"grolps", b"grolpiser")] == [0, 1, 2, 4]
+
+
+def test_unseen_forms_of_an_insult_count(spark, model):
+    text = prose(random.Random(3), 40)
+    forms = enumerate(f"{text} {word}" for word in ("grolping", "Snargs", "grumbling"))
+    assert [score >= 0.5 for _, score in rows(score_toxicity(documents_of(spark, forms), model))] == [True, True, False]
+
+
 def test_odd_rows(spark, model):
     result = rows(score_toxicity(odd_documents(spark), model))
     assert len(result) == len(odd_rows()) and all(0 <= score <= 1 for _, score in result)
