@@ -27,9 +27,10 @@ def plan_mix(
 ) -> DataFrame:
     """For every row of `measure_documents`: how often the mix takes it, and when.
 
-    ``schedules`` has one row per ``source`` with ``weights``, an array of two or more numbers that are not
-    negative. The mix holds ``share`` times all words, divided by mean weight. No source gives more than
-    ``max_epochs`` times its size, and what it cannot give goes to the others, again by weight.
+    ``schedules`` has one row per ``source`` with ``weights``, an array of two or more finite numbers that
+    are not negative; anything else is refused. The mix holds ``share`` times all words, divided by mean
+    weight. No source gives more than ``max_epochs`` times its size, and what it cannot give goes to the
+    others, again by weight.
 
     The result adds ``doc_id``, ``source_size``, ``target`` (the source's words in the mix), ``taken`` (the
     row's words in the mix) and ``positions`` (one time per copy). Documents are taken whole, in a random
@@ -40,7 +41,10 @@ def plan_mix(
     """
     sizes = sizes.withColumn("source_key", F.struct("source"))
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    sources = stage(totals.join(_integrate(schedules), "source_key", "left"), words=F.sum("source_size"))
+    scheduled = totals.join(_integrate(schedules), "source_key", "left")
+    sources = stage(scheduled, words=F.sum("source_size"), distinct=F.count_distinct("source_key"))
+    if sources.metrics["distinct"] < sources.count:
+        raise ValueError("a source has more than one schedule")
     targets = _with_targets(sources.rows, share * (sources.metrics["words"] or 0), max_epochs)
 
     shuffled = sizes.withColumn("draw", F.xxhash64("row_key", F.lit(seed)))
@@ -64,8 +68,8 @@ def training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
 def _integrate(schedules: DataFrame) -> DataFrame:
     """Add ``areas``: the integral of each schedule from time 0 to each of its points."""
     given = F.col("weights").cast("array<double>")
-    sound = (F.size(given) >= 2) & F.forall(given, lambda weight: weight >= 0)
-    complaint = F.raise_error("a schedule needs two or more weights, none of them negative")
+    sound = (F.size(given) >= 2) & F.forall(given, lambda weight: (weight >= 0) & (weight < float("inf")))
+    complaint = F.raise_error("a schedule needs two or more finite weights, none of them negative")
     checked = schedules.select(
         F.struct(F.col("source").cast("string").alias("source")).alias("source_key"),
         F.when(sound, given).otherwise(complaint).alias("weights"),

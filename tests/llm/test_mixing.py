@@ -60,6 +60,13 @@ def test_odd_rows(spark):
     assert rows(plan(spark, no_documents(spark), schedules)) == []
 
 
-def test_a_negative_weight_is_refused(spark):
+@pytest.mark.parametrize("weight", [-1, np.nan, np.inf, None])
+def test_an_unusable_weight_is_refused(spark, weight):
     with pytest.raises(PySparkException, match="none of them negative"):
-        plan(spark, corpus(spark, {"web": 1}), {"web": [2, -1]})
+        plan(spark, corpus(spark, {"web": 1}), {"web": [2, weight]})
+
+
+def test_two_schedules_for_one_source_are_refused(spark):
+    schedules = table(spark, "source string, weights array<double>", [(None, [1, 1]), (None, [1, 2])])
+    with pytest.raises(ValueError, match="more than one schedule"):
+        plan_mix(measure_documents(corpus(spark, {None: 1})), schedules)
