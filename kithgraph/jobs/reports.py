@@ -84,7 +84,8 @@ def write_pair_details(
         versions = profile_versions(read_lines(spark, profiles), strict)
         named = last_versions(join_counted(versions, shared.rows, shared.count, "user_id"))
         details = collect_details(named.withColumnRenamed("user_id", "friend_id"))
-        reports.write_report(details, output, reports.PAIR_DETAILS)
+        # One pair makes at most one line, so there is nothing to sort.
+        reports.write_sorted_report(details, output, reports.PAIR_DETAILS)
 
 
 def write_common_friends(
@@ -94,7 +95,8 @@ def write_common_friends(
     Location(spark, output).require_absent()
     with scratch_scope(spark):
         network = Network(to_edges(read_friend_lists(spark, friends, sanitize=True, strict=strict)))
-        reports.write_report(common_friends(network, requests), output, reports.COMMON_FRIENDS)
+        order = F.struct(*reports.COMMON_FRIENDS.order())
+        reports.write_sorted_report(common_friends(network, requests, order), output, reports.COMMON_FRIENDS)
 
 
 def write_friend_age_summary(

@@ -80,13 +80,16 @@ def _requested_overlap(network: Network, requests: DataFrame) -> Overlap:
     return ListIndex.build(edges, has_repeats=True).overlap(canonical_pairs(requests), hot)
 
 
-def common_friends(network: Network, requests: DataFrame) -> DataFrame:
+def common_friends(network: Network, requests: DataFrame, order: Column | None = None) -> DataFrame:
     """For each distinct requested pair, both list sizes and the ids in both lists, as ``shared``.
 
     The two need not be friends, and through a self-listing one of them can be shared. A pair gets a
-    row, possibly with an empty list, if at least one of the two lists somebody.
+    row, possibly with an empty list, if at least one of the two lists somebody. ``order`` is an expression
+    over the pair by which to sort the result.
     """
-    return _requested_overlap(network, requests).lists().where(F.col("size_a") + F.col("size_b") > 0)
+    overlap = _requested_overlap(network, requests)
+    lists = overlap.lists() if order is None else overlap.sorted_lists(order)
+    return lists.where(F.col("size_a") + F.col("size_b") > 0)
 
 
 def common_friend_ids(network: Network, requests: DataFrame) -> DataFrame:

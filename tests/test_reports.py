@@ -115,6 +115,15 @@ def test_common_friends(spark, friends, out, tmp_path):
     assert saved_lines(out) == ["1  1\t", "1  3\t2,4,10", "1  6\t", "2  10\t1,3", "4  5\t"]
 
 
+def test_common_friends_keep_their_order_across_files(spark, out, tmp_path, everything_is_hot):
+    lists = tmp_path / "lists.txt"
+    lists.write_text("".join(f"{user}\t100,{user + 200}\n" for user in range(1, 31)))
+    requests = table(spark, "user_a bigint, user_b bigint", [(user + 1, user) for user in range(29, 0, -1)])
+    reports.write_common_friends(spark, str(lists), requests, out)
+    assert len(list(Path(out).glob("part-*"))) > 1
+    assert saved_lines(out) == [f"{user}  {user + 1}\t100" for user in range(1, 30)]
+
+
 def test_friend_age_ranking_keeps_its_summary(friends, profiles, out, everything_is_hot):
     assert main(["friend-age-ranking", profiles, friends, f"{out}/", "--as-of", "2024-06-15"]) == 0
     assert saved_lines(f"{out}_int1") == SUMMARY
