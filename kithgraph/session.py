@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A batch job serves no web page unless it is asked to.
+    "spark.ui.enabled": "false",
     # Hot users are salted explicitly. Adaptive execution is the second line of defence, for skew that
     # only shows in intermediate results. With many partitions it needs exact sizes of skewed blocks.
     "spark.sql.adaptive.enabled": "true",
