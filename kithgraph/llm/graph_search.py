@@ -36,6 +36,8 @@ from kithgraph.plans.scratch import Staged, read_together, stage
 _VISITS_PER_COPY = 10_000
 # A beam is offered several times its size in one step, which a shard of queries has to hold.
 _OFFERS_PER_ENTRY = 8
+# Each restart multiplies the number of pages that have been scored whole by this.
+_RESTART_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,9 @@ def search(
     gets fewer than ``k`` rows if there are fewer candidates.
 
     Recall is measured against brute force for a sample of at most ``audited_queries``. While it is below
-    ``min_recall`` and still rising, all queries search on with a beam of twice the size.
+    ``min_recall`` and still rising, all queries search on with a beam of twice the size. If it stalls, the
+    graph has parts that no edge leads to, so the queries restart from ever more pages. That ends with the
+    recall reached, at the latest when every page has been scored and the result is exact.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -78,17 +82,29 @@ def search(
         beam, reopened = 2 * beam, beams.withColumn("fresh", F.col("neighbours"))
         beams = _descend(graph, asked, reopened, _visits(graph, reopened, beam), beam)
         recall, before = _recall(beams, truth), recall
-
+    pages = range(0)
+    while recall < min_recall and pages.stop < graph.shards:
+        pages = range(pages.stop, min(_RESTART_GROWTH * max(pages.stop, 1), graph.shards))
+        beams = _descend(graph, asked, beams, _restarts(beams, pages, beam), beam)
+        recall = _recall(beams, truth)
+    return SearchResult(_ranked_ids(graph, beams, askers, asked.count, k, exclude_own_id), recall, beam)
+
+
+def _ranked_ids(
+    graph: NeighbourGraph, beams: DataFrame, askers: DataFrame, beam_count: int, k: int, exclude_own_id: bool
+) -> DataFrame:
+    """Unfold the nodes of queries and of their hits into the ids of all equal vectors, and keep the first ``k``."""
+    wanted = k + exclude_own_id
     ids = top_per_group(graph.ids, ["node"], ["vec_id"], wanted).select(F.col("node").alias("neighbours"), "vec_id")
     hits = beams.select("node", F.inline(F.slice(F.arrays_zip("neighbours", "scores"), 1, wanted)))
-    hits = HotKeys.find(hits, "neighbours", at_most=asked.count).join(hits, ids, "neighbours")
+    hits = HotKeys.find(hits, "neighbours", at_most=beam_count).join(hits, ids, "neighbours")
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("scores"), "vec_id", "scores")))
     answers = hits.groupBy("node").agg(F.slice(in_order, 1, wanted).alias("hits"))
     answered = HotKeys.find(askers, "node").join(askers.toDF("query_id", "node"), answers, "node")
     others = F.filter("hits", lambda hit: (hit["vec_id"] != F.col("query_id")) | F.lit(not exclude_own_id))
     ranked = answered.select("query_id", F.posexplode(F.slice(others, 1, k)).alias("place", "hit"))
     rank, score = (F.col("place") + 1).alias("rank"), F.col("hit.scores").alias("score")
-    return SearchResult(ranked.select("query_id", rank, "hit.vec_id", score), recall, beam)
+    return ranked.select("query_id", rank, "hit.vec_id", score)
 
 
 def _entry_visits(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
@@ -98,6 +114,12 @@ def _entry_visits(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     return with_empty_lists(located).select("node", "vector", floor_of(1), shard, stops)
 
 
+def _restarts(beams: DataFrame, pages: range, size: int) -> DataFrame:
+    """A visit of every query to each of the ``pages``. It has no ``stops``, so all nodes there are scored."""
+    shard = F.explode(F.sequence(F.lit(pages[0]), F.lit(pages[-1]))).alias("shard")
+    return beams.select("node", "vector", floor_of(size), shard, F.array().cast("array<long>").alias("stops"))
+
+
 def _visits(graph: NeighbourGraph, beams: DataFrame, size: int) -> DataFrame:
     """One row per query and page, with the fresh nodes of its beam that lie there as ``stops``."""
     shards = F.array_distinct(F.transform("fresh", lambda node: shard_of(node, graph.shards)))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kithgraph.llm.graph_search import search
 from kithgraph.llm.nn_descent import build_graph
@@ -40,6 +42,14 @@ def test_a_narrow_beam_is_widened_until_new_queries_reach_the_recall(spark, grap
     assert result.recall == pytest.approx(recall) and recall >= 0.98 and result.beam > 5
 
 
+def test_queries_start_over_elsewhere_when_no_edge_leads_to_their_neighbours(spark, graph):
+    islands = replace(graph, pages=graph.pages.withColumn("members", F.slice("members", 1, 0)))
+    result = search(islands, table(spark, EMBEDDINGS, enumerate(VECTORS[:20].tolist())), k=5, beam=5, min_recall=1.0)
+    nearest = np.argsort(-VECTORS[:20] @ VECTORS.T)[:, :5]
+    assert result.recall == 1
+    assert [hit for _, _, hit, _ in rows(result.neighbours)] == nearest.ravel().tolist()
+
+
 def test_odd_rows(spark, everything_is_hot):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     vectors = [(1, [1, 0]), (1, [1, 0]), (2, [3]), (2, [4, 4]), (3, [1, 5]), (4, [-1, -1]), (None, [9, 9])]
