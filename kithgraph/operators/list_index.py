@@ -81,8 +81,11 @@ class Overlap:
         return self.per_pair(F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared"))
 
     def sorted_lists(self, order: Column) -> DataFrame:
-        """`lists` sorted by an expression over the pair. The pieces go straight to their range, in one shuffle."""
-        ranged = Overlap(self.pieces.withColumn("_order", order).repartitionByRange("_order"))
+        """`lists` sorted by an expression over the pair. The pieces go straight to their range, in one shuffle.
+
+        They are stored first, because sampling the range bounds would otherwise intersect all lists a second time.
+        """
+        ranged = Overlap(materialize(self.pieces).withColumn("_order", order).repartitionByRange("_order"))
         return ranged.lists().sortWithinPartitions("_order").drop("_order")
 
     def ids(self, name: str = "friend_id") -> DataFrame:
