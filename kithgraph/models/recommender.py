@@ -2,7 +2,8 @@
 
 Two users are the closer the more go-betweens they have, and the fewer friends those have. Every common
 friend counts, however many friends they have. All pairs with an ordinary common friend are scored. The
-friends of a celebrity are too many to pair up, so each of them meets those most alike in home and age.
+friends of a celebrity are too many to pair up, so each of them meets just those who can be among their
+best. That gives the same suggestions as scoring every pair. For training, such pairs are counted by kind.
 """
 
 from __future__ import annotations
@@ -15,21 +16,27 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import period_number
 from kithgraph.maintenance.changes import friend_adds
+from kithgraph.models.fans import closest_fans, count_fan_pairs
 from kithgraph.models.features import age_likeness, profile_traits, same
 from kithgraph.models.training import fit_classifier, with_probability
-from kithgraph.operators.edges import LISTING, PAIR, drop_self_loops, listed_others, select_users, tie_sides
+from kithgraph.operators.edges import (
+    LISTING,
+    PAIR,
+    drop_self_loops,
+    listed_others,
+    ordered_pair,
+    select_users,
+    tie_sides,
+)
 from kithgraph.operators.network import Network
 from kithgraph.operators.suggestions import common_celebrities, is_celebrity, pair_up, to_spokes, with_celebrities
 from kithgraph.plans.ordered import OrderedGroups, join_front_seats
 from kithgraph.plans.ranking import top_per_group
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.scratch import Staged, materialize, stage
 from kithgraph.plans.union import union_all
 
 SUGGESTION_FEATURES = ("log_closeness", "log_shared", "same_city", "age_likeness")
 
-# The friends of a celebrity are introduced to each other in groups of this size.
-_TABLE_SEATS = 16
-
 
 def train_recommender(
     network: Network, profiles: DataFrame, recent_share: float = 0.1, enough_listings: int = 50_000
@@ -41,9 +48,12 @@ def train_recommender(
     is_recent = _in_last_days(network.edges, recent_share, enough_listings)
     past, recent = Network(network.edges.where(~is_recent)), materialize(listed_others(network.edges.where(is_recent)))
 
-    candidates = candidate_features(past, profiles, recent).join(past.listings.toDF(*PAIR), PAIR, "left_anti")
-    labelled = candidates.join(recent.toDF(*PAIR).withColumn("label", F.lit(True)), PAIR, "left")
-    return fit_classifier(materialize(labelled.fillna(False, ["label"])), SUGGESTION_FEATURES, rising=True)
+    label, pairs = F.col("label"), F.col("pairs")
+    examples = stage(training_examples(past, profiles, recent), mean=F.avg(F.when(~label, pairs)))
+    # Unlisted pairs grow with the square of a celebrity's friends. One factor on all of them keeps the listings
+    # from vanishing below the optimizer's tolerance. So a score ranks candidates, but is no calibrated chance.
+    weight = F.when(label, pairs).otherwise(pairs / (examples.metrics["mean"] or 1.0))
+    return fit_classifier(examples.rows.withColumn("weight", weight), SUGGESTION_FEATURES, rising=True, weight="weight")
 
 
 def recommend_friends(
@@ -53,7 +63,7 @@ def recommend_friends(
 
     A user who is close to nobody new is offered the most listed users whom they don't list yet, with score 0.
     """
-    pairs = candidate_features(network, profiles)
+    pairs = candidate_features(network, profiles, k, min_list_size)
     scored = with_probability(model, pairs, "score").select(*PAIR, "score").join(network.ties, PAIR, "left")
     unlisted = tie_sides(scored).where(~F.col("lists").eqNullSafe(True))
     users = network.degrees.where(F.col("lists_count") >= min_list_size).select("user_id", "lists_count")
@@ -84,39 +94,100 @@ def _in_last_days(edges: DataFrame, share: float, enough: int) -> Column:
     return (day >= F.lit(first_day)).eqNullSafe(True)
 
 
-def candidate_features(network: Network, profiles: DataFrame, of_users: DataFrame | None = None) -> DataFrame:
-    """The `SUGGESTION_FEATURES` of the candidate pairs, which are the same from both sides.
+def candidate_features(network: Network, profiles: DataFrame, k: int = 10, min_list_size: int = 3) -> DataFrame:
+    """The `SUGGESTION_FEATURES` of the candidate pairs, which are the same from both sides. Each pair comes once.
 
-    Each pair comes once, or with ``of_users`` once for each of its users who is among those, as ``user_a``.
+    For each user who lists at least ``min_list_size`` others, they include the ``k`` best unlisted users with a
+    common friend, under any model from `train_recommender`.
+    """
+    users = _described_users(network, profiles)
+    spokes = to_spokes(network, users.rows, network.friend_counts.where(~is_celebrity(network)))
+    met = pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b"))
+    if users.metrics["fans"]:
+        # So many of a user's best matches are sure to hold k who are neither listed nor the user.
+        need = F.when(F.col("lists_count") >= min_list_size, F.col("lists_count") + k + 1).otherwise(0)
+        needs = network.degrees.select("user_id", need.alias("need"))
+        closest = closest_fans(stage(users.rows.where(_is_fan()).join(needs, "user_id")))
+        others = closest.where(F.col("user_a") != F.col("user_b"))
+        # The evidence is the same from both sides, so only the ids need to be put in order.
+        met = union_all(met, others.select(*ordered_pair(*PAIR), *others.drop(*PAIR).columns))
+    return _evidence(met).select(*PAIR, *_features())
+
+
+def training_examples(past: Network, profiles: DataFrame, recent: DataFrame) -> DataFrame:
+    """The `SUGGESTION_FEATURES` of each user with ``recent`` listings and all unlisted users with a common friend.
+
+    The ``label`` is true for the recent listings. A row stands for a number of ``pairs``: those with a false
+    label and only celebrities in common are counted by their features, and all others come one by one.
     """
+    users, askers = _described_users(past, profiles), recent.select("user_id").distinct()
+    spokes = to_spokes(past, users.rows, past.friend_counts.where(~is_celebrity(past)))
+    barred = select_users(past.listings, askers, past.hubs).union(askers.select("user_id", "user_id"))
+    named = union_all(recent.withColumn("added", F.lit(True)), barred.withColumn("barred", F.lit(True)))
+    named = past.hubs.attach_to_pair(named.withColumnsRenamed(dict(zip(LISTING, PAIR))), users.rows)
+    met = union_all(pair_up(select_users(spokes, askers, past.hubs), spokes), named)
+    single = _evidence(met, (F.count("added") > 0).alias("label"), (F.count("barred") > 0).alias("barred"))
+    single = materialize(single.where(F.col("ordinary_count") + F.col("celebrity_count") > 0))
+    examples = single.where(~F.col("barred")).select(*_features(), "label", F.lit(1).cast("bigint").alias("pairs"))
+    if not users.metrics["fans"]:
+        return examples
+    fans = users.rows.where(_is_fan()).join(askers.withColumn("asks", F.lit(True)), "user_id", "left")
+    return examples.unionByName(_remaining_fan_pairs(fans, single).withColumn("label", F.lit(False)))
+
+
+def _remaining_fan_pairs(fans: DataFrame, single: DataFrame) -> DataFrame:
+    """By features, the number of ``pairs`` with a common celebrity that are not in ``single``."""
+    kind, pairs = _fan_evidence(), F.sum("pairs").alias("pairs")
+    counted = materialize(count_fan_pairs(fans).withColumns(kind).groupBy(*kind).agg(pairs))
+    twice = counted.where(F.col("same_city") == 1).withColumns({"same_city": F.lit(0.0), "pairs": -F.col("pairs")})
+    taken = single.where(F.col("celebrity_count") > 0).select(*kind, F.lit(-1).alias("pairs"))
+    rest = union_all(counted, twice, taken).groupBy(*kind).agg(pairs).where(F.col("pairs") > 0)
+    return rest.withColumns({"ordinary_weight": F.lit(0), "ordinary_count": F.lit(0)}).select(*_features(), "pairs")
+
+
+def _described_users(network: Network, profiles: DataFrame) -> Staged:
     traits = profile_traits(profiles).drop("state")
-    users = materialize(with_celebrities(network).drop("friend_count").join(traits, "user_id", "left"))
-
-    def meetings(spokes: DataFrame) -> DataFrame:
-        if of_users is None:
-            return pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b"))
-        return pair_up(select_users(spokes, of_users, network.hubs), spokes).where(F.col("user_a") != F.col("user_b"))
-
-    ordinary = to_spokes(network, users, network.friend_counts.where(~is_celebrity(network)))
-    fans = to_spokes(network, users, network.friend_counts.where(is_celebrity(network)))
-    seated = OrderedGroups.of(fans, ["friend_id"], ["city", "born", "user_id"], network.hubs).numbered("seat").rows
-    # Each group poses as a go-between of its own, which adds nothing to the evidence.
-    group = F.xxhash64("friend_id", F.floor(F.col("seat") / _TABLE_SEATS))
-    tables = seated.withColumns({"friend_id": group, "friend_count": F.lit(_TABLE_SEATS)}).drop("seat")
-    met = union_all(meetings(ordinary).withColumn("weight", _weight(F.col("friend_count"))), meetings(tables))
-
-    def celebrity_weight(total: Column, celebrity: Column) -> Column:
-        return total + _weight(F.element_at("fan_counts_a", F.array_position("celebrities_a", celebrity).cast("int")))
+    users = with_celebrities(network).drop("friend_count").join(traits, "user_id", "left")
+    return stage(users, fans=F.count_if(_is_fan()))
+
+
+def _is_fan() -> Column:
+    return F.size("celebrities") > 0
+
 
-    via_celebrities = F.max(F.aggregate(common_celebrities(), F.lit(0).cast("bigint"), celebrity_weight))
+def _evidence(met: DataFrame, *others: Column) -> DataFrame:
+    """Sum up the meetings of each pair. Only those at an ordinary go-between have a ``friend_count``."""
     return met.groupBy(PAIR).agg(
-        F.log((F.zeroifnull(F.sum("weight")) + via_celebrities) / 1e9).alias("log_closeness"),
-        F.log(F.count("weight") + F.max(F.size(common_celebrities()))).alias("log_shared"),
-        F.max(same("city")).alias("same_city"),
-        F.max(age_likeness()).alias("age_likeness"),
+        F.zeroifnull(F.sum(_weight(F.col("friend_count")))).alias("ordinary_weight"),
+        F.count("friend_count").alias("ordinary_count"),
+        *[F.max(value).alias(name) for name, value in _fan_evidence().items()],
+        *others,
     )
 
 
+def _fan_evidence() -> dict[str, Column]:
+    """What the celebrities and profiles of two users tell about them."""
+
+    def add_weight(total: Column, celebrity: Column) -> Column:
+        return total + _weight(F.element_at("fan_counts_a", F.array_position("celebrities_a", celebrity).cast("int")))
+
+    return {
+        "celebrity_weight": F.aggregate(common_celebrities(), F.lit(0).cast("bigint"), add_weight),
+        "celebrity_count": F.size(common_celebrities()),
+        "same_city": same("city"),
+        "age_likeness": age_likeness(),
+    }
+
+
+def _features() -> list[Column]:
+    return [
+        F.log((F.col("ordinary_weight") + F.col("celebrity_weight")) / 1e9).alias("log_closeness"),
+        F.log(F.col("ordinary_count") + F.col("celebrity_count")).alias("log_shared"),
+        F.col("same_city"),
+        F.col("age_likeness"),
+    ]
+
+
 def _weight(friend_count: Column) -> Column:
     """Whole billionths add up to the same sum in any order, which keeps ties between candidates stable."""
     return F.ceil(1e9 / friend_count)

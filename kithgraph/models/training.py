@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 _REGULARIZATION = 1e-4
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], rising: bool = False) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], rising: bool = False, weight: str | None = None
+) -> PipelineModel:
     """Logistic regression of the boolean ``label`` on the non-null ``features``.
 
-    With ``rising``, a higher value of a feature never lowers the result.
+    With ``rising``, a higher value of a feature never lowers the result. ``weight`` names a column of row weights.
     """
     regression = LogisticRegression(regParam=_REGULARIZATION, maxIter=25, tol=1e-4)
     if rising:
         regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
+    if weight:
+        regression.setWeightCol(weight)
     return _fit(regression, examples, features, [0.0, 1.0])
 
 
@@ -37,9 +41,10 @@ def fit_regressor(examples: DataFrame, features: Sequence[str]) -> PipelineModel
 
 def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], prior: list[float]) -> PipelineModel:
     """One featureless row per ``prior`` label keeps the fit defined without examples, or with only one label."""
-    columns = [F.col(name).cast("double") for name in ("label", *features)]
+    weights = [estimator.getWeightCol()] if estimator.isSet("weightCol") else []
+    columns = [F.col(name).cast("double") for name in ("label", *features, *weights)]
     one_row = examples.sparkSession.range(1, numPartitions=1)
-    smoothing = one_row.select(F.explode(F.lit(prior)), *[F.lit(0.0) for _ in features])
+    smoothing = one_row.select(F.explode(F.lit(prior)), *[F.lit(0.0) for _ in features], *[F.lit(1.0) for _ in weights])
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator])
     return pipeline.fit(examples.select(columns).union(smoothing))
 
