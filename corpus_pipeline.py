@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from kithgraph.llm.exact_dedup import drop_exact_duplicates, without_whitespace
 from kithgraph.llm.language import filter_by_language
 from kithgraph.llm.mixing import training_order
-from kithgraph.llm.queries import curriculum_of, language_model_of, read_table, sequence_manifest
+from kithgraph.llm.packing import number_sequences
+from kithgraph.llm.queries import curriculum_of, language_model_of, read_table, token_pieces
 from kithgraph.llm.simhash import drop_near_duplicates
-from kithgraph.llm.tasks import settle
+from kithgraph.llm.tasks import freeing_shuffles, settle
 
 # A document has a language if at least half of its bytes speak for the same one.
 MIN_LANGUAGE_SCORE = 0.5
@@ -46,9 +47,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeated ones too, into sequences. Each length keeps the order in which ``docs`` is stored."""
+    """Cut every row, repeated ones too, into sequences with their token ``ids``.
+
+    Each length keeps the order in which ``docs`` is stored.
+    """
     stored_order = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    return sequence_manifest(docs, order=stored_order)
+    with freeing_shuffles(spark):
+        return number_sequences(token_pieces(docs, order=stored_order))
 
 
 STAGES = [

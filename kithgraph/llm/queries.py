@@ -118,10 +118,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return curriculum_of(read_table(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", first)
 
 
+def token_pieces(documents: DataFrame, order: Column | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each document, in pieces of at most 2,048."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return decompose(documents, tokenizer_file, END_OF_DOCUMENT_ID, max_length=2048, order=order)
+
+
 def sequence_manifest(documents: DataFrame, order: Column | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document is packed, with a checksum in place of its ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = decompose(documents, tokenizer_file, END_OF_DOCUMENT_ID, max_length=2048, order=order)
+    pieces = token_pieces(documents, order, tokenizer_dir)
     sequences = number_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ties=["ids_crc32"])
     return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 

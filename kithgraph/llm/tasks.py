@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,10 +86,17 @@ def describe_texts(
 
 def settle(rows: DataFrame, **metrics: Column) -> Staged:
     """`stage` a step and have Spark free its shuffle files at once, so that steps don't add up on disk."""
-    conf = rows.sparkSession.conf
+    with freeing_shuffles(rows.sparkSession):
+        return stage(rows, **metrics)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step that runs inside the block as soon as the step ends."""
+    conf = spark.conf
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows, **metrics)
+        yield
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)

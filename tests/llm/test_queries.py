@@ -148,6 +148,13 @@ def test_each_pipeline_stage_takes_odd_rows(spark, apply):
         assert set() < set(rows(result)) < set(rows(documents))
 
 
+def test_the_pipeline_packs_the_token_ids_themselves(spark, small_data_dir):
+    packed = corpus_pipeline.pack_sequences(spark, queries.read_table(spark, small_data_dir), small_data_dir)
+    pieces = rows(packed, "doc_id", "start", "ids")
+    expected = rows(queries.packed_sequences(spark, small_data_dir), "doc_id", "start", "length", "ids_crc32")
+    assert [(doc_id, start, len(ids) / 4, zlib.crc32(ids)) for doc_id, start, ids in pieces] == expected
+
+
 def test_the_pipeline_passes_an_empty_table_through(spark, tmp_path):
     no_documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
