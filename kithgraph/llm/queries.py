@@ -113,9 +113,13 @@ def curriculum_of(documents: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the curriculum takes of each document, and when in training it first comes up."""
-    first = F.get("positions", 0).alias("first_position")
-    return curriculum_of(read_table(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", first)
+    """How many words the curriculum takes of each document, and when in training it first comes up.
+
+    The rows are range-sorted by that position. Ties go by id, and the documents that are not taken come last.
+    """
+    plan = curriculum_of(read_table(spark, data_dir)).withColumn("first_position", F.get("positions", 0))
+    ordered = plan.orderBy(F.asc_nulls_last("first_position"), "doc_id")
+    return ordered.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 
 def token_pieces(documents: DataFrame, order: Column | None = None, tokenizer_dir: str | None = None) -> DataFrame:

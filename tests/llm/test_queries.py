@@ -93,6 +93,12 @@ def test_source_mix(spark, data_dir):
     assert total == pytest.approx(sum(row.size for row in result)) and min(levels) == pytest.approx(max(levels))
 
 
+def test_source_mix_comes_in_training_order(spark, small_data_dir):
+    result = [(row.first_position, row.doc_id) for row in queries.source_mix(spark, small_data_dir).collect()]
+    taken, left = ([row for row in result if (row[0] is None) == is_left] for is_left in (False, True))
+    assert taken and left and result == sorted(taken) + sorted(left)
+
+
 def test_packed_sequences_cover_every_document_once(spark, small_data_dir):
     covered, tokens = Counter(), {}
     for doc_id, start, length, checksum, doc_tokens, _, offset in rows(queries.packed_sequences(spark, small_data_dir)):
