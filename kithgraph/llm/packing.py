@@ -2,11 +2,15 @@
 
 A document of 2,348 tokens becomes pieces of 2,048, 256, 32, 8 and 4. Each piece is a training sequence,
 and batches are drawn from buckets of equal length. So no sequence crosses documents and none is padded.
+
+Token ids outweigh their texts, so the pieces are numbered where they lie. The task that cuts a *run* of
+consecutive documents counts its pieces of each length, and only those counts are sorted and summed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +22,11 @@ from pyspark.sql.types import StructType
 from kithgraph.llm.documents import doc_id, text_or_empty
 from kithgraph.llm.tasks import arrow_schema, map_slices, record_batch
 from kithgraph.llm.tokenizer import ByteTokenizer
+from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.ordered import OrderedGroups
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.scratch import materialize, stage
 
-_PIECE = "start long, length long, doc_tokens long, ids binary"
+_PIECE = "start long, length long, doc_tokens long, ids binary, run long, place_in_run long"
 
 
 def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
@@ -33,14 +38,27 @@ def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
         start += length
 
 
+def stored_order() -> Column:
+    """An ``order`` for `decompose` that puts a table read from files back as it was written.
+
+    Spark reads the largest files first. It names them by the writing task and that task's count of files, and
+    both are compared as numbers here. Files with other names come first, by name.
+    """
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    task, count = (F.regexp_extract(name, pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\."))
+    return F.struct(task, count, name, F.input_file_block_start())
+
+
 def decompose(
     documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048, order: Column | None = None
 ) -> DataFrame:
-    """One row per piece: ``doc_id``, ``order``, ``start``, ``length``, ``doc_tokens`` and ``ids``.
+    """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, and its place in the order.
 
     A document is its token ids followed by ``end_id``. ``ids`` holds a piece's as little-endian unsigned
-    32-bit numbers. ``order``, by default the id, is carried along for `number_sequences`. The byte-level
-    BPE in ``tokenizer_file`` is read once and sent to the executors.
+    32-bit numbers. The byte-level BPE in ``tokenizer_file`` is read once and sent to the executors.
+
+    `number_sequences` ranks the documents by ``order``. Without one, and among ties, they stay as they come.
+    Consecutive rows with an equal order form a run, so sorted input with a coarse order is the cheapest.
 
     A null or empty text gives one piece, the ``end_id``. A text of any length is cut and never truncated.
     Null ids stay null, and each of several repeated rows gets its own pieces.
@@ -48,36 +66,54 @@ def decompose(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    text = F.make_valid_utf8(text_or_empty()).cast("binary").alias("text")
-    rows = documents.select(doc_id(), (doc_id() if order is None else order).alias("order"), text)
-    piece_schema = arrow_schema(_PIECE)
+    rows = documents.select(
+        doc_id(),
+        (F.lit(0) if order is None else order).alias("order"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.make_valid_utf8(text_or_empty()).cast("binary").alias("text"),
+    )
+    carried, piece_schema = ["doc_id", "order"], arrow_schema(_PIECE)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        tokenizer, run, run_order, counts = None, None, None, Counter()
         for batch in batches:
             tokenizer = tokenizer or ByteTokenizer(definition.value)
-            owners, pieces = [], []
+            orders, owners, pieces = batch["order"].to_pylist(), [], []
             for row, encoded in enumerate(tokenizer.encode(batch["text"].to_pylist())):
+                if run is None or orders[row] != run_order:
+                    run, run_order, counts = batch["serial"][row].as_py(), orders[row], Counter()
                 ids = np.append(encoded, np.uint32(end_id)).astype("<u4", copy=False)
                 for start, length in binary_pieces(len(ids), max_length):
                     owners.append(row)
-                    pieces.append((start, length, len(ids), ids[start : start + length].tobytes()))
-            carried, cut = batch.drop_columns("text").take(owners), record_batch(zip(*pieces), piece_schema)
-            yield pa.record_batch(carried.columns + cut.columns, carried.column_names + cut.column_names)
+                    pieces.append((start, length, len(ids), ids[start : start + length].tobytes(), run, counts[length]))
+                    counts[length] += 1
+            columns = batch.select(carried).take(owners).columns + record_batch(zip(*pieces), piece_schema).columns
+            yield pa.record_batch(columns, carried + piece_schema.names)
+
+    schema = StructType(rows.select(carried).schema.fields + StructType.fromDDL(_PIECE).fields)
+    return map_slices(rows, compute, schema, spread=False)
 
-    return map_slices(rows, compute, StructType(rows.drop("text").schema.fields + StructType.fromDDL(_PIECE).fields))
 
+def number_sequences(pieces: DataFrame) -> DataFrame:
+    """Bucket the pieces of `decompose` by length, and replace their place by ``sequence_id`` and ``offset``.
 
-def number_sequences(pieces: DataFrame, ties: Sequence[str] = ("ids",)) -> DataFrame:
-    """Bucket the pieces by length, and replace ``order`` by ``sequence_id`` and ``offset``.
+    Sequence ids run from 0 without gaps: bucket after bucket, shortest first, and in the order of the documents
+    within a bucket. Each sequence holds one piece, so ``offset`` is 0. The caller may change columns such as
+    ``ids`` beforehand, but not drop rows.
 
-    Sequence ids run from 0 without gaps: bucket after bucket, shortest first, and by ``order`` within a
-    bucket. The columns in ``ties`` decide between pieces of rows with the same order. Each sequence holds
-    one piece, so ``offset`` is 0. Columns that the caller has dropped, such as ``ids``, are not shuffled.
+    The pieces are stored once. They are not shuffled unless there are too many runs to broadcast, and then once.
     """
-    ordered = OrderedGroups.whole(materialize(pieces), ["length", "order", "start", "doc_tokens", *ties])
-    numbered = ordered.numbered("sequence_id").rows.drop("order")
-    return numbered.withColumns({"sequence_id": F.col("sequence_id") - 1, "offset": F.lit(0).cast("long")})
+    stored = materialize(pieces)
+    counts = materialize(stored.groupBy("length", "order", "run").count())
+    totals = OrderedGroups.whole(counts, ["length", "order", "run"]).running_total("end", F.col("count")).rows
+    by_length = F.map_from_entries(F.collect_list(F.struct("length", F.col("end") - F.col("count"))))
+    runs = stage(totals.groupBy("run").agg(by_length.alias("first_ids")))
+    sequence_id = F.col("first_ids")[F.col("length")] + F.col("place_in_run")
+    return (
+        join_counted(stored, runs.rows, runs.count, "run", spread_by=F.col("place_in_run"))
+        .withColumns({"sequence_id": sequence_id, "offset": F.lit(0).cast("long")})
+        .drop("order", "run", "place_in_run", "first_ids")
+    )
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

@@ -17,7 +17,7 @@ from kithgraph.llm.language import LanguageModel, fit_language_model, identify_l
 from kithgraph.llm.licenses import scan_licenses
 from kithgraph.llm.mixing import measure_documents, plan_mix
 from kithgraph.llm.nn_descent import build_graph
-from kithgraph.llm.packing import decompose, number_sequences
+from kithgraph.llm.packing import decompose, number_sequences, stored_order
 from kithgraph.llm.pii import DISCOVERED, SEED_RULES, find_personal_data
 from kithgraph.llm.simhash import near_duplicates
 from kithgraph.llm.substring_dedup import remove_repeated_passages
@@ -131,13 +131,13 @@ def token_pieces(documents: DataFrame, order: Column | None = None, tokenizer_di
 def sequence_manifest(documents: DataFrame, order: Column | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document is packed, with a checksum in place of its ids."""
     pieces = token_pieces(documents, order, tokenizer_dir)
-    sequences = number_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ties=["ids_crc32"])
+    sequences = number_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as unpadded training sequences of at most 2,048 tokens."""
-    return sequence_manifest(read_table(spark, data_dir))
+    """All documents as unpadded training sequences of at most 2,048 tokens, in the order of the table."""
+    return sequence_manifest(read_table(spark, data_dir), stored_order())
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,18 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kithgraph.llm.packing import binary_pieces, decompose, number_sequences, write_buckets
+from kithgraph.llm.packing import binary_pieces, decompose, number_sequences, stored_order, write_buckets
 from kithgraph.llm.queries import TOKENIZER_FILE
 from kithgraph.llm.tokenizer import ByteTokenizer
-from tests.builders import rows
+from tests.builders import rows, session_settings
 from tests.llm.corpus import documents_of, no_documents, odd_documents, odd_rows, prose
 
 
@@ -76,6 +78,32 @@ def test_buckets_are_numbered_in_the_given_order_and_stored_by_length(spark, pat
     assert stored == sorted(stored, key=lambda row: (row[1], -row[2], row[3]))
 
 
+@pytest.mark.parametrize("split_bytes", ["1g", "2k"], ids=["files_share_a_task", "files_are_split"])
+def test_stored_order_is_numeric_whatever_the_sizes_of_the_files(spark, path, tmp_path, split_bytes):
+    rng = random.Random(0)
+    for place, name in enumerate(["00002-x-c000", "10001-x-c999", "10001-x-c1000", "100000-x-c000"]):
+        ids = range(100 * place, 100 * place + 10 * (place + 1))
+        part = pa.table({"doc_id": ids, "text": [prose(rng, 20) for _ in ids]})
+        pq.write_table(part, tmp_path / f"part-{name}.snappy.parquet", row_group_size=7)
+    reading = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, reading | {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        sequences = number_sequences(decompose(spark.read.parquet(str(tmp_path)), path, 1, 8, order=stored_order()))
+    packed = rows(sequences, "sequence_id", "length", "doc_id", "start")
+    assert packed == [(n, *piece) for n, piece in enumerate(sorted(row[1:] for row in packed))]
+
+
+def test_token_ids_are_stored_once_and_never_shuffled(spark, path, tmp_path):
+    rng = random.Random(0)
+    documents = documents_of(spark, [(n, prose(rng, n)) for n in range(40)]).orderBy(F.desc("doc_id"))
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            sequences = number_sequences(decompose(documents, path, 1, 8))
+    assert len({file.parent for file in tmp_path.rglob("*.parquet") if "ids" in pq.read_schema(file).names}) == 1
+    assert "partitioning" not in sequences._jdf.queryExecution().executedPlan().toString()
+    packed = rows(sequences, "sequence_id", "length", "doc_id", "start")
+    assert packed == sorted(packed, key=lambda row: (row[1], -row[2], row[3]))
+
+
 def test_a_length_that_is_no_power_of_two_is_refused(spark, path):
     with pytest.raises(ValueError, match="power of two"):
         decompose(no_documents(spark), path, 1, max_length=1_000)
