@@ -8,52 +8,70 @@ passes through every stage.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.llm.exact_dedup import drop_exact_duplicates, without_whitespace
 from kithgraph.llm.language import filter_by_language
 from kithgraph.llm.mixing import training_order
-from kithgraph.llm.packing import number_sequences
+from kithgraph.llm.packing import number_sequences, stored_order
 from kithgraph.llm.queries import curriculum_of, language_model_of, read_table, token_pieces
 from kithgraph.llm.simhash import drop_near_duplicates
-from kithgraph.llm.tasks import freeing_shuffles, settle
+from kithgraph.llm.tasks import settle
 
 # A document has a language if at least half of its bytes speak for the same one.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``docs`` and drop what is in none of them: junk, and null or letterless texts.
+    """Learn the languages from ``docs`` and drop what is in none of them: junk, and null, empty or letterless texts.
 
-    A row's own ``lang`` and id, null or not, do not decide. If no row can be learned from, none stays.
+    Every byte of a text counts, however long it is. A row's own ``lang`` and id, null or not, do not decide, so
+    repeated rows stay or go together. A text that is tied between two languages at exactly a half stays.
+    If no row has both a ``lang`` and a letter, there is a warning, and all texts with a letter stay.
     """
-    return filter_by_language(docs, language_model_of(docs), min_score=MIN_LANGUAGE_SCORE)
+    model = language_model_of(docs)
+    if not model.languages:
+        warnings.warn("no language could be learned from the column lang; only letterless texts go", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return filter_by_language(docs, model, min_score=MIN_LANGUAGE_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for white space: the longest, then the smallest id, null last."""
+    """Keep one row of the texts that are equal but for white space: the longest, then the smallest id, null last.
+
+    Texts of any length are compared whole. Null, empty and blank texts are equal. Of repeated rows, one stays.
+    """
     return drop_exact_duplicates(docs, normalize=without_whitespace, prefer=F.length)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: the one with the smallest id, null last. Wordless texts are one group."""
+    """Keep one row of each SimHash group: the one with the smallest id, null last.
+
+    All shingles of a text count, however long it is. Null, empty and wordless texts are one group. Of rows
+    that tie on the id, or are repeated, one stays, and it is the same in every run.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row from none to three times, in training order. Null is a source; wordless texts are not taken."""
+    """Take each row from none to three times, in training order. Ties in that order go by id.
+
+    Null is a source. Null, empty and wordless texts are not taken, and a very long one is taken whole or not
+    at all. Each of several repeated rows counts as a document of its own.
+    """
     return training_order(docs, curriculum_of(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeated ones too, into sequences with their token ``ids``.
+    """Cut every row, repeated ones and those with a null id too, into sequences with their token ``ids``.
 
-    Each length keeps the order in which ``docs`` is stored.
+    Each length keeps the order in which ``docs`` is stored, so there are no ties. A null or empty text gives
+    one sequence, the end-of-document id. A very long text gives as many sequences as it needs.
     """
-    stored_order = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    with freeing_shuffles(spark):
-        return number_sequences(token_pieces(docs, order=stored_order))
+    return number_sequences(token_pieces(docs, order=stored_order()))
 
 
 STAGES = [
