@@ -154,6 +154,13 @@ def test_each_pipeline_stage_takes_odd_rows(spark, apply):
         assert set() < set(rows(result)) < set(rows(documents))
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts_and_says_so(spark):
+    documents = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(UserWarning, match="no language"):
+        kept = corpus_pipeline.keep_known_languages(spark, documents, "unused")
+    assert rows(kept) == [row for row in rows(documents) if any(map(str.isalpha, row[1] or ""))]
+
+
 def test_the_pipeline_packs_the_token_ids_themselves(spark, small_data_dir):
     packed = corpus_pipeline.pack_sequences(spark, queries.read_table(spark, small_data_dir), small_data_dir)
     pieces = rows(packed, "doc_id", "start", "ids")
@@ -161,6 +168,7 @@ def test_the_pipeline_packs_the_token_ids_themselves(spark, small_data_dir):
     assert [(doc_id, start, len(ids) / 4, zlib.crc32(ids)) for doc_id, start, ids in pieces] == expected
 
 
+@pytest.mark.filterwarnings("ignore:no language")
 def test_the_pipeline_passes_an_empty_table_through(spark, tmp_path):
     no_documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
