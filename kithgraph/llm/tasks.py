@@ -45,6 +45,26 @@ def places_by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return list(zip(values[order[starts]].tolist(), np.split(order, starts[1:])))
 
 
+def group_starts(rows: pa.RecordBatch | pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """The positions at which a new run of equal, non-null ``keys`` begins."""
+    is_start = np.arange(len(rows)) == 0
+    for key in keys:
+        is_start[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(is_start)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``keys`` anew, so that no group is split. Groups must be of bounded size."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last = group_starts(rows, keys)[-1]
+        if last:
+            yield rows.slice(0, last)
+        unfinished = [rows.slice(last)]
+    yield from unfinished
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -19,7 +19,8 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row row_key content hash details kept keep_id size position positions target fingerprint leader score label "
-    "lang_pred probabilities draw version block order start length ids value spans notices _salt _slice"
+    "lang_pred probabilities draw version block order start length ids value spans notices _salt _slice "
+    "serial run end outside form root depth digest words place key node vector copies tile cell"
 ).split()
 
 
