@@ -1,16 +1,20 @@
 """Ready-made corpus queries. Each takes a session and the folder of the Parquet tables.
 
-``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and ``toxic``; and
-``embeddings`` has ``vec_id`` and ``embedding``.
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and ``toxic``;
+``embeddings`` has ``vec_id``, ``embedding`` and ``label``; and ``conversations`` has ``conv_id``, ``turn``,
+``role`` and ``text``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithgraph.llm.digests import id_list_digests
+from kithgraph.llm.embedding_dedup import near_duplicate_vectors
 from kithgraph.llm.exact_dedup import exact_duplicates, without_whitespace
 from kithgraph.llm.graph_search import search
 from kithgraph.llm.language import LanguageModel, fit_language_model, identify_languages
@@ -19,7 +23,9 @@ from kithgraph.llm.mixing import measure_documents, plan_mix
 from kithgraph.llm.nn_descent import build_graph
 from kithgraph.llm.packing import decompose, number_sequences, stored_order
 from kithgraph.llm.pii import DISCOVERED, SEED_RULES, find_personal_data
+from kithgraph.llm.prefix_trie import prefix_trie
 from kithgraph.llm.simhash import near_duplicates
+from kithgraph.llm.spelling import count_words, group_spellings
 from kithgraph.llm.substring_dedup import remove_repeated_passages
 from kithgraph.llm.toxicity import fit_toxicity_model, score_toxicity
 from kithgraph.plans.hot_keys import join_counted
@@ -159,6 +165,23 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir), without_whitespace, F.length, details).drop("row_key")
 
 
+def spelling_groups_of(words: DataFrame) -> DataFrame:
+    """The usual spelling of each ``word`` that has five or more letters and occurs at least three times."""
+    return group_spellings(count_words(words, min_length=5, min_count=3), dominance=2)
+
+
+def prefix_report_of(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, each with a checksum of the ids of those that end there."""
+    trie, node = prefix_trie(turns, conversations), ["conv_id", "depth"]
+    digests = id_list_digests(trie.ends, node, "member_id", "ends_sha256")
+    return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of at least 0.93, and the group that they form."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93, label="label")
+
+
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH normalized AS (
     SELECT doc_id, length(coalesce(text, '')) AS code_points,

@@ -20,6 +20,7 @@ from tests.brute_force import area_under_curve
 from tests.builders import rows
 from tests.compare import assert_same_table
 from tests.llm.corpus import no_documents, odd_documents
+from tests.llm.test_embedding_dedup import expected_links
 from tests.llm.test_pii import seed_spans
 from tests.llm.test_simhash import expected_rows
 
@@ -121,6 +122,20 @@ def test_nearest_vectors(spark, data_dir):
     exact = {(ids[row], hit) for row in np.flatnonzero(ids % 20 == 0) for hit in ids[np.argsort(-products[row])[:20]]}
     found = rows(queries.nearest_vectors(spark, data_dir), "query_id", "vec_id")
     assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.95 * len(exact)
+    recall = pytest.approx(len(exact.intersection(found)) / len(exact), abs=0.01)
+    assert rows(result.select("recall", "restarted").distinct()) == [(recall, False)]
+
+
+def test_near_duplicate_embeddings(spark, data_dir, tmp_path):
+    given = queries.read_table(spark, data_dir, "embeddings")
+    # Made up for the test: copies with a growing number of components set to 0, so that some stay near enough.
+    blanked = F.transform("embedding", lambda value, at: F.when(at < F.col("vec_id") % 16, 0).otherwise(value))
+    embeddings = given.union(given.withColumns({"vec_id": -1 - F.col("vec_id"), "embedding": blanked}))
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    ids, vectors, labels = zip(*rows(embeddings, "vec_id", "embedding", "label"))
+    result = rows(queries.near_duplicate_embeddings(spark, str(tmp_path)))
+    assert result == expected_links(ids, np.array(vectors), labels, 0.93)
+    assert 0.6 < fmean(kept for *_, kept in result) < 0.9
 
 
 def test_each_pipeline_stage_takes_effect(spark, data_dir):
