@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -112,10 +112,34 @@ class Staged:
 
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Write ``rows`` to a scratch table, of which the row count and the given aggregates can be asked."""
-    spark = rows.sparkSession
+    return _write(rows, scratch_path(rows.sparkSession, "table"), metrics)
+
+
+def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame], **metrics: Column) -> Staged:
+    """`stage` the result of ``compute``, and free all scratch tables that were made on the way to it."""
     path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(compute(), path, metrics)
+
+
+def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> Staged:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return Staged(spark.read.schema(rows.schema).parquet(path), metrics, path)
+    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), metrics, path)
+
+
+def stage_in_buckets(rows: DataFrame, key: str, buckets: int, **metrics: Column) -> Staged:
+    """`stage` a table that joins and groupings by ``key`` read where it lies, shuffling only their other side.
+
+    A task writes a file for each bucket that it has rows of, so ``rows`` should be partitioned by ``key``. Spark
+    learns of buckets only through its catalog, where the table is entered just for as long as it takes to open it.
+    """
+    spark, name = rows.sparkSession, f"kithgraph_{uuid.uuid4().hex}"
+    path, most = scratch_path(spark, "table"), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    rows.write.bucketBy(min(buckets, most), key).saveAsTable(name, "parquet", path=Location(spark, path).uri())
+    try:
+        return Staged(spark.table(name), metrics, path)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def read_together(tables: Sequence[Staged]) -> DataFrame:
