@@ -41,8 +41,9 @@ def exact_duplicates(
     their bytes, so a collision cannot merge different texts. Both groupings are pre-aggregated, and very
     large groups are salted when they are joined back.
 
-    A null text is empty. A null id loses against every other id. Repeated rows each count and each get
-    a result row, and exactly one row of every group is ``kept``.
+    A null text is empty, and a very long one is hashed and compared to its last byte. A null id loses against
+    every other id. Repeated rows each count and each get a result row, and exactly one row of every group
+    is ``kept``.
     """
     texts = documents.select(row_key(), text_or_empty().alias("text"))
     described = F.struct(F.lit(0), *[make(F.col("content")).alias(name) for name, make in (details or {}).items()])

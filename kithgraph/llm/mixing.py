@@ -37,7 +37,8 @@ def plan_mix(
     order fixed by ``seed``, so a source misses its target by at most half a document.
 
     Null is a source like any other. A source without a schedule gives nothing, nor does a null or empty
-    text. Null ids are allowed, and each of several repeated rows counts as a document of its own.
+    text. A very long text is counted and taken whole, like any other. Null ids are allowed, and each of
+    several repeated rows counts as a document of its own.
     """
     sizes = sizes.withColumn("source_key", F.struct("source"))
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))

@@ -41,8 +41,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints are linked when they differ in at most ``max_distance`` bits. ``component_id`` is the
     smallest id that chains of links reach. Copies share a fingerprint and are searched for only once.
 
-    Null and wordless texts have fingerprint 0 and are linked like any other. A row with a null id takes
-    part, but names its component only if no row there has an id. Repeated rows each get a result row.
+    Null and wordless texts have fingerprint 0 and are linked like any other. All shingles of a very long
+    text count, and are hashed a bounded number at a time. A row with a null id takes part, but names its
+    component only if no row there has an id. Repeated rows each get a result row.
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")

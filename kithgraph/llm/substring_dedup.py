@@ -88,8 +88,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 13, block_wi
     ``block_windows`` changes only how the work is divided. Nothing is ever removed wrongly; a repeat could
     be missed only if two different windows of one index shard had the same 64-bit fingerprint.
 
-    A null text is empty. Repeats within a document stay, as do those between rows with the same id. A row
-    with a null id is neither earlier nor later than any other. Repeated rows each get a result row.
+    A null text is empty, and a very long one is judged to its last word, block by block. Repeats within a
+    document stay, as do those between rows with the same id. A row with a null id is neither earlier nor
+    later than any other. Repeated rows each get a result row.
     """
     if min_words < 1 or block_windows < 1:
         raise ValueError("min_words and block_windows must be positive")

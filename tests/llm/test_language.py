@@ -44,6 +44,39 @@ def test_padding_changes_no_label():
     assert not padded[3:].any()
 
 
+def plain_probabilities(weights, text):
+    """One byte and one direction at a time, without lanes or padding."""
+
+    def softsign(value):
+        return value / (1 + abs(value))
+
+    def states(direction, window):
+        state = np.zeros(weights["recurrent"].shape[-1])
+        for byte in window:
+            given, recalled = weights["input"][direction, :, byte], state @ weights["recurrent"][direction]
+            update, reset = ((1 + softsign(given[gate] + recalled[gate])) / 2 for gate in (0, 1))
+            state = (1 - update) * state + update * softsign(given[2] + reset * recalled[2])
+            yield state
+
+    data, labels = text.encode().lower(), []
+    for window in (data[start : start + 64] for start in range(0, len(data), 64)):
+        for forward, backward in zip(states(0, window), reversed(list(states(1, window[::-1])))):
+            odds = np.exp(weights["output"][0] @ forward + weights["output"][1] @ backward + weights["bias"][:, 0])
+            labels.append(odds / odds.sum())
+    return np.mean(labels, axis=0)
+
+
+def test_documents_get_the_probabilities_of_a_network_that_reads_byte_by_byte(spark, model):
+    rng = random.Random(2)
+    texts = [" ".join(prose(rng, 1, lang) for lang in rng.choices([*SYLLABLES], k=n)).title() for n in range(1, 40, 3)]
+    texts += ["k", "k" * 64, "k" * 65]
+    result = rows(identify_languages(documents_of(spark, enumerate(texts)), model))
+    for text, (_, lang, score, probabilities) in zip(texts, result, strict=True):
+        expected = plain_probabilities(model.weights, text)
+        assert probabilities == pytest.approx(expected, abs=1e-5)
+        assert (lang, score) == (model.languages[expected.argmax()], max(probabilities))
+
+
 def test_new_texts_are_identified_from_all_of_their_bytes(spark, model):
     rng = random.Random(1)
     languages = [*SYLLABLES] * 20

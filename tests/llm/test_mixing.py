@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from kithgraph.llm.mixing import measure_documents, plan_mix, training_order
+from kithgraph.llm.queries import curriculum_of
 from tests.builders import rows, table
 from tests.llm.corpus import DOCUMENTS, no_documents, odd_documents, odd_rows
 
@@ -32,6 +35,45 @@ def test_what_a_small_source_cannot_give_is_shared_out_again(spark, everything_i
     assert {taken for source, taken in rows(mix, "source", "taken") if source is None} == {10, 20}
 
 
+def plain_targets(sizes, weights):
+    """Share all words by weight, and keep handing what exceeds three epochs on to the sources with room."""
+    targets, excess = dict.fromkeys(sizes, Fraction(0)), sum(sizes.values())
+    while excess:
+        takers = [source for source in sizes if targets[source] < 3 * sizes[source]]
+        for source in takers:
+            targets[source] += excess * Fraction(weights[source], sum(map(weights.get, takers)))
+        excess = sum(max(targets[source] - 3 * sizes[source], 0) for source in sizes)
+        targets = {source: min(target, 3 * sizes[source]) for source, target in targets.items()}
+    return targets
+
+
+def assert_is_the_plain_mix(result, documents):
+    """The weights are 1, 2, 3 and so on by name, and the sizes are counted here."""
+    given = {n: (len((text or "").encode().split()), source) for n, text, source in documents}
+    sizes = Counter()
+    for size, source in given.values():
+        sizes[source] += size
+    by_name = sorted(sizes, key=lambda source: (source is None, source))
+    targets = plain_targets(sizes, {source: place % 3 + 1 for place, source in enumerate(by_name)})
+    planned = rows(result, "doc_id", "size", "source_size", "target", "taken")
+    expected = [(n, size, sizes[source], pytest.approx(float(targets[source]))) for n, (size, source) in given.items()]
+    assert [row[:4] for row in planned] == expected
+    for source, target in targets.items():
+        own = [(size, taken) for n, size, *_, taken in planned if given[n][1] == source]
+        epochs = {Fraction(taken, size) for size, taken in own if size}
+        assert epochs <= {0, 1, 2, 3} and max(epochs, default=0) - min(epochs, default=0) <= 1
+        assert abs(sum(taken for _, taken in own) - target) <= max(own)[0] / 2
+
+
+def test_the_mix_equals_counting_words_and_sharing_out_by_hand(spark, everything_is_hot):
+    rng = random.Random(0)
+    sources = rng.choices(["Z", "a", "b", "c", "é", "😀", "", None], [100, 1, 3, 9, 14, 2, 30, 5], k=400)
+    texts = ["".join(rng.choices("ab \t\n\x0b\x1c\xa0", k=rng.randint(0, 60))) or None for _ in sources]
+    documents = [*zip(range(400), texts, sources), (400, " ", "blank")]
+    mix = curriculum_of(table(spark, "doc_id long, text string, source string", documents))
+    assert_is_the_plain_mix(mix, documents)
+
+
 def test_words_fall_due_as_the_schedule_integrates(spark):
     schedules = {"rising": [0, 2], "pausing": [3, 0, 0, 3], "flat": [1, 1, 1]}
     planned = rows(plan(spark, corpus(spark, dict.fromkeys(schedules, 100)), schedules, share=2), "source", "positions")

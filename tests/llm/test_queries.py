@@ -21,6 +21,7 @@ from tests.builders import rows
 from tests.compare import assert_same_table
 from tests.llm.corpus import no_documents, odd_documents
 from tests.llm.test_embedding_dedup import expected_links
+from tests.llm.test_mixing import assert_is_the_plain_mix
 from tests.llm.test_pii import seed_spans
 from tests.llm.test_simhash import expected_rows
 
@@ -82,16 +83,8 @@ def test_license_notices(spark, data_dir):
 
 
 def test_source_mix(spark, data_dir):
-    sources, result = column_by_id(spark, data_dir, "source"), queries.source_mix(spark, data_dir).collect()
-    levels, total = [], 0
-    for place, source in enumerate(sorted(set(sources.values()))):
-        own = [row for row in result if sources[row.doc_id] == source]
-        size, target = sum(row.size for row in own), own[0].target
-        assert all(row.source_size == size and row.taken <= 3 * row.size for row in own) and target <= 3 * size
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
-        levels += [target / (place % 3 + 1)] * (target < 3 * size)
-        total += target
-    assert total == pytest.approx(sum(row.size for row in result)) and min(levels) == pytest.approx(max(levels))
+    documents = rows(queries.read_table(spark, data_dir), "doc_id", "text", "source")
+    assert_is_the_plain_mix(queries.source_mix(spark, data_dir), documents)
 
 
 def test_source_mix_comes_in_training_order(spark, small_data_dir):
