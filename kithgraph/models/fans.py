@@ -6,11 +6,11 @@ Circles and clubs are those of `kithgraph.operators.suggestions`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import no_ids
-from kithgraph.operators.suggestions import common_celebrities, pair_up
+from kithgraph.operators.suggestions import common_celebrities
 from kithgraph.plans.hot_keys import HotKeys, tiled_join
 from kithgraph.plans.ordered import OrderedGroups, join_front_seats
 from kithgraph.plans.scratch import Staged, materialize, stage
@@ -29,36 +29,44 @@ def closest_fans(fans: Staged) -> DataFrame:
     """
     queued = stage(_queue_up(fans))
     crowded = HotKeys.find(queued.rows, "queue", "year", at_most=queued.count)
-
-    def side(rows: DataFrame, suffix: str, *others: str) -> DataFrame:
-        traits = [F.col(name).alias(name + suffix) for name in _TRAITS]
-        return rows.select("queue", "year", F.col("user_id").alias("user" + suffix), *traits, *others)
-
     seated = OrderedGroups.of(queued.rows.where("is_member"), ["queue", "year"], ["user_id"], crowded).numbered("seat")
-    askers = side(queued.rows.where(F.col("need") > 0), "_a", "need").withColumnRenamed("year", "own_year")
+    askers = _side(queued.rows.where(F.col("need") > 0), "_a", "queue", F.col("year").alias("own_year"), "need")
     askers = crowded.join(askers, _years_in_reach(queued.rows), ["queue", "own_year"])
     seats = F.least("members", F.col("need") - F.col("nearer"))
-    met = join_front_seats(askers, side(seated.rows, "_b", "seat"), ["queue", "year"], seats)
+    met = join_front_seats(askers, _side(seated.rows, "_b", "queue", "year", "seat"), ["queue", "year"], seats)
     return met.drop("queue", "year", "own_year", "need", "members", "nearer")
 
 
-def count_fan_pairs(fans: DataFrame) -> DataFrame:
-    """Count the ``pairs`` of a fan who ``asks`` and any fan of a common celebrity, the asker included, by traits.
+def draw_fan_pairs(fans: DataFrame, draws: int) -> DataFrame:
+    """A weighted sample of the pairs of a fan who ``asks``, as ``user_a``, and any fan of a common celebrity.
 
-    The rows with null cities count all pairs. The others count those within one city a second time.
+    For each of their celebrities, an asker draws up to ``draws`` fans from their own city and as many from
+    anywhere, so the rows grow with the askers and not with the fans whom they could meet. A row stands for a number
+    of ``pairs``, such that every pair, the asker's with themselves included, is expected to count once.
     """
-    anywhere_and_at_home = F.explode(F.array_distinct(F.array(F.lit(None), "city")))
-    kinds = stage(
-        fans.withColumn("city", anywhere_and_at_home)
-        .groupBy(*_TRAITS)
-        .agg(F.count("*").alias("members"), F.count_if("asks").alias("askers"))
+    crowd, size = F.col("crowd"), F.col("crowd_size")
+    entries = stage(
+        fans.withColumn("home", F.explode(F.array_distinct(F.array(F.lit(None), "city"))))
         .withColumn("via", F.explode("celebrities"))
-        .withColumn("friend_id", F.struct("via", "city"))
+        .withColumns({"crowd": F.struct("via", "home"), "turn": F.xxhash64("user_id", "via", "home")})
     )
-    sizes = kinds.rows.groupBy("friend_id").agg(F.count("*").alias("friend_count"))
-    spokes = HotKeys.find(kinds.rows, "friend_id", at_most=kinds.count).join(kinds.rows, sizes, "friend_id")
-    met = pair_up(spokes.where(F.col("askers") > 0), spokes).where(F.col("via_a") == F.array_min(common_celebrities()))
-    return met.withColumn("pairs", F.col("askers_a") * F.col("members_b"))
+    large = HotKeys.find(entries.rows, "crowd", at_most=entries.count)
+    seated = OrderedGroups.of(entries.rows, ["crowd"], ["turn", "user_id"], large).numbered("seat").rows
+    askers = large.join(entries.rows.where("asks"), entries.rows.groupBy(crowd).count(), "crowd")
+
+    # A crowd is seated at random, so the seats behind a random one, around the table, are a sample without repeats.
+    taken, start = F.least(size, F.lit(draws)), F.pmod(F.xxhash64("turn"), size)
+    visits = askers.withColumnRenamed("count", "crowd_size").withColumn("step", F.explode(F.sequence(F.lit(1), taken)))
+    visits = _side(visits, "_a", crowd, size, ((start + F.col("step")) % size + 1).alias("seat"))
+    met = visits.join(_side(seated, "_b", crowd, "seat"), ["crowd", "seat"])
+    is_drawn_at_home = (F.col("city_a") == F.col("city_b")).eqNullSafe(True)
+    pairs = size / taken / F.size(common_celebrities())
+    return met.where(crowd["home"].isNotNull() == is_drawn_at_home).withColumn("pairs", pairs)
+
+
+def _side(fans: DataFrame, suffix: str, *others: Column | str) -> DataFrame:
+    traits = [F.col(name).alias(name + suffix) for name in _TRAITS]
+    return fans.select(F.col("user_id").alias("user" + suffix), *traits, *others)
 
 
 def _pools(fans: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Two users are the closer the more go-betweens they have, and the fewer friends those have. Every common
 friend counts, however many friends they have. All pairs with an ordinary common friend are scored. The
 friends of a celebrity are too many to pair up, so each of them meets just those who can be among their
-best. That gives the same suggestions as scoring every pair. For training, such pairs are counted by kind.
+best. That gives the same suggestions as scoring every pair. For training, such pairs are sampled and weighted.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import period_number
 from kithgraph.maintenance.changes import friend_adds
-from kithgraph.models.fans import closest_fans, count_fan_pairs
+from kithgraph.models.fans import closest_fans, draw_fan_pairs
 from kithgraph.models.features import age_likeness, profile_traits, same
 from kithgraph.models.training import fit_classifier, with_probability
 from kithgraph.operators.edges import (
@@ -39,17 +39,22 @@ SUGGESTION_FEATURES = ("log_closeness", "log_shared", "same_city", "age_likeness
 
 
 def train_recommender(
-    network: Network, profiles: DataFrame, recent_share: float = 0.1, enough_listings: int = 50_000
+    network: Network,
+    profiles: DataFrame,
+    recent_share: float = 0.1,
+    enough_listings: int = 50_000,
+    fan_draws: int = 16,
 ) -> PipelineModel:
     """Wind the network back by its last days, and learn to tell the listings of those days from other candidates.
 
     The days are just enough to hold ``recent_share`` of all listings, or ``enough_listings`` if that is fewer.
+    ``fan_draws`` bounds the negative examples among the fans of a celebrity, as `training_examples` says.
     """
     is_recent = _in_last_days(network.edges, recent_share, enough_listings)
     past, recent = Network(network.edges.where(~is_recent)), materialize(listed_others(network.edges.where(is_recent)))
 
     label, pairs = F.col("label"), F.col("pairs")
-    examples = stage(training_examples(past, profiles, recent), mean=F.avg(F.when(~label, pairs)))
+    examples = stage(training_examples(past, profiles, recent, fan_draws), mean=F.avg(F.when(~label, pairs)))
     # Unlisted pairs grow with the square of a celebrity's friends. One factor on all of them keeps the listings
     # from vanishing below the optimizer's tolerance. So a score ranks candidates, but is no calibrated chance.
     weight = F.when(label, pairs).otherwise(pairs / (examples.metrics["mean"] or 1.0))
@@ -114,11 +119,12 @@ def candidate_features(network: Network, profiles: DataFrame, k: int = 10, min_l
     return _evidence(met).select(*PAIR, *_features())
 
 
-def training_examples(past: Network, profiles: DataFrame, recent: DataFrame) -> DataFrame:
+def training_examples(past: Network, profiles: DataFrame, recent: DataFrame, fan_draws: int) -> DataFrame:
     """The `SUGGESTION_FEATURES` of each user with ``recent`` listings and all unlisted users with a common friend.
 
-    The ``label`` is true for the recent listings. A row stands for a number of ``pairs``: those with a false
-    label and only celebrities in common are counted by their features, and all others come one by one.
+    The ``label`` is true for the recent listings. A row stands for a number of ``pairs``. Those with a true label
+    or an ordinary common friend all come one by one. The others are sampled: for each user with recent listings
+    and each of their celebrities, at most twice ``fan_draws`` rows.
     """
     users, askers = _described_users(past, profiles), recent.select("user_id").distinct()
     spokes = to_spokes(past, users.rows, past.friend_counts.where(~is_celebrity(past)))
@@ -128,21 +134,13 @@ def training_examples(past: Network, profiles: DataFrame, recent: DataFrame) ->
     met = union_all(pair_up(select_users(spokes, askers, past.hubs), spokes), named)
     single = _evidence(met, (F.count("added") > 0).alias("label"), (F.count("barred") > 0).alias("barred"))
     single = materialize(single.where(F.col("ordinary_count") + F.col("celebrity_count") > 0))
-    examples = single.where(~F.col("barred")).select(*_features(), "label", F.lit(1).cast("bigint").alias("pairs"))
+    examples = single.where(~F.col("barred")).select(*_features(), "label", F.lit(1.0).alias("pairs"))
     if not users.metrics["fans"]:
         return examples
     fans = users.rows.where(_is_fan()).join(askers.withColumn("asks", F.lit(True)), "user_id", "left")
-    return examples.unionByName(_remaining_fan_pairs(fans, single).withColumn("label", F.lit(False)))
-
-
-def _remaining_fan_pairs(fans: DataFrame, single: DataFrame) -> DataFrame:
-    """By features, the number of ``pairs`` with a common celebrity that are not in ``single``."""
-    kind, pairs = _fan_evidence(), F.sum("pairs").alias("pairs")
-    counted = materialize(count_fan_pairs(fans).withColumns(kind).groupBy(*kind).agg(pairs))
-    twice = counted.where(F.col("same_city") == 1).withColumns({"same_city": F.lit(0.0), "pairs": -F.col("pairs")})
-    taken = single.where(F.col("celebrity_count") > 0).select(*kind, F.lit(-1).alias("pairs"))
-    rest = union_all(counted, twice, taken).groupBy(*kind).agg(pairs).where(F.col("pairs") > 0)
-    return rest.withColumns({"ordinary_weight": F.lit(0), "ordinary_count": F.lit(0)}).select(*_features(), "pairs")
+    drawn = draw_fan_pairs(fans, fan_draws).join(single, PAIR, "left_anti")
+    drawn = drawn.withColumns({"ordinary_weight": F.lit(0), "ordinary_count": F.lit(0), **_fan_evidence()})
+    return examples.unionByName(drawn.select(*_features(), F.lit(False).alias("label"), "pairs"))
 
 
 def _described_users(network: Network, profiles: DataFrame) -> Staged:

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +18,7 @@ from kithgraph.models import recommender
 from tests.builders import EVERYTHING_IS_HOT, linked, network_of, rows, session_settings, table
 
 FANS, CELEBRITIES = range(150), range(1_000, 1_030)
+PROFILES = "user_id bigint, state string, city string, birth_date date"
 EARLY_FAME = {settings.CELEBRITY_FRIENDS.key: "9"}
 
 
@@ -37,8 +39,7 @@ class Crowd:
 
     def tables(self, spark):
         homes = [(fan, "land", self.city[fan], year and date(year, 1, 1)) for fan, year in self.born.items()]
-        schema = "user_id bigint, state string, city string, birth_date date"
-        return network_of(spark, self.lists), table(spark, schema, homes)
+        return network_of(spark, self.lists), table(spark, PROFILES, homes)
 
     def candidates(self, user):
         for other in self.friends.keys() - {user, *self.lists[user]}:
@@ -68,7 +69,7 @@ def test_suggestions_are_the_best_of_all_pairs_with_a_common_friend(spark, weigh
         assert rows(recommender.recommend_friends(model, *crowd.tables(spark))) == expected
 
 
-def test_training_counts_every_pair_with_a_common_friend_once(spark):
+def test_with_enough_draws_training_counts_every_pair_with_a_common_friend_once(spark):
     crowd, draw = Crowd(), random.Random(1)
     recent = {tuple(draw.sample(FANS, 2)) for _ in range(80)} | {(149, 0), (3, 5_000), (1_000, 1_001)}
 
@@ -80,6 +81,28 @@ def test_training_counts_every_pair_with_a_common_friend_once(spark):
         expected.update(kind(values, (user, other) in recent) for other, values in crowd.candidates(user))
     with session_settings(spark, EVERYTHING_IS_HOT):
         listings = table(spark, "user_id bigint, friend_id bigint", recent)
-        for *values, label, pairs in rows(recommender.training_examples(*crowd.tables(spark), listings)):
+        for *values, label, pairs in rows(recommender.training_examples(*crowd.tables(spark), listings, len(FANS))):
             found[kind(values, label)] += pairs
-    assert found == expected
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_training_rows_grow_with_the_fans_and_their_weights_with_the_pairs(spark):
+    sizes = []
+    for count in (1_000, 2_000):
+        draw = random.Random(count)
+        stars = {fan: set(draw.sample(CELEBRITIES, 4)) for fan in range(-count, 0)}
+        network = network_of(spark, linked((fan, star) for fan in stars for star in stars[fan]))
+        homes = table(spark, PROFILES, [(fan, "land", f"town {fan % 3}", None) for fan in stars])
+        recent = table(spark, "user_id bigint, friend_id bigint", [(fan, fan + 1) for fan in stars])
+        with session_settings(spark, EARLY_FAME):
+            examples = rows(recommender.training_examples(network, homes, recent, fan_draws=8))
+        sizes.append(len(examples))
+
+        expected = Counter((len(stars[a] & stars[b]), a % 3 == b % 3) for a in stars for b in stars if a != b)
+        weights = Counter()
+        for _, log_shared, same_city, *_, pairs in examples:
+            weights[round(math.exp(log_shared)), same_city == 1] += pairs
+        for kind in product((1, 2, 3), (False, True)):
+            assert weights[kind] == pytest.approx(expected[kind], rel=0.15)
+        assert sum(label for *_, label, _ in examples) == sum(bool(stars[a] & stars.get(a + 1, set())) for a in stars)
+    assert sizes[0] <= 1_000 * (4 * 2 * 8 + 1) and sizes[1] / sizes[0] == pytest.approx(2, abs=0.1)
