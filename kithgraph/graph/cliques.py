@@ -2,8 +2,12 @@
 
 This is the search of Bron and Kerbosch with Tomita's pivot, with one row per branch, so all branches of one
 depth advance together. A row has the ``members`` so far, the ``candidates`` who could join them, each with
-their ``links`` to other candidates, and as ``rivals`` the links of those who could join but are dealt with
-in another branch.
+their ``links`` to other candidates, and as ``rivals`` the links of the candidates who are dealt with in
+another branch.
+
+Users are ranked by their number of friends, and a search looks only at the higher friends of its first member,
+so no row grows with a hub's fans. Whether somebody lower could join is decided afterwards by a join. If so, the
+highest of them has found a clique that consists of just them and this one.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ def maximal_cliques(network: Network) -> DataFrame:
     while depths[-1].metrics["open"]:
         depths.append(stage(_branch(depths[-1].rows.where(is_open).repartition("members")), open=F.count_if(is_open)))
     complete = read_together(depths).where(~is_open & (F.size("rivals") == 0))
-    return complete.select(F.sort_array("members").alias("members"))
+    extendable = complete.select(F.sort_array(F.slice("members", 2, F.size("members"))).alias("members")).distinct()
+    return complete.select(F.sort_array("members").alias("members")).join(extendable, "members", "left_anti")
 
 
 def _first_members(network: Network) -> DataFrame:
@@ -34,16 +39,13 @@ def _first_members(network: Network) -> DataFrame:
     ranks = [F.struct(F.col(f"friend_count_{end}").alias("count"), F.col(f"user_{end}").alias("id")) for end in "ab"]
     ends = F.sort_array(F.array(*ranks))
     upward = materialize(counted.select(ends[0]["id"], ends[1]["id"]).toDF(*PAIR))
-    corners = materialize(triangles(upward, network.hubs))
+    corners = triangles(upward, network.hubs)
 
     known = corners.select("user_a", F.stack(F.lit(2), "user_b", "user_c", "user_c", "user_b").alias("id", "link"))
     linked = known.groupBy("user_a", "id").agg(F.collect_list("link").alias("links"))
     starts = linked.groupBy("user_a").agg(F.collect_list(F.struct("id", "links")).alias("candidates"))
-    below = corners.groupBy(PAIR).agg(F.sort_array(F.collect_list("user_c")).alias("links"))
-    rivals = below.groupBy(F.col("user_b").alias("user_a")).agg(F.collect_set("links").alias("rivals"))
-    return starts.join(rivals, "user_a", "left").select(
-        F.array("user_a").alias("members"), "candidates", F.coalesce("rivals", F.array()).alias("rivals")
-    )
+    no_rivals = F.array().cast("array<array<bigint>>")
+    return starts.select(F.array("user_a").alias("members"), "candidates", no_rivals.alias("rivals"))
 
 
 def _branch(groups: DataFrame) -> DataFrame:

@@ -152,6 +152,18 @@ def friend_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(join_ids("members").alias("member_ids"), F.size("members").alias("member_count"))
 
 
+FRIEND_CLIQUES_SQL = over_tables("""
+    WITH RECURSIVE circles AS (SELECT user_id, list(friend_id) AS others FROM friends GROUP BY ALL),
+    cliques(members, joiners) AS (
+        SELECT [user_id, friend_id], list(third_id) FROM corners WHERE user_id < friend_id GROUP BY 1
+        UNION ALL
+        SELECT members || [user_id], list_intersect(joiners, others)
+        FROM (SELECT *, unnest(joiners) AS user_id FROM cliques) JOIN circles USING (user_id)
+        WHERE user_id > members[-1])
+    SELECT array_to_string(members, ',') AS member_ids, len(members)::INT AS member_count
+    FROM cliques WHERE len(joiners) = 0""")
+
+
 def campaign_seed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty users, picked one after the other, who together carry an announcement to many different people."""
     return seeding.seed_users(Inputs(spark, data_dir).network)

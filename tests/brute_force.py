@@ -162,7 +162,8 @@ def maximal_cliques(graph: Graph) -> set[frozenset[int]]:
     def grow(members: frozenset[int], joiners: set[int], excluded: set[int]) -> None:
         if not joiners and not excluded and len(members) >= 3:
             found.add(members)
-        for user in sorted(joiners):
+        pivot = max((joiners & graph[user] for user in joiners | excluded), key=len, default=set())
+        for user in sorted(joiners - pivot):
             grow(members | {user}, joiners & graph[user], excluded & graph[user])
             joiners, excluded = joiners - {user}, excluded | {user}
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from kithgraph.plans import scratch
 from tests.builders import EVERYTHING_IS_HOT, session_settings, start_session
 from tests.odd_tables import write_odd_tables
 
@@ -39,3 +40,16 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def everything_is_hot(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, EVERYTHING_IS_HOT):
         yield
+
+
+@pytest.fixture
+def scratch_paths(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The paths of the scratch tables that the test has caused so far, one for each step of a loop."""
+    paths, new_path = [], scratch.scratch_path
+
+    def recorded(spark: SparkSession, label: str) -> str:
+        paths.append(new_path(spark, label))
+        return paths[-1]
+
+    monkeypatch.setattr(scratch, "scratch_path", recorded)
+    return paths
