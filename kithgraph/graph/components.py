@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.contraction import contract, final_leaders, name_groups, with_leaders
+from kithgraph.graph.contraction import contract, final_leaders, name_groups, with_leaders, with_priorities
 from kithgraph.operators.edges import LISTING, PAIR, both_ways, find_hot_users, ordered_pair
 from kithgraph.operators.network import Network
 from kithgraph.operators.structure import triangles
@@ -29,9 +29,8 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     while graph.count or not merges:
         neighbours = both_ways(graph.rows)
         hubs = HotKeys.find(neighbours, *node, at_most=graph.count)
-        for user in LISTING:
-            neighbours = hubs.with_ways(neighbours, [*scope, user], f"{user}_ways")
-        own, other = (_priority(user, len(merges)) for user in LISTING)
+        neighbours = with_priorities(neighbours, hubs, len(merges), scope)
+        own, other = (f"{user}_priority" for user in LISTING)
         leader = F.when(F.min(other) < F.min(own), F.min_by("friend_id", other)).otherwise(F.col("user_id"))
         merges.append(stage(neighbours.groupBy(node).agg(leader.alias("leader"))))
         contracted = contract(graph.rows, merges[-1].rows, hubs, scope).select(*scope, *ordered_pair(*PAIR))
@@ -39,12 +38,6 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return final_leaders(merges, scope)
 
 
-def _priority(user: str, step: int) -> Column:
-    """Pseudo-random, smaller is better. Hubs come first, since merging into them removes the most links."""
-    chance = F.shiftrightunsigned(F.xxhash64(user, F.lit(step)), 1)
-    return F.when(F.col(f"{user}_ways") > 1, F.bitwise_not(chance)).otherwise(chance)
-
-
 def friend_components(network: Network) -> DataFrame:
     """Each user's ``component_id`` and ``component_size`` under chains of friendships. One-way listings join nobody."""
     return name_groups(with_leaders(network.users, connected_components(network.friendships)), "component")

@@ -11,11 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import PAIR
+from kithgraph.operators.edges import LISTING, PAIR
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.scratch import Staged, stage
 
 
+def with_priorities(neighbours: DataFrame, hubs: HotKeys, step: int, scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``user_id_priority`` and ``friend_id_priority`` for a step: pseudo-random, and smaller is better.
+
+    Hubs come first, since merging into them removes the most links.
+    """
+    for user in LISTING:
+        chance = F.shiftrightunsigned(F.xxhash64(user, F.lit(step)), 1)
+        priority = F.when(F.col("_ways") > 1, F.bitwise_not(chance)).otherwise(chance)
+        neighbours = hubs.with_ways(neighbours, [*scope, user]).withColumn(f"{user}_priority", priority).drop("_ways")
+    return neighbours
+
+
 def contract(links: DataFrame, merge: DataFrame, hot: HotKeys, scope: Sequence[str] = ()) -> DataFrame:
     """Replace ``user_a`` and ``user_b`` by their leaders, and drop the links that now lie inside a group."""
     for end in PAIR:

@@ -11,10 +11,12 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from kithgraph.estimates import betweenness
 from kithgraph.estimates.betweenness import broker_scores
 from kithgraph.estimates.list_summaries import estimate_overlap, summarize_lists
 from kithgraph.estimates.separation import separation_curve
 from kithgraph.estimates.triangles import triangle_estimate
+from kithgraph.filesystem import Location
 from kithgraph.queries import estimates
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
@@ -149,6 +151,27 @@ def test_betweenness_is_exact_when_every_user_is_an_origin(spark, everything_is_
     assert scores == pytest.approx(brute_force.betweenness(brute_force.friends(lists)))
 
 
+def test_betweenness_on_a_chain_of_thousands_is_exact_in_few_steps(spark, scratch_paths):
+    scores = rows(broker_scores(network_of(spark, linked(pairwise(range(2_000))))), "user_id", "betweenness")
+    assert scores == [(user, user * (1_999 - user)) for user in range(2_000)]
+    assert len(scratch_paths) < 120
+
+
+def test_each_wave_of_origins_leaves_nothing_behind_but_its_sums(spark, scratch_paths, monkeypatch):
+    rng, add_wave, held = random.Random(0), betweenness._Credits.add, []
+    lists = linked({tuple(sorted(rng.sample(range(70), 2))) for _ in range(600)} | {(-n, n % 3) for n in range(1, 30)})
+
+    def add_and_look(credits, wave):
+        add_wave(credits, wave)
+        held.append((wave.count(), sum(Location(spark, path).exists() for path in scratch_paths), credits.sums.count))
+
+    monkeypatch.setattr(betweenness._Credits, "add", add_and_look)
+    scores = dict(rows(broker_scores(network_of(spark, lists), 0, 0, wave_origins=20), "user_id", "betweenness"))
+    assert scores == pytest.approx(brute_force.betweenness(brute_force.friends(lists)))
+    origins, tables, sums = zip(*held)
+    assert sum(origins) == 70 and max(origins) <= 20 and tables[0] == tables[1] == tables[2] and max(sums) <= 2 * 70
+
+
 def test_sampled_betweenness_finds_the_brokers_of_every_component(spark, data_dir):
     friends = friends_in(data_dir)
     exact, result = brute_force.betweenness(friends), estimates.approx_broker_scores(spark, data_dir)

@@ -7,14 +7,17 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
+from kithgraph.graph.blocks import critical_users
+from kithgraph.graph.cliques import maximal_cliques
 from kithgraph.graph.cohesion import core_numbers
 from kithgraph.graph.communities import friend_communities
 from kithgraph.graph.components import connected_components, strong_components
+from kithgraph.graph.spanning import rooted_forest
 from kithgraph.jobs.sharding import shard_friend_lists
 from kithgraph.operators.seeding import seed_users
-from kithgraph.plans import scratch
 from kithgraph.queries import structure
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
@@ -141,13 +144,11 @@ def test_strong_components_of_a_long_ring_and_a_random_graph_without_friendships
     assert rows(strong_components(network_of(spark, lists))) == expected
 
 
-def test_a_loose_chain_of_thousands_is_cut_off_in_a_few_steps(spark, monkeypatch):
-    written, new_path = [], scratch.scratch_path
-    monkeypatch.setattr(scratch, "scratch_path", lambda *arguments: written.append(1) or new_path(*arguments))
+def test_a_loose_chain_of_thousands_is_cut_off_in_a_few_steps(spark, scratch_paths):
     lists = linked([*combinations(range(-3, 1), 2), *pairwise(range(2_000)), (700, 5_000)])
     cores = dict(rows(core_numbers(network_of(spark, lists)), "user_id", "core_number"))
     assert cores == {user: 3 if user <= 0 else 1 for user in lists}
-    assert len(written) < 100
+    assert len(scratch_paths) < 100
 
 
 @pytest.fixture(params=["awkward", "tables"])
@@ -163,6 +164,48 @@ def test_critical_users(spark, small_folder):
     assert rows(structure.critical_users(spark, small_folder)) == brute_force.critical_users(friends)
 
 
+def sparse_lists(users, friendships):
+    rng = random.Random(3)
+    return linked({tuple(sorted(rng.sample(range(users), 2))) for _ in range(friendships)})
+
+
+def test_the_rooted_forest_spans_each_component_and_its_tour_nests_the_subtrees(spark, everything_is_hot):
+    lists = sparse_lists(60, 55) | linked((-1, fan) for fan in range(100, 130))
+    friends, network = brute_force.friends(lists), network_of(spark, lists)
+    tree = {row.user_id: row for row in rooted_forest(network.friendships, network.hubs).collect()}
+
+    def line_of(user):
+        return [] if user is None else [user, *line_of(tree[user].parent_id)]
+
+    assert tree.keys() == friends.keys()
+    for group in brute_force.components(friends, friends):
+        assert len({line_of(user)[-1] for user in group}) == 1
+        for row in map(tree.get, group):
+            below = {user for user in group if row.user_id in line_of(user)}
+            assert below == {user for user in group if row.enter <= tree[user].enter <= row.leave}
+            assert (row.size, row.component_size) == (len(below), len(group))
+            assert row.parent_id in {None, *friends[row.user_id]}
+
+
+def test_critical_users_of_a_chain_and_a_ring_of_thousands_take_few_steps(spark, scratch_paths):
+    tangle, chain, ring = sparse_lists(300, 380), range(10_000, 12_000), [*range(20_000, 22_000), 20_000]
+    expected = brute_force.critical_users(brute_force.friends(tangle))
+    expected += [(user, 2, 2, min(user - chain[0], chain[-1] - user)) for user in chain[1:-1]]
+    assert rows(critical_users(network_of(spark, tangle | linked([*pairwise(chain), *pairwise(ring)])))) == expected
+    assert len(scratch_paths) < 120
+
+
+def test_no_row_of_the_clique_search_grows_with_the_fans_of_thirty_befriended_hubs(spark, scratch_paths):
+    rng, hubs = random.Random(0), range(-30, 0)
+    follows = [(fan, hub) for fan in range(3_000) for hub in rng.sample(hubs, 4)]
+    lists = linked([*combinations(hubs, 2), *follows, *((fan, fan + 1) for fan in range(0, 3_000, 2))])
+    found = rows(maximal_cliques(network_of(spark, lists)))
+    assert found == sorted((sorted(members),) for members in brute_force.maximal_cliques(brute_force.friends(lists)))
+
+    searches = [stored for stored in map(pq.read_table, scratch_paths) if "rivals" in stored.column_names]
+    assert max(len(row["candidates"]) + len(row["rivals"]) for stored in searches for row in stored.to_pylist()) < 30
+
+
 def test_friend_cliques(spark, small_folder):
     cliques = brute_force.maximal_cliques(brute_force.friends(brute_force.stored_lists(small_folder)))
     expected = sorted((",".join(map(str, sorted(members))), len(members)) for members in cliques)
