@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithgraph.filesystem import Location
+from kithgraph.plans.hot_keys import join_counted
+from kithgraph.plans.scratch import scratch_path, stage
 from kithgraph.settings import BUCKET_ROWS
 
 _BUCKET = "bucket"
@@ -35,6 +37,27 @@ def read_buckets(
     return spark.range(1).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
+class LookupTable:
+    """A table that does not change and has one row per ``key``, stored once for many small joins."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        counted = stage(rows)
+        self._folder = Location(rows.sparkSession, scratch_path(rows.sparkSession, "lookup"))
+        self._key, self._schema = list(key), counted.rows.schema
+        write_buckets(counted.rows, self._folder, key, counted.count)
+        counted.release()
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the table's columns to ``rows``, null where it lacks their key.
+
+        Only the buckets of those keys are read, and unless there are very many keys, nothing is shuffled.
+        """
+        wanted = stage(rows.select(self._key).distinct())
+        nearby = read_buckets(rows.sparkSession, [self._folder], self._schema, wanted.rows)
+        found = join_counted(nearby, wanted.rows, wanted.count, self._key, "left_semi")
+        return join_counted(rows, found, wanted.count, self._key, "left")
+
+
 def _touched_buckets(folders: Sequence[Location], schema: StructType, keys: DataFrame) -> list[str]:
     """At most one number per bucket is collected, however many keys there are."""
     prefix = f"{_BUCKET}="

@@ -25,9 +25,9 @@ from kithgraph.operators.edges import (
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import known_ages
 from kithgraph.operators.shared import top_shared_pairs
-from kithgraph.plans.hot_keys import join_counted
-from kithgraph.plans.scratch import materialize, stage
+from kithgraph.plans.scratch import materialize
 from kithgraph.plans.union import union_all
+from kithgraph.sources.buckets import LookupTable
 from kithgraph.sources.friend_text import parse_friend_lines
 from kithgraph.sources.store import Batch, Table
 
@@ -128,7 +128,10 @@ class TopPairs(StoredSharedCounts):
 
 
 class FriendAgeAverages(IncrementalJob):
-    """Each user's average friend age under a stream of list entries. An entry counts once, however late it recurs."""
+    """Each user's average friend age under a stream of list entries. An entry counts once, however late it recurs.
+
+    The ages are stored in buckets once, and a batch reads only those of the friends that it names.
+    """
 
     ENTRIES = Table("entries", key="user_id bigint, pos int, friend_id bigint", append_only=True)
     TOTALS = Table("totals", key="user_id bigint", values="entry_count bigint, known_count bigint, age_sum bigint")
@@ -136,11 +139,10 @@ class FriendAgeAverages(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame, as_of: date):
         super().__init__(spark, folder)
-        self._ages = stage(known_ages(profiles, as_of).toDF("friend_id", "age_sum"))
+        self._ages = LookupTable(known_ages(profiles, as_of).toDF("friend_id", "age_sum"), ["friend_id"])
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
-        entries = batch.insert_new(self.ENTRIES, drop_empty(rows, "friend_id"))
-        aged = join_counted(entries, self._ages.rows, self._ages.count, "friend_id", "left")
+        aged = self._ages.attach(batch.insert_new(self.ENTRIES, drop_empty(rows, "friend_id")))
         counts = {"entry_count": F.lit(1), "known_count": F.col("age_sum").isNotNull().cast("int")}
         batch.accumulate(self.TOTALS, aged.withColumns(counts))
 

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from kithgraph import settings
 from kithgraph.queries import streams
 from kithgraph.queries.inputs import Inputs
+from kithgraph.sources.buckets import LookupTable
 from kithgraph.streaming import activity, lists
 from kithgraph.streaming.replay import stream_text_files
 from kithgraph.streaming.runner import catch_up
-from tests.builders import AS_OF, at, edges_of, friend_changes, linked, rows, write_lines
+from tests.builders import (
+    AS_OF,
+    at,
+    edges_of,
+    friend_changes,
+    linked,
+    profiles_aged,
+    rows,
+    session_settings,
+    write_lines,
+)
 from tests.compare import assert_matches_sql
 
 JOBS = {
@@ -73,6 +87,26 @@ def test_each_arriving_file_counts_once_and_faulty_lines_are_set_aside(spark, tm
     assert set_aside == [("1\t2\t3", "field_count"), ("user\tfriends", "bad_id")]
 
 
+def test_a_batch_of_ten_entries_reads_few_buckets_of_ages_and_shuffles_none(spark, tmp_path, monkeypatch):
+    joins, attach = [], LookupTable.attach
+
+    def attach_and_look(ages, entries):
+        joined = attach(ages, entries)
+        buckets = {Path(name).parent for name in joined.inputFiles() if "/lookup-" in name}
+        joins.append((buckets, joined._jdf.queryExecution().executedPlan().toString()))
+        return joined
+
+    monkeypatch.setattr(LookupTable, "attach", attach_and_look)
+    profiles = profiles_aged(spark, {user: user % 80 for user in range(5_000)})
+    with session_settings(spark, {settings.BUCKET_ROWS.key: "100", settings.BROADCAST_ROWS.key: "100"}):
+        averages = lists.FriendAgeAverages(spark, str(tmp_path), profiles, AS_OF)
+        averages.apply(edges_of(spark, {1: [*range(1, 10), -1]}), 0)
+    assert rows(averages.result()) == [(1, 10, 9, 5.0)]
+    [(buckets, plan)] = joins
+    assert 1 < len(buckets) <= 10 and all(64 <= int(bucket.name.split("=")[1]) < 128 for bucket in buckets)
+    assert "partitioning" not in plan
+
+
 def test_a_late_add_joins_two_bursts(spark, tmp_path):
     bursts = activity.AddBursts(spark, str(tmp_path), min_friends=2)
     adds = [(n, 1, 10 + n, "add", minute) for n, minute in enumerate([0, 5, 15, 16, 21.1])]
