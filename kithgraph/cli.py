@@ -7,13 +7,14 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.filesystem import Location
-from kithgraph.jobs import batch, reports, sharding, transfer
+from kithgraph.jobs import batch, feeds, release, reports, sharding, transfer
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import current_profiles
 from kithgraph.queries.catalog import all_queries
@@ -37,11 +38,17 @@ _ARGUMENTS: dict[str, dict] = {
     "requests": {"help": "Parquet table with user_a and user_b"},
     "edge_table": {"help": "Parquet table with user_id, pos and friend_id"},
     "profile_table": {"help": "Parquet table of profiles with row_no"},
+    "friend_log": {"help": "Parquet table of added and removed friends"},
+    "profile_log": {"help": "Parquet table of profile changes"},
     "user_a": {"type": int, "help": "a user id"},
     "user_b": {"type": int, "help": "another user id"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries below"},
     "data_dir": {"help": "folder of the Parquet tables"},
     "output": {"help": "folder to write to"},
+    "key_output": {"help": "folder for the table that leads back to the real ids; keep it private"},
+    "--secret-file": {"required": True, "metavar": "FILE", "help": "local file whose text decides the new ids"},
+    "--min-group": {"type": int, "default": 10, "help": "how many users must share what is shown (default: 10)"},
+    "--length": {"type": int, "default": 10, "help": "how many events a feed holds (default: 10)"},
     "--users": {"type": int, "nargs": 2, "required": True, "metavar": "ID", "help": "the pair for the details report"},
     "-k": {"type": int, "default": 10, "help": "how many pairs to report (default: 10)"},
     "--shards": {"type": int, "default": 16, "help": "how many shards to make (default: 16)"},
@@ -102,6 +109,19 @@ def _shard_friend_lists(spark: SparkSession, edge_table: str, output: str, shard
     sharding.shard_friend_lists(Network(spark.read.parquet(edge_table)), output, shards)
 
 
+def _build_feeds(
+    spark: SparkSession, edge_table: str, friend_log: str, profile_log: str, output: str, length: int
+) -> None:
+    """Store every user's feed of the latest adds and profile edits by the people they list."""
+    feeds.write_friend_feeds(*map(spark.read.parquet, (edge_table, friend_log, profile_log)), output, length)
+
+
+def _release(spark: SparkSession, edge_table: str, profile_table: str, secret_file: str, **arguments) -> None:
+    """Publish the network under new ids, showing place and birth decade only where enough users share them."""
+    network, profiles = Network(spark.read.parquet(edge_table)), current_profiles(spark.read.parquet(profile_table))
+    release.release_network(network, profiles, secret=Path(secret_file).read_text("utf-8").strip(), **arguments)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     """Run a ready-made query and store its result as a Parquet table."""
     Location(spark, output).require_absent()
@@ -124,6 +144,8 @@ _COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "export-friend-lists": (_export_friend_lists, "edge_table profile_table output"),
     "export-profiles": (_export_profiles, "profile_table output"),
     "shard-friend-lists": (_shard_friend_lists, "edge_table output --shards"),
+    "build-feeds": (_build_feeds, "edge_table friend_log profile_log output --length"),
+    "release": (_release, "edge_table profile_table output key_output --secret-file --min-group"),
     "query": (_query, "name data_dir output"),
 }
 
@@ -152,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     run, settings = arguments.pop("run"), dict(arguments.pop("conf"))
     try:
         run(build_session(settings=settings), **arguments)
-    except (OSError, PySparkException, Py4JJavaError) as error:
+    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"kithgraph: {error}", file=sys.stderr)
         return 1
     return 0

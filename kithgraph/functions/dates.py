@@ -57,6 +57,11 @@ def period_start(instant: Column | str, length: timedelta) -> Column:
     return F.timestamp_micros(period_number(instant, length) * microseconds(length))
 
 
+def utc_day(instant: Column | str) -> Column:
+    """The UTC calendar day that holds ``instant``."""
+    return F.date_from_unix_date(period_number(instant, timedelta(days=1)).cast("int"))
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of the UTC calendar month that holds ``instant``."""
-    return F.trunc(F.date_from_unix_date(period_number(instant, timedelta(days=1)).cast("int")), "month")
+    return F.trunc(utc_day(instant), "month")

@@ -7,11 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.queries import ages, estimates, friends, predictions, reports, steps, streams, structure, upkeep
+from kithgraph.queries import (
+    ages,
+    estimates,
+    friends,
+    predictions,
+    reports,
+    services,
+    steps,
+    streams,
+    structure,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, friends, ages, structure, upkeep, streams, estimates, predictions, steps)
+_MODULES = (reports, friends, ages, structure, upkeep, services, streams, estimates, predictions, steps)
 
 
 def all_queries() -> dict[str, Query]:
