@@ -1,15 +1,17 @@
 """Toxicity scores from logistic regression, learned by FTRL-proximal (McMahan et al., KDD 2013).
 
 A text's features are the hashed words, word pairs and skip-grams that occur in it. A word also counts by
-its stems, so that what is learned about one form carries over to its inflections and compounds. Every
-feature has its own learning rate, and the L1 penalty leaves nearly all weights at exactly 0, so the model
-is small enough to broadcast.
+its stems, so that what is learned about one form carries over to its inflections and compounds.
+
+However many features there are, all of them are hashed into the same `SLOTS` weights. Every slot has its
+own learning rate, and the L1 penalty leaves nearly all at exactly 0, so the model is small enough to broadcast.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +22,14 @@ from pyspark.sql import functions as F
 from kithgraph.llm.documents import doc_id, sample_per_label, text_bytes
 from kithgraph.llm.tasks import describe_texts, run_starts, settle
 
-# With 40 bits, even a book is unlikely to hit a weight by collision. Pairs set one more bit.
+# Words and stems share one range of slots, and pairs another. The last slot is the intercept's.
+_SLOT_BITS = 21
+SLOTS = 2 * 2**_SLOT_BITS + 1
+# A slot's weight counts only for the features that it was learned from, which are told by 40 bits. So even a
+# book is unlikely to hit a weight by collision. Pairs set one more bit.
 _HASH_BITS = 40
 _PAIR_FLAG = 1 << _HASH_BITS
-_INTERCEPT = -1
+_INTERCEPT = 2 << _HASH_BITS
 _SIEVE_SIZE = 1 << 20
 # How far apart the words of a pair are: neighbours, and skip-grams over one or two words.
 _PAIR_DISTANCES = (1, 2, 3)
@@ -54,6 +60,16 @@ def _stem_hashes(words: list[bytes]) -> list[np.ndarray]:
     return [(heads[heads >= 256 ** (size - 1)] & (256**size - 1)) * _ODD_MIXER for size in _STEM_BYTES]
 
 
+def slots_of(features: np.ndarray) -> np.ndarray:
+    """The slot of each feature: the leading bits of its hash."""
+    return (features >> (_HASH_BITS - _SLOT_BITS)).astype(np.int32)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def _places_among(known: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Where in the sorted ``known`` features those of ``features`` stand that are among them."""
     places = np.searchsorted(known, features)
@@ -101,7 +117,6 @@ class ToxicityModel:
 def fit_toxicity_model(
     labelled: DataFrame,
     documents_per_label: int = 4_000,
-    max_features: int = 1_000_000,
     epochs: int = 2,
     alpha: float = 1.0,
     beta: float = 1.0,
@@ -111,66 +126,66 @@ def fit_toxicity_model(
     """Learn from the columns ``text`` and ``toxic``, where 0 is clean and any other number toxic.
 
     FTRL takes one example after the other, so it learns from a bounded sample: at most
-    ``documents_per_label`` distinct whole texts of each kind, and their ``max_features`` most telling
-    features. Spark hashes, counts and looks them up, and the learner streams the examples a partition at a time.
+    ``documents_per_label`` distinct whole texts of each kind, with all of their features. Spark hashes
+    them, and the learner streams the examples a partition at a time, in memory of a fixed size.
 
     Rows with a null label are ignored and a null text is empty. Without any rows, every score is 0.5.
     """
     label = (F.col("toxic").cast("double") != 0).cast("int").alias("label")
     sample = sample_per_label(labelled.select(label, "text"), documents_per_label)
-    features, values = _feature_values(sample, max_features)
-    known = labelled.sparkSession.sparkContext.broadcast(features)
 
     def locate(texts: list[bytes]) -> list:
-        return [[_places_among(known.value, _distinct_features(text)).astype(np.int32).tobytes() for text in texts]]
+        return [[_distinct(slots_of(hashed_features(text))).tobytes() for text in texts]]
 
-    examples = settle(describe_texts(sample, locate, "places binary"))
-    learner, shuffled = FtrlProximal(len(features), alpha, beta, l1, l2), examples.rows.orderBy("draw", "label")
-    for _ in range(epochs):
-        for example in shuffled.toLocalIterator(prefetchPartitions=True):
-            present = np.frombuffer(example.places, np.int32)
-            learner.update(present, values[present], example.label)
-    examples.release()
-    weights = learner.weights() * values
-    return ToxicityModel(features[weights != 0], weights[weights != 0])
+    stored = settle(describe_texts(sample, locate, "slots binary"))
+    shuffled = stored.rows.orderBy("draw", "label")
 
+    def examples() -> Iterator[tuple[np.ndarray, int]]:
+        for example in shuffled.toLocalIterator(prefetchPartitions=True):
+            yield np.frombuffer(example.slots, np.int32), example.label
 
-def _distinct_features(text: bytes) -> np.ndarray:
-    features = np.sort(hashed_features(text))
-    return features[run_starts(features)]
+    values, learner = slot_values(examples()), FtrlProximal(SLOTS, alpha, beta, l1, l2)
+    for _ in range(epochs):
+        for present, toxic in examples():
+            learner.update(present, values[present], toxic)
+    stored.release()
+    return _spell_out(sample, learner.weights() * values)
 
 
-def _feature_values(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that several texts have, each with its smoothed log-count ratio as its value.
+def slot_values(examples: Iterable[tuple[np.ndarray, int]]) -> np.ndarray:
+    """The smoothed log-count ratio of every slot, given the distinct slots and the label of each example.
 
     That ratio (Wang and Manning, ACL 2012) keeps the thousands of neutral words of a long text from drowning
     the few telling ones.
     """
-    described = describe_texts(sample, lambda texts: [list(map(_distinct_features, texts))], "features array<long>")
-    feature, toxic, clean = F.col("feature"), F.col("toxic"), F.col("texts") - F.col("toxic")
-    recurring = settle(
-        described.select(F.explode("features").alias("feature"), "label")
-        .groupBy(feature)
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-        .where(F.col("texts") > 1),
-        toxic_share=(F.zeroifnull(F.sum(toxic)) + 1) / (F.zeroifnull(F.sum("texts")) + 2),
-    )
-    share = recurring.metrics["toxic_share"]
-    ratio = F.abs(F.log((toxic / share + _SMOOTHING_TEXTS) / (clean / (1 - share) + _SMOOTHING_TEXTS)))
-    value = F.when(feature == _INTERCEPT, 1).when(feature >= _PAIR_FLAG, _PAIR_VALUE * ratio).otherwise(ratio)
-    chosen = recurring.rows.select(feature, value.cast("float").alias("value"))
-    if recurring.count > limit:
-        chosen = chosen.orderBy(feature != _INTERCEPT, F.desc("value"), feature).limit(limit)
-    collected = chosen.toArrow().sort_by("feature")
-    recurring.release()
-    return collected["feature"].to_numpy(), collected["value"].to_numpy()
+    clean, toxic = counts = np.zeros((2, SLOTS), np.float32)
+    for present, label in examples:
+        counts[label, present] += 1
+    share = float((toxic.sum(dtype=float) + 1) / (counts.sum(dtype=float) + 2))
+    values = np.abs(np.log((toxic / share + _SMOOTHING_TEXTS) / (clean / (1 - share) + _SMOOTHING_TEXTS)))
+    values[2**_SLOT_BITS :] *= _PAIR_VALUE
+    values[-1] = 1
+    return values
+
+
+def _spell_out(sample: DataFrame, weights: np.ndarray) -> ToxicityModel:
+    """Give the weight of each slot that has one to all features of the sample that fall into it."""
+    weighted = sample.sparkSession.sparkContext.broadcast(np.packbits(weights != 0))
+
+    def sift(texts: list[bytes]) -> list:
+        has_weight = np.unpackbits(weighted.value).view(bool)
+        return [[_distinct(found[has_weight[slots_of(found)]]) for found in map(hashed_features, texts)]]
+
+    learned = describe_texts(sample, sift, "features array<long>").select(F.explode("features")).distinct()
+    features = np.sort(learned.toArrow()[0].to_numpy())
+    return ToxicityModel(features, weights[slots_of(features)])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id`` and ``score``, from 0 to 1 and higher where the whole text is likelier toxic.
 
-    A null or empty text scores as the intercept alone. Rows are judged one by one, so null ids and repeated
-    rows pass through.
+    A null or empty text scores as the intercept alone, and a feature counts once however long the text is.
+    Rows are judged one by one, so null ids and repeated rows pass through.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.features, model.weights))
 

@@ -54,6 +54,7 @@ def test_held_out_toxicity_and_that_its_labels_do_not_leak(spark, data_dir, tmp_
     truth, result = column_by_id(spark, data_dir, "toxic", "labels"), rows(queries.toxicity_scores(spark, data_dir))
     toxic, clean = ([row[2] for row in result if row[1] and truth.get(row[0]) == label] for label in (1, 0))
     assert area_under_curve(toxic, clean) >= 0.8 and fmean(score >= 0.5 for score in clean) <= 0.02
+    assert fmean(score >= 0.5 for score in toxic) >= 0.65
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = queries.read_table(spark, data_dir, "labels").withColumn("toxic", flipped)

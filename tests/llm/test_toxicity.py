@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from kithgraph.llm.documents import sample_per_label
-from kithgraph.llm.toxicity import FtrlProximal, fit_toxicity_model, hashed_features, score_toxicity
+from kithgraph.llm.toxicity import FtrlProximal, fit_toxicity_model, hashed_features, score_toxicity, slots_of
 from tests.builders import rows, table
 from tests.llm.corpus import documents_of, no_documents, odd_documents, odd_rows, prose
 
@@ -58,6 +59,46 @@ def test_held_out_texts_are_told_apart_by_a_sparse_model(spark, model):
     assert len(model.features) < 500
 
 
+def test_only_the_penalty_takes_features_out_even_of_over_a_million(spark):
+    rng = random.Random(4)
+    labelled = [(" ".join(f"{rng.getrandbits(32):08x}" for _ in range(4_500)), n % 2) for n in range(40)]
+    features = np.unique(np.concatenate([hashed_features(text.encode()) for text, _ in labelled]))
+    unpenalized, penalized = (fit_toxicity_model(table(spark, LABELLED, labelled), alpha=1e-3, l1=l1) for l1 in (0, 1))
+    assert len(features) > 1_000_000 and np.array_equal(unpenalized.features, features)
+    assert len(penalized.features) < len(features) / 1_000
+
+
+def test_scores_equal_those_of_a_plain_model_in_dictionaries(spark):
+    labelled = table(spark, LABELLED, examples(random.Random(5), 120))
+    sample = rows(sample_per_label(labelled.toDF("text", "label"), 4_000), "draw", "label", "text")
+    slot_of = {int(f): int(slots_of(f)) for *_, text in sample for f in hashed_features(text)}
+    seen = [({slot_of[feature] for feature in hashed_features(text)}, label) for _, label, text in sample]
+    counts = Counter((slot, label) for slots, label in seen for slot in slots)
+    share = (sum(len(slots) for slots, label in seen if label) + 1) / (counts.total() + 2)
+    z, n = defaultdict(float), defaultdict(float)
+
+    def value(slot):
+        ratio = abs(math.log((counts[slot, 1] / share + 30) / (counts[slot, 0] / (1 - share) + 30)))
+        return (ratio, 0.3 * ratio, 1)[slot >> 21]
+
+    def weight(slot):
+        return 0.0 if abs(z[slot]) <= 1 else (math.copysign(1, z[slot]) - z[slot]) / (1 + n[slot] ** 0.5)
+
+    def chance(slots):
+        return 1 / (1 + math.exp(-sum(weight(slot) * value(slot) for slot in slots)))
+
+    for slots, label in seen * 2:
+        error = chance(slots) - label
+        for slot, slope in [(slot, error * value(slot)) for slot in slots]:
+            z[slot] += slope - ((n[slot] + slope**2) ** 0.5 - n[slot] ** 0.5) * weight(slot)
+            n[slot] += slope**2
+
+    texts = [text for text, _ in examples(random.Random(6), 40)]
+    expected = [chance([slot_of[f] for f in set(hashed_features(text.encode())) if f in slot_of]) for text in texts]
+    scores = rows(score_toxicity(documents_of(spark, enumerate(texts)), fit_toxicity_model(labelled)))
+    assert [score for _, score in scores] == pytest.approx(expected, abs=1e-4)
+
+
 def test_an_insult_at_the_very_end_of_a_long_text_counts(spark, model):
     text = prose(random.Random(2), 50_000, "bb")
     (_, clean), (_, toxic) = rows(score_toxicity(documents_of(spark, [(0, text), (1, f"{text} grolp")]), model))
