@@ -14,30 +14,80 @@ class Template:
     text: str
 
 
+# Spellings that are read as another word, in texts and templates alike.
+SYNONYMS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "v": "version",
+    "gplv": "gpl",
+    "lgplv": "lgpl",
+    "agplv": "agpl",
+    "noncommercial": "nc",
+    "commercial": "nc",
+    "noderivatives": "nd",
+    "noderivs": "nd",
+    "derivatives": "nd",
+    "derivative": "nd",
+    "derivs": "nd",
+    "sharealike": "sa",
+    "alike": "sa",
+}
+# Words that turn one license into another, as numbers do.
+QUALIFIERS = frozenset({"lesser", "library", "affero", "lgpl", "agpl", "nc", "nd", "sa"})
+# Words that take back the notice that follows them.
+DENIALS = frozenset({"not", "never"})
+
+# The Creative Commons licenses with attribution: their conditions in short and in full, and their versions.
+_CC_CONDITIONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_CC_VERSIONS = (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+
+# The GNU licenses: short name, the word before "General Public License", version and date of publication.
+_GNU_LICENSES = (
+    ("GPL", "", "2.0", "June 1991"),
+    ("GPL", "", "3.0", "29 June 2007"),
+    ("LGPL", "Library", "2.0", "June 1991"),
+    ("LGPL", "Lesser", "2.0", "June 1991"),
+    ("LGPL", "Lesser", "2.1", "February 1999"),
+    ("LGPL", "Lesser", "3.0", "29 June 2007"),
+    ("AGPL", "Affero", "3.0", "19 November 2007"),
+)
+
 # SPDX identifiers, each with the key words and wording of the names it commonly goes by.
 _NAMES = (
     ("MIT", "mit", "the MIT License"),
+    ("MIT-0", "mit 0", "the MIT-0 License"),
+    ("MIT-0", "mit no attribution", "the MIT No Attribution License"),
     ("ISC", "isc", "the ISC License"),
     ("Apache-2.0", "apache 2", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "apache 2", "the Apache 2.0 License"),
     ("BSD-2-Clause", "bsd 2", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "bsd 3", "the BSD 3-Clause License"),
     ("MPL-2.0", "mozilla 2", "the Mozilla Public License, Version 2.0"),
-    ("GPL-2.0", "gnu 2", "the GNU General Public License, version 2"),
-    ("GPL-3.0", "gnu 3", "the GNU General Public License, version 3"),
-    ("LGPL-2.1", "lesser 2 1", "the GNU Lesser General Public License, version 2.1"),
-    ("LGPL-3.0", "lesser 3", "the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "affero 3", "the GNU Affero General Public License, version 3"),
     ("CC0-1.0", "cc0", "CC0 1.0"),
-    ("CC-BY-4.0", "cc by 4", "CC BY 4.0"),
-    ("CC-BY-4.0", "attribution 4", "a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "cc sa 4", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "sharealike 4", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-ND-4.0", "cc nd 4", "CC BY-ND 4.0"),
-    ("CC-BY-ND-4.0", "noderivatives 4", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    ("CC-BY-NC-4.0", "cc nc 4", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "noncommercial 4", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-NC-SA-4.0", "cc nc sa 4", "CC BY-NC-SA 4.0"),
-    ("CC-BY-NC-ND-4.0", "cc nc nd 4", "CC BY-NC-ND 4.0"),
+    *(
+        (f"{short}-{version}", *wording)
+        for short, kind, version, _ in _GNU_LICENSES
+        for wording in [
+            (f"gnu {kind} {version}", f"the GNU {kind} General Public License, version {version}"),
+            (f"{short} {version}", f"the {short} {version}"),
+        ]
+    ),
+    *(
+        (f"CC-{short}-{version}", *wording)
+        for short, full in _CC_CONDITIONS
+        for version, port in _CC_VERSIONS
+        for wording in [
+            (f"cc {short} {version}", f"CC {short} {version}"),
+            (f"{full} {version}", f"a Creative Commons {full} {version} {port} License"),
+        ]
+    ),
 )
 
 # The published grants and standard file headers of these licenses.
@@ -67,8 +117,14 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
 binary, for any purpose, commercial or non-commercial, and by any means."""
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
-Public License as published by the Free Software Foundation, either version {} of the License, or (at your option)
-any later version."""
+General Public License as published by the Free Software Foundation, either version {} of the License, or (at your
+option) any later version."""
+
+# How the full texts of the longer licenses begin.
+_GNU_TITLE = "GNU {} GENERAL PUBLIC LICENSE Version {}, {}"
+_APACHE_TITLE = "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+_MPL_TITLE = 'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual'
+_CC0_TITLE = "CC0 1.0 Universal CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT PROVIDE LEGAL SERVICES."
 
 COMMON_TEMPLATES = (
     Template("MIT", "sublicense", _MIT),
@@ -78,16 +134,18 @@ COMMON_TEMPLATES = (
     Template("BSD-3-Clause", "endorse", _BSD_3),
     Template("MPL-2.0", "mozilla", _MPL),
     Template("Unlicense", "unencumbered", _UNLICENSE),
-    Template("GPL-2.0", "gnu 2", _GNU.format("General", "2")),
-    Template("GPL-3.0", "gnu 3", _GNU.format("General", "3")),
-    Template("LGPL-2.1", "lesser 2 1", _GNU.format("Lesser General", "2.1")),
-    Template("LGPL-3.0", "lesser 3", _GNU.format("Lesser General", "3")),
-    Template("AGPL-3.0", "affero 3", _GNU.format("Affero General", "3")),
+    Template("Apache-2.0", "apache 2 2004", _APACHE_TITLE),
+    Template("MPL-2.0", "mozilla 2 definitions", _MPL_TITLE),
+    Template("CC0-1.0", "cc0 universal", _CC0_TITLE),
+    *(
+        Template(f"{short}-{version}", f"gnu {kind} {version} {mark}", wording.format(kind, version, published))
+        for short, kind, version, published in _GNU_LICENSES
+        for wording, mark in [(_GNU, "published"), (_GNU_TITLE, published)]
+    ),
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
     *(
-        Template(spdx, key_words, f"{verb} under {name}")
+        Template(spdx, f"under {key_words}", f"{verb} under {name}")
         for spdx, key_words, name in _NAMES
         for verb in ("Licensed", "Released", "Distributed")
     ),
-    *(Template(spdx, spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict.fromkeys(row[0] for row in _NAMES)),
 )

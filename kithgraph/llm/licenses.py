@@ -1,4 +1,8 @@
-"""Finding license notices by patience alignment, which tolerates rewrapping, filled-in names and small edits."""
+"""Finding license notices by patience alignment, which tolerates rewrapping, filled-in names and small edits.
+
+Licenses of one family differ by a single word, so some edits are not tolerated: a match is ruled out by a
+qualifier or a number that the text has put into the license's name.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +10,32 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.documents import doc_id, text_bytes
-from kithgraph.llm.license_texts import COMMON_TEMPLATES, Template
+from kithgraph.llm.license_texts import COMMON_TEMPLATES, DENIALS, QUALIFIERS, SYNONYMS, Template
+from kithgraph.llm.spdx import spdx_tags
 from kithgraph.llm.tasks import describe_texts
 
-_WORD = re.compile(r"[^\W_]+")
+# A run of letters, or a number such as 2.1. A trailing ".0" is left out, so that versions 2 and 2.0 are equal.
+_WORD = re.compile(r"([^\W\d_]+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?")
 # Inserted words may stretch a notice to this multiple of its matched words.
 _STRETCH = 1.5
-_NOTICES = "notices array<struct<start: long, end: long, license: string, coverage: double>>"
+_NOTICE = "struct<start: long, end: long, license: string, coverage: double>"
+_FINDINGS = f"notices array<{_NOTICE}>, expressions array<string>"
 
 Pair = tuple[int, int]
 
 
-def _words(text: str) -> list[str]:
-    return " ".join(_WORD.findall(text)).lower().split()
+def words_of(text: str) -> list[str]:
+    """The words that are aligned: in lower case, without punctuation, and with `SYNONYMS` replaced."""
+    words = " ".join(_WORD.findall(text)).lower().split()
+    return list(map(SYNONYMS.get, words, words))
 
 
 def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
@@ -73,71 +84,117 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
     return sorted(matched)
 
 
-def _promising_windows(words: list[str], template: list[str], reach: int, needed: int) -> list[int]:
-    """The starts of all windows that hold ``needed`` of the template's words in any order, fullest first."""
-    missing = Counter(template)
-    hits = [place for place, word in enumerate(words) if word in missing]
-    windows, held, ahead = [], 0, 0
-    for start in hits:
-        while ahead < len(hits) and hits[ahead] < start + reach:
-            missing[words[hits[ahead]]] -= 1
-            held += missing[words[hits[ahead]]] >= 0
-            ahead += 1
-        if held >= needed:
-            windows.append((-held, words[start] != template[0], start))
-        missing[words[start]] += 1
-        held -= missing[words[start]] > 0
-    return [start for *_, start in sorted(windows)]
-
-
-def _occurrences(words: list[str], template: list[str], key_words: set[str], needed: int) -> Iterator[list[int]]:
-    """The matched places of each occurrence. Aligning by windows keeps words unique that the text uses elsewhere."""
-    reach, found = math.ceil(_STRETCH * len(template)), set()
-    for start in _promising_windows(words, template, reach, needed):
-        if start not in found:
-            places = [start + at for at, _ in align(words[start : start + reach], template)]
-            is_close = len(places) >= needed and places[-1] - places[0] < _STRETCH * len(places)
-            if is_close and found.isdisjoint(places) and key_words <= {words[at] for at in places}:
-                found.update(range(places[0], places[-1] + 1))
-                yield places
-
-
-def _notices(text: str, templates: Sequence[tuple[str, set[str], list[str]]], min_coverage: float) -> list[tuple]:
-    words = _words(text)
-    vocabulary, rivals = set(words), []
-    for name, key_words, template in templates:
-        if key_words <= vocabulary:
-            for places in _occurrences(words, template, key_words, math.ceil(round(min_coverage * len(template), 9))):
-                span = range(places[0], places[-1] + 1)
-                edits = len(template) + len(span) - 2 * len(places)
-                rivals.append((edits - len(places), name, span.start, span.stop, len(places) / len(template)))
-
-    bounds = [match.span() for match in _WORD.finditer(text)] if rivals else []
-    notices, taken = [], set()
-    for _, name, start, end, coverage in sorted(rivals):
-        if taken.isdisjoint(range(start, end)):
-            taken.update(range(start, end))
-            notices.append((bounds[start][0], bounds[end - 1][1], name, coverage))
-    return sorted(notices)
+@dataclass(frozen=True)
+class Wording:
+    """A `Template` as words, of which a match needs at least ``needed`` within a window of ``reach`` words."""
+
+    license: str
+    words: list[str]
+    key_words: frozenset[str]
+    needed: int
+    reach: int
+
+    @classmethod
+    def of(cls, template: Template, min_coverage: float) -> Wording:
+        words = words_of(template.text)
+        needed, reach = math.ceil(round(min_coverage * len(words), 9)), math.ceil(_STRETCH * len(words))
+        return cls(template.license, words, frozenset(words_of(template.key_words)), max(needed, 1), reach)
+
+    def promising_starts(self, text: list[str]) -> Iterator[int]:
+        """The windows that hold the key words and enough others, in any order. No further window can match."""
+        counts, tried = Counter(self.words), 0
+        hits = [place for place, word in enumerate(text) if word in counts]
+        for first, last in zip(hits, hits[self.needed - 1 :]):
+            for start in range(max(tried, last - self.reach + 1), first + 1):
+                window, tried = Counter(text[start : start + self.reach]), start + 1
+                if self.key_words <= window.keys() and (window & counts).total() >= self.needed:
+                    yield start
+
+    def match(self, text: list[str], start: int) -> list[int] | None:
+        """The matched places, if the window at ``start`` holds this wording and nothing that rules it out.
+
+        Aligning by windows keeps words unique that the text uses elsewhere.
+        """
+        matched = align(text[start : start + self.reach], self.words)
+        places = [start + at for at, _ in matched]
+        if len(places) < self.needed or places[-1] - places[0] >= _STRETCH * len(places):
+            return None
+        keys = [at for at in places if text[at] in self.key_words]
+        if len({text[at] for at in keys}) < len(self.key_words):
+            return None
+        lead_in = text[max(0, places[0] - matched[0][1] - 1) : places[0]]
+        is_ruled_out = not DENIALS.isdisjoint(lead_in) or any(map(_is_qualifier, _inserted_beside(keys, places, text)))
+        return None if is_ruled_out else places
+
+
+def _is_qualifier(word: str) -> bool:
+    """A short number may be a version. A longer one is more likely a year."""
+    return word in QUALIFIERS or (word[0].isdigit() and len(word) <= 3)
+
+
+def _inserted_beside(keys: list[int], places: list[int], text: list[str]) -> Iterator[str]:
+    """The unmatched words of a match in the gaps that touch one of its key words."""
+    for before, after in pairwise(places):
+        if before in keys or after in keys:
+            yield from text[before + 1 : after]
+
+
+def best_matches(matches: Iterable[tuple[Wording, list[int] | None]]) -> list[tuple[int, int, str, float]]:
+    """The first and last word, license and coverage of each match that no better one overlaps."""
+    rivals = set()
+    for wording, places in matches:
+        if places:
+            edits = len(wording.words) + places[-1] - places[0] + 1 - 2 * len(places)
+            rivals.add((edits - len(places), wording.license, places[0], places[-1], len(places) / len(wording.words)))
+    chosen, taken = [], set()
+    for _, name, first, last, coverage in sorted(rivals):
+        if taken.isdisjoint(range(first, last + 1)):
+            taken.update(range(first, last + 1))
+            chosen.append((first, last, name, coverage))
+    return sorted(chosen)
+
+
+def _aligned_notices(text: str, wordings: Sequence[Wording]) -> list[tuple[int, int, str, float]]:
+    words = words_of(text)
+    vocabulary = set(words)
+    chosen = best_matches(
+        (wording, wording.match(words, start))
+        for wording in wordings
+        if wording.key_words <= vocabulary
+        for start in wording.promising_starts(words)
+    )
+    bounds = [match.span() for match in _WORD.finditer(text)] if chosen else []
+    return [(bounds[first][0], bounds[last][1], name, coverage) for first, last, name, coverage in chosen]
 
 
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = COMMON_TEMPLATES, min_coverage: float = 0.8
 ) -> DataFrame:
-    """For every row: ``doc_id``, the sorted distinct ``licenses`` in its whole text, and their ``notices``.
+    """For every row: ``doc_id``, the sorted distinct ``licenses`` in its text, their ``notices``, and ``expressions``.
 
     A notice has ``start`` and ``end`` in code points, its ``license``, and ``coverage``: the share of the
     template's words found in order, ignoring case and punctuation, which is at least ``min_coverage``. Where
-    notices overlap, the one with the most matched words less edits wins, then the first license by name.
+    matches overlap, the one with the most matched words less edits wins, then the first license by name.
+
+    Each license in an SPDX tag is a notice too, with coverage 1, whether or not it has a template. The tags'
+    ``expressions`` are returned as written, since they tell a choice of licenses from a combination.
 
-    A null or empty text has no notices. Rows are scanned one by one, so null ids and repeated rows pass through.
+    A null or empty text has no notices, and a text of any length is scanned to its end. Rows are scanned one
+    by one, so null ids and repeated rows pass through.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError(f"min_coverage must be above 0 and at most 1, not {min_coverage}")
-    prepared = [(template.license, set(_words(template.key_words)), _words(template.text)) for template in templates]
+    wordings = [Wording.of(template, min_coverage) for template in templates]
+    spellings = {template.license.lower(): template.license for template in templates}
+
+    def findings(text: str) -> tuple[list[tuple], list[str]]:
+        tags = list(spdx_tags(text, spellings))
+        declared = [(*mention, 1.0) for tag in tags for mention in tag.licenses]
+        return sorted(_aligned_notices(text, wordings) + declared), [tag.expression for tag in tags]
 
-    def scan(texts: list[bytes]) -> list:
-        return [[_notices(text.decode(errors="replace"), prepared, min_coverage) for text in texts]]
+    def scan(texts: list[bytes]) -> Iterator[tuple]:
+        return zip(*[findings(text.decode(errors="replace")) for text in texts])
 
-    scanned = describe_texts(documents.select(doc_id(), text_bytes()), scan, _NOTICES)
-    return scanned.select("doc_id", F.sort_array(F.array_distinct("notices.license")).alias("licenses"), "notices")
+    licenses = F.sort_array(F.array_distinct("notices.license")).alias("licenses")
+    scanned = describe_texts(documents.select(doc_id(), text_bytes()), scan, _FINDINGS)
+    return scanned.select("doc_id", licenses, "notices", "expressions")

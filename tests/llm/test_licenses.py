@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from kithgraph.llm.license_texts import COMMON_TEMPLATES, Template
-from kithgraph.llm.licenses import align, longest_increasing, scan_licenses
+from kithgraph.llm.licenses import Wording, align, best_matches, longest_increasing, scan_licenses, words_of
 from tests.builders import rows
 from tests.llm.corpus import documents_of, no_documents, odd_documents, odd_rows, prose
 
@@ -60,6 +60,69 @@ def test_edited_repeated_and_distant_notices_are_found_and_look_alikes_are_not(s
     assert [row.notices for row in others] == [[], []]
 
 
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons Attribution-{} International License."
+WORDINGS = {
+    CREATIVE_COMMONS.format("NonCommercial-NoDerivatives 4.0"): ["CC-BY-NC-ND-4.0"],
+    CREATIVE_COMMONS.format("NonCommercial-ShareAlike 4.0"): ["CC-BY-NC-SA-4.0"],
+    CREATIVE_COMMONS.format("Non-Commercial-No Derivs 3.0"): ["CC-BY-NC-ND-3.0"],
+    CREATIVE_COMMONS.format("Share Alike 4.0"): ["CC-BY-SA-4.0"],
+    CREATIVE_COMMONS.format("NoDerivatives-ShareAlike 4.0"): [],
+    "Licensed under the GNU Lesser General Public License, version 2": ["LGPL-2.0"],
+    "Licensed under the GNU Library General Public License, version 2": ["LGPL-2.0"],
+    "Licenced under the GNU Lesser General Public Licence v2.1": ["LGPL-2.1"],
+    "Licensed under the GNU Affero General Public License, version 2": [],
+    "Licensed under the GNU General Public License, version 2.1": [],
+    "Released under the GNU GPLv3": ["GPL-3.0"],
+    "Released under the MIT-0 License": ["MIT-0"],
+    "Licensed under the Apache License, Version 1.1 (2 files)": [],
+    "This file is not licensed under the MIT License": [],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+    "/* SPDX-License-Identifier: MIT-0 */": ["MIT-0"],
+    "SPDX-License-Identifier: (gpl-2.0-or-later WITH Classpath-exception-2.0) AND Zlib.\nOR ISC": ["GPL-2.0", "Zlib"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nThis version of the GNU Lesser General Public License "
+    "incorporates the terms and conditions of version 3 of the GNU General Public License": ["LGPL-3.0"],
+    "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nCREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT "
+    "PROVIDE\nLEGAL SERVICES.": ["CC0-1.0"],
+    'Mozilla Public License Version 2.0\n====\n1. Definitions\n----\n1.1. "Contributor"\nmeans each individual or '
+    'legal entity.\n1.12. "Secondary License" means either the GNU General Public License, Version 2.0, the GNU '
+    "Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version 3.0": ["MPL-2.0"],
+}
+
+
+def test_one_word_tells_a_license_from_its_relatives_or_rules_it_out(spark):
+    result = rows(scan_licenses(documents_of(spark, enumerate(WORDINGS))), "doc_id", "licenses")
+    assert {text: licenses for text, (_, licenses) in zip(WORDINGS, result)} == WORDINGS
+
+
+def test_a_tag_keeps_its_expression_and_points_at_each_license(spark):
+    text = "é # SPDX-License-Identifier: (LGPL-2.1+ or LicenseRef-Own) -->"
+    [found] = scan_licenses(documents_of(spark, [(1, text)])).collect()
+    assert found.expressions == ["(LGPL-2.1+ or LicenseRef-Own)"]
+    assert [text[notice.start : notice.end] for notice in found.notices] == ["LGPL-2.1+", "LicenseRef-Own"]
+
+
+def test_the_scan_equals_trying_every_template_in_every_window(spark):
+    rng = random.Random(0)
+    templates = [*COMMON_TEMPLATES[:2], *rng.sample(COMMON_TEMPLATES, 25)]
+    stray = [word for template in templates for word in template.text.split()]
+
+    def edited(template):
+        options = ([word, "", f"{rng.choice(stray)} {word}"] for word in template.split())
+        return " ".join(rng.choices(forms, [20, 1, 2])[0] for forms in options)
+
+    texts = [" ".join(edited(template.text) for template in rng.choices(templates, k=3)) for _ in range(40)]
+    wordings = [Wording.of(template, 0.8) for template in templates]
+    expected = [
+        best_matches((wording, wording.match(words, start)) for wording in wordings for start in range(len(words)))
+        for words in map(words_of, texts)
+    ]
+    result = scan_licenses(documents_of(spark, enumerate(texts)), templates).orderBy("doc_id").collect()
+    for text, row, matches in zip(texts, result, expected, strict=True):
+        found = [(len(words_of(text[:at])), len(words_of(text[:end])) - 1, *rest) for at, end, *rest in row.notices]
+        assert found == matches
+    assert 60 < sum(map(len, expected)) < 120
+
+
 def test_odd_rows(spark):
     assert rows(scan_licenses(odd_documents(spark)), "licenses", "notices") == [([], [])] * len(odd_rows())
     assert rows(scan_licenses(no_documents(spark))) == []
