@@ -2,6 +2,7 @@
 
 A query keeps a *beam* of the best nodes it has seen. In each step it travels to the pages of the nodes that
 are new in its beam and scores their neighbourhoods. It is done when a step brings nothing better.
+The pages stay where they are stored.
 """
 
 from __future__ import annotations
@@ -18,35 +19,41 @@ from pyspark.sql import functions as F
 from kithgraph.llm.neighbour_lists import (
     OFFERS,
     accept_offers,
-    flat,
     floor_of,
     matrix,
     pack_offers,
     pack_vectors,
     shard_count,
-    shard_of,
+    unpacked,
     with_empty_lists,
 )
-from kithgraph.llm.nn_descent import NeighbourGraph, distinct_vectors, open_page
+from kithgraph.llm.nn_descent import NeighbourGraph, cells_of, distinct_vectors, open_parcels
+from kithgraph.llm.vectors import flat
 from kithgraph.plans.hot_keys import HotKeys, join_counted
+from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.ranking import top_per_group
-from kithgraph.plans.scratch import Staged, read_together, stage
+from kithgraph.plans.scratch import Staged, materialize, read_together, stage
+from kithgraph.plans.union import union_all
 
-# A page is copied for every so many visits, so that one which all queries pass through is spread over tasks.
-_VISITS_PER_COPY = 10_000
-# A beam is offered several times its size in one step, which a shard of queries has to hold.
-_OFFERS_PER_ENTRY = 8
+# A page is copied for every so many further visits, so that one which all queries pass through is spread over tasks.
+_VISITS_PER_COPY = 50_000
+# A beam is offered several times its size in one step, so a shard of queries has at most this many entries.
+_SHARD_ENTRIES = 25_000
 # Each restart multiplies the number of pages that have been scored whole by this.
 _RESTART_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """``neighbours`` has ``query_id``, ``rank``, ``vec_id`` and ``score``. ``recall`` is what the audit measured."""
+    """``neighbours`` has ``query_id``, ``rank``, ``vec_id`` and ``score``. ``recall`` is what the audit measured.
+
+    ``restarted`` tells whether following edges fell short, so that pages had to be scored whole.
+    """
 
     neighbours: DataFrame
     recall: float
     beam: int
+    restarted: bool
 
 
 def search(
@@ -76,18 +83,18 @@ def search(
     truth = _exact_neighbours(graph, asked.rows.orderBy(F.xxhash64("node")).limit(audited_queries), wanted)
 
     beam = max(beam, wanted)
-    beams = _descend(graph, asked, with_empty_lists(asked.rows), _entry_visits(graph, asked.rows), beam)
+    beams = _descend(graph, asked, with_empty_lists(asked.rows, "double"), _entry_visits(graph, asked.rows), beam)
     recall, before = _recall(beams, truth), -1.0
     while before < recall < min_recall:
         beam, reopened = 2 * beam, beams.withColumn("fresh", F.col("neighbours"))
         beams = _descend(graph, asked, reopened, _visits(graph, reopened, beam), beam)
         recall, before = _recall(beams, truth), recall
     pages = range(0)
-    while recall < min_recall and pages.stop < graph.shards:
-        pages = range(pages.stop, min(_RESTART_GROWTH * max(pages.stop, 1), graph.shards))
+    while recall < min_recall and pages.stop < graph.shards.count:
+        pages = range(pages.stop, min(_RESTART_GROWTH * max(pages.stop, 1), graph.shards.count))
         beams = _descend(graph, asked, beams, _restarts(beams, pages, beam), beam)
         recall = _recall(beams, truth)
-    return SearchResult(_ranked_ids(graph, beams, askers, asked.count, k, exclude_own_id), recall, beam)
+    return SearchResult(_ranked_ids(graph, beams, askers, asked.count, k, exclude_own_id), recall, beam, bool(pages))
 
 
 def _ranked_ids(
@@ -96,7 +103,8 @@ def _ranked_ids(
     """Unfold the nodes of queries and of their hits into the ids of all equal vectors, and keep the first ``k``."""
     wanted = k + exclude_own_id
     ids = top_per_group(graph.ids, ["node"], ["vec_id"], wanted).select(F.col("node").alias("neighbours"), "vec_id")
-    hits = beams.select("node", F.inline(F.slice(F.arrays_zip("neighbours", "scores"), 1, wanted)))
+    entries = beams.select("node", floor_of(wanted), F.inline(F.arrays_zip("neighbours", "scores")))
+    hits = entries.where(F.col("scores") >= F.col("floor"))
     hits = HotKeys.find(hits, "neighbours", at_most=beam_count).join(hits, ids, "neighbours")
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("scores"), "vec_id", "scores")))
     answers = hits.groupBy("node").agg(F.slice(in_order, 1, wanted).alias("hits"))
@@ -108,10 +116,12 @@ def _ranked_ids(
 
 
 def _entry_visits(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """A query starts at its own node. If it has none, it starts from all nodes of one page, which are a random few."""
-    located = queries.join(graph.lists.rows.select("vector", F.col("node").alias("own")), "vector", "left")
-    shard, stops = shard_of(F.coalesce("own", "node"), graph.shards), F.array_compact(F.array("own")).alias("stops")
-    return with_empty_lists(located).select("node", "vector", floor_of(1), shard, stops)
+    """A query starts at the last node up to its cell, which as a rule is its own if it has one."""
+    nodes = graph.nodes.select("cell", F.col("node").alias("stop"))
+    merged = union_all(nodes, materialize(cells_of(queries, graph.tree, graph.dimensions)))
+    located = OrderedGroups.whole(merged, ["cell", "node", "stop"]).previous("start", F.col("stop")).rows
+    starts = located.dropna(subset=["node"]).select("node", F.array(F.zeroifnull("start")).alias("fresh"))
+    return _visits(graph, materialize(with_empty_lists(queries, "double").drop("fresh").join(starts, "node")), 1)
 
 
 def _restarts(beams: DataFrame, pages: range, size: int) -> DataFrame:
@@ -122,43 +132,44 @@ def _restarts(beams: DataFrame, pages: range, size: int) -> DataFrame:
 
 def _visits(graph: NeighbourGraph, beams: DataFrame, size: int) -> DataFrame:
     """One row per query and page, with the fresh nodes of its beam that lie there as ``stops``."""
-    shards = F.array_distinct(F.transform("fresh", lambda node: shard_of(node, graph.shards)))
+    shards = F.array_distinct(F.transform("fresh", lambda node: graph.shards.of(node)))
     visits = beams.select("node", "vector", floor_of(size), "fresh", F.explode(shards).alias("shard"))
-    stops = F.filter("fresh", lambda node: shard_of(node, graph.shards) == F.col("shard"))
+    stops = F.filter("fresh", lambda node: graph.shards.of(node) == F.col("shard"))
     return visits.withColumn("stops", stops).drop("fresh")
 
 
 def _descend(graph: NeighbourGraph, asked: Staged, beams: DataFrame, visits: DataFrame, size: int) -> DataFrame:
     """Step until every beam is stable. Queries that are done take no part in later steps."""
-    shards, steps = shard_count(asked, size * _OFFERS_PER_ENTRY), []
+    shards, steps = shard_count(asked, _SHARD_ENTRIES // size), []
+    home = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    beams = beams.withColumn("shard", home)
     while not steps or steps[-1].metrics["fresh"]:
-        addressed = visits.withColumn("home", shard_of("node", shards))
-        steps.append(accept_offers(beams, _score_visits(graph, addressed, size), size, shards))
+        offers = _score_visits(graph, visits.withColumn("home", home), size, asked.count)
+        steps.append(accept_offers(beams, offers, size, shards))
         beams = steps[-1].rows.where(F.size("fresh") > 0)
         visits = _visits(graph, beams, size)
     return read_together(steps).where(F.size("fresh") == 0)
 
 
-def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int) -> DataFrame:
+def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int, query_count: int) -> DataFrame:
     dimensions = graph.dimensions
 
     def compute(visitors: pa.Table, page: pa.Table) -> pa.Table:
-        if not len(page):
+        if not len(page) or not len(visitors):
             return pack_offers(*np.empty((4, 0), np.int64))
-        neighbourhoods, named, vectors = open_page(page, dimensions)
-        nodes = named["node"].copy()
-        everyone, bounds = flat(neighbourhoods["members"])
-        members = np.split(np.searchsorted(nodes, everyone), bounds[1:-1])
-        centres = np.searchsorted(nodes, neighbourhoods["node"].to_numpy())
+        neighbourhoods = page.select(["node", "members"]).drop_null().sort_by("node")
+        named = open_parcels(page.select(["vector_bytes", "parcel"]).drop_null())
+        nodes, vectors = named["node"].copy(), unpacked(named["vector"], dimensions)
+        centres, (everyone, bounds) = neighbourhoods["node"].to_numpy(), flat(neighbourhoods["members"])
         all_stops, stop_bounds = flat(visitors["stops"])
-        all_stops = np.searchsorted(neighbourhoods["node"].to_numpy(), all_stops)
-        queries, floors = matrix(visitors["vector"].to_pylist(), dimensions), visitors["floor"].to_numpy()
+        all_stops, own = np.searchsorted(centres, all_stops), np.searchsorted(nodes, centres)
+        members = {at: np.searchsorted(nodes, everyone[bounds[at] : bounds[at + 1]]) for at in np.unique(all_stops)}
+        queries, floors = matrix(visitors["vector"], dimensions), visitors["floor"].to_numpy()
         offered, scores = [], []
         for query, floor, (start, end) in zip(queries, floors, pairwise(stop_bounds)):
-            stops, is_seen = all_stops[start:end], np.zeros(len(nodes), bool)
-            is_seen[np.concatenate([centres[stops], *[members[at] for at in stops]]) if len(stops) else centres] = True
-            seen = np.flatnonzero(is_seen)
-            products = np.einsum("ij,j->i", vectors[seen], query)
+            stops = all_stops[start:end]
+            seen = np.unique(np.concatenate([own[stops], *map(members.get, stops)])) if len(stops) else own
+            products = np.einsum("ij,j->i", vectors[seen].astype(np.float64), query)
             welcome = np.flatnonzero(products >= floor)
             best = welcome[np.argsort(-products[welcome], kind="stable")[:size]]
             offered.append(nodes[seen[best]])
@@ -166,28 +177,34 @@ def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int) -> DataFr
         homes, takers = (np.repeat(visitors[name].to_numpy(), list(map(len, offered))) for name in ("home", "node"))
         return pack_offers(homes, takers, np.concatenate(offered), np.concatenate(scores))
 
-    copies = visits.groupBy("shard").agg(F.ceil(F.count("*") / _VISITS_PER_COPY).alias("copies"))
-    visits, pages = (join_counted(rows, copies, graph.shards, "shard") for rows in (visits, graph.pages))
-    visits = visits.withColumn("copy", F.pmod(F.xxhash64("node", "shard"), F.col("copies")))
-    pages = pages.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-    visits, pages = (rows.drop("copies").groupBy("shard", "copy") for rows in (visits, pages))
-    return visits.cogroup(pages).applyInArrow(compute, OFFERS)
+    def meet(visitors: DataFrame, pages: DataFrame, *keys: str) -> DataFrame:
+        return visitors.groupBy(*keys).cogroup(pages.groupBy(*keys)).applyInArrow(compute, OFFERS)
+
+    copies, copy = F.col("copies"), F.col("copy")
+    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / _VISITS_PER_COPY).alias("copies"))
+    pages = join_counted(graph.pages, demand, graph.shards.count, "shard")
+    if query_count <= _VISITS_PER_COPY:
+        return meet(visits, pages, "shard")
+    visits = join_counted(visits, demand, graph.shards.count, "shard")
+    visits = visits.withColumn("copy", F.pmod(F.xxhash64("node", "shard"), copies)).drop("copies")
+    further = pages.where(copies > 1).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), copies - 1)))
+    return meet(visits.where(copy == 0), pages, "shard").union(meet(visits.where(copy > 0), further, "shard", "copy"))
 
 
 def _exact_neighbours(graph: NeighbourGraph, sample: DataFrame, k: int) -> Staged:
     """The true ``k`` nearest nodes of a bounded ``sample`` of queries, from one pass over all nodes."""
     collected, dimensions = sample.toArrow(), graph.dimensions
-    askers, queries = collected["node"].to_numpy(), matrix(collected["vector"].to_pylist(), dimensions)
+    askers, queries = collected["node"].to_numpy(), matrix(collected["vector"], dimensions)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_id = batch.sort_by("node")
-            products = queries @ matrix(by_id["vector"].to_pylist(), dimensions).T
+            products = queries @ matrix(by_id["vector"], dimensions).T
             best = np.argsort(-products, axis=1, kind="stable")[:, :k]
             found = [by_id["node"].to_numpy()[best].ravel(), np.take_along_axis(products, best, axis=1).ravel()]
             yield pa.record_batch([np.repeat(askers, best.shape[1]), *found], ["node", "nearest", "score"])
 
-    scored = graph.lists.rows.select("node", "vector").mapInArrow(compute, "node long, nearest long, score double")
+    scored = graph.nodes.select("node", "vector").mapInArrow(compute, "node long, nearest long, score double")
     return stage(top_per_group(scored, ["node"], [F.desc("score"), "nearest"], k).select("node", "nearest"))
 
 

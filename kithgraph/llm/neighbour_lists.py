@@ -2,7 +2,8 @@
 
 A table of lists has a ``node`` and its ``vector``, its best ``neighbours`` so far with their ``scores``, and
 which of them are ``fresh`` since the last step. A table of *offers* proposes further neighbours to nodes.
-Nodes are hashed into *shards* of bounded size, and numpy works on one shard at a time.
+Each node belongs to a ``shard`` of bounded size, and numpy works on one shard at a time. Lists are stored by
+shard and stay where they are; only the offers travel.
 """
 
 from __future__ import annotations
@@ -12,32 +13,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.tasks import places_by_value, places_in_runs, settle
-from kithgraph.plans.scratch import Staged
+from kithgraph.llm.tasks import freeing_shuffles, places_by_value
+from kithgraph.llm.vectors import flat, padded_rows
+from kithgraph.plans.scratch import Staged, stage_in_buckets
 
 OFFERS = "shard int, offers binary"
-_OFFER = np.dtype([("node", np.int64), ("neighbour", np.int64), ("score", np.float64)])
-_SHARD_ENTRIES = 200_000
 _MIN_SHARD_NODES = 64
+# With spare buckets, few shards have to share a task.
+_BUCKETS_PER_SHARD = 4
 
 
-def shard_count(nodes: Staged, list_size: int) -> int:
-    """Enough to bound the size of a shard and to use all cores, but not so many that one would be empty."""
+def shard_count(nodes: Staged, most_nodes: int) -> int:
+    """Enough to have at most ``most_nodes`` in a shard and to use all cores, but not so many that one is empty."""
     cores = nodes.rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, nodes.count // _MIN_SHARD_NODES), math.ceil(nodes.count * list_size / _SHARD_ENTRIES))
+    return max(1, min(cores, nodes.count // _MIN_SHARD_NODES), math.ceil(nodes.count / max(most_nodes, 1)))
 
 
-def shard_of(node: Column | str, shards: int) -> Column:
-    return F.pmod(F.xxhash64(node), F.lit(shards)).cast("int").alias("shard")
+def store_by_shard(rows: DataFrame, shards: int, **metrics: Column) -> Staged:
+    """Store rows that are partitioned by ``shard``, so that grouping them by it never shuffles them again."""
+    with freeing_shuffles(rows.sparkSession):
+        return stage_in_buckets(rows, "shard", _BUCKETS_PER_SHARD * shards, **metrics)
 
 
-def with_empty_lists(nodes: DataFrame) -> DataFrame:
+def with_empty_lists(nodes: DataFrame, score_type: str) -> DataFrame:
     ids = F.array().cast("array<long>")
-    return nodes.withColumns({"neighbours": ids, "scores": F.array().cast("array<double>"), "fresh": ids})
+    return nodes.withColumns({"neighbours": ids, "scores": F.array().cast(f"array<{score_type}>"), "fresh": ids})
 
 
 def floor_of(size: int) -> Column:
@@ -45,12 +48,6 @@ def floor_of(size: int) -> Column:
     return F.coalesce(F.get("scores", size - 1), F.lit(-math.inf)).alias("floor")
 
 
-def flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and the bounds of each row in them. A null list is empty."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pc.list_flatten(lists).to_numpy(), np.r_[0, np.cumsum(lengths)]
-
-
 def _nested(rows: list[np.ndarray], kind: type) -> pa.ListArray:
     bounds = np.cumsum([0, *map(len, rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, kind), *rows]))
@@ -65,36 +62,48 @@ def pack_vectors(nodes: DataFrame, dimensions: int) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, bounds = flat(batch["vector"])
-            lengths, rows = np.diff(bounds), np.zeros((len(batch), dimensions), kind)
-            rows[np.arange(dimensions) < lengths[:, None]] = values[places_in_runs(lengths) < dimensions]
+            rows = padded_rows(batch["vector"], dimensions, kind)
             yield pa.record_batch([batch["node"], pa.array(map(bytes, rows), pa.binary())], ["node", "vector"])
 
     return nodes.mapInArrow(compute, "node long, vector binary")
 
 
-def matrix(vectors: list[bytes], dimensions: int) -> np.ndarray:
-    """Packed vectors as rows in double precision."""
-    data = b"".join(vectors)
-    kind = np.float32 if len(data) == 4 * dimensions * len(vectors) else np.float64
-    return np.frombuffer(data, kind).astype(np.float64).reshape(len(vectors), dimensions)
+def unpacked(vectors: np.ndarray, dimensions: int) -> np.ndarray:
+    """A view of packed vectors, given as rows of bytes, as rows of numbers."""
+    return vectors.view(np.float32 if vectors.shape[1] == 4 * dimensions else np.float64)
+
+
+def matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """A column of packed vectors as rows in double precision."""
+    if not len(vectors):
+        return np.empty((0, dimensions))
+    data = np.frombuffer(b"".join(vectors.to_pylist()), np.uint8)
+    return unpacked(data.reshape(len(vectors), -1), dimensions).astype(np.float64)
+
+
+def _offer_type(score_type: type) -> np.dtype:
+    return np.dtype([("node", np.int64), ("neighbour", np.int64), ("score", score_type)])
 
 
 def pack_offers(homes: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray) -> pa.Table:
-    """`OFFERS` of one neighbour each, as one row for each shard that is the home of any of the ``nodes``."""
-    offers, dealt = np.rec.fromarrays([nodes, neighbours, scores], _OFFER), places_by_value(homes)
+    """`OFFERS` of one neighbour each, as one row for each shard that is the home of any of the ``nodes``.
+
+    The ``scores`` must have the precision of the lists that they are for.
+    """
+    offers, dealt = np.rec.fromarrays([nodes, neighbours, scores], _offer_type(scores.dtype)), places_by_value(homes)
     packs = pa.array([offers[places].tobytes() for _, places in dealt], pa.binary())
     return pa.table({"shard": pa.array([shard for shard, _ in dealt], pa.int32()), "offers": packs})
 
 
 def accept_offers(lists: DataFrame, offers: DataFrame, size: int, shards: int) -> Staged:
-    """The best ``size`` of each node's neighbours and offers, ties to the smaller id, with counts of entries."""
+    """The best ``size`` of each node's neighbours and offers, ties to the smaller node, with counts of entries."""
+    kept, ranked = ["shard", "node", "vector"], ["neighbours", "scores", "fresh"]
 
     def merge(current: pa.Table, offered: pa.Table) -> pa.Table:
-        received = np.frombuffer(b"".join(offered["offers"].to_pylist()), _OFFER)
-        by_node = np.argsort(received["node"], kind="stable")
-        takers, new_ids, new_scores = (received[field][by_node] for field in _OFFER.names)
         (own_ids, own), (own_scores, _) = flat(current["neighbours"]), flat(current["scores"])
+        received = np.frombuffer(b"".join(offered["offers"].to_pylist()), _offer_type(own_scores.dtype))
+        by_node = np.argsort(received["node"], kind="stable")
+        takers, new_ids, new_scores = (received[field][by_node] for field in received.dtype.names)
         starts, ends = (np.searchsorted(takers, current["node"].to_numpy(), side) for side in ("left", "right"))
         neighbours, scores, fresh = [], [], []
         for old, new in zip(map(slice, own, own[1:]), map(slice, starts, ends)):
@@ -104,10 +113,9 @@ def accept_offers(lists: DataFrame, offers: DataFrame, size: int, shards: int) -
             neighbours.append(ids[best])
             scores.append(values[best])
             fresh.append(ids[best[first[best] >= old.stop - old.start]])
-        merged = [_nested(neighbours, np.int64), _nested(scores, np.float64), _nested(fresh, np.int64)]
-        return pa.table([current["node"], current["vector"], *merged], columns)
+        merged = [_nested(neighbours, np.int64), _nested(scores, own_scores.dtype), _nested(fresh, np.int64)]
+        return pa.table(current.select(kept).columns + merged, kept + ranked)
 
-    columns = ["node", "vector", "neighbours", "scores", "fresh"]
-    by_shard = lists.drop("fresh").select("*", shard_of("node", shards)).groupBy("shard")
-    improved = by_shard.cogroup(offers.groupBy("shard")).applyInArrow(merge, lists.select(columns).schema.toNullable())
-    return settle(improved, entries=F.sum(F.size("neighbours")), fresh=F.sum(F.size("fresh")))
+    by_shard = lists.drop("fresh").groupBy("shard").cogroup(offers.groupBy("shard"))
+    improved = by_shard.applyInArrow(merge, lists.select(kept + ranked).schema.toNullable())
+    return store_by_shard(improved, shards, entries=F.sum(F.size("neighbours")), fresh=F.sum(F.size("fresh")))

@@ -4,116 +4,192 @@ A neighbour of a neighbour is likely a neighbour. So each step joins every node'
 lists and those that list it, to their vectors, and introduces its members to each other.
 
 The join gives one *page* per shard: the shard's neighbourhoods, and once each the vectors that they name.
-A page has a bounded size, and the vectors are never broadcast or collected.
+A page has a bounded size, and the vectors are never broadcast or collected. Three things keep it small:
+nodes are numbered along a `CellTree`, so that a shard holds similar vectors and names mostly its own; the
+descent moves vectors at one byte per component; and neighbourhoods without a fresh member ask for none.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.llm.cell_tree import CellTree
 from kithgraph.llm.neighbour_lists import (
     OFFERS,
     accept_offers,
-    flat,
     floor_of,
     matrix,
     pack_offers,
     pack_vectors,
     shard_count,
-    shard_of,
+    store_by_shard,
     with_empty_lists,
 )
 from kithgraph.llm.tasks import arrow_schema, places_by_value, record_batch, settle
+from kithgraph.llm.vectors import flat, has_direction
 from kithgraph.plans.hot_keys import HotKeys
+from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, materialize, stage
 from kithgraph.plans.union import union_all
 
 # In one step, a member of a neighbourhood is introduced to this many of its nearest fellow members.
 _INTRODUCTIONS = 4
+# At the start, a node meets so many times its degree of those who stand next to it.
+_LOCAL_START = 8
+# The vectors of a page stay below this size even if no two of its neighbourhoods have a member in common.
+_PAGE_BYTES = 256 << 20
 # Spark moves a parcel of vectors far faster than a row for each. It holds thousands of rows at a time, though.
 _PARCEL_BYTES = 4 << 10
 _PARCELS_AT_ONCE = 1_000
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """Nodes are numbered from 0, and each of ``count`` shards holds ``size`` consecutive ones."""
+
+    count: int
+    size: int
+
+    def of(self, node: Column) -> Column:
+        return F.floor(node / self.size).cast("int").alias("shard")
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``ids`` maps every ``vec_id`` to its ``node``. ``lists`` is the graph, and ``pages`` its form for searching."""
+    """``ids`` maps every ``vec_id`` to its ``node``, and ``nodes`` has the ``vector`` and ``cell`` of each of those.
+
+    ``lists`` is the graph, and ``pages`` its form for searching, with the exact vectors and stored by shard.
+    """
 
     ids: DataFrame
+    nodes: DataFrame
     lists: Staged
     pages: DataFrame
-    shards: int
+    tree: Broadcast[CellTree]
+    shards: Sharding
     dimensions: int
 
 
 def distinct_vectors(embeddings: DataFrame) -> tuple[Staged, DataFrame]:
     """One ``node`` per distinct ``vector``, named by its smallest id, and the ``node`` of each ``vec_id``."""
     vector = F.col("embedding")
-    is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & has_direction(vector))
     rows = stage(usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(vector).alias("vector")))
     nodes = stage(rows.rows.groupBy("vector").agg(F.min("vec_id").alias("node")), dimensions=F.max(F.size("vector")))
     copies = HotKeys.find(rows.rows, "vector", at_most=rows.count - nodes.count + 1)
     return nodes, copies.join(rows.rows, nodes.rows, "vector").select("vec_id", "node")
 
 
-def build_graph(embeddings: DataFrame, degree: int = 48, tolerance: float = 0.3) -> NeighbourGraph:
+def cells_of(nodes: DataFrame, tree: Broadcast[CellTree], dimensions: int) -> DataFrame:
+    """The ``cell`` of each ``node`` with a packed ``vector``."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = tree.value.cells(matrix(batch["vector"], dimensions))
+            yield pa.record_batch([batch["node"], cells], ["node", "cell"])
+
+    return nodes.select("node", "vector").mapInArrow(compute, "node long, cell long")
+
+
+def build_graph(
+    embeddings: DataFrame, degree: int = 48, tolerance: float = 0.3, tree_sample: int = 4_096
+) -> NeighbourGraph:
     """Give every vector ``degree`` neighbours, improving them until a step changes at most the share ``tolerance``.
 
-    ``embeddings`` has ``vec_id`` and ``embedding``. Equal vectors are one node, however many there are. Rows
-    take no part if their id is null, or their vector is null, empty or zero or has a null or non-finite
-    component. Of rows with the same id, the first in the order of vectors counts. Shorter vectors are read
-    as padded with zeros.
+    ``embeddings`` has ``vec_id`` and ``embedding``. The order of the nodes is learned from at most ``tree_sample``
+    vectors; all vectors become nodes. Equal vectors are one node, however many there are. Rows take no part if
+    their id is null, or their vector is null, empty or zero or has a null or non-finite component. Of rows with
+    the same id, the first in the order of vectors counts. Shorter vectors are read as padded with zeros.
     """
     if degree < 2:
         raise ValueError(f"degree must be at least 2, not {degree}")
-    nodes, ids = distinct_vectors(embeddings)
-    shards, dimensions = shard_count(nodes, degree), nodes.metrics["dimensions"] or 0
-
-    def step(lists: DataFrame, neighbourhoods: DataFrame, introductions: int) -> Staged:
-        stored = settle(neighbourhoods)
-        offers = _introduce(_pages(stored.rows, lists, degree, shards), dimensions, introductions)
-        improved = accept_offers(lists, offers, degree, shards)
+    distinct, ids = distinct_vectors(embeddings)
+    dimensions = distinct.metrics["dimensions"] or 1
+    packed = stage(pack_vectors(distinct.rows, dimensions), width=F.max(F.length("vector")))
+    count = shard_count(packed, _PAGE_BYTES // (2 * degree * (packed.metrics["width"] or 1)))
+    shards = Sharding(count, max(1, math.ceil(packed.count / count)))
+
+    tree = embeddings.sparkSession.sparkContext.broadcast(_fit_tree(packed, dimensions, tree_sample))
+    in_order = OrderedGroups.whole(materialize(cells_of(packed.rows, tree, dimensions)), ["cell", "node"])
+    places, renumbered = materialize(in_order.numbered("place").rows), (F.col("place") - 1).alias("node")
+    nodes = settle(packed.rows.join(places, "node").select(renumbered, "vector", "cell")).rows
+    ids = materialize(ids)
+    ids = HotKeys.find(ids, "node").join(ids, places, "node").select("vec_id", renumbered)
+
+    def by_shard(rows: DataFrame) -> Staged:
+        return store_by_shard(rows.select(shards.of(F.col("node")), "*").repartition("shard"), shards.count)
+
+    def step(lists: Staged, neighbourhoods: DataFrame, introductions: int) -> Staged:
+        stored = by_shard(neighbourhoods.where(F.col("fresh_count") > 0))
+        parcels = _parcels(stored.rows, lists.rows.select("node", floor_of(degree), "vector"))
+        offers = _introduce(stored.rows, parcels, shards.size, introductions)
+        improved = accept_offers(lists.rows, offers, degree, shards.count)
         stored.release()
+        lists.release()
         return improved
 
-    unlinked = with_empty_lists(materialize(pack_vectors(nodes.rows, dimensions)))
-    graph = step(unlinked, _random_neighbourhoods(nodes, 2 * degree), degree // 2)
+    unlinked = by_shard(with_empty_lists(_quantize(nodes, dimensions), "float"))
+    graph = step(unlinked, _first_neighbourhoods(nodes, packed.count, degree), degree // 2)
     while (graph.metrics["fresh"] or 0) > tolerance * (graph.metrics["entries"] or 0):
-        previous, graph = graph, step(graph.rows, _neighbourhoods(graph.rows, degree), _INTRODUCTIONS)
-        previous.release()
-    pages = _pages(settle(_neighbourhoods(graph.rows, degree)).rows, graph.rows, degree, shards)
-    return NeighbourGraph(ids, graph, settle(pages.drop("fresh_count")).rows, shards, dimensions)
+        graph = step(graph, _neighbourhoods(graph.rows, degree), _INTRODUCTIONS)
+
+    final = by_shard(_neighbourhoods(graph.rows, degree).drop("fresh_count"))
+    parcels = _parcels(final.rows, nodes.withColumn("floor", F.lit(0.0)))
+    pages = store_by_shard(union_all(final.rows, parcels.repartition("shard")), shards.count)
+    final.release()
+    return NeighbourGraph(ids, nodes, graph, pages.rows, tree, shards, dimensions)
+
+
+def _fit_tree(packed: Staged, dimensions: int, size: int) -> CellTree:
+    drawn = packed.rows.select("node").orderBy(F.xxhash64("node")).limit(size)
+    sample = packed.rows.join(F.broadcast(drawn), "node").toArrow().sort_by("node")
+    return CellTree.fit(matrix(sample["vector"], dimensions))
+
+
+def _quantize(nodes: DataFrame, dimensions: int) -> DataFrame:
+    """Each ``vector`` as one signed byte per component, followed by the value of one step in single precision."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = matrix(batch["vector"], dimensions)
+            peaks = np.abs(vectors).max(axis=1, keepdims=True)
+            codes, steps = np.rint(vectors / peaks * 127).astype(np.int8), (peaks / 127).astype(np.float32)
+            rows = np.hstack([codes, steps.view(np.int8)])
+            yield pa.record_batch([batch["node"], pa.array(map(bytes, rows), pa.binary())], ["node", "vector"])
+
+    return nodes.select("node", "vector").mapInArrow(compute, "node long, vector binary")
 
 
-def _random_neighbourhoods(nodes: Staged, size: int) -> DataFrame:
-    """The start: every node is put into two random groups of about ``size``."""
-    groups = max(1, nodes.count // size)
-    drawn = F.array(*[2 * F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) + draw for draw in range(2)])
-    members = nodes.rows.select(F.explode(drawn).alias("node"), F.col("node").alias("member"))
-    gathered = members.groupBy("node").agg(F.sort_array(F.collect_list("member")).alias("members"))
-    return gathered.withColumn("fresh_count", F.size("members"))
+def _dequantized(rows: np.ndarray) -> np.ndarray:
+    return rows[:, :-4].view(np.int8) * rows[:, -4:].view(np.float32)
+
+
+def _first_neighbourhoods(nodes: DataFrame, count: int, degree: int) -> DataFrame:
+    """The start: every node is put into a group of consecutive ones, and into a random group for the long links."""
+    node, size = F.col("node"), 2 * degree
+    nearby, drawn = node - node % (_LOCAL_START * degree), size * F.pmod(F.xxhash64(node), F.lit(max(1, count // size)))
+    members = nodes.select(F.posexplode(F.array(nearby, drawn)).alias("kind", "node"), node.alias("member"))
+    gathered = members.groupBy("kind", "node").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    return gathered.select("node", "members", F.size("members").alias("fresh_count"))
 
 
 def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
     """Each node's ``members``, the fresh ones first: its neighbours, and the nearest ``degree`` that list it."""
     edges = lists.select(F.col("node").alias("lister"), "fresh", F.inline(F.arrays_zip("neighbours", "scores")))
-    backwards = edges.select(
-        F.col("neighbours").alias("node"),
-        F.col("scores").cast("float").alias("score"),
-        "lister",
-        F.array_contains("fresh", F.col("neighbours")).alias("is_fresh"),
-    )
+    is_fresh = F.array_contains("fresh", F.col("neighbours")).alias("is_fresh")
+    backwards = edges.select(F.col("neighbours").alias("node"), "scores", "lister", is_fresh)
     listers = (
-        top_per_group(backwards, ["node"], [F.desc("score"), "lister"], degree)
+        top_per_group(backwards, ["node"], [F.desc("scores"), "lister"], degree)
         .groupBy("node")
         .agg(
             F.collect_list("lister").alias("all"),
@@ -126,67 +202,62 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
     return both_ways.select("node", members.alias("members"), F.size(fresh).alias("fresh_count"))
 
 
-def _pages(neighbourhoods: DataFrame, lists: DataFrame, degree: int, shards: int) -> DataFrame:
-    """Join each vector once to the shards that name it. It is copied for them afterwards, in ``parcel`` rows."""
-    placed = neighbourhoods.select(shard_of("node", shards), "*")
-    named = placed.select("shard", F.explode(F.array_append("members", F.col("node"))).alias("node")).distinct()
-    wanted = named.groupBy("node").agg(F.collect_list("shard").alias("shards"))
-    home, columns = shard_of("node", shards).alias("home"), "shard int, vector_bytes int, parcel binary"
+def _parcels(neighbourhoods: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join each ``vector`` and ``floor`` once to the shards that name it, and copy it for them in ``parcel`` rows."""
+    named = neighbourhoods.select("shard", F.explode(F.array_append("members", F.col("node"))).alias("node"))
+    wanted = named.distinct().groupBy("node").agg(F.collect_list("shard").alias("shards"))
+    columns = "shard int, vector_bytes int, parcel binary"
     schema = arrow_schema(columns)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch["vector"].to_pylist()
-            entry, (targets, bounds) = _entry_type(len(vectors[0])), flat(batch["shards"])
-            entries = np.asarray(np.rec.fromarrays([*map(batch.column, entry.names[:-1]), vectors], entry))
-            senders, step = np.repeat(np.arange(len(batch)), np.diff(bounds)), 1 + _PARCEL_BYTES // entry.itemsize
+            vectors = np.frombuffer(b"".join(batch["vector"].to_pylist()), np.uint8).reshape(len(batch), -1)
+            entries, (targets, bounds) = np.empty(len(batch), _entry_type(vectors.shape[1])), flat(batch["shards"])
+            entries["node"], entries["floor"], entries["vector"] = batch["node"], batch["floor"], vectors
+            senders, step = np.repeat(np.arange(len(batch)), np.diff(bounds)), 1 + _PARCEL_BYTES // entries.itemsize
             parcels = (
-                (shard, len(vectors[0]), entries[senders[places[start : start + step]]].tobytes())
+                (shard, vectors.shape[1], entries[senders[places[start : start + step]]].tobytes())
                 for shard, places in places_by_value(targets)
                 for start in range(0, len(places), step)
             )
             while some := list(islice(parcels, _PARCELS_AT_ONCE)):
                 yield record_batch(zip(*some), schema)
 
-    joined = wanted.join(lists.select("node", "vector", floor_of(degree), home), "node")
-    return union_all(placed, joined.mapInArrow(post, columns))
+    return wanted.join(nodes.select("node", "floor", "vector"), "node").mapInArrow(post, columns)
 
 
 def _entry_type(vector_bytes: int) -> np.dtype:
-    return np.dtype([("node", np.int64), ("floor", np.float64), ("home", np.int32), ("vector", f"V{vector_bytes}")])
+    return np.dtype([("node", np.int64), ("floor", np.float32), ("vector", np.uint8, vector_bytes)])
 
 
-def open_page(page: pa.Table, dimensions: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """A page's neighbourhoods, the entries of the nodes that they name, and those nodes' vectors. All are sorted."""
-    neighbourhoods, parcels = (page.filter(page[column].is_valid()) for column in ("members", "parcel"))
-    entries = np.frombuffer(b"".join(parcels["parcel"].to_pylist()), _entry_type(parcels["vector_bytes"][0].as_py()))
-    entries = entries[np.argsort(entries["node"])]
-    return neighbourhoods.sort_by("node"), entries, matrix(entries["vector"].tolist(), dimensions)
+def open_parcels(parcels: pa.Table) -> np.ndarray:
+    """The ``node``, ``floor`` and the bytes of the ``vector`` of everything that was sent to a page, by node."""
+    entries = np.frombuffer(bytearray().join(parcels["parcel"]), _entry_type(parcels["vector_bytes"][0].as_py()))
+    return entries.take(np.argsort(entries["node"]))
 
 
-def _introduce(pages: DataFrame, dimensions: int, introductions: int) -> DataFrame:
+def _introduce(neighbourhoods: DataFrame, parcels: DataFrame, shard_size: int, introductions: int) -> DataFrame:
     """The local join: offer each member its nearest fellow members, except those that it has met before."""
 
-    def compute(page: pa.Table) -> pa.Table:
-        neighbourhoods, named, vectors = open_page(page, dimensions)
-        nodes, floors, homes = (named[field].copy() for field in ("node", "floor", "home"))
-        everyone, bounds = flat(neighbourhoods["members"])
+    def compute(page: pa.Table, received: pa.Table) -> pa.Table:
+        named = open_parcels(received)
+        nodes, floors, codes = (named[field].copy() for field in named.dtype.names)
+        everyone, bounds = flat(page["members"])
         everyone = np.searchsorted(nodes, everyone)
-        pairs, scores = [np.empty(0, np.int64)], [np.empty(0)]
-        for (start, end), fresh in zip(pairwise(bounds), neighbourhoods["fresh_count"].to_pylist()):
+        pairs, scores = [], []
+        for (start, end), fresh in zip(pairwise(bounds), page["fresh_count"].to_pylist()):
             members, count = everyone[start:end], min(introductions, end - start)
-            if fresh:
-                own = vectors[members]
-                products = own @ own.T
-                products[fresh:, fresh:] = -np.inf
-                np.fill_diagonal(products, -np.inf)
-                nearest = np.argpartition(products, -count, axis=1)[:, -count:]
-                values = np.take_along_axis(products, nearest, axis=1)
-                welcome = values > floors[members, None]
-                pairs.append((members[:, None] * len(nodes) + members[nearest])[welcome])
-                scores.append(values[welcome])
+            own = _dequantized(codes[members])
+            products = own @ own.T
+            products[fresh:, fresh:] = -np.inf
+            np.fill_diagonal(products, -np.inf)
+            nearest = np.argpartition(products, -count, axis=1)[:, -count:]
+            values = np.take_along_axis(products, nearest, axis=1)
+            welcome = values > floors[members, None]
+            pairs.append((members[:, None] * len(nodes) + members[nearest])[welcome])
+            scores.append(values[welcome])
         distinct, first = np.unique(np.concatenate(pairs), return_index=True)
-        takers, offered = np.divmod(distinct, len(nodes))
-        return pack_offers(homes[takers], nodes[takers], nodes[offered], np.concatenate(scores)[first])
+        takers, offered = (nodes[places] for places in np.divmod(distinct, len(nodes)))
+        return pack_offers(takers // shard_size, takers, offered, np.concatenate(scores)[first])
 
-    return pages.groupBy("shard").applyInArrow(compute, OFFERS)
+    return neighbourhoods.groupBy("shard").cogroup(parcels.groupBy("shard")).applyInArrow(compute, OFFERS)

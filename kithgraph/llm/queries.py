@@ -153,10 +153,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth id, the 20 other vectors with the largest inner product."""
+    """For every twentieth id, the 20 other vectors with the largest inner product.
+
+    Every row also has the ``recall`` that was measured against brute force, and whether the search had to be
+    ``restarted`` from whole pages to reach it.
+    """
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
-    return search(build_graph(embeddings), queries, k=20, exclude_own_id=True).neighbours
+    found = search(build_graph(embeddings), queries, k=20, exclude_own_id=True)
+    return found.neighbours.withColumns({"recall": F.lit(found.recall), "restarted": F.lit(found.restarted)})
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

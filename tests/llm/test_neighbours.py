@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kithgraph.llm import graph_search, nn_descent
 from kithgraph.llm.graph_search import search
 from kithgraph.llm.nn_descent import build_graph
 from tests.builders import rows, table
@@ -25,7 +26,8 @@ def graph(spark):
 
 def test_descent_finds_most_true_neighbours_of_every_node(graph):
     products = VECTORS @ VECTORS.T - np.diag(np.full(len(VECTORS), np.inf))
-    lists = rows(graph.lists.rows, "node", "neighbours")
+    ids = np.array([vec_id for _, vec_id in rows(graph.ids, "node", "vec_id")])
+    lists = sorted((ids[node], list(ids[found])) for node, found in rows(graph.lists.rows, "node", "neighbours"))
     assert [node for node, _ in lists] == list(range(len(VECTORS)))
     assert np.mean([np.isin(np.argsort(-products[node])[:5], found).mean() for node, found in lists]) >= 0.8
 
@@ -46,10 +48,36 @@ def test_queries_start_over_elsewhere_when_no_edge_leads_to_their_neighbours(spa
     islands = replace(graph, pages=graph.pages.withColumn("members", F.slice("members", 1, 0)))
     result = search(islands, table(spark, EMBEDDINGS, enumerate(VECTORS[:20].tolist())), k=5, beam=5, min_recall=1.0)
     nearest = np.argsort(-VECTORS[:20] @ VECTORS.T)[:, :5]
-    assert result.recall == 1
+    assert result.recall == 1 and result.restarted
     assert [hit for _, _, hit, _ in rows(result.neighbours)] == nearest.ravel().tolist()
 
 
+def test_a_search_moves_no_page_and_leaves_no_table_in_the_catalog(spark, graph):
+    visits = graph.nodes.select(graph.shards.of(F.col("node")), "node", "vector")
+    plan = graph_search._score_visits(graph, visits, 5, 1)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scan = next(number for number, line in enumerate(lines) if "Bucketed: true" in line)
+    sort = max(number for number, line in enumerate(lines[:scan]) if "Sort" in line)
+    assert "parcel" in lines[scan] and not any("Exchange" in line for line in lines[sort:scan])
+    assert not [found for found in spark.catalog.listTables() if not found.isTemporary]
+
+
+def test_crowded_pages_are_copied_without_changing_the_result(spark, graph, monkeypatch):
+    asked = table(spark, EMBEDDINGS, enumerate(VECTORS[:40].tolist()))
+    expected = rows(search(graph, asked, k=5, beam=8, min_recall=0).neighbours)
+    monkeypatch.setattr(graph_search, "_VISITS_PER_COPY", 6)
+    assert rows(search(graph, asked, k=5, beam=8, min_recall=0).neighbours) == expected
+
+
+def test_clustered_vectors_are_copied_to_few_of_many_shards(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(60, 32))[rng.integers(0, 60, 3_000)] + 0.4 * rng.normal(size=(3_000, 32))
+    monkeypatch.setattr(nn_descent, "_PAGE_BYTES", 100 * 24 * 128)
+    graph = build_graph(table(spark, EMBEDDINGS, enumerate(vectors.tolist())), degree=12)
+    copies = graph.pages.select("shard", F.explode("members")).distinct().count() / len(vectors)
+    assert graph.shards.count == 30 and copies < 2.5
+
+
 def test_odd_rows(spark, everything_is_hot):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     vectors = [(1, [1, 0]), (1, [1, 0]), (2, [3]), (2, [4, 4]), (3, [1, 5]), (4, [-1, -1]), (None, [9, 9])]

@@ -114,7 +114,8 @@ def test_nearest_vectors(spark, data_dir):
     ids, vectors = map(np.array, zip(*stored))
     products = vectors @ vectors.T - np.diag(np.full(len(ids), np.inf))
     exact = {(ids[row], hit) for row in np.flatnonzero(ids % 20 == 0) for hit in ids[np.argsort(-products[row])[:20]]}
-    found = rows(queries.nearest_vectors(spark, data_dir), "query_id", "vec_id")
+    result = queries.nearest_vectors(spark, data_dir)
+    found = rows(result, "query_id", "vec_id")
     assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.95 * len(exact)
     recall = pytest.approx(len(exact.intersection(found)) / len(exact), abs=0.01)
     assert rows(result.select("recall", "restarted").distinct()) == [(recall, False)]
