@@ -92,16 +92,25 @@ def _blocks(words: DataFrame, block_words: int) -> DataFrame:
 
 
 def _halves(rows: DataFrame) -> DataFrame:
-    """Replace each stretch of two or more letters by its two halves."""
-    start, end = F.col("start"), F.col("end")
+    """Replace each stretch of two or more letters by its two halves.
+
+    A stretch of one letter is two letters in the longer words, and those could be the square of the alphabet. So
+    its block is divided by the letter that a shorter and a longer word must share, and the shorter ones meet alone.
+    """
+    size, start, end = map(F.col, _SHAPE)
     middle = F.shiftright(start + end, 1)
 
     def stretches(*bounds: Column) -> Column:
         return F.array(*[F.struct(first.alias("start"), last.alias("end")) for first, last in pairwise(bounds)])
 
     parts = F.when(end - start > 1, stretches(start, middle, end)).otherwise(stretches(start, end))
-    outside = F.concat(F.left("word", start), F.right("word", F.col("size") - end))
-    return rows.select("word", "n", "size", F.inline(parts)).withColumn("outside", outside)
+    first, second = (F.substr("word", start + place, F.lit(1)) for place in (1, 2))
+    shared = F.array_distinct(F.array(first, F.when(F.length("word") > size, second).otherwise("")))
+    return (
+        rows.select("word", "n", size, F.inline(parts))
+        .withColumn("outside", F.explode(F.when(end - start == 1, shared).otherwise(F.lit([""]))))
+        .withColumn("outside", F.concat(F.left("word", start), F.right("word", size - end), "outside"))
+    )
 
 
 def _tally(blocks: DataFrame) -> DataFrame:

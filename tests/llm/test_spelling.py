@@ -79,6 +79,14 @@ def test_a_beginning_that_all_words_share_makes_no_large_block(spark):
     assert max(rows(blocks.groupBy("size", "start", "end", "outside").count(), "count")) <= (200,)
 
 
+def test_a_large_alphabet_makes_no_block_of_its_square(spark):
+    alphabet = [chr(0x4E00 + n) for n in range(60)]
+    words = table(spark, VOCABULARY, [(first + second, 1) for first, second in product(alphabet, ["", *alphabet])])
+    blocks = spelling._blocks(words, 200)
+    assert max(rows(blocks.groupBy("size", "start", "end", "outside").count(), "count")) == (2 * 60,)
+    assert set(rows(group_spellings(words), "n_near")) == {(59 + 119,), (2 * 59 + 2,), (2 * 59 + 1,)}
+
+
 def test_a_long_chain_of_forms_leads_to_its_root(spark):
     chain = [("a" * length, 2**length) for length in range(1, 20)]
     assert rows(group_spellings(table(spark, VOCABULARY, chain)), "root") == [("a" * 19,)] * 19
