@@ -1,39 +1,41 @@
 """Near duplicates among embeddings: exactly the pairs whose cosine reaches a threshold, and their groups.
 
 Equal vectors are collapsed into one *node*. Nodes are sorted along their principal axes and cut into *tiles*
-of bounded size, however large a label is. Tiles that are too far apart on the leading axes never meet. Every
-other pair of tiles is one unit of work for `kithgraph.llm.cosine_tiles`. It reports a count and a leader per
-node and no links, so even a huge group of near copies sends on only about as many rows as it received.
+of bounded size, however large a label is. Each pair of tiles that `kithgraph.llm.tile_pairs` cannot decide as a
+whole is one unit of work for `kithgraph.llm.cosine_tiles`. It reports a count and a leader per node and no
+links, so it never sends on more rows than it received.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kithgraph.graph.components import connected_components
-from kithgraph.llm.cosine_tiles import SINGLE_SLACK, linked_rows, strips_of, unite
-from kithgraph.llm.tasks import arrow_schema, record_batch, settle
+from kithgraph.llm.cosine_tiles import linked_rows, strips_of, unite
+from kithgraph.llm.tasks import arrow_schema, settle
+from kithgraph.llm.tile_pairs import TILE_PAIR, pair_tiles
 from kithgraph.llm.vectors import has_direction, padded_rows, unit_rows
 from kithgraph.operators.edges import PAIR
 from kithgraph.plans.hot_keys import HotKeys, join_counted
 from kithgraph.plans.ordered import OrderedGroups
 from kithgraph.plans.scratch import Staged, materialize
+from kithgraph.plans.union import union_all
 
 # A tile holds at most this many components.
 _TILE_VALUES = 1 << 21
 # The extent of a tile is measured on so many leading axes.
 _BOX_AXES = 12
 _CELL_BITS = 40
-# In the search for tiles that are near each other, a box is opened into two to the power of this many smaller ones.
-_BRANCH_BITS = 4
 _VECTORS_AT_ONCE = 2_048
-_PLACES = "node long, cell long, leading array<float>"
+_PLACES = "cell long, point array<float>"
 _TALLIES = "node long, n_links long, leader long"
 
 
@@ -47,14 +49,14 @@ class PrincipalAxes:
 
     @classmethod
     def of(cls, nodes: DataFrame, dimensions: int) -> PrincipalAxes:
-        """From the moments of every ``vector``. Each task gives one matrix, and Spark adds them up."""
+        """From the moments of every ``vector``. Each task gives half a symmetric matrix, and Spark adds them up."""
 
         def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((dimensions + 1, dimensions + 1))
             for _, units in _unit_vectors(batches, dimensions):
                 extended = np.column_stack([units, np.ones(len(units))])
                 total += extended.T @ extended
-            entries = np.flatnonzero(total)
+            entries = np.flatnonzero(np.tril(total))
             yield pa.record_batch([entries, total.flat[entries]], ["entry", "value"])
 
         partial = nodes.select("vector").mapInArrow(moments, "entry long, value double")
@@ -63,7 +65,7 @@ class PrincipalAxes:
         total.flat[entries.to_numpy()] = values.to_numpy()
         total /= max(total[-1, -1], 1)
         mean = total[-1, :-1]
-        variances, axes = np.linalg.eigh(total[:-1, :-1] - np.outer(mean, mean))
+        variances, axes = np.linalg.eigh(total[:-1, :-1] - np.outer(mean, mean), UPLO="L")
         return cls(axes[:, ::-1].copy(), mean @ axes[:, ::-1], np.sqrt(np.abs(variances[::-1])))
 
     def cells(self, turned: np.ndarray) -> np.ndarray:
@@ -106,7 +108,7 @@ def near_duplicate_vectors(
         .select("*", *hashes, F.monotonically_increasing_id().alias("node")),
         dimensions=F.max(F.size("vector")),
     )
-    groups = _name_components(nodes, settle(_compare(nodes, threshold, tile_size)).rows)
+    groups = _name_components(nodes, settle(_tally_links(nodes, threshold, tile_size)).rows)
 
     # A row that takes no part gets a key that no node has, and that spreads such rows over the tasks.
     unmatched = F.struct(F.xxhash64("vec_id").alias("hash_0"), F.lit(None).cast("long").alias("hash_1"))
@@ -128,78 +130,55 @@ def _unit_vectors(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterato
             yield some, unit_rows(padded_rows(some["vector"], dimensions))
 
 
-def _compare(nodes: Staged, threshold: float, tile_size: int | None) -> DataFrame:
-    """Per pair of tiles and linked ``node``: the rows that it is linked to there, and the ``leader`` of its group."""
+def _tally_links(nodes: Staged, threshold: float, tile_size: int | None) -> DataFrame:
+    """Rows that each credit a ``node`` with some ``n_links``, and put it into one group with a ``leader``."""
     dimensions = nodes.metrics["dimensions"] or 1
     basis = nodes.rows.sparkSession.sparkContext.broadcast(PrincipalAxes.of(nodes.rows, dimensions))
-    places_schema, tallies_schema = arrow_schema(_PLACES), arrow_schema(_TALLIES)
+    located = materialize(_locate(nodes.rows.select("node", "label", "copies", "vector"), basis))
+    large_labels = HotKeys.find(located, "label", at_most=nodes.count)
+    seated = OrderedGroups.of(located, ["label"], ["cell", "node"], large_labels).numbered("seat").rows
+    tile = F.floor((F.col("seat") - 1) / (tile_size or max(1, _TILE_VALUES // dimensions)))
+    tiled = settle(seated.withColumn("tile", tile), last_tile=F.zeroifnull(F.max("tile")))
+
+    pairs = pair_tiles(tiled.rows, tiled.metrics["last_tile"], min(dimensions, _BOX_AXES) + 1, threshold)
+    visits = settle(pairs.undecided.withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b")))))
+    members = tiled.rows.drop("cell", "point").join(nodes.rows.select("node", "vector"), "node")
+    met = join_counted(members, visits.rows, visits.count, ["label", "tile"], spread_by=F.col("seat"))
+    return union_all(_compare(met, basis, threshold), *pairs.tallies)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, units in _unit_vectors(batches, dimensions):
+
+def _locate(nodes: DataFrame, basis: Broadcast[PrincipalAxes]) -> DataFrame:
+    """Replace each ``vector`` by its ``cell`` and its ``point``."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, units in _unit_vectors(batches, len(basis.value.axes)):
             turned = units @ basis.value.axes
-            leading = list(turned[:, :_BOX_AXES].astype(np.float32))
-            found = record_batch([batch["node"], basis.value.cells(turned), leading], places_schema)
-            yield found.append_column("label", batch["label"])
+            points = np.column_stack([turned[:, :_BOX_AXES], np.linalg.norm(turned[:, _BOX_AXES:], axis=1)])
+            placed = batch.drop_columns("vector").append_column("cell", pa.array(basis.value.cells(turned)))
+            yield placed.append_column("point", pa.array(list(points.astype(np.float32))))
+
+    return nodes.mapInArrow(compute, StructType([*nodes.drop("vector").schema, *StructType.fromDDL(_PLACES)]))
+
+
+def _compare(met: DataFrame, basis: Broadcast[PrincipalAxes], threshold: float) -> DataFrame:
+    """Tally the links between the two tiles of each pair, or within the tile if both are the same."""
+    schema = arrow_schema(_TALLIES)
 
-    def tally(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("seat")
+    def compute(rows: pa.Table) -> pa.Table:
+        rows, axes = rows.sort_by("seat"), basis.value.axes
         ids, copies, tiles = (rows[name].to_numpy() for name in ("node", "copies", "tile"))
-        vectors, border = padded_rows(rows["vector"], dimensions), np.count_nonzero(tiles == tiles[0])
-        left = strips_of(vectors[:border], basis.value.axes)
-        right = strips_of(vectors[border:], basis.value.axes, border) or left
+        vectors, border = padded_rows(rows["vector"], len(axes)), np.count_nonzero(tiles == tiles[0])
+        left = strips_of(vectors[:border], axes)
+        right = strips_of(vectors[border:], axes, border) or left
         links, leaders = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for ours, theirs in linked_rows(left, right, threshold):
             np.add.at(links, ours, copies[theirs])
             np.add.at(links, theirs, copies[ours])
             unite(leaders, ours, theirs)
         linked = np.flatnonzero(links)
-        return pa.table([ids[linked], links[linked], ids[leaders[linked]]], schema=tallies_schema)
-
-    vectors = nodes.rows.select("node", "label", "vector")
-    columns = f"{_PLACES}, label {dict(vectors.dtypes)['label']}"
-    located = materialize(vectors.mapInArrow(locate, columns))
-    large_labels = HotKeys.find(located, "label", at_most=nodes.count)
-    seated = OrderedGroups.of(located, ["label"], ["cell", "node"], large_labels).numbered("seat").rows
-    tile = F.floor((F.col("seat") - 1) / (tile_size or max(1, _TILE_VALUES // dimensions)))
-    tiled = settle(seated.withColumn("tile", tile), last_tile=F.zeroifnull(F.max("tile")))
-
-    pairs = near_tiles(tiled, min(dimensions, _BOX_AXES), threshold)
-    visits = settle(pairs.withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b")))))
-    members = tiled.rows.select("node", "label", "tile", "seat")
-    members = members.join(nodes.rows.select("node", "copies", "vector"), "node")
-    met = join_counted(members, visits.rows, visits.count, ["label", "tile"], spread_by=F.col("seat"))
-    return met.groupBy("label", "tile_a", "tile_b").applyInArrow(tally, _TALLIES)
-
-
-def near_tiles(tiled: Staged, box_axes: int, threshold: float) -> DataFrame:
-    """Each ``label`` with all ``tile_a <= tile_b`` whose boxes on the ``leading`` axes are near enough for a link.
-
-    Runs of consecutive tiles have boxes too. Only the pairs of runs that are near are opened into shorter runs,
-    so tiles that are far apart are never listed.
-    """
+        return pa.table([ids[linked], links[linked], ids[leaders[linked]]], schema=schema)
 
-    def extent(extreme: Callable[[Column], Column], column: str, name: str) -> Column:
-        return F.array(*[extreme(F.col(column)[axis]) for axis in range(box_axes)]).alias(name)
-
-    def gap(axis: int) -> Column:
-        above, below = (F.col(f"low_{a}")[axis] - F.col(f"high_{b}")[axis] for a, b in ("ab", "ba"))
-        return F.greatest(above, below, F.lit(0))
-
-    by_tile = tiled.rows.groupBy("label", "tile")
-    boxes = materialize(by_tile.agg(extent(F.min, "leading", "low"), extent(F.max, "leading", "high")))
-    is_near = sum(gap(axis) ** 2 for axis in range(box_axes)) <= 2 - 2 * threshold + SINGLE_SLACK
-    pairs = boxes.where(F.col("tile") == 0).select("label", "tile", "tile").toDF("label", "tile_a", "tile_b")
-    for shift in reversed(range(0, tiled.metrics["last_tile"].bit_length(), _BRANCH_BITS)):
-        by_run = boxes.groupBy("label", F.shiftright("tile", shift).alias("tile"))
-        runs = settle(by_run.agg(extent(F.min, "low", "low"), extent(F.max, "high", "high")))
-        for end in ("_a", "_b"):
-            first = F.shiftleft(f"tile{end}", _BRANCH_BITS)
-            pairs = pairs.withColumn(f"tile{end}", F.explode(F.sequence(first, first + 2**_BRANCH_BITS - 1)))
-            boxed = runs.rows.toDF("label", f"tile{end}", f"low{end}", f"high{end}")
-            pairs = join_counted(pairs, boxed, runs.count, ["label", f"tile{end}"])
-        near = pairs.where((F.col("tile_a") <= F.col("tile_b")) & is_near).select("label", "tile_a", "tile_b")
-        pairs = materialize(near.hint("rebalance"))
-    return pairs
+    return met.groupBy(TILE_PAIR).applyInArrow(compute, _TALLIES)
 
 
 def _name_components(nodes: Staged, tallies: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from kithgraph.llm import embedding_dedup
 from kithgraph.llm.cosine_tiles import linked_rows, strips_of
-from kithgraph.llm.embedding_dedup import PrincipalAxes, near_duplicate_vectors, near_tiles
+from kithgraph.llm.embedding_dedup import PrincipalAxes, near_duplicate_vectors
+from kithgraph.llm.tile_pairs import pair_tiles
 from kithgraph.llm.vectors import unit_rows
-from kithgraph.plans.scratch import stage
 from tests import brute_force
 from tests.builders import rows, table
 from tests.llm.corpus import in_order, with_clashing_columns
@@ -27,16 +28,16 @@ def expected_links(ids, vectors, labels, threshold):
     return sorted((n, len(links[n]), first, n == first) for group in groups for first in [min(group)] for n in group)
 
 
-def clustered(count, dimensions, seed=0):
+def clustered(size, dimensions):
     """Clusters whose inner cosines lie around 0.93, one with a third of all rows, an arc, and copies."""
-    rng = np.random.default_rng(seed)
+    rng = np.random.default_rng(0)
     centres = unit_rows(rng.normal(size=(30, dimensions)) * np.linspace(2, 0.3, dimensions))
-    vectors = centres[np.maximum(rng.integers(-15, 30, count), 0)]
+    vectors = centres[np.maximum(rng.integers(-15, 30, size), 0)]
     vectors += rng.normal(size=vectors.shape) * 0.28 / dimensions**0.5
     angles = np.linspace(0, 3, 40)
     vectors[:40] = np.outer(np.cos(angles), np.eye(dimensions)[0]) + np.outer(np.sin(angles), np.eye(dimensions)[-1])
     vectors[50:90] = vectors[49]
-    return vectors * rng.choice([1, 1, 1e-3, 50], (count, 1))
+    return vectors * rng.choice([1, 1, 1e-3, 50], (size, 1))
 
 
 @pytest.mark.parametrize("threshold", [0.93, 0.5, -0.2])
@@ -66,14 +67,34 @@ def test_links_and_groups_equal_brute_force_whatever_the_tiles(spark, everything
     assert rows(result) == expected_links(ids, vectors, labels, 0.93)
 
 
-def test_tiles_that_are_far_apart_never_meet(spark):
-    angles = np.linspace(0, math.pi, 300)
-    points = [(0, tile, [math.cos(angle), math.sin(angle)]) for tile, angle in enumerate(angles)]
-    tiled = stage(table(spark, "label int, tile bigint, leading array<float>", points), last_tile=F.max("tile"))
-    met = {(a, b) for a, b in rows(near_tiles(tiled, 2, 0.99), "tile_a", "tile_b")}
-    cosines = {(a, b): math.cos(angles[b] - angles[a]) for a in range(300) for b in range(a, 300)}
-    assert {pair for pair, cosine in cosines.items() if cosine >= 0.99} <= met
-    assert all(cosines[pair] >= 0.989 for pair in met)
+@pytest.fixture
+def compared(monkeypatch):
+    """The pairs of tiles that were not decided by their boxes."""
+    undecided = []
+
+    def pair_and_look(*arguments):
+        pairs = pair_tiles(*arguments)
+        undecided.extend(rows(pairs.undecided))
+        return pairs
+
+    monkeypatch.setattr(embedding_dedup, "pair_tiles", pair_and_look)
+    return undecided
+
+
+def test_tiles_that_are_far_apart_never_meet(spark, compared):
+    vectors, ids = np.random.default_rng(0).normal(size=(2_000, 3)), range(2_000)
+    result = near_duplicate_vectors(table(spark, EMBEDDINGS, zip(ids, vectors.tolist(), "a" * 2_000)), 0.99, None, 10)
+    assert rows(result) == expected_links(ids, vectors, [0] * 2_000, 0.99)
+    assert len(compared) < 0.1 * math.comb(200, 2)
+
+
+def test_a_third_of_all_rows_as_near_copies_are_linked_without_comparing_them(spark, compared):
+    rng = np.random.default_rng(0)
+    copies = 1 + 1e-3 * rng.normal(size=(1_000, 32))
+    vectors, labels = np.r_[copies, copies[:70], rng.normal(size=(2_000, 32))], ["a"] * 1_100 + [*"bcdefghijk" * 197]
+    result = near_duplicate_vectors(table(spark, EMBEDDINGS, zip(count(), vectors.tolist(), labels)), 0.93, "kind", 10)
+    assert rows(result) == expected_links(range(len(vectors)), vectors, labels, 0.93)
+    assert sum(label == "a" for label, *_ in compared) < 3 * 103
 
 
 def test_a_cosine_at_the_very_threshold_links_and_one_just_below_does_not(spark):
