@@ -1,6 +1,6 @@
 """Preparing text corpora for training: filters, deduplication, mixing, packing and vector search.
 
-Operators take a DataFrame of documents with ``doc_id`` and ``text``. They pick the columns they need by
+Operators take a DataFrame of documents, vectors or conversation turns. They pick the columns they need by
 name, so further columns never clash with their own, and a table without rows gives a result without rows.
 """
 

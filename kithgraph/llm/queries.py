@@ -25,7 +25,7 @@ from kithgraph.llm.packing import decompose, number_sequences, stored_order
 from kithgraph.llm.pii import DISCOVERED, SEED_RULES, find_personal_data
 from kithgraph.llm.prefix_trie import prefix_trie
 from kithgraph.llm.simhash import near_duplicates
-from kithgraph.llm.spelling import count_words, group_spellings
+from kithgraph.llm.spelling import count_words, group_spellings, letter_runs
 from kithgraph.llm.substring_dedup import remove_repeated_passages
 from kithgraph.llm.toxicity import fit_toxicity_model, score_toxicity
 from kithgraph.plans.hot_keys import join_counted
@@ -175,6 +175,11 @@ def spelling_groups_of(words: DataFrame) -> DataFrame:
     return group_spellings(count_words(words, min_length=5, min_count=3), dominance=2)
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual spelling of the words of all documents."""
+    return spelling_groups_of(letter_runs(read_table(spark, data_dir)))
+
+
 def prefix_report_of(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """The nodes of the conversations' trie, each with a checksum of the ids of those that end there."""
     trie, node = prefix_trie(turns, conversations), ["conv_id", "depth"]
@@ -182,6 +187,11 @@ def prefix_report_of(turns: DataFrame, conversations: DataFrame | None = None) -
     return trie.nodes.join(digests, node, "left").fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
 
 
+def prefix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which conversations open with the same turns, and how many words it saves to keep those turns once."""
+    return prefix_report_of(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links to those of its label with a cosine of at least 0.93, and the group that they form."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93, label="label")
@@ -219,3 +229,65 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_remo
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+SPELLING_GROUPS_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')) AS run FROM documents)
+    WHERE length(run) >= 5 GROUP BY 1 HAVING n >= 3
+), deletions AS (
+    SELECT word, place, word[1:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)
+), shortened AS (
+    SELECT word, rest FROM deletions WHERE rest IN (SELECT word FROM words)
+), near(word, other) AS (
+    SELECT a.word, b.word FROM deletions a JOIN deletions b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened UNION SELECT rest, word FROM shortened
+), formed AS (
+    SELECT w.word, w.n, count(other) AS n_near, max(o.n) FILTER (o.n >= 2 * w.n) AS form_n,
+           first(other ORDER BY o.n DESC, other) FILTER (o.n >= 2 * w.n) AS form
+    FROM words w LEFT JOIN near USING (word) LEFT JOIN words o ON o.word = other GROUP BY 1, 2
+), rooted(word, root) AS (
+    SELECT word, word FROM formed WHERE form IS NULL
+    UNION ALL SELECT formed.word, root FROM formed JOIN rooted ON rooted.word = form
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN rooted USING (word)
+"""
+
+PREFIX_REPORT_SQL = r"""
+WITH steps AS (
+    SELECT conv_id, list([coalesce(role, ''), coalesce(text, '')]) OVER so_far AS prefix,
+           len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS words,
+           count(*) OVER so_far = count(*) OVER (PARTITION BY conv_id) AS is_last
+    FROM conversations WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST ROWS UNBOUNDED PRECEDING)
+    UNION ALL SELECT DISTINCT conv_id, [], 0, false FROM conversations
+), nodes AS (
+    SELECT prefix, min(conv_id) AS conv_id, count(*) AS n_convs, (count(*) - 1) * min(words) AS saved,
+           bool_and(is_last) AS is_leaf, string_agg(conv_id, ',' ORDER BY conv_id) FILTER (is_last) AS ends
+    FROM steps GROUP BY prefix
+), subtrees AS (
+    SELECT prefix[1:depth] AS prefix, depth, count(*) FILTER (len(below.prefix) = depth + 1) AS n_children,
+           count(*) FILTER (is_leaf) AS n_leaves, sum(saved)::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(len(prefix) + 1)) AS depth FROM nodes) below GROUP BY 1, 2
+)
+SELECT node.conv_id, depth, parent.conv_id AS parent_conv_id, node.n_convs, n_children, n_leaves, saved_tokens,
+       sha256(coalesce(node.ends, '')) AS ends_sha256
+FROM nodes node JOIN subtrees USING (prefix)
+LEFT JOIN nodes parent ON parent.prefix = CASE WHEN depth > 0 THEN node.prefix[1:depth - 1] END
+"""
+
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93
+), reached(vec_id, origin) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT other, origin FROM reached JOIN links USING (vec_id) WHERE origin < other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, min(origin) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""

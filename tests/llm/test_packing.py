@@ -21,6 +21,7 @@ from kithgraph.llm.queries import TOKENIZER_FILE
 from kithgraph.llm.tokenizer import ByteTokenizer
 from tests.builders import rows, session_settings
 from tests.llm.corpus import documents_of, no_documents, odd_documents, odd_rows, prose
+from tests.test_retries import unreliable
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +105,14 @@ def test_token_ids_are_stored_once_and_never_shuffled(spark, path, tmp_path):
     assert packed == sorted(packed, key=lambda row: (row[1], -row[2], row[3]))
 
 
+def test_tasks_that_die_halfway_leave_the_numbering_as_it_is(spark, path):
+    rng = random.Random(0)
+    documents = documents_of(spark, [(n, prose(rng, n)) for n in range(40)])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        retried = rows(unreliable(number_sequences(unreliable(decompose(documents, path, 1, 8)))))
+    assert retried == rows(number_sequences(decompose(documents, path, 1, 8)))
+
+
 def test_a_length_that_is_no_power_of_two_is_refused(spark, path):
     with pytest.raises(ValueError, match="power of two"):
         decompose(no_documents(spark), path, 1, max_length=1_000)

@@ -30,18 +30,33 @@ def column_by_id(spark, folder, column, name="documents"):
     return dict(rows(queries.read_table(spark, folder, name), "doc_id", column))
 
 
+def assert_matches_sql(result, statement, **tables):
+    with duckdb.connect() as connection:
+        for name, stored in tables.items():
+            connection.register(name, stored.toArrow())
+        assert_same_table(result.toArrow(), pa.table(connection.sql(statement)))
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
         (queries.exact_duplicate_groups, queries.EXACT_DUPLICATE_GROUPS_SQL),
+        (queries.spelling_groups, queries.SPELLING_GROUPS_SQL),
     ],
-    ids=["repeated_passages", "exact_duplicate_groups"],
+    ids=["repeated_passages", "exact_duplicate_groups", "spelling_groups"],
 )
 def test_matches_its_sql(spark, data_dir, query, statement):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
-        assert_same_table(query(spark, data_dir).toArrow(), pa.table(connection.sql(statement)))
+    assert_matches_sql(query(spark, data_dir), statement, documents=queries.read_table(spark, data_dir))
+
+
+def test_the_prefix_report_matches_its_sql(spark, data_dir, tmp_path):
+    # Made up for the test: texts of which there are only three, so that many conversations share turns.
+    alike = F.repeat(F.lit("so "), F.length("text") % 3)
+    conversations = queries.read_table(spark, data_dir, "conversations").withColumn("text", alike)
+    conversations.write.parquet(f"{tmp_path}/conversations.parquet")
+    result = queries.prefix_report(spark, str(tmp_path))
+    assert_matches_sql(result, queries.PREFIX_REPORT_SQL, conversations=conversations)
 
 
 def test_held_out_languages(spark, data_dir):
@@ -125,12 +140,13 @@ def test_near_duplicate_embeddings(spark, data_dir, tmp_path):
     given = queries.read_table(spark, data_dir, "embeddings")
     # Made up for the test: copies with a growing number of components set to 0, so that some stay near enough.
     blanked = F.transform("embedding", lambda value, at: F.when(at < F.col("vec_id") % 16, 0).otherwise(value))
-    embeddings = given.union(given.withColumns({"vec_id": -1 - F.col("vec_id"), "embedding": blanked}))
+    embeddings = given.union(given.withColumn("embedding", blanked).withColumn("vec_id", -1 - F.col("vec_id")))
     embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
     ids, vectors, labels = zip(*rows(embeddings, "vec_id", "embedding", "label"))
-    result = rows(queries.near_duplicate_embeddings(spark, str(tmp_path)))
-    assert result == expected_links(ids, np.array(vectors), labels, 0.93)
-    assert 0.6 < fmean(kept for *_, kept in result) < 0.9
+    result = queries.near_duplicate_embeddings(spark, str(tmp_path))
+    assert rows(result) == expected_links(ids, np.array(vectors), labels, 0.93)
+    assert 0.6 < fmean(kept for *_, kept in rows(result)) < 0.9
+    assert_matches_sql(result, queries.NEAR_DUPLICATE_EMBEDDINGS_SQL, embeddings=embeddings)
 
 
 def test_each_pipeline_stage_takes_effect(spark, data_dir):
