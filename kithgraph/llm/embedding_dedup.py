@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithgraph.graph.components import connected_components
+from kithgraph.graph.contraction import with_leaders
 from kithgraph.llm.cosine_tiles import linked_rows, strips_of, unite
 from kithgraph.llm.tasks import arrow_schema, settle
 from kithgraph.llm.tile_pairs import TILE_PAIR, pair_tiles
@@ -108,7 +109,7 @@ def near_duplicate_vectors(
         .select("*", *hashes, F.monotonically_increasing_id().alias("node")),
         dimensions=F.max(F.size("vector")),
     )
-    groups = _name_components(nodes, settle(_tally_links(nodes, threshold, tile_size)).rows)
+    groups = _name_components(nodes, _tally_links(nodes, threshold, tile_size))
 
     # A row that takes no part gets a key that no node has, and that spreads such rows over the tasks.
     unmatched = F.struct(F.xxhash64("vec_id").alias("hash_0"), F.lit(None).cast("long").alias("hash_1"))
@@ -182,14 +183,28 @@ def _compare(met: DataFrame, basis: Broadcast[PrincipalAxes], threshold: float)
 
 
 def _name_components(nodes: Staged, tallies: DataFrame) -> DataFrame:
-    """The hashes, ``n_links`` and ``component_id`` of every node. A node's own copies are linked with each other."""
-    stars = tallies.where(F.col("node") != F.col("leader")).select("node", "leader").distinct().toDF(*PAIR)
-    members = materialize(
-        nodes.rows.drop("label", "vector")
-        .join(tallies.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(connected_components(stars).toDF("node", "leader"), "node", "left")
-        .withColumns({"leader": F.coalesce("leader", "node"), "n_links": F.zeroifnull("n_links") + F.col("copies") - 1})
-    )
+    """The hashes, ``n_links`` and ``component_id`` of every node. A node's own copies are linked with each other.
+
+    Groups are joined only by the nodes that have several leaders, so the search for components sees just leaders.
+    """
+    leaders, kept = F.col("leaders"), ["hash_0", "hash_1", "first_id"]
+    own = nodes.rows.select("node", *kept, (F.col("copies") - 1).alias("n_links"))
+    sums = F.sum("n_links").alias("n_links"), F.collect_set("leader").alias("leaders")
+    by_node = union_all(own, tallies).groupBy("node").agg(*[F.max(name).alias(name) for name in kept], *sums)
+    summed = settle(by_node, joints=F.count_if(F.size(leaders) > 1))
+    members = summed.rows.withColumn("leader", F.coalesce(F.array_min(leaders), "node"))
+    large_groups = HotKeys.find(members, "leader", at_most=nodes.count)
+
     names = members.groupBy("leader").agg(F.min("first_id").alias("component_id"))
-    named = HotKeys.find(members, "leader", at_most=nodes.count).join(members, names, "leader")
-    return named.select("hash_0", "hash_1", "n_links", "component_id")
+    if summed.metrics["joints"]:
+        joints = members.select("leader", F.explode(F.array_remove(leaders, F.col("leader")))).distinct()
+        names = _merge_names(names, joints)
+    return large_groups.join(members, names, "leader").select("hash_0", "hash_1", "n_links", "component_id")
+
+
+def _merge_names(names: DataFrame, joints: DataFrame) -> DataFrame:
+    """Give each ``leader`` the smallest ``component_id`` of those that chains of ``joints`` lead to."""
+    merged = settle(with_leaders(names.toDF("user_id", "first_id"), connected_components(joints.toDF(*PAIR))))
+    smallest = merged.rows.groupBy("leader").agg(F.min("first_id").alias("component_id"))
+    named = HotKeys.find(merged.rows, "leader", at_most=merged.count).join(merged.rows, smallest, "leader")
+    return named.select(F.col("user_id").alias("leader"), "component_id")
