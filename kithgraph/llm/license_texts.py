@@ -68,7 +68,10 @@ _NAMES = (
     ("Apache-2.0", "apache 2", "the Apache License, Version 2.0"),
     ("Apache-2.0", "apache 2", "the Apache 2.0 License"),
     ("BSD-2-Clause", "bsd 2", "the BSD 2-Clause License"),
+    ("BSD-2-Clause", "bsd 2", "the 2-Clause BSD License"),
     ("BSD-3-Clause", "bsd 3", "the BSD 3-Clause License"),
+    ("BSD-3-Clause", "bsd 3", "the 3-Clause BSD License"),
+    ("BSD-3-Clause-Clear", "bsd 3 clear", "the BSD 3-Clause Clear License"),
     ("MPL-2.0", "mozilla 2", "the Mozilla Public License, Version 2.0"),
     ("CC0-1.0", "cc0", "CC0 1.0"),
     *(
@@ -86,6 +89,7 @@ _NAMES = (
         for wording in [
             (f"cc {short} {version}", f"CC {short} {version}"),
             (f"{full} {version}", f"a Creative Commons {full} {version} {port} License"),
+            (f"{full} {version}", f"the Creative Commons {full} {version}"),
         ]
     ),
 )
@@ -144,8 +148,8 @@ COMMON_TEMPLATES = (
     ),
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
     *(
-        Template(spdx, f"under {key_words}", f"{verb} under {name}")
+        Template(spdx, f"under {key_words}", f"{lead} {name}")
         for spdx, key_words, name in _NAMES
-        for verb in ("Licensed", "Released", "Distributed")
+        for lead in ("Licensed under", "Released under", "Distributed under", "under the terms of")
     ),
 )

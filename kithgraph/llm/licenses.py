@@ -12,7 +12,6 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,8 @@ from kithgraph.llm.tasks import describe_texts
 _WORD = re.compile(r"([^\W\d_]+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?")
 # Inserted words may stretch a notice to this multiple of its matched words.
 _STRETCH = 1.5
+# A word that is inserted at most this far from a key word is taken to be part of the license's name.
+_NAME_REACH = 4
 _NOTICE = "struct<start: long, end: long, license: string, coverage: double>"
 _FINDINGS = f"notices array<{_NOTICE}>, expressions array<string>"
 
@@ -123,20 +124,19 @@ class Wording:
         if len({text[at] for at in keys}) < len(self.key_words):
             return None
         lead_in = text[max(0, places[0] - matched[0][1] - 1) : places[0]]
-        is_ruled_out = not DENIALS.isdisjoint(lead_in) or any(map(_is_qualifier, _inserted_beside(keys, places, text)))
-        return None if is_ruled_out else places
+        is_altered = any(map(self._is_altered_by, _inserted_beside(keys, places, text)))
+        return None if is_altered or DENIALS.intersection(lead_in) else places
 
-
-def _is_qualifier(word: str) -> bool:
-    """A short number may be a version. A longer one is more likely a year."""
-    return word in QUALIFIERS or (word[0].isdigit() and len(word) <= 3)
+    def _is_altered_by(self, word: str) -> bool:
+        """A short number in a name with a version is another version. Elsewhere it numbers a clause, or is a year."""
+        is_version = word[0].isdigit() and len(word) <= 3 and any(key[0].isdigit() for key in self.key_words)
+        return is_version or word in QUALIFIERS
 
 
 def _inserted_beside(keys: list[int], places: list[int], text: list[str]) -> Iterator[str]:
-    """The unmatched words of a match in the gaps that touch one of its key words."""
-    for before, after in pairwise(places):
-        if before in keys or after in keys:
-            yield from text[before + 1 : after]
+    """The unmatched words within a match that stand near one of its key words."""
+    inserted = set(range(places[0], places[-1])).difference(places)
+    return (text[at] for at in inserted if any(abs(at - key) <= _NAME_REACH for key in keys))
 
 
 def best_matches(matches: Iterable[tuple[Wording, list[int] | None]]) -> list[tuple[int, int, str, float]]:

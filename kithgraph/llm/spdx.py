@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 _IDENTIFIER = r"[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?"
 _OPERAND = rf"(?:\([ \t]*)*{_IDENTIFIER}(?:[ \t]*\))*"
-_TAG = re.compile(
-    rf"SPDX-License-Identifier:[ \t]*({_OPERAND}(?:[ \t]*\b(?:AND|OR|WITH|and|or|with)\b[ \t]*{_OPERAND})*)"
-)
+# In lower case, an operator is taken for prose unless a capital or a digit follows.
+_OPERATOR = r"\b(?:AND|OR|WITH|(?:and|or|with)(?=[ \t(]+[A-Z0-9]))\b"
+_TAG = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*({_OPERAND}(?:[ \t]*{_OPERATOR}[ \t]*{_OPERAND})*)")
 # Whether later versions are allowed does not change which license is named.
 _VERSION_RANGE = re.compile(r"(\+|-only|-or-later)$", re.IGNORECASE)
 _OPERATORS = ("and", "or", "with")

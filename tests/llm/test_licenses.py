@@ -67,6 +67,9 @@ WORDINGS = {
     CREATIVE_COMMONS.format("Non-Commercial-No Derivs 3.0"): ["CC-BY-NC-ND-3.0"],
     CREATIVE_COMMONS.format("Share Alike 4.0"): ["CC-BY-SA-4.0"],
     CREATIVE_COMMONS.format("NoDerivatives-ShareAlike 4.0"): [],
+    COMMON_TEMPLATES[3].text.replace("Redistributions", "1. Redistributions"): ["BSD-2-Clause"],
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": ["CC-BY-SA-4.0"],
+    "This project is licensed under the terms of the MIT license.": ["MIT"],
     "Licensed under the GNU Lesser General Public License, version 2": ["LGPL-2.0"],
     "Licensed under the GNU Library General Public License, version 2": ["LGPL-2.0"],
     "Licenced under the GNU Lesser General Public Licence v2.1": ["LGPL-2.1"],
@@ -77,6 +80,7 @@ WORDINGS = {
     "Licensed under the Apache License, Version 1.1 (2 files)": [],
     "This file is not licensed under the MIT License": [],
     "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+    "spdx-license-identifier: ISC and the rest": ["ISC"],
     "/* SPDX-License-Identifier: MIT-0 */": ["MIT-0"],
     "SPDX-License-Identifier: (gpl-2.0-or-later WITH Classpath-exception-2.0) AND Zlib.\nOR ISC": ["GPL-2.0", "Zlib"],
     "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nThis version of the GNU Lesser General Public License "
