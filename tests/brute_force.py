@@ -140,6 +140,22 @@ def betweenness(graph: Graph) -> dict[int, float]:
     return scores
 
 
+def far_half_credit(graph: Graph, origins: Iterable[int], weights: dict[int, int]) -> dict[tuple[int, int], float]:
+    """By origin and user, from every single shortest chain."""
+    credit: dict[tuple[int, int], float] = {}
+    for origin in origins:
+        distance, chains = distances(graph, origin), {origin: [[origin]]}
+        for target, length in list(distance.items())[1:]:
+            nearer = [other for other in graph[target] if distance[other] < length]
+            chains[target] = [[*chain, target] for other in nearer for chain in chains[other]]
+            part = weights.get(target, 1) / len(chains[target])
+            for chain in chains[target]:
+                for place in range((length + 1) // 2, length):
+                    visit = origin, chain[place]
+                    credit[visit] = credit.get(visit, 0) + (part / 2 if 2 * place == length else part)
+    return credit
+
+
 def area_under_curve(positives: Sequence[float], negatives: Sequence[float]) -> float:
     """The chance that a positive scores higher than a negative, ties counting half."""
     ordered = np.sort(negatives)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from heapq import nlargest
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, count, islice, pairwise
 from statistics import fmean
 
 import numpy as np
@@ -13,10 +13,13 @@ import pytest
 
 from kithgraph.estimates import betweenness
 from kithgraph.estimates.betweenness import broker_scores
+from kithgraph.estimates.chain_credit import far_half_credit
 from kithgraph.estimates.list_summaries import estimate_overlap, summarize_lists
 from kithgraph.estimates.separation import separation_curve
 from kithgraph.estimates.triangles import triangle_estimate
 from kithgraph.filesystem import Location
+from kithgraph.graph.corridors import Corridors
+from kithgraph.plans.scratch import stage
 from kithgraph.queries import estimates
 from kithgraph.queries.inputs import Inputs
 from kithgraph.queries.views import over_tables
@@ -54,7 +57,7 @@ def test_two_step_reach(spark, folder):
     reach = {user: ball.bit_count() - 1 for user, ball in list(balls(friends, 2))[-1].items()}
     result = rows(estimates.approx_two_step_reach(spark, folder))
     assert [row[:2] for row in result] == sorted((user, len(others)) for user, others in friends.items())
-    assert all(estimate >= count for _, count, estimate in result)
+    assert all(estimate >= friend_count for _, friend_count, estimate in result)
     assert fmean(abs(estimate - reach[user]) <= max(2, 0.1 * reach[user]) for user, _, estimate in result) >= 0.99
 
 
@@ -157,6 +160,52 @@ def test_betweenness_on_a_chain_of_thousands_is_exact_in_few_steps(spark, scratc
     assert len(scratch_paths) < 120
 
 
+def test_betweenness_on_a_ring_of_thousands_takes_few_steps(spark, scratch_paths):
+    ring = network_of(spark, linked(pairwise([*range(2_000), 0])))
+    scores = [score for (score,) in rows(broker_scores(ring, 0.3), "betweenness")]
+    assert len(scores) == 2_000 and fmean(scores) == pytest.approx(1_998**2 / 8)
+    assert np.std(scores) <= 0.3 * fmean(scores)
+    assert len(scratch_paths) < 200
+
+
+def credits_from(spark, lists, origins, anchors, weights):
+    def users(ids):
+        return table(spark, "user_id bigint", [(user,) for user in ids])
+
+    corridors = Corridors.of(network_of(spark, lists), users(anchors))
+    heavy = stage(table(spark, "user_id bigint, weight bigint", weights.items()))
+    found = rows(far_half_credit(corridors, stage(users(origins)), heavy), "origin", "user_id", "credit")
+    return {(origin, user): credit for origin, user, credit in found if credit > 1e-9}
+
+
+def with_corridors(pairs, inner_users):
+    """The ``pairs``, each drawn out into a chain through so many further users."""
+    unused = count(1_000)
+    return linked(link for (a, b), n in zip(pairs, inner_users) for link in pairwise([a, *islice(unused, n), b]))
+
+
+def test_credit_equals_listing_every_shortest_chain_through_corridors_loops_and_ties(spark, everything_is_hot):
+    rng = random.Random(3)
+    pairs = [*rng.sample(list(combinations(range(10), 2)), 20), *[(0, 1)] * 9, (2, 2), (3, 40), (50, 50), (60, 60)]
+    lists = with_corridors(pairs, [*rng.choices([0, 0, 1, 2, 5], k=20), *[1] * 7, 2, 3, 12, 3, 4, 5])
+    weights = {user: rng.randint(2, 9) for user in rng.sample(sorted(lists), 20)}
+    expected = brute_force.far_half_credit(brute_force.friends(lists), lists, weights)
+    assert credits_from(spark, lists, lists, [50, 60], weights) == pytest.approx(expected)
+
+
+def test_credit_across_corridors_of_thousands_is_exact_in_few_steps(spark, scratch_paths):
+    lists = with_corridors([(0, 1), (0, 1), (0, 1), (1, 2), (2, 0), (5, 5)], [700, 700, 1_100, 0, 699, 1_999])
+    origins = [0, 2, 5, 1_000, 1_350, 2_900, 3_800, 5_000]
+    found = credits_from(spark, lists, origins, [5], {})
+    assert found == pytest.approx(brute_force.far_half_credit(brute_force.friends(lists), origins, {}))
+    assert len(scratch_paths) < 40
+
+
+def test_a_bare_ring_without_an_anchor_is_refused(spark):
+    with pytest.raises(ValueError, match="5 users lie on bare rings"):
+        credits_from(spark, with_corridors([(0, 0)], [4]), [0], [], {})
+
+
 def test_each_wave_of_origins_leaves_nothing_behind_but_its_sums(spark, scratch_paths, monkeypatch):
     rng, add_wave, held = random.Random(0), betweenness._Credits.add, []
     lists = linked({tuple(sorted(rng.sample(range(70), 2))) for _ in range(600)} | {(-n, n % 3) for n in range(1, 30)})
