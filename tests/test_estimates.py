@@ -11,7 +11,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from kithgraph.estimates import betweenness
+from kithgraph.estimates import betweenness, chain_credit
 from kithgraph.estimates.betweenness import broker_scores
 from kithgraph.estimates.chain_credit import far_half_credit
 from kithgraph.estimates.list_summaries import estimate_overlap, summarize_lists
@@ -169,12 +169,10 @@ def test_betweenness_on_a_ring_of_thousands_takes_few_steps(spark, scratch_paths
 
 
 def credits_from(spark, lists, origins, anchors, weights):
-    def users(ids):
-        return table(spark, "user_id bigint", [(user,) for user in ids])
-
-    corridors = Corridors.of(network_of(spark, lists), users(anchors))
+    corridors = Corridors.of(network_of(spark, lists), table(spark, "user_id bigint", [(user,) for user in anchors]))
+    seated = stage(table(spark, "seat bigint, user_id bigint", enumerate(origins)))
     heavy = stage(table(spark, "user_id bigint, weight bigint", weights.items()))
-    found = rows(far_half_credit(corridors, stage(users(origins)), heavy), "origin", "user_id", "credit")
+    found = rows(far_half_credit(corridors, seated, heavy), "origin", "user_id", "credit")
     return {(origin, user): credit for origin, user, credit in found if credit > 1e-9}
 
 
@@ -201,6 +199,19 @@ def test_credit_across_corridors_of_thousands_is_exact_in_few_steps(spark, scrat
     assert len(scratch_paths) < 40
 
 
+def test_links_that_lead_back_or_sideways_get_no_row_per_origin(spark, monkeypatch):
+    take_step, crossings = chain_credit._step, []
+
+    def counted(*arguments, **named):
+        crossed = take_step(*arguments, **named)
+        crossings.append(crossed.count())
+        return crossed
+
+    monkeypatch.setattr(chain_credit, "_step", counted)
+    assert credits_from(spark, linked(combinations(range(70), 2)), range(70), [], {}) == {}
+    assert crossings == [70 * 69, 0]
+
+
 def test_a_bare_ring_without_an_anchor_is_refused(spark):
     with pytest.raises(ValueError, match="5 users lie on bare rings"):
         credits_from(spark, with_corridors([(0, 0)], [4]), [0], [], {})
