@@ -33,10 +33,12 @@ class PrefixTrie:
     ``n_leaves``. ``saved_tokens`` are the words that are not repeated if each turn in the subtree is kept once.
 
     ``ends`` has each conversation's id as ``member_id``, with the ``conv_id`` and ``depth`` of its last node.
+    ``digests`` has the ``digest`` of each conversation's turn at each ``depth``, by which `with_turns` finds it again.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    digests: DataFrame
 
 
 def prefix_trie(
@@ -58,16 +60,38 @@ def prefix_trie(
     placed = long_ones.join(steps.rows, ordered.select("conv_id", (F.col("place") - 1).alias("place")), "conv_id")
     forest = build_forest(settle(_compare_neighbours(placed)), range_size)
     nodes = _unfold(forest.branches, steps.rows, segment_turns)
-    return PrefixTrie(nodes, forest.ends.toDF("member_id", "conv_id", "depth"))
+    digests = steps.rows.select("conv_id", "depth", "digest")
+    return PrefixTrie(nodes, forest.ends.toDF("member_id", "conv_id", "depth"), digests)
+
+
+def with_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes of the trie of these ``turns``, each with the ``role`` and ``text`` of its last turn.
+
+    Together with the trie's ``ends``, this holds all conversations with every shared opening stored once: following
+    parents from a conversation's last node gives its turns backwards. Texts are whole, and a null role or text is
+    given as empty. Only the root has null for both.
+    """
+    key = ["conv_id", "digest"]
+    named = settle(trie.nodes.join(trie.digests, ["conv_id", "depth"]))
+    repeated = HotKeys.find(named.rows, *key, at_most=named.count)
+    spelled_out = repeated.join(named.rows, _digested(turns).drop("turn").dropDuplicates(key), key, "left")
+    return spelled_out.select(*trie.nodes.columns, "role", "text")
+
+
+def _digested(turns: DataFrame) -> DataFrame:
+    """The turns that belong to a conversation, with no null role or text, and with a ``digest`` of the two."""
+    role, text = F.coalesce(F.col("role").cast("string"), F.lit("")), text_or_empty()
+    content = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text)
+    digest = F.unhex(F.substring(F.sha2(content, 256), 1, 2 * _DIGEST_BYTES))
+    typed = turns.select(F.col("conv_id").cast("long"), "turn", role, text, digest)
+    return typed.toDF("conv_id", "turn", "role", "text", "digest").dropna(subset=["conv_id"])
 
 
 def _steps(turns: DataFrame, conversations: DataFrame | None) -> tuple[Staged, HotKeys]:
     """Each turn's ``depth``, ``digest``, ``words`` and the ``words_before`` it, after an empty step at depth 0."""
-    conv_id, role = F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.col("role").cast("string"), F.lit(""))
-    content = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text_or_empty())
-    digest = F.unhex(F.substring(F.sha2(content, 256), 1, 2 * _DIGEST_BYTES)).alias("digest")
-    words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("words")
-    spoken = settle(turns.select(conv_id, "turn", digest, words).dropna(subset=["conv_id"]))
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("words")
+    spoken = settle(_digested(turns).select("conv_id", "turn", "digest", words))
 
     long_ones = HotKeys.find(spoken.rows, "conv_id", at_most=spoken.count)
     # Equal rows get a serial number, so that both scans take them in the same order and a slice can end among them.

@@ -10,7 +10,7 @@ import pytest
 
 from kithgraph.llm.digests import id_list_digests
 from kithgraph.llm.lcp_forest import Top, merge_range
-from kithgraph.llm.prefix_trie import prefix_trie
+from kithgraph.llm.prefix_trie import prefix_trie, with_turns
 from kithgraph.llm.queries import prefix_report_of
 from tests.builders import rows, session_settings, table
 from tests.llm.corpus import in_order, with_clashing_columns
@@ -62,6 +62,28 @@ def test_the_trie_equals_brute_force_however_it_is_cut(spark, everything_is_hot,
     assert [(*node, digest_of(ends[node[:2]])) for node in rows(trie.nodes)] == expected_nodes(conversations)
 
 
+def test_every_conversation_can_be_read_back_from_turns_that_are_stored_once(spark, everything_is_hot):
+    odd = {600: [(None, "word " * 100_000), ("bot", None)], 601: [("user", "again")] * 50}
+    conversations = crowd() | odd
+    turns = with_clashing_columns(turns_of(spark, conversations | {None: [("user", "lost")]}))
+    trie = prefix_trie(turns, table(spark, "conv_id bigint", zip(conversations)))
+    stored = rows(with_turns(trie, turns), "conv_id", "depth", "parent_conv_id", "role", "text")
+    nodes = {node[:2]: node[2:] for node in stored}
+
+    def read(conv_id, depth):
+        parent, role, text = nodes[conv_id, depth]
+        return [*read(parent, depth - 1), (role, text)] if depth else []
+
+    expected = {n: [(role or "", text or "") for role, text in talk] for n, talk in conversations.items()}
+    assert {member: read(*node) for member, *node in rows(trie.ends)} == expected
+    assert len(stored) == len(expected_nodes(expected)) and nodes[min(expected), 0] == (None, None, None)
+
+
+def test_no_turns_are_stored_for_an_empty_table(spark):
+    turns = table(spark, TURNS, [])
+    assert rows(with_turns(prefix_trie(turns), turns)) == []
+
+
 def test_a_range_hands_on_a_few_components_however_many_it_holds():
     rng = random.Random(0)
     edges = [(place, rng.choice([0, 1, 2, 2, 2, 3]), 0) for place in range(5_000)]
