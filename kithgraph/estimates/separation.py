@@ -2,18 +2,26 @@
 
 Every user has a HyperLogLog sketch of everybody within some distance. Merging the sketches of a user's
 friends gives the one for the next distance, so all users are searched from at once and none is sampled.
+
+Sketches fill up as soon as a hub is in reach, and would then be sent at full size along every friendship. So users
+are first put into *layers* by their distance from the best-connected one. Two users whose layers add up to at most a
+distance are within it, and such pairs are counted exactly from the sizes of the layers. Sketches are kept per layer,
+and only for the remaining pairs (as in pruned landmark labeling; Akiba et al., SIGMOD 2013).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.graph.paths import best_connected_user, separation
 from kithgraph.operators.network import Network
-from kithgraph.plans.scratch import stage
+from kithgraph.plans.scratch import materialize, stage
+from kithgraph.plans.sizing import in_tasks
+from kithgraph.plans.union import union_all
 
 
 def separation_curve(network: Network, max_distance: int = 6, precision: int = 11, seed: int = 0) -> DataFrame:
@@ -24,21 +32,37 @@ def separation_curve(network: Network, max_distance: int = 6, precision: int = 1
     """
     estimates = [0] * max_distance
     if network.friendship_count:
-        further = islice(_pairs_within_reach(network, precision, seed), max_distance - 1)
+        further = _pairs_within_reach(network, max_distance, precision, seed) if max_distance > 1 else []
         estimates = list(accumulate([network.friendship_count, *further], max))
     curve = F.posexplode(F.array(*[F.lit(estimate).cast("bigint") for estimate in estimates]))
     points = network.spark.range(1, numPartitions=1).select(curve.alias("step", "pair_estimate"))
     return points.select((F.col("step") + 1).alias("distance"), "pair_estimate")
 
 
-def _pairs_within_reach(network: Network, precision: int, seed: int) -> Iterator[int]:
-    """The estimate for two steps, three steps, and so on."""
-    with_self = network.friends.union(network.friend_counts.select("user_id", "user_id"))
-    first = F.hll_sketch_agg(F.xxhash64("friend_id", F.lit(seed)), precision)
-    balls = stage(with_self.groupBy("user_id").agg(first.alias("sketch")))
-    while True:
+def _pairs_within_reach(network: Network, max_distance: int, precision: int, seed: int) -> Iterator[int]:
+    """The estimate for two steps, three steps, and so on up to ``max_distance``."""
+    hubs, depth, layer, link_count = network.hubs, F.col("depth"), F.col("layer"), 2 * network.friendship_count
+    depths = separation(network, best_connected_user(network), max_distance).select("user_id", "distance")
+    sizes = depths.groupBy("distance").count().collect()
+
+    placed = hubs.attach_to_pair(network.friendships, depths, "left").fillna(max_distance + 1)
+    from_a, from_b = ([f"{name}_{end}" for name in ("user", "distance") for end in ends] for ends in ("ab", "ba"))
+    apart = materialize(placed.where(F.least("distance_a", "distance_b") > 0))
+    links = apart.select(F.stack(F.lit(2), *from_a, *from_b).alias("user_id", "friend_id", "depth", "layer"))
+
+    def merged(rows: DataFrame, sketch: Column) -> DataFrame:
+        """Merging before the shuffle pays only for hubs. For all others it would sort and enlarge every sketch."""
+        marked, is_hot = hubs.with_ways(rows, ["user_id"]), F.col("_ways") > 1
+        groups = [in_tasks(marked.where(~is_hot), link_count, "user_id"), *([marked.where(is_hot)] if hubs else [])]
+        return union_all(*[some.groupBy("user_id", depth, layer).agg(sketch.alias("sketch")) for some in groups])
+
+    with_self = links.union(links.select("user_id", depth).distinct().select("user_id", "user_id", depth, depth))
+    balls = stage(merged(with_self, F.hll_sketch_agg(F.xxhash64("friend_id", F.lit(seed)), precision)))
+    for distance in range(2, max_distance + 1):
         # A user's own ball lies within those of their friends.
-        passed_on = network.friend_index.expand(balls.rows).groupBy(F.col("friend_id").alias("user_id"))
-        merged = passed_on.agg(F.hll_union_agg("sketch").alias("sketch"))
-        balls = balls.replaced_by(merged, others=F.sum(F.hll_sketch_estimate("sketch") - 1))
-        yield balls.metrics["others"] // 2
+        passed_on = hubs.attach(links.drop("layer"), balls.rows.drop("depth"), "friend_id")
+        others = F.zeroifnull(F.sum(F.hll_sketch_estimate("sketch") - (depth == layer).cast("int")))
+        grown = merged(passed_on.where(depth + layer > distance), F.hll_union_agg("sketch"))
+        balls = balls.replaced_by(grown, others=others)
+        through_hub = sum(m * (n - (a == b)) for a, m in sizes for b, n in sizes if a + b <= distance)
+        yield (through_hub + balls.metrics["others"]) // 2

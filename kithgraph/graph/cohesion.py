@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from itertools import count
+import math
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.graph.components import connected_components
 from kithgraph.graph.contraction import with_leaders
+from kithgraph.graph.parts import Part, PartedGraph, reported
 from kithgraph.operators.edges import PAIR, both_ways
-from kithgraph.operators.list_index import ListIndex
 from kithgraph.operators.network import Network
 from kithgraph.operators.structure import TRIANGLE_SIDES, triangles
 from kithgraph.plans.hot_keys import HotKeys, broadcast_if_small, join_counted
 from kithgraph.plans.ledger import Ledger
 from kithgraph.plans.scratch import Staged, stage
 
-_STEPS_PER_SHRINKING = 6
+# So many steps run as one query, and then the core numbers are stored.
+_STEPS_AT_ONCE = 5
 
 
 def core_numbers(network: Network) -> DataFrame:
@@ -25,7 +28,7 @@ def core_numbers(network: Network) -> DataFrame:
 
     Trees and loose chains, whose users all have 1, are cut off first. Everybody else starts from their friend
     count and lowers it to the largest k for which k friends hold at least k (Montresor et al., 2013), which
-    converges to the exact core numbers. A step writes only the users whom a friend's drop concerns.
+    converges to the exact core numbers. The friendships are shuffled once for that, into a `PartedGraph`.
     """
     friendships, degrees = _without_trees(network)
     core = F.coalesce("core", F.lit(1)).cast("int").alias("core_number")
@@ -41,7 +44,7 @@ def _without_trees(network: Network) -> tuple[DataFrame, Staged]:
     friendships, degree = network.friendships, F.col("degree")
     while True:
         counted = both_ways(friendships).groupBy("user_id").agg(F.count("*").alias("degree"))
-        degrees = stage(counted.withColumn("core", degree), ends=F.count_if(degree == 1), thin=F.count_if(degree <= 2))
+        degrees = stage(counted, ends=F.count_if(degree == 1), thin=F.count_if(degree <= 2))
         if not degrees.metrics["ends"]:
             return friendships, degrees
         thin = degrees.rows.where(degree <= 2)
@@ -59,44 +62,42 @@ def _filter_pairs(pairs: DataFrame, users: DataFrame, user_count: int, how: str)
 
 
 def _lower_until_stable(friendships: DataFrame, degrees: Staged, hubs: HotKeys) -> DataFrame:
-    core, entries = F.col("core"), F.sum("degree")
-    cores = Ledger(degrees, ["user_id"], F.max("degree").alias("degree"), F.min(core).alias("core"))
-    index, indexed_users = ListIndex.build(both_ways(friendships)), degrees.count
-    pending, steps = stage(degrees.rows.where(core > 2), entries=entries), count(1)
-    while pending.count:
-        friends, at_most = index.lists_of(pending.rows, pending.count), pending.metrics["entries"]
-        backers = cores.lookup(friends.select(F.col("friend_id").alias("user_id")).distinct(), at_most)
-        backed = hubs.attach(friends, backers.drop("degree"), "friend_id", "_of_friend")
-        dropped = stage(_lowered(backed), entries=entries, lowest=F.min(core), highest=F.max("was"))
-        if not dropped.count:
-            break
-        cores.append(dropped)
-
-        told = index.lists_of(dropped.rows, dropped.count).groupBy(F.col("friend_id").alias("user_id"))
-        news, at_most = told.agg(F.min(core).alias("friend_is"), F.max("was").alias("was")), dropped.metrics["entries"]
-        concerned = cores.lookup(news, at_most).join(broadcast_if_small(news, at_most), "user_id")
-        lost_backing = concerned.where((F.col("friend_is") < core) & (core <= F.col("was")))
-        pending = pending.replaced_by(lost_backing.select(degrees.rows.columns), entries=entries)
-
-        # Later drops stay between the values of these. Whoever is outside is settled, and needs no list any more.
-        if next(steps) % _STEPS_PER_SHRINKING == 0:
-            unsettled = cores.current().where(core.between(dropped.metrics["lowest"] + 1, dropped.metrics["highest"]))
-            if 2 * (unsettled_count := unsettled.count()) < indexed_users:
-                index, indexed_users = index.restricted(unsettled, unsettled_count), unsettled_count
-    return cores.current()
-
-
-def _lowered(backed: DataFrame) -> DataFrame:
-    """The users whose friends no longer back their ``core``, with the value that they do back.
-
-    Friends are counted per value first, so a user's window holds distinct values and not friends.
-    """
-    level = F.least("core", "core_of_friend").alias("level")
-    user = ["user_id", "degree", "was"]
-    histogram = backed.withColumn("was", F.col("core")).groupBy(*user, level).count()
-    at_least = F.sum("count").over(Window.partitionBy(*user).orderBy(F.desc("level")))
-    supported = histogram.withColumn("supported", F.least("level", at_least))
-    return supported.groupBy(user).agg(F.max("supported").alias("core")).where(F.col("core") < F.col("was"))
+    link_count = 2 * friendships.count()
+    graph = PartedGraph.build(degrees.rows.select("user_id", "degree"), both_ways(friendships), link_count, hubs)
+
+    def start(part: Part) -> None:
+        # A core of number k has more than k * k links.
+        part.keep(core=np.minimum(part["degree"], math.isqrt(link_count)))
+
+    cores, is_stable = stage(graph.step(start)), False
+    while not is_stable:
+        mail = graph.step(lambda part: _announce(part, part["core"]), cores.rows)
+        for left in reversed(range(_STEPS_AT_ONCE)):
+            mail = graph.step(partial(_lower, goes_on=left > 0), mail)
+        cores = cores.replaced_by(mail, drops=reported("drops"))
+        is_stable = not cores.metrics["drops"]
+    return graph.rows(lambda part: {n: part[n] for n in ("user_id", "core")}, cores.rows, "user_id long, core long")
+
+
+def _announce(part: Part, cores: np.ndarray) -> None:
+    part.keep(core=cores)
+    part.tell_labels(cores)
+
+
+def _lower(part: Part, goes_on: bool) -> None:
+    """Lower each ``core`` to the value that the user's friends back, from a count of them per value up to it."""
+    cores, (users, counts, of_friends) = part["core"], part.heard_labels()
+    ends = np.cumsum(cores)
+    starts, owners = ends - cores, np.repeat(np.arange(part.size), cores)
+    histogram = np.bincount(starts[users] + np.minimum(of_friends, cores[users]) - 1, counts, len(owners))
+    running = np.cumsum(histogram)
+    at_least = running[ends[owners] - 1] - running + histogram
+    lowered = np.bincount(owners[at_least > np.arange(len(owners)) - starts[owners]], minlength=part.size)
+    if goes_on:
+        _announce(part, lowered)
+    else:
+        part.keep(core=lowered)
+        part.report(drops=np.count_nonzero(lowered < cores))
 
 
 def tight_friendships(network: Network, min_support: int = 3) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.hashing import hash_fraction
+from kithgraph.functions.hashing import id_fractions
 from kithgraph.graph.contraction import contract, final_leaders, name_groups
+from kithgraph.graph.parts import Part, PartedGraph, last_best, reported, tally
 from kithgraph.operators.edges import PAIR, both_ways, find_hot_users, ordered_pair
 from kithgraph.operators.network import Network
 from kithgraph.plans.hot_keys import HotKeys
@@ -36,24 +38,29 @@ def community_levels(weighted_pairs: DataFrame, tolerance: float) -> list[Staged
     negative. While it is, some two neighbouring communities gain by merging, so that always ends.
     """
     ties = stage(weighted_pairs, weight=F.sum("weight"))
-    total_volume, seeds = 2 * (ties.metrics["weight"] or 1), count()
+    total_volume, seed = 2 * (ties.metrics["weight"] or 1), 0
     volumes = both_ways(ties.rows).groupBy("user_id").agg(F.sum("weight").alias("volume"))
     merges: list[Staged] = []
     while True:
         hot = find_hot_users(ties.rows, PAIR, ties.count)
-        members = stage(volumes.withColumn("leader", F.col("user_id")))
-        links = stage(hot.join(both_ways(ties.rows), members.rows.drop("leader"), "user_id"))
-        start = best = _modularity(members.rows, ties.rows, hot, total_volume)
-        rise = tolerance
+        nodes = stage(volumes)
+        graph = PartedGraph.build(nodes.rows, both_ways(ties.rows), 2 * ties.count, hot)
+        grouping = graph.step(lambda part: _join(part, part["user_id"]))
+        start, proposal = _sweep(graph, grouping, total_volume, seed)
+        best, rise = start, tolerance
         while rise >= tolerance:
-            moved = stage(_move(members, links.rows, hot, total_volume, next(seeds)))
-            rise = _modularity(moved.rows, ties.rows, hot, total_volume) - best
-            if rise <= 0 and best == start:
-                moved = stage(_merge_best_pairs(members.rows, links.rows, hot, total_volume))
-                rise = _modularity(moved.rows, ties.rows, hot, total_volume) - best
+            moved, seed = proposal, seed + 1
+            modularity, proposal = _sweep(graph, moved, total_volume, seed)
+            if modularity <= best == start:
+                pairs = _merge_best_pairs(nodes.rows, ties.rows, hot, total_volume)
+                moved = materialize(graph.load(lambda part, own: _join(part, own["leader"].to_numpy()), pairs))
+                modularity, proposal = _sweep(graph, moved, total_volume, seed)
+            rise = modularity - best
             if rise > 0:
-                members, best = moved, best + rise
-        links.release()
+                grouping, best = moved, best + rise
+        members = stage(graph.rows(_members, grouping, "user_id long, volume long, leader long"))
+        graph.stored.release()
+        nodes.release()
         merges.append(members)
         if best == start or (best - start < tolerance and best >= 0):
             return merges
@@ -62,32 +69,70 @@ def community_levels(weighted_pairs: DataFrame, tolerance: float) -> list[Staged
         ties = ties.replaced_by(crossing.groupBy(ordered_pair(*PAIR)).agg(F.sum("weight").alias("weight")))
 
 
-def _modularity(members: DataFrame, ties: DataFrame, hot: HotKeys, total_volume: int) -> float:
-    """Summed in whole numbers, so that equal groupings compare as equal."""
-    cut = contract(ties, members, hot).select(2 * F.col("weight").cast("decimal(18)") * total_volume)
-    volumes = members.groupBy("leader").agg(F.sum("volume").cast("decimal(18)").alias("volume"))
-    losses = cut.union(volumes.select(F.col("volume") * F.col("volume"))).toDF("loss")
-    return 1 - int(losses.agg(F.sum("loss")).first()[0] or 0) / total_volume**2
+def _sweep(graph: PartedGraph, grouping: DataFrame, total_volume: int, seed: int) -> tuple[float, DataFrame]:
+    """The modularity of a ``grouping``, which is mail from `_join`, and the grouping after one sweep of moves.
+
+    Modularity is summed in whole numbers, so that equal groupings compare as equal.
+    """
+    announced = graph.step(_announce, graph.step(_total_up, grouping))
+    moved = stage(graph.step(partial(_move, total_volume, seed), announced), loss=reported("loss"))
+    return 1 - int(moved.metrics["loss"]) / total_volume**2, moved.rows
 
 
-def _merge_best_pairs(members: DataFrame, links: DataFrame, hot: HotKeys, total_volume: int) -> DataFrame:
+def _merge_best_pairs(members: DataFrame, ties: DataFrame, hot: HotKeys, total_volume: int) -> DataFrame:
     """Merge the nodes that gain most from each other. Where a sweep's moves undo each other, this still gains."""
     gain = F.col("weight") - F.col("volume") * (F.col("volume_of_friend") / total_volume)
-    options = hot.attach(links, members.drop("leader"), "friend_id", "_of_friend").where(gain > 0)
+    links = hot.join(both_ways(ties), members, "user_id")
+    options = hot.attach(links, members, "friend_id", "_of_friend").where(gain > 0)
     best = F.max(F.struct(gain, F.xxhash64(*ordered_pair("user_id", "friend_id")), "friend_id"))["friend_id"]
     choices = materialize(options.groupBy("user_id").agg(best.alias("choice")))
     mutual = choices.join(choices.toDF("choice", "user_id"), choices.columns, "left_semi")
     return members.join(mutual, "user_id", "left").withColumn("leader", F.least("user_id", "choice")).drop("choice")
 
 
-def _move(members: Staged, links: DataFrame, hot: HotKeys, total_volume: int, seed: int) -> DataFrame:
-    """One sweep. A node's ``volume`` is the total friend count of the users it stands for."""
-    communities = members.rows.groupBy("leader").agg(F.sum("volume").alias("community_volume"))
-    placed = HotKeys.find(members.rows, "leader", at_most=members.count).join(members.rows, communities, "leader")
-
-    moving = links.where(hash_fraction("user_id", seed=seed) < _MOVING_SHARE)
-    offers = hot.attach(moving, placed.drop("volume"), "friend_id").drop("friend_id")
-    staying = placed.withColumns({"weight": F.lit(0), "community_volume": F.col("community_volume") - F.col("volume")})
-    gain = F.sum("weight") - F.col("volume") * (F.min("community_volume") / total_volume)
-    options = offers.unionByName(staying).groupBy("user_id", "volume", "leader").agg(gain.alias("gain"))
-    return options.groupBy("user_id", "volume").agg(F.max(F.struct("gain", "leader"))["leader"].alias("leader"))
+def _members(part: Part) -> dict[str, np.ndarray]:
+    return {name: part[name] for name in ("user_id", "volume", "leader")}
+
+
+def _join(part: Part, leaders: np.ndarray) -> None:
+    """Bring each node's ``volume``, the total friend count of the users it stands for, to its leader's part."""
+    nodes, volumes = tally(np.zeros(part.size, np.int64), leaders, part["volume"])
+    part.deal(leaders[nodes], joined=leaders[nodes], brought=volumes)
+    part.keep(leader=leaders)
+
+
+def _total_up(part: Part) -> None:
+    """Answer each part with the whole volume of the communities that it has members of."""
+    joined = part["joined"]
+    rows, totals = tally(np.zeros(len(joined), np.int64), joined, part["brought"])
+    communities = joined[rows]
+    for sender, asked in part.by_sender("joined").items():
+        part.post(sender, answer=totals[np.searchsorted(communities, asked)])
+    part.keep(leader=part["leader"], led=totals)
+
+
+def _announce(part: Part) -> None:
+    """Tell the neighbours of each node its community and that community's volume."""
+    asked, places = np.unique(part["leader"], return_inverse=True)
+    totals = np.empty(len(asked), np.int64)
+    totals[np.argsort(part.homes(asked), kind="stable")] = part["answer"]
+    part.tell_labels(part["leader"], total=totals[places])
+    part.keep(leader=part["leader"], led=part["led"], own_total=totals[places])
+
+
+def _move(total_volume: int, seed: int, part: Part) -> None:
+    """Report what the present grouping loses of a modularity of 1, and move nodes to where they gain the most."""
+    leaders, volumes = part["leader"], part["volume"]
+    nodes, weights, offered, totals = part.heard_labels("total")
+    squares = sum(int(total) ** 2 * int(n) for total, n in zip(*np.unique(part["led"], return_counts=True)))
+    part.report(loss=int(weights[offered != leaders[nodes]].sum()) * total_volume + squares)
+
+    is_moving = (id_fractions(part["user_id"], seed) < _MOVING_SHARE)[nodes]
+    staying = np.arange(part.size), np.zeros(part.size, np.int64), leaders, part["own_total"]
+    nodes, weights, offered, totals = (
+        np.concatenate([heard[is_moving], own]) for heard, own in zip((nodes, weights, offered, totals), staying)
+    )
+    options, weights = tally(nodes, offered, weights)
+    nodes, offered, totals = nodes[options], offered[options], totals[options]
+    others = totals - np.where(offered == leaders[nodes], volumes[nodes], 0)
+    _join(part, offered[last_best(nodes, weights - volumes[nodes] * (others / total_volume))])

@@ -2,34 +2,52 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.list_index import ListIndex
+from kithgraph.graph.parts import Part, PartedGraph
+from kithgraph.operators.edges import LISTING
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import stage
-from kithgraph.plans.union import union_all
+
+# So many steps run as one query, and then the weights are stored.
+_STEPS_AT_ONCE = 5
 
 
 def influence_rank(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Every linked user's ``score`` after exactly ``iterations`` steps. The scores sum to 1.
 
-    Users who list nobody share their score among everybody. A score meets its owner's list once per
-    block, not once per entry, and the shares are summed on the map side, so hubs cause no skew.
+    Users who list nobody share their score among everybody. The listings are shuffled once, into a
+    `PartedGraph`, and a step moves nothing but the shares.
     """
-    lists_count, weight = F.col("lists_count"), F.col("weight")
-    unspent = F.coalesce(F.sum(F.when(lists_count == 0, weight)), F.lit(0.0))
+    users = network.degrees.select("user_id", "lists_count")
+    user_count, link_count = users.agg(F.greatest(F.count("*"), F.lit(1)), F.zeroifnull(F.sum("lists_count"))).first()
+    graph = PartedGraph.build(users, network.links.select(LISTING), link_count, network.hubs)
 
     # Weights are scores times the number of users, so they start at 1.
-    users = stage(network.degrees.select("user_id", lists_count, F.lit(1.0).alias("weight")), unspent=unspent)
-    user_count = max(users.count, 1)
-    with ListIndex.build(network.links).pinned(users.count) as index:
-        for _ in range(iterations):
-            senders = users.rows.where(lists_count > 0).select("user_id", (weight / lists_count).alias("share"))
-            shares = index.lists_of(senders, users.count).select(F.col("friend_id").alias("user_id"), "share")
-            common = users.rows.withColumn("share", F.lit(users.metrics["unspent"] / user_count))
-            received = union_all(common, shares).groupBy("user_id")
-            new_weight = 1 - damping + damping * F.sum("share")
-            updated = received.agg(F.max(lists_count).alias("lists_count"), new_weight.alias("weight"))
-            users = users.replaced_by(updated, unspent=unspent)
-    return users.rows.select("user_id", (weight / user_count).alias("score"))
+    def weights_of(part: Part) -> np.ndarray:
+        if part.by_sender("unspent"):
+            return 1 - damping + damping * (part.heard_total() + part["unspent"].sum() / user_count)
+        return part["weight"] if part.by_sender("weight") else np.ones(part.size)
+
+    def pass_on(part: Part) -> None:
+        weights, lists_count = weights_of(part), part["lists_count"]
+        part.tell_amounts(weights / np.maximum(lists_count, 1))
+        unspent = weights[lists_count == 0].sum(keepdims=True)
+        for key in part.keys:
+            part.post(key, unspent=unspent)
+
+    def settle(part: Part) -> None:
+        part.keep(weight=weights_of(part))
+
+    def read(part: Part) -> dict[str, np.ndarray]:
+        return {"user_id": part["user_id"], "score": part["weight"] / user_count}
+
+    stored = stage(graph.step(settle))
+    for done in range(0, iterations, _STEPS_AT_ONCE):
+        mail = stored.rows
+        for _ in range(min(_STEPS_AT_ONCE, iterations - done)):
+            mail = graph.step(pass_on, mail)
+        stored = stored.replaced_by(graph.step(settle, mail))
+    return graph.rows(read, stored.rows, "user_id long, score double")

@@ -18,16 +18,16 @@ def best_connected_user(network: Network) -> DataFrame:
     return sort_descending(network.friend_counts, "friend_count", ["user_id"]).limit(1).select("user_id")
 
 
-def separation(network: Network, origins: DataFrame) -> DataFrame:
+def separation(network: Network, origins: DataFrame, max_distance: int | None = None) -> DataFrame:
     """The ``distance`` in friendships from the nearest of the ``origins`` to everybody they are joined to.
 
     ``via_id`` is the user's smallest friend who is one step nearer, so following it leads back along
-    a shortest chain. The search is breadth-first and has no limit on depth.
+    a shortest chain. The search is breadth-first and has no limit on depth but ``max_distance``.
     """
     start = origins.select("user_id", F.lit(0).alias("distance"), F.lit(None).cast("bigint").alias("via_id"))
     levels = [stage(start.distinct())]
     index, indexed_users, first_indexed = network.friend_index, network.friend_counts.count(), 0
-    while levels[-1].count:
+    while levels[-1].count and (max_distance is None or len(levels) <= max_distance):
         # Once most indexed users are done, drop them, so that the long tail of small levels scans little.
         done = levels[first_indexed:-1]
         done_users = sum(level.count for level in done)

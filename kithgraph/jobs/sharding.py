@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
-from kithgraph.functions.hashing import hash_fraction
+from kithgraph.functions.hashing import id_fractions
 from kithgraph.graph.communities import community_levels
 from kithgraph.graph.contraction import final_leaders
+from kithgraph.graph.parts import Part, PartedGraph, last_best, tally
 from kithgraph.operators.edges import LISTING, PAIR, both_ways
 from kithgraph.operators.network import Network
 from kithgraph.plans.hot_keys import HotKeys
@@ -39,28 +42,39 @@ def assign_shards(network: Network, shards: int) -> DataFrame:
     equal_part = F.floor((F.col("place") - 1) * shards / user_count).cast("int")
     users = stage(lined_up.select("user_id", equal_part.alias("shard")))
 
+    graph = PartedGraph.build(users.rows.select("user_id"), both_ways(ties.rows), 2 * ties.count, network.hubs)
     capacity = -(-_CAPACITY_PERCENT * user_count // (100 * shards))
     for step in count():
-        moves = _best_moves(network, users.rows, ties.rows, capacity, step)
+        moves = _best_moves(graph, users.rows, capacity, step)
         moved = users.rows.drop("gain").join(moves, "user_id", "left")
         moved = moved.withColumn("shard", F.coalesce("target", "shard"))
         users = users.replaced_by(moved.drop("target"), gain=F.zeroifnull(F.sum("gain")))
         if users.metrics["gain"] <= _TOLERANCE * (ties.metrics["all"] or 0):
+            graph.stored.release()
             return users.rows.drop("gain")
 
 
-def _best_moves(network: Network, users: DataFrame, ties: DataFrame, capacity: int, step: int) -> DataFrame:
+def _best_moves(graph: PartedGraph, users: DataFrame, capacity: int, step: int) -> DataFrame:
     """The ``target`` and ``gain`` of those who move. Ever fewer may at once, so friends don't keep swapping places."""
-    placed, weight = users.select("user_id", "shard"), F.col("weight")
-    pulls = network.hubs.attach(both_ways(ties), placed.toDF("user_id", "target"), "friend_id")
-    pulls = pulls.groupBy("user_id", "target").agg(F.sum(weight).alias("weight")).join(placed, "user_id")
-    at_home = F.zeroifnull(F.max(F.when(F.col("target") == F.col("shard"), weight)))
-    wishes = materialize(
-        pulls.where(hash_fraction("user_id", seed=step) < 0.8 ** (step + 1))
-        .groupBy("user_id")
-        .agg(F.max(F.struct(weight, "target"))["target"].alias("target"), (at_home - F.max(weight)).alias("loss"))
-        .where(F.col("loss") < 0)
-    )
+
+    def announce(part: Part, own: pa.Table) -> None:
+        part.keep(shard=own["shard"].to_numpy())
+        part.tell_labels(own["shard"].to_numpy())
+
+    def wish(part: Part) -> dict[str, np.ndarray]:
+        heard = part.heard_labels()
+        may_move = (id_fractions(part["user_id"], step) < 0.8 ** (step + 1))[heard[0]]
+        movers, weights, targets = (values[may_move] for values in heard)
+        options, pulls = tally(movers, targets, weights)
+        movers, targets, at_home = movers[options], targets[options], np.zeros(part.size, np.int64)
+        is_home = targets == part["shard"][movers]
+        at_home[movers[is_home]] = pulls[is_home]
+        best, losses = last_best(movers, pulls), at_home[movers] - pulls
+        best = best[losses[best] < 0]
+        return {"user_id": part["user_id"][movers[best]], "target": targets[best].astype("int32"), "loss": losses[best]}
+
+    placed = users.select("user_id", "shard")
+    wishes = materialize(graph.rows(wish, graph.load(announce, placed), "user_id long, target int, loss long"))
     queues = OrderedGroups.of(wishes, ["target"], ["loss", "user_id"], HotKeys.find(wishes, "target")).numbered("place")
     sizes = placed.groupBy(F.col("shard").alias("target")).count()
     admitted = queues.rows.join(sizes, "target").where(F.col("count") + F.col("place") <= capacity)

@@ -1,8 +1,8 @@
 """Greedy search in a `NeighbourGraph`, for many queries at once.
 
-A query keeps a *beam* of the best nodes it has seen. In each step it travels to the pages of the nodes that
-are new in its beam and scores their neighbourhoods. It is done when a step brings nothing better.
-The pages stay where they are stored.
+A query keeps a *beam* of the best nodes it has seen. In each step it fetches the neighbourhoods of the nodes
+that are new in its beam, and travels to the pages of their members to score them. It is done when a step
+brings nothing better. The pages stay where they are stored, and hold every vector only once.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from kithgraph.llm.neighbour_lists import (
     with_empty_lists,
 )
 from kithgraph.llm.nn_descent import NeighbourGraph, cells_of, distinct_vectors, open_parcels
+from kithgraph.llm.tasks import arrow_schema, record_batch, run_starts
 from kithgraph.llm.vectors import flat
 from kithgraph.plans.hot_keys import HotKeys, join_counted
 from kithgraph.plans.ordered import OrderedGroups
@@ -39,6 +40,10 @@ from kithgraph.plans.union import union_all
 _VISITS_PER_COPY = 50_000
 # A beam is offered several times its size in one step, so a shard of queries has at most this many entries.
 _SHARD_ENTRIES = 25_000
+# So many visits are scored before the products below their floors are dropped.
+_VISITS_AT_ONCE = 256
+# A wider beam gets its floor from the neighbourhoods of its best nodes: one for so many of its entries.
+_ENTRIES_PER_SCOUT = 16
 # Each restart multiplies the number of pages that have been scored whole by this.
 _RESTART_GROWTH = 4
 
@@ -83,11 +88,11 @@ def search(
     truth = _exact_neighbours(graph, asked.rows.orderBy(F.xxhash64("node")).limit(audited_queries), wanted)
 
     beam = max(beam, wanted)
-    beams = _descend(graph, asked, with_empty_lists(asked.rows, "double"), _entry_visits(graph, asked.rows), beam)
+    beams = _descend(graph, asked, with_empty_lists(asked.rows, "double"), _entry_visits(graph, asked), beam)
     recall, before = _recall(beams, truth), -1.0
     while before < recall < min_recall:
-        beam, reopened = 2 * beam, beams.withColumn("fresh", F.col("neighbours"))
-        beams = _descend(graph, asked, reopened, _visits(graph, reopened, beam), beam)
+        beam *= 2
+        beams = _descend(graph, asked, beams, _revisits(graph, asked, beams, beam), beam)
         recall, before = _recall(beams, truth), recall
     pages = range(0)
     while recall < min_recall and pages.stop < graph.shards.count:
@@ -115,76 +120,136 @@ def _ranked_ids(
     return ranked.select("query_id", rank, "hit.vec_id", score)
 
 
-def _entry_visits(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+def _entry_visits(graph: NeighbourGraph, asked: Staged) -> DataFrame:
     """A query starts at the last node up to its cell, which as a rule is its own if it has one."""
     nodes = graph.nodes.select("cell", F.col("node").alias("stop"))
-    merged = union_all(nodes, materialize(cells_of(queries, graph.tree, graph.dimensions)))
+    merged = union_all(nodes, materialize(cells_of(asked.rows, graph.tree, graph.dimensions)))
     located = OrderedGroups.whole(merged, ["cell", "node", "stop"]).previous("start", F.col("stop")).rows
     starts = located.dropna(subset=["node"]).select("node", F.array(F.zeroifnull("start")).alias("fresh"))
-    return _visits(graph, materialize(with_empty_lists(queries, "double").drop("fresh").join(starts, "node")), 1)
+    entering = materialize(with_empty_lists(asked.rows, "double").drop("fresh").join(starts, "node"))
+    return _visits(graph, entering.withColumn("shard", _homes(asked, 1)[0]), 1)
+
+
+def _revisits(graph: NeighbourGraph, asked: Staged, beams: DataFrame, size: int) -> DataFrame:
+    """The visits from all nodes of beams that were widened to ``size``.
+
+    A beam with free places has no floor, so every product would be sent to it. A few of these visits are therefore
+    made ahead: what does not beat the beam that they give cannot be in the one that all give.
+    """
+    home, shards = _homes(asked, size)
+    scouts = beams.withColumns({"shard": home, "fresh": F.slice("neighbours", 1, 1 + size // _ENTRIES_PER_SCOUT)})
+    offers = _score_visits(graph, _visits(graph, scouts, size).withColumn("home", home), size, asked.count)
+    floors = accept_offers(scouts, offers, size, shards).rows.drop("fresh")
+    reopened = beams.select("node", F.col("neighbours").alias("fresh"))
+    return _visits(graph, materialize(floors.join(reopened, "node")), size)
 
 
 def _restarts(beams: DataFrame, pages: range, size: int) -> DataFrame:
     """A visit of every query to each of the ``pages``. It has no ``stops``, so all nodes there are scored."""
     shard = F.explode(F.sequence(F.lit(pages[0]), F.lit(pages[-1]))).alias("shard")
-    return beams.select("node", "vector", floor_of(size), shard, F.array().cast("array<long>").alias("stops"))
+    return beams.select("node", "vector", floor_of(size), shard, F.lit(b"").alias("stops"))
+
+
+def _homes(asked: Staged, size: int, active: int | None = None) -> tuple[Column, int]:
+    """The shard that keeps a query's beam of this ``size``, and how many it takes for all or the ``active`` queries."""
+    per_shard = max(1, _SHARD_ENTRIES // size)
+    shards = shard_count(asked, per_shard * asked.count // active if active else per_shard)
+    return F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"), shards
 
 
 def _visits(graph: NeighbourGraph, beams: DataFrame, size: int) -> DataFrame:
-    """One row per query and page, with the fresh nodes of its beam that lie there as ``stops``."""
-    shards = F.array_distinct(F.transform("fresh", lambda node: graph.shards.of(node)))
-    visits = beams.select("node", "vector", floor_of(size), "fresh", F.explode(shards).alias("shard"))
-    stops = F.filter("fresh", lambda node: graph.shards.of(node) == F.col("shard"))
-    return visits.withColumn("stops", stops).drop("fresh")
+    """One row per query and page. Its packed ``stops`` are the places there of its fresh nodes and their members."""
+    page_size = graph.shards.size
+    node_type, stop_type = np.min_scalar_type(graph.shards.count * page_size), np.min_scalar_type(page_size)
+    asking, answering = "shard int, home int, centres binary", "shard int, centres binary, sizes binary, members binary"
+    visiting = "node long, vector binary, floor double, shard int, stops binary"
+    request_schema, answer_schema, visit_schema = map(arrow_schema, (asking, answering, visiting))
+
+    def by_page(nodes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        nodes = np.sort(nodes)
+        pages, places = np.divmod(nodes[run_starts(nodes)], page_size)
+        starts, packed = run_starts(pages), places.astype(stop_type).tobytes()
+        bounds = [*(starts * stop_type.itemsize).tolist(), len(packed)]
+        return pages[starts], [packed[start:end] for start, end in pairwise(bounds)]
+
+    def request(own: pa.Table) -> pa.Table:
+        pages, centres = by_page(flat(own["fresh"])[0])
+        return pa.table([pages, [own["shard"][0].as_py()] * len(pages), centres], schema=request_schema)
+
+    def answer(requests: pa.Table, page: pa.Table) -> pa.Table:
+        page, answers = page.sort_by("node").combine_chunks(), []
+        for home, centres in zip(requests["home"].to_pylist(), requests["centres"].to_pylist()):
+            wanted = page.take(np.frombuffer(centres, stop_type))
+            members, bounds = flat(wanted["members"])
+            packed = (ids.astype(node_type).tobytes() for ids in (wanted["node"].to_numpy(), np.diff(bounds), members))
+            answers.append(dict(zip(answer_schema.names, (home, *packed))))
+        return pa.Table.from_pylist(answers, answer_schema)
+
+    def set_out(own: pa.Table, answers: pa.Table) -> pa.Table:
+        packed = (b"".join(answers[name].to_pylist()) for name in ("centres", "sizes", "members"))
+        centres, sizes, everyone = (np.frombuffer(part, node_type) for part in packed)
+        ends, (fresh, bounds), visits = sizes.cumsum().tolist(), flat(own["fresh"]), []
+        members = {centre: everyone[start:end] for centre, start, end in zip(centres.tolist(), [0, *ends], ends)}
+        queries = zip(*[own[name].to_pylist() for name in ("node", "vector", "floor")])
+        for query, opened in zip(queries, np.split(fresh.astype(node_type), bounds[1:-1])):
+            pages, stops = by_page(np.concatenate([opened, *map(members.get, opened.tolist())]))
+            visits.append(record_batch([*([value] * len(pages) for value in query), pages, stops], visit_schema))
+        return pa.Table.from_batches(visits, visit_schema).combine_chunks()
+
+    requests = beams.select("shard", "fresh").groupBy("shard").applyInArrow(request, asking)
+    neighbourhoods = graph.pages.select("shard", "node", "members").dropna(subset="node")
+    answers = requests.groupBy("shard").cogroup(neighbourhoods.groupBy("shard")).applyInArrow(answer, answering)
+    queries = beams.select("shard", "node", "vector", floor_of(size), "fresh")
+    return queries.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(set_out, visiting)
 
 
 def _descend(graph: NeighbourGraph, asked: Staged, beams: DataFrame, visits: DataFrame, size: int) -> DataFrame:
     """Step until every beam is stable. Queries that are done take no part in later steps."""
-    shards, steps = shard_count(asked, _SHARD_ENTRIES // size), []
-    home = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    (home, shards), steps = _homes(asked, size), []
     beams = beams.withColumn("shard", home)
     while not steps or steps[-1].metrics["fresh"]:
         offers = _score_visits(graph, visits.withColumn("home", home), size, asked.count)
         steps.append(accept_offers(beams, offers, size, shards))
         beams = steps[-1].rows.where(F.size("fresh") > 0)
+        # The last few queries take many steps, which should not cost a task for every shard that is done.
+        closer_home, needed = _homes(asked, size, steps[-1].count)
+        if 2 * needed <= shards:
+            home, shards, beams = closer_home, needed, beams.withColumn("shard", closer_home)
         visits = _visits(graph, beams, size)
     return read_together(steps).where(F.size("fresh") == 0)
 
 
 def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int, query_count: int) -> DataFrame:
-    dimensions = graph.dimensions
+    dimensions, stop_type = graph.dimensions, np.min_scalar_type(graph.shards.size)
 
     def compute(visitors: pa.Table, page: pa.Table) -> pa.Table:
         if not len(page) or not len(visitors):
             return pack_offers(*np.empty((4, 0), np.int64))
-        neighbourhoods = page.select(["node", "members"]).drop_null().sort_by("node")
-        named = open_parcels(page.select(["vector_bytes", "parcel"]).drop_null())
-        nodes, vectors = named["node"].copy(), unpacked(named["vector"], dimensions)
-        centres, (everyone, bounds) = neighbourhoods["node"].to_numpy(), flat(neighbourhoods["members"])
-        all_stops, stop_bounds = flat(visitors["stops"])
-        all_stops, own = np.searchsorted(centres, all_stops), np.searchsorted(nodes, centres)
-        members = {at: np.searchsorted(nodes, everyone[bounds[at] : bounds[at + 1]]) for at in np.unique(all_stops)}
-        queries, floors = matrix(visitors["vector"], dimensions), visitors["floor"].to_numpy()
-        offered, scores = [], []
-        for query, floor, (start, end) in zip(queries, floors, pairwise(stop_bounds)):
-            stops = all_stops[start:end]
-            seen = np.unique(np.concatenate([own[stops], *map(members.get, stops)])) if len(stops) else own
-            products = np.einsum("ij,j->i", vectors[seen].astype(np.float64), query)
-            welcome = np.flatnonzero(products >= floor)
-            best = welcome[np.argsort(-products[welcome], kind="stable")[:size]]
-            offered.append(nodes[seen[best]])
-            scores.append(products[best])
-        homes, takers = (np.repeat(visitors[name].to_numpy(), list(map(len, offered))) for name in ("home", "node"))
-        return pack_offers(homes, takers, np.concatenate(offered), np.concatenate(scores))
+        own = open_parcels(page)
+        nodes, vectors = own["node"].copy(), unpacked(own["vector"], dimensions).astype(np.float64)
+        whole, offers = np.arange(len(nodes)), []
+        for some in visitors.to_batches(_VISITS_AT_ONCE):
+            stops = [np.frombuffer(packed, stop_type) if packed else whole for packed in some["stops"].to_pylist()]
+            queries = matrix(some["vector"], dimensions)
+            products = [np.einsum("ij,j->i", vectors.take(seen, 0), query) for seen, query in zip(stops, queries)]
+            floors, counts = some["floor"].to_numpy().copy(), np.array(list(map(len, stops)))
+            for row in np.flatnonzero(counts > size):
+                floors[row] = np.fmax(floors[row], -np.partition(-products[row], size - 1)[size - 1])
+            rows, scores = np.repeat(np.arange(len(some)), counts), np.concatenate(products)
+            welcome = np.flatnonzero(scores >= floors[rows])
+            homes, takers = (some[name].to_numpy()[rows[welcome]] for name in ("home", "node"))
+            offers.append((homes, takers, nodes[np.concatenate(stops)[welcome]], scores[welcome]))
+        return pack_offers(*map(np.concatenate, zip(*offers)))
 
     def meet(visitors: DataFrame, pages: DataFrame, *keys: str) -> DataFrame:
         return visitors.groupBy(*keys).cogroup(pages.groupBy(*keys)).applyInArrow(compute, OFFERS)
 
-    copies, copy = F.col("copies"), F.col("copy")
-    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / _VISITS_PER_COPY).alias("copies"))
-    pages = join_counted(graph.pages, demand, graph.shards.count, "shard")
+    pages = graph.pages.select("shard", "vector_bytes", "parcel").dropna(subset="vector_bytes")
     if query_count <= _VISITS_PER_COPY:
         return meet(visits, pages, "shard")
+    copies, copy, visits = F.col("copies"), F.col("copy"), materialize(visits)
+    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / _VISITS_PER_COPY).alias("copies"))
+    pages = join_counted(pages, demand, graph.shards.count, "shard")
     visits = join_counted(visits, demand, graph.shards.count, "shard")
     visits = visits.withColumn("copy", F.pmod(F.xxhash64("node", "shard"), copies)).drop("copies")
     further = pages.where(copies > 1).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), copies - 1)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +34,10 @@ from kithgraph.llm.neighbour_lists import (
     store_by_shard,
     with_empty_lists,
 )
-from kithgraph.llm.tasks import arrow_schema, places_by_value, record_batch, settle
+from kithgraph.llm.tasks import arrow_schema, places_by_value, places_in_runs, record_batch, run_starts, settle
 from kithgraph.llm.vectors import flat, has_direction
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ordered import OrderedGroups
-from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, materialize, stage
 from kithgraph.plans.union import union_all
 
@@ -50,7 +49,8 @@ _LOCAL_START = 8
 _PAGE_BYTES = 256 << 20
 # Spark moves a parcel of vectors far faster than a row for each. It holds thousands of rows at a time, though.
 _PARCEL_BYTES = 4 << 10
-_PARCELS_AT_ONCE = 1_000
+_PARCELS = "shard int, vector_bytes int, parcel binary"
+_EDGE = np.dtype([("node", np.int64), ("lister", np.int64), ("score", np.float32), ("is_fresh", np.bool_)])
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,8 @@ class Sharding:
 class NeighbourGraph:
     """``ids`` maps every ``vec_id`` to its ``node``, and ``nodes`` has the ``vector`` and ``cell`` of each of those.
 
-    ``lists`` is the graph, and ``pages`` its form for searching, with the exact vectors and stored by shard.
+    ``lists`` is the graph, and ``pages`` its form for searching, stored by shard. They hold each node's
+    neighbourhood and exact vector once, in the node's own shard.
     """
 
     ids: DataFrame
@@ -126,27 +127,25 @@ def build_graph(
     ids = materialize(ids)
     ids = HotKeys.find(ids, "node").join(ids, places, "node").select("vec_id", renumbered)
 
-    def by_shard(rows: DataFrame) -> Staged:
-        return store_by_shard(rows.select(shards.of(F.col("node")), "*").repartition("shard"), shards.count)
+    def by_shard(rows: DataFrame) -> DataFrame:
+        return rows.select(shards.of(F.col("node")), "*").repartition("shard")
 
     def step(lists: Staged, neighbourhoods: DataFrame, introductions: int) -> Staged:
-        stored = by_shard(neighbourhoods.where(F.col("fresh_count") > 0))
-        parcels = _parcels(stored.rows, lists.rows.select("node", floor_of(degree), "vector"))
+        stored = store_by_shard(neighbourhoods.where(F.col("fresh_count") > 0), shards.count)
+        parcels = _parcels(stored.rows, lists.rows.select("shard", "node", floor_of(degree), "vector"), shards.size)
         offers = _introduce(stored.rows, parcels, shards.size, introductions)
         improved = accept_offers(lists.rows, offers, degree, shards.count)
         stored.release()
         lists.release()
         return improved
 
-    unlinked = by_shard(with_empty_lists(_quantize(nodes, dimensions), "float"))
-    graph = step(unlinked, _first_neighbourhoods(nodes, packed.count, degree), degree // 2)
+    unlinked = store_by_shard(by_shard(with_empty_lists(_quantize(nodes, dimensions), "float")), shards.count)
+    graph = step(unlinked, by_shard(_first_neighbourhoods(nodes, packed.count, degree)), degree // 2)
     while (graph.metrics["fresh"] or 0) > tolerance * (graph.metrics["entries"] or 0):
-        graph = step(graph, _neighbourhoods(graph.rows, degree), _INTRODUCTIONS)
+        graph = step(graph, _neighbourhoods(graph.rows, degree, shards.size), _INTRODUCTIONS)
 
-    final = by_shard(_neighbourhoods(graph.rows, degree).drop("fresh_count"))
-    parcels = _parcels(final.rows, nodes.withColumn("floor", F.lit(0.0)))
-    pages = store_by_shard(union_all(final.rows, parcels.repartition("shard")), shards.count)
-    final.release()
+    final = _neighbourhoods(graph.rows, degree, shards.size).drop("fresh_count")
+    pages = store_by_shard(union_all(final, _own_parcels(by_shard(nodes.drop("cell")))), shards.count)
     return NeighbourGraph(ids, nodes, graph, pages.rows, tree, shards, dimensions)
 
 
@@ -183,47 +182,87 @@ def _first_neighbourhoods(nodes: DataFrame, count: int, degree: int) -> DataFram
     return gathered.select("node", "members", F.size("members").alias("fresh_count"))
 
 
-def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
+def _neighbourhoods(lists: DataFrame, degree: int, shard_size: int) -> DataFrame:
     """Each node's ``members``, the fresh ones first: its neighbours, and the nearest ``degree`` that list it."""
-    edges = lists.select(F.col("node").alias("lister"), "fresh", F.inline(F.arrays_zip("neighbours", "scores")))
-    is_fresh = F.array_contains("fresh", F.col("neighbours")).alias("is_fresh")
-    backwards = edges.select(F.col("neighbours").alias("node"), "scores", "lister", is_fresh)
-    listers = (
-        top_per_group(backwards, ["node"], [F.desc("scores"), "lister"], degree)
-        .groupBy("node")
-        .agg(
-            F.collect_list("lister").alias("all"),
-            F.collect_list(F.when(F.col("is_fresh"), F.col("lister"))).alias("new"),
-        )
-    )
-    fresh = F.array_union("fresh", F.coalesce("new", F.array()))
-    members = F.array_union(fresh, F.concat("neighbours", F.coalesce("all", F.array())))
-    both_ways = lists.join(listers, "node", "left")
-    return both_ways.select("node", members.alias("members"), F.size(fresh).alias("fresh_count"))
-
-
-def _parcels(neighbourhoods: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join each ``vector`` and ``floor`` once to the shards that name it, and copy it for them in ``parcel`` rows."""
-    named = neighbourhoods.select("shard", F.explode(F.array_append("members", F.col("node"))).alias("node"))
-    wanted = named.distinct().groupBy("node").agg(F.collect_list("shard").alias("shards"))
-    columns = "shard int, vector_bytes int, parcel binary"
-    schema = arrow_schema(columns)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = np.frombuffer(b"".join(batch["vector"].to_pylist()), np.uint8).reshape(len(batch), -1)
-            entries, (targets, bounds) = np.empty(len(batch), _entry_type(vectors.shape[1])), flat(batch["shards"])
-            entries["node"], entries["floor"], entries["vector"] = batch["node"], batch["floor"], vectors
-            senders, step = np.repeat(np.arange(len(batch)), np.diff(bounds)), 1 + _PARCEL_BYTES // entries.itemsize
-            parcels = (
-                (shard, vectors.shape[1], entries[senders[places[start : start + step]]].tobytes())
-                for shard, places in places_by_value(targets)
-                for start in range(0, len(places), step)
-            )
-            while some := list(islice(parcels, _PARCELS_AT_ONCE)):
-                yield record_batch(zip(*some), schema)
-
-    return wanted.join(nodes.select("node", "floor", "vector"), "node").mapInArrow(post, columns)
+    sent, columns = "shard int, edges binary", "shard int, node long, members array<long>, fresh_count int"
+    sent_schema, schema = arrow_schema(sent), arrow_schema(columns)
+
+    def reverse(own: pa.Table) -> pa.Table:
+        (listed, bounds), (fresh, fresh_bounds) = flat(own["neighbours"]), flat(own["fresh"])
+        rows, fresh_rows = (np.repeat(np.arange(len(own)), np.diff(ends)) for ends in (bounds, fresh_bounds))
+        is_fresh = np.isin(listed * len(own) + rows, fresh * len(own) + fresh_rows, assume_unique=True)
+        edges = np.rec.fromarrays([listed, own["node"].to_numpy()[rows], flat(own["scores"])[0], is_fresh], _EDGE)
+        edges = _nearest_listers(edges, degree)
+        dealt = places_by_value(edges["node"] // shard_size)
+        return pa.table([[shard for shard, _ in dealt], [edges[at].tobytes() for _, at in dealt]], schema=sent_schema)
+
+    def gather(own: pa.Table, received: pa.Table) -> pa.Table:
+        edges = _nearest_listers(np.frombuffer(b"".join(received["edges"].to_pylist()), _EDGE), degree)
+        (listed, bounds), (fresh, fresh_bounds) = flat(own["neighbours"]), flat(own["fresh"])
+        starts, ends = (np.searchsorted(edges["node"], own["node"].to_numpy(), side) for side in ("left", "right"))
+        all_listers, is_fresh, members, fresh_counts = edges["lister"], edges["is_fresh"], [], []
+        for row, (start, end) in enumerate(zip(starts, ends)):
+            listers, own_fresh = all_listers[start:end].tolist(), fresh[fresh_bounds[row] : fresh_bounds[row + 1]]
+            new = dict.fromkeys([*own_fresh.tolist(), *compress(listers, is_fresh[start:end].tolist())])
+            members.append(list(new | dict.fromkeys(listed[bounds[row] : bounds[row + 1]].tolist() + listers)))
+            fresh_counts.append(len(new))
+        return pa.table([own["shard"], own["node"], members, fresh_counts], schema=schema)
+
+    backwards = lists.drop("vector").groupBy("shard").applyInArrow(reverse, sent)
+    forwards = lists.select("shard", "node", "neighbours", "fresh")
+    return forwards.groupBy("shard").cogroup(backwards.groupBy("shard")).applyInArrow(gather, columns)
+
+
+def _nearest_listers(edges: np.ndarray, degree: int) -> np.ndarray:
+    """The best ``degree`` edges into each node, by node and then best first."""
+    ranked = edges.take(np.lexsort((edges["lister"], -edges["score"], edges["node"])))
+    return ranked[places_in_runs(np.diff(run_starts(ranked["node"]), append=len(ranked))) < degree]
+
+
+def _parcels(neighbourhoods: DataFrame, nodes: DataFrame, shard_size: int) -> DataFrame:
+    """Send each ``vector`` and ``floor`` once to the shards that name it, in ``parcel`` rows."""
+    columns = "shard int, asker int, wanted binary"
+    request_schema, schema = arrow_schema(columns), arrow_schema(_PARCELS)
+
+    def request(page: pa.Table) -> pa.Table:
+        named = np.sort(np.concatenate([flat(page["members"])[0], page["node"].to_numpy()]))
+        named = named[run_starts(named)]
+        owners, places = zip(*places_by_value(named // shard_size))
+        askers = [page["shard"][0].as_py()] * len(owners)
+        return pa.table([owners, askers, [named[at].tobytes() for at in places]], schema=request_schema)
+
+    def post(own: pa.Table, requests: pa.Table) -> pa.Table:
+        entries, parcels = _entries(own), []
+        for asker, wanted in zip(requests["asker"].to_pylist(), requests["wanted"].to_pylist()):
+            parcels.append(_wrap(entries.take(np.frombuffer(wanted, np.int64) % shard_size), asker, schema))
+        return pa.Table.from_batches(parcels, schema)
+
+    requests = neighbourhoods.drop("fresh_count").groupBy("shard").applyInArrow(request, columns)
+    return nodes.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(post, _PARCELS)
+
+
+def _own_parcels(nodes: DataFrame) -> DataFrame:
+    """Each ``vector`` in a ``parcel`` for the node's own shard."""
+    schema = arrow_schema(_PARCELS)
+
+    def compute(own: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_wrap(_entries(own), own["shard"][0].as_py(), schema)])
+
+    return nodes.withColumn("floor", F.lit(0.0)).groupBy("shard").applyInArrow(compute, _PARCELS)
+
+
+def _entries(nodes: pa.Table) -> np.ndarray:
+    nodes = nodes.sort_by("node")
+    vectors = np.frombuffer(b"".join(nodes["vector"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+    entries = np.empty(len(nodes), _entry_type(vectors.shape[1]))
+    entries["node"], entries["floor"], entries["vector"] = nodes["node"], nodes["floor"], vectors
+    return entries
+
+
+def _wrap(entries: np.ndarray, shard: int, schema: pa.Schema) -> pa.RecordBatch:
+    step = 1 + _PARCEL_BYTES // entries.itemsize
+    parcels = [entries[start : start + step].tobytes() for start in range(0, len(entries), step)]
+    return record_batch([[shard] * len(parcels), [entries["vector"].shape[1]] * len(parcels), parcels], schema)
 
 
 def _entry_type(vector_bytes: int) -> np.dtype:

@@ -26,6 +26,10 @@ LISTINGS = Table(
 LISTERS = Table("listers", key=_LISTING_KEY, found_by=("friend_id",))
 ROW_COUNTS = Table("row_counts", key="user_id bigint", values="lists_count bigint, listed_by_count bigint")
 SHARED_COUNTS = Table("shared_counts", key="user_a bigint, user_b bigint", values="shared_count bigint")
+# Following an edit through its triples costs about as much as counting over this many listings.
+_LISTINGS_PER_EDIT = 100
+# Fewer edits than this are cheap to follow in a table of any size.
+_FEWEST_EDITS_TO_RECOUNT = 10_000
 
 
 def merge_listing_changes(batch: Batch, friend_changes: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ class StoredSharedCounts(StoredListings):
 
     A pair shares a third user while four listings exist: the two between them, and one from each to the third.
     A batch finds the triples in which an edited listing takes part, and adds or takes off one for each that
-    became complete or incomplete. An edit therefore costs as much as the shorter of two lists.
+    became complete or incomplete. An edit therefore costs as much as the shorter of two lists. A batch that edits
+    a large share of all listings is cheaper to count afresh. Either way only the pairs that changed are written.
     """
 
     tables = (LISTINGS, LISTERS, ROW_COUNTS, SHARED_COUNTS)
@@ -72,18 +77,31 @@ class StoredSharedCounts(StoredListings):
 
     def update(self, batch: Batch, rows: DataFrame) -> None:
         edited = drop_self_loops(merge_listing_changes(batch, rows))
+        edit_count = edited.count()
+        is_large = edit_count >= _FEWEST_EDITS_TO_RECOUNT
+        if is_large and edit_count * _LISTINGS_PER_EDIT >= batch.before.version_count(LISTINGS):
+            self._note_listers(batch, edited.where("present"), edit_count)
+            moved = _recounted(batch)
+        else:
+            moved = self._shifted(batch, edited)
+        self._store_counts(batch, materialize(moved))
+
+    def _note_listers(self, batch: Batch, listings: DataFrame, at_most: int) -> None:
+        added = batch.write(LISTERS, listings, at_most=at_most)
+        one_each = F.stack(F.lit(2), "user_id", F.lit(1), F.lit(0), "friend_id", F.lit(0), F.lit(1))
+        batch.accumulate(ROW_COUNTS, added.select(one_each.alias(*ROW_COUNTS.columns)))
+
+    def _shifted(self, batch: Batch, edited: DataFrame) -> DataFrame:
+        """The pairs whose count moves, found from the triples of the ``edited`` listings."""
         existed = batch.before.lookup(LISTINGS, edited.select(LISTING)).select(*LISTING, F.col("present").alias("was"))
         compared = edited.join(existed, LISTING, "left").fillna(False, ["was"])
         flipped = stage(compared.where(F.col("present") != F.col("was")).select(*LISTING, "was"))
-
-        added = batch.write(LISTERS, flipped.rows.where(~F.col("was")), at_most=flipped.count)
-        one_each = F.stack(F.lit(2), "user_id", F.lit(1), F.lit(0), "friend_id", F.lit(0), F.lit(1))
-        batch.accumulate(ROW_COUNTS, added.select(one_each.alias(*ROW_COUNTS.columns)))
+        self._note_listers(batch, flipped.rows.where(~F.col("was")), flipped.count)
 
         shifts = materialize(_count_shifts(batch, _touched_triples(batch, flipped), flipped.rows))
         stored = batch.lookup(SHARED_COUNTS, shifts.select(PAIR)).withColumnRenamed("shared_count", "count_before")
         moved = shifts.join(stored, PAIR, "left").fillna(0, ["count_before"])
-        self._store_counts(batch, materialize(moved.withColumn("shared_count", F.col("count_before") + F.col("shift"))))
+        return moved.withColumn("shared_count", F.col("count_before") + F.col("shift"))
 
     def _store_counts(self, batch: Batch, moved: DataFrame) -> None:
         """Write the pairs whose ``shared_count`` is no longer their ``count_before``."""
@@ -98,6 +116,12 @@ class StoredSharedCounts(StoredListings):
         return _differences(self.store.state(batch_id).read(SHARED_COUNTS), self.read(SHARED_COUNTS))
 
 
+def _recounted(batch: Batch) -> DataFrame:
+    """The pairs whose count moves, found by intersecting the lists as they are now."""
+    counts = shared_friend_counts(Network(batch.read(LISTINGS).where("present")))
+    return _differences(batch.before.read(SHARED_COUNTS), counts).withColumnRenamed("count_after", "shared_count")
+
+
 def _touched_triples(state: State, flipped: Staged) -> DataFrame:
     """Every pair and ``third`` user that a flipped listing can complete or break, before or after the batch.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from kithgraph.functions.hashing import hash_fraction
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import stage
+from kithgraph.plans.sizing import in_tasks
+from kithgraph.plans.union import union_all
 
 
 def user_embeddings(network: Network, dimensions: int = 32, smoothing_steps: int = 2) -> DataFrame:
@@ -21,18 +23,43 @@ def user_embeddings(network: Network, dimensions: int = 32, smoothing_steps: int
     separate columns until the end, so that the sums are plain map-side aggregates.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
-    start = [(hash_fraction("user_id", seed=axis) - 0.5).alias(name) for axis, name in enumerate(axes)]
-    vectors = stage(_normalized(network.friend_counts.select("*", *start), axes))
-    for _ in range(smoothing_steps):
-        damped = {x: (F.col(x) / F.sqrt("friend_count")).cast("float") for x in axes}
-        weighted = vectors.rows.withColumns(damped)
+    vectors = stage(_first_smoothing(network, axes) if smoothing_steps else _start(network.friend_counts, axes))
+    for _ in range(smoothing_steps - 1):
+        weighted = _damped(vectors.rows, axes)
         passed_on = network.friend_index.expand(weighted).select("friend_id", F.lit(0), *axes)
-        totals = [F.sum(name).alias(name) for name in ("friend_count", *axes)]
-        sums = weighted.union(passed_on).groupBy("user_id").agg(*totals)
-        vectors = vectors.replaced_by(_normalized(sums, axes))
+        vectors = vectors.replaced_by(_normalized(_summed(weighted.union(passed_on), axes), axes))
     return vectors.rows.select("user_id", "friend_count", F.array(*axes).alias("embedding"))
 
 
+def _first_smoothing(network: Network, axes: Sequence[str]) -> DataFrame:
+    """A starting vector follows from its user's id, so only ids are shuffled and vectors are made where they add up."""
+    own = network.friend_counts.withColumn("friend_id", F.col("user_id"))
+    sent = stage(own.unionByName(network.friend_index.expand(network.friend_counts)))
+    marked, is_hot = network.hubs.with_ways(sent.rows, ["friend_id"]), F.col("_ways") > 1
+    own_count = F.when(F.col("user_id") == F.col("friend_id"), F.col("friend_count"))
+
+    def received(rows: DataFrame) -> DataFrame:
+        vectors = _damped(_start(rows, axes), axes).select("friend_id", own_count, *axes)
+        return _summed(vectors.toDF("user_id", "friend_count", *axes), axes)
+
+    ordinary = in_tasks(marked.where(~is_hot), sent.count, "friend_id")
+    groups = [ordinary, marked.where(is_hot)] if network.hubs else [ordinary]
+    return _normalized(union_all(*map(received, groups)), axes)
+
+
+def _start(users: DataFrame, axes: Sequence[str]) -> DataFrame:
+    drawn = [(hash_fraction("user_id", seed=axis) - 0.5).alias(name) for axis, name in enumerate(axes)]
+    return _normalized(users.select("*", *drawn), axes)
+
+
+def _damped(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    return vectors.withColumns({x: (F.col(x) / F.sqrt("friend_count")).cast("float") for x in axes})
+
+
+def _summed(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    return vectors.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in ("friend_count", *axes)])
+
+
 def _normalized(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
     measured = vectors.withColumn("length", F.sqrt(sum(F.col(x) * F.col(x) for x in axes)))
     return measured.withColumns({x: (F.col(x) / F.col("length")).cast("float") for x in axes}).drop("length")

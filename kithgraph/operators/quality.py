@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import LISTING, drop_empty
+from kithgraph.plans.scratch import stage
+from kithgraph.plans.sizing import in_tasks
 
 
 def reconcile_lists(text_edges: DataFrame, table_edges: DataFrame) -> DataFrame:
     """The users whose set of listed ids differs between a text export and the typed table, and by how much."""
     text, table = F.col("in_text"), F.col("in_table")
     tagged = text_edges.select(*LISTING, F.lit(True).alias("from_text"))
-    tagged = tagged.union(table_edges.select(*LISTING, F.lit(False)))
+    entries = stage(drop_empty(tagged.union(table_edges.select(*LISTING, F.lit(False))), "friend_id"))
+    # Hardly any listing repeats within one input file, so grouping before the shuffle would only fill memory.
     return (
-        drop_empty(tagged, "friend_id")
+        in_tasks(entries.rows, entries.count, *LISTING)
         .groupBy(LISTING)
         .agg(F.bool_or("from_text").alias("in_text"), F.bool_or(~F.col("from_text")).alias("in_table"))
         .groupBy("user_id")

@@ -22,6 +22,7 @@ from kithgraph.plans.hot_keys import HotKeys, join_counted, tiled_join
 from kithgraph.plans.ordered import OrderedGroups, join_front_seats
 from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, materialize, stage
+from kithgraph.plans.sizing import in_tasks
 from kithgraph.plans.union import union_all
 from kithgraph.settings import CELEBRITY_FRIENDS
 
@@ -81,20 +82,37 @@ def friend_suggestions(network: Network, k: int = 10, min_shared: int = 3) -> Da
 
 
 def suggestion_candidates(network: Network, k: int, min_shared: int) -> DataFrame:
-    """Pairs with their number of common ``celebrities``: once per ``ordinary`` common friend, and from the clubs."""
+    """Pairs with their number of common ``celebrities``: once per ``ordinary`` common friend, and from the clubs.
+
+    A user is sent the larger ids among the friends of each go-between as one row, and the pairs are spelled out only
+    after that shuffle. So they come in tasks of bounded size, in which they can be grouped where they are.
+    """
     able = with_celebrities(network).where(F.col("friend_count") >= min_shared)
     is_fan = F.size("celebrities") >= min_shared
     users = stage(able.select("user_id", "celebrities"), fans=F.count_if(is_fan))
 
     spokes = to_spokes(network, users.rows, network.friend_counts.where(~is_celebrity(network)))
-    met = pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b"))
-    candidates = met.select(*PAIR, F.size(common_celebrities()).alias("celebrities"), F.lit(1).alias("ordinary"))
-    if not users.metrics["fans"]:
-        return candidates
-    # So many of a user's best matches are sure to hold k who are neither listed nor the user.
-    needs = network.degrees.select("user_id", (F.col("lists_count") + k + 1).alias("need"))
-    fans = stage(users.rows.where(is_fan).join(needs, "user_id"))
-    return candidates.unionByName(_best_by_celebrities(fans, min_shared).withColumn("ordinary", F.lit(0)))
+    load = spokes.agg(F.zeroifnull(F.sum("friend_count"))).first()[0] // 2
+    guests = F.sort_array(F.collect_list(F.struct("user_id", "celebrities"))).alias("guests")
+    tables = in_tasks(spokes, load, "friend_id").groupBy("friend_id").agg(guests)
+    lists = tables.select(F.col("guests.user_id").alias("ids"), F.col("guests.celebrities").alias("known"))
+    seat = F.col("seat")
+    offers = lists.select("ids", "known", F.posexplode("ids").alias("seat", "user_a")).select(
+        "user_a",
+        F.get("known", seat).alias("celebrities_a"),
+        *[F.slice(name, seat + 2, F.size("ids")).alias(name) for name in ("ids", "known")],
+        F.lit(None).cast("int").alias("celebrities"),
+    )
+    if users.metrics["fans"]:
+        # So many of a user's best matches are sure to hold k who are neither listed nor the user.
+        needs = network.degrees.select("user_id", (F.col("lists_count") + k + 1).alias("need"))
+        fans = stage(users.rows.where(is_fan).join(needs, "user_id"), matches=F.sum("need"))
+        from_clubs = _best_by_celebrities(fans, min_shared).withColumn("ids", F.array("user_b")).drop("user_b")
+        offers, load = union_all(offers, from_clubs), load + fans.metrics["matches"]
+    met = in_tasks(offers, load, "user_a").select("*", F.posexplode("ids").alias("seat", "user_b"))
+    celebrities = F.coalesce("celebrities", F.size(common_celebrities())).alias("celebrities")
+    ordinary = F.col("celebrities").isNull().cast("int").alias("ordinary")
+    return met.withColumn("celebrities_b", F.get("known", seat)).select(*PAIR, celebrities, ordinary)
 
 
 def _seat(rows: Staged, group: str, *order: str) -> DataFrame:

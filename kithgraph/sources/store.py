@@ -108,6 +108,10 @@ class State:
         """All rows of a table."""
         return _visible(table, self._latest(table))
 
+    def version_count(self, table: Table) -> int:
+        """How many rows are stored, replaced and removed ones included. Only the files' footers are read."""
+        return self._scan(table, self._parts(table)).count()
+
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted``, which has the bucket key and perhaps more of the key."""
         return self._matching(table, _stage_with_range(wanted.distinct(), wanted.columns[0]), wanted.columns)

@@ -62,6 +62,16 @@ def test_a_search_moves_no_page_and_leaves_no_table_in_the_catalog(spark, graph)
     assert not [found for found in spark.catalog.listTables() if not found.isTemporary]
 
 
+def test_pages_hold_each_vector_once_in_its_own_shard(graph):
+    parcels = graph.pages.dropna(subset="parcel").toArrow()
+    held = [
+        (node, shard)
+        for row, shard in enumerate(parcels["shard"].to_pylist())
+        for node in nn_descent.open_parcels(parcels.slice(row, 1))["node"].tolist()
+    ]
+    assert sorted(held) == [(node, node // graph.shards.size) for node in range(len(VECTORS))]
+
+
 def test_crowded_pages_are_copied_without_changing_the_result(spark, graph, monkeypatch):
     asked = table(spark, EMBEDDINGS, enumerate(VECTORS[:40].tolist()))
     expected = rows(search(graph, asked, k=5, beam=8, min_recall=0).neighbours)
