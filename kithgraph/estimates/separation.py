@@ -6,13 +6,15 @@ friends gives the one for the next distance, so all users are searched from at o
 Sketches fill up as soon as a hub is in reach, and would then be sent at full size along every friendship. So users
 are first put into *layers* by their distance from the best-connected one. Two users whose layers add up to at most a
 distance are within it, and such pairs are counted exactly from the sizes of the layers. Sketches are kept per layer,
-and only for the remaining pairs (as in pruned landmark labeling; Akiba et al., SIGMOD 2013).
+and only for the remaining pairs (as in pruned landmark labeling; Akiba et al., SIGMOD 2013). Only those pairs carry
+an error, so where they are a small share of all, far smaller sketches keep the total within the same bound.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,12 @@ from kithgraph.plans.scratch import materialize, stage
 from kithgraph.plans.sizing import in_tasks
 from kithgraph.plans.union import union_all
 
+# Sketches of this precision are tried first, unless the network has so few links that a second pass would cost more.
+_SMALL_PRECISION = 5
+_FEWEST_LINKS_TO_TRY = 100_000
+# In judging them, the sketched pairs are taken to be this many standard errors more than their estimate.
+_MARGIN = 3
+
 
 def separation_curve(network: Network, max_distance: int = 6, precision: int = 11, seed: int = 0) -> DataFrame:
     """For each ``distance`` from 1, a ``pair_estimate`` of the pairs of users at most that many friendships apart.
@@ -39,7 +47,7 @@ def separation_curve(network: Network, max_distance: int = 6, precision: int = 1
     return points.select((F.col("step") + 1).alias("distance"), "pair_estimate")
 
 
-def _pairs_within_reach(network: Network, max_distance: int, precision: int, seed: int) -> Iterator[int]:
+def _pairs_within_reach(network: Network, max_distance: int, precision: int, seed: int) -> list[int]:
     """The estimate for two steps, three steps, and so on up to ``max_distance``."""
     hubs, depth, layer, link_count = network.hubs, F.col("depth"), F.col("layer"), 2 * network.friendship_count
     depths = separation(network, best_connected_user(network), max_distance).select("user_id", "distance")
@@ -56,13 +64,30 @@ def _pairs_within_reach(network: Network, max_distance: int, precision: int, see
         groups = [in_tasks(marked.where(~is_hot), link_count, "user_id"), *([marked.where(is_hot)] if hubs else [])]
         return union_all(*[some.groupBy("user_id", depth, layer).agg(sketch.alias("sketch")) for some in groups])
 
-    with_self = links.union(links.select("user_id", depth).distinct().select("user_id", "user_id", depth, depth))
-    balls = stage(merged(with_self, F.hll_sketch_agg(F.xxhash64("friend_id", F.lit(seed)), precision)))
-    for distance in range(2, max_distance + 1):
-        # A user's own ball lies within those of their friends.
-        passed_on = hubs.attach(links.drop("layer"), balls.rows.drop("depth"), "friend_id")
-        others = F.zeroifnull(F.sum(F.hll_sketch_estimate("sketch") - (depth == layer).cast("int")))
-        grown = merged(passed_on.where(depth + layer > distance), F.hll_union_agg("sketch"))
-        balls = balls.replaced_by(grown, others=others)
-        through_hub = sum(m * (n - (a == b)) for a, m in sizes for b, n in sizes if a + b <= distance)
-        yield (through_hub + balls.metrics["others"]) // 2
+    def sweep(bits: int) -> Iterator[tuple[int, int]]:
+        """For each distance, the ordered pairs that are counted exactly, and the estimate of all others."""
+        with_self = links.union(links.select("user_id", depth).distinct().select("user_id", "user_id", depth, depth))
+        balls = stage(merged(with_self, F.hll_sketch_agg(F.xxhash64("friend_id", F.lit(seed)), bits)))
+        for distance in range(2, max_distance + 1):
+            # A user's own ball lies within those of their friends, who are at most one layer deeper.
+            wanted = balls.rows.where(depth + 1 + layer > distance).drop("depth")
+            passed_on = hubs.attach(links.drop("layer"), wanted, "friend_id")
+            others = F.zeroifnull(F.sum(F.hll_sketch_estimate("sketch") - (depth == layer).cast("int")))
+            grown = merged(passed_on.where(depth + layer > distance), F.hll_union_agg("sketch"))
+            balls = balls.replaced_by(grown, others=others)
+            through_hub = sum(m * (n - (a == b)) for a, m in sizes for b, n in sizes if a + b <= distance)
+            yield through_hub, balls.metrics["others"]
+
+    counts = []
+    if precision > _SMALL_PRECISION and link_count >= _FEWEST_LINKS_TO_TRY:
+        counts = list(takewhile(lambda count: _is_precise_enough(*count, precision), sweep(_SMALL_PRECISION)))
+    if len(counts) < max_distance - 1:
+        counts = list(sweep(precision))
+    return [(exact + sketched) // 2 for exact, sketched in counts]
+
+
+def _is_precise_enough(exact: int, sketched: int, precision: int) -> bool:
+    """Whether small sketches of the ``sketched`` pairs err no more than those of ``precision`` may on all pairs."""
+    error, allowed = (1.04 / math.sqrt(2**bits) for bits in (_SMALL_PRECISION, precision))
+    at_most = sketched * (1 + _MARGIN * error)
+    return error * at_most <= allowed * (exact + at_most)
