@@ -8,6 +8,7 @@ best. That gives the same suggestions as scoring every pair. For training, such
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
@@ -16,20 +17,14 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import period_number
 from kithgraph.maintenance.changes import friend_adds
-from kithgraph.models.fans import closest_fans, draw_fan_pairs
+from kithgraph.models.desks import meet_at_desks, seat_at_desks
+from kithgraph.models.fans import draw_fan_pairs, fan_matches
 from kithgraph.models.features import age_likeness, profile_traits, same
 from kithgraph.models.training import fit_classifier, with_probability
-from kithgraph.operators.edges import (
-    LISTING,
-    PAIR,
-    drop_self_loops,
-    listed_others,
-    ordered_pair,
-    select_users,
-    tie_sides,
-)
+from kithgraph.operators.edges import LISTING, PAIR, drop_self_loops, listed_others
 from kithgraph.operators.network import Network
 from kithgraph.operators.suggestions import common_celebrities, is_celebrity, pair_up, to_spokes, with_celebrities
+from kithgraph.plans.hot_keys import join_counted
 from kithgraph.plans.ordered import OrderedGroups, join_front_seats
 from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, materialize, stage
@@ -68,12 +63,11 @@ def recommend_friends(
 
     A user who is close to nobody new is offered the most listed users whom they don't list yet, with score 0.
     """
-    pairs = candidate_features(network, profiles, k, min_list_size)
-    scored = with_probability(model, pairs, "score").select(*PAIR, "score").join(network.ties, PAIR, "left")
-    unlisted = tie_sides(scored).where(~F.col("lists").eqNullSafe(True))
-    users = network.degrees.where(F.col("lists_count") >= min_list_size).select("user_id", "lists_count")
-    suggested = materialize(_best(unlisted, k).join(users, "user_id", "left_semi"))
+    scored = with_probability(model, candidate_features(network, profiles, k, min_list_size, model), "score")
+    leading = top_per_group(scored.select("desk", *PAIR, "score"), ["desk", "user_a"], [F.desc("score"), "user_b"], k)
+    suggested = materialize(_best(leading.withColumnsRenamed(dict(zip(PAIR, LISTING))), k))
 
+    users = network.degrees.where(F.col("lists_count") >= min_list_size).select("user_id", "lists_count")
     lonely = users.join(suggested.where(F.col("position") == 1), "user_id", "left_anti")
     popularity = network.degrees.select("user_id", -F.col("listed_by_count")).toDF("friend_id", "fewer")
     most_listed = OrderedGroups.whole(popularity, ["fewer", "friend_id"]).numbered("seat").rows
@@ -99,24 +93,38 @@ def _in_last_days(edges: DataFrame, share: float, enough: int) -> Column:
     return (day >= F.lit(first_day)).eqNullSafe(True)
 
 
-def candidate_features(network: Network, profiles: DataFrame, k: int = 10, min_list_size: int = 3) -> DataFrame:
-    """The `SUGGESTION_FEATURES` of the candidate pairs, which are the same from both sides. Each pair comes once.
+def candidate_features(
+    network: Network, profiles: DataFrame, k: int = 10, min_list_size: int = 3, model: PipelineModel | None = None
+) -> DataFrame:
+    """The `SUGGESTION_FEATURES` of each ``user_a`` and their unlisted candidates ``user_b``, with their ``desk``.
 
     For each user who lists at least ``min_list_size`` others, they include the ``k`` best unlisted users with a
-    common friend, under any model from `train_recommender`.
+    common friend: under the given ``model``, or else under any from `train_recommender`. Each candidate comes once.
     """
-    users = _described_users(network, profiles)
-    spokes = to_spokes(network, users.rows, network.friend_counts.where(~is_celebrity(network)))
-    met = pair_up(spokes, spokes).where(F.col("user_a") < F.col("user_b"))
-    if users.metrics["fans"]:
-        # So many of a user's best matches are sure to hold k who are neither listed nor the user.
-        need = F.when(F.col("lists_count") >= min_list_size, F.col("lists_count") + k + 1).otherwise(0)
-        needs = network.degrees.select("user_id", need.alias("need"))
-        closest = closest_fans(stage(users.rows.where(_is_fan()).join(needs, "user_id")))
-        others = closest.where(F.col("user_a") != F.col("user_b"))
-        # The evidence is the same from both sides, so only the ids need to be put in order.
-        met = union_all(met, others.select(*ordered_pair(*PAIR), *others.drop(*PAIR).columns))
-    return _evidence(met).select(*PAIR, *_features())
+
+    def scored(fan_pairs: DataFrame) -> DataFrame:
+        described = _as_fans_only(fan_pairs).select(*fan_pairs.columns, *_features())
+        return with_probability(model, described, "score")
+
+    # So many of a user's best matches are sure to hold k who are neither listed nor the user.
+    need = F.when(F.col("lists_count") >= min_list_size, F.col("lists_count") + k + 1).otherwise(0)
+    users = _described_users(network, profiles).join(network.degrees.select("user_id", need.alias("need")), "user_id")
+    seated, matches = seat_at_desks(network, users, fans=F.count_if(_is_fan())), []
+    traits = ["celebrities", "fan_counts", "city", "born"]
+    described = seated.rows.drop("load").withColumn("traits", F.struct(*traits))
+    kinds = stage(described.select("traits").distinct().withColumn("kind", F.monotonically_increasing_id()))
+    users = materialize(join_counted(described, kinds.rows, kinds.count, "traits").drop("traits"))
+    if seated.metrics["fans"]:
+        matches = fan_matches(stage(users.where(_is_fan())), scored if model else None)
+
+    by_pair = meet_at_desks(network, seated, users, matches).groupBy("desk", *PAIR)
+    pairs = by_pair.agg(*_ordinary_evidence(), *[F.max(name).alias(name) for name in ("kind_a", "kind_b", "barred")])
+    pairs = pairs.where(~F.col("barred"))
+    for side in ("_a", "_b"):
+        named = kinds.rows.select("kind", "traits.*").toDF(*[name + side for name in ("kind", *traits)])
+        pairs = join_counted(pairs, named, kinds.count, "kind" + side)
+    unlisted = pairs.where(~F.array_contains("celebrities_a", F.col("user_b")))
+    return unlisted.withColumns(_fan_evidence()).select("desk", *PAIR, *_features())
 
 
 def training_examples(past: Network, profiles: DataFrame, recent: DataFrame, fan_draws: int) -> DataFrame:
@@ -126,27 +134,34 @@ def training_examples(past: Network, profiles: DataFrame, recent: DataFrame, fan
     or an ordinary common friend all come one by one. The others are sampled: for each user with recent listings
     and each of their celebrities, at most twice ``fan_draws`` rows.
     """
-    users, askers = _described_users(past, profiles), recent.select("user_id").distinct()
+    users = stage(_described_users(past, profiles), fans=F.count_if(_is_fan()))
+    askers = stage(recent.select("user_id").distinct())
+
+    def of_askers(rows: DataFrame) -> DataFrame:
+        return join_counted(rows, askers.rows, askers.count, "user_id", "left_semi")
+
     spokes = to_spokes(past, users.rows, past.friend_counts.where(~is_celebrity(past)))
-    barred = select_users(past.listings, askers, past.hubs).union(askers.select("user_id", "user_id"))
+    barred = of_askers(past.listings).union(askers.rows.select("user_id", "user_id"))
     named = union_all(recent.withColumn("added", F.lit(True)), barred.withColumn("barred", F.lit(True)))
     named = past.hubs.attach_to_pair(named.withColumnsRenamed(dict(zip(LISTING, PAIR))), users.rows)
-    met = union_all(pair_up(select_users(spokes, askers, past.hubs), spokes), named)
+    met = union_all(pair_up(of_askers(spokes), spokes), named)
     single = _evidence(met, (F.count("added") > 0).alias("label"), (F.count("barred") > 0).alias("barred"))
     single = materialize(single.where(F.col("ordinary_count") + F.col("celebrity_count") > 0))
     examples = single.where(~F.col("barred")).select(*_features(), "label", F.lit(1.0).alias("pairs"))
     if not users.metrics["fans"]:
         return examples
-    fans = users.rows.where(_is_fan()).join(askers.withColumn("asks", F.lit(True)), "user_id", "left")
-    drawn = draw_fan_pairs(fans, fan_draws).join(single, PAIR, "left_anti")
-    drawn = drawn.withColumns({"ordinary_weight": F.lit(0), "ordinary_count": F.lit(0), **_fan_evidence()})
+    fans = users.rows.where(_is_fan()).join(askers.rows.withColumn("asks", F.lit(True)), "user_id", "left")
+    drawn = _as_fans_only(draw_fan_pairs(fans, fan_draws).join(single, PAIR, "left_anti"))
     return examples.unionByName(drawn.select(*_features(), F.lit(False).alias("label"), "pairs"))
 
 
-def _described_users(network: Network, profiles: DataFrame) -> Staged:
+def _described_users(network: Network, profiles: DataFrame) -> DataFrame:
     traits = profile_traits(profiles).drop("state")
-    users = with_celebrities(network).drop("friend_count").join(traits, "user_id", "left")
-    return stage(users, fans=F.count_if(_is_fan()))
+    return with_celebrities(network).drop("friend_count").join(traits, "user_id", "left")
+
+
+def _as_fans_only(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({"ordinary_weight": F.lit(0), "ordinary_count": F.lit(0), **_fan_evidence()})
 
 
 def _is_fan() -> Column:
@@ -154,13 +169,15 @@ def _is_fan() -> Column:
 
 
 def _evidence(met: DataFrame, *others: Column) -> DataFrame:
-    """Sum up the meetings of each pair. Only those at an ordinary go-between have a ``friend_count``."""
-    return met.groupBy(PAIR).agg(
-        F.zeroifnull(F.sum(_weight(F.col("friend_count")))).alias("ordinary_weight"),
-        F.count("friend_count").alias("ordinary_count"),
-        *[F.max(value).alias(name) for name, value in _fan_evidence().items()],
-        *others,
-    )
+    """Sum up the meetings of each pair."""
+    of_fans = [F.max(value).alias(name) for name, value in _fan_evidence().items()]
+    return met.groupBy(PAIR).agg(*_ordinary_evidence(), *of_fans, *others)
+
+
+def _ordinary_evidence() -> list[Column]:
+    """Only the meetings at an ordinary go-between have a ``friend_count``."""
+    weight = F.zeroifnull(F.sum(_weight(F.col("friend_count"))))
+    return [weight.alias("ordinary_weight"), F.count("friend_count").alias("ordinary_count")]
 
 
 def _fan_evidence() -> dict[str, Column]:
