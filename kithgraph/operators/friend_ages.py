@@ -13,6 +13,7 @@ from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import known_ages, project_profiles, with_age
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ordered import OrderedGroups
+from kithgraph.plans.scratch import materialize
 
 SUMMARY_FIELDS = ("first_name", "age", "address", "city", "state")
 
@@ -44,6 +45,8 @@ def average_friend_age(
         raise ValueError(f"missing must be 'skip' or 'carry', not {missing!r}")
     entries = attach_friend_ages(network.entries, profiles, as_of, network.hubs)
     if missing == "carry":
+        # The lists of hubs are read apart from the others, which would join all entries to their ages twice.
+        entries = materialize(entries) if network.hubs else entries
         entries = carry_forward_age(entries, network.hubs).withColumn("friend_age", F.col("carried_age"))
     return entries.groupBy("user_id").agg(F.avg("friend_age").alias("avg_friend_age"))
 

@@ -83,8 +83,9 @@ class Overlap:
         """`lists` sorted by an expression over the pair. The pieces go straight to their range, in one shuffle.
 
         They are stored first, because sampling the range bounds would otherwise intersect all lists a second time.
+        The sort key is worked out on both sides of the shuffle, since it can be larger than a piece.
         """
-        ranged = Overlap(materialize(self.pieces).withColumn("_order", order).repartitionByRange("_order"))
+        ranged = Overlap(materialize(self.pieces).repartitionByRange(order).withColumn("_order", order))
         return ranged.lists().sortWithinPartitions("_order").drop("_order")
 
     def ids(self, name: str = "friend_id") -> DataFrame:
