@@ -8,12 +8,12 @@ brings nothing better. The pages stay where they are stored, and hold every vect
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.neighbour_lists import (
@@ -24,11 +24,12 @@ from kithgraph.llm.neighbour_lists import (
     pack_offers,
     pack_vectors,
     shard_count,
+    store_by_shard,
     unpacked,
     with_empty_lists,
 )
 from kithgraph.llm.nn_descent import NeighbourGraph, cells_of, distinct_vectors, open_parcels
-from kithgraph.llm.tasks import arrow_schema, record_batch, run_starts
+from kithgraph.llm.tasks import arrow_schema, places_in_runs, record_batch, run_starts
 from kithgraph.llm.vectors import flat
 from kithgraph.plans.hot_keys import HotKeys, join_counted
 from kithgraph.plans.ordered import OrderedGroups
@@ -44,6 +45,8 @@ _SHARD_ENTRIES = 25_000
 _VISITS_AT_ONCE = 256
 # A wider beam gets its floor from the neighbourhoods of its best nodes: one for so many of its entries.
 _ENTRIES_PER_SCOUT = 16
+# A stored row holds the packed neighbourhoods of so many nodes.
+_NODES_PER_ROW = 16
 # Each restart multiplies the number of pages that have been scored whole by this.
 _RESTART_GROWTH = 4
 
@@ -76,7 +79,7 @@ def search(
     gets fewer than ``k`` rows if there are fewer candidates.
 
     Recall is measured against brute force for a sample of at most ``audited_queries``. While it is below
-    ``min_recall`` and still rising, all queries search on with a beam of twice the size. If it stalls, the
+    ``min_recall`` and still rising, all queries search on with a beam of two or four times the size. If it stalls, the
     graph has parts that no edge leads to, so the queries restart from ever more pages. That ends with the
     recall reached, at the latest when every page has been scored and the result is exact.
     """
@@ -87,11 +90,11 @@ def search(
     wanted = k + exclude_own_id
     truth = _exact_neighbours(graph, asked.rows.orderBy(F.xxhash64("node")).limit(audited_queries), wanted)
 
-    beam = max(beam, wanted)
+    graph, beam = _with_packed_members(graph), max(beam, wanted)
     beams = _descend(graph, asked, with_empty_lists(asked.rows, "double"), _entry_visits(graph, asked), beam)
     recall, before = _recall(beams, truth), -1.0
     while before < recall < min_recall:
-        beam *= 2
+        beam *= _widening(recall, min_recall)
         beams = _descend(graph, asked, beams, _revisits(graph, asked, beams, beam), beam)
         recall, before = _recall(beams, truth), recall
     pages = range(0)
@@ -102,6 +105,34 @@ def search(
     return SearchResult(_ranked_ids(graph, beams, askers, asked.count, k, exclude_own_id), recall, beam, bool(pages))
 
 
+def _widening(recall: float, min_recall: float) -> int:
+    """Twice the beam misses about as much as two independent searches or more. If that is too much, it is skipped."""
+    return 2 if (1 - recall) ** 2 <= 1 - min_recall else 4
+
+
+def _node_type(graph: NeighbourGraph) -> np.dtype:
+    return np.min_scalar_type(graph.shards.count * graph.shards.size)
+
+
+def _with_packed_members(graph: NeighbourGraph) -> NeighbourGraph:
+    """Every step reads all pages, so the ``members`` of a run of nodes become one row of bytes, cut by ``sizes``."""
+    node_type, columns = _node_type(graph), "shard int, node long, sizes binary, members binary"
+    schema = arrow_schema(columns)
+
+    def pack(page: pa.Table) -> pa.Table:
+        runs = []
+        for run in page.sort_by("node").to_batches(_NODES_PER_ROW):
+            members, bounds = flat(run["members"])
+            packed = (numbers.astype(node_type).tobytes() for numbers in (np.diff(bounds), members))
+            runs.append(dict(zip(schema.names, (run["shard"][0].as_py(), run["node"][0].as_py(), *packed))))
+        return pa.Table.from_pylist(runs, schema)
+
+    neighbourhoods = graph.pages.select("shard", "node", "members").dropna(subset="node")
+    parcels = graph.pages.select("shard", "vector_bytes", "parcel").dropna(subset="vector_bytes")
+    pages = union_all(neighbourhoods.groupBy("shard").applyInArrow(pack, columns), parcels)
+    return replace(graph, pages=store_by_shard(pages, graph.shards.count).rows)
+
+
 def _ranked_ids(
     graph: NeighbourGraph, beams: DataFrame, askers: DataFrame, beam_count: int, k: int, exclude_own_id: bool
 ) -> DataFrame:
@@ -160,7 +191,7 @@ def _homes(asked: Staged, size: int, active: int | None = None) -> tuple[Column,
 def _visits(graph: NeighbourGraph, beams: DataFrame, size: int) -> DataFrame:
     """One row per query and page. Its packed ``stops`` are the places there of its fresh nodes and their members."""
     page_size = graph.shards.size
-    node_type, stop_type = np.min_scalar_type(graph.shards.count * page_size), np.min_scalar_type(page_size)
+    node_type, stop_type = _node_type(graph), np.min_scalar_type(page_size)
     asking, answering = "shard int, home int, centres binary", "shard int, centres binary, sizes binary, members binary"
     visiting = "node long, vector binary, floor double, shard int, stops binary"
     request_schema, answer_schema, visit_schema = map(arrow_schema, (asking, answering, visiting))
@@ -177,11 +208,16 @@ def _visits(graph: NeighbourGraph, beams: DataFrame, size: int) -> DataFrame:
         return pa.table([pages, [own["shard"][0].as_py()] * len(pages), centres], schema=request_schema)
 
     def answer(requests: pa.Table, page: pa.Table) -> pa.Table:
-        page, answers = page.sort_by("node").combine_chunks(), []
+        if not len(page):
+            return answer_schema.empty_table()
+        page, answers = page.sort_by("node"), []
+        sizes, members = (np.frombuffer(b"".join(page[name].to_pylist()), node_type) for name in ("sizes", "members"))
+        sizes, first = sizes.astype(np.int64), page["node"][0].as_py()
+        starts = sizes.cumsum() - sizes
         for home, centres in zip(requests["home"].to_pylist(), requests["centres"].to_pylist()):
-            wanted = page.take(np.frombuffer(centres, stop_type))
-            members, bounds = flat(wanted["members"])
-            packed = (ids.astype(node_type).tobytes() for ids in (wanted["node"].to_numpy(), np.diff(bounds), members))
+            wanted = np.frombuffer(centres, stop_type).astype(np.int64)
+            theirs = members[np.repeat(starts[wanted], sizes[wanted]) + places_in_runs(sizes[wanted])]
+            packed = (ids.astype(node_type).tobytes() for ids in (first + wanted, sizes[wanted], theirs))
             answers.append(dict(zip(answer_schema.names, (home, *packed))))
         return pa.Table.from_pylist(answers, answer_schema)
 
@@ -192,12 +228,13 @@ def _visits(graph: NeighbourGraph, beams: DataFrame, size: int) -> DataFrame:
         members = {centre: everyone[start:end] for centre, start, end in zip(centres.tolist(), [0, *ends], ends)}
         queries = zip(*[own[name].to_pylist() for name in ("node", "vector", "floor")])
         for query, opened in zip(queries, np.split(fresh.astype(node_type), bounds[1:-1])):
-            pages, stops = by_page(np.concatenate([opened, *map(members.get, opened.tolist())]))
+            around = [members[centre] for centre in opened.tolist() if centre in members]
+            pages, stops = by_page(np.concatenate([opened, *around]))
             visits.append(record_batch([*([value] * len(pages) for value in query), pages, stops], visit_schema))
         return pa.Table.from_batches(visits, visit_schema).combine_chunks()
 
     requests = beams.select("shard", "fresh").groupBy("shard").applyInArrow(request, asking)
-    neighbourhoods = graph.pages.select("shard", "node", "members").dropna(subset="node")
+    neighbourhoods = graph.pages.select("shard", "node", "sizes", "members").dropna(subset="node")
     answers = requests.groupBy("shard").cogroup(neighbourhoods.groupBy("shard")).applyInArrow(answer, answering)
     queries = beams.select("shard", "node", "vector", floor_of(size), "fresh")
     return queries.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(set_out, visiting)
@@ -219,6 +256,26 @@ def _descend(graph: NeighbourGraph, asked: Staged, beams: DataFrame, visits: Dat
     return read_together(steps).where(F.size("fresh") == 0)
 
 
+class _Screen:
+    """Rules out in single precision the products that fall short of a floor by more than its rounding error."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._exponent = np.frexp(np.abs(vectors).max())[1]
+        self._vectors = np.ldexp(vectors, -self._exponent).astype(np.float32)
+        self._error = (vectors.shape[1] + 4) * np.finfo(np.float32).eps * np.linalg.norm(self._vectors, axis=1).max()
+
+    def passing(self, stops: list[np.ndarray], queries: np.ndarray, floors: np.ndarray) -> list[np.ndarray]:
+        """For each query, those of its ``stops`` that may reach its floor."""
+        exponents = np.frexp(np.abs(queries).max(axis=1))[1]
+        scaled, shifts = np.ldexp(queries, -exponents[:, None]), exponents + self._exponent
+        # Near the ends of its range, double precision itself rounds by more than that.
+        floors = np.where(np.abs(shifts) < np.finfo(float).maxexp // 2, floors, -np.inf)
+        with np.errstate(over="ignore"):
+            bars = (np.ldexp(floors, -shifts) - self._error * np.linalg.norm(scaled, axis=1)).astype(np.float32)
+        visits = zip(stops, scaled.astype(np.float32), bars)
+        return [seen[self._vectors.take(seen, 0).dot(query) >= bar] for seen, query, bar in visits]
+
+
 def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int, query_count: int) -> DataFrame:
     dimensions, stop_type = graph.dimensions, np.min_scalar_type(graph.shards.size)
 
@@ -227,10 +284,11 @@ def _score_visits(graph: NeighbourGraph, visits: DataFrame, size: int, query_cou
             return pack_offers(*np.empty((4, 0), np.int64))
         own = open_parcels(page)
         nodes, vectors = own["node"].copy(), unpacked(own["vector"], dimensions).astype(np.float64)
-        whole, offers = np.arange(len(nodes)), []
+        whole, screen, offers = np.arange(len(nodes)), _Screen(vectors), []
         for some in visitors.to_batches(_VISITS_AT_ONCE):
             stops = [np.frombuffer(packed, stop_type) if packed else whole for packed in some["stops"].to_pylist()]
             queries = matrix(some["vector"], dimensions)
+            stops = screen.passing(stops, queries, some["floor"].to_numpy())
             products = [np.einsum("ij,j->i", vectors.take(seen, 0), query) for seen, query in zip(stops, queries)]
             floors, counts = some["floor"].to_numpy().copy(), np.array(list(map(len, stops)))
             for row in np.flatnonzero(counts > size):
