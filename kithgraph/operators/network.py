@@ -60,6 +60,10 @@ class Network:
         """Who lists whom, per unordered pair. This one shuffle removes repeats and finds what is returned."""
         return self._ties.rows
 
+    @property
+    def tie_count(self) -> int:
+        return self._ties.count
+
     @property
     def listings(self) -> DataFrame:
         """The distinct ``user_id``, ``friend_id``, self-listings included."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.graph.shared_counts import count_in_triangles
 from kithgraph.operators.edges import LISTING, PAIR, canonical_pairs, requested_users
 from kithgraph.operators.list_index import ListIndex, Overlap, intersect_friends
 from kithgraph.operators.network import Network
@@ -15,6 +16,7 @@ from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ranking import top_k, top_per_group
 from kithgraph.plans.scratch import stage
 from kithgraph.settings import BROADCAST_ROWS
+from kithgraph.settings import TASK_ROWS
 
 
 def reciprocal_pairs(network: Network) -> DataFrame:
@@ -44,7 +46,12 @@ def with_shared_friends(network: Network, pairs: DataFrame, k: int) -> DataFrame
 
 
 def shared_friend_counts(network: Network) -> DataFrame:
-    """Like `shared_friends`, but with only the ``shared_count``, which is much less to shuffle."""
+    """Like `shared_friends`, but with only the ``shared_count``, which is much less to shuffle.
+
+    A network that fills more than one task is counted by its triangles, which takes more steps but far less work.
+    """
+    if network.tie_count > TASK_ROWS.get(network.spark) and dict(network.ties.dtypes)["user_a"] == "bigint":
+        return count_in_triangles(network.ties, network.tie_count)
     return _shared_by_friends(network).counts()
 
 
