@@ -69,10 +69,11 @@ class StoredSharedCounts(StoredListings):
     tables = (LISTINGS, LISTERS, ROW_COUNTS, SHARED_COUNTS)
 
     def _load(self, batch: Batch, edges: DataFrame) -> None:
-        super()._load(batch, edges)
         network = Network(edges)
-        batch.write(LISTERS, network.links)
-        batch.write(ROW_COUNTS, network.degrees)
+        listing_count = network.tie_count + network.friendship_count
+        batch.write(LISTINGS, as_starting_state(network.listings), at_most=listing_count)
+        batch.write(LISTERS, network.links, at_most=listing_count)
+        batch.write(ROW_COUNTS, network.degrees, at_most=network.degrees.count())
         self._store_counts(batch, materialize(shared_friend_counts(network).withColumn("count_before", F.lit(0))))
 
     def update(self, batch: Batch, rows: DataFrame) -> None:

@@ -21,3 +21,11 @@ def test_a_small_batch_carries_on_from_a_large_one_that_was_counted_afresh(spark
     counts.apply(friend_changes(spark, [(21, 2, 3, "remove", 21)]), 1)
     assert rows(counts.result()) == [(0, 1, 2), (0, 2, 1), (0, 3, 2), (1, 2, 1), (1, 3, 2), (8, 9, 1)]
     assert [batch.batch_id for batch in walked] == [1]
+
+
+def test_starting_listings_go_to_their_buckets_without_a_copy_in_between(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("kithgraph.sources.store.stage")
+    counts = listings.StoredSharedCounts(spark, str(tmp_path))
+    counts.initialize(edges_of(spark, {1: [1, 2, 2, 3, None], 2: [1, 3]}))
+    assert rows(counts.read(listings.LISTINGS), "user_id", "friend_id") == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 3)]
+    assert rows(counts.result()) == [(1, 2, 1)]
