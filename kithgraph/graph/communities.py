@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import id_fractions
-from kithgraph.graph.contraction import contract, final_leaders, name_groups
+from kithgraph.graph.contraction import final_leaders, name_groups
 from kithgraph.graph.parts import Part, PartedGraph, last_best, reported, tally
 from kithgraph.operators.edges import PAIR, both_ways, find_hot_users, ordered_pair
 from kithgraph.operators.network import Network
@@ -27,7 +27,16 @@ def friend_communities(network: Network, tolerance: float = 0.005) -> DataFrame:
     return name_groups(network.friend_counts.join(leaders, "user_id"), "community").drop("community_size")
 
 
-def community_levels(weighted_pairs: DataFrame, tolerance: float) -> list[Staged]:
+def weighted_graph(ties: Staged, hot: HotKeys) -> PartedGraph:
+    """Distinct pairs with a ``weight`` as links both ways, between users whose ``volume`` is their total weight."""
+    return PartedGraph.build(_volumes(ties.rows), both_ways(ties.rows), 2 * ties.count, hot)
+
+
+def _volumes(ties: DataFrame) -> DataFrame:
+    return both_ways(ties).groupBy("user_id").agg(F.sum("weight").alias("volume"))
+
+
+def community_levels(weighted_pairs: DataFrame, tolerance: float, stored: PartedGraph | None = None) -> list[Staged]:
     """The merges, level by level, that turn the users of distinct pairs with a ``weight`` into communities.
 
     A parallel form of the Louvain method (Blondel et al., 2008). In each sweep users move to the
@@ -36,15 +45,17 @@ def community_levels(weighted_pairs: DataFrame, tolerance: float) -> list[Staged
 
     Sweeps and levels go on until modularity rises by less than ``tolerance``, and in any case until it is not
     negative. While it is, some two neighbouring communities gain by merging, so that always ends.
+
+    A caller who needs the `weighted_graph` of the pairs anyway can pass it as ``stored``, and keeps it.
     """
     ties = stage(weighted_pairs, weight=F.sum("weight"))
     total_volume, seed = 2 * (ties.metrics["weight"] or 1), 0
-    volumes = both_ways(ties.rows).groupBy("user_id").agg(F.sum("weight").alias("volume"))
+    volumes = _volumes(ties.rows)
     merges: list[Staged] = []
     while True:
         hot = find_hot_users(ties.rows, PAIR, ties.count)
-        nodes = stage(volumes)
-        graph = PartedGraph.build(nodes.rows, both_ways(ties.rows), 2 * ties.count, hot)
+        is_stored = stored is not None and not merges
+        graph = stored if is_stored else PartedGraph.build(volumes, both_ways(ties.rows), 2 * ties.count, hot)
         grouping = graph.step(lambda part: _join(part, part["user_id"]))
         start, proposal = _sweep(graph, grouping, total_volume, seed)
         best, rise = start, tolerance
@@ -52,21 +63,40 @@ def community_levels(weighted_pairs: DataFrame, tolerance: float) -> list[Staged
             moved, seed = proposal, seed + 1
             modularity, proposal = _sweep(graph, moved, total_volume, seed)
             if modularity <= best == start:
-                pairs = _merge_best_pairs(nodes.rows, ties.rows, hot, total_volume)
+                pairs = _merge_best_pairs(materialize(volumes), ties.rows, hot, total_volume)
                 moved = materialize(graph.load(lambda part, own: _join(part, own["leader"].to_numpy()), pairs))
                 modularity, proposal = _sweep(graph, moved, total_volume, seed)
             rise = modularity - best
             if rise > 0:
                 grouping, best = moved, best + rise
         members = stage(graph.rows(_members, grouping, "user_id long, volume long, leader long"))
-        graph.stored.release()
-        nodes.release()
         merges.append(members)
-        if best == start or (best - start < tolerance and best >= 0):
+        is_last = best == start or (best - start < tolerance and best >= 0)
+        if not is_last:
+            ties = ties.replaced_by(_ties_between(graph, grouping))
+        if graph is not stored:
+            graph.stored.release()
+        if is_last:
             return merges
         volumes = members.rows.groupBy(F.col("leader").alias("user_id")).agg(F.sum("volume").alias("volume"))
-        crossing = contract(ties.rows, members.rows, hot)
-        ties = ties.replaced_by(crossing.groupBy(ordered_pair(*PAIR)).agg(F.sum("weight").alias("weight")))
+
+
+def _ties_between(graph: PartedGraph, grouping: DataFrame) -> DataFrame:
+    """The total ``weight`` between each two communities. The links stay in their parts, which sum them first."""
+
+    def tell(part: Part) -> None:
+        part.tell_labels(part["leader"])
+        part.keep(leader=part["leader"])
+
+    def read(part: Part) -> dict[str, np.ndarray]:
+        leaders, numbers = np.unique(part["leader"], return_inverse=True)
+        heard = part.heard_labels()
+        nodes, weights, others = (values[part["leader"][heard[0]] < heard[2]] for values in heard)
+        links, totals = tally(numbers[nodes], others, weights)
+        return {"user_a": leaders[numbers[nodes[links]]], "user_b": others[links], "weight": totals}
+
+    crossing = graph.rows(read, graph.step(tell, grouping), "user_a long, user_b long, weight long")
+    return crossing.groupBy(PAIR).agg(F.sum("weight").alias("weight"))
 
 
 def _sweep(graph: PartedGraph, grouping: DataFrame, total_volume: int, seed: int) -> tuple[float, DataFrame]:

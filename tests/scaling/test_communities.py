@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from kithgraph.graph import communities
 from kithgraph.graph.parts import PartedGraph
+from kithgraph.plans.scratch import stage
 from tests import brute_force
 from tests.builders import network_of, rows, session_settings
 from tests.scaling.graphs import SMALL_TASKS, circles_around_a_hub
@@ -24,3 +27,14 @@ def test_a_sweep_stores_one_table_and_reports_the_true_modularity(spark, scratch
         leaders = dict(rows(members, "user_id", "leader"))
     assert len(scratch_paths) == before + 2
     assert start < reached == pytest.approx(brute_force.modularity(brute_force.friends(lists), leaders))
+
+
+def test_ties_between_communities_are_summed_in_the_parts_that_hold_them(spark):
+    lists = circles_around_a_hub()
+    with session_settings(spark, SMALL_TASKS):
+        network = network_of(spark, lists)
+        graph = communities.weighted_graph(stage(network.friendships.selectExpr("*", "1L AS weight")), network.hubs)
+        grouping = graph.step(lambda part: communities._join(part, part["user_id"] % 5))
+        ties = rows(communities._ties_between(graph, grouping))
+    crossing = Counter((user % 5, friend % 5) for user, friends in lists.items() for friend in friends)
+    assert ties == sorted((a, b, weight) for (a, b), weight in crossing.items() if a < b)
