@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.filesystem import Location
 from kithgraph.functions.hashing import id_fractions
-from kithgraph.graph.communities import community_levels
+from kithgraph.graph.communities import community_levels, weighted_graph
 from kithgraph.graph.contraction import final_leaders
 from kithgraph.graph.parts import Part, PartedGraph, last_best, tally
-from kithgraph.operators.edges import LISTING, PAIR, both_ways
+from kithgraph.operators.edges import LISTING, PAIR
 from kithgraph.operators.network import Network
 from kithgraph.plans.hot_keys import HotKeys
 from kithgraph.plans.ordered import OrderedGroups
@@ -35,14 +35,14 @@ def assign_shards(network: Network, shards: int) -> DataFrame:
     """
     listings = (F.col("a_lists_b").cast("bigint") + F.col("b_lists_a").cast("bigint")).alias("weight")
     ties = stage(network.ties.where(F.col("user_a") != F.col("user_b")).select(*PAIR, listings), all=F.sum("weight"))
-    levels = community_levels(ties.rows, 3 * _TOLERANCE)
+    graph = weighted_graph(ties, network.hubs)
+    levels = community_levels(ties.rows, 3 * _TOLERANCE, graph)
     grouped = levels[0].rows.withColumnRenamed("leader", "group").join(final_leaders(levels), "user_id")
     lined_up = OrderedGroups.whole(grouped, ["leader", "group", "user_id"]).numbered("place").rows
     user_count = max(levels[0].count, 1)
     equal_part = F.floor((F.col("place") - 1) * shards / user_count).cast("int")
     users = stage(lined_up.select("user_id", equal_part.alias("shard")))
 
-    graph = PartedGraph.build(users.rows.select("user_id"), both_ways(ties.rows), 2 * ties.count, network.hubs)
     capacity = -(-_CAPACITY_PERCENT * user_count // (100 * shards))
     for step in count():
         moves = _best_moves(graph, users.rows, capacity, step)
