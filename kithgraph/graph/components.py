@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph.contraction import contract, final_leaders, name_groups, with_leaders, with_priorities
+from kithgraph.graph.remainders import is_remainder, last_merges
 from kithgraph.operators.edges import LISTING, PAIR, both_ways, find_hot_users, ordered_pair
 from kithgraph.operators.network import Network
 from kithgraph.operators.structure import triangles
@@ -27,6 +28,9 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     node = [*scope, "user_id"]
     graph, merges = stage(links.select(*scope, *PAIR)), []
     while graph.count or not merges:
+        if merges and not scope and is_remainder(graph):
+            merges.append(graph.replaced_by(last_merges(graph.rows, len(merges))))
+            break
         neighbours = both_ways(graph.rows)
         hubs = HotKeys.find(neighbours, *node, at_most=graph.count)
         neighbours = with_priorities(neighbours, hubs, len(merges), scope)
