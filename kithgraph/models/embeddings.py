@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.hashing import hash_fraction
+from kithgraph.functions.hashing import hash_fraction, id_fractions
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import stage
 from kithgraph.plans.sizing import in_tasks
@@ -19,15 +21,12 @@ def user_embeddings(network: Network, dimensions: int = 32, smoothing_steps: int
 
     Fast random projection (Chen et al., CIKM 2019): everybody starts from a pseudo-random vector, and
     each step replaces it by the normalized sum of their own and their friends' vectors. A user weighs
-    less the more friends they have, so a hub doesn't pull everybody to one point. The coordinates are
-    separate columns until the end, so that the sums are plain map-side aggregates.
+    less the more friends they have, so a hub doesn't pull everybody to one point.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
     vectors = stage(_first_smoothing(network, axes) if smoothing_steps else _start(network.friend_counts, axes))
     for _ in range(smoothing_steps - 1):
-        weighted = _damped(vectors.rows, axes)
-        passed_on = network.friend_index.expand(weighted).select("friend_id", F.lit(0), *axes)
-        vectors = vectors.replaced_by(_normalized(_summed(weighted.union(passed_on), axes), axes))
+        vectors = vectors.replaced_by(_next_smoothing(network, vectors.rows, axes))
     return vectors.rows.select("user_id", "friend_count", F.array(*axes).alias("embedding"))
 
 
@@ -35,16 +34,48 @@ def _first_smoothing(network: Network, axes: Sequence[str]) -> DataFrame:
     """A starting vector follows from its user's id, so only ids are shuffled and vectors are made where they add up."""
     own = network.friend_counts.withColumn("friend_id", F.col("user_id"))
     sent = stage(own.unionByName(network.friend_index.expand(network.friend_counts)))
-    marked, is_hot = network.hubs.with_ways(sent.rows, ["friend_id"]), F.col("_ways") > 1
-    own_count = F.when(F.col("user_id") == F.col("friend_id"), F.col("friend_count"))
+
+    def add_up(rows: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+        givers, counts, takers = (rows[name].to_numpy() for name in ("user_id", "friend_count", "friend_id"))
+        users, places = np.unique(takers, return_inverse=True)
+        ids, firsts, sources = np.unique(givers, return_index=True, return_inverse=True)
+        lengths = np.sqrt(sum((id_fractions(ids, axis) - 0.5) ** 2 for axis in range(len(axes))))
+        damping, sums = np.sqrt(counts[firsts]), [np.bincount(places, counts * (givers == takers)).astype(np.int64)]
+        for axis in range(len(axes)):
+            start = ((id_fractions(ids, axis) - 0.5) / lengths).astype(np.float32)
+            sums.append(np.bincount(places, (start / damping).astype(np.float32)[sources]))
+        return pa.record_batch([users, *sums], ["user_id", "friend_count", *axes])
+
+    def add_up_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield add_up(pa.Table.from_batches(held))
+
+    ordinary, hot = _dealt_out(network, sent.rows, sent.count)
+    id_type = dict(sent.rows.dtypes)["friend_id"]
+    columns = ", ".join([f"user_id {id_type}", "friend_count long", *(f"{x} double" for x in axes)])
+    totals = ordinary.mapInArrow(add_up_task, columns)
+    if network.hubs:
+        totals = totals.union(_summed(hot.mapInArrow(lambda batches: map(add_up, batches), columns), axes))
+    return _normalized(totals, axes)
+
+
+def _next_smoothing(network: Network, vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Few vectors for one user lie in the same task, so they travel as they are: half the size of partial sums."""
+    weighted = _damped(vectors, axes).select("user_id", "friend_count", F.array(*axes).alias("vector"))
+    passed_on = network.friend_index.expand(weighted).select("friend_id", F.lit(0).alias("friend_count"), "vector")
+    coordinates = [F.col("vector")[axis].alias(name) for axis, name in enumerate(axes)]
 
     def received(rows: DataFrame) -> DataFrame:
-        vectors = _damped(_start(rows, axes), axes).select("friend_id", own_count, *axes)
-        return _summed(vectors.toDF("user_id", "friend_count", *axes), axes)
+        return _summed(rows.select(F.col("friend_id").alias("user_id"), "friend_count", *coordinates), axes)
+
+    ordinary, hot = _dealt_out(network, passed_on.union(weighted), 2 * network.friendship_count)
+    return _normalized(union_all(*map(received, [ordinary, hot] if network.hubs else [ordinary])), axes)
+
 
-    ordinary = in_tasks(marked.where(~is_hot), sent.count, "friend_id")
-    groups = [ordinary, marked.where(is_hot)] if network.hubs else [ordinary]
-    return _normalized(union_all(*map(received, groups)), axes)
+def _dealt_out(network: Network, sent: DataFrame, load: int) -> tuple[DataFrame, DataFrame]:
+    """The rows for ordinary users in tasks by ``friend_id``, and those for hubs, to be summed where they are first."""
+    marked, is_hot = network.hubs.with_ways(sent, ["friend_id"]), F.col("_ways") > 1
+    return in_tasks(marked.where(~is_hot).drop("_ways"), load, "friend_id"), marked.where(is_hot).drop("_ways")
 
 
 def _start(users: DataFrame, axes: Sequence[str]) -> DataFrame:

@@ -23,3 +23,17 @@ def test_starting_vectors_are_made_where_they_add_up(spark):
     for user, _, vector in smoothed:
         total = sum(damped[other] for other in (user, *lists[user]))
         assert vector == pytest.approx(total / np.linalg.norm(total), abs=1e-5)
+
+
+def test_a_later_smoothing_shuffles_packed_vectors_and_no_sum_per_coordinate(spark):
+    lists, axes = circles_around_a_hub(), list("stuvwxyz")
+    network = network_of(spark, lists)
+    start = embeddings._start(network.friend_counts, axes)
+    smoothed = embeddings._next_smoothing(network, start, axes)
+    assert all(len(moved) < len(axes) for moved in shuffles(smoothed))
+
+    damped = {user: np.array(vector) / np.sqrt(count) for user, count, *vector in rows(start)}
+    for (user, count, *vector), expected in zip(rows(smoothed), sorted(lists), strict=True):
+        total = sum(damped[other] for other in (user, *lists[user]))
+        assert (user, count) == (expected, len(lists[user]))
+        assert vector == pytest.approx(total / np.linalg.norm(total), abs=1e-5)
