@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import no_ids
-from kithgraph.operators.edges import LISTING, PAIR, both_ways, ordered_pair
+from kithgraph.operators.edges import LISTING, PAIR, ordered_pair, tie_sides
 from kithgraph.operators.network import Network
 from kithgraph.plans.hot_keys import HotKeys, join_counted, tiled_join
 from kithgraph.plans.ordered import OrderedGroups, join_front_seats
@@ -24,7 +24,7 @@ from kithgraph.plans.ranking import top_per_group
 from kithgraph.plans.scratch import Staged, materialize, stage
 from kithgraph.plans.sizing import in_tasks
 from kithgraph.plans.union import union_all
-from kithgraph.settings import CELEBRITY_FRIENDS
+from kithgraph.settings import CELEBRITY_FRIENDS, TASK_ROWS
 
 
 def is_celebrity(network: Network) -> Column:
@@ -70,13 +70,15 @@ def pair_up(left_spokes: DataFrame, right_spokes: DataFrame) -> DataFrame:
 
 def friend_suggestions(network: Network, k: int = 10, min_shared: int = 3) -> DataFrame:
     """For each user, the ``k`` unlisted users with the most common friends, who must be at least ``min_shared``."""
-    counted = (
+    counted = stage(
         suggestion_candidates(network, k, min_shared)
-        .groupBy(PAIR)
+        .groupBy(*PAIR, "lane")
         .agg((F.max("celebrities") + F.sum("ordinary")).alias("shared_count"))
         .where(F.col("shared_count") >= min_shared)
+        .drop("lane")
     )
-    unlisted = both_ways(counted).join(network.listings, LISTING, "left_anti")
+    pairs, ties = (in_tasks(side, counted.count + network.tie_count, *PAIR) for side in (counted.rows, network.ties))
+    unlisted = tie_sides(pairs.join(ties, PAIR, "left").fillna(False)).where(~F.col("lists"))
     best = top_per_group(unlisted, ["user_id"], [F.desc("shared_count"), "friend_id"], k)
     return best.select("user_id", "position", F.col("friend_id").alias("candidate_id"), "shared_count")
 
@@ -85,7 +87,8 @@ def suggestion_candidates(network: Network, k: int, min_shared: int) -> DataFram
     """Pairs with their number of common ``celebrities``: once per ``ordinary`` common friend, and from the clubs.
 
     A user is sent the larger ids among the friends of each go-between as one row, and the pairs are spelled out only
-    after that shuffle. So they come in tasks of bounded size, in which they can be grouped where they are.
+    after that shuffle. So they come in tasks of bounded size. All rows of a pair have the same ``lane``, and a
+    grouping by pair and lane takes them where they are.
     """
     able = with_celebrities(network).where(F.col("friend_count") >= min_shared)
     is_fan = F.size("celebrities") >= min_shared
@@ -103,16 +106,40 @@ def suggestion_candidates(network: Network, k: int, min_shared: int) -> DataFram
         *[F.slice(name, seat + 2, F.size("ids")).alias(name) for name in ("ids", "known")],
         F.lit(None).cast("int").alias("celebrities"),
     )
+    reach = spokes.select(F.col("user_id").alias("user_a"), (F.col("friend_count") - 1).alias("reach"))
     if users.metrics["fans"]:
         # So many of a user's best matches are sure to hold k who are neither listed nor the user.
         needs = network.degrees.select("user_id", (F.col("lists_count") + k + 1).alias("need"))
-        fans = stage(users.rows.where(is_fan).join(needs, "user_id"), matches=F.sum("need"))
-        from_clubs = _best_by_celebrities(fans, min_shared).withColumn("ids", F.array("user_b")).drop("user_b")
-        offers, load = union_all(offers, from_clubs), load + fans.metrics["matches"]
-    met = in_tasks(offers, load, "user_a").select("*", F.posexplode("ids").alias("seat", "user_b"))
+        fans = stage(users.rows.where(is_fan).join(needs, "user_id"))
+        from_clubs = stage(_best_by_celebrities(fans, min_shared))
+        offers = union_all(offers, from_clubs.rows.withColumn("ids", F.array("user_b")).drop("user_b"))
+        reach = union_all(reach, from_clubs.rows.select("user_a", F.lit(1).alias("reach")))
+        load += from_clubs.count
+    met = _deal_out(offers, reach, load).select("*", F.posexplode("ids").alias("seat", "user_b"))
     celebrities = F.coalesce("celebrities", F.size(common_celebrities())).alias("celebrities")
     ordinary = F.col("celebrities").isNull().cast("int").alias("ordinary")
-    return met.withColumn("celebrities_b", F.get("known", seat)).select(*PAIR, celebrities, ordinary)
+    return met.withColumn("celebrities_b", F.get("known", seat)).select(*PAIR, "lane", celebrities, ordinary)
+
+
+def _deal_out(offers: DataFrame, reach: DataFrame, load: int) -> DataFrame:
+    """Shuffle the ``offers`` of ``load`` pairs by ``user_a`` and a ``lane``, which is 0 for all but busy users.
+
+    A user is busy if their summed ``reach``, a bound on their pairs, is more than one task should hold: a celebrity
+    meets much of the network. Their offers are cut into single pairs, each with the other user's id as its lane.
+    """
+    totals = reach.groupBy("user_a").agg(F.sum("reach").alias("reach"))
+    busy = stage(totals.where(F.col("reach") > TASK_ROWS.get(offers.sparkSession)))
+    if not busy.count:
+        return in_tasks(offers, load, "user_a").withColumn("lane", F.lit(0).cast("bigint"))
+    at, to_cut = F.col("at"), F.when(F.col("reach").isNotNull(), F.col("ids"))
+    pieces = {name: F.coalesce(F.slice(name, at + 1, 1), name) for name in ("ids", "known")}
+    cut = (
+        join_counted(offers, busy.rows, busy.count, "user_a", "left")
+        .select("*", F.posexplode_outer(to_cut).alias("at", "other"))
+        .withColumns(pieces)
+        .select(*offers.columns, F.zeroifnull("other").alias("lane"))
+    )
+    return in_tasks(cut, load, "user_a", "lane")
 
 
 def _seat(rows: Staged, group: str, *order: str) -> DataFrame:

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from itertools import combinations
+
+import pytest
 from pyspark.sql import functions as F
 
 from kithgraph import settings
-from kithgraph.operators.suggestions import suggestion_candidates
-from tests.builders import network_of, rows, session_settings
-from tests.scaling.graphs import circles_around_a_hub, shuffles
+from kithgraph.operators.suggestions import friend_suggestions, suggestion_candidates
+from tests import brute_force
+from tests.builders import linked, network_of, rows, session_settings
+from tests.scaling.graphs import HUB, circles_around_a_hub, shuffles
+
+FEW_PAIRS_FILL_A_TASK = {settings.TASK_ROWS.key: "200", settings.CELEBRITY_FRIENDS.key: "20"}
+
+
+def task_loads(pairs):
+    return [load for _, load in rows(pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
 
 
 def test_pairs_come_in_small_tasks_and_are_counted_where_they_are(spark):
@@ -18,3 +29,47 @@ def test_pairs_come_in_small_tasks_and_are_counted_where_they_are(spark):
         loads = [load for _, load in rows(pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
     assert sum(loads) == sum(len(listed) * (len(listed) - 1) // 2 for listed in lists.values())
     assert max(loads) < 3 * 300 < sum(loads)
+
+
+def test_the_pairs_of_a_celebrity_are_spread_over_tasks_and_counted_where_they_are(spark):
+    inside = [pair for first in range(0, 800, 4) for pair in combinations(range(first, first + 4), 2)]
+    lists = linked([*inside, *((HUB, user) for user in range(800))])
+    with session_settings(spark, FEW_PAIRS_FILL_A_TASK):
+        pairs = suggestion_candidates(network_of(spark, lists), k=10, min_shared=3)
+        loads = task_loads(pairs)
+        assert sum(loads) == 800 * 6
+        assert max(loads) < 3 * 200
+        assert len(shuffles(pairs.groupBy("user_a", "user_b", "lane").count())) == len(shuffles(pairs))
+
+
+def test_the_pairs_of_the_first_members_of_a_club_are_spread_over_tasks(spark):
+    lists = linked((celebrity, fan) for celebrity in (-3, -2, -1) for fan in range(800))
+    with session_settings(spark, FEW_PAIRS_FILL_A_TASK):
+        pairs = suggestion_candidates(network_of(spark, lists), k=1, min_shared=3)
+        loads = task_loads(pairs.where(F.col("user_a") >= 0))
+    assert sum(loads) == 799 * 5
+    assert max(loads) < 3 * 200
+
+
+def test_listed_candidates_are_ruled_out_in_small_tasks(spark):
+    with session_settings(spark, {settings.TASK_ROWS.key: "50", "spark.sql.shuffle.partitions": "2"}):
+        network = network_of(spark, circles_around_a_hub())
+        plan = friend_suggestions(network)._jdf.queryExecution().executedPlan().toString()
+    by_pair = re.findall(r"Exchange hashpartitioning\(user_a#\w+, user_b#\w+, (\d+)\)", plan)
+    assert [int(tasks) > network.tie_count / 50 for tasks in by_pair] == [True, True]
+
+
+@pytest.mark.parametrize("broadcast_rows", ["1", "1000"])
+def test_suggestions_are_exact_when_the_pairs_of_busy_users_are_spread(spark, broadcast_rows):
+    lists = circles_around_a_hub()
+    for user, more in linked((star, fan) for star in (-2, 99) for fan in range(100, 20, -2)).items():
+        lists.setdefault(user, []).extend(more)
+    lists[HUB] += [1, 3, HUB, None, 0]
+    lists[5] += [HUB]
+    friends, expected = brute_force.friends(lists), []
+    for user in sorted(friends):
+        ranked = sorted((-len(friends[user] & friends[other]), other) for other in set(friends) - {user, *lists[user]})
+        expected += [(user, place, other, -n) for place, (n, other) in enumerate(ranked[:10], start=1) if n <= -3]
+    smaller = {settings.TASK_ROWS.key: "90", settings.BROADCAST_ROWS.key: broadcast_rows}
+    with session_settings(spark, FEW_PAIRS_FILL_A_TASK | smaller):
+        assert rows(friend_suggestions(network_of(spark, lists))) == expected
